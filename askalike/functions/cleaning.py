@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from askalike.functions.strings import fence, fenced, replace_each, rewrite_each
 
-# Everything but letters, digits and arithmetic signs becomes a space.
-NOISE = r"[^A-Za-z0-9*+\-/=]"
+# Everything but letters, digits and arithmetic signs becomes a space. The characters are listed
+# one by one because Java then tests them with a single table lookup, unlike ranges.
+NOISE = f"[^{ascii_letters}{digits} *+/=-]"
 
 # Arithmetic signs and the words for them. A slash means division only after a digit.
 DIVISION = (r"/(?<=[0-9]/)", " divide ")

@@ -1,8 +1,7 @@
-"""Stop-word removal from clean text, whose words are separated by single spaces."""
+"""Stop-word removal from clean text, which is ASCII letters and digits between single spaces."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 from itertools import groupby
 
@@ -29,7 +28,7 @@ def strip_alternating(clean: Column | str, stop_words: Collection[str]) -> Colum
     def delete_examined(text: Column, examined: Column) -> Column:
         def delete(rest: Column, word: Column) -> Column:
             times = F.size(examined) - F.size(F.array_remove(examined, word))
-            return _delete_first(rest, word, times)
+            return F.array_join(F.split(rest, word, times + 1), "")
 
         return F.aggregate(F.array_distinct(examined), text, delete)
 
@@ -39,18 +38,12 @@ def strip_alternating(clean: Column | str, stop_words: Collection[str]) -> Colum
     return _unfence(let(fence(F.lower(clean)), strip))
 
 
-def _delete_first(text: Column, word: Column, times: Column) -> Column:
-    before_last = F.call_function("substring_index", text, word, times)
-    after_last = F.substr(text, F.length(before_last) + F.length(word) + 1)
-    return F.concat(F.replace(before_last, word), after_last)
-
-
 def _any_of(words: Collection[str]) -> str:
     """A pattern for any of ``words``, branching on the first letter so that few are tried."""
-    single_words = sorted({word for word in words if word and " " not in word})
+    clean_words = sorted({word for word in words if word.isalnum()})
     branches = [
-        f"{re.escape(initial)}(?:{'|'.join(re.escape(word[1:]) for word in group)})"
-        for initial, group in groupby(single_words, key=lambda word: word[0])
+        f"{initial}(?:{'|'.join(word[1:] for word in group)})"
+        for initial, group in groupby(clean_words, key=lambda word: word[0])
     ]
     return "|".join(branches) or "(?!)"
 

@@ -24,14 +24,19 @@ def rewrite_each(text: Column, rules: Rules) -> Column:
     return text
 
 
+def pad(text: Column | str) -> Column:
+    """Put a space at both ends, so that patterns need no special case for the first and last word."""
+    space = F.lit(" ")
+    return F.concat(space, text, space)
+
+
 def fence(text: Column) -> Column:
     """Give every word a space of its own on either side.
 
     Neighbours then share no character, so a literal search for :func:`fenced` words finds exactly
     the whole-word matches, at a fraction of the cost of a regular expression.
     """
-    space = F.lit(" ")
-    return F.concat(space, F.replace(text, space, F.lit("  ")), space)
+    return pad(replace_each(text, [(" ", "  ")]))
 
 
 def fenced(phrase: str) -> str:

@@ -7,6 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from askalike.functions.strings import pad
+
 # Fused words, which split after their third letter, and endings that split off a word.
 FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 CLITICS = ("n't", "'s", "'m", "'d", "'re", "'ve", "'ll")
@@ -15,8 +17,8 @@ _ALNUM = r"\p{L}\p{N}_"
 _WORD_PART = rf"[{_ALNUM}\p{{M}}]++"
 _JOINER = r"(?:[-']|(?<=[0-9])[.,:](?=[0-9]))"
 _TOKEN = rf"{_WORD_PART}(?:{_JOINER}{_WORD_PART})*+|\P{{IsWhite_Space}}"
-_FUSED_HEAD = "(?<![^ ])(" + "|".join(f"{word[:3]}(?={word[3:]}(?![^ ]))" for word in FUSED_WORDS) + ")"
-_CLITIC = "(?<=[^ ])(" + "|".join(CLITICS) + ")(?![^ ])"
+_FUSED_HEAD = "( (?:" + "|".join(f"{word[:3]}(?={word[3:]} )" for word in FUSED_WORDS) + "))"
+_CLITIC = "(?=[n'])(?<! )(" + "|".join(CLITICS) + ")(?= )"
 
 
 def words(text: Column | str) -> Column:
@@ -26,7 +28,7 @@ def words(text: Column | str) -> Column:
 
 def split_clitics(spaced: Column) -> Column:
     """The words of a text, with fused words and clitic endings split in two."""
-    return words(F.regexp_replace(spaced, f"(?i){_FUSED_HEAD}|{_CLITIC}", "$1 $2"))
+    return words(F.regexp_replace(pad(spaced), f"(?i){_FUSED_HEAD}|{_CLITIC}", "$1 $2"))
 
 
 def tokenize(text: Column | str) -> Column:
@@ -36,7 +38,7 @@ def tokenize(text: Column | str) -> Column:
 
 def clean_tokens(clean: Column | str) -> Column:
     """:func:`tokenize` for text that holds only ASCII letters, digits and spaces; much cheaper."""
-    return words(F.regexp_replace(clean, f"(?i){_FUSED_HEAD}", "$1 "))
+    return words(F.regexp_replace(pad(clean), f"(?i){_FUSED_HEAD}", "$1 "))
 
 
 def drop_tokens(tokens: Column | str, unwanted: Collection[str] = ("?",)) -> Column:
@@ -57,6 +59,6 @@ def terms(text: Column | str) -> Column:
 def content_words(text: Column | str, stop_words: Collection[str]) -> Column:
     """Word-cloud words: lower-cased, without a final ``'s``, and neither numbers nor stop words."""
     found = F.regexp_extract_all(F.lower(text), F.lit(f"[{_ALNUM}][{_ALNUM}']+"), 0)
-    number_or_possessive = r"(?: [0-9]++(?:'s)?|'s)(?![^ ])"
-    kept = F.regexp_replace(F.concat(F.lit(" "), F.array_join(found, " ")), number_or_possessive, "")
+    number_or_possessive = r"(?: [0-9]++(?:'s)?|'s)(?= )"
+    kept = F.regexp_replace(pad(F.array_join(found, " ")), number_or_possessive, "")
     return drop_tokens(words(kept), stop_words)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from askalike.functions.strings import replace_each, rewrite_each
+from askalike.functions.strings import pad, replace_each, rewrite_each
 from askalike.functions.tokens import split_clitics
 
 # Words whose period belongs to them unless it ends the text.
@@ -52,8 +52,7 @@ def treebank_tokenize(text: Column | str) -> Column:
     Quotes become directional, sentence-final periods split off while abbreviations and numbers
     keep theirs, dashes and ellipses are single tokens, and contractions split into their parts.
     """
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return split_clitics(rewrite_each(padded, [*_TYPOGRAPHY, *_OPENING_QUOTES, *_PUNCTUATION, *_RARE_CONTRACTIONS]))
+    return split_clitics(rewrite_each(pad(text), [*_TYPOGRAPHY, *_OPENING_QUOTES, *_PUNCTUATION, *_RARE_CONTRACTIONS]))
 
 
 def name_brackets(tokens: Column | str) -> Column:

@@ -10,10 +10,18 @@ import numpy as np
 # which relieves both a source and a sink, always pays.
 _IDLE_PRICE = 2.0
 _CELLS_PER_SEARCH = 4096
+_ROUNDING_NOISE = 1e-10
+_NO_LIMIT = np.iinfo(np.int64).max
 
+# Ever sharper blurs of the costs, and the number of balancing steps under each.
+_BLUR_SCHEDULE = ((0.2, 6), (0.08, 8), (0.03, 10), (0.01, 16))
 
-def least_cost(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray, tolerance: float) -> np.ndarray:
-    """Total cost of a plan that is within ``tolerance`` per unit of mass of the optimum.
+# Keeps the padding, whose mass is 0, from dividing by zero.
+_TINY = 1e-200
+
+
+def least_cost(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """The exact least cost per unit of mass.
 
     ``supply`` is (problems, m), ``demand`` is (problems, n) with equal totals, and ``cost`` is
     (problems, m, n). Padding has mass 0 and infinite cost. All problems take their steps of the
@@ -24,7 +32,7 @@ def least_cost(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray, toleran
     magnify = 2 * (m + n) + 1
     flow = np.concatenate([supply * magnify + 1, demand * magnify - 1], axis=1)
     route_cost = np.zeros(flow.shape)
-    price = np.full(flow.shape, _IDLE_PRICE, cost.dtype)
+    price = np.full(flow.shape, _IDLE_PRICE)
     basis_inverse = np.tile(np.eye(m + n, dtype=np.int8), (problems, 1, 1))
 
     band = max(1, _CELLS_PER_SEARCH // n)
@@ -36,12 +44,12 @@ def least_cost(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray, toleran
         change = (cost[active, sources] - prices[:, sources, None] - prices[:, None, m:]).reshape(len(active), -1)
         cell = change.argmin(axis=1)
         change = change[np.arange(len(active)), cell]
-        improves = change < -tolerance
+        improves = change < -_ROUNDING_NOISE
         fruitless[active] = np.where(improves, 0, fruitless[active] + 1)
 
         chosen, (source, sink) = active[improves], np.divmod(cell[improves] + sources.start * n, n)
         direction = basis_inverse[chosen, :, source] + basis_inverse[chosen, :, m + sink]
-        leaving = np.where(direction > 0, flow[chosen], np.iinfo(np.int64).max).argmin(axis=1)
+        leaving = np.where(direction > 0, flow[chosen], _NO_LIMIT).argmin(axis=1)
         pivot_row = basis_inverse[chosen, leaving]
         direction[np.arange(len(chosen)), leaving] = 0
         problem, route = np.nonzero(direction)
@@ -54,4 +62,42 @@ def least_cost(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray, toleran
         active = active[fruitless[active] < len(bands)]
         if not len(active):
             break
-    return (np.rint(flow / magnify) * route_cost).sum(axis=1)
+    return (np.rint(flow / magnify) * route_cost).sum(axis=1) / supply.sum(axis=1)
+
+
+def estimated_cost(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray, max_error: float) -> np.ndarray:
+    """:func:`least_cost` to within ``max_error``: the middle of two bounds, or exact if they lie too far apart."""
+    lower, upper = _bounds(supply, demand, cost)
+    estimate = (lower + upper) / 2
+    unsure = ~(upper - lower <= 2 * max_error)
+    if unsure.any():
+        estimate[unsure] = least_cost(supply[unsure], demand[unsure], cost[unsure])
+    return estimate
+
+
+def _bounds(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A few steps of Sinkhorn balancing (Cuturi 2013) give prices and a plan that are nearly right.
+
+    Prices that no route undercuts bound the optimum from below. The plan, mended so that it moves
+    exactly the given masses (Altschuler et al. 2017), bounds it from above.
+    """
+    total = supply.sum(axis=1)[:, None, None]
+    give, take = supply[:, :, None] / total, demand[:, None, :] / total
+    finite = np.minimum(cost, _IDLE_PRICE)
+    source_price, sink_price = np.zeros(give.shape), np.zeros(take.shape)
+    for blur, steps in _BLUR_SCHEDULE:
+        plan, into = np.exp((source_price + sink_price - cost) / blur), np.ones(take.shape)
+        for _ in range(steps):
+            out_of = give / (plan @ into.transpose(0, 2, 1) + _TINY)
+            into = take / (out_of.transpose(0, 2, 1) @ plan + _TINY)
+        source_price += blur * np.log(np.where(give > 0, out_of, 1))
+        sink_price += blur * np.log(np.where(take > 0, into, 1))
+    source_price = np.where(give > 0, (cost - sink_price).min(axis=2, keepdims=True), 0)
+    sink_price = np.where(take > 0, (cost - source_price).min(axis=1, keepdims=True), 0)
+    lower = (give * source_price).sum(axis=(1, 2)) + (take * sink_price).sum(axis=(1, 2))
+
+    plan *= into
+    plan *= np.minimum(out_of, give / (plan.sum(axis=2, keepdims=True) + _TINY))
+    spare, lacking = np.abs(give - plan.sum(axis=2, keepdims=True)), np.abs(take - plan.sum(axis=1, keepdims=True))
+    plan += spare * lacking / (spare.sum(axis=1, keepdims=True) + _TINY)
+    return np.maximum(lower, 0), np.einsum("ijk,ijk->i", plan, finite)

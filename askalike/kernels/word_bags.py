@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from askalike.kernels.arrays import owners, starts, to_matrix
-from askalike.kernels.transport import least_cost
+from askalike.kernels.transport import estimated_cost, least_cost
 
 _CELLS_PER_STACK = 500_000
 _VECTORS_PER_PRODUCT = 512
@@ -29,9 +30,11 @@ class Bags:
     pair, so a result never depends on the other pairs of the batch.
     """
 
-    def __init__(self, left: pa.ListArray, right: pa.ListArray, rare: pa.ListArray, common: WordTable, dtype: type):
+    def __init__(self, left_text: pa.Array, right_text: pa.Array, rare: pa.ListArray, common: WordTable):
+        left, right = pc.split_pattern(left_text, " "), pc.split_pattern(right_text, " ")
         words = pa.concat_arrays([left.flatten(), right.flatten()])
-        known, self._unit = _unit_vectors(pc.unique(words).sort(), common, rare.flatten(), dtype)
+        distinct = pc.unique(words).sort()
+        known, self._unit = _unit_vectors(distinct.filter(pc.not_equal(distinct, "")), common, rare.flatten())
         codes = _places(words, known)
         found = codes >= 0
         pair = np.concatenate([owners(left), owners(right)])[found]
@@ -70,8 +73,8 @@ class Bags:
         return distances
 
 
-def movers_distance(bags: Bags, tolerance: float) -> pa.Array:
-    """Word Mover's Distance of each pair; infinite where a side has no known word.
+def movers_distance(bags: Bags, max_error: float = 0.0) -> pa.Array:
+    """Word Mover's Distance of each pair, to within ``max_error``; infinite where a side has no known word.
 
     Masses are scaled to integers. What both sides hold of the same word stays in place, which is
     optimal because the cost is a metric.
@@ -79,8 +82,9 @@ def movers_distance(bags: Bags, tolerance: float) -> pa.Array:
     surplus = bags.left_count * bags.right_total[bags.pair] - bags.right_count * bags.left_total[bags.pair]
     mass = bags.left_total * bags.right_total
     distance = np.where(mass > 0, 0.0, np.inf)
+    solve = partial(estimated_cost, max_error=max_error) if max_error else least_cost
     for pairs, supply, demand, cost in bags.stacks(surplus, -surplus):
-        distance[pairs] = least_cost(supply, demand, cost, tolerance) / mass[pairs]
+        distance[pairs] = solve(supply, demand, cost) * supply.sum(axis=1) / mass[pairs]
     return pa.array(distance)
 
 
@@ -117,7 +121,7 @@ def _places(words: pa.Array, table: pa.Array) -> np.ndarray:
     return pc.index_in(words, value_set=table.cast(words.type)).fill_null(-1).to_numpy()
 
 
-def _unit_vectors(words: pa.Array, common: WordTable, rare: pa.StructArray, dtype: type) -> WordTable:
+def _unit_vectors(words: pa.Array, common: WordTable, rare: pa.StructArray) -> WordTable:
     width = common.vectors.shape[1]
     vectors = np.zeros((len(words), width))
     for table in (common, WordTable(rare.field("word"), to_matrix(rare.field("vector"), width))):
@@ -125,4 +129,4 @@ def _unit_vectors(words: pa.Array, common: WordTable, rare: pa.StructArray, dtyp
         vectors[place >= 0] = table.vectors[place[place >= 0]]
     norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     usable = norms > 0
-    return WordTable(words.filter(usable), (vectors[usable] / norms[usable, None]).astype(dtype, copy=False))
+    return WordTable(words.filter(usable), vectors[usable] / norms[usable, None])

@@ -36,26 +36,30 @@ def pair_distances(texts: DataFrame, vocabulary: Vocabulary, keep: Sequence[str]
         .groupBy("id", *keep, "term")
         .agg(F.expr("count_if(side = 1) AS n1"), F.expr("count_if(side = 2) AS n2"))
     )
-    raw = vocabulary.join(counts, "idf", how="left").selectExpr(
-        "id", *keep, "coalesce((1 + ln(n1)) * idf, 0) AS a", "coalesce((1 + ln(n2)) * idf, 0) AS b"
+    # Terms with the same two counts differ only in idf, so a pair comes down to a few kinds of term.
+    kinds = (
+        vocabulary.join(counts, "idf", how="left")
+        .groupBy("id", *keep, "n1", "n2")
+        .agg(F.expr("coalesce(sum(idf), 0) AS mass"), F.expr("coalesce(sum(idf * idf), 0) AS squares"))
+        .selectExpr("id", *keep, "coalesce(1 + ln(n1), 0) AS a", "coalesce(1 + ln(n2), 0) AS b", "mass", "squares")
     )
     # No raw weight is below 1, so the floor on a length only keeps an empty side at zero.
-    gathered = raw.groupBy("id", *keep).agg(
-        F.expr("collect_list(if(a + b > 0, struct(a, b), NULL)) AS raw"),
-        F.expr("greatest(sqrt(sum(a * a)), 1) AS length_a"),
-        F.expr("greatest(sqrt(sum(b * b)), 1) AS length_b"),
-        F.expr("sum(a * b) AS dot"),
-        F.expr("sum(a) AS sum_a"),
-        F.expr("sum(b) AS sum_b"),
+    gathered = kinds.groupBy("id", *keep).agg(
+        F.expr("collect_list(struct(a, b, mass, squares)) AS kinds"),
+        F.expr("greatest(sqrt(sum(a * a * squares)), 1) AS length_a"),
+        F.expr("greatest(sqrt(sum(b * b * squares)), 1) AS length_b"),
+        F.expr("sum(a * b * squares) AS dot"),
+        F.expr("sum(a * mass) AS sum_a"),
+        F.expr("sum(b * mass) AS sum_b"),
     )
-    gap = "term.a / length_a - term.b / length_b"
+    gap = "abs(kind.a / length_a - kind.b / length_b)"
     return gathered.selectExpr(
         "id",
         *keep,
         "sum_a > 0 AND sum_b > 0 AS both_have_terms",
         "least(dot / (length_a * length_b), 1) AS cos_similarity",
-        f"sqrt(aggregate(raw, 0D, (total, term) -> total + pow({gap}, 2))) AS euclidean_dis",
-        f"""CASE WHEN dot > 0
-                 THEN aggregate(raw, 0D, (total, term) -> total + abs({gap})) / (sum_a / length_a + sum_b / length_b)
+        f"sqrt(aggregate(kinds, 0D, (total, kind) -> total + kind.squares * pow({gap}, 2))) AS euclidean_dis",
+        f"""CASE WHEN dot > 0 THEN aggregate(kinds, 0D, (total, kind) -> total + kind.mass * {gap})
+                                   / (sum_a / length_a + sum_b / length_b)
                  WHEN sum_a + sum_b > 0 THEN 1 END AS braycurtis_dis""",
     )

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -23,7 +22,6 @@ from askalike.operators.lookup import WordLookup, broadcast_limit
 from askalike.runtime.scratch import measure
 from askalike.sources.resources import USABLE_VECTOR
 
-_ROUNDING_NOISE = 1e-10
 _NO_RARE_VECTORS = "CAST(array() AS array<struct<word: string, vector: array<float>>>)"
 
 
@@ -42,36 +40,32 @@ class WordSpace:
 
     def with_distance(self, texts: DataFrame) -> DataFrame:
         """Add ``wmd``, the exact optimum; it is infinite if a side has no word with a vector."""
-        return self._with(texts, "wmd", "double", partial(movers_distance, tolerance=_ROUNDING_NOISE), np.float64)
+        return self._with(texts, "wmd", "double", movers_distance)
 
     def with_estimate(self, texts: DataFrame, max_error: float) -> DataFrame:
-        """Add ``wmd`` in single precision, stopping each search once it is within ``max_error``."""
-        if max_error < 1e-3:
-            raise ValueError("single precision cannot promise an error below 0.001; use the exact distance")
-        return self._with(texts, "wmd", "double", partial(movers_distance, tolerance=max_error), np.float32)
+        """Add ``wmd`` at a lower cost, proven for every pair to be within ``max_error`` of the optimum."""
+        return self._with(texts, "wmd", "double", partial(movers_distance, max_error=max_error))
 
     def with_lower_bound(self, texts: DataFrame) -> DataFrame:
         """Add each side's nearest-word cost, ``left_cost`` and ``right_cost``, and ``lower_bound``."""
         kind = "struct<left_cost: double, right_cost: double>"
-        costed = self._with(texts, "_costs", kind, nearest_word_costs, np.float64)
+        costed = self._with(texts, "_costs", kind, nearest_word_costs)
         return costed.selectExpr(
             *texts.columns, "_costs.*", "greatest(_costs.left_cost, _costs.right_cost) AS lower_bound"
         )
 
-    def _with(
-        self, texts: DataFrame, name: str, kind: str, kernel: Callable[[Bags], pa.Array], dtype: type
-    ) -> DataFrame:
+    def _with(self, texts: DataFrame, name: str, kind: str, kernel: Callable[[Bags], pa.Array]) -> DataFrame:
         common, rare = (self._whole, None) if self._whole else self._split_by_use(texts)
         if rare is None:
             supplied = texts.withColumn("_rare", F.expr(_NO_RARE_VECTORS))
         else:
             supplied = texts.join(rare.hint("merge"), "id", "left")
 
-        @F.arrow_udf(kind, F.ArrowUDFType.SCALAR)
-        def compare_bags(left, right, joined):
-            return kernel(Bags(left, right, joined, WordTable(*common.value), dtype))
+        @F.arrow_udf(kind)
+        def compare_bags(left: pa.Array, right: pa.Array, joined: pa.Array) -> pa.Array:
+            return kernel(Bags(left, right, joined, WordTable(*common.value)))
 
-        return supplied.withColumn(name, compare_bags(words("stripped1"), words("stripped2"), "_rare")).drop("_rare")
+        return supplied.withColumn(name, compare_bags("stripped1", "stripped2", "_rare")).drop("_rare")
 
     def _split_by_use(self, texts: DataFrame) -> tuple[Broadcast, DataFrame | None]:
         """The broadcast of the most used vectors, and each pair's other vectors, if any are left."""

@@ -29,11 +29,8 @@ class PairStore:
     def merge(self, files: DataFrame, batch: int | None = None) -> None:
         """Apply deliveries. Applying them again or in another order changes nothing."""
         records = materialize(parse_records(files))
-        concurrently(
-            files.sparkSession,
-            lambda: self.quarantine.add(steps.not_yet_in(self.quarantine, bad_records(records), "file_id"), batch),
-            lambda: self.pairs.add(latest_per_id(good_records(records)), batch),
-        )
+        self.quarantine.add(steps.not_yet_in(self.quarantine, bad_records(records), "file_id"), batch)
+        self.pairs.add(latest_per_id(good_records(records)), batch)
 
 
 def ingest_pair_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
