@@ -1,11 +1,26 @@
-"""Conversions between Arrow list columns and NumPy."""
+"""Helpers for Arrow list columns and for runs of varying length in flat arrays."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
 
+def chunked(pieces: Iterable, size_of: Callable[..., int], enough: int) -> Iterator[list]:
+    """Group consecutive pieces until their sizes add up to ``enough``; no group has size 0."""
+    waiting, size = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        size += size_of(piece)
+        if size >= enough:
+            yield waiting
+            waiting, size = [], 0
+    if size:
+        yield waiting
+
+
 def lengths(lists: pa.ListArray) -> np.ndarray:
     """The length of each list; null counts as empty."""
     return lists.value_lengths().fill_null(0).to_numpy()
@@ -21,6 +36,12 @@ def starts(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)])
 
 
+def ranges(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all the numbers of many ranges: which range each is from, and the number."""
+    owner = np.repeat(np.arange(len(first)), stop - first)
+    return owner, np.arange(len(owner)) + (first - starts(stop - first)[:-1])[owner]
+
+
 def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), width)
 

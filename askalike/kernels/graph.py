@@ -9,6 +9,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
+from askalike.kernels.arrays import chunked
+
 _EDGES_PER_CHUNK = 2_000_000
 
 
@@ -17,7 +19,7 @@ def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     The leader is the node with the lowest lot (``lot_a``, ``lot_b``), which is yielded with it.
     """
-    for edges in _chunks(batches):
+    for edges in map(pa.Table.from_batches, chunked(batches, len, _EDGES_PER_CHUNK)):
         ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
         lots = np.concatenate([edges["lot_a"].to_numpy(), edges["lot_b"].to_numpy()])
         lots, first, place = np.unique(lots, return_index=True, return_inverse=True)
@@ -73,15 +75,3 @@ def _lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
         apart = lowest[a] != lowest[b]
         a, b = lowest[a[apart]], lowest[b[apart]]
     return lowest
-
-
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.num_rows
-        if size >= _EDGES_PER_CHUNK:
-            yield pa.Table.from_batches(waiting)
-            waiting, size = [], 0
-    if size:
-        yield pa.Table.from_batches(waiting)

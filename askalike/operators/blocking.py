@@ -42,42 +42,40 @@ _END_TERM = -1
 _VECTOR = ("id", "members", "term_ids", "weights")
 
 
-def matching_vectors(
-    vectors: DataFrame, threshold: float, top: int | None = None, one_way: bool = False, min_reach: float | None = None
+def matches_within(
+    vectors: DataFrame, threshold: float, top: int | None = None, min_reach: float | None = None
 ) -> DataFrame:
-    """``left, right, cosine`` for the different rows whose cosine, to nine decimals, reaches ``threshold``.
+    """``left, right, cosine``, once for each two rows whose cosine, to nine decimals, reaches ``threshold``.
 
-    ``vectors`` should be stored, and has these columns:
+    ``vectors`` should be stored. Beside ``id``, ``term_ids`` and ``weights`` it has ``members``, of
+    any type, which is returned as ``left`` and ``right``.
 
-    * ``id``, ``term_ids`` and ``weights``, as made by ``Vocabulary.vectors``;
-    * ``members``, of any type, which is returned as ``left`` and ``right``;
-    * ``is_left`` and ``is_right``, the sides on which the row takes part;
-    * ``scope``, a number that two rows must share to be compared.
-
-    ``one_way`` reports a pair in one direction only, for rows that are all on both sides.
-    ``top`` lets matches go unreported if that many better ones are reported for their left row.
-    A ``min_reach`` above the threshold files vectors under fewer terms. That is cheaper, but may
-    miss pairs whose cosine is below it.
+    With ``top``, matches come in both directions, but may go unreported if that many better ones
+    are reported for their left row. A ``min_reach`` above the threshold files vectors under fewer
+    terms. That is cheaper, but may miss pairs whose cosine is below it.
     """
+    return _matches(_unfiled(vectors, "true", "true", "0"), threshold, top, min_reach, one_way=True)
+
+
+def matches_between(
+    left: DataFrame, right: DataFrame, threshold: float, top: int | None = None, scope: str = "0"
+) -> DataFrame:
+    """:func:`matches_within` from the rows of one table to those of another with the same integer ``scope``."""
+    sides = _unfiled(left, "true", "false", scope).union(_unfiled(right, "false", "true", scope))
+    return _matches(sides, threshold, top, None, one_way=False)
+
+
+def _matches(
+    unfiled: DataFrame, threshold: float, top: int | None, min_reach: float | None, one_way: bool
+) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the cosine threshold must be above 0 and at most 1")
-    tile_rows = int(vectors.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
+    tile_rows = int(unfiled.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
     # Of two reaches whose product is the threshold, the larger is at least its root.
     left_reach = math.sqrt(threshold) if one_way else threshold
-    unfiled = vectors.selectExpr(
-        "id",
-        "members",
-        f"array_append(term_ids, {_END_TERM}L) AS term_ids",
-        "array_append(weights, 0D) AS weights",
-        "is_left",
-        "is_right",
-        "bigint(scope) AS block",
-        "CAST(array() AS array<int>) AS path",
-        "0D AS path_mass",
-    )
     postings = _extend(unfiled, max(threshold, min_reach or 0), left_reach)
     blocked = _split_crowded(postings, threshold, left_reach, tile_rows)
-    members = vectors.schema["members"].dataType
+    members = unfiled.schema["members"].dataType
     schema = T.StructType().add("left", members).add("right", members).add("cosine", "double")
     return (
         _tiled(blocked, tile_rows)
@@ -87,27 +85,43 @@ def matching_vectors(
     )
 
 
+def _unfiled(vectors: DataFrame, is_left: str, is_right: str, scope: str) -> DataFrame:
+    """Each vector as a posting with an empty path, in the block of its whole scope."""
+    return vectors.selectExpr(
+        "id",
+        "members",
+        f"array_append(term_ids, {_END_TERM}L) AS term_ids",
+        "array_append(weights, 0D) AS weights",
+        f"{is_left} AS is_left",
+        f"{is_right} AS is_right",
+        f"bigint({scope}) AS block",
+        "CAST(array() AS array<int>) AS path",
+        "1D AS reach",
+    )
+
+
 def _extend(postings: DataFrame, min_reach: float, left_reach: float) -> DataFrame:
-    """File each posting under every later term at which it still has ``min_reach``."""
+    """File each posting under every later term at which it still has ``min_reach``.
+
+    The terms on the path stay part of the reach; each term that is passed over takes its weight away.
+    """
     bound = (min_reach - SLACK) ** 2
-    first = "coalesce(try_element_at(path, -1) + 1, 0)"
-    masses = f"""
-        aggregate(rest, array(aggregate(rest, path_mass, (mass, w) -> mass + w * w)),
-            (masses, w) -> if(element_at(masses, -1) < {bound}D, masses,
-                              array_append(masses, element_at(masses, -1) - w * w)))"""
+    squared_reaches = f"""
+        aggregate(slice(weights, first + 1, size(weights) - first - 1), array(reach * reach), (found, weight) ->
+            if(element_at(found, -1) < {bound}D, found,
+               array_append(found, element_at(found, -1) - weight * weight)))"""
     return (
-        postings.selectExpr("*", f"{first} AS first", f"slice(weights, {first} + 1, size(weights)) AS rest")
-        .selectExpr("*", f"posexplode({masses}) AS (step, mass)")
-        .where(f"mass >= {bound}D AND first + step < size(weights)")
+        postings.selectExpr("*", "coalesce(try_element_at(path, -1) + 1, 0) AS first")
+        .selectExpr("*", f"posexplode({squared_reaches}) AS (step, squared_reach)")
+        .where(f"squared_reach >= {bound}D")
         .selectExpr(
             *_VECTOR,
-            f"is_left AND mass >= {(left_reach - SLACK) ** 2}D AS is_left",
+            f"is_left AND squared_reach >= {(left_reach - SLACK) ** 2}D AS is_left",
             "is_right",
             "block AS parent",
             "term_ids[first + step] AS term_id",
             "array_append(path, first + step) AS path",
-            "path_mass + pow(weights[first + step], 2) AS path_mass",
-            "sqrt(mass) AS reach",
+            "sqrt(squared_reach) AS reach",
         )
     )
 

@@ -44,9 +44,11 @@ def question_texts(pairs: DataFrame) -> DataFrame:
 
 def attach_sides(pairs: DataFrame, per_question: Lookup, *columns: str, how: str = "inner") -> DataFrame:
     """Add each of ``columns`` for both questions of a pair, as ``<column>1`` and ``<column>2``."""
+    attached = pairs
     for side in "12":
-        pairs = per_question.join(pairs, *(f"{name} AS {name}{side}" for name in columns), on=f"qid{side}", how=how)
-    return pairs
+        values = [f"{name} AS {name}{side}" for name in columns]
+        attached = per_question.join(attached, *values, on=f"qid{side}", how=how, count_in=pairs)
+    return attached
 
 
 def labelled_links(pairs: DataFrame) -> DataFrame:

@@ -46,11 +46,11 @@ def _chain_lengths(rows: DataFrame) -> DataFrame:
     sizes = rows.groupBy("group_id").agg(F.expr("count(1) AS n"), F.expr("bool_or(NOT is_edge) AS disputed"))
     sizes = Lookup(sizes, "group_id", uses="n", large=f"count_if(disputed AND n > {limit})")
     rows = sizes.join(rows, "n", "disputed").where("disputed")
-    small = rows.where(f"n <= {limit}").groupBy("group_id").applyInArrow(shortest_chains, "a bigint, b bigint, hops int")
+    small, large = rows.where(f"n <= {limit}"), rows.where(f"n > {limit}")
+    lengths = small.groupBy("group_id").applyInArrow(shortest_chains, "a bigint, b bigint, hops int")
     if not sizes.stats["large"]:
-        return small
-    large = rows.where(f"n > {limit}")
-    return small.union(_search_by_joins(large.where("is_edge"), large.where("NOT is_edge")))
+        return lengths
+    return lengths.union(_search_by_joins(large.where("is_edge"), large.where("NOT is_edge")))
 
 
 def _search_by_joins(edges: DataFrame, asked: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ class ContextTagger:
             ln((n_total + 1) / (n_total - n_tag + 1))
             * CASE WHEN kind > 0 THEN 1 WHEN {_SETTLED} THEN {_SETTLED_WEIGHT} ELSE {_OWN_WEIGHT}D END"""
         # Whole numbers add up to the same in any order, so equal texts get equal tags.
-        votes = majority_tags(seen, "kind", "clue").selectExpr("clue", "tag", "n_tag", f"bigint(1e6 * {weight}) AS weight")
+        majorities = majority_tags(seen, "kind", "clue")
+        votes = majorities.selectExpr("clue", "tag", "n_tag", f"bigint(1e6 * {weight}) AS weight")
         self._votes = WordLookup(votes, "clue", commonest="max_by(tag, struct(n_tag, tag))")
 
     def tag(self, texts: DataFrame) -> DataFrame:

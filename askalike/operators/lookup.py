@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from askalike.runtime.parallel import shuffle_partitions
 from askalike.runtime.scratch import materialize, measure
 
 BROADCAST_SETTING = "spark.askalike.broadcastBytes"
@@ -52,11 +53,17 @@ class Lookup:
         return twin
 
     def join(
-        self, rows: DataFrame, *values: str, on: str | Sequence[str] | None = None, how: str = "inner"
+        self,
+        rows: DataFrame,
+        *values: str,
+        on: str | Sequence[str] | None = None,
+        how: str = "inner",
+        count_in: DataFrame | None = None,
     ) -> DataFrame:
         """Add ``values``, which are SQL select expressions over the table, to ``rows``.
 
-        ``on`` names the key in ``rows`` if it differs from the table's; ``how`` is ``inner`` or ``left``.
+        ``on`` names the key in ``rows`` if it differs from the table's; ``how`` is ``inner`` or
+        ``left``. ``count_in`` has the same keys as ``rows`` and is cheaper to count them in.
         """
         on = _names(on or self.key)
         selection = [*(f"{own} AS {theirs}" for own, theirs in zip(self.key, on)), *values]
@@ -65,7 +72,7 @@ class Lookup:
         if self._uses:
             demand, total = self.table.selectExpr(*self.key, f"{self._uses} AS _uses"), self.stats["uses"]
         else:
-            counts = rows.groupBy(*on).count().toDF(*self.key, "_uses")
+            counts = (rows if count_in is None else count_in).groupBy(*on).count().toDF(*self.key, "_uses")
             demand, stats = measure(counts, uses="coalesce(sum(_uses), 0)")
             total = stats["uses"]
         return self._join_large(rows, selection, on, how, demand, total)
@@ -77,8 +84,7 @@ class Lookup:
 
         At most four keys per shuffle partition can be that large, which bounds the broadcast.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = max(_MIN_ROWS_PER_SALT, total // (4 * partitions))
+        slice_rows = max(_MIN_ROWS_PER_SALT, total // (4 * shuffle_partitions(rows.sparkSession)))
         hot = demand.where(f"_uses > {slice_rows}").selectExpr(*self.key, f"ceil(_uses / {slice_rows})")
         hot = F.broadcast(hot.toDF(*on, "_slices"))
         slices = F.coalesce("_slices", F.lit(1))

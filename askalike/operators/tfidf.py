@@ -49,18 +49,27 @@ class Vocabulary(WordLookup):
     def vectors(self, documents: DataFrame) -> DataFrame:
         """One row per document that has known terms: ``term_ids``, rarest first, and ``weights``."""
         keys = _keys(documents)
-        gathered = self._raw_weights(documents).groupBy(*keys).agg(
-            F.expr("sort_array(collect_list(struct(df, xxhash64(term) AS tie, term_id, raw))) AS entries"),
-            F.expr("sqrt(sum(raw * raw)) AS length"),
-        )
-        return gathered.selectExpr(
-            *keys, "entries.term_id AS term_ids", "transform(entries.raw, raw -> raw / length) AS weights"
+        parts = {"df": "df", "tie": "xxhash64(term)", "term_id": "term_id", "raw": "raw"}
+        lists = [F.expr(f"collect_list({value}) AS {name}") for name, value in parts.items()]
+        return (
+            self._raw_weights(documents)
+            .groupBy(*keys)
+            .agg(*lists, F.expr("sqrt(sum(raw * raw)) AS length"))
+            .selectExpr(*keys, "length", f"sort_array(arrays_zip({', '.join(parts)})) AS entries")
+            .selectExpr(*keys, "entries.term_id AS term_ids", "transform(entries.raw, raw -> raw / length) AS weights")
         )
 
     def _raw_weights(self, documents: DataFrame, sublinear: bool = False) -> DataFrame:
+        """Terms are counted as runs of the sorted list, which is cheaper than grouping them."""
         keys = _keys(documents)
-        counts = documents.selectExpr(*keys, "explode_outer(terms) AS term").groupBy(*keys, "term").count()
-        known = self.join(counts.where("term IS NOT NULL"), "df", "idf", "term_id")
+        run_length = "if(term <=> get(terms, place - 1), place + 2 - array_position(terms, term), 1)"
+        counts = (
+            documents.withColumn("terms", F.sort_array("terms"))
+            .selectExpr("*", "posexplode_outer(terms) AS (place, term)")
+            .where("term IS DISTINCT FROM get(terms, place + 1)")
+            .selectExpr(*keys, "term", f"{run_length} AS count")
+        )
+        known = self.join(counts, *(name for name in self.table.columns if name != "term"))
         return known.withColumn("raw", F.expr("(1 + ln(count)) * idf" if sublinear else "count * idf"))
 
 

@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
 from itertools import product
 
@@ -14,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askalike.operators import metrics, splits
-from askalike.operators.catalogue import labelled_links, questions
+from askalike.operators.catalogue import attach_sides, labelled_links, questions
 from askalike.operators.classifier import Boosting, TrainingSet
 from askalike.operators.distances import side_vocabulary
 from askalike.operators.features import FAMILIES, FEATURES, feature_table
 from askalike.operators.lookup import Lookup
+from askalike.operators.reports import with_all_lines
 from askalike.operators.scaling import Scaler
 from askalike.operators.texts import stripped_texts
 from askalike.operators.tfidf import Vocabulary
@@ -110,38 +110,50 @@ def classifier_grid_search(
     rounds: int = ROUNDS,
 ) -> DataFrame:
     """Choose tree depth and learning rate by cross-validation; all fits run side by side."""
-    scaled = steps.scaled_features(Dataset(spark, data_dir))
-    folded = splits.with_folds(scaled, folds)
+    folded = splits.with_folds(steps.scaled_features(Dataset(spark, data_dir)), folds)
     trainings = concurrently(spark, *(partial(TrainingSet, folded.where(f"fold != {fold}")) for fold in range(folds)))
-
-    def trial(depth: int, rate: float, fold: int) -> DataFrame:
-        predicted = trainings[fold].fit(Boosting(rounds, rate, depth)).predict(folded.where(f"fold = {fold}"))
-        return predicted.selectExpr(f"{depth} AS max_depth", f"{rate}D AS learning_rate", "fold", "is_duplicate", "probability")
-
-    trials = concurrently(spark, *(partial(trial, *setting) for setting in product(depths, learning_rates, range(folds))))
-    per_fold = metrics.classification_metrics(reduce(DataFrame.union, trials), by=["max_depth", "learning_rate", "fold"])
-    means = per_fold.groupBy("max_depth", "learning_rate").agg(
-        F.expr("sum(n_pairs) AS n_pairs"), F.expr("avg(log_loss) AS mean_log_loss"), F.expr("avg(roc_auc) AS mean_roc_auc")
+    grid = {
+        Boosting(rounds, rate, depth): (f"{depth} AS max_depth", f"{rate}D AS learning_rate")
+        for depth, rate in product(depths, learning_rates)
+    }
+
+    def trial(boosting: Boosting, fold: int) -> DataFrame:
+        predicted = trainings[fold].fit(boosting).predict(folded.where(f"fold = {fold}"))
+        return predicted.selectExpr(*grid[boosting], "fold", "is_duplicate", "probability")
+
+    trials = concurrently(spark, *(partial(trial, *choice) for choice in product(grid, range(folds))))
+    setting = ["max_depth", "learning_rate"]
+    per_fold = metrics.classification_metrics(reduce(DataFrame.union, trials), by=[*setting, "fold"])
+    means = per_fold.groupBy(*setting).agg(
+        F.expr("sum(n_pairs) AS n_pairs"),
+        F.expr("avg(log_loss) AS mean_log_loss"),
+        F.expr("avg(roc_auc) AS mean_roc_auc"),
     )
     best = "row_number() OVER (ORDER BY mean_log_loss, max_depth, learning_rate) = 1 AS is_best"
-    return means.selectExpr("*", best)
+    return with_all_lines(means, list(grid.values())).fillna(0, "n_pairs").selectExpr("*", best)
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, rounds: int = ROUNDS, learning_rate: float = RATE) -> DataFrame:
+def feature_ablation(
+    spark: SparkSession, data_dir: str, rounds: int = ROUNDS, learning_rate: float = RATE
+) -> DataFrame:
     """Measure what each family of features adds, by training once without it; all fits run side by side."""
     split = splits.shuffled(steps.scaled_features(Dataset(spark, data_dir)))
-    training, boosting = TrainingSet(split.train), Boosting(rounds, learning_rate)
-
-    def trial(family: str) -> DataFrame:
-        kept = tuple(name for name in FEATURES if name not in FAMILIES.get(family, ()))
-        predicted = training.fit(replace(boosting, features=kept)).predict(split.test)
-        return predicted.selectExpr(f"'{family}' AS left_out", f"{len(kept)} AS n_features", "is_duplicate", "probability")
-
-    trials = concurrently(spark, *(partial(trial, family) for family in ("none", *FAMILIES)))
-    return metrics.classification_metrics(reduce(DataFrame.union, trials), by=["left_out", "n_features"]).selectExpr(
+    training = TrainingSet(split.train)
+    variants = {}
+    for family, left_out in {"none": (), **FAMILIES}.items():
+        kept = tuple(name for name in FEATURES if name not in left_out)
+        variants[f"'{family}' AS left_out", f"{len(kept)} AS n_features"] = kept
+
+    def trial(line: tuple[str, str]) -> DataFrame:
+        classifier = training.fit(Boosting(rounds, learning_rate, features=variants[line]))
+        return classifier.predict(split.test).selectExpr(*line, "is_duplicate", "probability")
+
+    trials = concurrently(spark, *(partial(trial, line) for line in variants))
+    report = metrics.classification_metrics(reduce(DataFrame.union, trials), by=["left_out", "n_features"])
+    return with_all_lines(report, list(variants)).selectExpr(
         "left_out",
         "n_features",
-        "n_pairs AS n_test",
+        "coalesce(n_pairs, 0) AS n_test",
         "log_loss",
         "roc_auc",
         "log_loss - max(if(left_out = 'none', log_loss, NULL)) OVER () AS log_loss_increase",
@@ -168,15 +180,17 @@ def classify_candidate_pairs(
     data = Dataset(spark, data_dir)
 
     def candidate_texts() -> DataFrame:
-        found = materialize(cosine_join(spark, data_dir).join(labelled_links(data.pairs), ["qid_a", "qid_b"], "left_anti"))
+        found = cosine_join(spark, data_dir).join(labelled_links(data.pairs), ["qid_a", "qid_b"], "left_anti")
         known = Lookup(questions(data.pairs).select("qid", "text"), "qid")
-        found = known.join(known.join(found, "text AS question1", on="qid_a"), "text AS question2", on="qid_b")
-        pairs = found.selectExpr("struct(qid_a, qid_b) AS id", "cosine", "question1", "question2")
+        pairs = attach_sides(materialize(found.toDF("qid1", "qid2", "cosine")), known, "text").selectExpr(
+            "struct(qid1 AS qid_a, qid2 AS qid_b) AS id", "cosine", "text1 AS question1", "text2 AS question2"
+        )
         return materialize(stripped_texts(pairs, data.stop_lists.basic))
 
     def scorer() -> partial:
         features = steps.fit_features(data)
-        return partial(DuplicateModel.train(features, Boosting(rounds, learning_rate)).score, language=features.language)
+        model = DuplicateModel.train(features, Boosting(rounds, learning_rate))
+        return partial(model.score, language=features.language)
 
     texts, score = concurrently(spark, candidate_texts, scorer)
     return score(texts).select("id.*", "cosine", *VERDICT)
@@ -187,4 +201,5 @@ def _hold_out(features: DataFrame, boosting: Boosting) -> tuple[DataFrame, Train
     complete = steps.complete_rows(features)
     split = splits.shuffled(Scaler.fit(complete).transform(complete))
     training = TrainingSet(split.train)
-    return training.fit(boosting).predict(split.test).select("id", "is_duplicate", "probability", "prediction"), training
+    predicted = training.fit(boosting).predict(split.test)
+    return predicted.select("id", "is_duplicate", "probability", "prediction"), training

@@ -89,7 +89,8 @@ def refresh_pair_features(spark: SparkSession, data_dir: str, output_dir: str |
     changed, stats = measure(compared.where("content IS DISTINCT FROM stored_content").drop("stored_content"))
     if stats["rows"]:
         features.add(feature_table(materialize(steps.prepared_texts(data, changed)), vocabulary, language))
-    return features.read().selectExpr(*steps.LABELLED_FEATURES, "content IS DISTINCT FROM original_content AS refreshed")
+    refreshed = "content IS DISTINCT FROM original_content AS refreshed"
+    return features.read().selectExpr(*steps.LABELLED_FEATURES, refreshed)
 
 
 def _fingerprinted(pairs: DataFrame) -> DataFrame:

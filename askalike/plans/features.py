@@ -39,9 +39,8 @@ __all__ = [
 def length_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two questions of each pair by character count, token length and token count."""
     measured = with_lengths(steps.prepared_texts(Dataset(spark, data_dir)))
-    return measured.select(
-        "id", "char_length_ratio", "q1_ave_token_length", "q2_ave_token_length", "diff_ave_token_length", "diff_num_tokens"
-    )
+    token_lengths = ("q1_ave_token_length", "q2_ave_token_length", "diff_ave_token_length")
+    return measured.select("id", "char_length_ratio", *token_lengths, "diff_num_tokens")
 
 
 def edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def hardest_pairs(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """List for a second look the duplicates that are least alike and the other pairs that are most alike."""
     data = Dataset(spark, data_dir)
-    hardest = materialize(reports.most_surprising(_labelled_distances(data).where("both_have_terms"), "cos_similarity", k))
+    comparable = _labelled_distances(data).where("both_have_terms")
+    hardest = materialize(reports.most_surprising(comparable, "cos_similarity", k))
     listed = data.pairs.drop("is_duplicate").join(hardest, "id")
     return listed.select("id", "is_duplicate", "rank", "cos_similarity", "question1", "question2")
 

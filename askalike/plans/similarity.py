@@ -89,7 +89,7 @@ def cosine_join(spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPL
 
 
 def cosine_join_approx(
-    spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPLICATE, sure_from: float = 0.85
+    spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPLICATE, sure_from: float = 0.86
 ) -> DataFrame:
     """Find most nearly identical questions at a lower cost; none is missed from cosine ``sure_from`` up."""
     corpus = _corpus(spark, data_dir)
@@ -103,7 +103,7 @@ def cosine_top_k(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, thresh
 
 
 def cosine_top_k_approx(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED, sure_from: float = 0.6
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED, sure_from: float = 0.7
 ) -> DataFrame:
     """Give every question close neighbours at a lower cost; none is missed from cosine ``sure_from`` up."""
     corpus = _corpus(spark, data_dir)
@@ -135,7 +135,8 @@ def wmd_rerank(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataF
     pairs = known.join(matches, "text AS question2", on="match_qid").join(asked, "qid")
     pairs = pairs.selectExpr("struct(qid, match_qid, rank AS cosine_rank) AS id", "question1", "question2")
     measured = space.with_distance(materialize(stripped_texts(pairs, data.stop_lists.basic))).select("id.*", "wmd")
-    return measured.selectExpr("*", "row_number() OVER (PARTITION BY qid ORDER BY round(wmd, 4), cosine_rank) AS wmd_rank")
+    wmd_rank = "row_number() OVER (PARTITION BY qid ORDER BY round(wmd, 4), cosine_rank) AS wmd_rank"
+    return measured.selectExpr("*", wmd_rank)
 
 
 def retrieval_recall(spark: SparkSession, data_dir: str, thresholds_pct: Sequence[int] = (70, 80, 90)) -> DataFrame:
@@ -173,9 +174,9 @@ def retrieval_recall(spark: SparkSession, data_dir: str, thresholds_pct: Sequenc
 def svd_factors(spark: SparkSession, data_dir: str, rank: int = LATENT_RANK) -> DataFrame:
     """Find the leading singular values of the TF-IDF matrix and every term's loadings."""
     factors = latent.truncated_svd(_corpus(spark, data_dir), rank)
-    values = F.lit(factors.singular_values).cast("array<double>")
+    value = F.get(F.lit(factors.singular_values).cast("array<double>"), "place")
     entries = factors.terms.selectExpr("term", "posexplode(loadings) AS (place, loading)")
-    return entries.select(F.expr("place + 1 AS component"), "term", F.get(values, "place").alias("singular_value"), "loading")
+    return entries.select(F.expr("place + 1 AS component"), "term", value.alias("singular_value"), "loading")
 
 
 def lsa_projection(spark: SparkSession, data_dir: str, rank: int = LATENT_RANK) -> DataFrame:

@@ -4,4 +4,5 @@ WITH sums AS (
     FROM tfidf_plain a JOIN tfidf_plain b ON a.term = b.term AND a.qid != b.qid
     GROUP BY a.qid
 )
-SELECT qid, coalesce(total, 0) / nullif(count(*) OVER () - 1, 0) AS mean_cosine FROM main_texts LEFT JOIN sums USING (qid)
+SELECT qid, coalesce(total, 0) / nullif(count(*) OVER () - 1, 0) AS mean_cosine
+FROM main_texts LEFT JOIN sums USING (qid)

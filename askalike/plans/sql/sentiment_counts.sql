@@ -1,6 +1,7 @@
 -- uses: side_tokens, lexicon_load
 WITH affirmed AS (
-    SELECT id, side, unnest(list_filter(tokens, lambda token, i: tokens[if(i = 1, -1, i - 1)] NOT IN ('not', 'no'))) AS word
+    SELECT id, side,
+        unnest(list_filter(tokens, lambda token, i: tokens[if(i = 1, -1, i - 1)] NOT IN ('not', 'no'))) AS word
     FROM side_tokens
 ), counts AS (
     SELECT id,

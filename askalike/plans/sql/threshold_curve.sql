@@ -8,5 +8,6 @@ WITH scored AS (
         (sum(1 - y) OVER (ORDER BY threshold_ppm DESC))::BIGINT AS fp
     FROM scored
 )
-SELECT *, tp / (tp + fp) AS precision, tp / nullif(max(tp) OVER (), 0) AS recall, fp / nullif(max(fp) OVER (), 0) AS fp_rate
+SELECT *, tp / (tp + fp) AS precision,
+    tp / nullif(max(tp) OVER (), 0) AS recall, fp / nullif(max(fp) OVER (), 0) AS fp_rate
 FROM counted

@@ -75,4 +75,5 @@ def word_vectors_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the thesaurus synonyms of every word used in the questions."""
     data = Dataset(spark, data_dir)
-    return synonyms.word_synonyms(prepared_texts(data), synonyms.thesaurus(data.table("synsets"), data.table("word_forms")))
+    thesaurus = synonyms.thesaurus(data.table("synsets"), data.table("word_forms"))
+    return synonyms.word_synonyms(prepared_texts(data), thesaurus)

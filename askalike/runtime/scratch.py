@@ -87,3 +87,11 @@ def measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, A
     columns = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(1)", **aggregates}.items()]
     stored = materialize(frame.observe(observation, *columns))
     return stored, observation.get
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """A reliable checkpoint, for when the exact partitions and their row order must be kept too."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()

@@ -47,7 +47,8 @@ def read_lexicon_files(spark: SparkSession, positive_path: str, negative_path: s
     """The lexicon of :func:`decode_lexicon` from two Latin-1 files with one word per line."""
 
     def lines(polarity: str, path: str) -> DataFrame:
-        return spark.read.text(path, lineSep="\n").selectExpr(f"'{polarity}' AS polarity", "binary(value) AS line_bytes")
+        undecoded = spark.read.text(path, lineSep="\n")
+        return undecoded.selectExpr(f"'{polarity}' AS polarity", "binary(value) AS line_bytes")
 
     return decode_lexicon(lines("positive", positive_path).union(lines("negative", negative_path)))
 

@@ -39,8 +39,8 @@ def stream_hourly_similarity(
 
     def update(requests: DataFrame, batch: int) -> None:
         fresh = unseen(requests.where("sent_at IS NOT NULL"), counted.read(), "test_id")
-        marked = fresh.selectExpr("*", f"{_HOUR_START} AS hour_start", "question1 IS NULL OR question2 IS NULL AS lacks_text")
-        texts = steps.incoming_texts(data, marked)
+        lacks_text = "question1 IS NULL OR question2 IS NULL AS lacks_text"
+        texts = steps.incoming_texts(data, fresh.selectExpr("*", f"{_HOUR_START} AS hour_start", lacks_text))
         amounts = pair_distances(texts.repartition("id"), vocabulary, keep=["hour_start", "lacks_text"]).selectExpr(
             "hour_start",
             "1 AS n_pairs",
@@ -52,7 +52,8 @@ def stream_hourly_similarity(
         counted.add(texts.selectExpr("id AS test_id"), batch)
 
     consume(data, "incoming_pairs", output, update, **pace)
-    return hours.read().selectExpr("hour_start", "n_pairs", "n_missing_text", "sum_cosine / n_pairs AS mean_cosine", "n_similar")
+    mean = "sum_cosine / n_pairs AS mean_cosine"
+    return hours.read().selectExpr("hour_start", "n_pairs", "n_missing_text", mean, "n_similar")
 
 
 def stream_score_pairs(

@@ -20,7 +20,9 @@ __all__ = ["stream_merge_pair_files", "stream_pair_profile", "stream_question_ca
 _ENTRIES = "qid bigint, text string, n bigint, n_duplicate bigint, first_pair_id bigint"
 
 
-def stream_merge_pair_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: Any) -> DataFrame:
+def stream_merge_pair_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: Any
+) -> DataFrame:
     """Keep the pair table current as CSV deliveries arrive, in any order."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir).within("stream_merge_pair_files")
     store = PairStore(data, output)
@@ -48,7 +50,8 @@ def stream_pair_profile(spark: SparkSession, data_dir: str, output_dir: str | No
             "count_if(before = 1 OR before IS NULL AND n > 1) AS n_repeated",
         )
         both = steps.union(profile.read().select(*steps.columns))
-        profile.replace(with_baseline(both.selectExpr(*(f"sum({name}) AS {name}" for name in steps.columns))), batch=batch)
+        counts = both.selectExpr(*(f"sum({name}) AS {name}" for name in steps.columns))
+        profile.replace(with_baseline(counts), batch=batch)
         tallies.add(added, batch)
 
     consume(data, "question_pairs", output, update, **pace)

@@ -15,6 +15,8 @@ from tests.support.tables import write_dataset
 # Limits so low that the tests' few rows take the paths that are meant for very large tables.
 LARGE_TABLE_LIMITS = {BROADCAST_SETTING: "600", TILE_SETTING: "4", GROUP_SETTING: "6"}
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,7 +29,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             # The tests run many plans over few rows, so compiling matters more than running.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },

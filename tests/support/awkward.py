@@ -41,7 +41,7 @@ ODD_TEXTS = (
     "café cafe\u0301 naïve’s Ελλάδα Москва 伛俎侏 🙂 no\u00a0break",
     "3.5 1,000 12:30 4. well-made a--b x's 12's 7",
     "carss cars car glass glas " * 3,
-    " ".join(f"{noun}{number % 3 or ''} {quality}" for number, noun in enumerate(NOUNS * 3) for quality in QUALITIES[:2]),
+    " ".join(f"{noun}{n % 3 or ''} {quality}" for n, noun in enumerate(NOUNS * 3) for quality in QUALITIES[:2]),
 )
 
 STOP_WORDS = {
@@ -50,6 +50,13 @@ STOP_WORDS = {
     "cloud": "a and do for how in is isn't my or the to what why",
 }
 
+SENSES = ("car auto auto motor_car", "film Movie", "job work", "work study", "America USA")
+
+LEXICON = {
+    "positive": [b"; caf\xe9", b"", b"good\r", b" great\t", b"best", b"odd", b"good"],
+    "negative": [b"bad", b" ;x", b"poor", b"odd", b"Cheap", b"na\xefve", b"\xa0"],
+}
+
 START = datetime(2024, 3, 1, tzinfo=UTC)
 HEADER = ("id", "qid1", "qid2", "question1", "question2", "is_duplicate")
 
@@ -72,16 +79,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
             *((word, [chance.gauss(0, 2) for _ in range(6)]) for word in (*NOUNS, *QUALITIES, "find", "nan", "Way")),
             ("better", [0.0] * 6),
         ],
-        "synsets": [
-            (f"s{number}", lemma)
-            for number, lemmas in enumerate(["car auto auto motor_car", "film Movie", "job work", "work study", "America USA"])
-            for lemma in lemmas.split()
-        ],
+        "synsets": [(f"s{n}", lemma) for n, lemmas in enumerate(SENSES) for lemma in lemmas.split()],
         "word_forms": [("cars", "car"), ("cars", "car"), ("Movies", "movie"), ("movies", "job"), ("boat", "ship")],
-        "lexicon_lines": [
-            *(("positive", n, line) for n, line in enumerate([b"; caf\xe9", b"", b"good\r", b" great\t", b"best", b"odd", b"good"])),
-            *(("negative", n, line) for n, line in enumerate([b"bad", b" ;x", b"poor", b"odd", b"Cheap", b"na\xefve", b"\xa0"])),
-        ],
+        "lexicon_lines": [(name, n, line) for name, lines in LEXICON.items() for n, line in enumerate(lines, 1)],
         "stop_words": [(name, word) for name, words in STOP_WORDS.items() for word in words.split()],
     }
 
@@ -106,7 +106,8 @@ def _pairs(chance: random.Random) -> list[tuple]:
     texts |= {300 + n: text for n, text in enumerate(ODD_TEXTS * 2)}
     texts |= {400 + n: chance.choice(["Is chess a good study?", "a GOOD study is chess"]) for n in range(140)}
     links = [(7, qid, int(qid % 5 == 0)) for qid in range(120, 220)]
-    links += [(qid, qid + 1, 1) for qid in range(100, 112)] + [(100, 112, 0), (103, 101, 0), (105, 104, 0), (125, 130, 0)]
+    links += [(qid, qid + 1, 1) for qid in range(100, 112)]
+    links += [(100, 112, 0), (103, 101, 0), (105, 104, 0), (125, 130, 0)]
     links += [(300 + n, 300 + n + len(ODD_TEXTS), 1) for n in range(len(ODD_TEXTS))]
     links += [(chance.randrange(100, 220), 300 + n, 0) for n in range(len(ODD_TEXTS))]
     links += [(qid, qid + 1, qid % 3 % 2) for qid in range(400, 540, 2)]
@@ -149,7 +150,11 @@ def _feed(chance: random.Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _sentences(chance: random.Random) -> list[tuple]:
-    templates = ("I/PRP {}/VB the/DT {}/NN ?/.", "how/WRB to/TO {}/VB a/DT good/JJ {}/NN", "India/NNP is/VBZ {}/NN or/CC {}/NN")
+    templates = (
+        "I/PRP {}/VB the/DT {}/NN ?/.",
+        "how/WRB to/TO {}/VB a/DT good/JJ {}/NN",
+        "India/NNP is/VBZ {}/NN or/CC {}/NN",
+    )
     lines = [chance.choice(templates).format(*chance.choices(["work", "study", "film", "tax"], k=2)) for _ in range(60)]
     sentences = [[tuple(item.split("/")) for item in line.split()] for line in lines]
     damaged = [[], [("odd", "NN"), (None, "NN"), None, ("odd", "JJ"), ("lamp", None), ("unheard", "JJ")]]

@@ -60,7 +60,8 @@ def unit_vectors(folder: str) -> dict:
 def feature_table(folder: str) -> pd.DataFrame:
     """``id``, the label, the twelve features and ``is_complete``."""
     table = run_sql(folder, "SELECT id, is_duplicate FROM question_pairs").to_pandas()
-    for name in ("remove_stopwords", "length_features", "edit_distance", "synonym_overlap", "sentiment_counts", "pair_distances"):
+    families = ("length_features", "edit_distance", "synonym_overlap", "sentiment_counts", "pair_distances")
+    for name in ("remove_stopwords", *families):
         table = table.merge(specified(folder, name).to_pandas(), on="id")
     table["wmd"] = [movers_distance(*texts, unit_vectors(folder)) for texts in zip(table.stripped1, table.stripped2)]
     has_texts = ~table[["stripped1", "stripped2"]].isin(["", "nan", "null"]).any(axis=1)

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from askalike.operators import metrics
@@ -16,8 +15,9 @@ from tests.support.tables import assert_same_rows, rows_of, specified, write_dat
 
 
 def random_features(spark, size, **fixed):
-    values = [f"{fixed.get(name, f'pmod(xxhash64(id, {place}), 1000) / 1000')} AS {name}" for place, name in enumerate(FEATURES)]
-    return spark.range(size).selectExpr("id", *values).selectExpr("*", "int(cos_similarity + lev_dist > 1) AS is_duplicate")
+    values = {name: f"pmod(xxhash64(id, '{name}'), 1000) / 1000" for name in FEATURES} | fixed
+    rows = spark.range(size).selectExpr("id", *(f"{value} AS {name}" for name, value in values.items()))
+    return rows.selectExpr("*", "int(cos_similarity + lev_dist > 1) AS is_duplicate")
 
 
 def test_metrics_count_ties_as_half(spark):
@@ -42,20 +42,21 @@ def test_unusable_values_never_reach_training(spark, flaw):
 
 def test_the_model_does_not_depend_on_how_rows_are_stored(spark):
     rows = random_features(spark, 400)
-    first, second = (TrainingSet(layout).fit(Boosting(rounds=3)).predict(rows) for layout in (rows, rows.repartition(7)))
-    assert_same_rows(first, second, 0)
+    first, second = (TrainingSet(layout).fit(Boosting(rounds=3)) for layout in (rows, rows.repartition(7)))
+    assert_same_rows(first.predict(rows), second.predict(rows), 0)
 
 
 def test_the_job_beats_the_baseline_and_agrees_with_what_it_wrote(spark, medium_data, tmp_path):
     report, output = classifier.duplicate_classifier_job(spark, medium_data, tmp_path).first(), Output(spark, tmp_path)
-    features = output.table("pair_features").read().select("id", "is_duplicate", "is_complete", "cos_similarity").toPandas()
+    features = output.table("pair_features").read().toPandas()
     written = output.table("test_predictions").read().toPandas()
     complete, test = features[features.is_complete], written.merge(features)
     share = complete[~complete.id.isin(test.id)].is_duplicate.mean()
 
     assert report[:4] == (len(features), len(complete), len(complete) * 4 // 5, len(test))
     assert report[4:7] == pytest.approx(brute_force.metrics(test.is_duplicate, test.probability))
-    assert report.baseline_log_loss == pytest.approx(brute_force.metrics(test.is_duplicate, np.full(len(test), share))[2])
+    *_, baseline = brute_force.metrics(test.is_duplicate, np.full(len(test), share))
+    assert report.baseline_log_loss == pytest.approx(baseline)
     assert report.log_loss < 0.75 * report.baseline_log_loss
     assert report.roc_auc > brute_force.metrics(test.is_duplicate, test.cos_similarity)[1]
     assert (test.prediction == (test.probability > 0.5)).all()
@@ -99,4 +100,4 @@ def test_candidates_are_the_unlabelled_near_duplicates(spark, medium_data):
     expected = [row for row in rows_of(specified(medium_data, "cosine_join")) if row[:2] not in labelled]
     assert_same_rows(result[["qid_a", "qid_b", "cosine"]], expected)
     assert (result.probability.notna() == result.is_complete).all()
-    assert result.probability.mean() > pq.read_table(f"{medium_data}/question_pairs.parquet").to_pandas().is_duplicate.mean()
+    assert result.probability.mean() > specified(medium_data, "sides").to_pandas().is_duplicate.mean()

@@ -14,7 +14,7 @@ def test_any_text_survives_parsing(spark):
     chance = random.Random(4)
 
     def text():
-        return "".join(chance.choices('a ,"\n\r\\#\t\0﻿￿🙂', k=chance.randint(1, 6)))
+        return "".join(chance.choices('a ,"\n\r\\#\t\0\ufeff\uffff🙂', k=chance.randint(1, 6)))
 
     records = [(number, 1, -2, text(), text(), 1) for number in range(500)] + [(500, 1, 2, '"x",\n' * 50_000, "y", 0)]
     files = [(1, csv_text(records, ending="\r\n")), (2, csv_text(records, csv.QUOTE_ALL).removesuffix("\n"))]
@@ -42,7 +42,8 @@ def test_ingestion_takes_each_file_once_and_quarantines_the_rest(spark, tmp_path
 
 def test_merging_again_changes_nothing(spark, awkward_data, tmp_path):
     for _ in range(2):
-        assert_as_specified(deliveries.merge_pair_files(spark, awkward_data, tmp_path), awkward_data, "merge_pair_files")
+        merged = deliveries.merge_pair_files(spark, awkward_data, tmp_path)
+        assert_as_specified(merged, awkward_data, "merge_pair_files")
     assert Output(spark, tmp_path).table("merge_quarantine").read().count() == 18
 
 
@@ -52,7 +53,8 @@ def test_a_refresh_computes_only_new_and_changed_pairs(spark, awkward_data, tmp_
     merged = {row[0]: row[3:6] for row in rows_of(specified(awkward_data, "merge_pair_files"))}
     changed = {number: content for number, content in merged.items() if original.get(number) != content}
     as_requests = [(number, *content[:2], None) for number, content in changed.items()]
-    fresh = features.incoming_pair_features(spark, write_dataset(tmp_path / "in", **tables | {"incoming_pairs": as_requests}))
+    with_requests = write_dataset(tmp_path / "in", **tables | {"incoming_pairs": as_requests})
+    fresh = features.incoming_pair_features(spark, with_requests)
     expected = [(*row[:-1], False) for row in rows_of(brute_force.feature_table(awkward_data)) if row[0] not in changed]
     expected += [(row[0], changed[row[0]][2], *row[1:-1], True) for row in rows_of(fresh)]
 

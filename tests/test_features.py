@@ -46,8 +46,9 @@ def test_incoming_pairs_get_the_features_of_equal_labelled_pairs(spark, awkward_
 
 
 def test_corrected_features_mend_the_known_faults(spark, tmp_path):
-    texts = [("car", "Auto auto"), ("film", "movie"), ("good, I think not", "it isn't good"), (None, "the cat"), ("the", "it")]
-    pairs = [(number, 1, 2, *sides, 0) for number, sides in enumerate([*texts, ("What is the car", "car")])]
+    texts = [("car", "Auto auto"), ("film", "movie"), ("good, I think not", "it isn't good")]
+    texts += [(None, "the cat"), ("the", "it"), ("What is the car", "car")]
+    pairs = [(number, 1, 2, *sides, 0) for number, sides in enumerate(texts)]
     data = write_dataset(tmp_path, **awkward_tables() | {"question_pairs": pairs})
     rows = features.pair_features_corrected(spark, data).orderBy("id").collect()
     assert [rows[0].num_syn_words, rows[1].num_syn_words, rows[2].num_pos_diff] == [1, 1, 1]

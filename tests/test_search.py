@@ -33,8 +33,9 @@ def test_ties_among_many_neighbours_go_to_the_smallest_ids(spark, crowded_data):
 
 
 def test_a_threshold_that_admits_everything_is_refused(spark):
+    vectors = spark.range(2).selectExpr("id", "id AS members", "array(id) AS term_ids", "array(1D) AS weights")
     with pytest.raises(ValueError, match="threshold"):
-        blocking.matching_vectors(spark.range(0), 0)
+        blocking.matches_within(vectors, 0)
 
 
 def test_the_approximate_join_misses_few_pairs_and_invents_none(spark, medium_data):

@@ -45,7 +45,8 @@ def test_upserts_survive_replays_and_rewrites(spark, tmp_path):
 
 def test_any_text_survives_csv(spark, tmp_path):
     chance = random.Random(3)
-    texts = [None, "", "null", "\\N", *("".join(chance.choices('a ,"\n\r\\#\té', k=size)) for size in [1, 2, 3, 6] * 150)]
+    texts = [None, "", "null", "\\N"]
+    texts += ["".join(chance.choices('a ,"\n\r\\#\té', k=size)) for size in [1, 2, 3, 6] * 150]
     rows = [(text, number, chance.choice(texts)) for number, text in enumerate(texts)]
     table = CsvTable(spark, str(tmp_path))
     assert_same_rows(table.replace(spark.createDataFrame(rows, "a string, id int, b string")), rows)

@@ -63,7 +63,8 @@ def test_a_stop_after_each_write_loses_and_repeats_nothing(spark, tmp_path, monk
 def test_streamed_scores_equal_those_of_the_saved_model_in_one_batch(spark, awkward_data, tmp_path, monkeypatch):
     batch = Output(spark, tmp_path / "batch")
     expected = score_incoming_pairs(spark, awkward_data, batch.folder, rounds=3)
-    assert_same_rows(batch.csv("submission").read().select("test_id", "is_duplicate"), expected.select("test_id", "probability"))
+    submission = batch.csv("submission").read().select("test_id", "is_duplicate")
+    assert_same_rows(submission, expected.select("test_id", "probability"))
     known = expected.toPandas().merge(brute_force.feature_table(awkward_data), left_on="test_id", right_on="id")
     assert (known.probability.notna() == known.is_complete_y).all()
 

@@ -8,7 +8,8 @@ from tests.support.tables import assert_same_rows, specified, write_dataset
 
 def test_context_beats_the_lexicon_on_held_out_sentences(spark, medium_data):
     result = train_tagger(spark, medium_data).toPandas()
-    split = splits.head_tail(Dataset(spark, medium_data).table("tagged_sentences").selectExpr("*", "sentence_id AS id"), 0.8)
+    sentences = Dataset(spark, medium_data).table("tagged_sentences")
+    split = splits.head_tail(sentences.selectExpr("*", "sentence_id AS id"), 0.8)
     plain = tagging.tag_tokens(gold_texts(split.test).select("sentence_id", "tokens"), tagging.tag_lexicon(split.train))
     both = result.merge(plain.toPandas(), on=["sentence_id", "token_no"], how="right")
     assert (both.predicted_tag == both.true_tag).mean() > max(0.96, (both.tag == both.true_tag).mean())
@@ -16,8 +17,8 @@ def test_context_beats_the_lexicon_on_held_out_sentences(spark, medium_data):
 
 def test_damaged_items_are_skipped_but_keep_their_places(spark, awkward_data):
     result = train_tagger(spark, awkward_data).toPandas()
-    last = result[result.sentence_id == result.sentence_id.max()]
-    assert_same_rows(last[["token_no", "token", "true_tag"]], [(1, "odd", "NN"), (4, "odd", "JJ"), (6, "unheard", "JJ")])
+    last = result[result.sentence_id == result.sentence_id.max()][["token_no", "token", "true_tag"]]
+    assert_same_rows(last, [(1, "odd", "NN"), (4, "odd", "JJ"), (6, "unheard", "JJ")])
     assert result.predicted_tag.notna().all()
 
 

@@ -22,7 +22,7 @@ def apply(spark, function, texts):
 def test_cleaning_in_both_ways(spark):
     texts, established, corrected = zip(
         ("What's your e-mail?", "What s your e minAmerica mail", "What is your email"),
-        ("How do I earn 50k in the USA?", "How can I earn 50000 in the AmericaA", "How can I earn 50000 in the America"),
+        ("How do I earn 50k in USA?", "How can I earn 50000 in AmericaA", "How can I earn 50000 in America"),
         ("How do you run a business?", "How do I run a bAmericainess", "How do I run a business"),
         ("1/2+3=x", "1 divide 2 plAmerica 3equalx", "1 divide 2 plus 3 equal x"),
         ("5km for nothing", "5000m f hing", "5km for nothing"),

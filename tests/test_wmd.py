@@ -48,7 +48,7 @@ def test_distances_are_exact_however_many_vectors_are_broadcast(spark, awkward_d
 
 def test_the_estimate_and_the_lower_bound_keep_their_promises(spark, small_data):
     exact = brute_force.feature_table(small_data)[["id", "wmd"]]
-    estimates, bounds = dict(rows_of(features.wmd_approx(spark, small_data))), features.wmd_lower_bound(spark, small_data)
+    estimates = dict(rows_of(features.wmd_approx(spark, small_data)))
     assert estimates == pytest.approx(dict(rows_of(exact)), abs=0.01)
-    compared = bounds.toPandas().merge(exact, on="id")
+    compared = features.wmd_lower_bound(spark, small_data).toPandas().merge(exact, on="id")
     assert (compared.lower_bound <= compared.wmd + 1e-9).all()
