@@ -1,4 +1,4 @@
-"""Command line: list the jobs, or run one and show or store its result."""
+"""Command line: list the jobs, import input tables, or run a job and show or store its result."""
 
 from __future__ import annotations
 
@@ -10,17 +10,27 @@ from typing import Any
 
 from askalike.jobs import JOBS
 from askalike.session import build_session
+from askalike.sources.dataset import SCHEMAS, Dataset
+from askalike.sources.importing import import_table
 from askalike.sources.store import Output
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    command = parser.parse_args(arguments)
-    if command.action == "list":
-        for name, job in JOBS.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
-        return
+    command = _parser().parse_args(arguments)
+    command.perform(command)
 
+
+def _list(_: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _import(command: argparse.Namespace) -> None:
+    data = Dataset(build_session(command.master), command.data)
+    print(f"{import_table(data, command.table, command.source).count()} rows in {data.path(command.table)}")
+
+
+def _run(command: argparse.Namespace) -> None:
     job, parameters = JOBS[command.job], dict(command.set)
     signature = inspect.signature(job)
     if command.output and "output_dir" in signature.parameters:
@@ -28,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         signature.bind(None, command.data, **parameters)
     except TypeError as problem:
-        parser.error(f"{command.job}: {problem}")
+        raise SystemExit(f"{command.job}: {problem}") from None
 
     spark = build_session(command.master)
     result = job(spark, command.data, **parameters)
@@ -41,16 +51,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="askalike", description="Duplicate-question detection on Apache Spark.")
-    actions = parser.add_subparsers(dest="action", required=True)
-    actions.add_parser("list", help="say what each job does")
+    actions = parser.add_subparsers(required=True)
+    actions.add_parser("list", help="say what each job does").set_defaults(perform=_list)
+
+    load = actions.add_parser("import", help="make an input table from files")
+    load.add_argument("table", choices=SCHEMAS)
+    load.add_argument("source", help="a file or a folder of files")
+
     run = actions.add_parser("run", help="run a job")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list")
-    run.add_argument("data", help="the folder of input tables")
     run.add_argument("--output", help="the folder for the result and all else that the job writes")
-    run.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
     run.add_argument(
         "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="a parameter of the job"
     )
+    for action, perform in ((load, _import), (run, _run)):
+        action.add_argument("data", help="the folder of input tables")
+        action.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
+        action.set_defaults(perform=perform)
     return parser
 
 

@@ -13,7 +13,9 @@ import pyarrow.compute as pc
 from askalike.kernels.arrays import owners, starts, to_matrix
 from askalike.kernels.transport import estimated_cost, least_cost
 
-_CELLS_PER_STACK = 500_000
+# A stack's cost matrices should fit the cache, and the solver's square byte matrices the memory.
+_CELLS_PER_STACK = 200_000
+_BYTES_PER_STACK = 32_000_000
 _VECTORS_PER_PRODUCT = 512
 
 
@@ -54,7 +56,7 @@ class Bags:
         heights, widths = _padded(sources.size[solvable]), _padded(sinks.size[solvable])
         for m, n in set(zip(heights.tolist(), widths.tolist())):
             alike = solvable[(heights == m) & (widths == n)]
-            step = max(1, _CELLS_PER_STACK // (m + n) ** 2)
+            step = max(1, min(_CELLS_PER_STACK // (m * n), _BYTES_PER_STACK // (m + n) ** 2))
             for pairs in np.split(alike, range(step, len(alike), step)):
                 (from_words, given), (to_words, taken) = sources.padded(pairs, m), sinks.padded(pairs, n)
                 cost = self._distances(from_words, to_words)

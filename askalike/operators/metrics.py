@@ -61,6 +61,7 @@ def classification_metrics(scored: DataFrame, probability: str = "probability",
 def threshold_curve(scored: DataFrame, score: str) -> DataFrame:
     """``threshold_ppm, tp, fp, precision, recall, fp_rate`` at every distinct score between 0 and 1."""
     counts = _counts_per_score(scored, score, (), {})
+    # Such scores fill at most 1,001 bands.
     bands = counts.groupBy("band").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
     higher_bands = bands.selectExpr(
         "band",

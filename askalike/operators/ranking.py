@@ -22,7 +22,8 @@ def number_rows(rows: DataFrame, *order: Column | str) -> Numbered:
     """Add ``row_no``, counting from 1 in the given order, and report the number of rows.
 
     Each range of the order is numbered by its own task, then shifted by the sizes of the ranges
-    before it. End ``order`` with a unique column, so that a frequent value can span many ranges.
+    before it; that table of sizes has one row per shuffle partition. End ``order`` with a unique
+    column, so that a frequent value can span many ranges.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed, stats = measure(ranged.withColumn("_place", F.monotonically_increasing_id()))

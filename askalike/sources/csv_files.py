@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from askalike.sources.dataset import PAIR_SCHEMA
-
 # Field values that mean "no text" in delivered files.
 MISSING_MARKERS = (
     "",
@@ -33,7 +31,14 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180: a quote is escaped by doubling it, and no other character is special inside quotes.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def text_or_null(field: Column) -> Column:
@@ -54,11 +59,10 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return reader.csv(path, multiLine=True, lineSep="\n", nullValue=no_marker, mode="FAILFAST")
 
 
-def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Labelled pairs from trusted CSV files of any size; a malformed record fails the read.
+def read_delivered_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Trusted CSV files of any size, with missing questions as null; a malformed record fails the read.
 
     For files that may hold bad records, see :mod:`askalike.sources.deliveries`.
     """
-    reader = spark.read.schema(PAIR_SCHEMA).options(**_DIALECT)
-    pairs = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return pairs.withColumns({name: text_or_null(F.col(name)) for name in ("question1", "question2")})
+    rows = spark.read.schema(schema).options(**_DIALECT).csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return rows.withColumns({name: text_or_null(F.col(name)) for name in rows.columns if name.startswith("question")})

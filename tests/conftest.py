@@ -1,20 +1,16 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from askalike.operators.blocking import TILE_SETTING
-from askalike.operators.conflicts import GROUP_SETTING
-from askalike.operators.lookup import BROADCAST_SETTING
 from askalike.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.running import LARGE_TABLE_LIMITS, session_settings
 from tests.support.tables import write_dataset
 
-# Limits so low that the tests' few rows take the paths that are meant for very large tables.
-LARGE_TABLE_LIMITS = {BROADCAST_SETTING: "600", TILE_SETTING: "4", GROUP_SETTING: "6"}
-
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
@@ -42,16 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(session_settings(spark, values))
 
 
 @pytest.fixture

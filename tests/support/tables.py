@@ -76,19 +76,22 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_as_specified(result: DataFrame, folder: str, name: str) -> None:
-    expected = specified(folder, name)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+def assert_as_specified(result: DataFrame | pa.Table, folder: str, name: str) -> None:
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, specified(folder, name)
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)
 
 
 def _sort_key(row: tuple):
-    return repr([value for value in row if not isinstance(value, float)]), [v for v in row if isinstance(v, float)]
+    exact = [value for value in row if not isinstance(value, (float, list))]
+    return repr(exact), [value for value in row if isinstance(value, float)]
 
 
 def _close(got, wanted, tolerance: float) -> bool:
+    if got == wanted:
+        return True
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
-    return got == wanted
+    return False

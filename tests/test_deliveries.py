@@ -3,7 +3,8 @@ import random
 from collections import Counter
 
 from askalike.plans import deliveries, features
-from askalike.sources.deliveries import good_records, parse_records, read_delivery_files
+from askalike.sources.deliveries import good_records, parse_records
+from askalike.sources.importing import read_source
 from askalike.sources.store import Output
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables, csv_text
@@ -24,7 +25,7 @@ def test_any_text_survives_parsing(spark):
 
 def test_a_stray_quote_spoils_no_other_record(spark, tmp_path):
     (tmp_path / "pairs-17.csv").write_text(csv_text([]) + '1,2,3,a 5" disk,b,1\n2,2,3,c,d,0\n')
-    parsed = good_records(parse_records(read_delivery_files(spark, str(tmp_path))))
+    parsed = good_records(parse_records(read_source(spark, "pair_files", str(tmp_path))))
     assert_same_rows(parsed.select("file_id", "question1"), [(17, 'a 5" disk'), (17, "c")])
 
 

@@ -10,10 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from askalike.runtime.scratch import materialize, scratch_scope, shared_folder
-from askalike.sources.csv_files import read_pairs_csv
-from askalike.sources.resources import read_lexicon_files, read_vector_text
 from askalike.sources.store import CsvTable, KeyedTable, Table
-from tests.support.awkward import csv_text
 from tests.support.tables import assert_same_rows
 
 
@@ -46,7 +43,7 @@ def test_upserts_survive_replays_and_rewrites(spark, tmp_path):
 def test_any_text_survives_csv(spark, tmp_path):
     chance = random.Random(3)
     texts = [None, "", "null", "\\N"]
-    texts += ["".join(chance.choices('a ,"\n\r\\#\té', k=size)) for size in [1, 2, 3, 6] * 150]
+    texts += ["".join(chance.choices('a ,"\n\r\\#\té\0\x85\ufeff', k=size)) for size in [1, 2, 3, 6] * 150]
     rows = [(text, number, chance.choice(texts)) for number, text in enumerate(texts)]
     table = CsvTable(spark, str(tmp_path))
     assert_same_rows(table.replace(spark.createDataFrame(rows, "a string, id int, b string")), rows)
@@ -58,21 +55,6 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_same_rows(as_others_read_it, [(a or "", number, b or "") for a, number, b in rows])
 
 
-def test_trusted_pair_files_are_read_directly(spark, tmp_path):
-    records = [(0, 1, 2, 'Is "e4, e5" good?', "First line\nsecond line ", 1), (1, 3, 4, "n/a", "", 0)]
-    (tmp_path / "pairs.csv").write_text(csv_text(records))
-    assert_same_rows(read_pairs_csv(spark, str(tmp_path)), [records[0], (1, 3, 4, None, None, 0)])
-
-
-def test_resources_are_read_from_their_usual_files(spark, tmp_path):
-    (tmp_path / "positive").write_bytes(b"; comment\n\ngood\r\ncaf\xe9\n")
-    (tmp_path / "negative").write_bytes(b"bad")
-    (tmp_path / "vectors").write_text("2 2\ncat 3 0 \ndog 0.5 -2e0\n")
-    lexicon = read_lexicon_files(spark, str(tmp_path / "positive"), str(tmp_path / "negative"))
-    assert_same_rows(lexicon, [("good", "positive"), ("café", "positive"), ("bad", "negative")])
-    assert_same_rows(read_vector_text(spark, str(tmp_path / "vectors")), [("cat", [3, 0]), ("dog", [0.5, -2])])
-
-
 def test_intermediate_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope():
         file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))

@@ -11,18 +11,19 @@ from askalike.sources.store import Output, Versions
 from askalike.streaming.incoming_pairs import stream_score_pairs
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
+from tests.support.running import run_side_by_side, session_settings
 from tests.support.tables import add_file, assert_as_specified, assert_same_rows, write_dataset
 
-# Each stream, the table that feeds it, and the number of tables that it writes per batch.
-STREAMS = [
-    ("stream_merge_pair_files", "pair_files", 2),
-    ("stream_pair_profile", "question_pairs", 2),
-    ("stream_question_catalogue", "question_pairs", 1),
-    ("stream_vocabulary", "new_questions", 2),
-    ("stream_duplicate_alerts", "new_questions", 1),
-    ("stream_recent_duplicates", "new_questions", 3),
-    ("stream_hourly_similarity", "incoming_pairs", 2),
-]
+# For each stream, the table that feeds it and the number of tables that it writes per batch.
+STREAMS = {
+    "stream_recent_duplicates": ("new_questions", 3),
+    "stream_duplicate_alerts": ("new_questions", 1),
+    "stream_vocabulary": ("new_questions", 2),
+    "stream_hourly_similarity": ("incoming_pairs", 2),
+    "stream_merge_pair_files": ("pair_files", 2),
+    "stream_pair_profile": ("question_pairs", 2),
+    "stream_question_catalogue": ("question_pairs", 1),
+}
 
 
 def start_with_half(folder, feed):
@@ -33,34 +34,54 @@ def start_with_half(folder, feed):
     return rows[1::2]
 
 
-def stop_after_next_write(run, monkeypatch):
-    add = Versions.add
+@pytest.fixture(scope="module")
+def run_until_next_write(spark):
+    """Run a stream and make it fail just after its next write."""
+    doomed, add = set(), Versions.add
 
-    def add_then_stop(*arguments):
-        add(*arguments)
-        raise RuntimeError("stopped by the test")
+    def add_and_maybe_stop(versions, *arguments):
+        add(versions, *arguments)
+        if any(versions.current()[-1].path.startswith(output) for output in list(doomed)):
+            raise RuntimeError("stopped by the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(Versions, "add", add_then_stop)
-        run()
+    def run(stream, data, output):
+        doomed.add(output)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            stream(spark, data, output)
+        doomed.remove(output)
 
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Versions, "add", add_and_maybe_stop)
+        yield run
 
-@pytest.mark.parametrize("name, feed, writes", STREAMS)
-def test_a_stop_after_each_write_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, settings, name, feed, writes):
-    settings({"spark.sql.session.timeZone": "Asia/Kolkata"})
-    data, output = str(tmp_path / "in"), str(tmp_path / "out")
-    later = start_with_half(data, feed)
-    JOBS[name](spark, data, output)
-    add_file(data, feed, later)
-    for _ in range(writes):
-        stop_after_next_write(lambda: JOBS[name](spark, data, output), monkeypatch)
-    add_file(data, feed, [])
-    assert_as_specified(JOBS[name](spark, data, output, files_per_batch=1), data, name)
-    if feed == "pair_files":
-        assert Output(spark, output).within(name).table("merge_quarantine").read().count() == 18
-
-
-def test_streamed_scores_equal_those_of_the_saved_model_in_one_batch(spark, awkward_data, tmp_path, monkeypatch):
+
+@pytest.fixture(scope="module")
+def interrupted(spark, request, tmp_path_factory, run_until_next_write):
+    root = tmp_path_factory.mktemp("streams")
+
+    def run(name):
+        (feed, writes), data, output = STREAMS[name], str(root / name / "in"), str(root / name / "out")
+        later = start_with_half(data, feed)
+        JOBS[name](spark, data, output)
+        add_file(data, feed, later)
+        for _ in range(writes):
+            run_until_next_write(JOBS[name], data, output)
+        add_file(data, feed, [])
+        return JOBS[name](spark, data, output, files_per_batch=1), data, Output(spark, output).within(name)
+
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        return run_side_by_side(request, run)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stop_after_each_write_loses_and_repeats_nothing(interrupted, name):
+    result, data, output = interrupted[name].result()
+    assert_as_specified(result, data, name)
+    if name == "stream_merge_pair_files":
+        assert output.table("merge_quarantine").read().count() == 18
+
+
+def test_streamed_scores_equal_the_saved_models_in_one_batch(spark, awkward_data, tmp_path, run_until_next_write):
     batch = Output(spark, tmp_path / "batch")
     expected = score_incoming_pairs(spark, awkward_data, batch.folder, rounds=3)
     submission = batch.csv("submission").read().select("test_id", "is_duplicate")
@@ -72,5 +93,5 @@ def test_streamed_scores_equal_those_of_the_saved_model_in_one_batch(spark, awkw
     later = start_with_half(data, "incoming_pairs")
     stream_score_pairs(spark, data, output, model_dir=batch.path("model"))
     add_file(data, "incoming_pairs", later)
-    stop_after_next_write(lambda: stream_score_pairs(spark, data, output), monkeypatch)
+    run_until_next_write(stream_score_pairs, data, output)
     assert_same_rows(stream_score_pairs(spark, data, output).drop("sent_at"), expected)
