@@ -94,7 +94,7 @@ def feature_table(texts: DataFrame, vocabulary: Vocabulary, language: Language,
     its words up, regroups them and joins its result back within that one partitioning.
     """
     by_id = texts.repartition("id")
-    rows = with_lengths(with_edit_distance(language.word_space.with_distance(by_id)))
+    rows = with_lengths(with_edit_distance(language.word_space.with_distance(texts)))
     for family in (
         pair_distances(by_id, vocabulary).select("id", *DISTANCES),
         sentiment_counts(by_id, language.lexicon, corrected),

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from askalike.runtime.parallel import shuffle_partitions
 from askalike.runtime.scratch import materialize, measure
 
 BROADCAST_SETTING = "spark.askalike.broadcastBytes"
@@ -84,7 +83,8 @@ class Lookup:
 
         At most four keys per shuffle partition can be that large, which bounds the broadcast.
         """
-        slice_rows = max(_MIN_ROWS_PER_SALT, total // (4 * shuffle_partitions(rows.sparkSession)))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slice_rows = max(_MIN_ROWS_PER_SALT, total // (4 * partitions))
         hot = demand.where(f"_uses > {slice_rows}").selectExpr(*self.key, f"ceil(_uses / {slice_rows})")
         hot = F.broadcast(hot.toDF(*on, "_slices"))
         slices = F.coalesce("_slices", F.lit(1))
@@ -104,6 +104,7 @@ class WordLookup(Lookup):
     def _join_large(
         self, rows: DataFrame, selection: list[str], on: list[str], how: str, demand: DataFrame, total: int
     ) -> DataFrame:
+        """Only so many words can each have that share of all uses, which bounds the window."""
         frequent = demand.where(f"_uses >= {total / _MAX_COMMON_WORDS}")
         running_bytes = f"sum({self._row_bytes}) OVER (ORDER BY _uses DESC, {', '.join(self.key)})"
         common = materialize(

@@ -86,7 +86,8 @@ def threshold_curve(scored: DataFrame, score: str) -> DataFrame:
 
 def _counts_per_score(scored: DataFrame, score: str, by: Sequence[str], sums: dict[str, str]) -> DataFrame:
     amounts = {"ones": "is_duplicate", "zeros": "1 - is_duplicate", **sums}
-    counts = scored.groupBy(*by, F.expr(f"coalesce(bigint(round(({score}) * 1e6)), 0) AS ppm"))
+    # Keys that cannot be null draw no inferred filters, so several readers can share this one shuffle.
+    counts = scored.withColumn("ppm", F.expr(f"coalesce(bigint(round({score} * 1e6)), 0)")).groupBy(*by, "ppm")
     counts = counts.agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in amounts.items()))
     return counts.withColumn("band", F.expr(f"coalesce(ppm DIV {_SCORES_PER_BAND}, 0)"))
 

@@ -15,10 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan that has fewer splits than there are cores; larger ones stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -72,12 +72,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and return its stored copy."""
     spark = frame.sparkSession
     folder = _ScratchFolder(spark)
-    # Dictionary encoding would double the cost of writing, for a table that is read only a few times.
-    frame.write.option("parquet.enable.dictionary", False).parquet(folder.path)
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    else:
-        folder.remove_on_exit()
+    try:
+        # Dictionary encoding would double the cost of writing, for a table that is read only a few times.
+        frame.write.option("parquet.enable.dictionary", False).parquet(folder.path)
+    finally:
+        if (made := _scope.get()) is not None:
+            made.append(folder)
+        else:
+            folder.remove_on_exit()
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 

@@ -8,6 +8,7 @@ from askalike.operators.classifier import Boosting, TrainingSet
 from askalike.operators.features import FAMILIES, FEATURES
 from askalike.operators.scaling import Scaler
 from askalike.plans import classifier
+from askalike.plans.features import incoming_pair_features
 from askalike.sources.store import Output
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
@@ -66,6 +67,22 @@ def test_the_job_beats_the_baseline_and_agrees_with_what_it_wrote(spark, medium_
     assert output.table("pair_features").folders() == stored
 
 
+def test_a_fit_on_training_pairs_alone_still_matches_the_cosine(spark, medium_data):
+    test = classifier.classifier_train_only_fit(spark, medium_data).toPandas()
+    _, auc, loss = brute_force.metrics(test.is_duplicate, test.probability)
+    constant = specified(medium_data, "baseline_predictions").to_pandas()
+    assert sorted(test.id) == sorted(constant.test_id)
+    assert loss < brute_force.metrics(test.is_duplicate, constant.is_duplicate)[2]
+    assert auc >= brute_force.metrics(test.is_duplicate, test.cos_similarity)[1] - 0.02
+
+
+def test_similar_incoming_pairs_score_far_higher_than_unrelated_ones(spark, medium_data):
+    scores = classifier.score_incoming_pairs(spark, medium_data).toPandas()
+    both = scores.merge(incoming_pair_features(spark, medium_data).toPandas(), on=["test_id", "is_complete"])
+    similar, unrelated = both[both.cos_similarity >= 0.8], both[both.cos_similarity <= 0.2]
+    assert len(both) == len(scores) and similar.probability.mean() - unrelated.probability.mean() >= 0.3
+
+
 def test_no_test_pair_affects_another_row(spark, awkward_data, tmp_path):
     tables = awkward_tables()
     *others, last = sorted(tables["question_pairs"])
