@@ -31,6 +31,8 @@ from askalike.runtime.scratch import materialize
 TILE_SETTING = "spark.askalike.tileRows"
 DEFAULT_TILE_ROWS = 2048
 
+SQUARED_LENGTH = "least(aggregate(weights, 0D, (total, weight) -> total + weight * weight), 1D)"
+
 _MAX_PATH_TERMS = 4
 
 # Shuffling and unpacking one term of a vector costs about as much as scoring this many pairs.
@@ -48,7 +50,7 @@ def matches_within(
     """``left, right, cosine``, once for each two rows whose cosine, to nine decimals, reaches ``threshold``.
 
     ``vectors`` should be stored. Beside ``id``, ``term_ids`` and ``weights`` it has ``members``, of
-    any type, which is returned as ``left`` and ``right``.
+    any type, which is returned as ``left`` and ``right``. Terms that cannot be shared may be left out.
 
     With ``top``, matches come in both directions, but may go unreported if that many better ones
     are reported for their left row. A ``min_reach`` above the threshold files vectors under fewer
@@ -96,7 +98,7 @@ def _unfiled(vectors: DataFrame, is_left: str, is_right: str, scope: str) -> Dat
         f"{is_right} AS is_right",
         f"bigint({scope}) AS block",
         "CAST(array() AS array<int>) AS path",
-        "1D AS reach",
+        f"sqrt({SQUARED_LENGTH}) AS reach",
     )
 
 

@@ -46,16 +46,24 @@ class Vocabulary(WordLookup):
         length = F.sqrt(F.sum(F.expr("raw * raw")).over(Window.partitionBy(*keys)))
         return self._raw_weights(documents, sublinear).select(*keys, "term", (F.col("raw") / length).alias("weight"))
 
-    def vectors(self, documents: DataFrame) -> DataFrame:
-        """One row per document that has known terms: ``term_ids``, rarest first, and ``weights``."""
+    def vectors(self, documents: DataFrame, min_df: int = 1) -> DataFrame:
+        """One row per document that has known terms: ``term_ids``, rarest first, and ``weights``.
+
+        Terms below ``min_df`` count in a vector's length, but are not listed. Equal documents get
+        weights that are equal to the last bit.
+        """
         keys = _keys(documents)
         parts = {"df": "df", "tie": "xxhash64(term)", "term_id": "term_id", "raw": "raw"}
         lists = [F.expr(f"collect_list({value}) AS {name}") for name, value in parts.items()]
+        length = "sqrt(aggregate(entries.raw, 0D, (total, raw) -> total + raw * raw)) AS length"
+        # inline() makes Spark work out the length once per row, and not again for every weight.
         return (
             self._raw_weights(documents)
             .groupBy(*keys)
-            .agg(*lists, F.expr("sqrt(sum(raw * raw)) AS length"))
-            .selectExpr(*keys, "length", f"sort_array(arrays_zip({', '.join(parts)})) AS entries")
+            .agg(*lists, F.expr(f"int(count_if(df >= {min_df})) AS listed"))
+            .where("listed > 0")
+            .selectExpr(*keys, "listed", f"sort_array(arrays_zip({', '.join(parts)})) AS entries")
+            .selectExpr(*keys, "slice(entries, -listed, listed) AS entries", f"inline(array(struct({length})))")
             .selectExpr(*keys, "entries.term_id AS term_ids", "transform(entries.raw, raw -> raw / length) AS weights")
         )
 
@@ -90,17 +98,28 @@ class Corpus(NamedTuple):
         fitted = document_frequencies(documents).withColumn("idf", idf(stats["rows"]))
         return cls(documents, stats["rows"], Vocabulary(fitted, uses="df"))
 
-    def searchable(self) -> DataFrame:
-        """``qid, terms`` of the questions that have a text of their own."""
-        return self.documents.where("has_text").select("qid", "terms")
+    def searchable(self) -> Corpus:
+        """Only the questions that have a text of their own, under the same term weights."""
+        return self._replace(documents=self.documents.where("has_text"))
 
     def weights(self) -> DataFrame:
         """``qid, term, weight``."""
-        return self.vocabulary.weights(self.documents.select("qid", "terms").repartition("qid"))
+        return self.vocabulary.weights(self._by_qid())
 
     def vectors(self) -> DataFrame:
         """``qid, term_ids, weights``."""
-        return self.vocabulary.vectors(self.documents.select("qid", "terms").repartition("qid"))
+        return self.vocabulary.vectors(self._by_qid())
+
+    def shared_vectors(self) -> DataFrame:
+        """The searchable vectors without the terms of just one question, for comparing them with each other.
+
+        No cosine changes, and questions that differ only in such terms, like typing errors or
+        serial numbers, become copies that a search handles as one.
+        """
+        return self.vocabulary.vectors(self.searchable()._by_qid(), min_df=2)
+
+    def _by_qid(self) -> DataFrame:
+        return self.documents.select("qid", "terms").repartition("qid")
 
 
 def with_paired_cosine(pairs: DataFrame, corpus: Corpus) -> DataFrame:

@@ -16,7 +16,7 @@ from askalike.operators import metrics, splits
 from askalike.operators.catalogue import attach_sides, labelled_links, questions
 from askalike.operators.classifier import Boosting, TrainingSet
 from askalike.operators.distances import side_vocabulary
-from askalike.operators.features import FAMILIES, FEATURES, feature_table
+from askalike.operators.features import FAMILIES, FEATURES, Language, feature_table
 from askalike.operators.lookup import Lookup
 from askalike.operators.reports import with_all_lines
 from askalike.operators.scaling import Scaler
@@ -176,24 +176,28 @@ def score_incoming_pairs(
 def classify_candidate_pairs(
     spark: SparkSession, data_dir: str, rounds: int = ROUNDS, learning_rate: float = RATE
 ) -> DataFrame:
-    """Discover unlabelled duplicates by passing the cosine search's new pairs to the classifier."""
+    """Discover unlabelled duplicates by passing the cosine search's new pairs to the classifier.
+
+    Copies of a question give many candidates with the same two texts, which are scored only once.
+    """
     data = Dataset(spark, data_dir)
 
-    def candidate_texts() -> DataFrame:
+    def find_candidates() -> tuple[DataFrame, DataFrame]:
         found = cosine_join(spark, data_dir).join(labelled_links(data.pairs), ["qid_a", "qid_b"], "left_anti")
         known = Lookup(questions(data.pairs).select("qid", "text"), "qid")
-        pairs = attach_sides(materialize(found.toDF("qid1", "qid2", "cosine")), known, "text").selectExpr(
-            "struct(qid1 AS qid_a, qid2 AS qid_b) AS id", "cosine", "text1 AS question1", "text2 AS question2"
-        )
-        return materialize(stripped_texts(pairs, data.stop_lists.basic))
+        pairs = attach_sides(materialize(found.toDF("qid1", "qid2", "cosine")), known, "text")
+        distinct = pairs.groupBy("text1", "text2").count().withColumn("id", F.monotonically_increasing_id())
+        distinct = distinct.selectExpr("*", "text1 AS question1", "text2 AS question2")
+        return pairs, materialize(stripped_texts(distinct, data.stop_lists.basic))
 
-    def scorer() -> partial:
+    def train() -> tuple[DuplicateModel, Language]:
         features = steps.fit_features(data)
-        model = DuplicateModel.train(features, Boosting(rounds, learning_rate))
-        return partial(model.score, language=features.language)
+        return DuplicateModel.train(features, Boosting(rounds, learning_rate)), features.language
 
-    texts, score = concurrently(spark, candidate_texts, scorer)
-    return score(texts).select("id.*", "cosine", *VERDICT)
+    (candidates, texts), (model, language) = concurrently(spark, find_candidates, train)
+    verdicts = model.score(texts, language).select("text1", "text2", "count", *VERDICT)
+    scored = Lookup(verdicts, ("text1", "text2"), uses="count").join(candidates, *VERDICT)
+    return scored.selectExpr("qid1 AS qid_a", "qid2 AS qid_b", "cosine", *VERDICT)
 
 
 def _hold_out(features: DataFrame, boosting: Boosting) -> tuple[DataFrame, TrainingSet]:

@@ -84,30 +84,26 @@ def hashed_paired_cosine(spark: SparkSession, data_dir: str, slots: int = 2**22)
 
 def cosine_join(spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPLICATE) -> DataFrame:
     """Find every two questions that are nearly the same, whether or not they were ever paired."""
-    corpus = _corpus(spark, data_dir)
-    return search.similar_pairs(corpus.searchable(), corpus.vocabulary, threshold)
+    return search.similar_pairs(_corpus(spark, data_dir).shared_vectors(), threshold)
 
 
 def cosine_join_approx(
     spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPLICATE, sure_from: float = 0.86
 ) -> DataFrame:
     """Find most nearly identical questions at a lower cost; none is missed from cosine ``sure_from`` up."""
-    corpus = _corpus(spark, data_dir)
-    return search.similar_pairs(corpus.searchable(), corpus.vocabulary, threshold, min_reach=sure_from)
+    return search.similar_pairs(_corpus(spark, data_dir).shared_vectors(), threshold, min_reach=sure_from)
 
 
 def cosine_top_k(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED) -> DataFrame:
     """Give every question its most similar other questions."""
-    corpus = _corpus(spark, data_dir)
-    return search.nearest_within(corpus.searchable(), corpus.vocabulary, k, threshold)
+    return search.nearest_within(_corpus(spark, data_dir).shared_vectors(), k, threshold)
 
 
 def cosine_top_k_approx(
     spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED, sure_from: float = 0.7
 ) -> DataFrame:
     """Give every question close neighbours at a lower cost; none is missed from cosine ``sure_from`` up."""
-    corpus = _corpus(spark, data_dir)
-    found = search.nearest_within(corpus.searchable(), corpus.vocabulary, k, threshold, min_reach=sure_from)
+    found = search.nearest_within(_corpus(spark, data_dir).shared_vectors(), k, threshold, min_reach=sure_from)
     return found.select("qid", "neighbour_qid", "rank", "cosine")
 
 
@@ -118,8 +114,9 @@ def search_new_questions(
     data = Dataset(spark, data_dir)
     corpus = Corpus.of(data.pairs)
     asked = data.table("new_questions").distinct().select("qid", terms("question").alias("terms"))
-    index = materialize(search.neighbour_index(corpus.searchable(), corpus.vocabulary, k))
-    return search.nearest(asked, corpus.vocabulary, index, k, threshold).withColumnRenamed("neighbour_qid", "match_qid")
+    index = materialize(search.neighbour_index(corpus.searchable().vectors(), k))
+    found = search.nearest(corpus.vocabulary.for_other_rows().vectors(asked), index, k, threshold)
+    return found.withColumnRenamed("neighbour_qid", "match_qid")
 
 
 def wmd_rerank(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
@@ -150,8 +147,8 @@ def retrieval_recall(spark: SparkSession, data_dir: str, thresholds_pct: Sequenc
     links = labelled_links(pairs).where("qid_a != qid_b").withColumnsRenamed({"qid_a": "qid1", "qid_b": "qid2"})
     candidates, labelled = concurrently(
         spark,
-        lambda: search.count_similar_pairs(corpus.searchable(), corpus.vocabulary, min(thresholds_pct) / 100),
-        lambda: with_paired_cosine(links, corpus._replace(documents=corpus.documents.where("has_text"))),
+        lambda: search.count_similar_pairs(corpus.shared_vectors(), min(thresholds_pct) / 100),
+        lambda: with_paired_cosine(links, corpus.searchable()),
     )
     scored = candidates.selectExpr("cosine", "n_pairs", "boolean(NULL) AS is_duplicate").union(
         labelled.selectExpr("cosine_similarity", "0L", "n_duplicate > 0")

@@ -40,4 +40,5 @@ def unit_vectors(word_vectors: DataFrame) -> DataFrame:
     """``word, norm, unit_vector`` for every word with a usable vector."""
     norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS norm"
     measured = word_vectors.where(USABLE_VECTOR).selectExpr("word", "vector", norm)
-    return measured.selectExpr("word", "norm", "transform(vector, x -> x / norm) AS unit_vector")
+    scaled = "zip_with(vector, array_repeat(norm, size(vector)), (x, length) -> x / length) AS unit_vector"
+    return measured.selectExpr("word", "norm", scaled)

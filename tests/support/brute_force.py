@@ -6,12 +6,15 @@ import math
 from collections import Counter
 from functools import cache
 
+import duckdb
 import numpy as np
 import pandas as pd
 
 from askalike.operators.features import FEATURES
 from tests.support.tables import rows_of, run_sql, specified
 
+RESOURCES = ("stop_words", "word_forms", "synsets")
+
 
 def transport_cost(supply, demand, cost) -> float:
     """Successive shortest paths, each found by Bellman-Ford over the whole residual graph."""
@@ -69,6 +72,55 @@ def feature_table(folder: str) -> pd.DataFrame:
     return table[["id", "is_duplicate", *FEATURES, "is_complete"]]
 
 
+def corrected_features(folder: str) -> list[tuple]:
+    """``id``, the label and the twelve corrected features, pair by pair from the corrected texts."""
+    pairs = run_sql(folder, "SELECT id, is_duplicate FROM question_pairs").to_pandas()
+    for name in ("normalize_text_corrected", "remove_stopwords_corrected"):
+        pairs = pairs.merge(specified(folder, name).to_pandas(), on="id")
+    stop_words, forms, senses = (rows_of(run_sql(folder, f"FROM {name}")) for name in RESOURCES)
+    lexicon = set(rows_of(specified(folder, "lexicon_load")))
+    df = Counter(word for text in [*pairs.stripped1, *pairs.stripped2] for word in set(text.split()))
+    terms = [word for word in df if len(word) > 1 and ("extended", word) not in stop_words]
+    idf = 1 + np.log((1 + 2 * len(pairs)) / (1 + np.array([df[term] for term in terms])))
+
+    def tokens(text):
+        fused = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
+        return [part for word in text.lower().split() for part in ([word[:3], word[3:]] if word in fused else [word])]
+
+    def expanded(words):
+        bases = {*words, *(lemma.lower() for form, lemma in forms if form.lower() in words)}
+        found = {sense for sense, lemma in senses if lemma.lower() in bases}
+        return {*words, *(lemma.lower() for sense, lemma in senses if sense in found)}
+
+    def feeling(words, polarity):
+        return sum((word, polarity) in lexicon for last, word in zip(["", *words], words) if last not in ("not", "no"))
+
+    def vector(text):
+        raw = idf * [1 + math.log(n) if (n := text.split().count(term)) else 0 for term in terms]
+        return raw / (np.linalg.norm(raw) or 1)
+
+    def describe(number, label, clean1, clean2, stripped1, stripped2):
+        left, right, a, b = tokens(stripped1), tokens(stripped2), vector(stripped1), vector(stripped2)
+        means = [len("".join(side)) / max(1, len(side)) for side in (left, right)]
+        return (
+            number,
+            label,
+            len(clean1) / max(1, len(clean2)),
+            len(expanded(left) & set(tokens(clean2))),
+            movers_distance(stripped1, stripped2, unit_vectors(folder)),
+            duckdb.execute("SELECT levenshtein(?, ?)", [stripped1, stripped2]).fetchall()[0][0],
+            means[0],
+            abs(means[0] - means[1]),
+            abs(len(left) - len(right)),
+            a @ b,
+            np.linalg.norm(a - b),
+            np.abs(a - b).sum() / (a + b).sum() if (a + b).any() else None,
+            *(abs(feeling(tokens(clean1), kind) - feeling(tokens(clean2), kind)) for kind in ("positive", "negative")),
+        )
+
+    return [describe(*row) for row in rows_of(pairs)]
+
+
 def scaled_features(folder: str) -> pd.DataFrame:
     table = feature_table(folder).query("is_complete").drop(columns="is_complete").replace(math.inf, 1.386948)
     for name in FEATURES:

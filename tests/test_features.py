@@ -45,6 +45,11 @@ def test_incoming_pairs_get_the_features_of_equal_labelled_pairs(spark, awkward_
     assert_same_rows(result.values(), labelled[labelled.id.isin(requested)], 1e-7)
 
 
+def test_corrected_features_match_a_pair_by_pair_computation(spark, awkward_data):
+    expected = brute_force.corrected_features(awkward_data)
+    assert_same_rows(features.pair_features_corrected(spark, awkward_data), expected, 1e-7)
+
+
 def test_corrected_features_mend_the_known_faults(spark, tmp_path):
     texts = [("car", "Auto auto"), ("film", "movie"), ("good, I think not", "it isn't good")]
     texts += [(None, "the cat"), ("the", "it"), ("What is the car", "car")]

@@ -13,9 +13,13 @@ from tests.support.tables import assert_as_specified, assert_same_rows, rows_of,
 
 @pytest.fixture(scope="module")
 def crowded_data(tmp_path_factory):
-    """Short texts over so few words that every block is crowded and many cosines are tied."""
+    """Short texts over so few words that every block is crowded and many cosines are tied.
+
+    A third of them are near copies, which differ in a word of their own.
+    """
     chance, words = random.Random(5), [f"w{number}" for number in range(14)]
     texts = [" ".join(chance.choices(words, range(1, 15), k=chance.randint(1, 6))) for _ in range(600)]
+    texts[::3] = [f"{chance.choice(texts[:3])} {' '.join(words[: n % 2 * 9])} serial{n}" for n in range(200)]
     pairs = [(n, 2 * n, 2 * n + 1, texts[2 * n], texts[2 * n + 1], 0) for n in range(300)]
     asked = [(550 + n, chance.choice(texts) + " w3", None) for n in range(200)]
     return write_dataset(tmp_path_factory.mktemp("crowded"), question_pairs=pairs, new_questions=asked)
@@ -38,25 +42,30 @@ def test_a_threshold_that_admits_everything_is_refused(spark):
         blocking.matches_within(vectors, 0)
 
 
-def test_the_approximate_join_misses_few_pairs_and_invents_none(spark, medium_data):
-    exact = {(a, b): cosine for a, b, cosine in rows_of(specified(medium_data, "cosine_join"))}
-    found = rows_of(similarity.cosine_join_approx(spark, medium_data))
+@pytest.fixture(params=["awkward_data", "small_data"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_the_approximate_join_misses_few_pairs_and_invents_none(spark, folder):
+    exact = {(a, b): cosine for a, b, cosine in rows_of(specified(folder, "cosine_join"))}
+    found = rows_of(similarity.cosine_join_approx(spark, folder))
     assert_same_rows(found, {(a, b, exact[a, b]) for a, b, _ in found})
     missed = exact.keys() - {(a, b) for a, b, _ in found}
     assert len(missed) <= 0.1 * len(exact) and all(exact[pair] < 0.95 for pair in missed)
 
 
-def test_approximate_neighbours_are_mostly_the_best(spark, medium_data):
-    exact = specified(medium_data, "cosine_top_k").to_pandas()
-    found = similarity.cosine_top_k_approx(spark, medium_data).toPandas()
+def test_approximate_neighbours_are_mostly_the_best(spark, folder):
+    exact = specified(folder, "cosine_top_k").to_pandas()
+    found = similarity.cosine_top_k_approx(spark, folder).toPandas()
     hits = found.cosine + 1e-9 >= found.qid.map(exact.groupby("qid").cosine.min())
     assert hits.sum() >= 0.85 * len(exact)
     assert not found.duplicated(["qid", "neighbour_qid"]).any() and found["rank"].max() <= 5
 
 
-def test_hashed_cosines_are_close_to_the_exact_ones(spark, small_data):
-    both = similarity.hashed_paired_cosine(spark, small_data).toPandas()
-    both = both.merge(specified(small_data, "paired_cosine").to_pandas(), on="id", how="right")
+def test_hashed_cosines_are_close_to_the_exact_ones(spark, folder):
+    both = similarity.hashed_paired_cosine(spark, folder).toPandas()
+    both = both.merge(specified(folder, "paired_cosine").to_pandas(), on="id", how="right")
     errors = np.abs(both.cosine - both.cosine_similarity).to_numpy()
     assert errors.mean() <= 0.01 and (errors <= 0.05).mean() >= 0.98
 

@@ -46,9 +46,11 @@ def test_distances_are_exact_however_many_vectors_are_broadcast(spark, awkward_d
     assert_same_rows(features.word_movers_distance(spark, awkward_data), expected, 1e-7)
 
 
-def test_the_estimate_and_the_lower_bound_keep_their_promises(spark, small_data):
-    exact = brute_force.feature_table(small_data)[["id", "wmd"]]
-    estimates = dict(rows_of(features.wmd_approx(spark, small_data)))
+@pytest.mark.parametrize("data", ["awkward_data", "small_data"])
+def test_the_estimate_and_the_lower_bound_keep_their_promises(spark, request, data):
+    folder = request.getfixturevalue(data)
+    exact = brute_force.feature_table(folder)[["id", "wmd"]]
+    estimates = dict(rows_of(features.wmd_approx(spark, folder)))
     assert estimates == pytest.approx(dict(rows_of(exact)), abs=0.01)
-    compared = features.wmd_lower_bound(spark, small_data).toPandas().merge(exact, on="id")
+    compared = features.wmd_lower_bound(spark, folder).toPandas().merge(exact, on="id")
     assert (compared.lower_bound <= compared.wmd + 1e-9).all()
