@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from askalike.operators.catalogue import questions
 from askalike.operators.changes import unseen
 from askalike.operators.distances import side_vocabulary
 from askalike.operators.features import FEATURES, Language, feature_table
@@ -35,6 +36,11 @@ class FittedFeatures(NamedTuple):
     language: Language
 
 
+def main_texts(data: Dataset) -> DataFrame:
+    """``qid, text`` of every question, partitioned by ``qid``."""
+    return spread(questions(data.pairs).select("qid", "text"), "qid", scan=data.pairs)
+
+
 def prepared_texts(data: Dataset, pairs: DataFrame | None = None, corrected: bool = False) -> DataFrame:
     """The clean and stripped texts of ``pairs``, by default the labelled ones; not yet computed."""
     pairs = data.pairs.drop("qid1", "qid2") if pairs is None else pairs

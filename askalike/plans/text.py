@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from askalike.functions import tokens
 from askalike.functions.treebank import name_brackets, treebank_tokenize
 from askalike.operators import synonyms
-from askalike.operators.catalogue import questions
 from askalike.operators.texts import clean_texts
-from askalike.plans.steps import prepared_texts
+from askalike.plans.steps import main_texts, prepared_texts
 from askalike.runtime.parallel import spread
 from askalike.sources.dataset import Dataset
 from askalike.sources.resources import decode_lexicon, unit_vectors
@@ -49,7 +48,7 @@ def remove_stopwords_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each question into words, clitics and punctuation, with and without question marks."""
-    split = questions(Dataset(spark, data_dir).pairs).select("qid", tokens.tokenize("text").alias("tokens"))
+    split = main_texts(Dataset(spark, data_dir)).select("qid", tokens.tokenize("text").alias("tokens"))
     return split.withColumn("kept_tokens", tokens.drop_tokens("tokens"))
 
 
@@ -58,7 +57,7 @@ def treebank_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``parser_tokens`` are the same tokens with brackets under their Treebank names.
     """
-    split = questions(Dataset(spark, data_dir).pairs).select("qid", treebank_tokenize("text").alias("tokens"))
+    split = main_texts(Dataset(spark, data_dir)).select("qid", treebank_tokenize("text").alias("tokens"))
     return split.withColumn("parser_tokens", name_brackets("tokens"))
 
 

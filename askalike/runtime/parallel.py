@@ -15,10 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer splits than there are cores; larger ones stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores before costly work, unless their ``scan`` has that many splits anyway.
+
+    Spark sizes partitions by bytes, which leaves cores idle when few bytes need much computing.
+    By default the rows themselves are the scan.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *keys) if splits < cores else rows
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
