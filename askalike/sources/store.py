@@ -19,6 +19,8 @@ from askalike.runtime.files import Location
 from askalike.runtime.scratch import new_folder
 from askalike.sources.csv_files import read_csv, write_csv
 
+MAX_CHANGES = 64
+
 _MARKER = "_commit.json"
 _FOLDER_NAME = re.compile(r"[0-9]{8}-(full|changes)")
 
@@ -64,7 +66,9 @@ class Table:
     stream does not leave its readers ever more folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_changes: int = 64):
+    _key: str | None = None
+
+    def __init__(self, spark: SparkSession, path: str, max_changes: int = MAX_CHANGES):
         self.spark = spark
         self.path = path
         self._versions = Versions(spark, path)
@@ -90,6 +94,8 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         if not commits:
             raise FileNotFoundError(f"no finished table in {self.path}")
+        if commits[1:] and commits[-1].notes["key"] != self._key:
+            raise ValueError(f"{self.path} must be opened with the key {commits[-1].notes['key']}")
         full = self._scan(commits[:1])
         return self._apply(full, self._scan(commits[1:])) if commits[1:] else full
 
@@ -121,7 +127,7 @@ class Table:
         )
 
     def _commit(self, rows: DataFrame, full: bool, source: str | None, batch: int | None) -> None:
-        notes = {"schema": rows.schema.jsonValue(), "source": source, "batch": batch}
+        notes = {"schema": rows.schema.jsonValue(), "key": self._key, "source": source, "batch": batch}
         self._versions.add(lambda path: self._write(rows, path), notes, full)
 
     def _write(self, rows: DataFrame, path: str) -> None:
@@ -147,7 +153,7 @@ class KeyedTable(Table):
         path: str,
         key: str,
         combine: Callable[[DataFrame], DataFrame],
-        max_changes: int = 64,
+        max_changes: int = MAX_CHANGES,
     ):
         super().__init__(spark, path, max_changes)
         self._key = key

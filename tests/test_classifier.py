@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,12 +10,28 @@ from askalike.operators.features import FAMILIES, FEATURES
 from askalike.operators.scaling import Scaler
 from askalike.plans import classifier
 from askalike.plans.features import incoming_pair_features
+from askalike.runtime.parallel import concurrently
 from askalike.sources.store import Output
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.tables import assert_same_rows, rows_of, specified, write_dataset
 
 
+@pytest.fixture(scope="module")
+def trained(spark, small_data, medium_data):
+    """The results of the jobs that only need to run once, computed side by side."""
+    runs = {
+        classifier.classifier_train_only_fit: {"data_dir": medium_data},
+        classifier.score_incoming_pairs: {"data_dir": medium_data},
+        classifier.classify_candidate_pairs: {"data_dir": medium_data},
+        incoming_pair_features: {"data_dir": medium_data},
+        classifier.classifier_grid_search: {"data_dir": small_data, "rounds": 2},
+        classifier.feature_ablation: {"data_dir": small_data, "rounds": 2},
+    }
+    results = concurrently(spark, *(partial(job, spark, **arguments) for job, arguments in runs.items()))
+    return {job.__name__: result.toPandas() for job, result in zip(runs, results)}
+
+
 def random_features(spark, size, **fixed):
     values = {name: f"pmod(xxhash64(id, '{name}'), 1000) / 1000" for name in FEATURES} | fixed
     rows = spark.range(size).selectExpr("id", *(f"{value} AS {name}" for name, value in values.items()))
@@ -67,8 +84,8 @@ def test_the_job_beats_the_baseline_and_agrees_with_what_it_wrote(spark, medium_
     assert output.table("pair_features").folders() == stored
 
 
-def test_a_fit_on_training_pairs_alone_still_matches_the_cosine(spark, medium_data):
-    test = classifier.classifier_train_only_fit(spark, medium_data).toPandas()
+def test_a_fit_on_training_pairs_alone_still_matches_the_cosine(trained, medium_data):
+    test = trained["classifier_train_only_fit"]
     _, auc, loss = brute_force.metrics(test.is_duplicate, test.probability)
     constant = specified(medium_data, "baseline_predictions").to_pandas()
     assert sorted(test.id) == sorted(constant.test_id)
@@ -76,9 +93,9 @@ def test_a_fit_on_training_pairs_alone_still_matches_the_cosine(spark, medium_da
     assert auc >= brute_force.metrics(test.is_duplicate, test.cos_similarity)[1] - 0.02
 
 
-def test_similar_incoming_pairs_score_far_higher_than_unrelated_ones(spark, medium_data):
-    scores = classifier.score_incoming_pairs(spark, medium_data).toPandas()
-    both = scores.merge(incoming_pair_features(spark, medium_data).toPandas(), on=["test_id", "is_complete"])
+def test_similar_incoming_pairs_score_far_higher_than_unrelated_ones(trained):
+    scores = trained["score_incoming_pairs"]
+    both = scores.merge(trained["incoming_pair_features"], on=["test_id", "is_complete"])
     similar, unrelated = both[both.cos_similarity >= 0.8], both[both.cos_similarity <= 0.2]
     assert len(both) == len(scores) and similar.probability.mean() - unrelated.probability.mean() >= 0.3
 
@@ -95,24 +112,24 @@ def test_no_test_pair_affects_another_row(spark, awkward_data, tmp_path):
     assert_same_rows(after[:-1], before[:-1])
 
 
-def test_grid_search_marks_the_lowest_loss(spark, small_data):
-    grid = classifier.classifier_grid_search(spark, small_data, rounds=2).toPandas()
+def test_grid_search_marks_the_lowest_loss(trained, small_data):
+    grid = trained["classifier_grid_search"]
     assert sorted(zip(grid.max_depth, grid.learning_rate)) == [(3, 0.01), (3, 0.1), (5, 0.01), (5, 0.1)]
     assert (grid.n_pairs == len(brute_force.scaled_features(small_data))).all()
     assert grid[grid.is_best].mean_log_loss.tolist() == [grid.mean_log_loss.min()]
     assert grid.mean_log_loss.min() < specified(small_data, "pair_profile")["baseline_log_loss"][0].as_py()
 
 
-def test_ablation_leaves_out_each_family_once(spark, small_data):
-    table = classifier.feature_ablation(spark, small_data, rounds=2).toPandas().set_index("left_out")
+def test_ablation_leaves_out_each_family_once(trained):
+    table = trained["feature_ablation"].set_index("left_out")
     assert sorted(name for family in FAMILIES.values() for name in family) == sorted(FEATURES)
     assert table.n_features.to_dict() == {"none": 12, **{name: 12 - len(family) for name, family in FAMILIES.items()}}
     assert table.log_loss_increase.tolist() == pytest.approx((table.log_loss - table.log_loss["none"]).tolist())
     assert table.n_test.nunique() == 1 and table.log_loss_increase["tfidf"] != 0
 
 
-def test_candidates_are_the_unlabelled_near_duplicates(spark, medium_data):
-    result = classifier.classify_candidate_pairs(spark, medium_data).toPandas()
+def test_candidates_are_the_unlabelled_near_duplicates(trained, medium_data):
+    result = trained["classify_candidate_pairs"]
     labelled = {row[:2] for row in rows_of(specified(medium_data, "labelled_links"))}
     expected = [row for row in rows_of(specified(medium_data, "cosine_join")) if row[:2] not in labelled]
     assert_same_rows(result[["qid_a", "qid_b", "cosine"]], expected)

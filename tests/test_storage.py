@@ -38,6 +38,8 @@ def test_upserts_survive_replays_and_rewrites(spark, tmp_path):
         table.add(spark.range(batch, batch + 2).selectExpr("id", "1L AS n"), batch)
     assert_same_rows(table.read(), [(0, 1), (1, 2), (2, 2), (3, 2), (4, 2), (5, 1)])
     assert len(table.folders()) == 2
+    with pytest.raises(ValueError, match="with the key id"):
+        Table(spark, str(tmp_path)).read()
 
 
 def test_any_text_survives_csv(spark, tmp_path):
