@@ -34,10 +34,13 @@ _TAG_WITHOUT_TRAINING = "NN"
 
 
 def gold_texts(sentences: DataFrame) -> DataFrame:
-    """``sentence_id, tokens, tags, places`` from ``(token, tag)`` items, less those that lack either."""
+    """``sentence_id, tokens, tags, places`` from ``(token, tag)`` items that have a token.
+
+    A token without a tag teaches nothing, but is still a neighbour of the others.
+    """
     items = """
         filter(transform(tokens, (item, place) -> struct(place + 1 AS place, item.token AS token, item.tag AS tag)),
-               item -> item.token IS NOT NULL AND item.tag IS NOT NULL)"""
+               item -> item.token IS NOT NULL)"""
     return sentences.selectExpr("sentence_id", f"{items} AS items").selectExpr(
         "sentence_id", "items.token AS tokens", "items.tag AS tags", "items.place AS places"
     )
@@ -47,7 +50,7 @@ class ContextTagger:
     """Trained on :func:`gold_texts` when it is made."""
 
     def __init__(self, gold: DataFrame):
-        seen = _clues(gold.select("tags", "tokens")).withColumn("tag", F.expr("tags[place]"))
+        seen = _clues(gold.select("tags", "tokens")).withColumn("tag", F.expr("tags[place]")).dropna(subset="tag")
         weight = f"""
             ln((n_total + 1) / (n_total - n_tag + 1))
             * CASE WHEN kind > 0 THEN 1 WHEN {_SETTLED} THEN {_SETTLED_WEIGHT} ELSE {_OWN_WEIGHT}D END"""

@@ -44,7 +44,8 @@ class WordSpace:
 
     def with_estimate(self, texts: DataFrame, max_error: float) -> DataFrame:
         """Add ``wmd`` at a lower cost, proven for every pair to be within ``max_error`` of the optimum."""
-        return self._with(texts, "wmd", "double", partial(movers_distance, max_error=max_error))
+        estimated = self._with(texts, "wmd", "double", partial(movers_distance, max_error=max_error))
+        return estimated.withColumn("wmd", F.round("wmd", 9))
 
     def with_lower_bound(self, texts: DataFrame) -> DataFrame:
         """Add each side's nearest-word cost, ``left_cost`` and ``right_cost``, and ``lower_bound``."""

@@ -6,11 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The jobs run many stages, which share generated code only if Spark keeps enough of it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column adds several calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session in UTC; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("askalike")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()

@@ -26,8 +26,6 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # The tests run many plans over few rows, so compiling matters more than running.
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
-            "spark.sql.codegen.cache.maxEntries": "4000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
