@@ -21,8 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    print("".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()), end="")
 
 
 def _import(command: argparse.Namespace) -> None:

@@ -11,7 +11,7 @@ from askalike.kernels.graph import shortest_chains
 from askalike.operators.catalogue import attach_sides
 from askalike.operators.groups import duplicate_groups, duplicate_links
 from askalike.operators.lookup import Lookup
-from askalike.runtime.scratch import materialize
+from askalike.runtime.scratch import materialize, measure
 
 # The most edges and conflicts that a group may have to be searched inside one task.
 GROUP_SETTING = "spark.askalike.localGroupRows"
@@ -44,13 +44,23 @@ def _chain_lengths(rows: DataFrame) -> DataFrame:
     """``a, b, hops``. Groups of a checked size are searched in one task each, the others by joins."""
     limit = int(rows.sparkSession.conf.get(GROUP_SETTING, str(DEFAULT_GROUP_ROWS)))
     sizes = rows.groupBy("group_id").agg(F.expr("count(1) AS n"), F.expr("bool_or(NOT is_edge) AS disputed"))
-    sizes = Lookup(sizes, "group_id", uses="n", large=f"count_if(disputed AND n > {limit})")
+    sizes = Lookup(sizes, "group_id", uses="n", large_rows=f"sum(if(disputed AND n > {limit}, n, 0))")
     rows = sizes.join(rows, "n", "disputed").where("disputed")
     small, large = rows.where(f"n <= {limit}"), rows.where(f"n > {limit}")
     lengths = small.groupBy("group_id").applyInArrow(shortest_chains, "a bigint, b bigint, hops int")
-    if not sizes.stats["large"]:
+    if not sizes.stats["large_rows"]:
         return lengths
-    return lengths.union(_search_by_joins(large.where("is_edge"), large.where("NOT is_edge")))
+    core, stats = measure(_without_loose_ends(materialize(large.drop("n", "disputed"))))
+    if 2 * stats["rows"] <= sizes.stats["large_rows"]:
+        return lengths.union(_chain_lengths(core))
+    return lengths.union(_search_by_joins(core.where("is_edge"), core.where("NOT is_edge")))
+
+
+def _without_loose_ends(rows: DataFrame) -> DataFrame:
+    """Drop the edges to questions that no other row mentions; a group around a hub is mostly those."""
+    mentions = Lookup(rows.selectExpr("explode(array(a, b)) AS node").groupBy("node").count(), "node", uses="count")
+    counted = mentions.join(mentions.join(rows, "count AS n_a", on="a"), "count AS n_b", on="b")
+    return counted.where("n_a > 1 AND n_b > 1").select(*rows.columns)
 
 
 def _search_by_joins(edges: DataFrame, asked: DataFrame) -> DataFrame:

@@ -40,9 +40,11 @@ class Lookup:
         self.key = _names(key)
         self._uses = uses
         self._row_bytes = _row_bytes(table.schema)
-        self.table, self.stats = measure(
-            table, bytes=f"coalesce(sum({self._row_bytes}), 0)", uses=f"coalesce(sum({uses or 0}), 0)", **aggregates
-        )
+        self._store(table, **aggregates)
+
+    def _store(self, table: DataFrame, **aggregates: str) -> None:
+        sums = {"bytes": f"coalesce(sum({self._row_bytes}), 0)", "uses": f"coalesce(sum({self._uses or 0}), 0)"}
+        self.table, self.stats = measure(table, **sums, **aggregates)
         self.fits = self.stats["bytes"] <= broadcast_limit(table.sparkSession)
 
     def for_other_rows(self) -> Self:
@@ -69,12 +71,22 @@ class Lookup:
         if self.fits:
             return rows.join(F.broadcast(self.table.selectExpr(*selection)), on, how)
         if self._uses:
-            demand, total = self.table.selectExpr(*self.key, f"{self._uses} AS _uses"), self.stats["uses"]
-        else:
-            counts = (rows if count_in is None else count_in).groupBy(*on).count().toDF(*self.key, "_uses")
-            demand, stats = measure(counts, uses="coalesce(sum(_uses), 0)")
-            total = stats["uses"]
-        return self._join_large(rows, selection, on, how, demand, total)
+            demand = self.table.selectExpr(*self.key, f"{self._uses} AS _uses")
+            return self._join_large(rows, selection, on, how, demand, self.stats["uses"])
+        counts = (rows if count_in is None else count_in).groupBy(*on).count().toDF(*self.key, "_uses")
+        asked = Lookup(counts, self.key, uses="_uses")
+        needed = self._narrowed(asked)
+        if needed.fits:
+            return needed.join(rows, *values, on=on, how=how)
+        return needed._join_large(rows, selection, on, how, asked.table, asked.stats["uses"])
+
+    def _narrowed(self, asked: Lookup) -> Self:
+        """Just the asked keys, if they are few, so that a small batch never shuffles a large table."""
+        if not asked.fits or 2 * asked.stats["rows"] > self.stats["rows"]:
+            return self
+        narrowed = copy(self)
+        narrowed._store(self.table.join(F.broadcast(asked.table), self.key, "left_semi"))
+        return narrowed
 
     def _join_large(
         self, rows: DataFrame, selection: list[str], on: list[str], how: str, demand: DataFrame, total: int

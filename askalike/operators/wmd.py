@@ -19,7 +19,7 @@ from askalike.functions.tokens import words
 from askalike.kernels.arrays import to_matrix
 from askalike.kernels.word_bags import Bags, WordTable, movers_distance, nearest_word_costs
 from askalike.operators.lookup import WordLookup, broadcast_limit
-from askalike.runtime.scratch import measure
+from askalike.runtime.scratch import materialize, measure
 from askalike.sources.resources import USABLE_VECTOR
 
 _NO_RARE_VECTORS = "CAST(array() AS array<struct<word: string, vector: array<float>>>)"
@@ -71,8 +71,9 @@ class WordSpace:
     def _split_by_use(self, texts: DataFrame) -> tuple[Broadcast, DataFrame | None]:
         """The broadcast of the most used vectors, and each pair's other vectors, if any are left."""
         needs = texts.select("id", F.explode(F.array_union(words("stripped1"), words("stripped2"))).alias("word"))
-        counts = needs.groupBy("word").count()
-        used, stats = measure(counts.join(self._vectors, "word", "left"), vectors="count(vector)")
+        counts = materialize(needs.groupBy("word").count())
+        needed = self._vectors.join(counts, "word", "left_semi")
+        used, stats = measure(counts.join(needed, "word", "left"), vectors="count(vector)")
         known = used.where("vector IS NOT NULL")
         if stats["vectors"] <= self._capacity:
             return self._broadcast(known), None

@@ -19,8 +19,10 @@ def test_a_long_chain_spread_over_many_tasks_becomes_one_group(spark, settings):
     assert_same_rows(groups.duplicate_groups(chain).drop("n"), expected)
 
 
-def test_hops_have_no_limit(spark, tmp_path):
-    links = [(0, 5000, 0), *((qid, qid + 1, 1) for qid in range(5000))]
+@pytest.mark.parametrize("leaves", [0, 20_000], ids=["alone", "beside a hub"])
+def test_hops_have_no_limit(spark, tmp_path, settings, leaves):
+    settings({GROUP_SETTING: "6000"})
+    links = [(0, 5000, 0), *((qid, qid + 1, 1) for qid in range(5000)), *((7, 9000 + n, 1) for n in range(leaves))]
     data = write_dataset(tmp_path, question_pairs=as_pairs(links))
     assert_same_rows(transitive_label_conflicts(spark, data), [(0, 0, 5000, 0, 5000)])
 

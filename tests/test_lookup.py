@@ -38,6 +38,13 @@ def test_hot_keys_do_not_end_up_in_one_task(rows, table, as_if_large, settings,
     assert per_task.agg(F.max("count")).first()[0] < 500
 
 
+def test_a_small_batch_does_not_shuffle_a_large_table(rows, table, as_if_large, capsys):
+    joined = WordLookup(table, "key").join(rows.where("id < 6"), "value", on="asked")
+    joined.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(joined.select("id", "value"), [(0, "v0"), (2, "v2"), (3, "v0"), (5, "v5")])
+
+
 def test_size_counts_the_contents_of_arrays(spark):
     table = spark.range(10).selectExpr("id AS key", "array_repeat(struct(repeat('x', 100) AS text), 50) AS items")
     assert Lookup(table, "key").stats["bytes"] > 10 * 50 * 100
