@@ -34,7 +34,8 @@ def add_file(folder, table: str, rows) -> None:
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(COLUMNS[table], row)) for row in rows], pa.schema(COLUMNS[table]))
-    pq.write_table(content, target / f"part-{len(list(target.iterdir()))}.parquet")
+    pq.write_table(content, target / "_unfinished")
+    (target / "_unfinished").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
 def write_dataset(folder, **tables) -> str:

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the batch boundaries, the arrival order and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,6 +83,23 @@ def test_a_stop_after_each_write_loses_and_repeats_nothing(interrupted, name):
         assert output.table("merge_quarantine").read().count() == 18
 
 
+def test_a_continuous_stream_runs_until_it_is_stopped(spark, tmp_path):
+    later = start_with_half(tmp_path, "question_pairs")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_question_catalogue"], spark, tmp_path, every="200 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(tmp_path, "question_pairs", later)
+            while query.isActive and sum(batch["numInputRows"] > 0 for batch in query.recentProgress) < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_as_specified(running.result(), tmp_path, "stream_question_catalogue")
+
+
 def test_streamed_scores_equal_the_saved_models_in_one_batch(spark, awkward_data, tmp_path, run_until_next_write):
     batch = Output(spark, tmp_path / "batch")
     expected = score_incoming_pairs(spark, awkward_data, batch.folder, rounds=3)
