@@ -10,6 +10,10 @@ from askalike.operators.catalogue import occurrences
 from askalike.operators.lookup import Lookup
 from askalike.runtime.scratch import materialize, measure
 
+# How many edges of a graph one task takes on at once.
+GRAPH_SETTING = "spark.askalike.localGroupRows"
+DEFAULT_GRAPH_ROWS = 250_000
+
 
 def duplicate_links(pairs: DataFrame) -> DataFrame:
     """The distinct edges ``a < b`` between questions that some pair labels as duplicates."""
@@ -18,7 +22,7 @@ def duplicate_links(pairs: DataFrame) -> DataFrame:
 
 def duplicate_groups(pairs: DataFrame) -> DataFrame:
     """For every ``qid``: its ``n`` appearances, the smallest qid of its group and the group's size."""
-    leaders = _leaders(duplicate_links(pairs))
+    leaders = component_leaders(duplicate_links(pairs))
     members = occurrences(pairs).join(leaders.toDF("qid", "leader"), "qid", "left")
     members = materialize(members.selectExpr("qid", "n", "coalesce(leader, qid) AS leader"))
     groups = members.groupBy("leader").agg(F.expr("min(qid) AS group_id"), F.expr("count(1) AS group_size"))
@@ -28,8 +32,8 @@ def duplicate_groups(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(links: DataFrame) -> DataFrame:
-    """``node, leader``, with one leader per connected component, by randomised contraction.
+def component_leaders(links: DataFrame) -> DataFrame:
+    """``node, leader`` for the ends of edges ``a, b``, with one leader per component, by randomised contraction.
 
     In each turn the nodes draw lots, and each joins the lowest lot that it can reach over the edges
     of any one task. The nodes that joined the same lot merge. Even on a chain that removes a fixed
@@ -37,9 +41,11 @@ def _leaders(links: DataFrame) -> DataFrame:
     The hash of a 64-bit id is one-to-one, so no two nodes draw the same lot.
     """
     turns: list[Lookup] = []
-    edges = materialize(links)
+    task_rows = int(links.sparkSession.conf.get(GRAPH_SETTING, str(DEFAULT_GRAPH_ROWS)))
+    edges, left = measure(links)
     while True:
-        drawn = edges.selectExpr("a", "b", *(f"xxhash64({len(turns)}, {end}) AS lot_{end}" for end in "ab"))
+        gathered = edges.coalesce(1 + left["rows"] // max(1, task_rows))
+        drawn = gathered.selectExpr("a", "b", *(f"xxhash64({len(turns)}, {end}) AS lot_{end}" for end in "ab"))
         offers = drawn.mapInArrow(local_leaders, "node bigint, leader bigint, lot bigint")
         chosen = Lookup(offers.groupBy("node").agg(F.expr("min_by(leader, lot) AS leader")), "node")
         turns.append(chosen)
