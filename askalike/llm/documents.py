@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from askalike.operators.lookup import Lookup
 
 TEXT = "coalesce(text, '')"
-ROW_KEY = f"named_struct('doc_id', bigint(doc_id), 'version', xxhash64({TEXT})) AS row_key"
+ROW_KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
+ROW_KEY = f"cast(struct(doc_id, xxhash64({TEXT})) AS {ROW_KEY_TYPE}) AS row_key"
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -61,3 +62,10 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_CLEANUP_SETTING, before)
+
+
+def excerpts(documents: DataFrame, count: int, chars: int) -> list[str]:
+    """At most ``count`` stretches of at most ``chars`` characters, chosen by hash, to fit small models on."""
+    drawn = texts(documents, "xxhash64(doc_id, text) AS lot").where("text != ''")
+    stretch = f"substring(text, 1 + int(pmod(lot, greatest(1, length(text) - {chars} + 1))), {chars}) AS text"
+    return [row.text for row in drawn.selectExpr("lot", stretch).orderBy("lot", "text").take(count)]

@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askalike.llm import byte_pairs
 from askalike.llm.exact_copies import exact_copies
+from askalike.llm.language_model import fit_language_model, score_texts
+from askalike.llm.lines import dedup_lines
 from askalike.llm.mixing import mix_sources
+from askalike.llm.near_copies import near_copies
 from askalike.llm.neighbours import nearest_neighbours
 from askalike.llm.quality import score_quality
+from askalike.llm.repeats import remove_repeats
+from askalike.llm.secret_examples import planted_examples
+from askalike.llm.secret_scan import RULES, TAGGED, find_secrets, train_tagger
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -51,6 +57,45 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
     )
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every 50 bytes that an earlier document has are removed."""
+    return remove_repeats(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds credentials, by fixed rules and by a tagger trained on excerpts of the corpus."""
+    documents = read_table(spark, sf_dir, "documents")
+
+    def listed(spans: str) -> str:
+        return f"concat_ws(',', transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)))"
+
+    by_rule = f"filter(spans, span -> span.kind != '{TAGGED}')"
+    return find_secrets(documents, train_tagger(planted_examples(documents))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in RULES),
+        f"sha2({listed(by_rule)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing four fifths of their five-word shingles."""
+    return near_copies(read_table(spark, sf_dir, "documents")).drop("row_key")
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every line within one edit of an earlier line is removed."""
+    return dedup_lines(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id", "n_lines", "bigint(size(removed)) AS n_removed", "sha2(text, 256) AS kept_sha256"
+    )
+
+
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of every embedding whose id is divisible by 20."""
     embeddings = read_table(spark, sf_dir, "embeddings")
@@ -71,3 +116,10 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quality score for every document, learnt from two thirds of the labels."""
     scored = score_quality(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return scored.selectExpr("doc_id", f"{held_out(3)} AS held_out", "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is under a word-frequency and a context-mixing model of four fifths of them."""
+    documents = read_table(spark, sf_dir, "documents")
+    scored = score_texts(documents, fit_language_model(documents.where(f"NOT {held_out(5)}")))
+    return scored.selectExpr("doc_id", f"{held_out(5)} AS held_out", "* EXCEPT (doc_id)")
