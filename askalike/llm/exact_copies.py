@@ -69,13 +69,15 @@ def identities(documents: DataFrame, ignore_case: bool = True, block_bytes: int
                 "sha2(bytes, 256) AS text_sha256",
                 f"transform({first_bytes}, at -> substring(bytes, at, {block_bytes})) AS blocks",
             )
-            .selectExpr("row_key", "text_sha256", "posexplode_outer(blocks) AS (place, content)")
+            .selectExpr("row_key", "text_sha256", "1L AS n_rows", "posexplode_outer(blocks) AS (place, content)")
         )
 
-    finished, pending, cut = [], keyed_texts(documents), lambda rows: blocks(rows).withColumn("n_rows", F.lit(1))
+    finished, pending, cut, may_be_skewed = [], keyed_texts(documents), blocks, True
     with dropping_shuffles(documents.sparkSession):
         while True:
-            named = _name(cut(pending), preview=cut(pending.sample(_PREVIEW_SHARE, seed=0)))
+            # A pair is no more frequent than its halves, so once a level is balanced, the next ones are too.
+            frequent = _frequent(cut(pending.sample(_PREVIEW_SHARE, seed=0))) if may_be_skewed else None
+            named, may_be_skewed = _name(cut(pending), frequent), frequent is not None
             level, stats = measure(_names_in_order(named), unfinished="count_if(size(names) > 1)")
             identity = f"named_struct('level', {len(finished)}, 'name', names[0]) AS identity"
             finished.append(level.where("size(names) = 1").selectExpr("row_key", "n_rows", "text_sha256", identity))
@@ -90,18 +92,32 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("row_key", "text_sha256", "n_rows", f"posexplode_outer({pairs}) AS (place, content)")
 
 
-def _name(parts: DataFrame, preview: DataFrame) -> DataFrame:
+def _frequent(preview: DataFrame) -> DataFrame | None:
+    """``content, given``: a negative name for each content that would fill a good part of a partition, if any does.
+
+    There are at most twice as many as partitions, which bounds their broadcast.
+    """
+    most = 2 * int(preview.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = preview.rollup("content").count().where(f"count >= {_MIN_PREVIEW_HITS}")
+    leading = counts.orderBy(F.desc("count"), "content").limit(1 + most)
+    leading = leading.selectExpr("*", "-1 - monotonically_increasing_id() AS given")
+    leading, stats = measure(leading, total="max(count)", highest="max(if(content IS NULL, 0, count))")
+    if not stats["rows"] or stats["highest"] * most <= stats["total"]:
+        return None
+    return leading.where(f"count * {most} > {stats['total']}").drop("count")
+
+
+def _name(parts: DataFrame, frequent: DataFrame | None) -> DataFrame:
     """Give each part the ``name`` of its ``content``: the position at which sorting puts its first copy.
 
-    A content that would fill a partition by itself is named beforehand with a negative number, and its
-    parts are spread evenly. There is at most one such content per partition, which bounds the broadcast.
-    Which contents the ``preview`` shows affects only the balance, since each is named one way or the other.
+    The ``frequent`` contents have their names already, and their parts are spread evenly. Which contents count
+    as frequent affects only the balance, since each is named one way or the other.
     """
-    partitions = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = preview.groupBy("content").count().where(f"count >= {_MIN_PREVIEW_HITS}")
-    frequent = counts.orderBy(F.desc("count"), "content").limit(partitions)
-    frequent = materialize(frequent.selectExpr("content", "-1 - monotonically_increasing_id() AS given"))
-    keyed = parts.join(F.broadcast(frequent), "content", "left").withColumns(
+    if frequent is None:
+        parts = parts.withColumn("given", F.expr("bigint(NULL)"))
+    else:
+        parts = parts.join(F.broadcast(frequent), "content", "left")
+    keyed = parts.withColumns(
         {
             "content": F.expr("if(given IS NULL, content, NULL)"),
             "lane": F.expr("if(given IS NULL, xxhash64(content), xxhash64(row_key, place))"),
