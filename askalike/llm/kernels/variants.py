@@ -9,6 +9,7 @@ only the earliest of them is needed as a partner.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,15 @@ def earliest_partners(packed: pa.Table) -> pa.Table:
     return pa.table({name: values.copy() for name, values in columns.items()})
 
 
+def within_edits(a: str, b: str, edits: int) -> bool:
+    """Whether the edit distance is at most ``edits``, in time linear in the length; Spark's function is quadratic."""
+    if abs(len(a) - len(b)) > edits or not edits:
+        return a == b
+    same = len(commonprefix([a, b]))
+    rests = ((a[same + i :], b[same + j :]) for i, j in ((1, 1), (1, 0), (0, 1)))
+    return same == min(len(a), len(b)) or any(within_edits(*rest, edits - 1) for rest in rests)
+
+
 def _with_gaps(line: str, gaps: int, start: int = 0) -> Iterator[str]:
     if not gaps:
         yield line

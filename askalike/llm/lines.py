@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from math import factorial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askalike.llm.documents import dropping_shuffles, keyed_texts, shares
 from askalike.llm.kernels.packs import pack_schema
-from askalike.llm.kernels.variants import VARIANT, deal_variants, earliest_partners
+from askalike.llm.kernels.variants import VARIANT, deal_variants, earliest_partners, within_edits
 from askalike.operators.lookup import Lookup
 from askalike.runtime.scratch import materialize, measure
 
@@ -103,6 +104,11 @@ def _near_repeats(lines: DataFrame, edits: int, variants_per_bucket: int) -> Dat
         .groupBy("bucket")
         .applyInArrow(earliest_partners, "doc_id bigint, line_no int, other_id bigint, other_no int")
     )
-    pairs = partners.join(lines.toDF("other_id", "other_no", "other"), ["other_id", "other_no"])
-    verified = pairs.join(lines, ["doc_id", "line_no"]).where(f"levenshtein(line, other, {edits}) >= 0")
+
+    @F.arrow_udf("boolean")
+    def is_near(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array([within_edits(*pair, edits) for pair in zip(own.to_pylist(), other.to_pylist())], pa.bool_())
+
+    pairs = partners.distinct().join(lines.toDF("other_id", "other_no", "other"), ["other_id", "other_no"])
+    verified = pairs.join(lines, ["doc_id", "line_no"]).where(is_near("line", "other"))
     return verified.selectExpr(_DIGEST, "true AS is_near").distinct()
