@@ -66,6 +66,6 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def excerpts(documents: DataFrame, count: int, chars: int) -> list[str]:
     """At most ``count`` stretches of at most ``chars`` characters, chosen by hash, to fit small models on."""
-    drawn = texts(documents, "xxhash64(doc_id, text) AS lot").where("text != ''")
+    drawn = texts(documents, "xxhash64(doc_id, text) AS lot")
     stretch = f"substring(text, 1 + int(pmod(lot, greatest(1, length(text) - {chars} + 1))), {chars}) AS text"
     return [row.text for row in drawn.selectExpr("lot", stretch).orderBy("lot", "text").take(count)]

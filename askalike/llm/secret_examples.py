@@ -28,6 +28,7 @@ _PLAIN_NAMES = "name host port version path id title timeout url user email date
 _PLACEHOLDERS = ("null", "None", "true", "false", "${VALUE}", "<your-key>", "********", "os.environ[NAME]")
 _ASSIGNMENTS = ("{name}={}", "{name} = {}", '{name} = "{}"', "{name}: {}", "{name}: '{}'", '"{name}": "{}",', "--{name} {}")
 _SECRET_PHRASES = ("the {name} is {}", "Authorization: Bearer {}", "postgres://admin:{}@db.example.com/main")
+_PLAIN_PHRASES = ("the {name} is {}", "{name} {}", "({})", "{}", "{}", "{}")
 
 
 def planted_examples(
@@ -71,7 +72,7 @@ def _insertion(random: Random, words: list[str]) -> tuple[str, str, str]:
         return random.choice(_PLACEHOLDERS).join(_frame(random, _ASSIGNMENTS, _SECRET_NAMES)), "", ""
     if lot < 0.6:
         return f"the {random.choice(_SECRET_NAMES)} {random.choice(['is ', ''])}{random.choice(words)}", "", ""
-    return _harmless(random, words).join(_frame(random, _ASSIGNMENTS + ("{}",) * 5, _PLAIN_NAMES)), "", ""
+    return _harmless(random, words).join(_frame(random, _ASSIGNMENTS + _PLAIN_PHRASES, _PLAIN_NAMES)), "", ""
 
 
 def _frame(random: Random, forms: tuple[str, ...], names: list[str]) -> list[str]:
@@ -108,6 +109,7 @@ def _harmless(random: Random, words: list[str]) -> str:
 
     forms = (
         word,
+        *[lambda: random.choice([str.lower, str.title])(word()) + number(random.randint(1, 4))] * 3,
         lambda: number(random.randint(1, 16)),
         lambda: f"{word()}.{number(2)}@mail{number(1)}.example.com",
         lambda: f"https://www.example.org/{word()}/{word()}-{word()}/{number(4)}?page={number(1)}",
