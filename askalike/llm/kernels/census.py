@@ -25,12 +25,13 @@ def deal_postings(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -
 
     A shingle that many texts of one chunk hold needs no counting. One posting goes to its bucket to say so,
     and the others are spread by text, so that no bucket gets more than a few postings per shingle and chunk.
+    The more chunks there are, the fewer texts count as many.
     """
     found = (_postings(batch, width) for batch in text_chunks(batches, _HASHED_BYTES))
     for postings in map(np.concatenate, chunked(found, len, _POSTINGS_PER_CHUNK)):
         is_shingle = postings["holders"] != _SET_SIZE
         ordered = np.sort(postings["shingle"][is_shingle])
-        later = ordered[_COMMON_IN_CHUNK:]
+        later = ordered[min(_COMMON_IN_CHUNK, 2 + _POSTINGS_PER_CHUNK // buckets) :]
         common = np.unique(later[later == ordered[: len(later)]])
         spread_by = np.where(is_shingle, postings["shingle"], postings["node"])
         if len(common):
