@@ -7,7 +7,7 @@ of windows with one anchor. Segments whose anchor no other document has are done
 
 * a segment that an earlier document holds too follows that document, as do its neighbours in a long copy;
 * the remaining segments of an anchor meet on a route of their own;
-* if those are too many, the anchor is *crowded*, and each of their windows is routed by itself.
+* if too many documents have those, the anchor is *crowded*, and each of their windows is routed by itself.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SHUFFLED_SEGMENT = np.dtype([("anchor", "i4"), *_FIELDS])
 REQUEST = np.dtype(_FIELDS)
 _UNDECIDED, INDEXED, STREAMED, _CROWDED = 0, 1, 2, 4
 
-_HASHED_BYTES = 1 << 16
+_HASHED_BYTES = 1 << 15
 _SEGMENTS_PER_CHUNK = 500_000
 _SOURCE_BYTES_PER_ROUTE = 1 << 14
 _COPIED_BYTES = 1 << 20
@@ -45,16 +45,17 @@ def deal_segments(batches: Iterable[pa.RecordBatch], window: int, crowd: int, bu
     """Pack the segments of ``doc_id, text`` by anchor.
 
     Copies and crowds within a chunk are settled at once and spread by document, so a chunk sends only a few
-    segments to any one anchor. The first of a crowd goes to its anchor all the same, to tell of the crowd.
+    segments to any one anchor, and the fewer the more chunks there are. The first of a crowd goes to its anchor
+    all the same, to tell of the crowd.
     """
+    crowd_in_chunk = min(crowd // 8, 2 + _SEGMENTS_PER_CHUNK // buckets)
     found = (_segments(batch, window) for batch in text_chunks(batches, _HASHED_BYTES))
     for segments in map(np.concatenate, chunked(found, len, _SEGMENTS_PER_CHUNK)):
         alone = _is_alone(segments["anchor"])
         requests, originals = _follow_sources(segments.compress(~alone), crowd)
-        originals = originals.take(np.argsort(originals["anchor"]))
-        group, _, size = groups(originals["anchor"])
-        originals["role"][size[group] > crowd // 8] = _CROWDED
-        travels = (originals["role"] == _UNDECIDED) | run_heads(group)
+        originals, holders = _by_anchor(originals)
+        originals["role"][holders > crowd_in_chunk] = _CROWDED
+        travels = (originals["role"] == _UNDECIDED) | run_heads(originals["anchor"])
         by_anchor = np.concatenate([segments.compress(alone), originals.compress(travels)])
         settled = np.concatenate([requests, originals.compress(~travels)])
         yield pack(by_anchor.astype(SHUFFLED_SEGMENT), bucket_of(by_anchor["anchor"], buckets))
@@ -67,10 +68,10 @@ def settle_anchors(packed: pa.Table, crowd: int, buckets: int) -> pa.Table:
     undecided = segments["role"] == _UNDECIDED
     crowded = np.unique(segments["anchor"][segments["role"] == _CROWDED])
     requests, originals = _follow_sources(segments.compress(undecided & ~_is_alone(segments["anchor"])), crowd)
-    originals = originals.take(np.lexsort((originals["doc_id"], originals["anchor"])))
+    originals, holders = _by_anchor(originals)
     (group, first, size), ids = groups(originals["anchor"]), originals["doc_id"]
     role = INDEXED * (ids < ids[first + size - 1][group]) + STREAMED * (ids > ids[first][group])
-    originals["role"] = np.where((size[group] > crowd) | np.isin(originals["anchor"], crowded), _CROWDED, role)
+    originals["role"] = np.where((holders > crowd) | np.isin(originals["anchor"], crowded), _CROWDED, role)
     originals["key"] = originals["anchor"]
     requests = np.concatenate([segments.compress(~undecided), requests, originals.compress(originals["role"] > 0)])
     return pa.table(_pack_by_document(requests, REQUEST, buckets))
@@ -131,19 +132,20 @@ def _segments(batch: pa.RecordBatch, window: int) -> np.ndarray:
 def _window_hashes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor and the hash of the window at every position up to the end, padded with zeros."""
     gram = max(8, window // 2 - 1)
-    grams = _widen(octets(np.append(data, np.zeros(window - 8, np.uint8))).copy(), 8, gram)
+    grams = _widen(scramble(octets(np.append(data, np.zeros(window - 8, np.uint8)))), 8, gram)
     lowest, covered = grams, gram
     while covered < window:
         step = min(covered - gram + 1, window - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    return lowest, _widen(grams, gram, window)
+    return lowest, scramble(_widen(grams, gram, window) + np.uint64(1))
 
 
 def _widen(hashes: np.ndarray, span: int, width: int) -> np.ndarray:
     """From hashes of all strings of ``span`` bytes to hashes of all strings of ``width`` bytes."""
-    wide = np.ones(len(hashes) - width + span, np.uint64)
-    for at in (*range(0, width - span, span), width - span):
-        wide = scramble(wide + hashes[at : at + len(wide)])
+    wide, factor = hashes[width - span :].copy(), scramble(np.array([width], np.uint64))[0] | np.uint64(1)
+    for at in range(0, width - span, span):
+        wide *= factor
+        wide += hashes[at : at + len(wide)]
     return wide
 
 
@@ -154,17 +156,24 @@ def _is_alone(keys: np.ndarray) -> np.ndarray:
     return alone
 
 
+def _by_anchor(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The segments sorted by anchor and document, and for each the number of documents that have its anchor."""
+    segments = segments.take(np.lexsort((segments["doc_id"], segments["anchor"])))
+    group = groups(segments["anchor"])[0]
+    return segments, np.bincount(group, run_heads(group, segments["doc_id"]))[group]
+
+
 def _follow_sources(segments: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray]:
     """Requests that bring each copy together with its earliest source, and the segments that copy nothing.
 
-    A source with more than ``crowd`` copies is indexed on several routes, among which the copies divide.
+    Copies may be long, so a source is indexed on several routes once it has an eighth of a ``crowd`` of them.
     """
     segments = segments.take(np.lexsort((segments["doc_id"], segments["key"])))
     group, first, size = groups(segments["key"])
     is_copy = segments["doc_id"] > segments["doc_id"][first][group]
     copies, group = segments.compress(is_copy), group[is_copy]
     sources = segments.take(first[group])
-    lanes = np.exp2(np.ceil(np.log2(np.maximum(size[group] / crowd, 1)))).astype(np.uint64)
+    lanes = np.exp2(np.ceil(np.log2(np.maximum(size[group] / max(1, crowd // 8), 1)))).astype(np.uint64)
     lane = scramble(copies["doc_id"].astype(np.uint64)) % lanes
     stretch = (sources["start"] // _SOURCE_BYTES_PER_ROUTE).astype(np.uint64)
     copies["key"] = sources["key"] = scramble(scramble(sources["doc_id"].astype(np.uint64)) + stretch) + lane
@@ -180,7 +189,7 @@ def _route_windows(crowded: np.ndarray, data: np.ndarray, window: int) -> Iterat
         owner, at = ranges(start, start + size + window - 1)
         hashes = _window_hashes(data[at], window)[1][:-1]
         windows = records(REQUEST, len(at), key=hashes, doc_id=ids[owner], start=at, size=1, role=INDEXED | STREAMED)
-        yield np.concatenate(_follow_sources(windows.compress(at < (start + size)[owner]), len(at)))
+        yield np.concatenate(_follow_sources(windows.compress(at < (start + size)[owner]), 8 * len(at)))
 
 
 def _joined(requests: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:

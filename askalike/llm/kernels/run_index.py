@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from askalike.kernels.arrays import ranges, starts
 from askalike.llm.kernels.anchors import INDEXED, STREAMED
-from askalike.llm.kernels.packs import groups
 from askalike.llm.kernels.text import flat_bytes, octets, run_heads, runs_of, text_chunks
 
 _NOBODY = np.iinfo(np.int64).max
@@ -25,25 +25,25 @@ class RunIndex:
     """
 
     def __init__(self, text: np.ndarray, owners: np.ndarray, window: int):
-        self.window, self._rows, self._text = window, len(text) + 1, octets(text)
+        self.window, self._rows, self._text = window, len(text) + 1, _windows(text, window)
         suffixes, row_of, window_class = _sort_suffixes(text, window)
 
-        transform = np.append(text.astype(np.int16), np.int16(_END_SYMBOL))[suffixes - 1]
+        transform = np.append(text.astype(np.int16), np.int16(_END_SYMBOL)).take(suffixes - 1)
         heads = run_heads(transform)
         self._first = np.flatnonzero(heads)
         self._last = np.append(self._first[1:], self._rows) - 1
         self.symbols = transform[self._first]
         self._first_sample, self._last_sample = suffixes[self._first], suffixes[self._last]
-        self._step_left = (row_of[self._first_sample - 1] - self._first).astype(np.int32)
+        self._step_left = (row_of.take(self._first_sample - 1) - self._first).astype(np.int32)
 
         self._head_bits = np.packbits(heads, bitorder="little")
         self._heads_before = starts(_ONES_IN_BYTE[self._head_bits]).astype(np.int32)
-        self._by_symbol = np.argsort(self.symbols, kind="stable").astype(np.int32)
+        self._by_symbol = np.argsort(self.symbols, kind="stable")
         self._symbol_order = (self.symbols * np.int64(self._rows) + self._first)[self._by_symbol]
 
         least = np.full(self._rows, _NOBODY)
         np.minimum.at(least, window_class[:-1], owners)
-        least = least[window_class]
+        least = least.take(window_class)
         self._owner_from = np.flatnonzero(run_heads(least))
         self._owner = least[self._owner_from]
 
@@ -60,7 +60,7 @@ class RunIndex:
         size = np.minimum(offsets[pattern + 1] - begin, _WINDOWS_PER_LANE + self.window - 1)
         begin, size = begin[np.argsort(-size)], np.sort(size)
 
-        lengths, positions, ahead = np.zeros(len(data), np.int32), np.zeros(len(data), np.int32), octets(data)
+        (lengths, positions), ahead = np.zeros((2, len(data)), np.int32), _windows(data, self.window)
         state = np.zeros((3, len(begin)), np.int64)
         state[1] = self._rows - 1
         for step in range(size.max(initial=0) - 1, -1, -1):
@@ -68,7 +68,7 @@ class RunIndex:
             (row, position, length), at = state[:, :lanes], begin[:lanes] + step
             run = self._run_of(row)
             if len(miss := np.flatnonzero(self.symbols[run] != data[at])):
-                self._jump(miss, data[at[miss]], ahead, at[miss] + 1, run, row, position, length)
+                self._jump(miss, data[at[miss]], ahead[at[miss] + 1], run, row, position, length)
             row += self._step_left[run]
             position -= 1
             position[position < 0] += self._rows
@@ -81,7 +81,7 @@ class RunIndex:
         byte = row >> 3
         return self._heads_before[byte] + _ONES_IN_BYTE[self._head_bits[byte] & ((2 << (row & 7)) - 1)] - 1
 
-    def _jump(self, lanes, symbol, ahead, at, run, row, position, length) -> None:
+    def _jump(self, lanes, symbol, ahead, run, row, position, length) -> None:
         """Move ``lanes`` to the nearest end of a run of their symbol, above or below, whichever matches further.
 
         A lane whose symbol is not in the text stays where it is, and its match starts anew.
@@ -90,25 +90,20 @@ class RunIndex:
         matched, length[lanes] = length[lanes], -1
         for side, ends, samples in ((-1, self._last, self._last_sample), (0, self._first, self._first_sample)):
             other = self._by_symbol.take(following + side, mode="clip")
-            common = self._common_prefix(samples[other], ahead, at, matched)
+            common = self._common_prefix(samples[other], ahead, matched)
             better = (self.symbols[other] == symbol) & (common > length[lanes])
             moved, other = lanes[better], other[better]
             run[moved], row[moved], position[moved], length[moved] = other, ends[other], samples[other], common[better]
 
-    def _common_prefix(self, position: np.ndarray, ahead: np.ndarray, at: np.ndarray, most: np.ndarray) -> np.ndarray:
-        common, going = np.zeros(len(at), np.int64), np.flatnonzero(most > 0)
-        most = np.minimum(most, self._rows - 1 - position)
-        while len(going):
-            different = self._text[position[going] + common[going]] ^ ahead[at[going] + common[going]]
-            common[going] += np.where(different, (different.view(np.uint8).reshape(-1, 8) != 0).argmax(axis=1), 8)
-            going = going[(different == 0) & (common[going] < most[going])]
-        return np.minimum(common, most)
+    def _common_prefix(self, position: np.ndarray, ahead: np.ndarray, most: np.ndarray) -> np.ndarray:
+        different = self._text[position] != ahead
+        different[:, -1] = True
+        return np.minimum(np.minimum(different.argmax(axis=1), most), self._rows - 1 - position)
 
 
 def mark_repeats(shard: pa.Table, window: int) -> pa.Table:
     """``row_key, start, end``: the stretches of streamed passages that repeat an earlier indexed one."""
-    role = shard["role"].to_numpy()
-    indexed = shard.filter(role & INDEXED > 0)
+    indexed, streamed = _with_partners(shard)
     text, offsets = flat_bytes(indexed["passage"].combine_chunks())
     owners = np.repeat(indexed["doc_id"].to_numpy(), np.diff(offsets))
     owners[ranges(offsets[1:] - window + 1, offsets[1:])[1]] = _NOBODY
@@ -116,7 +111,7 @@ def mark_repeats(shard: pa.Table, window: int) -> pa.Table:
 
     schema = pa.schema([shard.field("row_key"), ("start", pa.int64()), ("end", pa.int64())])
     found = []
-    for batch in text_chunks(shard.filter(role & STREAMED > 0).to_batches(), _STREAMED_BYTES, "passage"):
+    for batch in text_chunks(streamed.to_batches(), _STREAMED_BYTES, "passage"):
         data, offsets = flat_bytes(batch["passage"])
         lengths, positions = index.matching_statistics(data, offsets)
         later = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets)) > index.earliest_owner(positions)
@@ -127,6 +122,22 @@ def mark_repeats(shard: pa.Table, window: int) -> pa.Table:
     return pa.Table.from_batches(found, schema)
 
 
+def _windows(data: np.ndarray, window: int) -> np.ndarray:
+    """A view of the bytes from every position up to the end, padded with zeros."""
+    return sliding_window_view(np.append(data, np.zeros(window, np.uint8)), window)
+
+
+def _with_partners(shard: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The passages to index and to stream, without those that no later or earlier document meets on their route."""
+    role, ids = shard["role"].to_numpy(), shard["doc_id"].to_numpy()
+    routes, route = np.unique(shard["route"].to_numpy(), return_inverse=True)
+    first, last = np.full(len(routes), _NOBODY), np.full(len(routes), -_NOBODY - 1)
+    np.minimum.at(first, route, ids)
+    np.maximum.at(last, route, ids)
+    indexed, streamed = (role & INDEXED > 0) & (ids < last[route]), (role & STREAMED > 0) & (ids > first[route])
+    return shard.filter(indexed), shard.filter(streamed)
+
+
 def _sort_suffixes(text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The suffix array with the empty suffix first, its inverse, and a number that equal windows share.
 
@@ -136,16 +147,18 @@ def _sort_suffixes(text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
     rows, depth = len(text) + 1, 7
     keys = octets(text).byteswap() | np.uint64(0xFF)
     keys[-depth:] -= np.arange(1, depth + 1, dtype=np.uint64)[-rows:]
-    suffixes, rank, tied = np.arange(rows, dtype=np.int32), np.empty(rows, np.int32), np.arange(rows, dtype=np.int32)
+    suffixes, rank = np.empty(rows, np.int32), np.empty(rows, np.int32)
+    tied = their_rows = np.arange(rows)
     while True:
         order = np.argsort(keys)
-        group, first, size = groups(keys[order])
-        suffixes[tied] = moved = suffixes[tied][order]
-        rank[moved] = tied[first][group]
+        heads, tied = run_heads(keys.take(order)), tied.take(order)
+        own_rank = np.maximum.accumulate(their_rows * heads)
+        suffixes[their_rows], rank[tied] = tied.astype(np.int32), own_rank.astype(np.int32)
         if depth <= window:
             window_class = rank.copy()
-        tied = tied[size[group] > 1]
-        if not len(tied):
+        still = np.flatnonzero(~(heads & np.roll(heads, -1)))
+        if not len(still):
             return suffixes, rank, window_class
+        tied, their_rows = tied.take(still), their_rows.take(still)
         step = min(depth, window - depth) if depth < window else depth
-        keys, depth = rank[suffixes[tied]] * np.int64(rows) + rank[suffixes[tied] + step], depth + step
+        keys, depth = own_rank.take(still) * rows + rank.take(tied + step), depth + step

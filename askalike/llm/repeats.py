@@ -22,8 +22,8 @@ from askalike.runtime.scratch import materialize, measure
 
 WINDOW_BYTES = 50
 BUCKET_BYTES = 6 << 20
-SHARD_BYTES = 2 << 20
-CROWD = 512
+SHARD_BYTES = 1 << 20
+CROWD = 2048
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES, **sizes: int) -> DataFrame:
@@ -69,7 +69,7 @@ def repeated_spans(
         passages, stats = measure(routed, bytes="sum(length(passage))")
     shard = f"pmod(xxhash64(route), {shares(stats['bytes'], shard_bytes)}) AS shard"
     marks = (
-        passages.selectExpr(shard, "role", "row_key", "row_key.doc_id", "start", "passage")
+        passages.selectExpr(shard, "route", "role", "row_key", "row_key.doc_id", "start", "passage")
         .groupBy("shard")
         .applyInArrow(lambda rows: mark_repeats(rows, window), f"row_key {ROW_KEY_TYPE}, start bigint, end bigint")
     )

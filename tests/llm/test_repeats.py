@@ -50,7 +50,7 @@ def test_fifty_bytes_count_and_forty_nine_do_not_nor_do_matches_across_documents
     assert [(row.doc_id, row.kept) for row in found] == [(5, b"\xc3>")]
 
 
-@pytest.mark.parametrize("window, crowd", [(50, 512), (50, 8), (12, 2)])
+@pytest.mark.parametrize("window, crowd", [(50, 2048), (50, 16), (12, 2)])
 def test_overlapping_borrowings_and_crowds_over_many_shards(spark, window, crowd):
     chance = random.Random(4)
     texts, common = [prose(chance, 60)], prose(chance, 15)
