@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="askalike-"))
     return context.getCheckpointDir()
@@ -50,6 +51,7 @@ class _ScratchFolder(Location):
 
 
 _scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, _ScratchFolder] = WeakKeyDictionary()
 
 
 @contextmanager
@@ -80,7 +82,15 @@ def materialize(frame: DataFrame) -> DataFrame:
             made.append(folder)
         else:
             folder.remove_on_exit()
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    stored = spark.read.schema(frame.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove copies that :func:`materialize` returned and that nothing will read again, as after a turn of a loop."""
+    for frame in stored:
+        _folder_of.pop(frame).remove()
 
 
 def measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -93,7 +103,10 @@ def measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, A
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """A reliable checkpoint, for when the exact partitions and their row order must be kept too."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    allow_checkpoints(frame.sparkSession)
     return frame.checkpoint()
+
+
+def allow_checkpoints(spark: SparkSession) -> None:
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
