@@ -19,12 +19,18 @@ __all__ = ["ingest_pair_files", "pair_file_validation", "merge_pair_files", "ref
 
 
 class PairStore:
-    """The stored pair table, which starts as ``question_pairs``, and the quarantine beside it."""
+    """The stored pair table, which starts as ``question_pairs``, and the quarantine beside it.
+
+    Deliveries that were merged earlier may be gone, so a table that started from other pairs is an error.
+    """
 
     def __init__(self, data: Dataset, output: Output):
         self.pairs = output.keyed("merged_pairs", "id", latest_per_id)
         self.quarantine = output.table("merge_quarantine")
-        self.pairs.read_or_build(lambda: data.pairs.withColumn("file_id", F.expr("bigint(NULL)")))
+        source = data.stamp("question_pairs")
+        if self.pairs.exists() and not self.pairs.is_from(source):
+            raise ValueError(f"{self.pairs.path} started from another question_pairs; use a new output folder")
+        self.pairs.read_or_build(lambda: data.pairs.withColumn("file_id", F.expr("bigint(NULL)")), source)
 
     def merge(self, files: DataFrame, batch: int | None = None) -> None:
         """Apply deliveries. Applying them again or in another order changes nothing."""
@@ -54,10 +60,16 @@ def pair_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_pair_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert delivered pairs into the stored pair table; the last record of the latest file wins."""
-    data = Dataset(spark, data_dir)
-    store = PairStore(data, Output(spark, output_dir))
-    store.merge(data.table("pair_files"))
+    """Upsert delivered pairs into the stored pair table; the last record of the latest file wins.
+
+    Files that an earlier run merged are skipped.
+    """
+    data, output = Dataset(spark, data_dir), Output(spark, output_dir)
+    store, merged = PairStore(data, output), output.table("merged_files")
+    files = steps.not_yet_in(merged, data.table("pair_files"), "file_id")
+    if not files.isEmpty():
+        store.merge(files)
+        merged.add(files.select("file_id"))
     return store.pairs.read()
 
 

@@ -29,6 +29,9 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._handle)]
 
+    def size(self) -> int:
+        return self._system.getContentSummary(self._handle).getLength()
+
     def stamp(self) -> str:
         """A text that changes when files are added, removed or rewritten here."""
         content = self._system.getContentSummary(self._handle)
@@ -42,13 +45,17 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = self._handle.suffix(".draft")
-        stream = self._system.create(draft, False)
+    def write_text(self, text: str) -> None:
+        """Give a small file new content."""
+        stream = self._system.create(self._handle, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._handle):
+
+    def create_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = Location(self.spark, f"{self.path}.draft")
+        draft.write_text(text)
+        if not self._system.rename(draft._handle, self._handle):
             raise OSError(f"could not create {self.path}")

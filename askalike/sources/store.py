@@ -1,15 +1,16 @@
 """Where jobs keep their results.
 
 Every write goes to a new numbered folder and counts only once its ``_commit.json`` is there.
-A job that is stopped half-way therefore leaves the earlier result readable, and nothing is ever
-overwritten or deleted. Folders before the latest ``-full`` one are no longer read.
+A job that is stopped half-way therefore leaves the earlier result readable, and no data is ever
+overwritten or deleted. For readers outside this library, the file ``_current`` beside the folders
+names those that hold the present rows, one per line.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from askalike.sources.csv_files import read_csv, write_csv
 MAX_CHANGES = 64
 
 _MARKER = "_commit.json"
+_POINTER = "_current"
 _FOLDER_NAME = re.compile(r"[0-9]{8}-(full|changes)")
 
 
@@ -29,6 +31,10 @@ class Commit(NamedTuple):
     path: str
     notes: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class Versions:
     """The numbered folders of one result."""
@@ -38,22 +44,27 @@ class Versions:
         self._folder = Location(spark, path)
 
     def current(self) -> list[Commit]:
-        """The latest finished full version and the finished changes after it, oldest first."""
-        commits = []
+        """The latest finished full version and the finished changes after it, oldest first.
+
+        A folder whose notes name the one that it ``follows`` has absorbed all that lie between them.
+        """
+        commits, newest = [], None
         for name in reversed(self._names()):
-            marker = self._folder / f"{name}/{_MARKER}"
-            if marker.exists():
+            if (newest is None or name <= newest) and (marker := self._folder / f"{name}/{_MARKER}").exists():
                 commits.append(Commit(f"{self._folder.path}/{name}", json.loads(marker.read_text())))
+                newest = commits[-1].notes.get("follows")
                 if name.endswith("full"):
                     break
         return commits[::-1]
 
-    def add(self, write: Callable[[str], None], notes: dict[str, Any], full: bool = True) -> None:
+    def add(self, write: Callable[[str], None], notes: dict[str, Any], on_top_of: Sequence[Commit] = ()) -> None:
         """Let ``write`` fill the next folder, then publish it together with ``notes``."""
         number = max((int(name.split("-")[0]) for name in self._names()), default=0) + 1
-        target = self._folder / f"{number:08d}-{'full' if full else 'changes'}"
+        names = [*(commit.name for commit in on_top_of), f"{number:08d}-{'changes' if on_top_of else 'full'}"]
+        target = self._folder / names[-1]
         write(target.path)
-        (target / _MARKER).create_text(json.dumps(notes))
+        (target / _MARKER).create_text(json.dumps({**notes, "follows": names[-2] if on_top_of else None}))
+        (self._folder / _POINTER).write_text("".join(f"{name}\n" for name in names))
 
     def _names(self) -> list[str]:
         return sorted(name for name in self._folder.children() if _FOLDER_NAME.fullmatch(name))
@@ -62,8 +73,9 @@ class Versions:
 class Table:
     """A Parquet table with one writer at a time, which can be replaced or added to.
 
-    After ``max_changes`` additions the table is written out in full again, so that a long-running
-    stream does not leave its readers ever more folders.
+    Once there are ``max_changes`` additions, the next one absorbs the small folders before it, so that
+    a long-running stream does not leave its readers ever more folders. A folder is written again only
+    with half as many bytes of newer rows, so each row is copied a logarithmic number of times.
     """
 
     _key: str | None = None
@@ -83,6 +95,11 @@ class Table:
     def exists(self) -> bool:
         return bool(self._versions.current())
 
+    def is_from(self, source: str | None) -> bool:
+        """Whether the table is finished and was built from ``source``."""
+        commits = self._versions.current()
+        return bool(commits) and commits[-1].notes["source"] == source
+
     def folders(self) -> list[str]:
         """The folders that hold the present rows, for readers outside this library."""
         return [commit.path for commit in self._versions.current()]
@@ -102,15 +119,12 @@ class Table:
     def replace(self, rows: DataFrame, source: str | None = None, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back. For ``batch``, see :meth:`add`."""
         if batch is None or not _holds(self._versions.current(), batch):
-            self._commit(rows, full=True, source=source, batch=batch)
+            self._commit(rows, [], source, batch)
         return self.read()
 
     def read_or_build(self, build: Callable[[], DataFrame], source: str | None = None) -> DataFrame:
         """Reuse the table if it was finished from the same ``source``; otherwise build it anew."""
-        commits = self._versions.current()
-        if commits and commits[-1].notes["source"] == source:
-            return self.read()
-        return self.replace(build(), source)
+        return self.read() if self.is_from(source) else self.replace(build(), source)
 
     def add(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows. A stream's ``batch`` that the table already holds is ignored, so replays are safe."""
@@ -118,17 +132,22 @@ class Table:
         if batch is not None and _holds(commits, batch):
             return
         latest = commits[-1].notes if commits else {}
-        rewrite = len(commits) > self._max_changes
-        self._commit(
-            self._apply(self.read(), rows) if rewrite else rows,
-            full=rewrite or not commits,
-            source=latest.get("source"),
-            batch=latest.get("batch") if batch is None else batch,
-        )
-
-    def _commit(self, rows: DataFrame, full: bool, source: str | None, batch: int | None) -> None:
+        kept = len(commits) if len(commits) <= self._max_changes else self._worth_keeping(commits)
+        if kept < len(commits):
+            rows = self._merge(self._scan(commits[kept:]).unionByName(rows)) if kept else self._apply(self.read(), rows)
+        self._commit(rows, commits[:kept], latest.get("source"), latest.get("batch") if batch is None else batch)
+
+    def _worth_keeping(self, commits: list[Commit]) -> int:
+        """How many leading folders stay as they are: all up to the last that far outweighs those after it."""
+        sizes = [Location(self.spark, commit.path).size() for commit in commits]
+        return max((kept for kept in range(1, len(sizes)) if sizes[kept - 1] > 2 * sum(sizes[kept:])), default=0)
+
+    def _commit(self, rows: DataFrame, on_top_of: list[Commit], source: str | None, batch: int | None) -> None:
         notes = {"schema": rows.schema.jsonValue(), "key": self._key, "source": source, "batch": batch}
-        self._versions.add(lambda path: self._write(rows, path), notes, full)
+        self._versions.add(lambda path: self._write(rows, path), notes, on_top_of)
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        return changes
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
@@ -159,6 +178,9 @@ class KeyedTable(Table):
         self._key = key
         self._combine = combine
 
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        return self._combine(changes).select(*changes.columns)
+
     def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         changed_keys = changes.select(self._key)
         rivals = stored.join(changed_keys, self._key, "left_semi").unionByName(changes)

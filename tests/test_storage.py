@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from askalike.runtime.scratch import materialize, scratch_scope, shared_folder
+from askalike.runtime.scratch import materialize, release, scratch_scope, shared_folder
 from askalike.sources.store import CsvTable, KeyedTable, Table
 from tests.support.tables import assert_same_rows
 
@@ -42,6 +42,25 @@ def test_upserts_survive_replays_and_rewrites(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
+def test_small_additions_are_merged_without_rewriting_the_large_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path), max_changes=2)
+    table.replace(spark.range(50_000))
+    for batch in range(7):
+        table.add(spark.range(50_000 + batch, 50_001 + batch, numPartitions=1), batch)
+        assert len(table.folders()) <= 3
+    assert [folder.name for folder in tmp_path.glob("*-full")] == ["00000001-full"]
+    assert_same_rows(table.read().selectExpr("count(1)", "count(DISTINCT id)"), [(50_007, 50_007)])
+    assert [str(tmp_path / name) for name in (tmp_path / "_current").read_text().split()] == table.folders()
+
+
+def test_other_programs_find_the_latest_export_through_a_pointer(spark, tmp_path):
+    for first in (0, 100):
+        CsvTable(spark, str(tmp_path)).replace(spark.range(first, first + 20))
+    files = (tmp_path / (tmp_path / "_current").read_text().strip()).glob("*.csv")
+    found = [int(row["id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert sorted(found) == list(range(100, 120))
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     chance = random.Random(3)
     texts = [None, "", "null", "\\N"]
@@ -64,6 +83,15 @@ def test_intermediate_tables_live_in_the_shared_folder_until_their_scope_ends(sp
     assert not file.exists()
 
 
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    stored = materialize(spark.range(3))
+    file = Path(stored.inputFiles()[0].removeprefix("file://"))
+    release(stored)
+    assert not file.exists()
+    with pytest.raises(KeyError):
+        release(Table(spark, str(tmp_path)).replace(spark.range(3)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
