@@ -26,7 +26,9 @@ def _list(_: argparse.Namespace) -> None:
 
 def _import(command: argparse.Namespace) -> None:
     data = Dataset(build_session(command.master), command.data)
-    print(f"{import_table(data, command.table, command.source).count()} rows in {data.path(command.table)}")
+    if rejected := import_table(data, command.table, command.source):
+        print(f"{rejected} records do not fit and are in {data.path(f'{command.table}_rejected')}")
+    print(f"{data.table(command.table).count()} rows in {data.path(command.table)}")
 
 
 def _run(command: argparse.Namespace) -> None:

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askalike.runtime.scratch import materialize
+from askalike.sources.csv_records import split_fields, split_records
+
 # Field values that mean "no text" in delivered files.
 MISSING_MARKERS = (
     "",
@@ -59,10 +62,22 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return reader.csv(path, multiLine=True, lineSep="\n", nullValue=no_marker, mode="FAILFAST")
 
 
-def read_delivered_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Trusted CSV files of any size, with missing questions as null; a malformed record fails the read.
+def read_delivered_csv(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of CSV files of any size, and the ``file, record_no, record`` of those that do not fit the schema.
 
-    For files that may hold bad records, see :mod:`askalike.sources.deliveries`.
+    Every file must start with a header that names the schema's columns. Empty fields and missing questions are null.
     """
-    rows = spark.read.schema(schema).options(**_DIALECT).csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return rows.withColumns({name: text_or_null(F.col(name)) for name in rows.columns if name.startswith("question")})
+    declared = StructType.fromDDL(schema)
+    records = materialize(split_records(spark, path)).withColumn("fields", split_fields("record"))
+    if odd := records.where((F.col("record_no") == 0) & (F.col("fields") != F.lit(declared.names))).first():
+        raise ValueError(f"{odd.file} should start with the header {','.join(declared.names)}")
+
+    fits, columns = F.size("fields") == len(declared), []
+    for place, field in enumerate(declared):
+        text = F.nullif(F.get("fields", place), F.lit(""))
+        fits &= text.isNull() | text.try_cast(field.dataType).isNotNull()
+        value = text_or_null(text) if field.name.startswith("question") else text.try_cast(field.dataType)
+        columns.append(value.alias(field.name))
+    # Exploding keeps the filter from being pushed down, where it would split each record once per field.
+    judged = records.where("record_no > 0").withColumn("fits", F.explode(F.array(fits)))
+    return judged.where("fits").select(*columns), judged.where("NOT fits").select("file", "record_no", "record")

@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from askalike.sources.csv_files import text_or_null
+from askalike.sources.csv_records import QUOTED, split_fields
 from askalike.sources.dataset import PAIR_COLUMNS, PAIR_SCHEMA
 
 # Why a record is set aside, in the order in which the faults are looked for.
 FAULTS = ("bad_width", "bad_id", "bad_label")
 
-# A quote is special only at the start of a field. Possessive repeats keep the matcher's stack flat.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD_IN_FILE = rf"(?:{_QUOTED})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+_FIELD_IN_FILE = rf"(?:{QUOTED})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _RECORD = rf"(?:\r?\n)*+({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
-_FIELD_IN_RECORD = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
 def parse_records(files: DataFrame) -> DataFrame:
@@ -31,8 +29,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     """
     found = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), "")
     records = files.select("file_id", F.posexplode(found).alias("record_no", "record")).where("record_no > 0")
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_IN_RECORD), 1)
-    split = records.repartition("file_id", "record_no").withColumn("fields", F.transform(fields, _unquoted))
+    split = records.repartition("file_id", "record_no").withColumn("fields", split_fields("record"))
     declared = T.StructType.fromDDL(PAIR_SCHEMA)
     typed = split.withColumns(
         {field.name: _typed(F.get("fields", place), field.dataType) for place, field in enumerate(declared)}
@@ -65,11 +62,6 @@ def validation_report(files: DataFrame) -> DataFrame:
     return files.select("file_id").join(counts, "file_id", "left").fillna(0)
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
-
-
 def _typed(field: Column, kind: T.DataType) -> Column:
     """A text, an id or a label; null if the field is not exactly that."""
     if isinstance(kind, T.StringType):

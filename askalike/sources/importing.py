@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from askalike.runtime.scratch import measure
 from askalike.sources.csv_files import read_delivered_csv
 from askalike.sources.dataset import SCHEMAS, Dataset
 
 _LIST_NAME = "regexp_extract(_metadata.file_name, '^[a-z]+', 0)"
 
 
-def import_table(data: Dataset, name: str, path: str) -> DataFrame:
-    """Store the file or folder ``path`` as a new input table; an existing table is never replaced."""
-    read_source(data.spark, name, path).write.parquet(data.path(name))
-    return data.table(name)
+def import_table(data: Dataset, name: str, path: str) -> int:
+    """Store the file or folder ``path`` as a new input table; an existing table is never replaced.
 
-
-def read_source(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The rows of an input table. Unless it has a format of its own below, it is CSV with a header."""
+    Unless a table has a format of its own below, it is CSV with a header. Records that do not fit are set aside in
+    the table ``<name>_rejected``, and their number is returned.
+    """
     if name in _OWN_FORMATS:
-        return _OWN_FORMATS[name](spark, path)
-    return read_delivered_csv(spark, path, SCHEMAS[name])
+        _OWN_FORMATS[name](data.spark, path).write.parquet(data.path(name))
+        return 0
+    rows, rejected = read_delivered_csv(data.spark, path, SCHEMAS[name])
+    rows.write.parquet(data.path(name))
+    rejected, stats = measure(rejected)
+    if stats["rows"]:
+        rejected.write.parquet(data.path(f"{name}_rejected"))
+    return stats["rows"]
 
 
 def _pair_files(spark: SparkSession, path: str) -> DataFrame:

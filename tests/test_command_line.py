@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from askalike.__main__ import main
@@ -27,6 +29,27 @@ def test_from_a_csv_file_to_a_stored_result(spark, tmp_path):
     assert_same_rows(Output(spark, output).within("results").table("baseline_predictions").read(), [(1, 1.0)])
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_csv_file_with_quoted_line_breaks_is_read_in_blocks(spark, tmp_path, settings, ending):
+    settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
+    chance = random.Random(9)
+    texts = ["".join(chance.choices('a ,"\n\né', k=size)) for size in [1, 3, 9] * 100 + [9000, 2]]
+    records = [(n, 1, 2, text, chance.choice(texts[:99]), 1) for n, text in enumerate(texts)]
+    (tmp_path / "pairs.csv").write_bytes(f'{csv_text(records, ending=ending)}\n-1,1,2,a 5" disk,b,0\nx,1,2,a,b,0\n3,4'.encode())
+    assert spark.read.text(str(tmp_path / "pairs.csv")).rdd.getNumPartitions() > 10
+
+    main(["import", "question_pairs", str(tmp_path / "pairs.csv"), str(tmp_path)])
+    assert_same_rows(Dataset(spark, tmp_path).pairs, [*records, (-1, 1, 2, 'a 5" disk', "b", 0)])
+    rejected = spark.read.parquet(str(tmp_path / "question_pairs_rejected.parquet"))
+    assert_same_rows(rejected.select("record"), [("x,1,2,a,b,0",), ("3,4",)])
+
+
+def test_a_csv_file_with_other_columns_is_refused(spark, tmp_path):
+    (tmp_path / "forms.csv").write_text("lemma,form\ncat,cats\n")
+    with pytest.raises(ValueError, match="header form,lemma"):
+        main(["import", "word_forms", str(tmp_path / "forms.csv"), str(tmp_path)])
+
+
 def test_an_unknown_parameter_is_refused_before_anything_runs():
     with pytest.raises(SystemExit, match="treshold"):
         main(["run", "cosine_join", "nowhere", "--set", "treshold=0.9"])

@@ -2,9 +2,12 @@ import csv
 import random
 from collections import Counter
 
+import pytest
+
 from askalike.plans import deliveries, features
+from askalike.sources.dataset import Dataset
 from askalike.sources.deliveries import good_records, parse_records
-from askalike.sources.importing import read_source
+from askalike.sources.importing import import_table
 from askalike.sources.store import Output
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables, csv_text
@@ -25,7 +28,9 @@ def test_any_text_survives_parsing(spark):
 
 def test_a_stray_quote_spoils_no_other_record(spark, tmp_path):
     (tmp_path / "pairs-17.csv").write_text(csv_text([]) + '1,2,3,a 5" disk,b,1\n2,2,3,c,d,0\n')
-    parsed = good_records(parse_records(read_source(spark, "pair_files", str(tmp_path))))
+    data = Dataset(spark, tmp_path)
+    import_table(data, "pair_files", str(tmp_path / "pairs-17.csv"))
+    parsed = good_records(parse_records(data.table("pair_files")))
     assert_same_rows(parsed.select("file_id", "question1"), [(17, 'a 5" disk'), (17, "c")])
 
 
@@ -46,6 +51,15 @@ def test_merging_again_changes_nothing(spark, awkward_data, tmp_path):
         merged = deliveries.merge_pair_files(spark, awkward_data, tmp_path)
         assert_as_specified(merged, awkward_data, "merge_pair_files")
     assert Output(spark, tmp_path).table("merge_quarantine").read().count() == 18
+    assert len(Output(spark, tmp_path).table("merged_pairs").folders()) == 2
+
+
+def test_merging_into_a_table_of_other_pairs_is_refused(spark, tmp_path):
+    data = write_dataset(tmp_path / "in", question_pairs=[(1, 2, 3, "a", "b", 0)])
+    deliveries.merge_pair_files(spark, data, tmp_path / "out")
+    add_file(data, "question_pairs", [(4, 5, 6, "c", "d", 1)])
+    with pytest.raises(ValueError, match="another question_pairs"):
+        deliveries.merge_pair_files(spark, data, tmp_path / "out")
 
 
 def test_a_refresh_computes_only_new_and_changed_pairs(spark, awkward_data, tmp_path):
