@@ -1,4 +1,7 @@
-"""Stop-word removal from clean text, which is ASCII letters and digits between single spaces."""
+"""Stop-word removal from clean text, which is ASCII letters and digits between single spaces.
+
+The stop words are a fixed collection, or an array column with those that matter for the row.
+"""
 
 from __future__ import annotations
 
@@ -11,19 +14,19 @@ from pyspark.sql import functions as F
 from askalike.functions.strings import fence, let
 
 
-def strip_all(clean: Column | str, stop_words: Collection[str]) -> Column:
+def strip_all(clean: Column | str, stop_words: Collection[str] | Column) -> Column:
     """Lower-case a text and delete every stop word."""
-    return _unfence(F.regexp_replace(fence(F.lower(clean)), f" (?:{_any_of(stop_words)}) ", ""))
+    return _unfence(F.regexp_replace(fence(F.lower(clean)), _pattern(" (?:%s) ", stop_words), ""))
 
 
-def strip_alternating(clean: Column | str, stop_words: Collection[str]) -> Column:
+def strip_alternating(clean: Column | str, stop_words: Collection[str] | Column) -> Column:
     """Lower-case a text and delete stop words in the established way.
 
     The word after a stop word is never examined, and a word examined ``k`` times loses its first
     ``k`` occurrences, whichever were examined: ``is the cat the dog`` gives ``cat the dog``.
     The text is passed once per distinct stop word in it, so the cost is linear in its length.
     """
-    stop_word_and_next = F.lit(f"( (?:{_any_of(stop_words)}) )(?: [^ ]+ )?")
+    stop_word_and_next = _pattern("( (?:%s) )(?: [^ ]+ )?", stop_words)
 
     def delete_examined(text: Column, examined: Column) -> Column:
         def delete(rest: Column, word: Column) -> Column:
@@ -38,6 +41,12 @@ def strip_alternating(clean: Column | str, stop_words: Collection[str]) -> Colum
     return _unfence(let(fence(F.lower(clean)), strip))
 
 
+def _pattern(template: str, words: Collection[str] | Column) -> Column:
+    if isinstance(words, Column):
+        return F.format_string(template, F.concat_ws("|", F.lit("(?!)"), words))
+    return F.lit(template % _any_of(words))
+
+
 def _any_of(words: Collection[str]) -> str:
     """A pattern for any of ``words``, branching on the first letter so that few are tried."""
     clean_words = sorted({word for word in words if word.isalnum()})

@@ -41,8 +41,10 @@ def clean_tokens(clean: Column | str) -> Column:
     return words(F.regexp_replace(pad(clean), f"(?i){_FUSED_HEAD}", "$1 "))
 
 
-def drop_tokens(tokens: Column | str, unwanted: Collection[str] = ("?",)) -> Column:
+def drop_tokens(tokens: Column | str, unwanted: Collection[str] | Column = ("?",)) -> Column:
     """The tokens without the unwanted ones; order and repeats stay."""
+    if isinstance(unwanted, Column):
+        return F.filter(tokens, lambda token: ~F.array_contains(unwanted, token))
     return F.filter(tokens, lambda token: ~token.isin(list(unwanted)))
 
 
@@ -56,7 +58,7 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"[{_ALNUM}]{{2,}}"), 0)
 
 
-def content_words(text: Column | str, stop_words: Collection[str]) -> Column:
+def content_words(text: Column | str, stop_words: Collection[str] | Column) -> Column:
     """Word-cloud words: lower-cased, without a final ``'s``, and neither numbers nor stop words."""
     found = F.regexp_extract_all(F.lower(text), F.lit(f"[{_ALNUM}][{_ALNUM}']+"), 0)
     number_or_possessive = r"(?: [0-9]++(?:'s)?|'s)(?= )"

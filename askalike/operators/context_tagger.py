@@ -65,7 +65,7 @@ class ContextTagger:
         Partition the texts by their id first, and the clues and votes are never shuffled.
         """
         keys = text_keys(texts)
-        votes = self._votes.join(_clues(texts), "tag", "weight", how="left")
+        votes = self._votes.within(keys[0]).join(_clues(texts), "tag", "weight", how="left")
         tallies = votes.groupBy(*keys, "place", "token", "tag").agg(F.expr("coalesce(sum(weight), -1) AS weight"))
         winners = tallies.groupBy(*keys, "place", "token").agg(F.expr("max_by(tag, struct(weight, tag)) AS tag"))
         fallback = F.lit(self._votes.stats["commonest"] or _TAG_WITHOUT_TRAINING)

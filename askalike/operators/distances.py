@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askalike.functions.tokens import at_least_one, words
 from askalike.operators.tfidf import Vocabulary, document_frequencies, idf
+from askalike.sources.resources import StopList
 
 DISTANCES = ("cos_similarity", "euclidean_dis", "braycurtis_dis")
 
@@ -19,10 +20,12 @@ def side_documents(texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return sides.select("id", *keep, F.expr("place + 1 AS side"), words("text").alias("terms"))
 
 
-def side_vocabulary(texts: DataFrame, n_pairs: int, stop_words: Collection[str]) -> DataFrame:
+def side_vocabulary(texts: DataFrame, n_pairs: int, stop_list: StopList) -> DataFrame:
     """``term, df, idf`` for the words of two or more characters that are not stop words."""
-    is_term = (F.length("term") >= 2) & ~F.col("term").isin(list(stop_words))
-    return document_frequencies(side_documents(texts)).where(is_term).withColumn("idf", idf(2 * n_pairs))
+    counted = document_frequencies(side_documents(texts)).where("length(term) >= 2").withColumn("idf", idf(2 * n_pairs))
+    if isinstance(stop_list, DataFrame):
+        return counted.join(stop_list.toDF("term"), "term", "left_anti")
+    return counted.where(~F.col("term").isin(list(stop_list)))
 
 
 def pair_distances(texts: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +41,7 @@ def pair_distances(texts: DataFrame, vocabulary: Vocabulary, keep: Sequence[str]
     )
     # Terms with the same two counts differ only in idf, so a pair comes down to a few kinds of term.
     kinds = (
-        vocabulary.join(counts, "idf", how="left")
+        vocabulary.within("id").join(counts, "idf", how="left")
         .groupBy("id", *keep, "n1", "n2")
         .agg(F.expr("coalesce(sum(idf), 0) AS mass"), F.expr("coalesce(sum(idf * idf), 0) AS squares"))
         .selectExpr("id", *keep, "coalesce(1 + ln(n1), 0) AS a", "coalesce(1 + ln(n2), 0) AS b", "mass", "squares")

@@ -20,7 +20,6 @@ BROADCAST_SETTING = "spark.askalike.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _MIN_ROWS_PER_SALT = 100
-_MAX_COMMON_WORDS = 1_000_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -113,21 +112,44 @@ class WordLookup(Lookup):
     requests in place, and only the rare words, none of them hot, go through a shuffle.
     """
 
+    _text_id: str | None = None
+
+    def within(self, text_id: str) -> Self:
+        """The same table, for rows that are partitioned by ``text_id`` and must stay so.
+
+        Only the keys of rare words then travel. Their values come back as one small map per text.
+        """
+        twin = copy(self)
+        twin._text_id = text_id
+        return twin
+
     def _join_large(
         self, rows: DataFrame, selection: list[str], on: list[str], how: str, demand: DataFrame, total: int
     ) -> DataFrame:
-        """Only so many words can each have that share of all uses, which bounds the window."""
-        frequent = demand.where(f"_uses >= {total / _MAX_COMMON_WORDS}")
-        running_bytes = f"sum({self._row_bytes}) OVER (ORDER BY _uses DESC, {', '.join(self.key)})"
-        common = materialize(
-            frequent.join(self.table.withColumn("_known", F.lit(True)), self.key, "left")
-            .withColumn("_bytes", F.expr(running_bytes))
-            .where(f"_bytes <= {broadcast_limit(rows.sparkSession)}")
-        )
-        answers = common if how == "left" else common.where("_known")
-        answered = rows.join(F.broadcast(answers.selectExpr(*selection)), on)
+        common, table = self._commonest(demand), self.table.selectExpr(*selection).hint("merge")
         rare = rows.join(F.broadcast(common.selectExpr(*selection[: len(on)])), on, "left_anti")
-        return answered.unionByName(rare.join(self.table.selectExpr(*selection).hint("merge"), on, how))
+        if self._text_id is None:
+            answers = common if how == "left" else common.where("_known")
+            return rows.join(F.broadcast(answers.selectExpr(*selection)), on).unionByName(rare.join(table, on, how))
+
+        key, values = F.struct(*on), F.struct(*table.columns[len(on) :])
+        fetched = rare.select(self._text_id, *on).distinct().join(table, on).groupBy(self._text_id)
+        fetched = fetched.agg(F.map_from_entries(F.collect_list(F.struct(key, values))).alias("_rare"))
+        answers = common.where("_known").selectExpr(*selection).select(*on, values.alias("_common"))
+        both = rows.join(fetched.hint("merge"), self._text_id, "left").join(F.broadcast(answers), on, "left")
+        found = both.withColumn("_found", F.explode(F.array(F.coalesce("_common", F.col("_rare")[key]))))
+        return (found if how == "left" else found.where("_found IS NOT NULL")).select(*rows.columns, "_found.*")
+
+    def _commonest(self, demand: DataFrame) -> DataFrame:
+        """The most used keys that fit a broadcast, also those that the table lacks, which are not ``_known``.
+
+        The window runs over the distinct numbers of uses, which are fewer than the root of twice their sum.
+        """
+        asked = demand.where("_uses > 1").join(self.table.withColumn("_known", F.lit(True)), self.key, "left")
+        levels = asked.groupBy("_uses").agg(F.expr(f"sum({self._row_bytes}) AS bytes"))
+        running = levels.selectExpr("_uses", "sum(bytes) OVER (ORDER BY _uses DESC) AS bytes")
+        least = running.where(f"bytes <= {broadcast_limit(demand.sparkSession)}").selectExpr("min(_uses)")
+        return materialize(asked.where(F.col("_uses") >= least.scalar()))
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:

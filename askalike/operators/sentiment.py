@@ -39,7 +39,7 @@ def sentiment_counts(texts: DataFrame, lexicon: WordLookup, corrected: bool = Fa
         for kind in ("pos", "neg")
         for side in "12"
     ]
-    counts = lexicon.join(tokens, "is_pos", "is_neg", how="left").groupBy("id").agg(*tallies)
+    counts = lexicon.within("id").join(tokens, "is_pos", "is_neg", how="left").groupBy("id").agg(*tallies)
     return counts.selectExpr(
         "*", "abs(q1_num_pos - q2_num_pos) AS num_pos_diff", "abs(q1_num_neg - q2_num_neg) AS num_neg_diff"
     )

@@ -42,7 +42,7 @@ def expansions(texts: DataFrame, entries: WordLookup, ignore_case: bool = False)
     tokens = texts.select("id", F.explode(F.array_distinct(at_least_one(clean_tokens("stripped1")))).alias("word"))
     synonyms = "transform(synonyms, word -> lower(word)) AS synonyms" if ignore_case else "synonyms"
     expanded = "sort_array(array_union(collect_list(nullif(word, '')), flatten(collect_list(synonyms)))) AS expanded"
-    return entries.join(tokens, synonyms, how="left").groupBy("id").agg(F.expr(expanded))
+    return entries.within("id").join(tokens, synonyms, how="left").groupBy("id").agg(F.expr(expanded))
 
 
 def synonym_overlap(ignore_case: bool = False) -> Column:

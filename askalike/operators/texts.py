@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from askalike.functions.cleaning import normalize, normalize_corrected
 from askalike.functions.stopwords import strip_all, strip_alternating
+from askalike.functions.tokens import words
+from askalike.operators.lookup import WordLookup
+from askalike.runtime.scratch import materialize
+from askalike.sources.resources import StopList
 
 
 def clean_texts(pairs: DataFrame, corrected: bool = False) -> DataFrame:
@@ -17,8 +22,21 @@ def clean_texts(pairs: DataFrame, corrected: bool = False) -> DataFrame:
     return cleaned.drop("question1", "question2")
 
 
-def stripped_texts(pairs: DataFrame, stop_words: Collection[str], corrected: bool = False) -> DataFrame:
+def stripped_texts(pairs: DataFrame, stop_list: StopList, corrected: bool = False) -> DataFrame:
     """:func:`clean_texts`, plus ``stripped1`` and ``stripped2``: lower case, without stop words."""
-    strip = strip_all if corrected else strip_alternating
-    stripped = {f"stripped{side}": strip(f"clean{side}", stop_words) for side in "12"}
-    return clean_texts(pairs, corrected).withColumns(stripped)
+    strip, clean = strip_all if corrected else strip_alternating, clean_texts(pairs, corrected)
+    rows, stop_words = with_stop_words(clean, words(F.lower(F.concat_ws(" ", "clean1", "clean2"))), stop_list)
+    return rows.select(*clean.columns, *(strip(f"clean{side}", stop_words).alias(f"stripped{side}") for side in "12"))
+
+
+def with_stop_words(rows: DataFrame, found: Column, stop_list: StopList) -> tuple[DataFrame, Collection[str] | Column]:
+    """The rows, and stop words in a form that the text functions take.
+
+    A list that is a table is joined: each ``id`` gets a column with the stop words among the words ``found`` in it.
+    """
+    if not isinstance(stop_list, DataFrame):
+        return rows, stop_list
+    rows = materialize(rows.withColumn("_found", F.array_distinct(found))).repartition("id")
+    hits = WordLookup(stop_list, "word").join(rows.selectExpr("id", "explode(_found) AS word"))
+    own = hits.groupBy("id").agg(F.expr("collect_list(word) AS _stop_words"))
+    return rows.join(own.hint("merge"), "id", "left"), F.expr("coalesce(_stop_words, array())")

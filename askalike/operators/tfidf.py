@@ -40,7 +40,7 @@ class Vocabulary(WordLookup):
     def weights(self, documents: DataFrame, sublinear: bool = False) -> DataFrame:
         """One row per document and known ``term``, with its ``weight``.
 
-        Partition the documents by their id first, and the exploded terms are never shuffled.
+        Partition the documents by their id, the first column, and the exploded terms are never shuffled.
         """
         keys = _keys(documents)
         length = F.sqrt(F.sum(F.expr("raw * raw")).over(Window.partitionBy(*keys)))
@@ -77,7 +77,7 @@ class Vocabulary(WordLookup):
             .where("term IS DISTINCT FROM get(terms, place + 1)")
             .selectExpr(*keys, "term", f"{run_length} AS count")
         )
-        known = self.join(counts, *(name for name in self.table.columns if name != "term"))
+        known = self.within(keys[0]).join(counts, *(name for name in self.table.columns if name != "term"))
         return known.withColumn("raw", F.expr("(1 + ln(count)) * idf" if sublinear else "count * idf"))
 
 

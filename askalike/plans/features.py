@@ -66,8 +66,8 @@ def synonym_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each side's positive and negative words that are not negated, and the gaps between the sides."""
     data = Dataset(spark, data_dir)
-    lexicon = sentiment.polarities(decode_lexicon(data.table("lexicon_lines")))
-    return sentiment.sentiment_counts(steps.prepared_texts(data), lexicon)
+    texts, lexicon = steps.prepared_texts(data), sentiment.polarities(decode_lexicon(data.table("lexicon_lines")))
+    return sentiment.sentiment_counts(texts if lexicon.fits else materialize(texts).repartition("id"), lexicon)
 
 
 def word_movers_distance(spark: SparkSession, data_dir: str) -> DataFrame:

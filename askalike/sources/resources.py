@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Stop lists are settings that become part of a query's expressions, so they must stay small.
-MAX_STOP_WORD_ROWS = 100_000
+# A stop list of up to this many words becomes part of a query's expressions. A longer one stays a table of ``word``.
+INLINE_STOP_WORDS = 5000
+
+StopList = Collection[str] | DataFrame
 
 # A vector of zeros has no direction, so its word counts as unknown.
 USABLE_VECTOR = "exists(vector, x -> x != 0)"
@@ -17,17 +20,24 @@ USABLE_VECTOR = "exists(vector, x -> x != 0)"
 class StopLists(NamedTuple):
     """Words to ignore when stripping text, weighting terms and counting common words."""
 
-    basic: tuple[str, ...] = ()
-    extended: tuple[str, ...] = ()
-    cloud: tuple[str, ...] = ()
+    basic: StopList = ()
+    extended: StopList = ()
+    cloud: StopList = ()
 
 
 def load_stop_lists(stop_words: DataFrame) -> StopLists:
-    """Read the three lists from rows of ``list_name, word``."""
-    rows = stop_words.select("list_name", "word").take(MAX_STOP_WORD_ROWS + 1)
-    if len(rows) > MAX_STOP_WORD_ROWS:
-        raise ValueError(f"the stop lists hold more than {MAX_STOP_WORD_ROWS} rows")
-    return StopLists(*(tuple(sorted({word for owner, word in rows if owner == name})) for name in StopLists._fields))
+    """Read the three lists, of any size, from rows of ``list_name, word``."""
+    rows = stop_words.select("list_name", "word").dropna()
+    leading = rows.take(INLINE_STOP_WORDS + 1)
+
+    def load(name: str) -> StopList:
+        if len(leading) <= INLINE_STOP_WORDS:
+            return tuple(sorted({word for owner, word in leading if owner == name}))
+        table = rows.where(F.col("list_name") == name).select("word").distinct()
+        words = table.take(INLINE_STOP_WORDS + 1)
+        return table if len(words) > INLINE_STOP_WORDS else tuple(sorted(row.word for row in words))
+
+    return StopLists(*map(load, StopLists._fields))
 
 
 def decode_lexicon(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def table(spark):
     return spark.range(2000).selectExpr("id AS key", "concat('v', id) AS value", "if(id = 0, 1000, 1) AS n")
 
 
-@pytest.mark.parametrize("kind", [Lookup, WordLookup])
+@pytest.mark.parametrize("kind", [Lookup, WordLookup, lambda *arguments: WordLookup(*arguments).within("id")])
 @pytest.mark.parametrize("uses", ["n", None])
 def test_joins_are_exact_at_any_size(rows, table, either_size, kind, uses):
     lookup = kind(table, "key", uses)

@@ -2,7 +2,9 @@
 
 import re
 
-from askalike.plans import features, profile, reports, similarity
+import pytest
+
+from askalike.plans import features, profile, reports, similarity, tagging
 
 
 def plan_of(result, capsys):
@@ -26,6 +28,17 @@ def test_the_search_shuffles_its_postings_once_and_joins_no_two_large_tables(spa
     assert not re.search("SortMergeJoin|NestedLoopJoin|CartesianProduct", plan)
 
 
+@pytest.mark.parametrize(
+    "job, text, word",
+    [(features.pair_distances, "id", "term"), (similarity.tfidf_plain, "qid", "term"), (tagging.question_nouns, "qid", "token")],
+)
+def test_with_a_large_vocabulary_only_whole_texts_and_rare_words_move(spark, awkward_data, as_if_large, capsys, job, text, word):
+    """Spark adds three shuffles: of the rare words, of the vocabulary, and of the answers back to their texts."""
+    plan = plan_of(job(spark, awkward_data), capsys)
+    assert sorted(re.findall(r"hashpartitioning\((\w+)#\w+, \d+\), ENSURE_REQUIREMENTS", plan)) == [text, word, word]
+    assert shuffle_keys(plan) == {text, word} and "Union" not in plan and "regexp_extract_all" not in plan
+
+
 def test_counting_questions_reads_no_text(spark, awkward_data, capsys):
     plan = plan_of(profile.question_occurrences(spark, awkward_data), capsys)
     assert "ReadSchema: struct<qid1:bigint,qid2:bigint>" in plan
