@@ -34,6 +34,7 @@ DEFAULT_TILE_ROWS = 2048
 SQUARED_LENGTH = "least(aggregate(weights, 0D, (total, weight) -> total + weight * weight), 1D)"
 
 _MAX_PATH_TERMS = 4
+_PUSHED_TERMS = 200
 
 # Shuffling and unpacking one term of a vector costs about as much as scoring this many pairs.
 _PAIRS_PER_ENTRY = 32
@@ -56,7 +57,8 @@ def matches_within(
     are reported for their left row. A ``min_reach`` above the threshold files vectors under fewer
     terms. That is cheaper, but may miss pairs whose cosine is below it.
     """
-    return _matches(_unfiled(vectors, "true", "true", "0"), threshold, top, min_reach, one_way=True)
+    postings = _extend(_unfiled(vectors, "true", "true", "0"), max(threshold, min_reach or 0), math.sqrt(threshold))
+    return _matches(postings, threshold, top, one_way=True)
 
 
 def matches_between(
@@ -64,20 +66,34 @@ def matches_between(
 ) -> DataFrame:
     """:func:`matches_within` from the rows of one table to those of another with the same integer ``scope``."""
     sides = _unfiled(left, "true", "false", scope).union(_unfiled(right, "false", "true", scope))
-    return _matches(sides, threshold, top, None, one_way=False)
+    return _matches(_extend(sides, threshold, threshold), threshold, top, one_way=False)
 
 
-def _matches(
-    unfiled: DataFrame, threshold: float, top: int | None, min_reach: float | None, one_way: bool
-) -> DataFrame:
+def file_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Postings by ``term_id``, against which :func:`matches_against` can search any number of times."""
+    return _extend(_unfiled(vectors, "false", "true", "0"), threshold, threshold)
+
+
+def matches_against(few: DataFrame, postings: DataFrame, threshold: float, top: int | None = None) -> DataFrame:
+    """:func:`matches_between` for a small left table. Only the postings of its own terms are counted and shuffled.
+
+    A short list of terms is pushed into the scan, which skips most of a table that is sorted by ``term_id``.
+    """
+    asking = materialize(_extend(_unfiled(few, "true", "false", "0"), threshold, threshold))
+    terms = Lookup(asking.select("term_id").distinct(), "term_id")
+    if terms.stats["rows"] <= _PUSHED_TERMS:
+        postings = postings.where(F.col("term_id").isin([row.term_id for row in terms.table.collect()]))
+    return _matches(asking.union(materialize(terms.join(postings).select(*asking.columns))), threshold, top, False)
+
+
+def _matches(postings: DataFrame, threshold: float, top: int | None, one_way: bool) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the cosine threshold must be above 0 and at most 1")
-    tile_rows = int(unfiled.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
+    tile_rows = int(postings.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
     # Of two reaches whose product is the threshold, the larger is at least its root.
     left_reach = math.sqrt(threshold) if one_way else threshold
-    postings = _extend(unfiled, max(threshold, min_reach or 0), left_reach)
     blocked = _split_crowded(postings, threshold, left_reach, tile_rows)
-    members = unfiled.schema["members"].dataType
+    members = postings.schema["members"].dataType
     schema = T.StructType().add("left", members).add("right", members).add("cosine", "double")
     return (
         _tiled(blocked, tile_rows)

@@ -88,10 +88,10 @@ def cosine_join(spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPL
 
 
 def cosine_join_approx(
-    spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPLICATE, sure_from: float = 0.86
+    spark: SparkSession, data_dir: str, threshold: float = NEAR_DUPLICATE, may_miss: float = 0.1
 ) -> DataFrame:
-    """Find most nearly identical questions at a lower cost; none is missed from cosine ``sure_from`` up."""
-    return search.similar_pairs(_corpus(spark, data_dir).shared_vectors(), threshold, min_reach=sure_from)
+    """Find nearly identical questions at a lower cost, missing at most a measured share of the pairs."""
+    return search.similar_pairs(_corpus(spark, data_dir).shared_vectors(), threshold, may_miss)
 
 
 def cosine_top_k(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED) -> DataFrame:
@@ -100,10 +100,10 @@ def cosine_top_k(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, thresh
 
 
 def cosine_top_k_approx(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED, sure_from: float = 0.7
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED, may_miss: float = 0.15
 ) -> DataFrame:
-    """Give every question close neighbours at a lower cost; none is missed from cosine ``sure_from`` up."""
-    found = search.nearest_within(_corpus(spark, data_dir).shared_vectors(), k, threshold, min_reach=sure_from)
+    """Give every question close neighbours at a lower cost, missing at most a measured share of the best."""
+    found = search.nearest_within(_corpus(spark, data_dir).shared_vectors(), k, threshold, may_miss)
     return found.select("qid", "neighbour_qid", "rank", "cosine")
 
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from askalike.operators import blocking
+from askalike.operators import blocking, search
 from askalike.operators.blocking import TILE_SETTING
 from askalike.plans import similarity
 from tests.support import brute_force
@@ -47,20 +47,48 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def test_the_approximate_join_misses_few_pairs_and_invents_none(spark, folder):
-    exact = {(a, b): cosine for a, b, cosine in rows_of(specified(folder, "cosine_join"))}
-    found = rows_of(similarity.cosine_join_approx(spark, folder))
+# Pairs of texts in which rare words take much of one side's length before the first shared word.
+HARD_TO_FILE = {
+    "one word more": lambda n: (f"a{n} b{n} c{n}", f"a{n} b{n} c{n} x{n}"),
+    "two words more": lambda n: (f"a{n} b{n}", f"a{n} b{n} x{n} y{n}"),
+    "just over the threshold": lambda n: (f"a{n} b{n}", f"a{n} b{n} x{n // 2}"),
+}
+
+
+@pytest.fixture(params=["awkward_data", "medium_data", *HARD_TO_FILE])
+def searched(request, tmp_path):
+    if request.param not in HARD_TO_FILE:
+        return request.getfixturevalue(request.param)
+    pairs = [(n, 2 * n, 2 * n + 1, *HARD_TO_FILE[request.param](n), 1) for n in range(600)]
+    return write_dataset(tmp_path, question_pairs=pairs)
+
+
+def test_the_approximate_join_misses_few_pairs_and_invents_none(spark, searched):
+    exact = {(a, b): cosine for a, b, cosine in rows_of(specified(searched, "cosine_join"))}
+    found = rows_of(similarity.cosine_join_approx(spark, searched))
     assert_same_rows(found, {(a, b, exact[a, b]) for a, b, _ in found})
     missed = exact.keys() - {(a, b) for a, b, _ in found}
     assert len(missed) <= 0.1 * len(exact) and all(exact[pair] < 0.95 for pair in missed)
 
 
-def test_approximate_neighbours_are_mostly_the_best(spark, folder):
-    exact = specified(folder, "cosine_top_k").to_pandas()
-    found = similarity.cosine_top_k_approx(spark, folder).toPandas()
+def test_approximate_neighbours_are_mostly_the_best_with_true_cosines_in_order(spark, searched):
+    exact = specified(searched, "cosine_top_k").to_pandas()
+    found = similarity.cosine_top_k_approx(spark, searched).toPandas()
     hits = found.cosine + 1e-9 >= found.qid.map(exact.groupby("qid").cosine.min())
     assert hits.sum() >= 0.85 * len(exact)
     assert not found.duplicated(["qid", "neighbour_qid"]).any() and found["rank"].max() <= 5
+    true = {frozenset(row[:2]): row[2] for row in rows_of(specified(searched, "related_questions"))}
+    assert np.allclose(found.cosine, [true[frozenset(pair)] for pair in zip(found.qid, found.neighbour_qid)])
+    in_order = found.round({"cosine": 9}).sort_values(["cosine", "neighbour_qid"], ascending=[False, True])
+    assert (in_order.groupby("qid").cumcount() + 1 == in_order["rank"]).all()
+
+
+def test_where_matches_are_close_fewer_terms_are_filed_and_always_the_same(spark, tmp_path, monkeypatch):
+    pairs = [(n, 2 * n, 2 * n + 1, f"a{n} b{n}", f"a{n} b{n} a{n} b{n} x{n}", 1) for n in range(600)]
+    data, reaches, measure = write_dataset(tmp_path, question_pairs=pairs), [], search.safe_reach
+    monkeypatch.setattr(search, "safe_reach", lambda *arguments: reaches.append(measure(*arguments)) or reaches[-1])
+    assert [similarity.cosine_join_approx(spark, data).count() for _ in range(2)] == [600, 600]
+    assert reaches == [0.93, 0.93]
 
 
 def test_hashed_cosines_are_close_to_the_exact_ones(spark, folder):
