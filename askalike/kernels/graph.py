@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cache
+from heapq import heappop, heappush
+from math import inf
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 
 from askalike.kernels.arrays import chunked
 
-_EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 2_000_000
 
 
 def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -19,7 +21,7 @@ def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     The leader is the node with the lowest lot (``lot_a``, ``lot_b``), which is yielded with it.
     """
-    for edges in map(pa.Table.from_batches, chunked(batches, len, _EDGES_PER_CHUNK)):
+    for edges in map(pa.Table.from_batches, chunked(batches, len, EDGES_PER_CHUNK)):
         ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
         lots = np.concatenate([edges["lot_a"].to_numpy(), edges["lot_b"].to_numpy()])
         lots, first, place = np.unique(lots, return_index=True, return_inverse=True)
@@ -27,43 +29,83 @@ def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([ends[first], ends[first][leader], lots[leader]], ["node", "leader", "lot"])
 
 
-def shortest_chains(rows: pa.Table) -> pa.Table:
-    """``a, b, hops`` for the rows that are not edges (``is_edge``), over the rows that are."""
-    neighbours, asked = defaultdict(set), []
-    for a, b, is_edge in zip(*(rows[name].to_pylist() for name in ("a", "b", "is_edge"))):
-        if is_edge:
-            neighbours[a].add(b)
-            neighbours[b].add(a)
-        else:
-            asked.append((a, b))
-    onward = {node: {other for other in near if len(neighbours[other]) > 1} for node, near in neighbours.items()}
-    search = cache(lambda a, b: _meet(onward, a, b))
-
-    def hops(a: int, b: int) -> int:
-        """A dead end lies inside no chain, so the search starts from its only neighbour."""
-        if b in neighbours[a]:
-            return 1
-        ends = [min(neighbours[end]) if len(neighbours[end]) == 1 else end for end in (a, b)]
-        return (ends[0] != a) + (ends[1] != b) + search(*sorted(ends))
-
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("hops", pa.int32())])
-    return pa.Table.from_pylist([{"a": a, "b": b, "hops": hops(a, b)} for a, b in asked], schema)
-
-
-def _meet(onward: dict[int, set[int]], a: int, b: int) -> int:
-    """Search from both ends, always advancing the one with fewer edges ahead."""
-    sides = [(len(onward[end]), {end}, {end}) for end in (a, b)]
-    steps = 0
-    while sides[0][1].isdisjoint(sides[1][1]):
-        sides.sort(key=lambda side: side[0])
-        _, front, seen = sides[0]
-        front = set().union(*(onward[node] for node in front)) - seen
-        if not front:
-            raise ValueError(f"no chain links {a} and {b}")
-        seen |= front
-        sides[0] = (sum(len(onward[node]) for node in front), front, seen)
-        steps += 1
-    return steps
+def shortest_chains(edges: pa.Table, ends: pa.Table) -> pa.Table:
+    """``a, b, hops`` over edges ``u, v, hops``, between ends ``a, b, from_a, node, depth``; null if they do not meet.
+
+    Consecutive pairs whose first ends stand at the same places share the search from there.
+    """
+    arcs, starts = defaultdict(dict), defaultdict(lambda: ([], []))
+    for u, v, hops in zip(*(edges[name].to_pylist() for name in ("u", "v", "hops"))):
+        arcs[u][v] = arcs[v][u] = hops
+    for a, b, from_a, node, depth in zip(*(ends[name].to_pylist() for name in ("a", "b", "from_a", "node", "depth"))):
+        starts[a, b][not from_a].append((node, depth))
+    contracted, found, source, forward = _contract(arcs), [], None, None
+    for (a, b), (near, far) in sorted(starts.items()):
+        if sorted(near) != source:
+            source, forward = sorted(near), _Search(arcs, contracted, near)
+        found.append({"a": a, "b": b, "hops": _meet(forward, _Search(arcs, contracted, far))})
+    return pa.Table.from_pylist(found, pa.schema([("a", pa.int64()), ("b", pa.int64()), ("hops", pa.int32())]))
+
+
+def _contract(arcs: dict[int, dict[int, int]]) -> set[int]:
+    """Bypass nodes with at most two neighbours, and return them. Their arcs stay, but none leads to them any more.
+
+    In random order, a node of a path gets only logarithmically many contracted nodes above it.
+    """
+    contracted, waiting = set(), sorted(arcs)
+    while waiting:
+        if len(waiting) > 8:
+            Random(0).shuffle(waiting)
+        candidates, waiting = waiting, []
+        for node in (node for node in candidates if len(arcs[node]) <= 2 and node not in contracted):
+            contracted.add(node)
+            for neighbour in arcs[node]:
+                del arcs[neighbour][node]
+                waiting.append(neighbour)
+            if len(arcs[node]) == 2:
+                u, v = arcs[node]
+                arcs[u][v] = arcs[v][u] = min(sum(arcs[node].values()), arcs[u].get(v, inf))
+    return contracted
+
+
+class _Search:
+    """Dijkstra's search, one node at a time. It begins by climbing out of the contracted nodes."""
+
+    def __init__(self, arcs: dict[int, dict[int, int]], contracted: set[int], start: list[tuple[int, int]]):
+        self._arcs, self._contracted, self._queue, self.depths = arcs, contracted, [], {}
+        self._offer(start, 0)
+        while self._queue and not self._queue[0][0]:
+            self.step()
+
+    def horizon(self) -> float:
+        return self._queue[0][1] if self._queue else inf
+
+    def next_cost(self) -> int:
+        return len(self._arcs[self._queue[0][2]])
+
+    def step(self) -> list[int]:
+        """Follow the arcs of the nearest open node, and return the nodes whose depth that lowers."""
+        _, depth, node = heappop(self._queue)
+        return self._offer(self._arcs[node].items(), depth) if depth == self.depths[node] else []
+
+    def _offer(self, arcs: Iterable[tuple[int, int]], depth: int) -> list[int]:
+        better = {node: depth + hops for node, hops in arcs if depth + hops < self.depths.get(node, inf)}
+        self.depths.update(better)
+        for node, reached in better.items():
+            heappush(self._queue, (node not in self._contracted, reached, node))
+        return list(better)
+
+
+def _meet(forward: _Search, backward: _Search) -> int | None:
+    """Advance whichever search has cost less, so that they meet at a hub instead of fanning out from it."""
+    spent, best, changed = {forward: 0, backward: 0}, inf, backward.depths
+    while True:
+        best = min([best, *(forward.depths.get(node, inf) + backward.depths.get(node, inf) for node in changed)])
+        if forward.horizon() + backward.horizon() + 1 >= best:
+            return best if best < inf else None
+        side = min(spent, key=lambda search: spent[search] + search.next_cost())
+        spent[side] += side.next_cost()
+        changed = side.step()
 
 
 def _lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:

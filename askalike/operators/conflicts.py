@@ -1,4 +1,12 @@
-"""Pairs labelled different although a chain of duplicate labels links their questions."""
+"""Pairs labelled different although a chain of duplicate labels links their questions.
+
+Long chains are mostly questions with one or two neighbours. Such a question can be taken out without changing
+any distance: its two edges become one of their summed length, and a search that stands on it moves on to its
+neighbours (Miller and Reif 1985). That shrinks paths and trees in a logarithmic number of turns.
+
+The graph is a table of ``group_id, u < v, hops``. Each asked pair ``a, b`` has two *ends*, rows of
+``group_id, a, b, from_a, node, depth`` that say how far each has come.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +17,18 @@ from pyspark.sql import functions as F
 
 from askalike.kernels.graph import shortest_chains
 from askalike.operators.catalogue import attach_sides
-from askalike.operators.groups import duplicate_groups, duplicate_links
+from askalike.operators.groups import duplicate_groups, duplicate_links, edges_per_task
 from askalike.operators.lookup import Lookup
-from askalike.runtime.scratch import materialize, measure
-
-# The most edges and conflicts that a group may have to be searched inside one task.
-GROUP_SETTING = "spark.askalike.localGroupRows"
-DEFAULT_GROUP_ROWS = 250_000
+from askalike.runtime.parallel import concurrently
+from askalike.runtime.scratch import materialize, release
 
+_ENDS_PER_TASK = 10_000
+_TOO_FEW_TO_CONTRACT = 4
 _ARCS_PER_SLICE = 10_000
 _ALWAYS_AFFORDABLE_ARCS = 64
 
+_END = ("a", "b", "from_a", "node")
+
 
 def label_conflicts(pairs: DataFrame) -> DataFrame:
     """``id, qid1, qid2, group_id, hops`` for each label-0 pair inside a group of duplicates.
@@ -27,97 +36,141 @@ def label_conflicts(pairs: DataFrame) -> DataFrame:
     ``hops`` is the length of the shortest chain of label-1 pairs between the two questions.
     """
     groups = Lookup(duplicate_groups(pairs).select("qid", "n", "group_id"), "qid", uses="n")
-    denied = attach_sides(pairs.where("is_duplicate = 0").select("id", "qid1", "qid2"), groups, "group_id")
-    conflicts = materialize(
-        denied.where("group_id1 = group_id2").selectExpr(
-            "id", "qid1", "qid2", "group_id1 AS group_id", "least(qid1, qid2) AS a", "greatest(qid1, qid2) AS b"
-        )
+    denied = attach_sides(pairs.where("is_duplicate = 0").select("id", "qid1", "qid2"), groups, "group_id", "n")
+    # The more frequent question is ``a``, the source from which one search can serve many pairs.
+    a_is_left = "(n1, qid1) > (n2, qid2)"
+    conflicts = denied.where("group_id1 = group_id2").selectExpr(
+        "id", "qid1", "qid2", "group_id1 AS group_id", f"if({a_is_left}, qid1, qid2) AS a", "if(a = qid1, qid2, qid1) AS b"
     )
+    conflicts = materialize(conflicts)
     asked = conflicts.where("a != b").select("group_id", "a", "b").distinct()
-    edges = groups.join(duplicate_links(pairs), "group_id", on="a")
-    rows = edges.withColumn("is_edge", F.lit(True)).unionByName(asked.withColumn("is_edge", F.lit(False)))
-    measured = Lookup(_chain_lengths(materialize(rows)), ("a", "b")).join(conflicts, "hops", how="left")
+    ends = asked.selectExpr("*", "stack(2, true, a, false, b) AS (from_a, node)", "0 AS depth")
+    edges = groups.join(duplicate_links(pairs), "group_id", on="a").selectExpr("group_id", "a AS u", "b AS v", "1 AS hops")
+    shortest = reduce(DataFrame.union, _chain_lengths(edges, ends)).groupBy("a", "b").agg(F.expr("min(hops) AS hops"))
+    measured = Lookup(shortest, ("a", "b")).join(conflicts, "hops", how="left")
     return measured.selectExpr("id", "qid1", "qid2", "group_id", "if(a = b, 0, hops) AS hops")
 
 
-def _chain_lengths(rows: DataFrame) -> DataFrame:
-    """``a, b, hops``. Groups of a checked size are searched in one task each, the others by joins."""
-    limit = int(rows.sparkSession.conf.get(GROUP_SETTING, str(DEFAULT_GROUP_ROWS)))
-    sizes = rows.groupBy("group_id").agg(F.expr("count(1) AS n"), F.expr("bool_or(NOT is_edge) AS disputed"))
-    sizes = Lookup(sizes, "group_id", uses="n", large_rows=f"sum(if(disputed AND n > {limit}, n, 0))")
-    rows = sizes.join(rows, "n", "disputed").where("disputed")
-    small, large = rows.where(f"n <= {limit}"), rows.where(f"n > {limit}")
-    lengths = small.groupBy("group_id").applyInArrow(shortest_chains, "a bigint, b bigint, hops int")
-    if not sizes.stats["large_rows"]:
-        return lengths
-    core, stats = measure(_without_loose_ends(materialize(large.drop("n", "disputed"))))
-    if 2 * stats["rows"] <= sizes.stats["large_rows"]:
-        return lengths.union(_chain_lengths(core))
-    return lengths.union(_search_by_joins(core.where("is_edge"), core.where("NOT is_edge")))
+def _chain_lengths(edges: DataFrame, ends: DataFrame) -> list[DataFrame]:
+    """Tables of ``a, b, hops`` among which each pair has its shortest chain.
+
+    Groups are contracted until they fit a task. What stays larger and cannot be contracted is searched by joins.
+    """
+    limit, lengths, stored = edges_per_task(edges.sparkSession), [], _stored(edges, ends)
+    turns_left = 3 * stored[0].count().bit_length()
+    while True:
+        sizes = _group_sizes(*stored, limit)
+        edges, ends = (sizes.join(rows, "fits", "n_ends").where("n_ends > 0") for rows in stored)
+        if not sizes.stats["large"]:
+            return [*lengths, _search_in_tasks(edges, ends)]
+        if sizes.stats["small"]:
+            lengths.append(materialize(_search_in_tasks(edges.where("fits"), ends.where("fits"))))
+
+        edges, ends = (rows.where("NOT fits").drop("fits", "n_ends") for rows in (edges, ends))
+        thin = Lookup(_thin_nodes(edges, seed=turns_left), "node")
+        if thin.stats["rows"] <= _TOO_FEW_TO_CONTRACT or not turns_left:
+            return [*lengths, *_search_by_joins(edges, ends)]
+        spent, stored, turns_left = stored, _stored(*_contracted(edges, ends, thin)), turns_left - 1
+        release(*spent, sizes.table, thin.table)
+        lengths.append(materialize(_meetings(stored[1]).where("hops IS NOT NULL").select("a", "b", "hops")))
+
+
+def _group_sizes(edges: DataFrame, ends: DataFrame, limit: int) -> Lookup:
+    rows = edges.selectExpr("group_id", "true AS is_edge").union(ends.selectExpr("group_id", "false"))
+    sizes = rows.groupBy("group_id").agg(
+        F.expr("count(1) AS n"),
+        F.expr(f"count_if(is_edge) <= {limit} AS fits"),
+        F.expr("count_if(NOT is_edge) AS n_ends"),
+    )
+    return Lookup(sizes, "group_id", "n", small="count_if(fits AND n_ends > 0)", large="count_if(NOT fits AND n_ends > 0)")
+
+
+def _stored(edges: DataFrame, ends: DataFrame) -> list[DataFrame]:
+    return concurrently(edges.sparkSession, lambda: materialize(edges), lambda: materialize(ends))
+
 
+def _search_in_tasks(edges: DataFrame, ends: DataFrame) -> DataFrame:
+    """A group with many conflicts is copied to several tasks, which share them out."""
+    shares = f"ceil(n_ends / {_ENDS_PER_TASK})"
+    copies = edges.selectExpr("group_id", "u", "v", "hops", f"explode(sequence(0, {shares} - 1)) AS share")
+    dealt = ends.selectExpr("group_id", *_END, "depth", f"pmod(xxhash64(a, b), {shares}) AS share")
+    together = copies.groupBy("group_id", "share").cogroup(dealt.groupBy("group_id", "share"))
+    return together.applyInArrow(shortest_chains, "a bigint, b bigint, hops int")
 
-def _without_loose_ends(rows: DataFrame) -> DataFrame:
-    """Drop the edges to questions that no other row mentions; a group around a hub is mostly those."""
-    mentions = Lookup(rows.selectExpr("explode(array(a, b)) AS node").groupBy("node").count(), "node", uses="count")
-    counted = mentions.join(mentions.join(rows, "count AS n_a", on="a"), "count AS n_b", on="b")
-    return counted.where("n_a > 1 AND n_b > 1").select(*rows.columns)
 
+def _arcs(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("group_id", "stack(2, u, v, v, u) AS (node, next)", "hops")
 
-def _search_by_joins(edges: DataFrame, asked: DataFrame) -> DataFrame:
-    """Breadth-first search from both ends of all asked pairs at once.
 
-    An end waits while it has far more edges ahead than the other, so the searches meet at a hub
-    instead of fanning out from it. Each end keeps only its last two layers, which is all that an
-    undirected search can return to.
+def _thin_nodes(edges: DataFrame, seed: int) -> DataFrame:
+    """The nodes with at most two ``arcs``. One ``leaves`` if it draws a lower lot than its neighbours."""
+    both = "array_distinct(array(min(struct(next, hops)), max(struct(next, hops)))) AS arcs"
+    nodes = _arcs(edges).groupBy("group_id", "node").agg(F.expr(both), F.expr("count(1) AS degree"))
+    leaves = f"forall(arcs, arc -> xxhash64({seed}, node) < xxhash64({seed}, arc.next)) AS leaves"
+    return nodes.where("degree <= 2").selectExpr("group_id", "node", "arcs", leaves)
+
+
+def _contracted(edges: DataFrame, ends: DataFrame, thin: Lookup) -> tuple[DataFrame, DataFrame]:
+    for side in "uv":
+        edges = thin.join(edges, "leaves", on=side, how="left").where("leaves IS NOT TRUE").drop("leaves")
+    shortcuts = thin.table.where("leaves AND size(arcs) = 2").selectExpr(
+        "group_id", "arcs[0].next AS u", "arcs[1].next AS v", "arcs[0].hops + arcs[1].hops AS hops"
+    )
+    steps = "inline(if(leaves, arcs, array(named_struct('next', node, 'hops', 0))))"
+    moved = thin.join(ends, "arcs", "leaves", how="left").selectExpr("*", steps).withColumn("node", F.col("next"))
+    return (
+        shortcuts.unionByName(edges).groupBy("group_id", "u", "v").agg(F.expr("min(hops) AS hops")),
+        moved.groupBy("group_id", *_END).agg(F.expr("min(depth + hops) AS depth")),
+    )
+
+
+def _meetings(ends: DataFrame, *more: str) -> DataFrame:
+    """Per pair and node: ``hops`` if both ends have reached it, and ``more`` aggregates."""
+    return ends.groupBy("a", "b", "node").agg(*map(F.expr, ["if(count(1) = 2, int(sum(depth)), NULL) AS hops", *more]))
+
+
+def _search_by_joins(edges: DataFrame, ends: DataFrame) -> list[DataFrame]:
+    """Search from both ends of all pairs at once. A node is ``open`` until its arcs are followed at its best depth.
+
+    An end waits while it has far more arcs ahead than the other, so the searches meet at a hub instead of fanning
+    out from it.
     """
-    arcs, fan_out = _onward_arcs(edges)
-    reached = asked.selectExpr("a", "b", "stack(2, true, a, false, b) AS (from_a, node)", "0 AS depth", "0 AS age")
-    lengths = []
+    arcs, fan_out = _sliced_arcs(edges)
+    reached, lengths, spent = ends.selectExpr(*_END, "depth", "true AS open"), [], []
     while True:
         reached = materialize(fan_out.join(reached, "n_arcs", how="left").fillna(0, "n_arcs"))
-        progress = Lookup(_progress(reached), ("a", "b"), uses="n", unfinished="count_if(hops IS NULL)")
-        lengths.append(progress.table.where("hops IS NOT NULL").select("a", "b", "hops"))
+        release(*spent)
+        progress = Lookup(_progress(reached), ("a", "b"), uses="n", unfinished="count_if(NOT finished)")
+        lengths.append(progress.table.where("finished").select("a", "b", "hops"))
         if not progress.stats["unfinished"]:
-            return reduce(DataFrame.union, lengths)
+            return lengths
         own, other = "if(from_a, ahead_a, ahead_b)", "if(from_a, ahead_b, ahead_a)"
-        searching = progress.join(reached, "hops", "ahead_a", "ahead_b").where("hops IS NULL")
+        searching = progress.join(reached, "finished", "ahead_a", "ahead_b").where("NOT finished")
         searching = searching.withColumn("moves", F.expr(f"{own} <= greatest(2 * {other}, {_ALWAYS_AFFORDABLE_ARCS})"))
-        front = searching.where("moves AND age = 0 AND n_arcs > 0")
+        front = searching.where("moves AND open AND n_arcs > 0")
         front = front.withColumn("slice", F.expr(f"explode(sequence(0, (n_arcs - 1) DIV {_ARCS_PER_SLICE}))"))
-        stepped = front.join(arcs, ["node", "slice"]).selectExpr("a", "b", "from_a", "next", "depth + 1", "0")
-        reached = (
-            searching.selectExpr("a", "b", "from_a", "node", "depth", "age + int(moves) AS age")
-            .union(stepped)
-            .groupBy("a", "b", "from_a", "node")
-            .agg(F.expr("min(depth) AS depth"), F.expr("max(age) AS age"))
-            .where("age < 2")
-        )
+        stepped = front.join(arcs, ["node", "slice"]).selectExpr("a", "b", "from_a", "next", "depth + hops", "true")
+        known = searching.selectExpr(*_END, "depth", "open AND NOT moves AS open").union(stepped).groupBy(*_END)
+        spent, reached = [reached], known.agg(F.expr("min(struct(depth, open)) AS best")).select(*_END, "best.*")
 
 
 def _progress(reached: DataFrame) -> DataFrame:
-    """Per search: ``hops`` if its ends have met, and the number of arcs ahead of each end."""
-    per_node = reached.groupBy("a", "b", "node").agg(
-        F.expr("if(count(1) = 2, int(sum(depth)), NULL) AS hops"),
-        F.expr("sum(if(age = 0 AND from_a, n_arcs, 0)) AS ahead_a"),
-        F.expr("sum(if(age = 0 AND NOT from_a, n_arcs, 0)) AS ahead_b"),
-    )
-    return per_node.groupBy("a", "b").agg(
+    """Per search: the best ``hops`` so far, the arcs ahead of each end, and whether nothing open can do better."""
+    sides = {"a": "open AND from_a", "b": "open AND NOT from_a"}
+    ahead = [f"sum(if({mine}, n_arcs, 0)) AS ahead_{side}" for side, mine in sides.items()]
+    nearest = [f"min(if({mine}, depth, NULL)) AS nearest_{side}" for side, mine in sides.items()]
+    return _meetings(reached, *ahead, *nearest).groupBy("a", "b").agg(
         F.expr("min(hops) AS hops"),
         F.expr("sum(ahead_a) AS ahead_a"),
         F.expr("sum(ahead_b) AS ahead_b"),
         F.expr("count(1) AS n"),
+        F.expr("(min(nearest_a) + min(nearest_b) + 1 < coalesce(min(hops), double('inf'))) IS NOT TRUE AS finished"),
     )
 
 
-def _onward_arcs(edges: DataFrame) -> tuple[DataFrame, Lookup]:
-    """``node, slice, next`` in both directions, and each node's ``n_arcs``.
-
-    No arc leads into a dead end, which lies inside no chain. A hub's arcs are cut into slices.
-    """
-    both_ways = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, next)"))
-    degrees = Lookup(both_ways.groupBy("node").count(), "node", uses="count")
-    arcs = degrees.join(degrees.join(both_ways, "count AS degree"), "count AS next_degree", on="next")
-    arcs = materialize(arcs.where("next_degree > 1 OR degree = 1").select("node", "next"))
-    fan_out = Lookup(arcs.groupBy("node").agg(F.expr("count(1) AS n_arcs")), "node", uses="n_arcs")
+def _sliced_arcs(edges: DataFrame) -> tuple[DataFrame, Lookup]:
+    """``node, slice, next, hops`` in both directions, and each node's ``n_arcs``. A hub's arcs fill several slices."""
+    fan_out = Lookup(_arcs(edges).groupBy("node").agg(F.expr("count(1) AS n_arcs")), "node", uses="n_arcs")
     slices = f"pmod(xxhash64(next), ceil(n_arcs / {_ARCS_PER_SLICE})) AS slice"
-    return materialize(fan_out.join(arcs, "n_arcs").selectExpr("node", slices, "next")), fan_out.for_other_rows()
+    sliced = fan_out.join(_arcs(edges), "n_arcs").selectExpr("node", slices, "next", "hops")
+    return materialize(sliced), fan_out.for_other_rows()

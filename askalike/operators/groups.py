@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askalike.kernels.graph import local_leaders
+from askalike.kernels.graph import EDGES_PER_CHUNK, local_leaders
 from askalike.operators.catalogue import occurrences
 from askalike.operators.lookup import Lookup
-from askalike.runtime.scratch import materialize, measure
+from askalike.runtime.scratch import materialize, measure, release
 
 # How many edges of a graph one task takes on at once.
-GRAPH_SETTING = "spark.askalike.localGroupRows"
-DEFAULT_GRAPH_ROWS = 250_000
+GROUP_SETTING = "spark.askalike.localGroupRows"
+DEFAULT_GROUP_ROWS = 250_000
+
+
+def edges_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(GROUP_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
 def duplicate_links(pairs: DataFrame) -> DataFrame:
@@ -38,22 +42,25 @@ def component_leaders(links: DataFrame) -> DataFrame:
     In each turn the nodes draw lots, and each joins the lowest lot that it can reach over the edges
     of any one task. The nodes that joined the same lot merge. Even on a chain that removes a fixed
     share of them, so the turns grow with the logarithm of the graph (Boegeholz et al. 2020).
-    The hash of a 64-bit id is one-to-one, so no two nodes draw the same lot.
+    The hash of a 64-bit id is one-to-one, so no two nodes draw the same lot. The last turn is the one
+    in which a single task sees all the edges that are left.
     """
     turns: list[Lookup] = []
-    task_rows = int(links.sparkSession.conf.get(GRAPH_SETTING, str(DEFAULT_GRAPH_ROWS)))
+    task_rows = max(1, edges_per_task(links.sparkSession))
     edges, left = measure(links)
     while True:
-        gathered = edges.coalesce(1 + left["rows"] // max(1, task_rows))
+        gathered = edges.coalesce(1 + left["rows"] // task_rows)
         drawn = gathered.selectExpr("a", "b", *(f"xxhash64({len(turns)}, {end}) AS lot_{end}" for end in "ab"))
         offers = drawn.mapInArrow(local_leaders, "node bigint, leader bigint, lot bigint")
         chosen = Lookup(offers.groupBy("node").agg(F.expr("min_by(leader, lot) AS leader")), "node")
         turns.append(chosen)
+        spent = edges
+        if left["rows"] < min(task_rows, EDGES_PER_CHUNK):
+            break
         for end in "ab":
             edges = chosen.join(edges, f"leader AS leader_{end}", on=end)
         edges, left = measure(_edges(edges, "leader_a", "leader_b"))
-        if not left["rows"]:
-            break
+        release(spent)
     final = turns.pop()
     while turns:
         followed = final.join(turns.pop().table, "leader AS final", on="leader", how="left")

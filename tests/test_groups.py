@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from askalike.kernels.graph import shortest_chains
 from askalike.operators import groups
-from askalike.operators.conflicts import GROUP_SETTING
+from askalike.operators.groups import GROUP_SETTING
 from askalike.plans.groups import transitive_label_conflicts
 from tests.support.tables import assert_as_specified, assert_same_rows, write_dataset
 
@@ -19,14 +22,37 @@ def test_a_long_chain_spread_over_many_tasks_becomes_one_group(spark, settings):
     assert_same_rows(groups.duplicate_groups(chain).drop("n"), expected)
 
 
-@pytest.mark.parametrize("leaves", [0, 20_000], ids=["alone", "beside a hub"])
-def test_hops_have_no_limit(spark, tmp_path, settings, leaves):
-    settings({GROUP_SETTING: "6000"})
+@pytest.mark.parametrize("leaves, group_rows", [(0, "0"), (20_000, "6000")], ids=["by joins alone", "beside a hub"])
+def test_hops_have_no_limit(spark, tmp_path, settings, leaves, group_rows):
+    settings({GROUP_SETTING: group_rows})
     links = [(0, 5000, 0), *((qid, qid + 1, 1) for qid in range(5000)), *((7, 9000 + n, 1) for n in range(leaves))]
     data = write_dataset(tmp_path, question_pairs=as_pairs(links))
     assert_same_rows(transitive_label_conflicts(spark, data), [(0, 0, 5000, 0, 5000)])
 
 
+def test_the_many_conflicts_of_a_long_chain_are_shared_out(spark, tmp_path):
+    chance = random.Random(7)
+    denied = [(chance.randrange(200_000), chance.randrange(200_000), 0) for _ in range(20_000)]
+    data = write_dataset(tmp_path, question_pairs=as_pairs(denied + [(qid, qid + 1, 1) for qid in range(200_000)]))
+    expected = [(number, a, b, 0, abs(a - b)) for number, (a, b, _) in enumerate(denied)]
+    assert_same_rows(transitive_label_conflicts(spark, data), expected)
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_a_task_finds_all_distances_of_a_weighted_graph(seed):
+    chance, distance = random.Random(seed), np.full((30, 30), np.inf)
+    edges = {tuple(sorted(chance.sample(range(30), 2))): chance.randint(1, 1 + seed % 5) for _ in range(20 + 2 * seed)}
+    for (u, v), hops in edges.items():
+        distance[u, v] = distance[v, u] = hops
+    for via in range(30):
+        distance = np.minimum(distance, distance[:, [via]] + distance[via])
+    asked = [(a, b) for a in range(30) for b in range(a)]
+    ends = [dict(a=a, b=b, from_a=node == a, node=node, depth=0) for a, b in asked for node in (a, b)]
+    edges = [dict(u=u, v=v, hops=hops) for (u, v), hops in edges.items()]
+    expected = [(a, b, int(distance[a, b]) if distance[a, b] < np.inf else None) for a, b in asked]
+    assert_same_rows(shortest_chains(pa.Table.from_pylist(edges), pa.Table.from_pylist(ends)), expected)
+
+
 @pytest.mark.parametrize("group_rows", ["1000", "0"], ids=["within tasks", "by joins"])
 def test_shortest_chains_through_hubs_cycles_and_dead_ends(spark, tmp_path, settings, group_rows):
     settings({GROUP_SETTING: group_rows})
