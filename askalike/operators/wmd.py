@@ -28,7 +28,8 @@ _NO_RARE_VECTORS = "CAST(array() AS array<struct<word: string, vector: array<flo
 class WordSpace:
     """Pretrained ``word, vector`` rows, applied to texts with ``id, stripped1, stripped2``.
 
-    The texts are read more than once if the vectors exceed the broadcast limit, so pass stored ones.
+    The texts are read more than once if the vectors exceed the broadcast limit, so pass stored ones. The first texts
+    then decide which vectors are broadcast, and later ones, such as the batches of a stream, reuse that broadcast.
     """
 
     def __init__(self, word_vectors: DataFrame):
@@ -37,6 +38,7 @@ class WordSpace:
         self._width = sample[0] if sample else 1
         self._capacity = broadcast_limit(word_vectors.sparkSession) // (4 * self._width)
         self._whole = self._broadcast(self._vectors) if self._vectors.count() <= self._capacity else None
+        self._common: Broadcast | None = None
 
     def with_distance(self, texts: DataFrame) -> DataFrame:
         """Add ``wmd``, the exact optimum; it is infinite if a side has no word with a vector."""
@@ -74,14 +76,18 @@ class WordSpace:
         counts = materialize(needs.groupBy("word").count())
         needed = self._vectors.join(counts, "word", "left_semi")
         used, stats = measure(counts.join(needed, "word", "left"), vectors="count(vector)")
-        known = used.where("vector IS NOT NULL")
-        if stats["vectors"] <= self._capacity:
-            return self._broadcast(known), None
-        too_rare = self._highest_count_left_out(known)
-        table = used.selectExpr("word", "count", f"if(count <= {too_rare}, vector, NULL) AS vector")
+        if self._common is None:
+            known = used.where("vector IS NOT NULL")
+            too_rare = self._highest_count_left_out(known) if stats["vectors"] > self._capacity else 0
+            self._common = self._broadcast(known.where(f"count > {too_rare}"))
+            if not too_rare:
+                return self._common, None
+        sent = texts.sparkSession.createDataFrame(pa.table({"word": self._common.value[0]})).selectExpr("*", "1 AS sent")
+        table = used.join(F.broadcast(sent), "word", "left")
+        table = table.selectExpr("word", "count", "if(sent IS NULL, vector, NULL) AS vector")
         found = WordLookup(table, "word", uses="count").join(needs, "vector", how="left")
         rare = found.groupBy("id").agg(F.expr("collect_list(if(vector IS NULL, NULL, struct(word, vector))) AS _rare"))
-        return self._broadcast(known.where(f"count > {too_rare}")), rare
+        return self._common, rare
 
     def _highest_count_left_out(self, known: DataFrame) -> int:
         """Works on the distinct counts, of which there are at most the root of twice their sum."""

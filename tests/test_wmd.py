@@ -46,6 +46,16 @@ def test_distances_are_exact_however_many_vectors_are_broadcast(spark, awkward_d
     assert_same_rows(features.word_movers_distance(spark, awkward_data), expected, 1e-7)
 
 
+def test_later_texts_reuse_the_first_broadcast(spark, settings, monkeypatch):
+    settings({BROADCAST_SETTING: "16"})
+    vectors = [("cat", [3.0, 0.0]), ("dog", [0.0, 2.0]), ("kitten", [4.0, 3.0])]
+    space = WordSpace(spark.createDataFrame(vectors, "word string, vector array<float>"))
+    for other, expected in (("dog", math.sqrt(2)), ("kitten", math.sqrt(0.4))):
+        texts = spark.createDataFrame([(0, "cat", other)], ["id", "stripped1", "stripped2"])
+        assert space.with_distance(texts).first().wmd == pytest.approx(expected)
+        monkeypatch.setattr(space, "_broadcast", None)
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "small_data"])
 def test_the_estimate_and_the_lower_bound_keep_their_promises(spark, request, data):
     folder = request.getfixturevalue(data)
