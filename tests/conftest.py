@@ -52,13 +52,20 @@ def either_size(request, settings):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def stored_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of stored tables")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_data(stored_tables):
+    return str(stored_tables / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(stored_tables):
+    return str(stored_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")
