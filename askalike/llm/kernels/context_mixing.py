@@ -1,8 +1,8 @@
 """Logistic context mixing (Mahoney 2005): predicting a text bit by bit from several hashed contexts.
 
-The coded text is every token followed by a space, where the last token is an end mark. A context reaches back to
-the start of the current word, or of the previous one when a new word begins. Equal words therefore cost the same,
-and each distinct *event*, a context with the byte that follows it, is worked out once per chunk of texts.
+The coded text is every token followed by a space, where the last token is an end mark. Within a word, contexts
+reach back to its start. The first byte of a word is predicted from the last three of the word before; those four
+bytes are a *link*. Equal words and equal links therefore cost the same, and each is worked out only once.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from askalike.kernels.arrays import ranges, starts, to_lists, to_matrix
+from askalike.kernels.arrays import chunked, ranges, starts, to_lists, to_matrix
 from askalike.llm.kernels.text import flat_bytes, is_space, octets, scramble, text_chunks, to_binary, words
 
 # The predictors see this many bytes; one more sees the whole word.
 ORDERS = (1, 2, 3, 5)
 PREDICTORS = len(ORDERS) + 1
 
-_CHUNK_BYTES = 3 << 20
-_EVENTS_PER_STEP = 4096
+_CHUNK_BYTES = 6 << 20
+_WORDS_PER_CHUNK = 20_000
+_EVENTS_PER_STEP = 2048
 _EVENTS_PER_UPDATE = 256
 _COUNTS_PER_ROW = 1 << 15
 _PRIOR_COUNT = 0.2
@@ -66,69 +67,76 @@ def tokenise(texts: pa.Array) -> Tokens:
     return Tokens(encoded.dictionary, encoded.indices.to_numpy(), spans.first + np.arange(len(spans.first)))
 
 
-class Events:
-    """The distinct events of some tokens. Each token accounts for its bytes after the first, and the next initial."""
-
-    def __init__(self, tokens: Tokens):
-        letters, offsets = flat_bytes(tokens.vocabulary)
-        following = np.roll(tokens.numbers, -1)
-        following[tokens.first[1:] - 1] = tokens.numbers[tokens.first[:-1]]
-        links = pa.array(tokens.numbers * np.int64(256) + letters[offsets[:-1]][following]).dictionary_encode()
-        self._link_of_token, (self._word_of_link, initial) = links.indices.to_numpy(), divmod(links.dictionary.to_numpy(), 256)
-
-        data, self._offsets = np.insert(letters, offsets[1:], 0x20), offsets
-        spelled = offsets + np.arange(len(offsets))
-        word, depth = ranges(np.zeros_like(spelled[1:]), np.diff(spelled))
-        prefix = np.cumsum(scramble((256 * depth + data + 1).view(np.uint64)))
-        prefix -= np.append(np.uint64(0), prefix)[spelled[:-1]][word]
-        inner = np.delete(np.arange(len(data)), spelled[1:] - 1)
-        state, symbol = np.append(inner, spelled[1:][self._word_of_link] - 1), np.append(data[inner + 1], initial)
-
-        distinct = pa.array(prefix[state] + symbol.view(np.uint64)).dictionary_encode()
-        self._event_of = distinct.indices.to_numpy()
-        example = np.empty(len(distinct.dictionary), np.int64)
-        example[self._event_of] = np.arange(len(state))
-        state, self.symbols = state[example], symbol[example]
-        self._prefix, self._depth = prefix[state], depth[state]
-        self._recent = octets(np.append(np.zeros(7, np.uint8), data))[state]
-        self.stages = _STAGE_AT_DEPTH.take(self._depth, mode="clip") * (example < len(inner))
+def links_of(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct links, and which of them follows each token. That of an end mark opens its own text."""
+    letters, offsets = flat_bytes(tokens.vocabulary)
+    last = [letters.take(offsets[1:] - back, mode="clip") * (np.diff(offsets) >= back) for back in (1, 2, 3)]
+    ending = np.array([1 << 24, 1 << 16, 1 << 8]) @ last
+    following = np.roll(tokens.numbers, -1)
+    following[tokens.first[1:] - 1] = tokens.numbers[tokens.first[:-1]]
+    links = pa.array(ending.take(tokens.numbers) + letters[offsets[:-1]].take(following)).dictionary_encode()
+    return links.dictionary.to_numpy(), links.indices.to_numpy()
+
+
+class Events(NamedTuple):
+    """Bytes to predict, each with the ``recent`` bytes before it, how many of those count, and a hash of them all."""
+
+    symbols: np.ndarray
+    recent: np.ndarray
+    seen: np.ndarray
+    prefix: np.ndarray
+    stages: np.ndarray
+
+    @classmethod
+    def of_links(cls, links: np.ndarray) -> Events:
+        recent = (0x20 << 56 | links >> 8 << 32).view(np.uint64)
+        return cls(links & 0xFF, recent, np.full(len(links), 4), recent, np.zeros_like(links))
+
+    @classmethod
+    def of_words(cls, vocabulary: pa.Array) -> tuple[Events, np.ndarray, np.ndarray]:
+        """The distinct events within some words, and the word and the event that follows each of their bytes."""
+        letters, offsets = flat_bytes(vocabulary)
+        word, depth = ranges(np.zeros_like(offsets[1:]), np.diff(offsets))
+        symbols = np.roll(letters, -1).astype(np.int64)
+        symbols[offsets[1:] - 1] = 0x20
+        prefix = np.cumsum(scramble((256 * depth + letters + 1).view(np.uint64)))
+        prefix -= np.append(np.uint64(0), prefix)[offsets[:-1]][word]
+
+        distinct = pa.array(prefix + symbols.view(np.uint64)).dictionary_encode()
+        event, at = distinct.indices.to_numpy().astype(np.int64), np.empty(len(distinct.dictionary), np.int64)
+        at[event] = np.arange(len(letters))
+        recent = octets(np.append(np.zeros(7, np.uint8), letters))[at]
+        stages = _STAGE_AT_DEPTH.take(depth[at], mode="clip")
+        return cls(symbols[at], recent, depth[at] + 1, prefix[at], stages), word, event
 
     def slots(self, chosen: slice | np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
         """For each predictor, the slots of the eight bits of the ``chosen`` events."""
-        seen, stage = self._depth[chosen] + 1, self.stages[chosen].view(np.uint64) << np.uint64(60)
-        recent = (self._recent[chosen] >> (64 - 8 * np.minimum(order, seen)).view(np.uint64) for order in ORDERS)
+        seen, stage = self.seen[chosen], self.stages[chosen].view(np.uint64) << np.uint64(60)
+        recent = (self.recent[chosen] >> (64 - 8 * np.minimum(order, seen)).view(np.uint64) for order in ORDERS)
         contexts = [context + stage if order < 3 else context for order, context in zip(ORDERS, recent)]
         bits_so_far = _BITS_SO_FAR.take(self.symbols[chosen], axis=0)
-        for context in (*contexts, self._prefix[chosen]):
+        for context in (*contexts, self.prefix[chosen]):
             yield (scramble(context) % np.uint64(n_slots - 256)).view(np.int64)[:, None] + bits_so_far
 
-    def occurrences(self) -> np.ndarray:
-        per_link = np.bincount(self._link_of_token)
-        per_byte = np.repeat(np.bincount(self._word_of_link, per_link), np.diff(self._offsets))
-        return np.bincount(self._event_of, np.append(per_byte, per_link)).astype(np.int64)
-
-    def per_token(self, costs: np.ndarray) -> np.ndarray:
-        """From the cost of each event to that of each token."""
-        per_byte, per_link = np.split(costs[self._event_of], self._offsets[-1:])
-        return (np.add.reduceat(per_byte, self._offsets[:-1])[self._word_of_link] + per_link)[self._link_of_token]
-
     def steps(self) -> list[slice]:
         return [slice(at, at + _EVENTS_PER_STEP) for at in range(0, len(self.symbols), _EVENTS_PER_STEP)]
 
 
-def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``token, n`` for each chunk of ``text``."""
-    for batch in text_chunks(batches, 2 * _CHUNK_BYTES):
+def count_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``token, link, n`` for each chunk of ``text``, where one of the first two is null."""
+    for batch in text_chunks(batches, _CHUNK_BYTES):
         tokens = tokenise(batch["text"])
-        yield pa.record_batch({"token": tokens.vocabulary, "n": np.bincount(tokens.numbers)})
+        links, link_of_token = links_of(tokens)
+        no_links, no_tokens = pa.nulls(len(tokens.vocabulary), pa.int64()), pa.nulls(len(links), pa.binary())
+        yield pa.record_batch({"token": tokens.vocabulary, "link": no_links, "n": np.bincount(tokens.numbers)})
+        yield pa.record_batch({"token": no_tokens, "link": links, "n": np.bincount(link_of_token)})
 
 
 def count_bits(batches: Iterable[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
-    """``part, counts``: how often each slot saw a 0 and a 1 in ``text``, as numbered parts of one flat table."""
+    """``part, counts``: the 0s and 1s that ``token, link, n`` show each slot, as numbered parts of one flat table."""
     counts = np.zeros((PREDICTORS, 2 * n_slots), np.int64)
-    for batch in text_chunks(batches, _CHUNK_BYTES):
-        events = Events(tokenise(batch["text"]))
-        occurrences = events.occurrences()
+    for units in map(pa.concat_batches, chunked(batches, len, _WORDS_PER_CHUNK)):
+        events, occurrences = _counted_events(units)
         for step in events.steps():
             bits, times = _BITS.take(events.symbols[step], axis=0), np.repeat(occurrences[step], 8)
             for table, slots in zip(counts, events.slots(step, n_slots)):
@@ -159,8 +167,8 @@ def fit_mixer(counts: np.ndarray, texts: pa.Array, rate: float = 0.03) -> Mixer:
     mixer = Mixer(_logit(counts), _confidence(counts[-1]), weights, refinement)
     if not len(texts):
         return mixer
-    events = Events(tokenise(texts))
-    stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(events.symbols)), events.occurrences()))
+    events, occurrences = _counted_events(pa.concat_batches(count_units([pa.record_batch({"text": texts})])))
+    stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(events.symbols)), occurrences))
     weight_travel, refinement_travel = np.ones_like(weights), np.ones_like(refinement)
 
     def descend(values: np.ndarray, travel: np.ndarray, places: np.ndarray, slopes: np.ndarray) -> None:
@@ -181,39 +189,57 @@ def fit_mixer(counts: np.ndarray, texts: pa.Array, rate: float = 0.03) -> Mixer:
     return mixer
 
 
+def word_bits(tokens: pa.Array, mixer: Mixer) -> pa.Array:
+    """The bits that each token takes after its first byte, with the space that closes it."""
+    events, word, event = Events.of_words(tokens)
+    return pa.array(np.bincount(word, _costs(mixer, events)[event], len(tokens)), pa.float64())
+
+
 def score_batches(
     batches: Iterable[pa.RecordBatch], mixer: Mixer, common: pa.Table, smoothing: float
 ) -> Iterator[pa.RecordBatch]:
-    """``doc_id, text`` to ``doc_id, n_tokens, n_bytes, bits, common_score, rare``.
+    """``doc_id, text`` to ``doc_id, n_tokens, n_bytes, bits, log_counts, rare``.
 
-    ``common_score`` adds ``log10(n + smoothing)`` for the tokens in ``common``, and ``rare`` lists the others.
+    ``common`` has ``token, n, bits``. The result adds up the bits of all links and of those tokens, and their
+    ``log10(n + smoothing)``. The other tokens are listed as ``rare``.
     """
-    log_counts = np.append(np.log10(common["n"].to_numpy() + smoothing), 0)
+    log_counts, bits = np.append(np.log10(common["n"].to_numpy() + smoothing), 0), np.append(common["bits"], 0)
     for batch in text_chunks(batches, _CHUNK_BYTES):
         vocabulary, numbers, first = tokens = tokenise(batch["text"])
-        events = Events(tokens)
-        bits = events.per_token(np.concatenate([_cost(mixer, events, step) for step in events.steps()]))
-        place = pc.index_in(vocabulary, common["token"]).fill_null(-1).to_numpy()[numbers]
+        links, link_of_token = links_of(tokens)
+        link_bits = _costs(mixer, Events.of_links(links)).take(link_of_token)
+        place = pc.index_in(vocabulary, common["token"]).fill_null(-1).to_numpy().take(numbers)
         rare = np.flatnonzero(place < 0)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(first),
-                "n_bytes": np.add.reduceat(1 + np.diff(flat_bytes(vocabulary)[1])[numbers], first[:-1]),
-                "bits": np.add.reduceat(bits, first[:-1]),
-                "common_score": np.add.reduceat(log_counts[place], first[:-1]),
+                "n_bytes": np.add.reduceat(1 + np.diff(flat_bytes(vocabulary)[1]).take(numbers), first[:-1]),
+                "bits": np.add.reduceat(link_bits + bits.take(place), first[:-1]),
+                "log_counts": np.add.reduceat(log_counts.take(place), first[:-1]),
                 "rare": pa.ListArray.from_arrays(np.searchsorted(rare, first), vocabulary.take(numbers[rare])),
             }
         )
 
 
-def _cost(mixer: Mixer, events: Events, chosen: slice) -> np.ndarray:
+def _counted_events(units: pa.RecordBatch) -> tuple[Events, np.ndarray]:
+    """The events of ``token, link, n`` and how often each occurs."""
+    tokens, links = (units.filter(units[kind].is_valid()) for kind in ("token", "link"))
+    within, word, event = Events.of_words(tokens["token"])
+    events = Events(*map(np.append, within, Events.of_links(links["link"].to_numpy())))
+    return events, np.append(np.bincount(event, tokens["n"].to_numpy()[word]), links["n"]).astype(np.int64)
+
+
+def _costs(mixer: Mixer, events: Events) -> np.ndarray:
     """The bits that each event takes."""
-    slots = list(events.slots(chosen, mixer.logits.shape[1]))
-    opinions = [table.take(slot) for table, slot in zip(mixer.logits, slots)]
-    logit = _mix(mixer, events, chosen, opinions, mixer.confidence.take(slots[-1]))[0]
-    against = np.where(_BITS.take(events.symbols[chosen], axis=0), -logit, logit)
-    return np.log2((1 + np.exp(np.minimum(against, 60))).prod(axis=1, dtype=np.float64))
+    costs = np.empty(len(events.symbols))
+    for step in events.steps():
+        slots = list(events.slots(step, mixer.logits.shape[1]))
+        opinions = [table.take(slot) for table, slot in zip(mixer.logits, slots)]
+        logit = _mix(mixer, events, step, opinions, mixer.confidence.take(slots[-1]))[0]
+        against = np.where(_BITS.take(events.symbols[step], axis=0), -logit, logit)
+        costs[step] = np.log2((1 + np.exp(np.minimum(against, 60))).prod(axis=1, dtype=np.float64))
+    return costs
 
 
 def _mix(mixer: Mixer, events: Events, chosen: slice | np.ndarray, opinions, confidence: np.ndarray) -> tuple:

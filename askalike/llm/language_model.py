@@ -1,11 +1,11 @@
 """Scoring texts with a context-mixing language model, beside plain word frequencies as a baseline.
 
-The predictors' counts cover all training texts: tasks count into tables of a fixed size, and Spark adds those up.
+Spark counts the words and links of all training texts, and from those the predictors' tables of a fixed size.
 The mixer on top of them has a few thousand numbers, learnt online from a bounded sample. The finished model is
 broadcast and no longer changes, so a text's score does not depend on what else is scored.
 
 The word counts grow with the corpus and stay a table. Its commonest rows are broadcast and answer nearly every
-token in place; only the rare tokens are joined.
+token in place; only the rare tokens are joined, and priced there in sorted order.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from askalike.llm.kernels.context_mixing import (
     Mixer,
     add_counts,
     count_bits,
-    count_words,
+    count_units,
     fit_mixer,
     score_batches,
+    word_bits,
 )
 from askalike.runtime.scratch import materialize, measure
 
@@ -58,16 +59,18 @@ def fit_language_model(
     """
     corpus, n_slots = texts(documents).select("text"), 1 << table_bits
     with dropping_shuffles(documents.sparkSession):
-        per_chunk = corpus.mapInArrow(count_words, "token binary, n bigint")
-        word_counts, stats = measure(per_chunk.groupBy("token").agg(F.expr("sum(n) AS n")), total="sum(n)")
+        per_chunk = corpus.mapInArrow(count_units, "token binary, link bigint, n bigint").groupBy("token", "link")
+        totals = {"total": "sum(if(token IS NULL, 0, n))", "words": "count(token)"}
+        units, stats = measure(per_chunk.agg(F.expr("sum(n) AS n")).sortWithinPartitions("token"), **totals)
 
     schema = "part bigint, counts array<float>"
-    parts = corpus.mapInArrow(lambda batches: count_bits(batches, n_slots), schema).repartition("part")
+    parts = units.mapInArrow(lambda batches: count_bits(batches, n_slots), schema).repartition("part")
     counts = np.zeros((PREDICTORS, n_slots, 2), np.float32)
     for part, row in zip(*parts.mapInArrow(add_counts, schema).toArrow().columns):
         counts.reshape(-1, len(row))[part.as_py()] = row.values
     sample = pa.array(excerpts(documents, mixer_excerpts, EXCERPT_CHARS), pa.string())
-    return LanguageModel(fit_mixer(counts, sample), word_counts, stats["total"] or 0, stats["rows"])
+    word_counts = units.where("token IS NOT NULL").drop("link")
+    return LanguageModel(fit_mixer(counts, sample), word_counts, stats["total"] or 0, stats["words"])
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -80,15 +83,24 @@ def score_texts(documents: DataFrame, model: LanguageModel, common_words: int =
     A null or empty text is just the end mark, and texts of any length are scored whole. Repeated rows and rows without
     an id are scored like any other. Other columns are ignored, and an empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((tuple(model.mixer), _commonest(model, common_words)))
+    context = documents.sparkSession.sparkContext
+    mixer = context.broadcast(tuple(model.mixer))
+
+    @F.arrow_udf("double")
+    def bits(tokens: pa.Array) -> pa.Array:
+        return word_bits(tokens, Mixer(*mixer.value))
+
+    common = context.broadcast(_commonest(model, common_words).withColumn("bits", bits("token")).toArrow())
     scored = texts(documents).mapInArrow(
-        lambda batches: score_batches(batches, Mixer(*shared.value[0]), shared.value[1], SMOOTHING),
-        "doc_id bigint, n_tokens bigint, n_bytes bigint, bits double, common_score double, rare array<binary>",
+        lambda batches: score_batches(batches, Mixer(*mixer.value), common.value, SMOOTHING),
+        "doc_id bigint, n_tokens bigint, n_bytes bigint, bits double, log_counts double, rare array<binary>",
     )
-    scored = materialize(scored.selectExpr("*", "monotonically_increasing_id() AS row"))
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = scored.selectExpr("row", "explode(rare) AS token").join(model.word_counts, "token", "left")
-    rare = rare.groupBy("row").agg(
-        F.expr("count_if(n IS NULL) AS n_unknown"), F.expr(f"sum(log10(coalesce(n, 0) + {SMOOTHING}D)) AS rare_score")
+    rare = rare.withColumn("bits", bits("token")).groupBy("row").agg(
+        F.expr("count_if(n IS NULL) AS n_unknown"),
+        F.expr(f"sum(log10(coalesce(n, 0) + {SMOOTHING}D)) AS rare_log_counts"),
+        F.expr("sum(bits) AS rare_bits"),
     )
     log_total = log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
     return scored.join(rare, "row", "left").selectExpr(
@@ -96,15 +108,15 @@ def score_texts(documents: DataFrame, model: LanguageModel, common_words: int =
         "n_tokens",
         "n_tokens - coalesce(n_unknown, 0) AS n_known",
         f"{model.n_tokens}L AS train_tokens",
-        f"common_score + coalesce(rare_score, 0) - n_tokens * {log_total!r}D AS base_score",
-        "-bits * log10(2) AS score",
-        "bits / n_bytes AS bits_per_byte",
+        f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {log_total!r}D AS base_score",
+        "-(bits + coalesce(rare_bits, 0)) * log10(2) AS score",
+        "(bits + coalesce(rare_bits, 0)) / n_bytes AS bits_per_byte",
     )
 
 
-def _commonest(model: LanguageModel, most: int) -> pa.Table:
+def _commonest(model: LanguageModel, most: int) -> DataFrame:
     """At most ``most`` short tokens with their counts. There are fewer distinct counts than the root of 2N."""
     short = model.word_counts.where(f"length(token) <= {_LONGEST_COMMON_WORD}")
     at_least = short.groupBy("n").count().selectExpr("n", "sum(count) OVER (ORDER BY n DESC) AS words")
     least = at_least.where(f"words <= {most}").agg(F.min("n")).first()[0]
-    return short.where(F.col("n") >= least).toArrow().combine_chunks()
+    return short.where(F.col("n") >= least)
