@@ -1,6 +1,6 @@
 """Jobs that train, judge and apply the duplicate classifier.
 
-``rounds`` and ``learning_rate`` set the boosting schedule; see ``operators.classifier.Boosting``.
+Further keyword arguments, such as ``rounds`` and ``learning_rate``, are settings of ``operators.classifier.Boosting``.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import product
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,21 +41,22 @@ __all__ = [
     "classify_candidate_pairs",
 ]
 
-ROUNDS, RATE = Boosting.rounds, Boosting.learning_rate
+# The grid runs all its rounds, and needs this many for the small rate to get anywhere.
+GRID_ROUNDS = 100
 
 VERDICT = ("is_complete", "probability", "prediction")
 
 
 def duplicate_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = ROUNDS, learning_rate: float = RATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **boosting: Any
 ) -> DataFrame:
     """Train on 80% of the stored feature table, building it if absent, and predict the other pairs."""
     features = steps.stored_features(Dataset(spark, data_dir), Output(spark, output_dir))
-    return _hold_out(features, Boosting(rounds, learning_rate))[0]
+    return _hold_out(features, Boosting(**boosting))[0]
 
 
 def duplicate_classifier_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = ROUNDS, learning_rate: float = RATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **boosting: Any
 ) -> DataFrame:
     """Go from raw pairs to hold-out quality, storing the features, the predictions and the metrics.
 
@@ -63,7 +65,7 @@ def duplicate_classifier_job(
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     data.check(*steps.FEATURE_INPUTS)
     features = steps.stored_features(data, output)
-    predicted, training = _hold_out(features, Boosting(rounds, learning_rate))
+    predicted, training = _hold_out(features, Boosting(**boosting))
     written = output.table("test_predictions").replace(predicted)
     constant = written.withColumn("share", F.lit(training.duplicate_share).cast("double")).where("share IS NOT NULL")
     report = metrics.classification_metrics(written).selectExpr(
@@ -79,9 +81,7 @@ def duplicate_classifier_job(
     return output.table("test_metrics").replace(report.withColumn("baseline_log_loss", baseline))
 
 
-def classifier_train_only_fit(
-    spark: SparkSession, data_dir: str, rounds: int = ROUNDS, learning_rate: float = RATE
-) -> DataFrame:
+def classifier_train_only_fit(spark: SparkSession, data_dir: str, **boosting: Any) -> DataFrame:
     """Predict the trailing pairs from corrected features whose weights and scaling never saw them."""
     data = Dataset(spark, data_dir)
     texts, language, split = concurrently(
@@ -95,7 +95,7 @@ def classifier_train_only_fit(
     features = materialize(features.fillna(1.0, "braycurtis_dis"))
     scaler = Scaler.fit(features.where(split.in_train), wmd_cap=None)
     scaled = scaler.transform(features.withColumn("cosine", F.col("cos_similarity")))
-    classifier = TrainingSet(scaled.where(split.in_train)).fit(Boosting(rounds, learning_rate))
+    classifier = TrainingSet(scaled.where(split.in_train)).fit(Boosting(**boosting))
     return classifier.predict(scaled.where(~split.in_train)).selectExpr(
         "id", "is_duplicate", "cosine AS cos_similarity", "probability", "prediction"
     )
@@ -107,13 +107,13 @@ def classifier_grid_search(
     depths: Sequence[int] = (3, 5),
     learning_rates: Sequence[float] = (0.01, 0.1),
     folds: int = 3,
-    rounds: int = ROUNDS,
+    rounds: int = GRID_ROUNDS,
 ) -> DataFrame:
     """Choose tree depth and learning rate by cross-validation; all fits run side by side."""
     folded = splits.with_folds(steps.scaled_features(Dataset(spark, data_dir)), folds)
     trainings = concurrently(spark, *(partial(TrainingSet, folded.where(f"fold != {fold}")) for fold in range(folds)))
     grid = {
-        Boosting(rounds, rate, depth): (f"{depth} AS max_depth", f"{rate}D AS learning_rate")
+        Boosting(rounds, rate, depth, validation_share=0): (f"{depth} AS max_depth", f"{rate}D AS learning_rate")
         for depth, rate in product(depths, learning_rates)
     }
 
@@ -133,9 +133,7 @@ def classifier_grid_search(
     return with_all_lines(means, list(grid.values())).fillna(0, "n_pairs").selectExpr("*", best)
 
 
-def feature_ablation(
-    spark: SparkSession, data_dir: str, rounds: int = ROUNDS, learning_rate: float = RATE
-) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, **boosting: Any) -> DataFrame:
     """Measure what each family of features adds, by training once without it; all fits run side by side."""
     split = splits.shuffled(steps.scaled_features(Dataset(spark, data_dir)))
     training = TrainingSet(split.train)
@@ -145,7 +143,7 @@ def feature_ablation(
         variants[f"'{family}' AS left_out", f"{len(kept)} AS n_features"] = kept
 
     def trial(line: tuple[str, str]) -> DataFrame:
-        classifier = training.fit(Boosting(rounds, learning_rate, features=variants[line]))
+        classifier = training.fit(Boosting(**boosting, features=variants[line]))
         return classifier.predict(split.test).selectExpr(*line, "is_duplicate", "probability")
 
     trials = concurrently(spark, *(partial(trial, line) for line in variants))
@@ -161,42 +159,44 @@ def feature_ablation(
 
 
 def score_incoming_pairs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = ROUNDS, learning_rate: float = RATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **boosting: Any
 ) -> DataFrame:
     """Train on all labelled pairs, save the model, and write a CSV submission with the reloaded copy."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     features, texts = concurrently(spark, lambda: steps.fit_features(data), lambda: steps.incoming_texts(data))
-    DuplicateModel.train(features, Boosting(rounds, learning_rate)).save(spark, output.path("model"))
+    DuplicateModel.train(features, Boosting(**boosting)).save(spark, output.path("model"))
     scored = DuplicateModel.load(spark, output.path("model")).score(texts, features.language)
     scores = materialize(scored.selectExpr("id AS test_id", *VERDICT))
     output.csv("submission").replace(scores.selectExpr("test_id", "probability AS is_duplicate"))
     return scores
 
 
-def classify_candidate_pairs(
-    spark: SparkSession, data_dir: str, rounds: int = ROUNDS, learning_rate: float = RATE
-) -> DataFrame:
+def classify_candidate_pairs(spark: SparkSession, data_dir: str, **boosting: Any) -> DataFrame:
     """Discover unlabelled duplicates by passing the cosine search's new pairs to the classifier.
 
     Copies of a question give many candidates with the same two texts, which are scored only once.
+    Candidates carry digests of their texts, and only the distinct pairs of digests fetch the texts.
     """
     data = Dataset(spark, data_dir)
 
     def find_candidates() -> tuple[DataFrame, DataFrame]:
         found = cosine_join(spark, data_dir).join(labelled_links(data.pairs), ["qid_a", "qid_b"], "left_anti")
-        known = Lookup(questions(data.pairs).select("qid", "text"), "qid")
-        pairs = attach_sides(materialize(found.toDF("qid1", "qid2", "cosine")), known, "text")
-        distinct = pairs.groupBy("text1", "text2").count().withColumn("id", F.monotonically_increasing_id())
-        distinct = distinct.selectExpr("*", "text1 AS question1", "text2 AS question2")
-        return pairs, materialize(stripped_texts(distinct, data.stop_lists.basic))
+        known = Lookup(questions(data.pairs).selectExpr("qid", "text", "unhex(md5(text)) AS digest"), "qid")
+        digests = Lookup(known.table.drop("text"), "qid")
+        pairs = materialize(attach_sides(materialize(found.toDF("qid1", "qid2", "cosine")), digests, "digest"))
+        examples = (F.min(qid).alias(qid) for qid in ("qid1", "qid2"))
+        distinct = pairs.groupBy("digest1", "digest2").agg(F.expr("count(1) AS count"), *examples)
+        texts = attach_sides(materialize(distinct.withColumn("id", F.monotonically_increasing_id())), known, "text")
+        texts = texts.withColumnsRenamed({"text1": "question1", "text2": "question2"})
+        return pairs, materialize(stripped_texts(texts, data.stop_lists.basic))
 
     def train() -> tuple[DuplicateModel, Language]:
         features = steps.fit_features(data)
-        return DuplicateModel.train(features, Boosting(rounds, learning_rate)), features.language
+        return DuplicateModel.train(features, Boosting(**boosting)), features.language
 
     (candidates, texts), (model, language) = concurrently(spark, find_candidates, train)
-    verdicts = model.score(texts, language).select("text1", "text2", "count", *VERDICT)
-    scored = Lookup(verdicts, ("text1", "text2"), uses="count").join(candidates, *VERDICT)
+    verdicts = model.score(texts, language).select("digest1", "digest2", "count", *VERDICT)
+    scored = Lookup(verdicts, ("digest1", "digest2"), uses="count").join(candidates, *VERDICT)
     return scored.selectExpr("qid1 AS qid_a", "qid2 AS qid_b", "cosine", *VERDICT)
 
 

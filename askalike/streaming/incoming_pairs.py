@@ -57,7 +57,13 @@ def stream_hourly_similarity(
 
 
 def stream_score_pairs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, **pace: Any
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    rounds: int = Boosting.rounds,
+    learning_rate: float = Boosting.learning_rate,
+    **pace: Any,
 ) -> DataFrame:
     """Score each unlabelled pair once, as it arrives, with a saved duplicate model.
 
@@ -71,7 +77,7 @@ def stream_score_pairs(
             chosen = DuplicateModel.load(spark, model_dir)
         else:
             features = steps.fit_features(data)
-            chosen, language = DuplicateModel.train(features, Boosting()), features.language
+            chosen, language = DuplicateModel.train(features, Boosting(rounds, learning_rate)), features.language
         chosen.save(spark, own_copy)
     model, language = DuplicateModel.load(spark, own_copy), language or steps.load_language(data)
     scores = output.table("scores").starting_empty(_SCORES)

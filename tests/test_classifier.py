@@ -3,13 +3,14 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from askalike.operators import metrics
 from askalike.operators.classifier import Boosting, TrainingSet
 from askalike.operators.features import FAMILIES, FEATURES
 from askalike.operators.scaling import Scaler
 from askalike.plans import classifier
-from askalike.plans.features import incoming_pair_features
+from askalike.plans.features import features_scaled, incoming_pair_features
 from askalike.runtime.parallel import concurrently
 from askalike.sources.store import Output
 from tests.support import brute_force
@@ -18,20 +19,25 @@ from tests.support.tables import assert_same_rows, rows_of, specified, write_dat
 
 
 @pytest.fixture(scope="module")
-def trained(spark, small_data, medium_data):
+def trained(spark, medium_data):
     """The results of the jobs that only need to run once, computed side by side."""
     runs = {
         classifier.classifier_train_only_fit: {"data_dir": medium_data},
         classifier.score_incoming_pairs: {"data_dir": medium_data},
         classifier.classify_candidate_pairs: {"data_dir": medium_data},
         incoming_pair_features: {"data_dir": medium_data},
-        classifier.classifier_grid_search: {"data_dir": small_data, "rounds": 2},
-        classifier.feature_ablation: {"data_dir": small_data, "rounds": 2},
+        classifier.classifier_grid_search: {"data_dir": medium_data, "rounds": 5},
+        classifier.feature_ablation: {"data_dir": medium_data},
+        features_scaled: {"data_dir": medium_data},
     }
     results = concurrently(spark, *(partial(job, spark, **arguments) for job, arguments in runs.items()))
     return {job.__name__: result.toPandas() for job, result in zip(runs, results)}
 
 
+def constant_loss(labels):
+    return brute_force.metrics(labels, np.full(len(labels), labels.mean()))[2]
+
+
 def random_features(spark, size, **fixed):
     values = {name: f"pmod(xxhash64(id, '{name}'), 1000) / 1000" for name in FEATURES} | fixed
     rows = spark.range(size).selectExpr("id", *(f"{value} AS {name}" for name, value in values.items()))
@@ -64,6 +70,21 @@ def test_the_model_does_not_depend_on_how_rows_are_stored(spark):
     assert_same_rows(first.predict(rows), second.predict(rows), 0)
 
 
+def test_validation_rows_decide_how_many_trees_are_grown(spark):
+    noisy = "int(cos_similarity + lev_dist + pmod(xxhash64(id, 1), 1000) / 1000 > 1.5)"
+    training = TrainingSet(random_features(spark, 12_000).withColumn("is_duplicate", F.expr(noisy)))
+    assert 10 < training.fit(Boosting(learning_rate=0.2)).trees.getNumTrees < Boosting.rounds
+
+
+def test_tree_settings_reach_the_learner(spark):
+    rows = random_features(spark, 400)
+    training = TrainingSet(rows)
+    for limit in ({"min_leaf_rows": 300}, {"min_gain": 5.0}):
+        assert training.fit(Boosting(rounds=1, **limit)).trees.totalNumNodes == 1
+    biased = training.fit(Boosting(rounds=1, min_gain=5.0, positive_weight=50))
+    assert biased.predict(rows).first().probability > 0.8
+
+
 def test_the_job_beats_the_baseline_and_agrees_with_what_it_wrote(spark, medium_data, tmp_path):
     report, output = classifier.duplicate_classifier_job(spark, medium_data, tmp_path).first(), Output(spark, tmp_path)
     features = output.table("pair_features").read().toPandas()
@@ -112,12 +133,12 @@ def test_no_test_pair_affects_another_row(spark, awkward_data, tmp_path):
     assert_same_rows(after[:-1], before[:-1])
 
 
-def test_grid_search_marks_the_lowest_loss(trained, small_data):
+def test_grid_search_marks_the_lowest_loss(trained):
     grid = trained["classifier_grid_search"]
     assert sorted(zip(grid.max_depth, grid.learning_rate)) == [(3, 0.01), (3, 0.1), (5, 0.01), (5, 0.1)]
-    assert (grid.n_pairs == len(brute_force.scaled_features(small_data))).all()
+    assert (grid.n_pairs == len(trained["features_scaled"])).all() and grid.n_pairs.min() >= 1000
     assert grid[grid.is_best].mean_log_loss.tolist() == [grid.mean_log_loss.min()]
-    assert grid.mean_log_loss.min() < specified(small_data, "pair_profile")["baseline_log_loss"][0].as_py()
+    assert grid.mean_log_loss.min() < constant_loss(trained["features_scaled"].is_duplicate)
 
 
 def test_ablation_leaves_out_each_family_once(trained):
@@ -126,6 +147,7 @@ def test_ablation_leaves_out_each_family_once(trained):
     assert table.n_features.to_dict() == {"none": 12, **{name: 12 - len(family) for name, family in FAMILIES.items()}}
     assert table.log_loss_increase.tolist() == pytest.approx((table.log_loss - table.log_loss["none"]).tolist())
     assert table.n_test.nunique() == 1 and table.log_loss_increase["tfidf"] != 0
+    assert table.log_loss.max() < constant_loss(trained["features_scaled"].is_duplicate)
 
 
 def test_candidates_are_the_unlabelled_near_duplicates(trained, medium_data):

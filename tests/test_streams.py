@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from askalike.jobs import JOBS
+from askalike.operators import blocking
 from askalike.plans.classifier import score_incoming_pairs
 from askalike.sources.store import Output, Versions
 from askalike.streaming.incoming_pairs import stream_score_pairs
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.running import run_side_by_side, session_settings
-from tests.support.tables import add_file, assert_as_specified, assert_same_rows, write_dataset
+from tests.support.tables import add_file, assert_as_specified, assert_same_rows, rows_of, write_dataset
 
 # For each stream, the table that feeds it and the number of tables that it writes per batch.
 STREAMS = {
@@ -113,4 +114,16 @@ def test_streamed_scores_equal_the_saved_models_in_one_batch(spark, awkward_data
     stream_score_pairs(spark, data, output, model_dir=batch.path("model"))
     add_file(data, "incoming_pairs", later)
     run_until_next_write(stream_score_pairs, data, output)
-    assert_same_rows(stream_score_pairs(spark, data, output).drop("sent_at"), expected)
+    streamed = stream_score_pairs(spark, data, output)
+    assert_same_rows(streamed.drop("sent_at"), expected)
+    sent = {(test_id, sent_at) for test_id, *_, sent_at in awkward_tables()["incoming_pairs"]}
+    assert set(rows_of(streamed.select("test_id", "sent_at"))) == sent
+
+
+def test_an_alert_batch_counts_only_the_postings_of_its_own_terms(spark, tmp_path, monkeypatch):
+    pairs = [(n, 2 * n, 2 * n + 1, f"a{n} b{n}", f"c{n} d{n}", 0) for n in range(300)]
+    data = write_dataset(tmp_path, question_pairs=pairs, new_questions=[(1000, "b7 a7", None)])
+    counted, census = [], blocking._census
+    monkeypatch.setattr(blocking, "_census", lambda rows, depth: counted.append(rows.count()) or census(rows, depth))
+    assert_same_rows(JOBS["stream_duplicate_alerts"](spark, data), [(1000, None, 14, 1.0)])
+    assert counted == [2]
