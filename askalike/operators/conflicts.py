@@ -38,14 +38,13 @@ def label_conflicts(pairs: DataFrame) -> DataFrame:
     groups = Lookup(duplicate_groups(pairs).select("qid", "n", "group_id"), "qid", uses="n")
     denied = attach_sides(pairs.where("is_duplicate = 0").select("id", "qid1", "qid2"), groups, "group_id", "n")
     # The more frequent question is ``a``, the source from which one search can serve many pairs.
-    a_is_left = "(n1, qid1) > (n2, qid2)"
-    conflicts = denied.where("group_id1 = group_id2").selectExpr(
-        "id", "qid1", "qid2", "group_id1 AS group_id", f"if({a_is_left}, qid1, qid2) AS a", "if(a = qid1, qid2, qid1) AS b"
-    )
-    conflicts = materialize(conflicts)
+    ordered = "if((n1, qid1) > (n2, qid2), qid1, qid2) AS a", "if(a = qid1, qid2, qid1) AS b"
+    inside = denied.where("group_id1 = group_id2")
+    conflicts = materialize(inside.selectExpr("id", "qid1", "qid2", "group_id1 AS group_id", *ordered))
     asked = conflicts.where("a != b").select("group_id", "a", "b").distinct()
     ends = asked.selectExpr("*", "stack(2, true, a, false, b) AS (from_a, node)", "0 AS depth")
-    edges = groups.join(duplicate_links(pairs), "group_id", on="a").selectExpr("group_id", "a AS u", "b AS v", "1 AS hops")
+    edges = groups.join(duplicate_links(pairs), "group_id", on="a")
+    edges = edges.selectExpr("group_id", "a AS u", "b AS v", "1 AS hops")
     shortest = reduce(DataFrame.union, _chain_lengths(edges, ends)).groupBy("a", "b").agg(F.expr("min(hops) AS hops"))
     measured = Lookup(shortest, ("a", "b")).join(conflicts, "hops", how="left")
     return measured.selectExpr("id", "qid1", "qid2", "group_id", "if(a = b, 0, hops) AS hops")
@@ -82,7 +81,8 @@ def _group_sizes(edges: DataFrame, ends: DataFrame, limit: int) -> Lookup:
         F.expr(f"count_if(is_edge) <= {limit} AS fits"),
         F.expr("count_if(NOT is_edge) AS n_ends"),
     )
-    return Lookup(sizes, "group_id", "n", small="count_if(fits AND n_ends > 0)", large="count_if(NOT fits AND n_ends > 0)")
+    disputed = {"small": "count_if(fits AND n_ends > 0)", "large": "count_if(NOT fits AND n_ends > 0)"}
+    return Lookup(sizes, "group_id", uses="n", **disputed)
 
 
 def _stored(edges: DataFrame, ends: DataFrame) -> list[DataFrame]:

@@ -82,8 +82,8 @@ class WordSpace:
             self._common = self._broadcast(known.where(f"count > {too_rare}"))
             if not too_rare:
                 return self._common, None
-        sent = texts.sparkSession.createDataFrame(pa.table({"word": self._common.value[0]})).selectExpr("*", "1 AS sent")
-        table = used.join(F.broadcast(sent), "word", "left")
+        sent = texts.sparkSession.createDataFrame(pa.table({"word": self._common.value[0]}))
+        table = used.join(F.broadcast(sent.withColumn("sent", F.lit(True))), "word", "left")
         table = table.selectExpr("word", "count", "if(sent IS NULL, vector, NULL) AS vector")
         found = WordLookup(table, "word", uses="count").join(needs, "vector", how="left")
         rare = found.groupBy("id").agg(F.expr("collect_list(if(vector IS NULL, NULL, struct(word, vector))) AS _rare"))

@@ -35,7 +35,8 @@ def test_one_csv_file_with_quoted_line_breaks_is_read_in_blocks(spark, tmp_path,
     chance = random.Random(9)
     texts = ["".join(chance.choices('a ,"\n\né', k=size)) for size in [1, 3, 9] * 100 + [9000, 2]]
     records = [(n, 1, 2, text, chance.choice(texts[:99]), 1) for n, text in enumerate(texts)]
-    (tmp_path / "pairs.csv").write_bytes(f'{csv_text(records, ending=ending)}\n-1,1,2,a 5" disk,b,0\nx,1,2,a,b,0\n3,4'.encode())
+    tail = '\n-1,1,2,a 5" disk,b,0\nx,1,2,a,b,0\n3,4'
+    (tmp_path / "pairs.csv").write_bytes((csv_text(records, ending=ending) + tail).encode())
     assert spark.read.text(str(tmp_path / "pairs.csv")).rdd.getNumPartitions() > 10
 
     main(["import", "question_pairs", str(tmp_path / "pairs.csv"), str(tmp_path)])

@@ -30,9 +30,13 @@ def test_the_search_shuffles_its_postings_once_and_joins_no_two_large_tables(spa
 
 @pytest.mark.parametrize(
     "job, text, word",
-    [(features.pair_distances, "id", "term"), (similarity.tfidf_plain, "qid", "term"), (tagging.question_nouns, "qid", "token")],
+    [
+        (features.pair_distances, "id", "term"),
+        (similarity.tfidf_plain, "qid", "term"),
+        (tagging.question_nouns, "qid", "token"),
+    ],
 )
-def test_with_a_large_vocabulary_only_whole_texts_and_rare_words_move(spark, awkward_data, as_if_large, capsys, job, text, word):
+def test_a_large_vocabulary_moves_only_texts_and_rare_words(spark, awkward_data, as_if_large, capsys, job, text, word):
     """Spark adds three shuffles: of the rare words, of the vocabulary, and of the answers back to their texts."""
     plan = plan_of(job(spark, awkward_data), capsys)
     assert sorted(re.findall(r"hashpartitioning\((\w+)#\w+, \d+\), ENSURE_REQUIREMENTS", plan)) == [text, word, word]
