@@ -35,7 +35,8 @@ def deal_postings(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -
         common = np.unique(later[later == ordered[: len(later)]])
         spread_by = np.where(is_shingle, postings["shingle"], postings["node"])
         if len(common):
-            at = np.flatnonzero(is_shingle & (common.take(np.searchsorted(common, spread_by), mode="clip") == spread_by))
+            nearest = common.take(np.searchsorted(common, spread_by), mode="clip")
+            at = np.flatnonzero(is_shingle & (nearest == spread_by))
             postings["holders"][at] = _COMMON
             others = np.delete(at, np.unique(spread_by[at], return_index=True)[1])
             spread_by[others] = postings["node"][others]
@@ -80,5 +81,6 @@ def gather_sets(packed: pa.Table, percent: int) -> pa.Table:
 def _postings(batch: pa.RecordBatch, width: int) -> np.ndarray:
     spans, nodes = words(batch["text"]), batch["node"].to_numpy()
     owner, shingle = distinct_per_text(*shingles(spans.hashes(), spans.first, width))
-    sizes = records(POSTING, len(nodes), shingle=np.bincount(owner, minlength=len(nodes)), node=nodes, holders=_SET_SIZE)
+    size = np.bincount(owner, minlength=len(nodes))
+    sizes = records(POSTING, len(nodes), shingle=size, node=nodes, holders=_SET_SIZE)
     return np.concatenate([records(POSTING, len(owner), shingle=shingle, node=nodes[owner]), sizes])

@@ -43,7 +43,8 @@ _MARGIN = 4
 _SLOTS = 1 << 16
 _CHUNK_BYTES = 1 << 19
 
-Span = tuple[int, int]
+# A text, and the start and end of each of its secrets.
+Example = tuple[str, Sequence[tuple[int, int]]]
 
 
 class Tagger(NamedTuple):
@@ -112,7 +113,7 @@ def scan_batches(
     span_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
     for batch in text_chunks(batches, _CHUNK_BYTES):
         found = [rule_spans(text, rules) for text in batch["text"].to_pylist()]
-        known = [(owner << 32 | start, owner << 32 | end) for owner, spans in enumerate(found) for _, start, end in spans]
+        known = [(row << 32 | start, row << 32 | end) for row, spans in enumerate(found) for _, start, end in spans]
         known_start, known_end = np.array([(-1, -1), *sorted(known)]).T
         owner, start, end = tag(batch["text"], tagger)
         covered_to = np.maximum.accumulate(known_end)[np.searchsorted(known_start, owner << 32 | start, "right") - 1]
@@ -157,7 +158,7 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return tags[:-1]
 
 
-def fit(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int, batch_size: int = 200, rate: float = 0.4) -> Tagger:
+def fit(examples: Sequence[Example], epochs: int, batch_size: int = 200, rate: float = 0.4) -> Tagger:
     """Maximise the conditional likelihood of the tags by AdaGrad."""
     batches = [_training_batch(examples[at : at + batch_size]) for at in range(0, len(examples), batch_size)]
     tagger = Tagger(np.zeros((len(batches[0][0]), _SLOTS, 2), np.float32), np.zeros((3, 3)))
@@ -191,7 +192,7 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, free: np.ndarray) ->
     return np.vstack([forward[:1], pairs.sum(axis=1)]), pairs.sum(axis=0)
 
 
-def _training_batch(examples: Sequence[tuple[str, Sequence[Span]]]) -> tuple:
+def _training_batch(examples: Sequence[Example]) -> tuple:
     tokens = Tokens(pa.array([text for text, _ in examples], pa.string()))
     inner = np.flatnonzero(tokens.in_text)
     (owner, start, end), tags = tokens.places(inner, inner), np.full(len(tokens.in_text), OUTSIDE)

@@ -20,7 +20,9 @@ _PROBE_COST = 0.0085
 InvertedList = tuple[list[int], int]
 
 
-def divide_skip(lists: Sequence[InvertedList], least: int, required: Callable[[int], float], start: int) -> Iterator[int]:
+def divide_skip(
+    lists: Sequence[InvertedList], least: int, required: Callable[[int], float], start: int
+) -> Iterator[int]:
     """The records from ``start`` on, in order, whose lists weigh ``required(record)``, which is never under ``least``.
 
     ``lists`` are pairs of rising records and a weight, longest first. The long ones together weigh too little

@@ -43,9 +43,7 @@ def serialise_model(tokens: Sequence[bytes]) -> bytes:
     return b"".join([*pieces, piece("<unk>", 0.0, unknown), _field(2, trainer), _field(3, normaliser)])
 
 
-def encode_batches(
-    batches: Iterable[pa.RecordBatch], model: bytes, pattern: str
-) -> Iterator[pa.RecordBatch]:
+def encode_batches(batches: Iterable[pa.RecordBatch], model: bytes, pattern: str) -> Iterator[pa.RecordBatch]:
     """``doc_id, text`` to ``doc_id, ids``."""
     packed_ids, split = _PreTokenIds(model).__getitem__, regex.compile(pattern).findall
     for batch in text_chunks(batches, _CHUNK_BYTES):

@@ -118,7 +118,8 @@ def mark_repeats(shard: pa.Table, window: int) -> pa.Table:
         start, stop = runs_of((lengths == window) & later)
         passage = np.searchsorted(offsets, start, "right") - 1
         shift = batch["start"].to_numpy()[passage] - offsets[passage]
-        found.append(pa.record_batch([batch["row_key"].take(passage), start + shift, stop + shift + window - 1], schema))
+        marks = [batch["row_key"].take(passage), start + shift, stop + shift + window - 1]
+        found.append(pa.record_batch(marks, schema))
     return pa.Table.from_batches(found, schema)
 
 

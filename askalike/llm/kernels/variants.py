@@ -47,8 +47,8 @@ def earliest_partners(packed: pa.Table) -> pa.Table:
     group, first, _ = groups(variants["key"])
     earliest = variants.take(first[group])
     own, other = variants.compress(variants != earliest), earliest.compress(variants != earliest)
-    columns = {"doc_id": own["doc_id"], "line_no": own["line_no"], "other_id": other["doc_id"], "other_no": other["line_no"]}
-    return pa.table({name: values.copy() for name, values in columns.items()})
+    columns = [side[name].copy() for side in (own, other) for name in ("doc_id", "line_no")]
+    return pa.table(columns, ["doc_id", "line_no", "other_id", "other_no"])
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:

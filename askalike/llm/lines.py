@@ -42,7 +42,8 @@ def dedup_lines(
     """
     rows = keyed_texts(documents)
     with dropping_shuffles(documents.sparkSession):
-        lines = rows.where("row_key.doc_id IS NOT NULL").selectExpr("row_key", f"posexplode({_LINES}) AS (line_no, line)")
+        named = rows.where("row_key.doc_id IS NOT NULL")
+        lines = named.selectExpr("row_key", f"posexplode({_LINES}) AS (line_no, line)")
         lines = lines.where(rf"line RLIKE r'[^\x20\x09-\x0D]' AND substring(line, {min_chars}, 1) != ''")
         lines = lines.withColumn("chars", F.length("line"))
         lines = materialize(lines.selectExpr("row_key", "line_no", _DIGEST, f"{_piece_keys(max_edits)} AS pieces"))

@@ -84,10 +84,9 @@ def drop_near_copies(documents: DataFrame, **settings: int) -> DataFrame:
 
 def _nodes(rows: DataFrame) -> Lookup:
     """For each ``digest``: a number for its text, how many rows have it, and the ``first`` of them."""
-    texts = rows.groupBy("digest", "bytes").agg(F.expr("sum(count) AS n"), F.expr("min(struct(seniority, count)) AS top"))
-    texts = texts.selectExpr(
-        "digest", "bytes", "n", "top.seniority AS first", "top.count > 1 AS repeated", "monotonically_increasing_id() AS node"
-    )
+    top = "min(struct(seniority AS first, count > 1 AS repeated)) AS top"
+    texts = rows.groupBy("digest", "bytes").agg(F.expr("sum(count) AS n"), F.expr(top))
+    texts = texts.selectExpr("digest", "bytes", "n", "top.*", "monotonically_increasing_id() AS node")
     return Lookup(texts, "digest", uses="n", text_bytes="sum(bytes)", repeated="count_if(repeated)")
 
 
@@ -119,9 +118,8 @@ def _links(sets: DataFrame, percent: int, slice_sets: int) -> DataFrame:
 
     members, stats = measure(_sliced(_block_members(sets, percent), slice_sets), most_slices="max(slices)")
     own_slices = "explode(if(node = pivot, sequence(0, slices - 1), array(slice))) AS slice"
-    labelled = search(
-        members.selectExpr("pivot", "node", own_slices, "0 AS party", "node AS label", "true AS indexed", "true AS asks")
-    )
+    seats = members.selectExpr("pivot", "node", own_slices, "0 AS party")
+    labelled = search(seats.selectExpr("*", "node AS label", "true AS indexed", "true AS asks"))
     if (stats["most_slices"] or 1) > 1:
         labelled = materialize(labelled)
         divided = members.where("slices > 1 AND node != pivot").join(labelled, ["pivot", "node"])
@@ -184,10 +182,8 @@ def _visits(members: DataFrame) -> DataFrame:
     loose = members.where("label != pivot")
     parties = Lookup(loose.groupBy("pivot").agg(F.expr("ceil(sum(load)) AS parties")), "pivot")
     elsewhere = "explode(array_remove(sequence(0, if(hosts, slices, host_slices) - 1), slice)) AS slice"
-    visitors = parties.join(loose, "parties").selectExpr(
-        "pivot", "node", "label", elsewhere, "pmod(xxhash64(node, 1), parties) AS party", "false AS indexed", "true AS asks"
-    )
-    residents = parties.join(members, "parties").selectExpr(
-        "pivot", "node", "label", "slice", "explode(sequence(0, parties - 1)) AS party", "true AS indexed", "false AS asks"
-    )
-    return visitors.unionByName(residents)
+    own_party, every_party = "pmod(xxhash64(node, 1), parties) AS party", "explode(sequence(0, parties - 1))"
+    member = ("pivot", "node", "label")
+    visitors = parties.join(loose, "parties").selectExpr(*member, elsewhere, own_party, "true AS asks")
+    residents = parties.join(members, "parties").selectExpr(*member, "slice", every_party, "false")
+    return visitors.union(residents).withColumn("indexed", ~F.col("asks"))

@@ -44,9 +44,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES, **sizes: in
     )
     between = """zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(bytes))),
                           (from, to) -> string(substring(bytes, int(from) + 1, int(to - from))))"""
-    return rows.selectExpr(
-        "row_key.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", f"binary(concat_ws('', {between})) AS kept", "row_key"
-    )
+    kept = f"binary(concat_ws('', {between})) AS kept"
+    return rows.selectExpr("row_key.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", kept, "row_key")
 
 
 def repeated_spans(

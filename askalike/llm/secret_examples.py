@@ -12,7 +12,7 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import DataFrame
 
 from askalike.llm.documents import excerpts
-from askalike.llm.kernels.crf import Span, rule_spans
+from askalike.llm.kernels.crf import Example, rule_spans
 from askalike.llm.secret_scan import RULES
 
 MAX_EXAMPLES = 4000
@@ -26,21 +26,29 @@ _SECRET_NAMES = (
 ).split()
 _PLAIN_NAMES = "name host port version path id title timeout url user email date mode label color format".split()
 _PLACEHOLDERS = ("null", "None", "true", "false", "${VALUE}", "<your-key>", "********", "os.environ[NAME]")
-_ASSIGNMENTS = ("{name}={}", "{name} = {}", '{name} = "{}"', "{name}: {}", "{name}: '{}'", '"{name}": "{}",', "--{name} {}")
+_ASSIGNMENTS = (
+    "{name}={}",
+    "{name} = {}",
+    '{name} = "{}"',
+    "{name}: {}",
+    "{name}: '{}'",
+    '"{name}": "{}",',
+    "--{name} {}",
+)
 _SECRET_PHRASES = ("the {name} is {}", "Authorization: Bearer {}", "postgres://admin:{}@db.example.com/main")
 _PLAIN_PHRASES = ("the {name} is {}", "{name} {}", "({})", "{}", "{}", "{}")
 
 
 def planted_examples(
     documents: DataFrame, count: int = MAX_EXAMPLES, chars: int = EXCERPT_CHARS, seed: int = 0
-) -> list[tuple[str, list[Span]]]:
+) -> list[Example]:
     """``count`` short texts with the spans of their secrets, built around excerpts of at most ``chars`` characters."""
     prose = [text for text in excerpts(documents, count, chars) if not rule_spans(text, RULES)] or ["some plain words"]
     random = Random(seed)
     return [_example(random, prose[number % len(prose)]) for number in range(count)]
 
 
-def _example(random: Random, prose: str) -> tuple[str, list[Span]]:
+def _example(random: Random, prose: str) -> Example:
     """Prose with a few insertions, or a file of settings."""
     words = prose.split(" ")
     if random.random() < 0.7:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from askalike.llm.documents import texts
-from askalike.llm.kernels.crf import Span, Tagger, fit, scan_batches
+from askalike.llm.kernels.crf import Example, Tagger, fit, scan_batches
 
 # For each kind, its pattern and the least length of a secret, which is the pattern's last group if it has any.
 RULES = {
@@ -24,7 +24,7 @@ RULES = {
 TAGGED = "tagged"
 
 
-def train_tagger(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 4) -> Tagger:
+def train_tagger(examples: Sequence[Example], epochs: int = 4) -> Tagger:
     """Fit a tagger on texts, each with the ``start, end`` of its secrets. See ``secret_examples`` for a source."""
     if not examples:
         raise ValueError("the tagger needs at least one example")

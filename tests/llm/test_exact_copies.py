@@ -13,7 +13,8 @@ def assert_as_grouping(spark, rows, **settings):
         groups[lower(text)].append(doc_id)
     for text, ids in groups.items():
         ids.sort(key=lambda doc_id: (doc_id is None, -(doc_id or 0)))
-        expected += [(doc_id, ids[0], len(ids), at == 0, sha256(text.encode()).hexdigest()) for at, doc_id in enumerate(ids)]
+        digest = sha256(text.encode()).hexdigest()
+        expected += [(doc_id, ids[0], len(ids), at == 0, digest) for at, doc_id in enumerate(ids)]
     assert ordered(row[:5] for row in exact_copies(frame(spark, rows), **settings).collect()) == ordered(expected)
 
 
@@ -39,7 +40,7 @@ def test_dropping_keeps_one_whole_row_of_each_text(spark):
     documents = frame(spark, [(1, "a"), (2, "A"), (2, "A"), (None, "b"), (None, "b"), (3, None), (4, "")])
     kept = drop_exact_copies(documents, ignore_case=False)
     assert kept.columns == documents.columns
-    assert ordered(row[:3] for row in kept.collect()) == [(1, "a", "extra"), (2, "A", "extra"), (4, "", "extra"), (None, "b", "extra")]
+    assert ordered(kept.collect()) == ordered(frame(spark, [(1, "a"), (2, "A"), (4, ""), (None, "b")]).collect())
 
 
 def test_an_empty_table_gives_no_rows(nothing):

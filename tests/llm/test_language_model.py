@@ -58,7 +58,8 @@ def test_the_probabilities_of_all_texts_add_up_to_one_and_follow_word_order(spar
     seen = [(number, chance.choices(["", "a", "a b", "b"], [1, 2, 4, 1])[0]) for number in range(4000)]
     model = fit_language_model(frame(spark, seen), table_bits=14)
     texts = [" ".join(letters) for size in range(4) for letters in product("ab", repeat=size)]
-    chances = {texts[row.doc_id]: 10**row.score for row in score_texts(frame(spark, list(enumerate(texts))), model).collect()}
+    scored = score_texts(frame(spark, list(enumerate(texts))), model).collect()
+    chances = {texts[row.doc_id]: 10**row.score for row in scored}
     assert 0.97 < sum(chances.values()) <= 1
     assert chances["a b"] == pytest.approx(0.5, abs=0.05) and chances["b a"] < 0.001
 

@@ -20,7 +20,8 @@ def test_odd_rows_and_long_runs_of_one_character(spark):
 def test_very_long_lines_are_compared_whole(spark):
     line = prose(random.Random(15), 40_000)
     rows = [(1, line), (2, line[:100_000] + line[100_001:]), (3, f"<{line}>")]
-    assert ordered(dedup_lines(frame(spark, rows)).select("doc_id", "removed").collect()) == [(1, []), (2, [0]), (3, [])]
+    found = dedup_lines(frame(spark, rows)).select("doc_id", "removed").collect()
+    assert ordered(found) == [(1, []), (2, [0]), (3, [])]
 
 
 @pytest.mark.parametrize("edits, min_chars", [(0, 1), (1, 1), (2, 6)])

@@ -28,7 +28,8 @@ def test_full_sources_pass_their_excess_on_by_weight(spark):
 
 def test_sources_come_within_half_a_document_of_their_targets_on_every_run(spark):
     documents = corpus(spark, {"hot": 900, "x": 300, "y": 400, "z": 30}, range(1, 80))
-    mix, again = (mix_sources(rows, (1, 2, 3)).drop("row_key").toPandas() for rows in (documents, documents.repartition(5)))
+    layouts = documents, documents.repartition(5)
+    mix, again = (mix_sources(rows, (1, 2, 3)).drop("row_key").toPandas() for rows in layouts)
     totals = per_source(mix)
     assert ((totals.taken - totals.target).abs() <= totals.longest / 2).all()
     assert (mix.copies - mix.target // mix.source_size).isin([0, 1]).all() and mix.copies.max() == 3
@@ -50,7 +51,8 @@ def test_odd_rows_come_out_as_often_as_they_are_taken(spark):
     assert all(0 <= row.copies <= 3 * (row.size > 0) for row in mix)
     mixed = mixed_documents(documents, (1, 2, 3), budget=0.01)
     assert mixed.columns == documents.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in mix for _ in range(row.copies))
+    taken = Counter(row.doc_id for row in mix for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == taken
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]], ids=["no rows", "no words"])

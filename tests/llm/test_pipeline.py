@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, ranks):
     junk = {200 + n: prose(chance, 80).upper().replace(" ", "!! ") for n in range(20)}
     copies = {30 + n: clean[100 + n].replace("ta", "TA") for n in range(5)}
     near = {300 + n: clean[110 + n] + " postscript" for n in range(5)}
-    rows = [(*row, ["a", "b", None][(row[0] or 0) % 3]) for row in [*(clean | junk | copies | near).items(), *odd_rows()]]
+    rows = [*(clean | junk | copies | near).items(), *odd_rows()]
+    rows = [(doc_id, text, ["a", "b", None][(doc_id or 0) % 3]) for doc_id, text in rows]
     folder = write_tables(spark, tmp_path, rows, [(doc_id, int(doc_id in clean)) for doc_id in clean | junk])
 
     docs, after = spark.read.parquet(f"{folder}/documents.parquet"), {}

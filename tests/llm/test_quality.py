@@ -21,7 +21,8 @@ def labelled():
 
 
 def scores(spark, rows, labels, **settings):
-    documents, labels = frame(spark, [row[:2] for row in rows]), frame(spark, [(row[0], row[-1]) for row in labels], LABELS)
+    documents = frame(spark, [row[:2] for row in rows])
+    labels = frame(spark, [(row[0], row[-1]) for row in labels], LABELS)
     return score_quality(documents, labels, **settings).collect()
 
 

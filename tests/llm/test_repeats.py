@@ -55,7 +55,8 @@ def test_overlapping_borrowings_and_crowds_over_many_shards(spark, window, crowd
     chance = random.Random(4)
     texts, common = [prose(chance, 60)], prose(chance, 15)
     for number in range(240):
-        borrowed = [text[chance.randrange(len(text)) :][: chance.randint(20, 150)] for text in chance.choices(texts, k=3)]
+        sources = chance.choices(texts, k=3)
+        borrowed = [text[chance.randrange(len(text)) :][: chance.randint(20, 150)] for text in sources]
         parts = [*borrowed, prose(chance, 8), common * (number % 3 == 0), "la " * chance.choice([0, 0, 20, 45])]
         texts.append("".join(chance.sample(parts, len(parts))))
     rows = list(zip(chance.sample(range(-500, 500), 281), texts + [common] * 40))

@@ -2,7 +2,7 @@
 
 import random
 from hashlib import sha256
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -71,7 +71,7 @@ def test_viterbi_and_forward_backward_agree_with_listing_all_paths(seed):
     chance = np.random.default_rng(seed)
     scores, transitions = chance.normal(-2, 4, (8, 3)) * [0, 1, 1], chance.normal(0, 1, (3, 3))
     paths = np.array([(0, *inner, 0) for inner in product(range(3), repeat=6)])
-    totals = np.array([scores[range(8), path].sum() + sum(transitions[pair] for pair in pairwise(path)) for path in paths])
+    totals = scores[range(8), paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
     assert list(crf.viterbi(scores[1:-1], transitions)) == list(paths[totals.argmax()][1:-1])
     chances = np.einsum("p,pty->ty", np.exp(totals) / np.exp(totals).sum(), np.eye(3)[paths])
     assert np.allclose(crf.marginals(scores, transitions, np.arange(8) % 7 > 0)[0], chances)
@@ -79,7 +79,8 @@ def test_viterbi_and_forward_backward_agree_with_listing_all_paths(seed):
 
 def test_odd_rows_and_a_secret_at_the_end_of_a_long_text(spark, tagger):
     found = find_secrets(frame(spark, [*odd_rows(), (99, "é " * 300_000 + HEX)]), tagger).collect()
-    expected = [*((doc_id, [("hex", 0, 3000)] * (text == "a" * 3000)) for doc_id, text in odd_rows()), (99, [("hex", 600_000, 600_032)])]
+    expected = [(doc_id, [("hex", 0, 3000)] if text == "a" * 3000 else []) for doc_id, text in odd_rows()]
+    expected.append((99, [("hex", 600_000, 600_032)]))
     assert ordered((row.doc_id, list(map(tuple, row.spans))) for row in found) == ordered(expected)
 
 
@@ -88,7 +89,8 @@ def test_an_empty_table_gives_no_rows(nothing):
 
 
 def test_the_report_lists_all_spans_and_digests_those_of_the_rules(spark, corpus, tmp_path):
-    corpus.union(frame(spark, [(-1, f"token={HEX} ta {VENDOR_TOKEN} ne")])).write.parquet(f"{tmp_path}/documents.parquet")
+    leaky = frame(spark, [(-1, f"token={HEX} ta {VENDOR_TOKEN} ne")])
+    corpus.union(leaky).write.parquet(f"{tmp_path}/documents.parquet")
     by_rule = "assign:6:38,hex:6:38"
     expected = (-1, 1, 0, 1, sha256(by_rule.encode()).hexdigest(), f"{by_rule},tagged:42:77")
     assert ordered(queries.secret_spans(spark, tmp_path).where("spans != ''").collect()) == [expected]
