@@ -101,15 +101,19 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
 def _ranked(rows: DataFrame, max_copies: int, seed: int) -> DataFrame:
     """Add the ``certain`` copies, the words ``wanted`` beyond them, and the Pareto ``rank``.
 
-    The ratio of odds q is stored as q / (1 + q), which has the same order and lies between 0 and 1.
+    The ratio of odds is stored on a scale that keeps its order and spreads each source about evenly between 0 and 1,
+    however little of it is wanted. Sure documents rank below that range and impossible ones above it.
     """
     uniform = f"(shiftrightunsigned(xxhash64({seed}L, row_key), 12) + 0.5D) / {2**52}"
+    against = "u * (1 - chance) * wanted"
+    rank = f"""CASE WHEN chance >= 1 THEN u - 1 WHEN chance <= 0 THEN u + 1
+                    ELSE {against} / ({against} + (1 - u) * chance * (source_size - wanted)) END"""
     return (
         rows.withColumn("certain", F.expr(f"least(floor(target / greatest(source_size, 1)), {max_copies})"))
         .withColumn("wanted", F.expr("target - certain * source_size"))
         .withColumn("chance", F.expr("if(mass > 0, least(1D, wanted * importance / mass), 0D)"))
         .withColumn("u", F.expr(uniform))
-        .withColumn("rank", F.expr("u * (1 - chance) / (u * (1 - chance) + chance * (1 - u))"))
+        .withColumn("rank", F.expr(rank))
     )
 
 
@@ -119,8 +123,8 @@ def _draw(rows: DataFrame) -> DataFrame:
     The ranks of a source of n rows are cut into sqrt(n) bands. Running totals are taken over the bands and
     within each band, so no task sorts a whole source.
     """
-    banded = rows.withColumn("band", F.expr("floor(if(chance > 0 AND chance < 1, rank, u + 2 * rank - 1) * sqrt(n))"))
+    banded = rows.withColumn("band", F.expr("floor(rank * sqrt(n))"))
     bands = banded.groupBy("source", "band").agg(F.expr("sum(size) AS words"))
     bands = bands.selectExpr("source", "band", "sum(words) OVER (PARTITION BY source ORDER BY band) - words AS before")
-    within = "sum(size) OVER (PARTITION BY source, band ORDER BY rank, u, row_key ROWS UNBOUNDED PRECEDING)"
+    within = "sum(size) OVER (PARTITION BY source, band ORDER BY rank, row_key ROWS UNBOUNDED PRECEDING)"
     return banded.join(bands, ["source", "band"]).withColumn("drawn", F.expr(f"before + {within} - size / 2 < wanted"))
