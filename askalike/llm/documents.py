@@ -64,8 +64,13 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEANUP_SETTING, before)
 
 
+def draw(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` rows, by their hash ``lot``. They are thinned first, so that few meet in the last task."""
+    return rows.where(f"pmod(lot, {max(1, rows.count())}) < {2 * count}").orderBy("lot").limit(count)
+
+
 def excerpts(documents: DataFrame, count: int, chars: int) -> list[str]:
     """At most ``count`` stretches of at most ``chars`` characters, chosen by hash, to fit small models on."""
-    drawn = texts(documents, "xxhash64(doc_id, text) AS lot")
-    stretch = f"substring(text, 1 + int(pmod(lot, greatest(1, length(text) - {chars} + 1))), {chars}) AS text"
-    return [row.text for row in drawn.selectExpr("lot", stretch).orderBy("lot", "text").take(count)]
+    stretch = f"substring(text, 1 + int(pmod(xxhash64(lot), greatest(1, length(text) - {chars} + 1))), {chars})"
+    drawn = draw(texts(documents, "xxhash64(doc_id, text) AS lot").selectExpr("lot", f"{stretch} AS text"), count)
+    return [row.text for row in drawn.collect()]

@@ -99,8 +99,7 @@ def _frequent(preview: DataFrame) -> DataFrame | None:
     """
     most = 2 * int(preview.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = preview.rollup("content").count().where(f"count >= {_MIN_PREVIEW_HITS}")
-    leading = counts.orderBy(F.desc("count"), "content").limit(1 + most)
-    leading = leading.selectExpr("*", "-1 - monotonically_increasing_id() AS given")
+    leading = counts.selectExpr("*", "-1 - monotonically_increasing_id() AS given")
     leading, stats = measure(leading, total="max(count)", highest="max(if(content IS NULL, 0, count))")
     if not stats["rows"] or stats["highest"] * most <= stats["total"]:
         return None

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askalike.kernels.arrays import to_matrix
-from askalike.llm.documents import ROW_KEY_TYPE, keyed_texts, repeat_rows
+from askalike.llm.documents import ROW_KEY_TYPE, draw, keyed_texts, repeat_rows
 from askalike.llm.kernels.ranker import FEATURES, Ranker, feature_batches, fit_pairs, preference_pairs
 from askalike.runtime.scratch import materialize
 
@@ -70,7 +70,7 @@ def drop_low_quality(documents: DataFrame, labels: DataFrame, **settings) -> Dat
 
 def fit_ranker(graded: DataFrame, max_rows: int, rivals: int, penalty: float) -> Ranker:
     """Fit on at most ``max_rows`` rows of ``row_key, features, grade``; a higher grade is preferred."""
-    sample = graded.orderBy(F.xxhash64("row_key"), "row_key").limit(max_rows).select("features", "grade").toArrow()
+    sample = draw(graded.withColumn("lot", F.xxhash64("row_key")), max_rows).select("features", "grade").toArrow()
     features = to_matrix(sample["features"].combine_chunks(), len(FEATURES))
     return fit_pairs(features, *preference_pairs(sample["grade"].to_numpy(), rivals), penalty)
 
