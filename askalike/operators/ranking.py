@@ -12,6 +12,9 @@ from askalike.runtime.scratch import measure
 # monotonically_increasing_id() holds the partition above this many bits of position within it.
 _POSITION_BITS = 33
 
+_SKETCH_ACCURACY = 10_000
+_ROWS_TO_SORT = 100_000
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -35,3 +38,21 @@ def number_rows(rows: DataFrame, *order: Column | str) -> Numbered:
         *rows.columns, f"_offset + _place - shiftleft(_range, {_POSITION_BITS}) + 1 AS row_no"
     )
     return Numbered(numbered, stats["rows"])
+
+
+def nth_smallest(rows: DataFrame, key: Column, place: int, count: int) -> int:
+    """The integer ``key`` at ``place``, from 1, among ``count`` rows.
+
+    A quantile sketch brackets that place. Only the rows inside are looked at further, and only a few are ever sorted.
+    """
+    keys = rows.select(key.alias("key"))
+    while count > _ROWS_TO_SORT:
+        margin = 2 / _SKETCH_ACCURACY + 1 / count
+        shares = [max(0.0, place / count - margin), min(1.0, place / count + margin)]
+        low, high = keys.select(F.percentile_approx("key", shares, _SKETCH_ACCURACY)).first()[0]
+        inside = f"key > {low} AND key < {high}"
+        passed, count = keys.selectExpr(f"count_if(key <= {low})", f"count_if({inside})").first()
+        if not passed < place <= passed + count:
+            return low if place <= passed else high
+        keys, place = keys.where(inside), place - passed
+    return keys.orderBy("key").limit(place).agg(F.max("key")).first()[0]

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askalike.operators.ranking import Numbered, number_rows
+from askalike.operators.ranking import Numbered, nth_smallest, number_rows
 
 HEAD_SHARE = 0.9
 SHUFFLED_SHARE = 0.8
@@ -36,32 +36,23 @@ class Split(NamedTuple):
 def mark_head_tail(rows: DataFrame, share: float = HEAD_SHARE, n_train: int | None = None) -> DataFrame:
     """Add ``row_no`` in id order and ``split``: the first ``n_train`` rows, or else ``share``, train."""
     numbered = number_rows(rows, "id")
-    return _marked(numbered, _train_size(numbered, share, n_train))
+    return _marked(numbered, _train_size(numbered.count, share, n_train))
 
 
 def mark_shuffled(rows: DataFrame, share: float = SHUFFLED_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``row_no`` in an order that depends on ``seed`` and the ids alone, and ``split``."""
     numbered = number_rows(rows, shuffle_key(seed), "id")
-    return _marked(numbered, _train_size(numbered, share))
+    return _marked(numbered, _train_size(numbered.count, share))
 
 
 def head_tail(rows: DataFrame, share: float = HEAD_SHARE, n_train: int | None = None) -> Split:
-    """The two parts of :func:`mark_head_tail`. Only ids are sorted; the parts are plain filters."""
-    numbered = number_rows(rows.select("id"), "id")
-    size = _train_size(numbered, share, n_train)
-    last = numbered.rows.where(f"row_no = {size}").first()
-    in_train = F.col("id") <= last.id if last else F.lit(False)
-    return Split(rows, in_train, size, numbered.count - size)
+    """The two parts of :func:`mark_head_tail`, as plain filters."""
+    return _cut(rows, F.col("id"), share, n_train)
 
 
 def shuffled(rows: DataFrame, share: float = SHUFFLED_SHARE, seed: int = SEED) -> Split:
-    """The two parts of :func:`mark_shuffled`. Only ids are sorted; the parts are plain filters."""
-    key = shuffle_key(seed)
-    numbered = number_rows(rows.select(key.alias("key"), "id"), "key", "id")
-    size = _train_size(numbered, share)
-    last = numbered.rows.where(f"row_no = {size}").first()
-    in_train = (key < last.key) | ((key == last.key) & (F.col("id") <= last.id)) if last else F.lit(False)
-    return Split(rows, in_train, size, numbered.count - size)
+    """The two parts of :func:`mark_shuffled`, as plain filters."""
+    return _cut(rows, shuffle_key(seed), share)
 
 
 def with_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
@@ -70,16 +61,22 @@ def with_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 
 
 def shuffle_key(seed: int = SEED) -> Column:
-    """A pseudo-random number for each ``id``, the same however the rows are stored."""
+    """A different pseudo-random number for each ``id``, the same however the rows are stored."""
     return F.xxhash64(F.lit(seed), "id")
 
 
-def _train_size(numbered: Numbered, share: float, n_train: int | None = None) -> int:
+def _cut(rows: DataFrame, key: Column, share: float, n_train: int | None = None) -> Split:
+    count = rows.count()
+    size = _train_size(count, share, n_train)
+    return Split(rows, key <= nth_smallest(rows, key, size, count) if size else F.lit(False), size, count - size)
+
+
+def _train_size(count: int, share: float, n_train: int | None = None) -> int:
     if not 0 <= share <= 1 or (n_train or 0) < 0:
         raise ValueError("the training part must be a share between 0 and 1 or a row count of at least 0")
     if n_train is not None:
-        return min(n_train, numbered.count)
-    return math.floor(Fraction(str(share)) * numbered.count)
+        return min(n_train, count)
+    return math.floor(Fraction(str(share)) * count)
 
 
 def _marked(numbered: Numbered, n_train: int) -> DataFrame:

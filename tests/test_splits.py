@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from askalike.operators import splits
-from askalike.operators.ranking import number_rows
+from askalike.operators.ranking import nth_smallest, number_rows
 from askalike.operators.reports import median_per_label
 from askalike.plans.profile import split_head_tail, split_shuffled
 from tests.support.tables import assert_same_rows, rows_of
@@ -54,3 +55,9 @@ def test_the_head_can_be_a_row_count(spark, small_data):
 def test_an_impossible_share_is_refused(spark):
     with pytest.raises(ValueError, match="share"):
         splits.head_tail(spark.range(3), share=80)
+
+
+@pytest.mark.parametrize("place", [1, 123_457, 300_000])
+def test_a_cut_among_many_rows_is_found_without_sorting_them(spark, place):
+    scattered = F.expr("id * 7919 % 300000 - 1000")
+    assert nth_smallest(spark.range(300_000), scattered, place, 300_000) == place - 1001
