@@ -41,8 +41,8 @@ __all__ = [
     "classify_candidate_pairs",
 ]
 
-# The grid runs all its rounds, and needs this many for the small rate to get anywhere.
-GRID_ROUNDS = 100
+# Each of the grid's twelve fits runs this many rounds. More are fairer to the small rate, at a cost in proportion.
+GRID_ROUNDS = 40
 
 VERDICT = ("is_complete", "probability", "prediction")
 
