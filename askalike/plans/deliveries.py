@@ -9,13 +9,15 @@ from askalike.operators.changes import content_fingerprint, latest_per_id
 from askalike.operators.features import feature_table
 from askalike.operators.tfidf import Vocabulary
 from askalike.plans import steps
+from askalike.runtime.files import Location
 from askalike.runtime.parallel import concurrently, once
 from askalike.runtime.scratch import materialize, measure
-from askalike.sources.dataset import Dataset
-from askalike.sources.deliveries import bad_records, good_records, parse_records, validation_report
+from askalike.sources.csv_files import records_under_header
+from askalike.sources.dataset import PAIR_COLUMNS, Dataset
+from askalike.sources.deliveries import bad_records, good_records, judge_records, parse_records, validation_report
 from askalike.sources.store import Output
 
-__all__ = ["ingest_pair_files", "pair_file_validation", "merge_pair_files", "refresh_pair_features"]
+__all__ = ["ingest_pair_files", "import_pair_csv", "pair_file_validation", "merge_pair_files", "refresh_pair_features"]
 
 
 class PairStore:
@@ -54,6 +56,29 @@ def ingest_pair_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return pairs.read()
 
 
+def import_pair_csv(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """Import one CSV file of labelled pairs, named in place of the folder of tables, with a task per block.
+
+    Good records go to the table ``imported_pairs`` and bad ones, with their reason and text, to
+    ``import_quarantine``. The result is read back from both: ``record_no`` in file order from 1, ``status``, and
+    the pair columns of a good record. An unchanged file is not read again; a changed one replaces both tables.
+    """
+    file, output = Location(spark, path), Output(spark, output_dir)
+    if file.is_folder():
+        raise ValueError(f"{file.path} should be a single CSV file")
+    source = file.stamp()
+    judged = once(lambda: materialize(judge_records(records_under_header(spark, file.path, PAIR_COLUMNS).drop("file"))))
+    bad = output.table("import_quarantine").read_or_build(
+        lambda: judged().where("reason IS NOT NULL").select("record_no", "reason", "record"), source
+    )
+    good = output.table("imported_pairs").read_or_build(
+        lambda: judged().where("reason IS NULL").select("record_no", *PAIR_COLUMNS), source
+    )
+    return good.selectExpr("record_no", "'good' AS status", *PAIR_COLUMNS).unionByName(
+        bad.selectExpr("record_no", "reason AS status"), allowMissingColumns=True
+    )
+
+
 def pair_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each delivery how many records are usable and why the others are not."""
     return validation_report(Dataset(spark, data_dir).table("pair_files"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,16 +63,21 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return reader.csv(path, multiLine=True, lineSep="\n", nullValue=no_marker, mode="FAILFAST")
 
 
+def records_under_header(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """``file, record_no, record``, from 1, of CSV files of any size. Raises if one starts with another header."""
+    records = materialize(split_records(spark, path))
+    if odd := records.where((F.col("record_no") == 0) & (split_fields("record") != F.lit(list(header)))).first():
+        raise ValueError(f"{odd.file} should start with the header {','.join(header)}")
+    return records.where("record_no > 0")
+
+
 def read_delivered_csv(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
     """The rows of CSV files of any size, and the ``file, record_no, record`` of those that do not fit the schema.
 
     Every file must start with a header that names the schema's columns. Empty fields and missing questions are null.
     """
     declared = StructType.fromDDL(schema)
-    records = materialize(split_records(spark, path)).withColumn("fields", split_fields("record"))
-    if odd := records.where((F.col("record_no") == 0) & (F.col("fields") != F.lit(declared.names))).first():
-        raise ValueError(f"{odd.file} should start with the header {','.join(declared.names)}")
-
+    records = records_under_header(spark, path, declared.names).withColumn("fields", split_fields("record"))
     fits, columns = F.size("fields") == len(declared), []
     for place, field in enumerate(declared):
         text = F.nullif(F.get("fields", place), F.lit(""))
@@ -79,5 +85,5 @@ def read_delivered_csv(spark: SparkSession, path: str, schema: str) -> tuple[Dat
         value = text_or_null(text) if field.name.startswith("question") else text.try_cast(field.dataType)
         columns.append(value.alias(field.name))
     # Exploding keeps the filter from being pushed down, where it would split each record once per field.
-    judged = records.where("record_no > 0").withColumn("fits", F.explode(F.array(fits)))
+    judged = records.withColumn("fits", F.explode(F.array(fits)))
     return judged.where("fits").select(*columns), judged.where("NOT fits").select("file", "record_no", "record")

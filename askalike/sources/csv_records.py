@@ -17,10 +17,11 @@ _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 QUOTED = rf'"{_IN_QUOTES}"'
 _FIELD_IN_RECORD = rf"((?:{QUOTED})?+[^,]*+),"
 _ENDS_OPEN = rf'(?:(?:{QUOTED}|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
+_HAS_TEXT = r"line NOT IN ('', '\r')"
 
 
 def split_records(spark: SparkSession, path: str) -> DataFrame:
-    """``file, record_no, record``, counting from 0. Empty lines are counted but left out."""
+    """``file, record_no, record``, counting from 0 without gaps. An empty line outside quotes is no record."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.expr("_metadata.file_path AS file"),
         F.expr("_metadata.file_block_start AS block"),
@@ -30,7 +31,7 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
         F.concat(F.lit('"'), "value").rlike(rf"\A{_ENDS_OPEN}").alias("stays_open"),
     )
     in_block, in_file = "PARTITION BY file, block ORDER BY place", "PARTITION BY file ORDER BY block"
-    ended = [f"count_if(NOT {state}) OVER ({in_block})" for state in ("opens", "stays_open")]
+    ended = [f"count_if({_HAS_TEXT} AND NOT {state}) OVER ({in_block})" for state in ("opens", "stays_open")]
     lines = materialize(_accumulated(lines, in_block).selectExpr("*", f"array({', '.join(ended)}) AS ended"))
 
     blocks = lines.groupBy("file", "block").agg(F.expr("max_by(struct(opens, stays_open, ended), place) AS last"))
@@ -38,7 +39,8 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
     blocks = blocks.withColumn("starts_open", F.expr(f"lag(opens, 1, false) OVER ({in_file})"))
     before = f"sum(ended[int(starts_open)]) OVER ({in_file}) - ended[int(starts_open)] AS before"
     placed = lines.join(materialize(blocks.selectExpr("file", "block", "starts_open", before)), ["file", "block"])
-    record_no = "before + ended[int(starts_open)] - int(NOT if(starts_open, stays_open, opens)) AS record_no"
+    placed = placed.selectExpr("*", "if(starts_open, stays_open, opens) AS goes_on").where(f"goes_on OR {_HAS_TEXT}")
+    record_no = "before + ended[int(starts_open)] - int(NOT goes_on) AS record_no"
     joined = r"concat_ws('\n', sort_array(collect_list(struct(block, place, line))).line)"
     records = placed.groupBy("file", F.expr(record_no)).agg(F.expr(rf"regexp_replace({joined}, r'\r\z', '') AS record"))
     return records.where("record != ''")

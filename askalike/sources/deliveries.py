@@ -29,7 +29,12 @@ def parse_records(files: DataFrame) -> DataFrame:
     """
     found = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), "")
     records = files.select("file_id", F.posexplode(found).alias("record_no", "record")).where("record_no > 0")
-    split = records.repartition("file_id", "record_no").withColumn("fields", split_fields("record"))
+    return judge_records(records.repartition("file_id", "record_no"))
+
+
+def judge_records(records: DataFrame) -> DataFrame:
+    """Add the typed pair columns and ``reason`` to rows with a ``record``, which only the bad ones keep."""
+    split = records.withColumn("fields", split_fields("record"))
     declared = T.StructType.fromDDL(PAIR_SCHEMA)
     typed = split.withColumns(
         {field.name: _typed(F.get("fields", place), field.dataType) for place, field in enumerate(declared)}
@@ -39,7 +44,7 @@ def parse_records(files: DataFrame) -> DataFrame:
              WHEN id IS NULL OR qid1 IS NULL OR qid2 IS NULL THEN 'bad_id'
              WHEN is_duplicate IS NULL THEN 'bad_label' END"""
     return typed.withColumn("reason", F.expr(reason)).selectExpr(
-        "file_id", "record_no", *PAIR_COLUMNS, "reason", "if(reason IS NULL, NULL, record) AS record"
+        *records.drop("record").columns, *PAIR_COLUMNS, "reason", "if(reason IS NULL, NULL, record) AS record"
     )
 
 
