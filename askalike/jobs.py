@@ -10,6 +10,7 @@ from askalike.plans import (
     classifier,
     corpus_study,
     deliveries,
+    diagnostics,
     features,
     groups,
     profile,
@@ -29,6 +30,7 @@ AREAS = (
     features,
     reports,
     classifier,
+    diagnostics,
     similarity,
     tagging,
     groups,

@@ -84,6 +84,24 @@ def threshold_curve(scored: DataFrame, score: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of ``probability``, empty ones too: its ``lo`` and ``hi``, and how far it is off the labels.
+
+    The bands are equally wide and count from 1. Each includes its ``lo``, and the last also 1.
+    """
+    band = " + ".join(["1", *(f"int(probability >= {edge / bands}D)" for edge in range(1, bands))])
+    pairs = scored.selectExpr(f"{band} AS band", "is_duplicate", "probability")
+    blanks = scored.sparkSession.range(1, bands + 1, numPartitions=1).selectExpr("int(id) AS band")
+    totals = pairs.unionByName(blanks, allowMissingColumns=True).groupBy("band").agg(
+        F.expr("count(probability) AS n_pairs"),
+        F.expr("count_if(is_duplicate = 1) AS n_duplicates"),
+        F.expr("avg(probability) AS mean_probability"),
+        F.expr("avg(is_duplicate) AS duplicate_share"),
+    )
+    edges = f"(band - 1) / {bands} AS lo", f"band / {bands} AS hi"
+    return totals.selectExpr("band", *edges, "* EXCEPT (band)", "mean_probability - duplicate_share AS gap")
+
+
 def _counts_per_score(scored: DataFrame, score: str, by: Sequence[str], sums: dict[str, str]) -> DataFrame:
     amounts = {"ones": "is_duplicate", "zeros": "1 - is_duplicate", **sums}
     # Keys that cannot be null draw no inferred filters, so several readers can share this one shuffle.

@@ -200,10 +200,16 @@ def classify_candidate_pairs(spark: SparkSession, data_dir: str, **boosting: Any
     return scored.selectExpr("qid1 AS qid_a", "qid2 AS qid_b", "cosine", *VERDICT)
 
 
+def scaled_split(features: DataFrame) -> tuple[splits.Split, Scaler]:
+    """The complete rows of a feature table, scaled and split at random, and the bounds that scaled them."""
+    complete = steps.complete_rows(features)
+    scaler = Scaler.fit(complete)
+    return splits.shuffled(scaler.transform(complete)), scaler
+
+
 def _hold_out(features: DataFrame, boosting: Boosting) -> tuple[DataFrame, TrainingSet]:
     """Predictions for a random fifth of the complete pairs, and the other pairs, on which they rest."""
-    complete = steps.complete_rows(features)
-    split = splits.shuffled(Scaler.fit(complete).transform(complete))
+    split, _ = scaled_split(features)
     training = TrainingSet(split.train)
     predicted = training.fit(boosting).predict(split.test)
     return predicted.select("id", "is_duplicate", "probability", "prediction"), training
