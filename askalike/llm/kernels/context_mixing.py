@@ -33,6 +33,7 @@ _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1
 _BITS_SO_FAR = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
 _STAGE_AT_DEPTH = np.array([1, 2, 3, 3, 4, 4, 5, 5, 6, 6, 6, 7])
 _STAGES, _CONFIDENCES, _LOGIT_RANGE = 8, 16, 12
+_GATES = _STAGES * 8 * _CONFIDENCES
 
 
 class Mixer(NamedTuple):
@@ -156,37 +157,46 @@ def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"part": [part], "counts": to_lists(row[None].astype(np.float32))})
 
 
-def fit_mixer(counts: np.ndarray, texts: pa.Array, rate: float = 0.03) -> Mixer:
-    """Learn weights and refinement online, in one pass over the bits of ``texts`` in random order.
+def first_parameters() -> np.ndarray:
+    """Equal weights, followed by a refinement that changes nothing."""
+    weights = np.full(PREDICTORS * _GATES, 1 / PREDICTORS)
+    return np.append(weights, np.zeros(256 * (2 * _LOGIT_RANGE + 2))).astype(np.float32)
 
-    ``counts`` include these texts. Each bit is left out of its own counts, so that a predictor earns no trust
-    for what it merely remembers.
+
+def mixer_of(counts: np.ndarray, parameters: np.ndarray) -> Mixer:
+    weights, refinement = np.split(parameters, [PREDICTORS * _GATES])
+    return Mixer(_logit(counts), _confidence(counts[-1]), weights.reshape(PREDICTORS, -1), refinement)
+
+
+def learn(batches: Iterable[pa.RecordBatch], counts: np.ndarray, rate: float = 0.03) -> Iterator[pa.RecordBatch]:
+    """``place, value, uses``: the parameters after an online pass over each chunk of units, in random order.
+
+    ``counts`` include these units. Each bit is left out of its own counts, so that a predictor earns no trust
+    for what it merely remembers. The n occurrences of a byte are spread over root n visits of equal weight.
     """
-    weights = np.full((PREDICTORS, _STAGES * 8 * _CONFIDENCES), 1 / PREDICTORS, np.float32)
-    refinement = np.zeros(256 * (2 * _LOGIT_RANGE + 2), np.float32)
-    mixer = Mixer(_logit(counts), _confidence(counts[-1]), weights, refinement)
-    if not len(texts):
-        return mixer
-    events, occurrences = _counted_events(pa.concat_batches(count_units([pa.record_batch({"text": texts})])))
-    stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(events.symbols)), occurrences))
-    weight_travel, refinement_travel = np.ones_like(weights), np.ones_like(refinement)
-
-    def descend(values: np.ndarray, travel: np.ndarray, places: np.ndarray, slopes: np.ndarray) -> None:
-        slope = np.bincount(places.ravel(), slopes.ravel(), len(values))
-        travel += slope**2
-        values -= rate * slope / np.sqrt(travel)
-
-    for chosen in np.array_split(stream, 1 + len(stream) // _EVENTS_PER_UPDATE):
-        bits = _BITS[events.symbols[chosen]]
-        seen = [table[slots] for table, slots in zip(counts, events.slots(chosen, counts.shape[1]))]
-        seen = np.maximum(np.array(seen) - np.eye(2, dtype=np.float32)[bits], 0)
-        opinions = _logit(seen)
-        logit, gate, knot, share = _mix(mixer, events, chosen, opinions, _confidence(seen[-1]))
-        error = (1 + np.tanh(logit / 2)) / 2 - bits
-        for own, travel, opinion in zip(weights, weight_travel, opinions):
-            descend(own, travel, gate, error * opinion)
-        descend(refinement, refinement_travel, np.array([knot, knot + 1]), np.array([1 - share, share]) * error)
-    return mixer
+    for units in map(pa.concat_batches, chunked(batches, len, _WORDS_PER_CHUNK)):
+        events, occurrences = _counted_events(units)
+        visits = np.ceil(np.sqrt(occurrences)).astype(np.int64)
+        stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(visits)), visits))
+        parameters = first_parameters()
+        mixer, travel, uses = mixer_of(counts, parameters), np.ones_like(parameters), np.zeros(len(parameters))
+        for chosen in np.array_split(stream, 1 + len(stream) // _EVENTS_PER_UPDATE):
+            bits = _BITS[events.symbols[chosen]]
+            seen = [table[slots] for table, slots in zip(counts, events.slots(chosen, counts.shape[1]))]
+            seen = np.maximum(np.array(seen) - np.eye(2, dtype=np.float32)[bits], 0)
+            opinions = _logit(seen)
+            logit, gate, knot, share = _mix(mixer, events, chosen, opinions, _confidence(seen[-1]))
+            times = (occurrences[chosen] / visits[chosen])[:, None]
+            error = times * ((1 + np.tanh(logit / 2)) / 2 - bits)
+            knot += PREDICTORS * _GATES
+            places = np.array([*(gate + number * _GATES for number in range(PREDICTORS)), knot, knot + 1])
+            slopes = np.array([*opinions, 1 - share, share]) * error
+            slope = np.bincount(places.ravel(), slopes.ravel(), len(parameters))
+            travel += slope**2
+            parameters -= rate * slope / np.sqrt(travel)
+            np.add.at(uses, places.ravel(), np.broadcast_to(times, places.shape).ravel())
+        used = np.flatnonzero(uses)
+        yield pa.record_batch({"place": used, "value": parameters[used], "uses": uses[used]})
 
 
 def word_bits(tokens: pa.Array, mixer: Mixer) -> pa.Array:

@@ -1,8 +1,8 @@
 """Scoring texts with a context-mixing language model, beside plain word frequencies as a baseline.
 
 Spark counts the words and links of all training texts, and from those the predictors' tables of a fixed size.
-The mixer on top of them has a few thousand numbers, learnt online from a bounded sample. The finished model is
-broadcast and no longer changes, so a text's score does not depend on what else is scored.
+The mixer on top of them has a few thousand numbers, learnt online from all texts in tasks and averaged. The model is
+then broadcast and no longer changes, so a text's score does not depend on what else is scored.
 
 The word counts grow with the corpus and stay a table. Its commonest rows are broadcast and answer nearly every
 token in place; only the rare tokens are joined, and priced there in sorted order.
@@ -18,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askalike.llm.documents import dropping_shuffles, excerpts, texts
+from askalike.llm.documents import dropping_shuffles, texts
 from askalike.llm.kernels.context_mixing import (
     PREDICTORS,
     Mixer,
     add_counts,
     count_bits,
     count_units,
-    fit_mixer,
+    first_parameters,
+    learn,
+    mixer_of,
     score_batches,
     word_bits,
 )
@@ -33,8 +35,6 @@ from askalike.runtime.scratch import materialize, measure
 
 SMOOTHING = 0.5
 TABLE_BITS = 19
-MIXER_EXCERPTS = 1000
-EXCERPT_CHARS = 300
 COMMON_WORDS = 300_000
 
 _LONGEST_COMMON_WORD = 40
@@ -49,13 +49,11 @@ class LanguageModel(NamedTuple):
     n_distinct: int
 
 
-def fit_language_model(
-    documents: DataFrame, table_bits: int = TABLE_BITS, mixer_excerpts: int = MIXER_EXCERPTS
-) -> LanguageModel:
+def fit_language_model(documents: DataFrame, table_bits: int = TABLE_BITS) -> LanguageModel:
     """Learn from the whole text of every row. Without rows, every byte costs 8 bits.
 
     Tokens are the words, with A to Z lower-cased, and one end mark per text. Each predictor has ``2 ** table_bits``
-    slots. The mixer learns from at most ``mixer_excerpts`` excerpts of ``EXCERPT_CHARS`` characters.
+    slots.
     """
     corpus, n_slots = texts(documents).select("text"), 1 << table_bits
     with dropping_shuffles(documents.sparkSession):
@@ -68,9 +66,14 @@ def fit_language_model(
     counts = np.zeros((PREDICTORS, n_slots, 2), np.float32)
     for part, row in zip(*parts.mapInArrow(add_counts, schema).toArrow().columns):
         counts.reshape(-1, len(row))[part.as_py()] = row.values
-    sample = pa.array(excerpts(documents, mixer_excerpts, EXCERPT_CHARS), pa.string())
+    shared = documents.sparkSession.sparkContext.broadcast(counts)
+    mixed = units.sortWithinPartitions(F.xxhash64("token", "link"))
+    learnt = mixed.mapInArrow(lambda batches: learn(batches, shared.value), "place bigint, value float, uses double")
+    parameters = first_parameters()
+    for place, value in learnt.groupBy("place").agg(F.expr("sum(value * uses) / sum(uses)")).collect():
+        parameters[place] = value
     word_counts = units.where("token IS NOT NULL").drop("link")
-    return LanguageModel(fit_mixer(counts, sample), word_counts, stats["total"] or 0, stats["words"])
+    return LanguageModel(mixer_of(counts, parameters), word_counts, stats["total"] or 0, stats["words"])
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, common_words: int = COMMON_WORDS) -> DataFrame:

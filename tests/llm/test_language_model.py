@@ -79,3 +79,11 @@ def test_the_report_learns_from_four_fifths_and_generalises(spark, small_data):
     assert base_columns(scored) == ordered(word_frequency_scores(rows, training))
     rates = sorted(row.bits_per_byte for row in scored if row.held_out)
     assert len(rates) == len(rows) - len(training) and rates[len(rates) // 2] < 2.6
+
+
+def test_the_mixer_learns_from_every_text_and_from_both_ends_of_a_long_one(spark):
+    # Made-up texts: the first byte of each letter has a refinement curve that no other text reaches.
+    letters = [chr(code) for code in range(0x100, 0x800, 0x80)]
+    texts = [f"{letters[0]} {'plain words ' * 200}{letters[1]}", *letters[2:], *["plain words"] * 3000]
+    curves = fit_language_model(frame(spark, list(enumerate(texts)))).mixer.refinement.reshape(256, -1)
+    assert all(curves[(256 + letter.encode()[0]) >> 1].any() for letter in letters)
