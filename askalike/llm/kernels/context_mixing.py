@@ -1,8 +1,11 @@
 """Logistic context mixing (Mahoney 2005): predicting a text bit by bit from several hashed contexts.
 
 The coded text is every token followed by a space, where the last token is an end mark. Within a word, contexts
-reach back to its start. The first byte of a word is predicted from the last three of the word before; those four
-bytes are a *link*. Equal words and equal links therefore cost the same, and each is worked out only once.
+reach back to its start. The first byte of a word, its *link*, is predicted from the last three of the word before.
+Equal *pairs* of a token and the one before it therefore cost the same, and each is worked out only once.
+
+A context is known by a 56-bit hash, which makes a *key* together with the byte that follows. Each key has a count of
+its own, and the counts behind each of its bits are sums over neighbouring keys.
 """
 
 from __future__ import annotations
@@ -14,18 +17,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from askalike.kernels.arrays import chunked, ranges, starts, to_lists, to_matrix
-from askalike.llm.kernels.text import flat_bytes, is_space, octets, scramble, text_chunks, to_binary, words
+from askalike.kernels.arrays import ranges, starts
+from askalike.llm.kernels.text import (
+    flat_bytes,
+    is_space,
+    octets,
+    run_heads,
+    scramble,
+    span_hashes,
+    text_chunks,
+    to_binary,
+    words,
+)
 
 # The predictors see this many bytes; one more sees the whole word.
 ORDERS = (1, 2, 3, 5)
 PREDICTORS = len(ORDERS) + 1
 
 _CHUNK_BYTES = 6 << 20
-_WORDS_PER_CHUNK = 20_000
+_WORD_CHUNK_BYTES = 4 << 20
 _EVENTS_PER_STEP = 2048
 _EVENTS_PER_UPDATE = 256
-_COUNTS_PER_ROW = 1 << 15
 _PRIOR_COUNT = 0.2
 
 _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1
@@ -37,18 +49,21 @@ _GATES = _STAGES * 8 * _CONFIDENCES
 
 
 class Mixer(NamedTuple):
-    """A fitted model.
+    """How the predictors' opinions are combined.
 
-    ``logits`` holds each predictor's opinion per slot, and ``confidence`` how much the whole-word predictor has seen
-    there. ``weights`` has one set for each gate: the place in the word, the bit, and that confidence. ``refinement``
-    corrects the mixed logit by a curve for each partial byte.
+    ``weights`` has one set for each gate: the place in the word, the bit, and how much the whole-word predictor has
+    seen there. ``refinement`` corrects the mixed logit by a curve for each partial byte.
     """
 
-    logits: np.ndarray
-    confidence: np.ndarray
     weights: np.ndarray
     refinement: np.ndarray
 
+    @classmethod
+    def of(cls, parameters: np.ndarray) -> Mixer:
+        """Views of one flat array, laid out like ``first_parameters``."""
+        weights, refinement = np.split(parameters, [PREDICTORS * _GATES])
+        return cls(weights.reshape(PREDICTORS, -1), refinement)
+
 
 class Tokens(NamedTuple):
     """The tokens of some texts as numbers in a ``vocabulary``; those of text ``i`` begin at ``first[i]``."""
@@ -68,17 +83,6 @@ def tokenise(texts: pa.Array) -> Tokens:
     return Tokens(encoded.dictionary, encoded.indices.to_numpy(), spans.first + np.arange(len(spans.first)))
 
 
-def links_of(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct links, and which of them follows each token. That of an end mark opens its own text."""
-    letters, offsets = flat_bytes(tokens.vocabulary)
-    last = [letters.take(offsets[1:] - back, mode="clip") * (np.diff(offsets) >= back) for back in (1, 2, 3)]
-    ending = np.array([1 << 24, 1 << 16, 1 << 8]) @ last
-    following = np.roll(tokens.numbers, -1)
-    following[tokens.first[1:] - 1] = tokens.numbers[tokens.first[:-1]]
-    links = pa.array(ending.take(tokens.numbers) + letters[offsets[:-1]].take(following)).dictionary_encode()
-    return links.dictionary.to_numpy(), links.indices.to_numpy()
-
-
 class Events(NamedTuple):
     """Bytes to predict, each with the ``recent`` bytes before it, how many of those count, and a hash of them all."""
 
@@ -89,9 +93,13 @@ class Events(NamedTuple):
     stages: np.ndarray
 
     @classmethod
-    def of_links(cls, links: np.ndarray) -> Events:
-        recent = (0x20 << 56 | links >> 8 << 32).view(np.uint64)
-        return cls(links & 0xFF, recent, np.full(len(links), 4), recent, np.zeros_like(links))
+    def of_links(cls, previous: pa.Array, tokens: pa.Array) -> Events:
+        """The first byte of each token."""
+        (letters, offsets), (following, first) = flat_bytes(previous), flat_bytes(tokens)
+        ending = octets(np.append(np.zeros(8, np.uint8), letters))[offsets[1:]]
+        recent, seen = ending >> np.uint64(8) | np.uint64(0x20 << 56), np.minimum(np.diff(offsets), 3) + 1
+        prefix = scramble(recent >> (64 - 8 * seen).view(np.uint64) | np.uint64(1 << 63))
+        return cls(following[first[:-1]].astype(np.int64), recent, seen, prefix, np.zeros_like(seen))
 
     @classmethod
     def of_words(cls, vocabulary: pa.Array) -> tuple[Events, np.ndarray, np.ndarray]:
@@ -110,51 +118,79 @@ class Events(NamedTuple):
         stages = _STAGE_AT_DEPTH.take(depth[at], mode="clip")
         return cls(symbols[at], recent, depth[at] + 1, prefix[at], stages), word, event
 
-    def slots(self, chosen: slice | np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
-        """For each predictor, the slots of the eight bits of the ``chosen`` events."""
-        seen, stage = self.seen[chosen], self.stages[chosen].view(np.uint64) << np.uint64(60)
-        recent = (self.recent[chosen] >> (64 - 8 * np.minimum(order, seen)).view(np.uint64) for order in ORDERS)
-        contexts = [context + stage if order < 3 else context for order, context in zip(ORDERS, recent)]
-        bits_so_far = _BITS_SO_FAR.take(self.symbols[chosen], axis=0)
-        for context in (*contexts, self.prefix[chosen]):
-            yield (scramble(context) % np.uint64(n_slots - 256)).view(np.int64)[:, None] + bits_so_far
+    def keys(self) -> np.ndarray:
+        """A row of keys for each order, and one for the whole word."""
+        contexts = []
+        for order in ORDERS:
+            width = np.minimum(order, self.seen)
+            kind = (self.stages if order < 3 else 0) << 56 | order << 52 | width << 48
+            contexts.append(self.recent >> (64 - 8 * width).view(np.uint64) | kind.view(np.uint64))
+        return np.array([_keys(context, self.symbols) for context in (*contexts, self.prefix)])
 
-    def steps(self) -> list[slice]:
-        return [slice(at, at + _EVENTS_PER_STEP) for at in range(0, len(self.symbols), _EVENTS_PER_STEP)]
 
+class Block:
+    """What the predictors say about each distinct byte, or *case*, of the pairs ``previous, token, n``.
 
-def count_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``token, link, n`` for each chunk of ``text``, where one of the first two is null."""
+    ``common`` and ``fetched`` hold the counts of their contexts. With ``left_out`` at 1, each bit is taken out of its
+    own counts.
+    """
+
+    def __init__(self, pairs: pa.Table, common: pa.Table, fetched: pa.Table, left_out: int = 0):
+        events, self.pair, event = _spell_out(pairs)
+        context = scramble(events.prefix[: len(pairs)])[self.pair] + events.prefix[event]
+        cases, self.case = np.unique(_keys(context, events.symbols[event]), return_inverse=True)
+        self.occurrences = np.bincount(self.case, pairs["n"].to_numpy()[self.pair]).astype(np.int64)
+        spelt = np.empty(len(cases), np.int64)
+        spelt[self.case] = event
+        self.symbols, self.stages = events.symbols[spelt], events.stages[spelt]
+
+        self._predictors = []
+        counts = [(table["key"].to_numpy(), table["n"].to_numpy()) for table in (common, fetched.sort_by("key"))]
+        for asked in events.keys():
+            keys, n, place = _with_rivals(asked, counts)
+            self._predictors.append((*_opinions(keys, n, left_out), place[spelt]))
+
+    def mix(self, mixer: Mixer, chosen: slice | np.ndarray) -> tuple:
+        """Each bit's refined logit, with the opinions, the gate, the knot of the curve and the next knot's share."""
+        opinions = [logits.take(place[chosen], axis=0) for logits, _, place in self._predictors]
+        _, confidence, place = self._predictors[-1]
+        gate = (8 * self.stages[chosen, None] + np.arange(8)) * _CONFIDENCES + confidence.take(place[chosen], axis=0)
+        mixed = sum(weights.take(gate) * opinion for weights, opinion in zip(mixer.weights, opinions))
+        along = np.clip(mixed, -_LOGIT_RANGE, _LOGIT_RANGE) + _LOGIT_RANGE
+        knot = _BITS_SO_FAR.take(self.symbols[chosen], axis=0) * (2 * _LOGIT_RANGE + 2) + along.astype(np.int32)
+        share, low = along - np.floor(along), mixer.refinement.take(knot)
+        return mixed + low + share * (mixer.refinement[1:].take(knot) - low), opinions, gate, knot, share
+
+
+def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``previous, token, n`` for each chunk of ``text``. Every text follows an end mark."""
     for batch in text_chunks(batches, _CHUNK_BYTES):
-        tokens = tokenise(batch["text"])
-        links, link_of_token = links_of(tokens)
-        no_links, no_tokens = pa.nulls(len(tokens.vocabulary), pa.int64()), pa.nulls(len(links), pa.binary())
-        yield pa.record_batch({"token": tokens.vocabulary, "link": no_links, "n": np.bincount(tokens.numbers)})
-        yield pa.record_batch({"token": no_tokens, "link": links, "n": np.bincount(link_of_token)})
-
-
-def count_bits(batches: Iterable[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
-    """``part, counts``: the 0s and 1s that ``token, link, n`` show each slot, as numbered parts of one flat table."""
-    counts = np.zeros((PREDICTORS, 2 * n_slots), np.int64)
-    for units in map(pa.concat_batches, chunked(batches, len, _WORDS_PER_CHUNK)):
-        events, occurrences = _counted_events(units)
-        for step in events.steps():
-            bits, times = _BITS.take(events.symbols[step], axis=0), np.repeat(occurrences[step], 8)
-            for table, slots in zip(counts, events.slots(step, n_slots)):
-                np.add.at(table, (2 * slots + bits).ravel(), times)
-    for part, row in enumerate(counts.reshape(-1, min(_COUNTS_PER_ROW, n_slots))):
-        if row.any():
-            yield pa.record_batch({"part": [part], "counts": to_lists(row[None].astype(np.float32))})
-
-
-def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the rows of ``part, counts`` that have the same part."""
-    totals = {}
-    for batch in batches:
-        for part, row in zip(batch["part"].to_pylist(), to_matrix(batch["counts"], len(batch["counts"][0]))):
-            totals[part] = totals.get(part, 0) + row.astype(np.float64)
-    for part, row in totals.items():
-        yield pa.record_batch({"part": [part], "counts": to_lists(row[None].astype(np.float32))})
+        vocabulary, numbers, _ = tokenise(batch["text"])
+        pairs, n = np.unique(np.roll(numbers, 1).astype(np.int64) * len(vocabulary) + numbers, return_counts=True)
+        previous, token = map(vocabulary.take, np.divmod(pairs, len(vocabulary)))
+        yield pa.record_batch({"previous": previous, "token": token, "n": n})
+
+
+def count_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, n`` for each chunk of words, ``token, n``, or of links, which also have ``previous``."""
+    for units in text_chunks(batches, _WORD_CHUNK_BYTES, "token"):
+        n = units["n"].to_numpy()
+        if "previous" in units.column_names:
+            events = Events.of_links(units["previous"], units["token"])
+        else:
+            events, word, event = Events.of_words(units["token"])
+            n = np.bincount(event, n[word])
+        for row in events.keys():
+            keys, place = np.unique(row, return_inverse=True)
+            yield pa.record_batch({"key": keys, "n": np.bincount(place, n).astype(np.int64)})
+
+
+def rare_contexts(pairs: pa.Table, common: pa.Table) -> pa.Table:
+    """``block, context`` for the contexts of a block of pairs that ``common`` does not hold."""
+    contexts = _contexts(_spell_out(pairs)[0].keys())
+    first, stop = _extent(common["key"].to_numpy(), contexts)
+    rare = contexts[first == stop]
+    return pa.table({"block": np.full(len(rare), pairs["block"][0].as_py()), "context": rare})
 
 
 def first_parameters() -> np.ndarray:
@@ -163,61 +199,57 @@ def first_parameters() -> np.ndarray:
     return np.append(weights, np.zeros(256 * (2 * _LOGIT_RANGE + 2))).astype(np.float32)
 
 
-def mixer_of(counts: np.ndarray, parameters: np.ndarray) -> Mixer:
-    weights, refinement = np.split(parameters, [PREDICTORS * _GATES])
-    return Mixer(_logit(counts), _confidence(counts[-1]), weights.reshape(PREDICTORS, -1), refinement)
-
-
-def learn(batches: Iterable[pa.RecordBatch], counts: np.ndarray, rate: float = 0.03) -> Iterator[pa.RecordBatch]:
-    """``place, value, uses``: the parameters after an online pass over each chunk of units, in random order.
+def learn(pairs: pa.Table, common: pa.Table, fetched: pa.Table, rate: float = 0.03) -> pa.Table:
+    """``place, value, uses``: the parameters after an online pass over all bytes of a block, in random order.
 
-    ``counts`` include these units. Each bit is left out of its own counts, so that a predictor earns no trust
+    The counts include these pairs. Each bit is left out of its own counts, so that a predictor earns no trust
     for what it merely remembers. The n occurrences of a byte are spread over root n visits of equal weight.
     """
-    for units in map(pa.concat_batches, chunked(batches, len, _WORDS_PER_CHUNK)):
-        events, occurrences = _counted_events(units)
-        visits = np.ceil(np.sqrt(occurrences)).astype(np.int64)
-        stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(visits)), visits))
-        parameters = first_parameters()
-        mixer, travel, uses = mixer_of(counts, parameters), np.ones_like(parameters), np.zeros(len(parameters))
-        for chosen in np.array_split(stream, 1 + len(stream) // _EVENTS_PER_UPDATE):
-            bits = _BITS[events.symbols[chosen]]
-            seen = [table[slots] for table, slots in zip(counts, events.slots(chosen, counts.shape[1]))]
-            seen = np.maximum(np.array(seen) - np.eye(2, dtype=np.float32)[bits], 0)
-            opinions = _logit(seen)
-            logit, gate, knot, share = _mix(mixer, events, chosen, opinions, _confidence(seen[-1]))
-            times = (occurrences[chosen] / visits[chosen])[:, None]
-            error = times * ((1 + np.tanh(logit / 2)) / 2 - bits)
-            knot += PREDICTORS * _GATES
-            places = np.array([*(gate + number * _GATES for number in range(PREDICTORS)), knot, knot + 1])
-            slopes = np.array([*opinions, 1 - share, share]) * error
-            slope = np.bincount(places.ravel(), slopes.ravel(), len(parameters))
-            travel += slope**2
-            parameters -= rate * slope / np.sqrt(travel)
-            np.add.at(uses, places.ravel(), np.broadcast_to(times, places.shape).ravel())
-        used = np.flatnonzero(uses)
-        yield pa.record_batch({"place": used, "value": parameters[used], "uses": uses[used]})
-
-
-def word_bits(tokens: pa.Array, mixer: Mixer) -> pa.Array:
-    """The bits that each token takes after its first byte, with the space that closes it."""
-    events, word, event = Events.of_words(tokens)
-    return pa.array(np.bincount(word, _costs(mixer, events)[event], len(tokens)), pa.float64())
-
-
-def score_batches(
-    batches: Iterable[pa.RecordBatch], mixer: Mixer, common: pa.Table, smoothing: float
-) -> Iterator[pa.RecordBatch]:
-    """``doc_id, text`` to ``doc_id, n_tokens, n_bytes, bits, log_counts, rare``.
-
-    ``common`` has ``token, n, bits``. The result adds up the bits of all links and of those tokens, and their
-    ``log10(n + smoothing)``. The other tokens are listed as ``rare``.
+    block, parameters = Block(pairs, common, fetched, left_out=1), first_parameters()
+    visits = np.ceil(np.sqrt(block.occurrences)).astype(np.int64)
+    stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(visits)), visits))
+    mixer, travel, uses = Mixer.of(parameters), np.ones_like(parameters), np.zeros(len(parameters))
+    totals = np.zeros_like(parameters)
+    for chosen in np.array_split(stream, 1 + len(stream) // _EVENTS_PER_UPDATE):
+        logit, opinions, gate, knot, share = block.mix(mixer, chosen)
+        times = (block.occurrences[chosen] / visits[chosen])[:, None]
+        error = (times * ((1 + np.tanh(logit / 2)) / 2 - _BITS[block.symbols[chosen]])).astype(np.float32)
+        knot += PREDICTORS * _GATES
+        places = np.ravel([*(gate + number * _GATES for number in range(PREDICTORS)), knot, knot + 1])
+        slopes = np.array([*opinions, 1 - share, share]) * error
+        totals.fill(0)
+        np.add.at(totals, places, slopes.ravel())
+        travel += totals**2
+        parameters -= rate * totals / np.sqrt(travel)
+        np.add.at(uses, places, np.broadcast_to(times, slopes.shape).ravel())
+    used = np.flatnonzero(uses)
+    return pa.table({"place": used, "value": parameters[used], "uses": uses[used]})
+
+
+def price(pairs: pa.Table, common: pa.Table, fetched: pa.Table, mixer: Mixer) -> pa.Table:
+    """``pair, uses, bits`` for the pairs of a block that have ``uses``: the bits of the token and its closing space."""
+    block = Block(pairs, common, fetched)
+    costs = np.empty(len(block.symbols))
+    for at in range(0, len(costs), _EVENTS_PER_STEP):
+        step = slice(at, at + _EVENTS_PER_STEP)
+        logit = block.mix(mixer, step)[0]
+        against = np.where(_BITS.take(block.symbols[step], axis=0), -logit, logit)
+        costs[step] = np.log2((1 + np.exp(np.minimum(against, 60))).prod(axis=1, dtype=np.float64))
+    ids = _pair_ids(_hashes(pairs["previous"].combine_chunks()), _hashes(pairs["token"].combine_chunks()))
+    uses, bits = pairs["uses"].to_numpy(), np.bincount(block.pair, costs[block.case])
+    return pa.table({"pair": ids, "uses": uses, "bits": bits}).filter(uses > 0)
+
+
+def score_batches(batches: Iterable[pa.RecordBatch], common: pa.Table, smoothing: float) -> Iterator[pa.RecordBatch]:
+    """``doc_id, text`` to ``doc_id, n_tokens, n_bytes, pairs, log_counts, rare``.
+
+    ``common`` has ``token, n``. The result adds up ``log10(n + smoothing)`` of those tokens and lists the others as
+    ``rare``.
     """
-    log_counts, bits = np.append(np.log10(common["n"].to_numpy() + smoothing), 0), np.append(common["bits"], 0)
+    log_counts = np.append(np.log10(common["n"].to_numpy() + smoothing), 0)
     for batch in text_chunks(batches, _CHUNK_BYTES):
-        vocabulary, numbers, first = tokens = tokenise(batch["text"])
-        links, link_of_token = links_of(tokens)
-        link_bits = _costs(mixer, Events.of_links(links)).take(link_of_token)
+        vocabulary, numbers, first = tokenise(batch["text"])
+        hashes = _hashes(vocabulary).take(numbers)
         place = pc.index_in(vocabulary, common["token"]).fill_null(-1).to_numpy().take(numbers)
         rare = np.flatnonzero(place < 0)
         yield pa.record_batch(
@@ -225,46 +257,74 @@ def score_batches(
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(first),
                 "n_bytes": np.add.reduceat(1 + np.diff(flat_bytes(vocabulary)[1]).take(numbers), first[:-1]),
-                "bits": np.add.reduceat(link_bits + bits.take(place), first[:-1]),
+                "pairs": pa.ListArray.from_arrays(first, _pair_ids(np.roll(hashes, 1), hashes)),
                 "log_counts": np.add.reduceat(log_counts.take(place), first[:-1]),
                 "rare": pa.ListArray.from_arrays(np.searchsorted(rare, first), vocabulary.take(numbers[rare])),
             }
         )
 
 
-def _counted_events(units: pa.RecordBatch) -> tuple[Events, np.ndarray]:
-    """The events of ``token, link, n`` and how often each occurs."""
-    tokens, links = (units.filter(units[kind].is_valid()) for kind in ("token", "link"))
-    within, word, event = Events.of_words(tokens["token"])
-    events = Events(*map(np.append, within, Events.of_links(links["link"].to_numpy())))
-    return events, np.append(np.bincount(event, tokens["n"].to_numpy()[word]), links["n"]).astype(np.int64)
+def _spell_out(pairs: pa.Table) -> tuple[Events, np.ndarray, np.ndarray]:
+    """The link of each pair, then the events within their words; and the pair and the event of each coded byte."""
+    previous, tokens = pairs["previous"].combine_chunks(), pairs["token"].combine_chunks()
+    encoded, links = tokens.dictionary_encode(), np.arange(len(pairs))
+    within, _, event = Events.of_words(encoded.dictionary)
+    offsets, word = flat_bytes(encoded.dictionary)[1], encoded.indices.to_numpy()
+    pair, at = ranges(offsets[word], offsets[word + 1])
+    events = Events(*map(np.append, Events.of_links(previous, tokens), within))
+    return events, np.append(links, pair), np.append(links, len(pairs) + event[at])
 
 
-def _costs(mixer: Mixer, events: Events) -> np.ndarray:
-    """The bits that each event takes."""
-    costs = np.empty(len(events.symbols))
-    for step in events.steps():
-        slots = list(events.slots(step, mixer.logits.shape[1]))
-        opinions = [table.take(slot) for table, slot in zip(mixer.logits, slots)]
-        logit = _mix(mixer, events, step, opinions, mixer.confidence.take(slots[-1]))[0]
-        against = np.where(_BITS.take(events.symbols[step], axis=0), -logit, logit)
-        costs[step] = np.log2((1 + np.exp(np.minimum(against, 60))).prod(axis=1, dtype=np.float64))
-    return costs
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    letters, offsets = flat_bytes(tokens)
+    return span_hashes(letters, offsets[:-1], offsets[1:])
+
+
+def _pair_ids(previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return scramble(scramble(previous) + tokens).view(np.int64)
+
+
+def _keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return scramble(contexts).view(np.int64) & ~0xFF | symbols
+
+
+def _contexts(keys: np.ndarray) -> np.ndarray:
+    """The distinct contexts of some keys, in order."""
+    contexts = np.sort(keys >> 8, axis=None)
+    return contexts[run_heads(contexts)]
+
+
+def _extent(keys: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each context begins and ends among sorted keys."""
+    return np.searchsorted(keys, contexts << 8), np.searchsorted(keys, contexts << 8 | 0xFF, "right")
 
 
-def _mix(mixer: Mixer, events: Events, chosen: slice | np.ndarray, opinions, confidence: np.ndarray) -> tuple:
-    """The refined logit of each bit, with the gate, the knot of the curve and the share of the next knot in it."""
-    gate = (8 * events.stages[chosen, None] + np.arange(8)) * _CONFIDENCES + confidence
-    mixed = sum(weights.take(gate) * opinion for weights, opinion in zip(mixer.weights, opinions))
-    along = np.clip(mixed, -_LOGIT_RANGE, _LOGIT_RANGE) + _LOGIT_RANGE
-    knot = _BITS_SO_FAR.take(events.symbols[chosen], axis=0) * (2 * _LOGIT_RANGE + 2) + along.astype(np.int32)
-    share, low = along - np.floor(along), mixer.refinement.take(knot)
-    return mixed + low + share * (mixer.refinement[1:].take(knot) - low), gate, knot, share
+def _with_rivals(asked: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple:
+    """The asked keys and all counted ones of the same contexts, in order; their counts; and where the asked lie."""
+    contexts, keys, n = _contexts(asked), [asked], []
+    for known, times in counts:
+        at = ranges(*_extent(known, contexts))[1]
+        keys.append(known[at])
+        n.append(times[at])
+    keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return keys, np.bincount(place[len(asked) :], np.concatenate(n), len(keys)).astype(np.int64), place[: len(asked)]
 
 
-def _logit(counts: np.ndarray) -> np.ndarray:
-    return np.log((counts[..., 1] + _PRIOR_COUNT) / (counts[..., 0] + _PRIOR_COUNT))
+def _opinions(keys: np.ndarray, n: np.ndarray, left_out: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each bit of sorted keys, the logit of a 1 after its context and the bits before, and the confidence."""
+    before = starts(n)
 
+    def sharing(bits: int) -> np.ndarray:
+        edges = np.append(np.flatnonzero(run_heads(keys >> 8 - bits)), len(keys))
+        return np.repeat(np.diff(before[edges]) - left_out, np.diff(edges))
 
-def _confidence(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(np.ceil(np.log1p(counts.sum(axis=-1))), _CONFIDENCES - 1).astype(np.uint8)
+    logits, confidence = np.empty((len(keys), 8), np.float32), np.empty((len(keys), 8), np.uint8)
+    total = sharing(0)
+    for bit in range(8):
+        same = sharing(bit + 1)
+        odds = (same.astype(np.float32) + _PRIOR_COUNT) / ((total - same).astype(np.float32) + _PRIOR_COUNT)
+        logits[:, bit] = np.log(odds)
+        confidence[:, bit] = np.minimum(np.ceil(np.log(1 + total.astype(np.float32))), _CONFIDENCES - 1)
+        total = same
+    logits *= (2 * _BITS - 1).astype(np.int8).take(keys & 0xFF, axis=0)
+    return logits, confidence

@@ -1,49 +1,62 @@
 """Scoring texts with a context-mixing language model, beside plain word frequencies as a baseline.
 
-Spark counts the words and links of all training texts, and from those the predictors' tables of a fixed size.
-The mixer on top of them has a few thousand numbers, learnt online from all texts in tasks and averaged. The model is
-then broadcast and no longer changes, so a text's score does not depend on what else is scored.
+Spark counts the word pairs of all training texts, and from those every context with the byte that follows it. The
+mixer on top learns online from every block of pairs, and the blocks' parameters are averaged. The finished model
+no longer changes, so a text's score does not depend on what else is scored.
 
-The word counts grow with the corpus and stay a table. Its commonest rows are broadcast and answer nearly every
-token in place; only the rare tokens are joined, and priced there in sorted order.
+The counts of words and of contexts grow with the corpus and stay tables. Their commonest rows are broadcast and
+answer most questions in place; the rest are joined. Each distinct pair is priced once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from math import log10
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from askalike.llm.documents import dropping_shuffles, texts
+from askalike.llm.documents import dropping_shuffles, shares, texts
 from askalike.llm.kernels.context_mixing import (
-    PREDICTORS,
     Mixer,
-    add_counts,
-    count_bits,
-    count_units,
+    count_keys,
+    count_pairs,
     first_parameters,
     learn,
-    mixer_of,
+    price,
+    rare_contexts,
     score_batches,
-    word_bits,
 )
-from askalike.runtime.scratch import materialize, measure
+from askalike.operators.lookup import Lookup
+from askalike.runtime.scratch import materialize, measure, release
 
 SMOOTHING = 0.5
-TABLE_BITS = 19
+TABLE_BITS = 21
 COMMON_WORDS = 300_000
 
 _LONGEST_COMMON_WORD = 40
+_BLOCK_BYTES = 400_000
+_BLOCKS_PER_TASK = 8
+_CODED_BYTES = "sum(length(token) + 1)"
+_INITIAL = "substring(token, 1, 1)"
+
+
+class Contexts(NamedTuple):
+    """``key, n`` of the commonest contexts, sorted, and ``context, key, n`` of all others if there are any."""
+
+    common: Broadcast
+    rare: DataFrame | None
 
 
 class LanguageModel(NamedTuple):
-    """The mixer, and the table of ``token, n`` with its total and its number of rows."""
+    """The mixer, the contexts, ``previous, token, n``, and ``token, n`` with its total and its number of rows."""
 
     mixer: Mixer
+    contexts: Contexts
+    pair_counts: DataFrame
     word_counts: DataFrame
     n_tokens: int
     n_distinct: int
@@ -52,28 +65,19 @@ class LanguageModel(NamedTuple):
 def fit_language_model(documents: DataFrame, table_bits: int = TABLE_BITS) -> LanguageModel:
     """Learn from the whole text of every row. Without rows, every byte costs 8 bits.
 
-    Tokens are the words, with A to Z lower-cased, and one end mark per text. Each predictor has ``2 ** table_bits``
-    slots.
+    Tokens are the words, with A to Z lower-cased, and one end mark per text. At most ``2 ** table_bits`` counts of 16
+    bytes are broadcast and the others are joined, so ``table_bits`` does not change the result.
     """
-    corpus, n_slots = texts(documents).select("text"), 1 << table_bits
     with dropping_shuffles(documents.sparkSession):
-        per_chunk = corpus.mapInArrow(count_units, "token binary, link bigint, n bigint").groupBy("token", "link")
-        totals = {"total": "sum(if(token IS NULL, 0, n))", "words": "count(token)"}
-        units, stats = measure(per_chunk.agg(F.expr("sum(n) AS n")).sortWithinPartitions("token"), **totals)
-
-    schema = "part bigint, counts array<float>"
-    parts = units.mapInArrow(lambda batches: count_bits(batches, n_slots), schema).repartition("part")
-    counts = np.zeros((PREDICTORS, n_slots, 2), np.float32)
-    for part, row in zip(*parts.mapInArrow(add_counts, schema).toArrow().columns):
-        counts.reshape(-1, len(row))[part.as_py()] = row.values
-    shared = documents.sparkSession.sparkContext.broadcast(counts)
-    mixed = units.sortWithinPartitions(F.xxhash64("token", "link"))
-    learnt = mixed.mapInArrow(lambda batches: learn(batches, shared.value), "place bigint, value float, uses double")
+        pairs, sizes = measure(_summed(_pairs(documents), "previous", "token"), coded=_CODED_BYTES)
+        word_counts, stats = measure(_summed(pairs, "token").sortWithinPartitions("token"), total="sum(n)")
+        contexts = _count_contexts(pairs, word_counts, 1 << table_bits)
+        learnt = _by_block(pairs, sizes["coded"], contexts, learn, "place bigint, value float, uses double")
+        averaged = materialize(learnt.groupBy("place").agg(F.expr("sum(value * uses) / sum(uses) AS value")))
     parameters = first_parameters()
-    for place, value in learnt.groupBy("place").agg(F.expr("sum(value * uses) / sum(uses)")).collect():
+    for place, value in averaged.collect():
         parameters[place] = value
-    word_counts = units.where("token IS NOT NULL").drop("link")
-    return LanguageModel(mixer_of(counts, parameters), word_counts, stats["total"] or 0, stats["words"])
+    return LanguageModel(Mixer.of(parameters), contexts, pairs, word_counts, stats["total"] or 0, stats["rows"])
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -86,40 +90,88 @@ def score_texts(documents: DataFrame, model: LanguageModel, common_words: int =
     A null or empty text is just the end mark, and texts of any length are scored whole. Repeated rows and rows without
     an id are scored like any other. Other columns are ignored, and an empty table gives no rows.
     """
-    context = documents.sparkSession.sparkContext
-    mixer = context.broadcast(tuple(model.mixer))
-
-    @F.arrow_udf("double")
-    def bits(tokens: pa.Array) -> pa.Array:
-        return word_bits(tokens, Mixer(*mixer.value))
-
-    common = context.broadcast(_commonest(model, common_words).withColumn("bits", bits("token")).toArrow())
-    scored = texts(documents).mapInArrow(
-        lambda batches: score_batches(batches, Mixer(*mixer.value), common.value, SMOOTHING),
-        "doc_id bigint, n_tokens bigint, n_bytes bigint, bits double, log_counts double, rare array<binary>",
-    )
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    with dropping_shuffles(documents.sparkSession):
+        prices = _price_pairs(documents, model)
+        short = model.word_counts.where(f"length(token) <= {_LONGEST_COMMON_WORD}")
+        commonest = short.where(F.col("n") > _cut(short, "n", common_words))
+        common = documents.sparkSession.sparkContext.broadcast(commonest.toArrow())
+        scored = texts(documents).mapInArrow(
+            lambda batches: score_batches(batches, common.value, SMOOTHING),
+            "doc_id bigint, n_tokens bigint, n_bytes bigint, pairs array<bigint>, "
+            "log_counts double, rare array<binary>",
+        )
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        priced = prices.join(scored.selectExpr("row", "explode(pairs) AS pair"), "bits")
+        bits = materialize(priced.groupBy("row").agg(F.expr("sum(bits) AS bits")))
+        release(prices.table)
     rare = scored.selectExpr("row", "explode(rare) AS token").join(model.word_counts, "token", "left")
-    rare = rare.withColumn("bits", bits("token")).groupBy("row").agg(
+    rare = rare.groupBy("row").agg(
         F.expr("count_if(n IS NULL) AS n_unknown"),
         F.expr(f"sum(log10(coalesce(n, 0) + {SMOOTHING}D)) AS rare_log_counts"),
-        F.expr("sum(bits) AS rare_bits"),
     )
     log_total = log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
-    return scored.join(rare, "row", "left").selectExpr(
+    return scored.join(bits, "row").join(rare, "row", "left").selectExpr(
         "doc_id",
         "n_tokens",
         "n_tokens - coalesce(n_unknown, 0) AS n_known",
         f"{model.n_tokens}L AS train_tokens",
         f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {log_total!r}D AS base_score",
-        "-(bits + coalesce(rare_bits, 0)) * log10(2) AS score",
-        "(bits + coalesce(rare_bits, 0)) / n_bytes AS bits_per_byte",
+        "-bits * log10(2) AS score",
+        "bits / n_bytes AS bits_per_byte",
     )
 
 
-def _commonest(model: LanguageModel, most: int) -> DataFrame:
-    """At most ``most`` short tokens with their counts. There are fewer distinct counts than the root of 2N."""
-    short = model.word_counts.where(f"length(token) <= {_LONGEST_COMMON_WORD}")
-    at_least = short.groupBy("n").count().selectExpr("n", "sum(count) OVER (ORDER BY n DESC) AS words")
-    least = at_least.where(f"words <= {most}").agg(F.min("n")).first()[0]
-    return short.where(F.col("n") >= least)
+def _pairs(documents: DataFrame) -> DataFrame:
+    return texts(documents).select("text").mapInArrow(count_pairs, "previous binary, token binary, n bigint")
+
+
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.expr("sum(n) AS n"))
+
+
+def _count_contexts(pairs: DataFrame, word_counts: DataFrame, most: int) -> Contexts:
+    """Count all keys, and broadcast at most ``most``. The keys of one context stay together."""
+    links = _summed(pairs.withColumn("token", F.expr(_INITIAL)), "previous", "token")
+    within, across = (units.mapInArrow(count_keys, "key bigint, n bigint") for units in (word_counts, links))
+    keys = within.union(across).withColumn("context", F.shiftright("key", 8)).repartition("context")
+    total = "sum(n) OVER (PARTITION BY context) AS total"
+    counts = materialize(_summed(keys, "context", "key").selectExpr("key", "n", total))
+    cut = _cut(counts, "total", most)
+    common = counts.where(f"total > {cut}").drop("total").toArrow().sort_by("key").combine_chunks()
+    rare = counts.where(f"total <= {cut}").selectExpr("shiftright(key, 8) AS context", "key", "n")
+    return Contexts(pairs.sparkSession.sparkContext.broadcast(common), rare if cut else None)
+
+
+def _price_pairs(documents: DataFrame, model: LanguageModel) -> Lookup:
+    """``pair, uses, bits`` for the distinct pairs of the documents."""
+    asked = _summed(_pairs(documents), "previous", "token").selectExpr("previous", "token", "0L AS n", "n AS uses")
+    pairs, sizes = measure(asked, coded=_CODED_BYTES)
+    work, schema = partial(price, mixer=model.mixer), "pair bigint, uses bigint, bits double"
+    prices = Lookup(_by_block(pairs, sizes["coded"], model.contexts, work, schema), "pair", uses="uses")
+    release(pairs)
+    return prices
+
+
+def _by_block(pairs: DataFrame, coded: int | None, contexts: Contexts, work: Callable, schema: str) -> DataFrame:
+    """Apply ``work`` to each block of pairs, the common counts, and the rare counts that the block needs.
+
+    Pairs with the same previous word and the same initial share a block. Together they code ``coded`` bytes.
+    """
+    (common, rare), n_blocks = contexts, shares(coded, _BLOCK_BYTES)
+    n_tasks = max(shares(n_blocks, _BLOCKS_PER_TASK), min(n_blocks, pairs.sparkSession.sparkContext.defaultParallelism))
+
+    def blocks() -> GroupedData:
+        block = F.expr(f"pmod(xxhash64(previous, {_INITIAL}), {n_blocks})")
+        return pairs.withColumn("block", block).repartition(n_tasks, "block").groupBy("block")
+
+    if rare is None:
+        return blocks().applyInArrow(lambda block: work(block, common.value, common.value[:0]), schema)
+    asked = blocks().applyInArrow(lambda block: rare_contexts(block, common.value), "block bigint, context bigint")
+    fetched = asked.join(rare, "context").drop("context").repartition(n_tasks, "block").groupBy("block")
+    return blocks().cogroup(fetched).applyInArrow(lambda block, counts: work(block, common.value, counts), schema)
+
+
+def _cut(table: DataFrame, count: str, most: int) -> int:
+    """The ``count`` above which at most ``most`` rows lie. There are fewer distinct counts than the root of 2N."""
+    at_least = table.groupBy(count).count().selectExpr(count, f"sum(count) OVER (ORDER BY {count} DESC) AS rows")
+    return at_least.where(f"rows > {most}").agg(F.max(count)).first()[0] or 0

@@ -87,3 +87,10 @@ def test_the_mixer_learns_from_every_text_and_from_both_ends_of_a_long_one(spark
     texts = [f"{letters[0]} {'plain words ' * 200}{letters[1]}", *letters[2:], *["plain words"] * 3000]
     curves = fit_language_model(frame(spark, list(enumerate(texts)))).mixer.refinement.reshape(256, -1)
     assert all(curves[(256 + letter.encode()[0]) >> 1].any() for letter in letters)
+
+
+def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, odd, training, model, as_if_large):
+    joined = fit_language_model(frame(spark, training), table_bits=9)
+    rows = odd.select("doc_id", "text").union(frame(spark, training[:20]).select("doc_id", "text"))
+    expected, found = (sorted(row.score for row in score_texts(rows, each).collect()) for each in (model, joined))
+    assert found == pytest.approx(expected)
