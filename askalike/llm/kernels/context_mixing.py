@@ -1,8 +1,9 @@
 """Logistic context mixing (Mahoney 2005): predicting a text bit by bit from several hashed contexts.
 
-The coded text is every token followed by a space, where the last token is an end mark. Within a word, contexts
-reach back to its start. The first byte of a word, its *link*, is predicted from the last three of the word before.
-Equal *pairs* of a token and the one before it therefore cost the same, and each is worked out only once.
+The coded text is every token followed by a space, where the last token is an end mark. For every byte, one predictor
+sees the whole previous word and all of the present one so far. The others reach back to the word's start, or into the
+previous word for the first byte, the *link*. Equal *pairs* of a token and the one before it therefore cost the same,
+and each is worked out only once.
 
 A context is known by a 56-bit hash, which makes a *key* together with the byte that follows. Each key has a count of
 its own, and the counts behind each of its bits are sums over neighbouring keys.
@@ -30,9 +31,9 @@ from askalike.llm.kernels.text import (
     words,
 )
 
-# The predictors see this many bytes; one more sees the whole word.
+# The predictors see this many bytes; one more sees the whole word, and the last one the word before it as well.
 ORDERS = (1, 2, 3, 5)
-PREDICTORS = len(ORDERS) + 1
+PREDICTORS = len(ORDERS) + 2
 
 _CHUNK_BYTES = 6 << 20
 _WORD_CHUNK_BYTES = 4 << 20
@@ -44,14 +45,14 @@ _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1
 # For each bit of each byte, a 1 followed by the bits before it.
 _BITS_SO_FAR = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
 _STAGE_AT_DEPTH = np.array([1, 2, 3, 3, 4, 4, 5, 5, 6, 6, 6, 7])
-_STAGES, _CONFIDENCES, _LOGIT_RANGE = 8, 16, 12
-_GATES = _STAGES * 8 * _CONFIDENCES
+_STAGES, _CONFIDENCES, _PAIR_CONFIDENCES, _LOGIT_RANGE = 8, 16, 4, 12
+_GATES = _STAGES * 8 * _CONFIDENCES * _PAIR_CONFIDENCES
 
 
 class Mixer(NamedTuple):
     """How the predictors' opinions are combined.
 
-    ``weights`` has one set for each gate: the place in the word, the bit, and how much the whole-word predictor has
+    ``weights`` has one set for each gate: the place in the word, the bit, and how much the last two predictors have
     seen there. ``refinement`` corrects the mixed logit by a curve for each partial byte.
     """
 
@@ -97,9 +98,8 @@ class Events(NamedTuple):
         """The first byte of each token."""
         (letters, offsets), (following, first) = flat_bytes(previous), flat_bytes(tokens)
         ending = octets(np.append(np.zeros(8, np.uint8), letters))[offsets[1:]]
-        recent, seen = ending >> np.uint64(8) | np.uint64(0x20 << 56), np.minimum(np.diff(offsets), 3) + 1
-        prefix = scramble(recent >> (64 - 8 * seen).view(np.uint64) | np.uint64(1 << 63))
-        return cls(following[first[:-1]].astype(np.int64), recent, seen, prefix, np.zeros_like(seen))
+        recent, seen = ending >> np.uint64(8) | np.uint64(0x20 << 56), np.diff(offsets) + 1
+        return cls(following[first[:-1]].astype(np.int64), recent, seen, _hashes(previous), np.zeros_like(seen))
 
     @classmethod
     def of_words(cls, vocabulary: pa.Array) -> tuple[Events, np.ndarray, np.ndarray]:
@@ -131,8 +131,8 @@ class Events(NamedTuple):
 class Block:
     """What the predictors say about each distinct byte, or *case*, of the pairs ``previous, token, n``.
 
-    ``common`` and ``fetched`` hold the counts of their contexts. With ``left_out`` at 1, each bit is taken out of its
-    own counts.
+    The last predictor counts among these pairs, so they must include all with the same previous word and initial.
+    ``common`` and ``fetched`` hold the other counts. With ``left_out`` at 1, each bit is taken out of its own counts.
     """
 
     def __init__(self, pairs: pa.Table, common: pa.Table, fetched: pa.Table, left_out: int = 0):
@@ -150,11 +150,17 @@ class Block:
             keys, n, place = _with_rivals(asked, counts)
             self._predictors.append((*_opinions(keys, n, left_out), place[spelt]))
 
+        # A link's rivals lie in other blocks, but there the whole-word predictor has the same context.
+        logits, confidence = _opinions(cases, self.occurrences, left_out)
+        links, (word_logits, word_confidence, place) = self.stages == 0, self._predictors[-1]
+        logits[links], confidence[links] = word_logits[place[links]], word_confidence[place[links]]
+        self._predictors.append((logits, np.minimum(confidence, _PAIR_CONFIDENCES - 1), np.arange(len(cases))))
+
     def mix(self, mixer: Mixer, chosen: slice | np.ndarray) -> tuple:
         """Each bit's refined logit, with the opinions, the gate, the knot of the curve and the next knot's share."""
         opinions = [logits.take(place[chosen], axis=0) for logits, _, place in self._predictors]
-        _, confidence, place = self._predictors[-1]
-        gate = (8 * self.stages[chosen, None] + np.arange(8)) * _CONFIDENCES + confidence.take(place[chosen], axis=0)
+        word, pair = (confidence.take(place[chosen], axis=0) for _, confidence, place in self._predictors[-2:])
+        gate = ((8 * self.stages[chosen, None] + np.arange(8)) * _CONFIDENCES + word) * _PAIR_CONFIDENCES + pair
         mixed = sum(weights.take(gate) * opinion for weights, opinion in zip(mixer.weights, opinions))
         along = np.clip(mixed, -_LOGIT_RANGE, _LOGIT_RANGE) + _LOGIT_RANGE
         knot = _BITS_SO_FAR.take(self.symbols[chosen], axis=0) * (2 * _LOGIT_RANGE + 2) + along.astype(np.int32)

@@ -144,8 +144,9 @@ def _count_contexts(pairs: DataFrame, word_counts: DataFrame, most: int) -> Cont
 
 def _price_pairs(documents: DataFrame, model: LanguageModel) -> Lookup:
     """``pair, uses, bits`` for the distinct pairs of the documents."""
-    asked = _summed(_pairs(documents), "previous", "token").selectExpr("previous", "token", "0L AS n", "n AS uses")
-    pairs, sizes = measure(asked, coded=_CODED_BYTES)
+    asked = _pairs(documents).selectExpr("previous", "token", "0L AS n", "n AS uses")
+    both = asked.union(model.pair_counts.selectExpr("*", "0L")).groupBy("previous", "token")
+    pairs, sizes = measure(both.agg(F.expr("sum(n) AS n"), F.expr("sum(uses) AS uses")), coded=_CODED_BYTES)
     work, schema = partial(price, mixer=model.mixer), "pair bigint, uses bigint, bits double"
     prices = Lookup(_by_block(pairs, sizes["coded"], model.contexts, work, schema), "pair", uses="uses")
     release(pairs)

@@ -1,12 +1,13 @@
 import random
 from collections import Counter
-from itertools import product
-from math import log10
+from itertools import pairwise, product
+from math import exp, log, log10
 from zlib import crc32
 
 import pytest
 
-from askalike.llm import queries
+from askalike.llm import language_model, queries
+from askalike.llm.kernels.context_mixing import ORDERS, Mixer, first_parameters
 from askalike.llm.language_model import fit_language_model, score_texts
 from tests.llm.support import frame, odd_rows, ordered, prose, words
 
@@ -94,3 +95,35 @@ def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, odd, train
     rows = odd.select("doc_id", "text").union(frame(spark, training[:20]).select("doc_id", "text"))
     expected, found = (sorted(row.score for row in score_texts(rows, each).collect()) for each in (model, joined))
     assert found == pytest.approx(expected)
+
+
+def test_the_whole_previous_word_bears_on_every_byte(spark):
+    texts = ["station master", "solution manual", "station manual", "solution master"]
+    model = fit_language_model(frame(spark, list(enumerate(texts[:2] * 50))))
+    scores = [row.score for row in sorted(score_texts(frame(spark, list(enumerate(texts))), model).collect())]
+    assert min(scores[:2]) > max(scores[2:]) + 0.3
+
+
+def bits_in_context(text):
+    for previous, token in pairwise([b" ", *text.encode().lower().split(), b" "]):
+        for depth, byte in enumerate(token + b" "):
+            before, stage = token[:depth] or previous + b" ", [0, 1, 2, 3, 3, 4, 4, 5, 5, 6, 6, 6, 7][min(depth, 12)]
+            contexts = [(order, before[-order:], order < 3 and stage) for order in ORDERS]
+            contexts += [before, (previous, token[:depth])]
+            for place, bit in enumerate(bits := f"{byte:08b}"):
+                yield [(context, bits[:place]) for context in contexts], int(bit)
+
+
+def test_scores_under_equal_weights_match_plain_counting_across_blocks(spark, training, monkeypatch):
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 1000)
+    seen, rows = training[:40], [*training[35:45], (1, ""), (2, "žluťoučký kůň")]
+    counts = Counter((each, bit) for _, text in seen for contexts, bit in bits_in_context(text) for each in contexts)
+
+    def log_chance(contexts, bit):
+        logit = sum(log((counts[each, bit] + 0.2) / (counts[each, 1 - bit] + 0.2)) for each in contexts)
+        return -log10(1 + exp(-logit / len(contexts)))
+
+    model = fit_language_model(frame(spark, seen), table_bits=10)._replace(mixer=Mixer.of(first_parameters()))
+    found = {row.doc_id: row.score for row in score_texts(frame(spark, rows), model).collect()}
+    expected = {doc_id: sum(log_chance(*each) for each in bits_in_context(text)) for doc_id, text in rows}
+    assert found == pytest.approx(expected, rel=1e-5)
