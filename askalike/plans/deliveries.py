@@ -56,18 +56,21 @@ def ingest_pair_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return pairs.read()
 
 
-def import_pair_csv(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+def import_pair_csv(spark: SparkSession, path: str, output_dir: str | None = None, in_parts: bool = False) -> DataFrame:
     """Import one CSV file of labelled pairs, named in place of the folder of tables, with a task per block.
 
     Good records go to the table ``imported_pairs`` and bad ones, with their reason and text, to
     ``import_quarantine``. The result is read back from both: ``record_no`` in file order from 1, ``status``, and
     the pair columns of a good record. An unchanged file is not read again; a changed one replaces both tables.
+
+    With ``in_parts``, ``path`` is a folder of numbered parts, cut at line ends, that together are the file.
     """
     file, output = Location(spark, path), Output(spark, output_dir)
-    if file.is_folder():
+    if file.is_folder() and not in_parts:
         raise ValueError(f"{file.path} should be a single CSV file")
     source = file.stamp()
-    judged = once(lambda: materialize(judge_records(records_under_header(spark, file.path, PAIR_COLUMNS).drop("file"))))
+    records = once(lambda: records_under_header(spark, file.path, PAIR_COLUMNS, in_parts))
+    judged = once(lambda: materialize(judge_records(records().drop("file"))))
     bad = output.table("import_quarantine").read_or_build(
         lambda: judged().where("reason IS NOT NULL").select("record_no", "reason", "record"), source
     )

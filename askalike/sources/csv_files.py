@@ -63,9 +63,9 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return reader.csv(path, multiLine=True, lineSep="\n", nullValue=no_marker, mode="FAILFAST")
 
 
-def records_under_header(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+def records_under_header(spark: SparkSession, path: str, header: Sequence[str], in_parts: bool = False) -> DataFrame:
     """``file, record_no, record``, from 1, of CSV files of any size. Raises if one starts with another header."""
-    records = materialize(split_records(spark, path))
+    records = materialize(split_records(spark, path, in_parts))
     if odd := records.where((F.col("record_no") == 0) & (split_fields("record") != F.lit(list(header)))).first():
         raise ValueError(f"{odd.file} should start with the header {','.join(header)}")
     return records.where("record_no > 0")

@@ -20,11 +20,18 @@ _ENDS_OPEN = rf'(?:(?:{QUOTED}|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
 _HAS_TEXT = r"line NOT IN ('', '\r')"
 
 
-def split_records(spark: SparkSession, path: str) -> DataFrame:
-    """``file, record_no, record``, counting from 0 without gaps. An empty line outside quotes is no record."""
+def split_records(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
+    """``file, record_no, record``, counting from 0 without gaps. An empty line outside quotes is no record.
+
+    With ``in_parts``, the folder is one file that was cut at line ends. The first number in a part's name orders it.
+    """
+    file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    if in_parts:
+        number = F.regexp_extract("_metadata.file_name", "[0-9]+", 0).try_cast("bigint")
+        file, block = F.lit(path), F.struct(number.alias("number"), file.alias("part"), block.alias("start"))
     lines = spark.read.text(path, lineSep="\n").select(
-        F.expr("_metadata.file_path AS file"),
-        F.expr("_metadata.file_block_start AS block"),
+        file.alias("file"),
+        block.alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
         F.col("value").rlike(rf"\A{_ENDS_OPEN}").alias("opens"),

@@ -26,6 +26,15 @@ def test_records_keep_their_place_however_the_file_is_divided(spark, tmp_path, s
     assert found == [(number, *row) for number, (_, row) in enumerate(RECORDS, 1)]
 
 
+def test_numbered_parts_are_one_file_even_when_cut_inside_quotes(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "40"})
+    lines = (HEADER + "".join(text for text, _ in RECORDS)).encode().splitlines(keepends=True)
+    for number, at in enumerate(range(0, len(lines), 3), 99_995):
+        (tmp_path / f"part-{number}.txt").write_bytes(b"".join(lines[at : at + 3]))
+    found = sorted(import_pair_csv(spark, tmp_path, in_parts=True).collect())
+    assert found == [(number, *row) for number, (_, row) in enumerate(RECORDS, 1)]
+
+
 def test_a_rerun_adds_nothing_and_a_changed_file_replaces_the_rows(spark, tmp_path):
     file, output = tmp_path / "pairs.csv", Output(spark, tmp_path / "out")
     file.write_text(HEADER + "1,2,3,a,b,1\nx,2,3,a,b,1")
