@@ -76,6 +76,14 @@ def test_validation_rows_decide_how_many_trees_are_grown(spark):
     assert 10 < training.fit(Boosting(learning_rate=0.2)).trees.getNumTrees < Boosting.rounds
 
 
+def test_few_rows_grow_more_trees_while_the_validation_loss_falls(spark):
+    assert TrainingSet(random_features(spark, 2000)).fit(Boosting(rounds=20, learning_rate=0.05)).n_trees == 20
+
+
+def test_all_trees_are_grown_when_no_row_can_be_set_aside(spark):
+    assert TrainingSet(random_features(spark, 1)).fit(Boosting(rounds=16)).n_trees == 16
+
+
 def test_tree_settings_reach_the_learner(spark):
     rows = random_features(spark, 400)
     training = TrainingSet(rows)
