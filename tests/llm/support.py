@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
@@ -122,3 +124,23 @@ def without_repeated_lines(rows, edits: int, min_chars: int = 1) -> list[tuple]:
         kept = [line for number, line in enumerate((text or "").split("\n")) if number not in removed]
         result.append((doc_id, removed, "\n".join(kept)))
     return result
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The nodes of the prefix trie, with the digests of their endings, by listing the members of every prefix."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    n_children, leaves, saved, nodes = Counter(), Counter(), Counter(), []
+    for prefix in sorted(members, key=len, reverse=True):
+        ids, parent = members[prefix], prefix[:-1] if prefix else None
+        ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix))
+        leaves[prefix] += not n_children[prefix]
+        saved[prefix] += (len(ids) - 1) * len(prefix[-1][1]) if prefix else 0
+        sums = len(ids), n_children[prefix], leaves[prefix], saved[prefix]
+        nodes.append((ids[0], len(prefix), members.get(parent, [None])[0], *sums, sha256(ends.encode()).hexdigest()))
+        n_children[parent] += 1
+        leaves[parent] += leaves[prefix]
+        saved[parent] += saved[prefix]
+    return nodes
