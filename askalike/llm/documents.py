@@ -53,6 +53,12 @@ def shares(total: int | None, each: int) -> int:
     return max(1, -(-(total or 0) // each))
 
 
+def count_cut(table: DataFrame, count: str, most: int) -> int:
+    """The ``count`` above which at most ``most`` rows lie. There are fewer distinct counts than the root of 2N."""
+    at_least = table.groupBy(count).count().selectExpr(count, f"sum(count) OVER (ORDER BY {count} DESC) AS rows")
+    return at_least.where(f"rows > {most}").agg(F.max(count)).first()[0] or 0
+
+
 @contextmanager
 def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each table stored inside the block as soon as it is written."""

@@ -10,9 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from askalike.llm import byte_pairs
+from askalike.llm.alignment import align_tokenizers, load_vocabularies
 from askalike.llm.exact_copies import exact_copies
 from askalike.llm.language_model import fit_language_model, score_texts
 from askalike.llm.lines import dedup_lines
+from askalike.llm.main_text import extract_main_text
 from askalike.llm.mixing import mix_sources
 from askalike.llm.near_copies import near_copies
 from askalike.llm.neighbours import nearest_neighbours
@@ -22,6 +24,7 @@ from askalike.llm.secret_examples import planted_examples
 from askalike.llm.secret_scan import RULES, TAGGED, find_secrets, train_tagger
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -34,10 +37,14 @@ def held_out(folds: int) -> str:
     return f"(crc32(string(doc_id)) % {folds} <=> 1)"
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_model(tokenizer_dir: str | None = None) -> bytes:
-    """The multilingual 50k vocabulary from a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    return byte_pairs.build_model(byte_pairs.read_ranks(path))
+    """The multilingual 50k vocabulary."""
+    return byte_pairs.build_model(byte_pairs.read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir)))
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +130,15 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents")
     scored = score_texts(documents, fit_language_model(documents.where(f"NOT {held_out(5)}")))
     return scored.selectExpr("doc_id", f"{held_out(5)} AS held_out", "* EXCEPT (doc_id)")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, without the furniture around it."""
+    return extract_main_text(read_table(spark, sf_dir, "pages"))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a 50k byte-level and a 32k sentencepiece vocabulary line up in every document."""
+    vocabularies = load_vocabularies(*(tokenizer_file(name, tokenizer_dir) for name in ALIGNED_FILES))
+    aligned = align_tokenizers(read_table(spark, sf_dir, "documents"), vocabularies).documents
+    return aligned.selectExpr("* EXCEPT (groups)", "if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
