@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from askalike.operators.classifier import Boosting, Classifier, TrainingSet
+from askalike.operators.boosting import Booster, Boosting, TrainingSet
+from askalike.operators.classifier import Classifier
+from askalike.operators.features import FEATURES
+from askalike.runtime.scratch import materialize, release
 
-# Rounds times learning rate of the first attempt; the loss has usually levelled off by then.
-_FIRST_DISTANCE = 10
+_ROUNDS_PER_CHECK = 50
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class StoppedFit(NamedTuple):
 
     @property
     def best(self) -> Classifier:
-        return self.grown.first_rounds(self.best_round) if self.best_round else self.grown
+        return self.grown.first_rounds(self.best_round)
 
 
 def fit_until_stopped(
@@ -52,16 +54,17 @@ def fit_until_stopped(
 ) -> StoppedFit:
     """Grow trees until ``rule`` stops, or up to ``boosting.rounds``. Without training rows there is no round.
 
-    MLlib knows no patience and cannot add to a model. But a longer fit starts with the trees of a shorter one,
-    so the rounds are doubled until the stop lies within them.
+    Trees are added some at a time. The validation rows keep their margins, so each tree is applied to them once.
     """
-    if not training.size:
-        return StoppedFit(training.fit(boosting), 0, [])
-    rounds = math.ceil(_FIRST_DISTANCE / boosting.learning_rate) + rule.patience
-    while True:
-        grown = training.fit(replace(boosting, rounds=min(rounds, boosting.rounds), validation_share=0))
-        losses = grown.losses_by_round(validation)
-        best = rule.best_round(losses)
-        if min(best + rule.patience, boosting.rounds) <= rounds:
-            return StoppedFit(grown, best, losses[: best + rule.patience])
-        rounds *= 2
+    watched, losses, best = materialize(validation.selectExpr("is_duplicate", *FEATURES, "0D AS margin")), [], 0
+    with Booster(training, boosting) as booster:
+        while not booster.is_finished:
+            added = booster.grow(max(_ROUNDS_PER_CHECK, rule.patience))
+            losses += added.losses_by_round(watched, "margin")
+            best = rule.best_round(losses)
+            if best + rule.patience <= len(losses):
+                break
+            spent, watched = watched, materialize(watched.withColumn("margin", F.col("margin") + added.margin()))
+            release(spent)
+    release(watched)
+    return StoppedFit(booster.classifier, best, losses[: best + rule.patience])

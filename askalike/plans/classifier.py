@@ -1,11 +1,12 @@
 """Jobs that train, judge and apply the duplicate classifier.
 
-Further keyword arguments, such as ``rounds`` and ``learning_rate``, are settings of ``operators.classifier.Boosting``.
+Further keyword arguments, such as ``rounds`` and ``learning_rate``, are settings of ``operators.boosting.Boosting``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from itertools import product
 from typing import Any
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askalike.operators import metrics, splits
+from askalike.operators.boosting import Booster, Boosting, TrainingSet
 from askalike.operators.catalogue import attach_sides, labelled_links, questions
-from askalike.operators.classifier import Boosting, TrainingSet
+from askalike.operators.classifier import Classifier, empty_trees
 from askalike.operators.distances import side_vocabulary
 from askalike.operators.features import FAMILIES, FEATURES, Language, feature_table
 from askalike.operators.lookup import Lookup
@@ -34,6 +36,7 @@ from askalike.sources.store import Output
 __all__ = [
     "duplicate_predictions",
     "duplicate_classifier_job",
+    "boosted_tree_model",
     "classifier_train_only_fit",
     "classifier_grid_search",
     "feature_ablation",
@@ -41,11 +44,10 @@ __all__ = [
     "classify_candidate_pairs",
 ]
 
-# Each of the grid's twelve fits runs this many rounds. More are fairer to the small rate, at a cost in proportion.
-GRID_ROUNDS = 40
-
 VERDICT = ("is_complete", "probability", "prediction")
 
+_PREDICTIONS = ("id", "is_duplicate", "probability", "prediction")
+
 
 def duplicate_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **boosting: Any
@@ -81,6 +83,41 @@ def duplicate_classifier_job(
     return output.table("test_metrics").replace(report.withColumn("baseline_log_loss", baseline))
 
 
+def boosted_tree_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rounds: int = 5000,
+    learning_rate: float = 0.01,
+    rounds_per_write: int = 500,
+    **boosting: Any,
+) -> DataFrame:
+    """Train through the whole nominal schedule, resuming after a stop, and publish the trees as a table.
+
+    Finished trees are added to ``trees`` every ``rounds_per_write`` rounds; see ``Classifier.to_table`` for its columns.
+    Started again on the same inputs and settings, also with more ``rounds``, the job continues from them to the model of
+    an unbroken run. The held-out fifth of the pairs is scored by the stored trees, into ``tree_predictions`` and
+    ``tree_metrics``.
+    """
+    if rounds_per_write < 1:
+        raise ValueError("rounds_per_write must be at least 1")
+    data, output = Dataset(spark, data_dir), Output(spark, output_dir)
+    settings, table = Boosting(rounds, learning_rate, **boosting), output.table("trees")
+    split, _ = scaled_split(steps.stored_features(data, output))
+    source = f"{data.stamp(*steps.FEATURE_INPUTS)};{replace(settings, rounds=0)}"
+    earlier = Classifier.from_table(table.read_or_build(lambda: Classifier(empty_trees()).to_table(spark), source))
+    with Booster(TrainingSet(split.train), settings, earlier) as booster:
+        while not booster.is_finished:
+            first_round = booster.classifier.n_trees + 1
+            table.add(booster.grow(rounds_per_write).to_table(spark, first_round))
+
+    stored = table.read().where(f"round_no <= {rounds}")
+    predicted = Classifier.from_table(stored).predict(split.test).select(*_PREDICTIONS)
+    written = output.table("tree_predictions").replace(predicted)
+    output.table("tree_metrics").replace(metrics.classification_metrics(written))
+    return stored.drop("gain")
+
+
 def classifier_train_only_fit(spark: SparkSession, data_dir: str, **boosting: Any) -> DataFrame:
     """Predict the trailing pairs from corrected features whose weights and scaling never saw them."""
     data = Dataset(spark, data_dir)
@@ -107,13 +144,13 @@ def classifier_grid_search(
     depths: Sequence[int] = (3, 5),
     learning_rates: Sequence[float] = (0.01, 0.1),
     folds: int = 3,
-    rounds: int = GRID_ROUNDS,
+    rounds: int = Boosting.rounds,
 ) -> DataFrame:
     """Choose tree depth and learning rate by cross-validation; all fits run side by side."""
     folded = splits.with_folds(steps.scaled_features(Dataset(spark, data_dir)), folds)
     trainings = concurrently(spark, *(partial(TrainingSet, folded.where(f"fold != {fold}")) for fold in range(folds)))
     grid = {
-        Boosting(rounds, rate, depth, validation_share=0): (f"{depth} AS max_depth", f"{rate}D AS learning_rate")
+        Boosting(rounds, rate, depth): (f"{depth} AS max_depth", f"{rate}D AS learning_rate")
         for depth, rate in product(depths, learning_rates)
     }
 
@@ -134,7 +171,7 @@ def classifier_grid_search(
 
 
 def feature_ablation(spark: SparkSession, data_dir: str, **boosting: Any) -> DataFrame:
-    """Measure what each family of features adds, by training once without it; all fits run side by side."""
+    """Measure what each family of features adds, by training once without it. The fits differ in nothing else."""
     split = splits.shuffled(steps.scaled_features(Dataset(spark, data_dir)))
     training = TrainingSet(split.train)
     variants = {}
@@ -212,4 +249,4 @@ def _hold_out(features: DataFrame, boosting: Boosting) -> tuple[DataFrame, Train
     split, _ = scaled_split(features)
     training = TrainingSet(split.train)
     predicted = training.fit(boosting).predict(split.test)
-    return predicted.select("id", "is_duplicate", "probability", "prediction"), training
+    return predicted.select(*_PREDICTIONS), training

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askalike.operators.classifier import Boosting, Classifier, TrainingSet
+from askalike.operators.boosting import Boosting, TrainingSet
+from askalike.operators.classifier import Classifier
 from askalike.operators.features import FEATURES, Language, feature_table
 from askalike.operators.scaling import Scaler
 from askalike.operators.tfidf import Vocabulary
@@ -40,21 +40,17 @@ class DuplicateModel(NamedTuple):
         if not commits:
             raise FileNotFoundError(f"no finished model in {path}")
         folder, notes = commits[-1]
-        trees = GBTClassificationModel.load(f"{folder}/trees") if notes["has_trees"] else None
         vocabulary = Vocabulary(spark.read.parquet(f"{folder}/vocabulary"))
-        return cls(vocabulary, Scaler(notes["bounds"]), Classifier(trees, tuple(notes["features"])))
+        return cls(vocabulary, Scaler(notes["bounds"]), Classifier.from_table(spark.read.parquet(f"{folder}/trees")))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Add a version under ``path``. Its parts become visible together or not at all."""
-        trees = self.classifier.trees
 
         def write(folder: str) -> None:
             self.vocabulary.table.drop("term_id").write.parquet(f"{folder}/vocabulary")
-            if trees is not None:
-                trees.save(f"{folder}/trees")
+            self.classifier.to_table(spark).write.parquet(f"{folder}/trees")
 
-        notes = {"bounds": self.scaler.bounds, "features": self.classifier.features, "has_trees": trees is not None}
-        Versions(spark, path).add(write, notes)
+        Versions(spark, path).add(write, {"bounds": self.scaler.bounds})
 
     def score(self, texts: DataFrame, language: Language) -> DataFrame:
         """Add ``is_complete``, and ``probability`` and ``prediction`` where it is true, to stored texts."""

@@ -7,8 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askalike.operators.boosting import Boosting
 from askalike.operators.changes import unseen
-from askalike.operators.classifier import Boosting
 from askalike.operators.distances import pair_distances
 from askalike.operators.tfidf import Vocabulary
 from askalike.plans import steps
