@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askalike.functions.numbers import log_cell
 from askalike.kernels.trees import (
     BINS,
     BLOCK_SCHEMA,
@@ -189,7 +190,7 @@ def _edges(scaled: DataFrame) -> np.ndarray:
     """
     rounded = ", ".join(f"rint({name} * 1e9) / 1e9" for name in FEATURES)
     values = scaled.selectExpr(f"posexplode(array({rounded})) AS (feature, value)")
-    cell = F.expr(f"int(asinh(value * 1e9) * {_CELLS_PER_LOG}) AS cell")
+    cell = F.expr(log_cell("value * 1e9", _CELLS_PER_LOG)).alias("cell")
     extent = F.expr("count(1) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     cells = values.groupBy("feature", cell).agg(*extent).toArrow().to_pandas().sort_values("cell")
     edges = np.full((len(FEATURES), BINS - 1), np.inf)

@@ -101,12 +101,6 @@ def measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, A
     return stored, observation.get
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """A reliable checkpoint, for when the exact partitions and their row order must be kept too."""
-    allow_checkpoints(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def allow_checkpoints(spark: SparkSession) -> None:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))

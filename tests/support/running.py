@@ -6,11 +6,12 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from askalike.operators.blocking import TILE_SETTING
+from askalike.operators.boosting import TASK_PAIRS_SETTING
 from askalike.operators.groups import GROUP_SETTING
 from askalike.operators.lookup import BROADCAST_SETTING
 
 # Limits so low that the tests' few rows take the paths that are meant for very large tables.
-LARGE_TABLE_LIMITS = {BROADCAST_SETTING: "600", TILE_SETTING: "4", GROUP_SETTING: "6"}
+LARGE_TABLE_LIMITS = {BROADCAST_SETTING: "600", TILE_SETTING: "4", GROUP_SETTING: "6", TASK_PAIRS_SETTING: "6"}
 
 
 @contextmanager

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askalike.operators import metrics
-from askalike.operators.classifier import Boosting, TrainingSet
+from askalike.operators.boosting import Boosting, TrainingSet
 from askalike.operators.features import FAMILIES, FEATURES
 from askalike.operators.scaling import Scaler
 from askalike.plans import classifier
@@ -26,7 +26,7 @@ def trained(spark, medium_data):
         classifier.score_incoming_pairs: {"data_dir": medium_data},
         classifier.classify_candidate_pairs: {"data_dir": medium_data},
         incoming_pair_features: {"data_dir": medium_data},
-        classifier.classifier_grid_search: {"data_dir": medium_data, "rounds": 5},
+        classifier.classifier_grid_search: {"data_dir": medium_data},
         classifier.feature_ablation: {"data_dir": medium_data},
         features_scaled: {"data_dir": medium_data},
     }
@@ -44,6 +44,11 @@ def random_features(spark, size, **fixed):
     return rows.selectExpr("*", "int(cos_similarity + lev_dist > 1) AS is_duplicate")
 
 
+def noisy_features(spark, size, **fixed):
+    noisy = "int(cos_similarity + lev_dist + pmod(xxhash64(id, 1), 1000) / 1000 > 1.5)"
+    return random_features(spark, size, **fixed).withColumn("is_duplicate", F.expr(noisy))
+
+
 def test_metrics_count_ties_as_half(spark):
     scored = spark.createDataFrame([(1, 0.9), (0, 0.6), (1, 0.6), (0, 0.2)], "is_duplicate int, probability double")
     assert_same_rows(metrics.classification_metrics(scored), [(4, 0.75, 0.875, 0.438905)], 1e-6)
@@ -70,26 +75,16 @@ def test_the_model_does_not_depend_on_how_rows_are_stored(spark):
     assert_same_rows(first.predict(rows), second.predict(rows), 0)
 
 
-def test_validation_rows_decide_how_many_trees_are_grown(spark):
-    noisy = "int(cos_similarity + lev_dist + pmod(xxhash64(id, 1), 1000) / 1000 > 1.5)"
-    training = TrainingSet(random_features(spark, 12_000).withColumn("is_duplicate", F.expr(noisy)))
-    assert 10 < training.fit(Boosting(learning_rate=0.2)).trees.getNumTrees < Boosting.rounds
-
-
-def test_few_rows_grow_more_trees_while_the_validation_loss_falls(spark):
-    assert TrainingSet(random_features(spark, 2000)).fit(Boosting(rounds=20, learning_rate=0.05)).n_trees == 20
-
-
-def test_all_trees_are_grown_when_no_row_can_be_set_aside(spark):
+def test_all_trees_are_grown_even_from_one_row(spark):
     assert TrainingSet(random_features(spark, 1)).fit(Boosting(rounds=16)).n_trees == 16
 
 
 def test_tree_settings_reach_the_learner(spark):
     rows = random_features(spark, 400)
     training = TrainingSet(rows)
-    for limit in ({"min_leaf_rows": 300}, {"min_gain": 5.0}):
-        assert training.fit(Boosting(rounds=1, **limit)).trees.totalNumNodes == 1
-    biased = training.fit(Boosting(rounds=1, min_gain=5.0, positive_weight=50))
+    for limit in ({"min_child_weight": 75}, {"min_gain": 400}):
+        assert training.fit(Boosting(rounds=1, **limit)).to_table(spark).count() == 1
+    biased = training.fit(Boosting(rounds=1, learning_rate=1, min_gain=1e6, positive_weight=50))
     assert biased.predict(rows).first().probability > 0.8
 
 
@@ -158,6 +153,16 @@ def test_ablation_leaves_out_each_family_once(trained):
     assert table.log_loss.max() < constant_loss(trained["features_scaled"].is_duplicate)
 
 
+def test_the_ablated_models_differ_only_in_their_features(spark, awkward_data, monkeypatch):
+    models, fit = {}, TrainingSet.fit
+    monkeypatch.setattr(TrainingSet, "fit", lambda rows, settings: models.setdefault(settings, fit(rows, settings)))
+    classifier.feature_ablation(spark, awkward_data)
+    assert [model.n_trees for model in models.values()] == [Boosting.rounds] * 7
+    for settings, model in models.items():
+        assert settings == Boosting(features=settings.features)
+        assert {name for name, share in model.importances().items() if share} <= set(settings.features)
+
+
 def test_candidates_are_the_unlabelled_near_duplicates(trained, medium_data):
     result = trained["classify_candidate_pairs"]
     labelled = {row[:2] for row in rows_of(specified(medium_data, "labelled_links"))}

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from askalike.operators import early_stopping, metrics
-from askalike.operators.classifier import Boosting, TrainingSet
+from askalike.operators.boosting import Boosting, TrainingSet
 from askalike.operators.early_stopping import StoppingRule, fit_until_stopped
 from askalike.operators.features import FEATURES
 from askalike.plans import diagnostics, steps
@@ -16,7 +16,7 @@ from askalike.sources.dataset import Dataset
 from askalike.sources.store import Output
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows
-from tests.test_classifier import random_features
+from tests.test_classifier import noisy_features, random_features
 
 
 def run_all(spark, data, folder, **settings):
@@ -50,14 +50,21 @@ def test_a_round_must_beat_the_best_by_the_margin_and_in_time(losses, best):
     assert StoppingRule(patience=2, min_improvement=0.5).best_round(losses) == best
 
 
-def test_doubling_the_rounds_gives_the_curve_of_one_long_fit(spark, monkeypatch):
-    monkeypatch.setattr(early_stopping, "_FIRST_DISTANCE", 0.1)
+def test_growing_in_stretches_gives_the_curve_of_one_long_fit(spark, monkeypatch):
+    monkeypatch.setattr(early_stopping, "_ROUNDS_PER_CHECK", 3)
     rows = random_features(spark, 400)
-    training, boosting = TrainingSet(rows), Boosting(7, 0.1, validation_share=0)
+    training, boosting = TrainingSet(rows), Boosting(7, 0.1)
     fit = fit_until_stopped(training, rows, boosting, StoppingRule(2, 0))
     assert fit.validation_losses == pytest.approx(training.fit(boosting).losses_by_round(rows))
 
 
+def test_validation_rows_decide_how_many_trees_are_grown(spark):
+    rows = noisy_features(spark, 12_000)
+    training, validation = TrainingSet(rows.where("id % 10 > 0")), rows.where("id % 10 = 0")
+    assert 10 < fit_until_stopped(training, validation, Boosting(learning_rate=0.2), StoppingRule()).best.n_trees < 125
+    assert fit_until_stopped(training, validation, Boosting(20, 0.05), StoppingRule(10, 0)).best.n_trees == 20
+
+
 def test_rounds_end_after_the_patience_and_the_best_model_is_saved(spark, finished, folder, medium_data, constant_loss):
     split, rounds = finished[0], finished[1]["classifier_early_stopping"]
     (best,) = rounds[rounds.is_best].itertuples()
