@@ -28,11 +28,15 @@ def thesaurus(synsets: DataFrame, word_forms: DataFrame) -> DataFrame:
     )
 
 
+def used_words(texts: DataFrame) -> DataFrame:
+    """Each distinct ``word`` among the tokens of the stripped texts."""
+    tokens = F.concat(clean_tokens("stripped1"), clean_tokens("stripped2"))
+    return texts.select(F.explode(tokens).alias("word")).distinct()
+
+
 def word_synonyms(texts: DataFrame, entries: DataFrame) -> DataFrame:
     """The :func:`thesaurus` entry, possibly empty, of every token of the stripped texts."""
-    tokens = F.concat(clean_tokens("stripped1"), clean_tokens("stripped2"))
-    used = texts.select(F.explode(tokens).alias("word")).distinct()
-    return used.join(entries, "word", "left").selectExpr(
+    return used_words(texts).join(entries, "word", "left").selectExpr(
         "word", "coalesce(n_synsets, 0) AS n_synsets", "coalesce(synonyms, array()) AS synonyms"
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askalike.operators import distances, sentiment, synonyms
 from askalike.operators.features import FEATURES, feature_table, with_edit_distance, with_lengths
+from askalike.operators.inflections import with_inferred_forms
 from askalike.operators.lookup import WordLookup
 from askalike.operators.ranking import number_rows
 from askalike.operators.wmd import WordSpace
@@ -21,6 +22,7 @@ __all__ = [
     "edit_distance",
     "synonym_expansion",
     "synonym_overlap",
+    "synonym_overlap_inflected",
     "sentiment_counts",
     "word_movers_distance",
     "wmd_approx",
@@ -59,8 +61,15 @@ def synonym_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     needed = steps.prepared_texts(data).select("id", "stripped1", "clean2")
     texts, thesaurus = concurrently(spark, lambda: materialize(needed).repartition("id"), lambda: _thesaurus(data))
-    expanded = texts.join(synonyms.expansions(texts, thesaurus).hint("merge"), "id")
-    return expanded.select("id", synonyms.synonym_overlap().alias("num_syn_words"))
+    return _overlap(texts, thesaurus)
+
+
+def synonym_overlap_inflected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count as ``synonym_overlap`` does, with synonyms also for the inflections that ``word_forms`` lacks."""
+    data = Dataset(spark, data_dir)
+    texts = materialize(steps.prepared_texts(data).select("id", "stripped1", "stripped2", "clean2"))
+    forms = with_inferred_forms(synonyms.used_words(texts), data.table("synsets"), data.table("word_forms"))
+    return _overlap(texts.repartition("id"), WordLookup(synonyms.thesaurus(data.table("synsets"), forms), "word"))
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +151,11 @@ def incoming_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(texts, fitted.vocabulary, language).selectExpr("id AS test_id", *FEATURES, "is_complete")
 
 
+def _overlap(texts: DataFrame, thesaurus: WordLookup) -> DataFrame:
+    expanded = texts.join(synonyms.expansions(texts, thesaurus).hint("merge"), "id")
+    return expanded.select("id", synonyms.synonym_overlap().alias("num_syn_words"))
+
+
 def _thesaurus(data: Dataset) -> WordLookup:
     return WordLookup(synonyms.thesaurus(data.table("synsets"), data.table("word_forms")), "word")
 

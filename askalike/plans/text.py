@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askalike.functions import tokens
 from askalike.functions.treebank import name_brackets, treebank_tokenize
 from askalike.operators import synonyms
+from askalike.operators.inflections import resolve_unlisted
 from askalike.operators.texts import clean_texts
 from askalike.plans.steps import main_texts, prepared_texts
 from askalike.runtime.parallel import spread
@@ -23,6 +24,7 @@ __all__ = [
     "lexicon_load",
     "word_vectors_unit",
     "word_synonyms",
+    "unlisted_inflections",
 ]
 
 
@@ -76,3 +78,9 @@ def word_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     thesaurus = synonyms.thesaurus(data.table("synsets"), data.table("word_forms"))
     return synonyms.word_synonyms(prepared_texts(data), thesaurus)
+
+
+def unlisted_inflections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the question words that ``word_forms`` lacks to base words by their endings, and give their synonyms."""
+    data = Dataset(spark, data_dir)
+    return resolve_unlisted(synonyms.used_words(prepared_texts(data)), data.table("synsets"), data.table("word_forms"))
