@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askalike.operators import metrics, reports
 from askalike.operators.distances import pair_distances
-from askalike.operators.features import FEATURES
+from askalike.operators.drift import column_drift
+from askalike.operators.features import FEATURES, feature_table
+from askalike.operators.scaling import WMD_CAP
 from askalike.operators.wmd import uncovered_words
 from askalike.plans import steps
+from askalike.runtime.parallel import concurrently
 from askalike.runtime.scratch import materialize
 from askalike.sources.dataset import Dataset
 
@@ -19,6 +24,7 @@ __all__ = [
     "threshold_curve",
     "hardest_pairs",
     "feature_label_report",
+    "feature_drift_report",
     "null_counts",
     "vector_coverage",
 ]
@@ -63,6 +69,17 @@ def feature_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.feature_separation(steps.scaled_features(Dataset(spark, data_dir)), FEATURES)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each feature of the incoming pairs departs from the labelled ones, to tell when to train again.
+
+    Only complete pairs count, and redelivered ones once. Values are unscaled, with the usual cap for an infinite ``wmd``.
+    """
+    data = Dataset(spark, data_dir)
+    fitted, texts = concurrently(spark, lambda: steps.fit_features(data), lambda: steps.incoming_texts(data))
+    groups = fitted.table, feature_table(texts, fitted.vocabulary, fitted.language)
+    return column_drift(*(rows.where("is_complete").replace(math.inf, WMD_CAP, "wmd") for rows in groups), FEATURES)
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing and infinite values per column, before and after incomplete pairs are dropped."""
     data = Dataset(spark, data_dir)
