@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askalike.functions.edits import edit_distance
 from askalike.functions.lengths import length_ratio, mean_token_length
 from askalike.functions.tokens import clean_tokens
 from askalike.operators.distances import DISTANCES, pair_distances
@@ -84,7 +85,7 @@ def with_lengths(texts: DataFrame) -> DataFrame:
 
 def with_edit_distance(texts: DataFrame) -> DataFrame:
     """Add ``lev_dist``, the character edit distance between the whole stripped texts."""
-    return texts.withColumn("lev_dist", F.expr("if(stripped1 = stripped2, 0, levenshtein(stripped1, stripped2))"))
+    return texts.withColumn("lev_dist", edit_distance("stripped1", "stripped2"))
 
 
 def feature_table(texts: DataFrame, vocabulary: Vocabulary, language: Language, corrected: bool = False) -> DataFrame:
