@@ -18,6 +18,7 @@ from askalike.plans import (
     similarity,
     tagging,
     text,
+    warehouse,
     word_cloud,
 )
 from askalike.streaming import incoming_pairs, labelled_pairs, new_questions
@@ -34,6 +35,7 @@ AREAS = (
     similarity,
     tagging,
     groups,
+    warehouse,
     corpus_study,
     labelled_pairs,
     new_questions,
