@@ -2,6 +2,6 @@
 
 A run consumes the files that have arrived since the last run with the same ``output_dir``, at most
 ``files_per_batch`` at a time, and returns the result so far. With ``every``, such as ``"1 minute"``,
-it keeps running instead. Rows count however late they come, so there is no watermark: what must be
-remembered lives in tables on shared storage and not in the executors' memory.
+it keeps running instead. Rows count however late they come, so there is no watermark. Which keys have
+come is remembered in Spark's keyed state, on disk and checkpointed, so no batch reads the stream's history.
 """

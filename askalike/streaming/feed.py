@@ -1,25 +1,34 @@
-"""Running a handler over the micro-batches of an input table."""
+"""Running a handler over the micro-batches of an input table, with or without a memory of the keys seen so far."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from askalike.runtime.scratch import scratch_scope
+from askalike.runtime.scratch import materialize, scratch_scope
+from askalike.runtime.settings import overriding
 from askalike.sources.dataset import Dataset
 from askalike.sources.store import Output
 
+Handler = Callable[[DataFrame, int], None]
+
+_STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def consume(
     data: Dataset,
     table: str,
     output: Output,
-    handle: Callable[[DataFrame, int], None],
+    handle: Handler,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> None:
-    """Call ``handle(rows, batch)`` for each micro-batch, keeping the stream's progress in ``output``.
+    """Call ``handle(rows, batch)`` for each micro-batch of ``prepare(stream)``, keeping the progress in ``output``.
 
     After a stop, the last batch may come again under the same number, so a handler must pass that
     number to every ``Table.add``. If it reads a table to decide what is new, it must write that
@@ -30,10 +39,53 @@ def consume(
         with scratch_scope():
             handle(rows, batch)
 
-    writer = data.stream(table, files_per_batch).writeStream.foreachBatch(handle_and_tidy)
+    writer = prepare(data.stream(table, files_per_batch)).writeStream.foreachBatch(handle_and_tidy).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", output.path("progress")).start()
+    # Unless the session says otherwise, state is kept on disk, where it may outgrow the executors' memory.
+    with overriding(data.spark, _STATE_SETTING, data.spark.conf.get(_STATE_SETTING, _STATE_ON_DISK)):
+        query = writer.option("checkpointLocation", output.path("progress")).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def consume_by_key(
+    data: Dataset,
+    table: str,
+    output: Output,
+    handle: Handler,
+    key: Sequence[str],
+    aggregates: Sequence[str] = (),
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    known: DataFrame | None = None,
+    **pace: Any,
+) -> None:
+    """:func:`consume`, with one stored row for each ``key`` in a batch: SQL ``aggregates`` of its rows there, and how
+    often the key had come ``before`` and has come ``after`` them.
+
+    The counts are Spark's keyed state, which is checkpointed with the progress. A batch touches only its own keys, so its
+    cost does not grow with the history, and hot keys are counted before the shuffle. The keys of the stream ``known``
+    count as having come before.
+    """
+
+    def with_totals(stream: DataFrame) -> DataFrame:
+        rows = prepare(stream)
+        keys = rows.select(*key) if known is None else rows.select(*key).unionByName(known)
+        return rows.unionByName(keys.groupBy(*key).agg(F.expr("count(1) AS _total")), allowMissingColumns=True)
+
+    def handle_keys(rows: DataFrame, batch: int) -> None:
+        counts = "max(_total) - count_if(_total IS NULL) AS before", "max(_total) AS after"
+        handle(materialize(rows.groupBy(*key).agg(*map(F.expr, (*counts, *aggregates))).where("before < after")), batch)
+
+    consume(data, table, output, handle_keys, with_totals, **pace)
+
+
+def consume_once(data: Dataset, table: str, output: Output, handle: Handler, key: str, **options: Any) -> None:
+    """:func:`consume` only the first of the rows that share a ``key``, however late the others come."""
+    rest = [f"any_value({name}, true) AS {name}" for name in data.stream(table).columns if name != key]
+
+    def handle_new(keys: DataFrame, batch: int) -> None:
+        handle(keys.where("before = 0").drop("before", "after"), batch)
+
+    consume_by_key(data, table, output, handle_new, [key], rest, **options)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askalike.operators.boosting import Boosting
-from askalike.operators.changes import unseen
 from askalike.operators.distances import pair_distances
 from askalike.operators.tfidf import Vocabulary
 from askalike.plans import steps
@@ -17,7 +16,7 @@ from askalike.plans.model import DuplicateModel
 from askalike.plans.similarity import NEAR_DUPLICATE
 from askalike.sources.dataset import Dataset
 from askalike.sources.store import Output
-from askalike.streaming.feed import consume
+from askalike.streaming.feed import consume_once
 
 __all__ = ["stream_hourly_similarity", "stream_score_pairs"]
 
@@ -35,12 +34,11 @@ def stream_hourly_similarity(
     data, output = Dataset(spark, data_dir), Output(spark, output_dir).within("stream_hourly_similarity")
     vocabulary = Vocabulary(output.table("vocabulary").read_or_build(lambda: steps.fit_texts(data).vocabulary.table))
     hours = output.keyed("hours", "hour_start", _add_hours).starting_empty(_HOURS)
-    counted = output.table("requests").starting_empty("test_id bigint")
 
     def update(requests: DataFrame, batch: int) -> None:
-        fresh = unseen(requests.where("sent_at IS NOT NULL"), counted.read(), "test_id")
+        timed = requests.where("sent_at IS NOT NULL")
         lacks_text = "question1 IS NULL OR question2 IS NULL AS lacks_text"
-        texts = steps.incoming_texts(data, fresh.selectExpr("*", f"{_HOUR_START} AS hour_start", lacks_text))
+        texts = steps.incoming_texts(data, timed.selectExpr("*", f"{_HOUR_START} AS hour_start", lacks_text))
         amounts = pair_distances(texts.repartition("id"), vocabulary, keep=["hour_start", "lacks_text"]).selectExpr(
             "hour_start",
             "1 AS n_pairs",
@@ -49,9 +47,8 @@ def stream_hourly_similarity(
             f"int(round(cos_similarity, 9) >= {NEAR_DUPLICATE}D) AS n_similar",
         )
         hours.add(_add_hours(amounts), batch)
-        counted.add(texts.selectExpr("id AS test_id"), batch)
 
-    consume(data, "incoming_pairs", output, update, **pace)
+    consume_once(data, "incoming_pairs", output, update, "test_id", **pace)
     mean = "sum_cosine / n_pairs AS mean_cosine"
     return hours.read().selectExpr("hour_start", "n_pairs", "n_missing_text", mean, "n_similar")
 
@@ -83,10 +80,10 @@ def stream_score_pairs(
     scores = output.table("scores").starting_empty(_SCORES)
 
     def score(requests: DataFrame, batch: int) -> None:
-        texts = steps.incoming_texts(data, unseen(requests, scores.read(), "test_id"))
+        texts = steps.incoming_texts(data, requests)
         scores.add(model.score(texts, language).selectExpr("id AS test_id", "sent_at", *VERDICT), batch)
 
-    consume(data, "incoming_pairs", output, score, **pace)
+    consume_once(data, "incoming_pairs", output, score, "test_id", **pace)
     return scores.read()
 
 

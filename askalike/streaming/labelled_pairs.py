@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askalike.operators.catalogue import FILLER, stack_sides
-from askalike.operators.profile import question_tallies, summarize_tallies, with_baseline
+from askalike.operators.profile import summarize_tallies, with_baseline
 from askalike.plans.deliveries import PairStore
-from askalike.runtime.scratch import materialize
 from askalike.sources.dataset import Dataset
 from askalike.sources.store import Output
-from askalike.streaming.feed import consume
+from askalike.streaming.feed import consume, consume_by_key
 
-__all__ = ["stream_merge_pair_files", "stream_pair_profile", "stream_question_catalogue"]
+__all__ = [
+    "stream_merge_pair_files",
+    "stream_pair_profile",
+    "stream_occurrence_counts",
+    "stream_question_texts",
+    "stream_question_catalogue",
+]
 
 _ENTRIES = "qid bigint, text string, n bigint, n_duplicate bigint, first_pair_id bigint"
 
@@ -33,31 +38,64 @@ def stream_merge_pair_files(
 def stream_pair_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: Any) -> DataFrame:
     """Publish the headline counts and the constant baseline after each batch of labelled pairs.
 
-    A batch moves the counts by what it changes for its own questions; the history is not recounted.
+    A batch moves the counts by what it changes for its own questions; the history is not read again.
     """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir).within("stream_pair_profile")
-    tallies = output.keyed("tallies", "qid", _add_tallies).starting_empty("qid bigint, n bigint, n_duplicate bigint")
     profile = output.table("profile")
-    profile.read_or_build(lambda: summarize_tallies(tallies.read()))
+    profile.read_or_build(lambda: summarize_tallies(spark.sql("SELECT 0L AS n, 0L AS n_duplicate LIMIT 0")))
 
-    def update(pairs: DataFrame, batch: int) -> None:
-        added = materialize(question_tallies(pairs))
-        before = tallies.read().join(added, "qid", "left_semi").selectExpr("qid", "n AS before")
-        steps = added.join(before, "qid", "left").selectExpr(
-            "sum(n) DIV 2 AS n_pairs",
+    def update(questions: DataFrame, batch: int) -> None:
+        steps = questions.selectExpr(
+            "sum(after - before) DIV 2 AS n_pairs",
             "sum(n_duplicate) DIV 2 AS n_duplicates",
-            "count_if(before IS NULL) AS n_questions",
-            "count_if(before = 1 OR before IS NULL AND n > 1) AS n_repeated",
+            "count_if(before = 0) AS n_questions",
+            "count_if(before < 2 AND after >= 2) AS n_repeated",
         )
         both = steps.union(profile.read().select(*steps.columns))
         counts = both.selectExpr(*(f"sum({name}) AS {name}" for name in steps.columns))
         profile.replace(with_baseline(counts), batch=batch)
-        tallies.add(added, batch)
 
-    consume(data, "question_pairs", output, update, **pace)
+    duplicates = ["sum(is_duplicate) AS n_duplicate"]
+    consume_by_key(data, "question_pairs", output, update, ["qid"], duplicates, stack_sides, **pace)
     return profile.read()
 
 
+def stream_occurrence_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: Any
+) -> DataFrame:
+    """Keep current how many questions have appeared once, twice and so on: ``n, n_questions``.
+
+    A batch moves its own questions from their old count to their new one. The table has fewer rows than the root of twice
+    the number of appearances, so it is simply rewritten.
+    """
+    data, output = Dataset(spark, data_dir), Output(spark, output_dir).within("stream_occurrence_counts")
+    counts = output.table("counts").starting_empty("n bigint, n_questions bigint")
+
+    def update(questions: DataFrame, batch: int) -> None:
+        moves = questions.selectExpr("stack(2, before, -1L, after, 1L) AS (n, n_questions)").union(counts.read())
+        totals = moves.groupBy("n").agg(F.expr("sum(n_questions) AS n_questions"))
+        counts.replace(totals.where("n_questions > 0"), batch=batch)
+
+    consume_by_key(data, "question_pairs", output, update, ["qid"], prepare=stack_sides, **pace)
+    return counts.read()
+
+
+def stream_question_texts(spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: Any) -> DataFrame:
+    """List every distinct ``qid, text`` once, when it first arrives, so that later steps see only what is new."""
+    data, output = Dataset(spark, data_dir), Output(spark, output_dir).within("stream_question_texts")
+    texts = output.table("texts").starting_empty("qid bigint, text string")
+
+    def digested(pairs: DataFrame) -> DataFrame:
+        """The state holds a digest in place of each text."""
+        return stack_sides(pairs).fillna(FILLER, "text").selectExpr("qid", "text", "unhex(sha2(text, 256)) AS digest")
+
+    def add_new(keys: DataFrame, batch: int) -> None:
+        texts.add(keys.where("before = 0").select("qid", "text"), batch)
+
+    consume_by_key(data, "question_pairs", output, add_new, ["qid", "digest"], ["min(text) AS text"], digested, **pace)
+    return texts.read()
+
+
 def stream_question_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: Any
 ) -> DataFrame:
@@ -69,10 +107,6 @@ def stream_question_catalogue(
     return catalogue.read().fillna(FILLER, "text")
 
 
-def _add_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("qid").agg(F.expr("sum(n) AS n"), F.expr("sum(n_duplicate) AS n_duplicate"))
-
-
 def _entries(pairs: DataFrame) -> DataFrame:
     sides = stack_sides(pairs).selectExpr("qid", "text", "1 AS n", "is_duplicate AS n_duplicate", "id AS first_pair_id")
     return _merge_entries(sides)

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from askalike.jobs import JOBS
 from askalike.operators import blocking
@@ -19,12 +20,14 @@ from tests.support.tables import add_file, assert_as_specified, assert_same_rows
 
 # For each stream, the table that feeds it and the number of tables that it writes per batch.
 STREAMS = {
-    "stream_recent_duplicates": ("new_questions", 3),
+    "stream_recent_duplicates": ("new_questions", 2),
     "stream_duplicate_alerts": ("new_questions", 1),
     "stream_vocabulary": ("new_questions", 2),
-    "stream_hourly_similarity": ("incoming_pairs", 2),
+    "stream_hourly_similarity": ("incoming_pairs", 1),
     "stream_merge_pair_files": ("pair_files", 2),
-    "stream_pair_profile": ("question_pairs", 2),
+    "stream_pair_profile": ("question_pairs", 1),
+    "stream_occurrence_counts": ("question_pairs", 1),
+    "stream_question_texts": ("question_pairs", 1),
     "stream_question_catalogue": ("question_pairs", 1),
 }
 
@@ -84,6 +87,20 @@ def test_a_stop_after_each_write_loses_and_repeats_nothing(interrupted, name):
         assert output.table("merge_quarantine").read().count() == 18
 
 
+def test_a_batch_touches_only_the_state_of_its_own_questions(spark, tmp_path, monkeypatch):
+    data, progress, stop = tmp_path / "in", [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.append(query.lastProgress) or stop(query))
+    write_dataset(data, question_pairs=[(n, 0, n + 1, "a", "b", 0) for n in range(500)])
+    JOBS["stream_pair_profile"](spark, data, tmp_path / "out")
+    (history,) = (data / "question_pairs.parquet").iterdir()
+    history.write_text("Spoilt for the test, so that it cannot be read again.")
+    add_file(data, "question_pairs", [(500, 1, 900, "a", "b", 1)])
+    assert JOBS["stream_pair_profile"](spark, data, tmp_path / "out").first()[:4] == (501, 1, 502, 2)
+    (state,) = progress[-1]["stateOperators"]
+    assert (state["numRowsUpdated"], state["numRowsTotal"]) == (2, 502)
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
 def test_a_continuous_stream_runs_until_it_is_stopped(spark, tmp_path):
     later = start_with_half(tmp_path, "question_pairs")
     with ThreadPoolExecutor(1) as pool:
