@@ -35,6 +35,7 @@ SQUARED_LENGTH = "least(aggregate(weights, 0D, (total, weight) -> total + weight
 
 _MAX_PATH_TERMS = 4
 _PUSHED_TERMS = 200
+_WIDEST_GRID = 8
 
 # Shuffling and unpacking one term of a vector costs about as much as scoring this many pairs.
 _PAIRS_PER_ENTRY = 32
@@ -86,23 +87,63 @@ def matches_against(few: DataFrame, postings: DataFrame, threshold: float, top:
     return _matches(asking.union(materialize(terms.join(postings).select(*asking.columns))), threshold, top, False)
 
 
+def thinned_matches(
+    vectors: DataFrame, threshold: float, top: int, filed_length: float
+) -> tuple[DataFrame, Lookup | None]:
+    """Some of :func:`matches_within`, at a cost in proportion to the number of vectors.
+
+    A vector is filed only where the share ``filed_length`` of it is left. A block too large for a grid of a few tiles is
+    dealt into random cells of one tile each, and twice, so that the cells overlap and a pair may come twice. The second
+    result has the ``id`` of the vectors in such blocks, if there are any.
+    """
+    min_reach = f"greatest({threshold}D, {filed_length}D * reach)"
+    postings = _extend(_unfiled(vectors, "true", "true", "0"), min_reach, math.sqrt(threshold))
+    (blocked, was_crowded), tile_rows = _blocked(postings, threshold, one_way=True), _tile_rows(vectors)
+    huge = f"double(n_left) * n_right > {(_WIDEST_GRID * tile_rows) ** 2}"
+    unsure = Lookup(blocked.where(huge).select("id").distinct(), "id") if was_crowded else None
+    if unsure is None or not unsure.stats["rows"]:
+        return _scored(blocked, threshold, top, one_way=True), None
+    twice = blocked.withColumn("deal", F.expr(f"explode(if({huge}, array(0, 1), array(0)))"))
+    cell = f"xxhash64(block, deal, pmod(xxhash64(id, path, deal), ceil(n / {tile_rows})))"
+    one_tile = {"block": cell, "n_left": 1, "n_right": 1}
+    cells = twice.withColumns({name: F.expr(f"if({huge}, {value}, {name})") for name, value in one_tile.items()})
+    return _scored(cells, threshold, top, one_way=True), unsure
+
+
+def matches_in_groups(vectors: DataFrame, threshold: float, top: int) -> DataFrame:
+    """:func:`matches_between` the ``is_left`` and the ``is_right`` rows of each given ``block``, whatever their terms.
+
+    ``n_left`` and ``n_right`` say about how many these are. A pair comes once for each block that it shares.
+    """
+    return _scored(vectors.selectExpr("*", "1D AS reach", "array(0) AS path"), threshold, top, one_way=False)
+
+
 def _matches(postings: DataFrame, threshold: float, top: int | None, one_way: bool) -> DataFrame:
+    return _scored(_blocked(postings, threshold, one_way)[0], threshold, top, one_way)
+
+
+def _blocked(postings: DataFrame, threshold: float, one_way: bool) -> tuple[DataFrame, bool]:
     if not 0 < threshold <= 1:
         raise ValueError("the cosine threshold must be above 0 and at most 1")
-    tile_rows = int(postings.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
     # Of two reaches whose product is the threshold, the larger is at least its root.
-    left_reach = math.sqrt(threshold) if one_way else threshold
-    blocked = _split_crowded(postings, threshold, left_reach, tile_rows)
-    members = postings.schema["members"].dataType
+    return _split_crowded(postings, threshold, math.sqrt(threshold) if one_way else threshold, _tile_rows(postings))
+
+
+def _scored(blocked: DataFrame, threshold: float, top: int | None, one_way: bool) -> DataFrame:
+    members = blocked.schema["members"].dataType
     schema = T.StructType().add("left", members).add("right", members).add("cosine", "double")
     return (
-        _tiled(blocked, tile_rows)
+        _tiled(blocked, _tile_rows(blocked))
         .repartition("block", "tile")
         .sortWithinPartitions("block", "tile", F.desc("reach"), "id")
         .mapInArrow(partial(score_tiles, threshold=threshold, top=top, one_way=one_way), schema)
     )
 
 
+def _tile_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
+
+
 def _unfiled(vectors: DataFrame, is_left: str, is_right: str, scope: str) -> DataFrame:
     """Each vector as a posting with an empty path, in the block of its whole scope."""
     return vectors.selectExpr(
@@ -118,20 +159,20 @@ def _unfiled(vectors: DataFrame, is_left: str, is_right: str, scope: str) -> Dat
     )
 
 
-def _extend(postings: DataFrame, min_reach: float, left_reach: float) -> DataFrame:
-    """File each posting under every later term at which it still has ``min_reach``.
+def _extend(postings: DataFrame, min_reach: float | str, left_reach: float) -> DataFrame:
+    """File each posting under every later term at which it still has ``min_reach``, a number or SQL.
 
     The terms on the path stay part of the reach; each term that is passed over takes its weight away.
     """
-    bound = (min_reach - SLACK) ** 2
+    bound = f"pow(double({min_reach}) - {SLACK}D, 2)"
     squared_reaches = f"""
         aggregate(slice(weights, first + 1, size(weights) - first - 1), array(reach * reach), (found, weight) ->
-            if(element_at(found, -1) < {bound}D, found,
+            if(element_at(found, -1) < {bound}, found,
                array_append(found, element_at(found, -1) - weight * weight)))"""
     return (
         postings.selectExpr("*", "coalesce(try_element_at(path, -1) + 1, 0) AS first")
         .selectExpr("*", f"posexplode({squared_reaches}) AS (step, squared_reach)")
-        .where(f"squared_reach >= {bound}D")
+        .where(f"squared_reach >= {bound}")
         .selectExpr(
             *_VECTOR,
             f"is_left AND squared_reach >= {(left_reach - SLACK) ** 2}D AS is_left",
@@ -159,8 +200,11 @@ def _census(postings: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _split_crowded(postings: DataFrame, threshold: float, left_reach: float, tile_rows: int) -> DataFrame:
-    """Give postings their final ``block`` with its ``n_left`` and ``n_right``; drop those that meet no one."""
+def _split_crowded(postings: DataFrame, threshold: float, left_reach: float, tile_rows: int) -> tuple[DataFrame, bool]:
+    """Give postings their final ``block`` with its ``n_left`` and ``n_right``; drop those that meet no one.
+
+    The second result says whether any block was crowded to begin with.
+    """
     productive = "n > 1 AND n_left > 0 AND n_right > 0"
     crowded = f"double(n_left) * n_right > {tile_rows**2} AND term_id != {_END_TERM}"
     census, finished = _census(postings, 0), []
@@ -180,7 +224,7 @@ def _split_crowded(postings: DataFrame, threshold: float, left_reach: float, til
         finished.append(candidates.where("NOT split").drop("split"))
         postings = _extend(candidates.where("split"), threshold, left_reach)
         census = verdicts.join(children, "split", on="parent").where("split")
-    return reduce(DataFrame.unionByName, finished)
+    return reduce(DataFrame.unionByName, finished), len(finished) > 1
 
 
 def _worth_splitting(blocks: DataFrame, children: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from askalike.functions.tokens import terms
 from askalike.operators import latent, search
 from askalike.operators.catalogue import FILLER, labelled_links, questions
 from askalike.operators.lookup import Lookup
+from askalike.operators.neighbour_graph import approximate_matches
 from askalike.operators.texts import stripped_texts
 from askalike.operators.tfidf import Corpus, keywords, typicality, with_paired_cosine
 from askalike.operators.wmd import WordSpace
@@ -29,6 +32,7 @@ __all__ = [
     "cosine_join_approx",
     "cosine_top_k",
     "cosine_top_k_approx",
+    "neighbour_recall",
     "search_new_questions",
     "wmd_rerank",
     "retrieval_recall",
@@ -100,13 +104,39 @@ def cosine_top_k(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, thresh
 
 
 def cosine_top_k_approx(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED, may_miss: float = 0.15
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED, **effort: Any
 ) -> DataFrame:
-    """Give every question close neighbours at a lower cost, missing at most a measured share of the best."""
-    found = search.nearest_within(_corpus(spark, data_dir).shared_vectors(), k, threshold, may_miss)
+    """Give every question close neighbours at a lower cost, by a thinned search and neighbours of neighbours.
+
+    ``effort`` may set ``filed_length`` and ``turns`` of ``operators.neighbour_graph``; ``neighbour_recall`` shows the effect.
+    """
+    vectors = _corpus(spark, data_dir).shared_vectors()
+    found = search.nearest_within(vectors, k, threshold, partial(approximate_matches, **effort))
     return found.select("qid", "neighbour_qid", "rank", "cosine")
 
 
+def neighbour_recall(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED, **effort: Any
+) -> DataFrame:
+    """Measure what ``cosine_top_k_approx`` misses, for each tenth of the cosine, by running the exact search beside it.
+
+    Per ``cosine_from``: ``n_exact`` neighbours, ``n_hits`` of them that the approximate search has too or makes up for by
+    one that is tied for the last place, and their ratio ``recall``.
+    """
+    vectors = materialize(_corpus(spark, data_dir).shared_vectors())
+    searches = (
+        lambda: search.nearest_within(vectors, k, threshold),
+        lambda: search.nearest_within(vectors, k, threshold, partial(approximate_matches, **effort)),
+    )
+    exact, found = (
+        rows.groupBy("qid", F.expr(f"{search.ROUNDED_COSINE} AS cosine")).agg(F.count("*").alias(name))
+        for name, rows in zip(("n_exact", "n_found"), concurrently(spark, *searches))
+    )
+    bands = exact.join(found, ["qid", "cosine"], "left").groupBy(F.expr("least(9, floor(cosine * 10)) / 10 AS cosine_from"))
+    hits = bands.agg(F.expr("sum(n_exact) AS n_exact"), F.expr("sum(least(n_exact, coalesce(n_found, 0))) AS n_hits"))
+    return hits.withColumn("recall", F.expr("n_hits / n_exact"))
+
+
 def search_new_questions(
     spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED
 ) -> DataFrame:

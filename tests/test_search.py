@@ -75,7 +75,7 @@ def test_approximate_neighbours_are_mostly_the_best_with_true_cosines_in_order(s
     exact = specified(searched, "cosine_top_k").to_pandas()
     found = similarity.cosine_top_k_approx(spark, searched).toPandas()
     hits = found.cosine + 1e-9 >= found.qid.map(exact.groupby("qid").cosine.min())
-    assert hits.sum() >= 0.85 * len(exact)
+    assert hits.sum() >= 0.9 * len(exact)
     assert not found.duplicated(["qid", "neighbour_qid"]).any() and found["rank"].max() <= 5
     true = {frozenset(row[:2]): row[2] for row in rows_of(specified(searched, "related_questions"))}
     assert np.allclose(found.cosine, [true[frozenset(pair)] for pair in zip(found.qid, found.neighbour_qid)])
@@ -83,6 +83,33 @@ def test_approximate_neighbours_are_mostly_the_best_with_true_cosines_in_order(s
     assert (in_order.groupby("qid").cumcount() + 1 == in_order["rank"]).all()
 
 
+@pytest.fixture(scope="module")
+def one_dense_cluster(tmp_path_factory):
+    """Texts of the same six words in other numbers: no term tells them apart, so no block can be split."""
+    chance = random.Random(6)
+    texts = [" ".join(f"w{word} " * chance.randint(1, 9) for word in range(6)) for _ in range(600)]
+    pairs = [(n, 2 * n, 2 * n + 1, texts[2 * n], texts[2 * n + 1], 0) for n in range(300)]
+    return write_dataset(tmp_path_factory.mktemp("dense"), question_pairs=pairs)
+
+
+def test_neighbours_of_neighbours_make_good_what_small_cells_miss(spark, one_dense_cluster, settings):
+    exact = set(rows_of(specified(one_dense_cluster, "cosine_top_k").select(["qid", "neighbour_qid"])))
+    true = {frozenset(row[:2]): row[2] for row in rows_of(specified(one_dense_cluster, "related_questions"))}
+    settings({TILE_SETTING: "16"})
+    first, refined = (rows_of(similarity.cosine_top_k_approx(spark, one_dense_cluster, **effort)) for effort in ({"turns": 0}, {}))
+    assert len(exact & {row[:2] for row in first}) < 0.5 * len(exact)
+    assert len(exact & {row[:2] for row in refined}) >= 0.95 * len(exact)
+    assert np.allclose([row[3] for row in refined], [true[frozenset(row[:2])] for row in refined])
+    settings({"spark.sql.shuffle.partitions": "3"})
+    assert_same_rows(similarity.cosine_top_k_approx(spark, one_dense_cluster), refined)
+
+
+def test_the_recall_report_shows_that_only_distant_neighbours_are_missed(spark, medium_data):
+    report = similarity.neighbour_recall(spark, medium_data).toPandas().set_index("cosine_from")
+    assert report.n_exact.sum() == len(specified(medium_data, "cosine_top_k"))
+    assert 0.9 <= report.n_hits.sum() / report.n_exact.sum() < 1 and report.recall[[0.8, 0.9]].tolist() == [1, 1]
+
+
 def test_where_matches_are_close_fewer_terms_are_filed_and_always_the_same(spark, tmp_path, monkeypatch):
     pairs = [(n, 2 * n, 2 * n + 1, f"a{n} b{n}", f"a{n} b{n} a{n} b{n} x{n}", 1) for n in range(600)]
     data, reaches, measure = write_dataset(tmp_path, question_pairs=pairs), [], search.safe_reach
