@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -87,6 +87,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def distil(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``build`` returns, and remove the intermediate tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
 def release(*stored: DataFrame) -> None:
     """Remove copies that :func:`materialize` returned and that nothing will read again, as after a turn of a loop."""
     for frame in stored:
