@@ -32,18 +32,18 @@ def exact_copies(documents: DataFrame, ignore_case: bool = True, block_bytes: in
 
     Texts are equal if they are identical, with ``ignore_case`` after lower-casing A to Z. Null counts as
     empty, and texts of any length are compared whole. Of equal texts exactly one row is ``kept``: that
-    with the largest id, where a null id is the smallest, and one of them if that row is repeated.
+    with the largest id, where a null id is the smallest, and always the same one of several with that id.
     Other columns are ignored, and an empty table gives no rows.
     """
     named = identities(documents, ignore_case, block_bytes)
-    groups = named.groupBy("identity").agg(F.expr("max(row_key.doc_id) AS keep_id"), F.expr("sum(n_rows) AS size"))
+    groups = named.groupBy("identity").agg(F.expr("max(row_key) AS keeper"), F.expr("sum(n_rows) AS size"))
     shared = Lookup(groups.where("size > 1"), "identity", uses="size")
-    rows = shared.join(named, "keep_id", "size", how="left").selectExpr("*", "explode(sequence(1, n_rows)) AS nth")
+    rows = shared.join(named, "keeper", "size", how="left").selectExpr("*", "explode(sequence(1, n_rows)) AS nth")
     return rows.selectExpr(
         "row_key.doc_id AS doc_id",
-        "coalesce(keep_id, row_key.doc_id) AS keep_id",
+        "coalesce(keeper, row_key).doc_id AS keep_id",
         "coalesce(size, 1) AS group_size",
-        "nth = 1 AND (size IS NULL OR keep_id <=> row_key.doc_id) AS kept",
+        "nth = 1 AND (size IS NULL OR keeper = row_key) AS kept",
         "text_sha256",
         "identity",
         "row_key",

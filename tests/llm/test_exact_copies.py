@@ -18,10 +18,14 @@ def assert_as_grouping(spark, rows, **settings):
     assert ordered(row[:5] for row in exact_copies(frame(spark, rows), **settings).collect()) == ordered(expected)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_size):
     assert_as_grouping(spark, odd_rows())
 
 
+def test_one_row_stays_of_equal_texts_that_tie_on_their_id(spark):
+    assert_as_grouping(spark, [(2, "a"), (2, "A"), (None, "b"), (None, "B")])
+
+
 def test_texts_that_differ_only_in_the_order_or_number_of_frequent_blocks(spark):
     chance = random.Random(8)
     texts = ["".join(chance.choices(["ab", "AB", "é", "É", "a"], k=chance.randrange(8))) for _ in range(2000)]
