@@ -7,12 +7,14 @@ only their order, so the line between good and bad is drawn afterwards at a quan
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askalike.kernels.arrays import to_matrix
+from askalike.kernels.arrays import starts, to_matrix
 from askalike.llm.documents import ROW_KEY_TYPE, draw, keyed_texts, repeat_rows
 from askalike.llm.kernels.ranker import FEATURES, Ranker, feature_batches, fit_pairs, preference_pairs
 from askalike.runtime.scratch import materialize
@@ -32,12 +34,12 @@ def score_quality(
     rivals: int = 4,
     penalty: float = 1e-3,
 ) -> DataFrame:
-    """``doc_id, score, predicted, merit, row_key`` for every row.
+    """``doc_id, score, predicted, quantile, merit, row_key`` for every row.
 
     ``labels`` has ``doc_id`` and ``quality``, which is 1 for good and 0 for bad. The ranker is fitted on at
     most ``max_labelled_rows`` of them, chosen by hash, each paired with ``rivals`` rows of the other label.
-    The threshold is the ``quantile`` of the merits of all documents; by default it is the quantile that
-    disagrees with the fewest labels. ``score`` is the chance of being preferred to a document at the
+    The threshold is the ``quantile`` of the merits of all documents. Unless it is given, that quantile is learnt
+    from all the labels. ``score`` is the chance of being preferred to a document at the
     threshold, and ``predicted`` is 1 from 0.5 up. Only the text enters a score.
 
     A null text counts as empty, and texts of any length are scored whole. Rows with the same text get the
@@ -56,9 +58,11 @@ def score_quality(
         return pa.array(ranker.merits(to_matrix(features, width)))
 
     ranked = materialize(described.select("doc_id", "row_key", "grade", merit("features").alias("merit")))
-    score = (1 + F.tanh((F.col("merit") - merit_threshold(ranked, quantile)) / 2)) / 2
+    histogram = MeritHistogram.of(ranked)
+    quantile = histogram.learnt_quantile() if quantile is None else quantile
+    score = (1 + F.tanh((F.col("merit") - histogram.merit_at(quantile)) / 2)) / 2
     return ranked.withColumn("score", score).selectExpr(
-        "doc_id", "score", "int(score >= 0.5) AS predicted", "merit", "row_key"
+        "doc_id", "score", "int(score >= 0.5) AS predicted", f"{quantile}D AS quantile", "merit", "row_key"
     )
 
 
@@ -75,23 +79,36 @@ def fit_ranker(graded: DataFrame, max_rows: int, rivals: int, penalty: float) ->
     return fit_pairs(features, *preference_pairs(sample["grade"].to_numpy(), rivals), penalty)
 
 
-def merit_threshold(ranked: DataFrame, quantile: float | None) -> float:
-    """The merit below which a ``quantile`` of all rows lies, from a histogram of ``merit`` and ``grade``.
-
-    Without a quantile, the cuts that disagree with the fewest grades are found. If several cuts are
-    equally good, the threshold lies halfway between the outermost.
-    """
-    clipped = f"greatest(-{_MERIT_RANGE}, least({_MERIT_RANGE}, merit))"
-    counts = ranked.groupBy(F.expr(f"floor({clipped} / {_BIN_WIDTH}D) AS bin")).agg(
-        F.expr("count(1) AS n"), F.expr("count_if(grade > 0) AS good"), F.expr("count_if(grade <= 0) AS bad")
-    )
-    bins, rows, good, bad = (column.to_numpy() for column in counts.toArrow().sort_by("bin").columns)
-    if not len(bins):
-        return 0.0
-    rows, good, bad = (np.concatenate([[0], np.cumsum(column)]) for column in (rows, good, bad))
-    misses = good + bad[-1] - bad if quantile is None else np.abs(rows - quantile * rows[-1])
-    cuts = np.concatenate([[bins[0] - 1], (bins[:-1] + bins[1:] + 1) / 2, [bins[-1] + 2]]) * _BIN_WIDTH
-    if quantile is None and not bad[-1]:
-        return float(cuts[0])
-    best = cuts[misses == misses.min()]
-    return float(best[0] + best[-1]) / 2
+class MeritHistogram(NamedTuple):
+    """The ``cuts`` between the merits of all rows, and below each the ``share`` of rows and the good and bad ones."""
+
+    cuts: np.ndarray
+    share: np.ndarray
+    good: np.ndarray
+    bad: np.ndarray
+
+    @classmethod
+    def of(cls, ranked: DataFrame) -> MeritHistogram:
+        """From rows with ``merit`` and, where they are labelled, ``grade``."""
+        clipped = f"greatest(-{_MERIT_RANGE}, least({_MERIT_RANGE}, merit))"
+        counts = ranked.groupBy(F.expr(f"floor({clipped} / {_BIN_WIDTH}D) AS bin")).agg(
+            F.expr("count(1) AS n"), F.expr("count_if(grade > 0) AS good"), F.expr("count_if(grade <= 0) AS bad")
+        )
+        bins, *numbers = (column.to_numpy() for column in counts.toArrow().sort_by("bin").columns)
+        rows, good, bad = map(starts, numbers)
+        cuts = np.concatenate([bins[:1] - 1, (bins[:-1] + bins[1:] + 1) / 2, [bins.max(initial=0) + 2]]) * _BIN_WIDTH
+        return cls(cuts, rows / max(1, rows[-1]), good, bad)
+
+    def learnt_quantile(self) -> float:
+        """The share of all rows to reject so that the fewest labels disagree; of equally good shares, the middle one.
+
+        The plain share of bad labels would carry its sampling error into the result: 2% of all rows at 300 labels.
+        """
+        misses = self.good + self.bad[-1] - self.bad
+        best = self.cuts[misses == misses.min()]
+        middle = np.abs(self.cuts - (best[0] + best[-1]) / 2).argmin()
+        return float(self.share[middle]) if self.bad[-1] else 0.0
+
+    def merit_at(self, quantile: float) -> float:
+        """The merit below which that share of all rows lies, as nearly as ties allow."""
+        return float(self.cuts[np.abs(self.share - quantile).argmin()])

@@ -76,7 +76,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each document holds credentials, by fixed rules and by a tagger trained on excerpts of the corpus."""
+    """Where each document holds credentials, by fixed rules and by a tagger trained on documents of the corpus."""
     documents = read_table(spark, sf_dir, "documents")
 
     def listed(spans: str) -> str:
@@ -122,7 +122,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quality score for every document, learnt from two thirds of the labels."""
     scored = score_quality(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
-    return scored.selectExpr("doc_id", f"{held_out(3)} AS held_out", "score", "predicted")
+    return scored.selectExpr("doc_id", f"{held_out(3)} AS held_out", "score", "predicted", "quantile")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

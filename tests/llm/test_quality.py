@@ -1,12 +1,16 @@
 import random
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pytest
 
 from askalike.llm import queries
+from askalike.llm.documents import ROW_KEY
+from askalike.llm.kernels import ranker
 from askalike.llm.kernels.ranker import fit_pairs, preference_pairs
 from askalike.llm.quality import score_quality
-from tests.llm.support import frame, odd_rows, ordered, prose
+from tests.llm.support import frame, odd_rows, ordered, prose, words
 
 LABELS = "doc_id bigint, quality int"
 
@@ -65,6 +69,36 @@ def test_an_empty_table_gives_no_rows(spark):
     assert scores(spark, [], [(1, 1), (2, 0)]) == []
 
 
+def plain_features(text):
+    data, found = text.encode(), [word.encode() for word in words(text)]
+    counts = [sum(map(data.count, members.encode())) for members in ranker._CHARACTER_CLASSES.values()]
+    n_ascii, sizes = len(text.encode("ascii", "ignore")), np.array([len(word) for word in found])
+    sums = sizes.sum(), (sizes <= 3).sum(), (sizes > 20).sum(), sum(a == b for a, b in pairwise(found)), len(set(found))
+    trigrams = [tuple(found[at : at + 3]) for at in range(max(len(found) - 2, bool(found)))]
+    return [
+        *(count / max(1, len(data)) for count in [*counts, n_ascii - sum(counts), len(data) - n_ascii]),
+        np.log1p(len(found)),
+        *(total / max(1, len(found)) for total in sums),
+        len(set(trigrams)) / max(1, len(trigrams)),
+    ]
+
+
+def test_the_report_matches_a_plain_ranking_cut_at_its_quantile(spark, medium_data):
+    keyed = queries.read_table(spark, medium_data, "documents").selectExpr("doc_id", "text", ROW_KEY)
+    rows = keyed.join(queries.read_table(spark, medium_data, "labels"), "doc_id", "left")
+    rows = rows.join(queries.quality_scores(spark, medium_data), "doc_id").selectExpr("*", "xxhash64(row_key) AS lot")
+    docs = rows.toPandas().sort_values("lot")
+    assert docs.held_out.tolist() == [crc32(str(doc_id).encode()) % 3 == 1 for doc_id in docs.doc_id]
+    features, teaches = np.array(list(map(plain_features, docs.text)), np.float32), ~docs.held_out & docs.quality.notna()
+    merits = fit_pairs(features[teaches], *preference_pairs(docs.quality[teaches].to_numpy(), 4), 1e-3).merits(features)
+
+    (quantile,) = docs["quantile"].unique()
+    assert (docs.predicted == (merits >= np.sort(merits)[round(quantile * len(docs))])).all()
+    fewest = min(((merits >= cut) != docs.quality)[teaches].sum() for cut in merits)
+    assert (docs.predicted != docs.quality)[teaches].sum() == fewest
+    assert np.ptp(np.log(docs.score / (1 - docs.score)) - merits) < 1e-3
+
+
 def test_held_out_accuracy_on_the_stored_labels(spark, medium_data):
     judged = queries.quality_scores(spark, medium_data).join(queries.read_table(spark, medium_data, "labels"), "doc_id")
     per_label = judged.where("held_out").toPandas().eval("right = predicted == quality").groupby("quality").right.mean()
