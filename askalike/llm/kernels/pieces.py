@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,6 +18,19 @@ from askalike.llm.kernels.text import flat_bytes, portions, text_chunks, to_bina
 # Byte b becomes U+0100 + b. None of these letters means anything to sentencepiece, as spaces and NUL do.
 _LETTER_OF_BYTE = "".join(chr(0x100 + byte) for byte in range(256))
 
+# The letters and digits that Unicode gained after version 16, which is what tiktoken's patterns know.
+_NEWER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_LETTER = re.compile(re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_NEWER_LETTERS}]"))
+_BEYOND_CYRILLIC = re.compile("[^\0-\u052f]")
+# Neither a letter, a digit nor a space in any version.
+_NO_CHARACTER = "\ufdd0"
+
 _CHUNK_BYTES = 1 << 20
 _CACHED_PRE_TOKENS = 200_000
 _LONGEST_CACHED = 64
@@ -45,14 +59,21 @@ def serialise_model(tokens: Sequence[bytes]) -> bytes:
 
 def encode_batches(batches: Iterable[pa.RecordBatch], model: bytes, pattern: str) -> Iterator[pa.RecordBatch]:
     """``doc_id, text`` to ``doc_id, ids``."""
-    packed_ids, split = _PreTokenIds(model).__getitem__, regex.compile(pattern).findall
+    packed_ids, splitter = _PreTokenIds(model).__getitem__, regex.compile(pattern)
     for batch in text_chunks(batches, _CHUNK_BYTES):
-        encoded = [b"".join(map(packed_ids, split(text))) for text in batch["text"].to_pylist()]
+        encoded = [b"".join(map(packed_ids, pre_tokens(splitter, text))) for text in batch["text"].to_pylist()]
         offsets = starts(np.array([len(ids) // 4 for ids in encoded])).astype(np.int32)
         ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
 
+def pre_tokens(splitter: regex.Pattern, text: str) -> list[str]:
+    """The matches of a pattern whose classes of letters and digits are pinned to those of Unicode 16."""
+    if text.isascii() or not _BEYOND_CYRILLIC.search(text) or not _NEWER_LETTER.search(text):
+        return splitter.findall(text)
+    return [text[slice(*match.span())] for match in splitter.finditer(_NEWER_LETTER.sub(_NO_CHARACTER, text))]
+
+
 def decode_batches(batches: Iterable[pa.RecordBatch], tokens: Sequence[bytes]) -> Iterator[pa.RecordBatch]:
     """Add ``decoded``, the bytes that ``ids`` stand for."""
     table = pa.array(tokens, pa.binary())

@@ -2,10 +2,12 @@ import random
 from hashlib import sha256
 
 import pytest
+import regex
 import tiktoken
 
 from askalike.llm import queries
 from askalike.llm.byte_pairs import SPLIT_PATTERN, build_model, decode, encode
+from askalike.llm.kernels.pieces import pre_tokens
 from tests.llm.support import frame, odd_rows, ordered
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -17,13 +19,21 @@ def ordinary_encoder(ranks):
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     chance = random.Random(1)
-    parts = [*"aeth 1\n\r\t'.é漢🙂▁\x00\xa0　", "'ll", "  ", "<unk>", "<|endoftext|>", "Ā", "ing"]
+    parts = [*"aeth 1\n\r\t'.é漢🙂▁\x00\xa0　", "'ll", "  ", "<unk>", "<|endoftext|>", "Ā", "ing", "\U000323b0's", "\U00011de0"]
     rows = odd_rows() + [(n, "".join(chance.choices(parts, k=n))) for n in range(200)]
     model, expected = build_model(ranks), ordinary_encoder(ranks)
     found = decode(encode(frame(spark, rows), model), model).collect()
     assert ordered(found) == ordered((doc_id, expected(text or ""), (text or "").encode()) for doc_id, text in rows)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_in_the_class_that_tiktoken_gives_it(kind):
+    everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    theirs = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    differing = set(pre_tokens(regex.compile(kind), everything)) ^ set(theirs.decode(theirs.encode_ordinary(everything)))
+    assert not differing
+
+
 def test_ties_gaps_in_the_ranks_and_tokens_that_no_merge_reaches(spark):
     ranks = SINGLE_BYTES | {b"aa": 256, b"ab": 257, b"aaa": 300, b"xyz": 301}
     rows = list(enumerate(["aaaaa", "aaab", "xyz", "xyzx"]))
