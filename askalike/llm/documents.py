@@ -7,13 +7,13 @@ id together with a hash of the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askalike.operators.lookup import Lookup
+from askalike.runtime.settings import overriding
 
 TEXT = "coalesce(text, '')"
 ROW_KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
@@ -59,15 +59,9 @@ def count_cut(table: DataFrame, count: str, most: int) -> int:
     return at_least.where(f"rows > {most}").agg(F.max(count)).first()[0] or 0
 
 
-@contextmanager
-def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each table stored inside the block as soon as it is written."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+    return overriding(spark, _CLEANUP_SETTING, "true")
 
 
 def draw(rows: DataFrame, count: int) -> DataFrame:
@@ -75,8 +69,11 @@ def draw(rows: DataFrame, count: int) -> DataFrame:
     return rows.where(f"pmod(lot, {max(1, rows.count())}) < {2 * count}").orderBy("lot").limit(count)
 
 
-def excerpts(documents: DataFrame, count: int, chars: int) -> list[str]:
-    """At most ``count`` stretches of at most ``chars`` characters, chosen by hash, to fit small models on."""
-    stretch = f"substring(text, 1 + int(pmod(xxhash64(lot), greatest(1, length(text) - {chars} + 1))), {chars})"
-    drawn = draw(texts(documents, "xxhash64(doc_id, text) AS lot").selectExpr("lot", f"{stretch} AS text"), count)
-    return [row.text for row in drawn.collect()]
+def sample_texts(documents: DataFrame, count: int, max_chars: int) -> list[str]:
+    """Whole texts, chosen by hash, to fit small models on: at most ``count``, with at most ``max_chars`` in all."""
+    rows, chosen = texts(documents, "xxhash64(doc_id, text) AS lot"), []
+    for lot, size in draw(rows.selectExpr("lot", "length(text)"), count).collect():
+        if 0 < size <= max_chars:
+            chosen.append(lot)
+            max_chars -= size
+    return [text for _, text in sorted(rows.where(F.col("lot").isin(chosen)).select("lot", "text").distinct().collect())]

@@ -1,6 +1,6 @@
 """Training examples for the secret tagger, for corpora in which nobody has marked secrets by hand.
 
-Excerpts of the corpus show what ordinary text looks like. Randomly generated credentials are planted in them, beside
+Documents of the corpus show what ordinary text looks like. Randomly generated credentials are planted in them, beside
 harmless values that look alike. Nothing here is a real credential.
 """
 
@@ -11,13 +11,15 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
 
-from askalike.llm.documents import excerpts
+from askalike.llm.documents import sample_texts
 from askalike.llm.kernels.crf import Example, rule_spans
 from askalike.llm.secret_scan import RULES
 
 MAX_EXAMPLES = 4000
-EXCERPT_CHARS = 300
+MAX_CHARS = 1_000_000
 
+_SETTINGS_SHARE = 0.3
+_LEAST_WORDS_PER_INSERTION = 16
 _ALPHANUMERIC, _HEX = ascii_letters + digits, digits + "abcdef"
 _TOKEN_PREFIXES = ("ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "hf_", "npm_", "")
 _SECRET_NAMES = (
@@ -40,27 +42,38 @@ _PLAIN_PHRASES = ("the {name} is {}", "{name} {}", "({})", "{}", "{}", "{}")
 
 
 def planted_examples(
-    documents: DataFrame, count: int = MAX_EXAMPLES, chars: int = EXCERPT_CHARS, seed: int = 0
+    documents: DataFrame, count: int = MAX_EXAMPLES, max_chars: int = MAX_CHARS, seed: int = 0
 ) -> list[Example]:
-    """``count`` short texts with the spans of their secrets, built around excerpts of at most ``chars`` characters."""
-    prose = [text for text in excerpts(documents, count, chars) if not rule_spans(text, RULES)] or ["some plain words"]
-    random = Random(seed)
-    return [_example(random, prose[number % len(prose)]) for number in range(count)]
-
-
-def _example(random: Random, prose: str) -> Example:
-    """Prose with a few insertions, or a file of settings."""
-    words = prose.split(" ")
-    if random.random() < 0.7:
-        parts, separator = [(word, "", "") for word in words], " "
-        for _ in range(random.randrange(4)):
-            parts.insert(random.randint(0, len(parts)), _insertion(random, words))
-    else:
-        parts, separator = [_insertion(random, words) for _ in range(random.randint(1, 8))], "\n"
+    """At most ``count`` texts with the spans of their secrets: files of settings, and whole documents with insertions.
+
+    The documents are chosen by hash and hold at most ``max_chars`` characters together. None is cut, so the tagger learns
+    its file features on the kind of text that it will scan. A small corpus lends each document several times.
+    """
+    n_files, random = round(_SETTINGS_SHARE * count), Random(seed)
+    sample = sample_texts(documents, count - n_files, max_chars)
+    prose = [text for text in sample if not rule_spans(text, RULES)] or ["some plain words"]
+    hosts = (prose * min(count, max(1, max_chars // sum(map(len, prose)))))[: count - n_files]
+    examples = [_with_insertions(random, text.split(" ")) for text in hosts]
+    examples += [_settings_file(random, random.choice(prose).split(" ")) for _ in range(n_files)]
+    return random.sample(examples, len(examples))
+
+
+def _with_insertions(random: Random, words: list[str]) -> Example:
+    parts = [(word, "", "") for word in words]
+    for _ in range(random.randint(0, max(3, len(words) // _LEAST_WORDS_PER_INSERTION))):
+        parts.insert(random.randint(0, len(parts)), _insertion(random, words))
+    return _joined(parts, " ")
+
+
+def _settings_file(random: Random, words: list[str]) -> Example:
+    return _joined([_insertion(random, words) for _ in range(random.randint(1, 8))], "\n")
+
+
+def _joined(parts: list[tuple[str, str, str]], separator: str) -> Example:
     text, spans = "", []
     for before, secret, after in parts:
         if secret:
-            spans.append((len(text + before), len(text + before + secret)))
+            spans.append((len(text) + len(before), len(text) + len(before + secret)))
         text += before + secret + after + separator
     return text, spans
 

@@ -1,6 +1,7 @@
 """Every credential in this file is made up for the tests."""
 
 import random
+import re
 from hashlib import sha256
 from itertools import product
 
@@ -94,3 +95,35 @@ def test_the_report_lists_all_spans_and_digests_those_of_the_rules(spark, corpus
     by_rule = "assign:6:38,hex:6:38"
     expected = (-1, 1, 0, 1, sha256(by_rule.encode()).hexdigest(), f"{by_rule},tagged:42:77")
     assert ordered(queries.secret_spans(spark, tmp_path).where("spans != ''").collect()) == [expected]
+
+
+# Made-up files, written by hand in forms that the generator of examples does not know. Secrets stand between « and ».
+OTHER_FORMS = (
+    "#!/bin/sh\nexport REGION=eu-west-1\nexport DEPLOY_TOKEN=«tk9Xw2LqPz7RmB4vNc8YhJ3s»\n./release --verbose build_2024\n",
+    "<server>\n  <id>releases</id>\n  <username>deploy</username>\n  <password>«Vq8mZ2xLk4Tp9Rw6»</password>\n</server>",
+    "curl -H 'X-Api-Key: «b7Kd93MzQx1Lw8TfR2nVy6Hp0Gs»' https://api.example.org/v2/orders?limit=100",
+    "def connect():\n    return Client(host='db7.example.net', port=5432, key='«r4Nf8sWq2ZxC7vLm1KpY9dTb»', retries=3)\n",
+    "machine files.example.com\nlogin backup\npassword «Hq72xLm9Tz4k»\n",
+    "[cache]\nmax_entries = 50000\nurl = redis://worker:«Zt5kP9qLx3Vn»@cache.example.com:6379/0\n",
+    "Hello team,\nplease rotate «live_7GhT2kLq9XzR4mWc8NvB5pYs1DfJ» before Friday. Invoice 2024-0117 is attached.",
+    "SELECT order_id, created_at FROM sales_2023 WHERE region = 'north-east' AND total_cents > 150000;",
+    "2024-03-01T10:22:31Z INFO request 3f2b8c1e-77aa-4d10-9c55-0e1f2a3b4c5d took 212ms in HttpRequestHandlerFactory",
+)
+
+
+def test_secrets_are_found_in_files_of_forms_that_were_never_trained_on(spark, tagger):
+    found = secrets_in(spark, tagger, *(re.sub("[«»]", "", text) for text in OTHER_FORMS))
+    found, planted = {text for spans in found for _, text in spans}, set(re.findall("«(.*?)»", "".join(OTHER_FORMS)))
+    assert len(planted - found) <= 1 and len(found - planted) <= 1
+
+
+def test_the_report_matches_a_plain_scan_of_the_stored_documents(spark, medium_data):
+    assign = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules, expected = {"assign": (assign, 8), "access": ("(AKIA[A-Z0-9]+)", 16), "hex": ("([0-9a-f]+)", 32)}, []
+    for row in queries.read_table(spark, medium_data, "documents").collect():
+        matches = [(kind, match) for kind in rules for match in re.finditer(rules[kind][0], row.text, re.ASCII)]
+        spans = [(kind, *match.span(1)) for kind, match in matches if len(match[1]) >= rules[kind][1]]
+        listed = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+        expected.append((row.doc_id, *map(listed.count, rules), sha256(listed.encode()).hexdigest(), listed))
+    assert ordered(queries.secret_spans(spark, medium_data).collect()) == ordered(expected)
+    assert sum(bool(row[-1]) for row in expected) > 10
