@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from askalike.kernels.arrays import to_matrix
+from askalike.kernels.arrays import chunked, to_matrix
 from askalike.llm.kernels.text import run_heads
 
 _LEAF_ROWS = 128
 _TRIAL_QUERIES = 64
 # Room for rounding in distances and in inner products, both on vectors no longer than 1.
-_DISTANCE_SLACK = 1e-6
+DISTANCE_SLACK = 1e-6
 _PRODUCT_SLACK = 1e-12
 
 
@@ -45,7 +48,7 @@ class Tree:
             return rows
         points = self._points[rows]
         point = points[np.argmin(points @ points.mean(axis=0))].copy()
-        distances = _chord(points @ point)
+        distances = chord(points @ point)
         halves = np.array_split(np.argsort(distances, kind="stable"), 2)
         shells = tuple((distances[half[0]], distances[half[-1]]) for half in halves)
         return Fork(point, shells, tuple(self._grow(rows[half]) for half in halves))
@@ -74,7 +77,7 @@ class Search:
             self._home[asking] = node[0]
             self._compare(node, asking)
         elif len(asking):
-            inside = _chord(self._points[asking] @ node.point) <= (node.shells[0][1] + node.shells[1][0]) / 2
+            inside = chord(self._points[asking] @ node.point) <= (node.shells[0][1] + node.shells[1][0]) / 2
             self._descend(node.halves[0], asking[inside])
             self._descend(node.halves[1], asking[~inside])
 
@@ -82,10 +85,10 @@ class Search:
         if not isinstance(node, Fork):
             self._compare(node, asking[self._home[asking] != node[0]])
         elif len(asking):
-            distance = _chord(self._points[asking] @ node.point)
+            distance = chord(self._points[asking] @ node.point)
             for (near, far), half in zip(node.shells, node.halves):
-                gap = np.maximum(near - distance, distance - far) - _DISTANCE_SLACK
-                reach = _chord(self.scores[asking, -1] / self._scale[asking])
+                gap = np.maximum(near - distance, distance - far) - DISTANCE_SLACK
+                reach = chord(self.scores[asking, -1] / self._scale[asking])
                 self._sweep(half, asking[self._relax * gap <= reach])
 
     def _compare(self, leaf: np.ndarray, asking: np.ndarray) -> None:
@@ -107,17 +110,28 @@ class Search:
         self.rows[changed], self.scores[changed] = rows[best], scores[best]
 
 
-def search_shard(shard: pa.Table, block: pa.Table, k: int, relax: float, min_recall: float) -> pa.Table:
-    """``query_id, vec_id, score``: the best of one shard for one block of queries, both of ``vec_id, vector``."""
-    if not len(shard) or not len(block):
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-    tree, (ids, queries) = Tree(*_by_id(shard)), _by_id(block)
-    trial = slice(None, None, -(-len(ids) // _TRIAL_QUERIES))
-    found = Search(tree, ids, queries, k, _safe_relaxation(tree, ids[trial], queries[trial], k, relax, min_recall))
-    query, place = np.nonzero(found.rows >= 0)
-    return pa.table(
-        {"query_id": ids[query], "vec_id": tree.ids[found.rows[query, place]], "score": found.scores[query, place]}
-    )
+def search_shards(
+    batches: Iterable[pa.RecordBatch], k: int, relax: float, min_recall: float, numbers_per_search: int
+) -> Iterator[pa.RecordBatch]:
+    """``query_id, vec_id, score``: each shard's best for each of its queries. Rows come sorted by ``shard, asks``."""
+    for (_, asks), runs in groupby(_runs(batches), itemgetter(0)):
+        pieces = map(itemgetter(1), runs)
+        if not asks:
+            tree, factor = Tree(*ids_and_vectors(pa.concat_batches(list(pieces)).sort_by("vec_id"))), None
+            continue
+        for some in chunked(pieces, len, max(_TRIAL_QUERIES, numbers_per_search // tree.vectors.shape[1])):
+            ids, queries = ids_and_vectors(pa.concat_batches(some))
+            trial = ids[:_TRIAL_QUERIES], queries[:_TRIAL_QUERIES]
+            factor = factor or _safe_relaxation(tree, *trial, k, relax, min_recall)
+            found = Search(tree, ids, queries, k, factor)
+            query, place = np.nonzero(found.rows >= 0)
+            others, scores = tree.ids[found.rows[query, place]], found.scores[query, place]
+            yield pa.record_batch({"query_id": ids[query], "vec_id": others, "score": scores})
+
+
+def ids_and_vectors(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Of at least one row, all with the same ``width``."""
+    return rows["vec_id"].to_numpy(), to_matrix(rows["vector"], rows["width"][0].as_py())
 
 
 def _safe_relaxation(tree: Tree, ids: np.ndarray, queries: np.ndarray, k: int, relax: float, wanted: float) -> float:
@@ -132,16 +146,13 @@ def _safe_relaxation(tree: Tree, ids: np.ndarray, queries: np.ndarray, k: int, r
     return 1.0
 
 
-def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids in rising order, each with the lexicographically first of its vectors."""
-    ids, lists = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
-    vectors = to_matrix(lists, len(lists[0])).astype(np.float64)
-    order = np.argsort(ids)
-    if not run_heads(ids[order]).all():
-        order = np.lexsort((*vectors.T[::-1], ids))
-    order = order[run_heads(ids[order])]
-    return ids[order], vectors[order]
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    for batch in batches:
+        shard, asks = batch["shard"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
+        for first, stop in pairwise([*np.flatnonzero(run_heads(shard, asks)), len(batch)]):
+            yield (shard[first], asks[first]), batch[first:stop]
 
 
-def _chord(cosine: np.ndarray) -> np.ndarray:
+def chord(cosine: np.ndarray) -> np.ndarray:
+    """The distance between two points of the unit sphere."""
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))

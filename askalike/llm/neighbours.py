@@ -1,21 +1,30 @@
 """Approximate nearest neighbours by inner product, with one vantage-point tree per shard.
 
-Vectors are dealt to shards and queries to blocks by the hash of their ids, so copies of one vector spread
-evenly. A task grows the tree of one shard and sends one block through it; the best of all shards are then
-merged per query. The memory of a task does not depend on the size of either table.
+A sample gives some top-level vantage points. Every vector joins the *cell* of the nearest, and a crowded cell is dealt to
+several shards by the hash of the ids. A query visits only the cells that the relaxed triangle inequality cannot rule out.
+Each vector is sent to one shard, whose task grows its tree once and streams any number of queries through it, so the
+memory of a task does not depend on the size of either table.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askalike.llm.documents import shares
-from askalike.llm.kernels.vantage import search_shard
+from askalike.llm.kernels.cells import Atlas, place_vectors, route_queries, split_by
+from askalike.llm.kernels.vantage import search_shards
+from askalike.runtime.scratch import materialize, measure, release
 
 RELAX = 3.0
 MIN_RECALL = 0.98
 NUMBERS_PER_TASK = 1 << 20
+SAMPLE_NUMBERS = 1 << 21
+
+_SAMPLES_PER_SHARD, _LEAST_SAMPLES_PER_CELL = 128, 16
+_COLUMNS = "width int, vec_id bigint, vector array<double>"
 
 
 def nearest_neighbours(
@@ -25,14 +34,15 @@ def nearest_neighbours(
     relax: float = RELAX,
     min_recall: float = MIN_RECALL,
     numbers_per_task: int = NUMBERS_PER_TASK,
+    sample_numbers: int = SAMPLE_NUMBERS,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query, the ``k`` largest inner products found under other ids.
 
     Both tables have ``vec_id`` and ``embedding``. Scores are exact in double precision, and ties go to the
-    smaller id. A branch is pruned if the triangle inequality shows that it holds nothing ``relax`` times
-    nearer than the k-th best so far, so ``relax=1`` is an exact search. Each task first tries the factor on
-    some of its queries, and lowers it until they reach ``min_recall`` against brute force. A shard and a
-    block hold about ``numbers_per_task`` components each.
+    smaller id. A cell or a branch is pruned if the triangle inequality shows that it holds nothing ``relax`` times
+    nearer than the k-th best so far, so ``relax=1`` is an exact search. Each shard first tries the factor on
+    some of its queries, and lowers it until they reach ``min_recall`` against brute force. A shard holds about
+    ``numbers_per_task`` components. The cells are fitted on at most ``sample_numbers``, and all vectors are searched.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component, take no
     part. Only vectors of the same length are compared. A repeated id counts once, with the
@@ -40,18 +50,13 @@ def nearest_neighbours(
     """
     if relax < 1 or k < 1:
         raise ValueError("relax and k must be at least 1")
-    vectors, queries = _usable(vectors), _usable(queries)
-    n_shards, n_blocks = (shares(side.agg(F.sum("width")).first()[0], numbers_per_task) for side in (vectors, queries))
-
-    def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        places = f"int(pmod(xxhash64(vec_id), {n_own})) AS {own}", f"explode(sequence(0, {n_other - 1})) AS {other}"
-        return side.selectExpr("*", *places).groupBy("width", "shard", "block")
-
+    rows = shard_rows(vectors, queries, k, relax, numbers_per_task, sample_numbers)
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = (
-        dealt(vectors, "shard", n_shards, "block", n_blocks)
-        .cogroup(dealt(queries, "block", n_blocks, "shard", n_shards))
-        .applyInArrow(
-            lambda shard, block: search_shard(shard, block, k, relax, min_recall),
+        rows.repartition(tasks, "shard")
+        .sortWithinPartitions("shard", "asks", F.xxhash64("vec_id"))
+        .mapInArrow(
+            lambda batches: search_shards(batches, k, relax, min_recall, numbers_per_task),
             "query_id bigint, vec_id bigint, score double",
         )
     )
@@ -59,8 +64,48 @@ def nearest_neighbours(
     return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
+def shard_rows(
+    vectors: DataFrame, queries: DataFrame, k: int, relax: float, numbers_per_task: int, sample_numbers: int
+) -> DataFrame:
+    """``shard, asks, width, vec_id, vector``: each vector in its shard, and each query in every shard that it visits."""
+    context = vectors.sparkSession.sparkContext
+    # Ties go to the smaller id, so of many copies only the first can be anyone's neighbours, and one may be the asker.
+    nth = "row_number() OVER (PARTITION BY vector ORDER BY vec_id) AS nth"
+    stored, stats = measure(_usable(vectors).selectExpr("*", nth).where(f"nth <= {k + 1}").drop("nth"), numbers="sum(width)")
+    atlases = _atlases(stored, stats["rows"], stats["numbers"] or 1, numbers_per_task, sample_numbers)
+
+    centres = context.broadcast({width: atlas.centres for width, atlas in atlases.items()})
+    placed = stored.mapInArrow(lambda batches: place_vectors(batches, centres.value), f"{_COLUMNS}, cell int, radius double")
+    placed = materialize(placed)
+    release(stored)
+    n_shards = F.expr(f"int(ceil(sum(width) / {numbers_per_task})) AS shards")
+    # There is a row for each cell of the bounded sample, and one for each length of vector that it lacks.
+    cells = materialize(placed.groupBy("width", "cell").agg(n_shards, F.expr("max(radius) AS radius")))
+    shared = context.broadcast(({width: tuple(atlas) for width, atlas in atlases.items()}, cells.toArrow()))
+
+    homes = placed.join(F.broadcast(cells), ["width", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "shards"))
+    visits = _usable(queries).mapInArrow(
+        lambda batches: route_queries(batches, *shared.value, k, relax), f"{_COLUMNS}, cell int, shards int"
+    )
+    visits = visits.withColumn("part", F.expr("explode(sequence(0L, shards - 1))"))
+    columns = "xxhash64(width, cell, part) AS shard", "width", "vec_id", "vector"
+    return homes.selectExpr(*columns, "false AS asks").union(visits.selectExpr(*columns, "true"))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)").selectExpr(
-        "bigint(vec_id) AS vec_id", "embedding AS vector", "size(embedding) AS width"
-    )
+    usable = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+    by_id = usable.groupBy(F.expr("size(embedding) AS width"), F.expr("bigint(vec_id) AS vec_id"))
+    return by_id.agg(F.expr("cast(min(embedding) AS array<double>) AS vector"))
+
+
+def _atlases(vectors: DataFrame, rows: int, numbers: int, numbers_per_task: int, sample_numbers: int) -> dict[int, Atlas]:
+    """For each length in a sample by hash, about as many cells as its vectors fill shards."""
+    share = min(1.0, _SAMPLES_PER_SHARD * shares(numbers, numbers_per_task) / max(1, rows), sample_numbers / numbers)
+    drawn = vectors.selectExpr("*", "xxhash64(vec_id, 1) AS lot").where(f"abs(lot / {2**63}D) <= {share}D")
+    bounded = drawn.selectExpr("*", "sum(width) OVER (ORDER BY lot, width) AS total").where(f"total <= {sample_numbers}")
+    sample = bounded.toArrow().sort_by("total")
+    return {
+        width: Atlas.of(own, math.ceil(len(own) * min(width / share / numbers_per_task, 1 / _LEAST_SAMPLES_PER_CELL)))
+        for width, own in split_by(sample.combine_chunks().to_batches(), "width")
+    }

@@ -3,7 +3,7 @@ import pytest
 
 from askalike.llm import queries
 from askalike.llm.kernels.vantage import Search, Tree
-from askalike.llm.neighbours import nearest_neighbours
+from askalike.llm.neighbours import SAMPLE_NUMBERS, nearest_neighbours, shard_rows
 from tests.llm.support import frame, ordered
 
 SCHEMA = "vec_id bigint, embedding array<float>"
@@ -35,6 +35,28 @@ def test_factor_one_is_exact_with_unequal_lengths_and_a_third_of_copies(spark):
     assert ordered(found.collect()) == ordered(brute_force(vectors, 7))
 
 
+@pytest.mark.parametrize("relax", [1, 3])
+def test_queries_among_clusters_skip_most_shards_and_no_vector_is_copied(spark, settings, relax):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(21, 16))[np.arange(4000) % 21] + chance.normal(0, 0.15, (4000, 16))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    table = table_of(spark, vectors)
+    asking = table.where("vec_id % 20 = 0")
+    rows = shard_rows(table, asking, 10, relax, 2000, SAMPLE_NUMBERS).select("shard", "vec_id", "asks").toPandas()
+    assert sorted(rows[~rows.asks].vec_id) == list(range(4000)) and rows.shard.nunique() >= 32
+    assert rows.asks.sum() < 200 * rows.shard.nunique() / 8
+    found, expected = nearest_neighbours(table, asking, 10, relax, numbers_per_task=2000).collect(), brute_force(vectors, 10)
+    assert recall(found, expected) >= 0.95 and (relax > 1 or ordered(found) == ordered(expected))
+
+
+def test_lengths_that_the_sample_lacks_are_searched_whole(spark):
+    vectors = np.random.default_rng(4).normal(size=(100, 4)).astype(np.float32)
+    table = table_of(spark, vectors)
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 5, 1, numbers_per_task=90, sample_numbers=3)
+    assert ordered(found.collect()) == ordered(brute_force(vectors, 5))
+
+
 def test_a_larger_factor_compares_fewer_vectors():
     vectors = np.random.default_rng(1).normal(size=(8000, 5))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
