@@ -58,7 +58,7 @@ def deal_segments(batches: Iterable[pa.RecordBatch], window: int, crowd: int, bu
         travels = (originals["role"] == _UNDECIDED) | run_heads(originals["anchor"])
         by_anchor = np.concatenate([segments.compress(alone), originals.compress(travels)])
         settled = np.concatenate([requests, originals.compress(~travels)])
-        yield pack(by_anchor.astype(SHUFFLED_SEGMENT), bucket_of(by_anchor["anchor"], buckets))
+        yield pack(by_anchor.astype(SHUFFLED_SEGMENT), bucket_of(by_anchor["anchor"], buckets), buckets)
         yield _pack_by_document(settled, SHUFFLED_SEGMENT, buckets)
 
 
@@ -208,4 +208,4 @@ def _pack_by_document(requests: np.ndarray, kind: np.dtype, buckets: int) -> pa.
     requests = requests.take(np.lexsort((requests["start"], requests["doc_id"])))
     slim = records(kind, len(requests), **{name: requests[name] for name in REQUEST.names})
     bucket = slim["doc_id"] % _ID_MODULUS * _ID_MULTIPLIER % _ID_MODULUS % buckets
-    return pack(slim, bucket.astype(np.min_scalar_type(buckets)))
+    return pack(slim, bucket.astype(np.min_scalar_type(buckets)), buckets)

@@ -40,7 +40,7 @@ def deal_postings(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -
             postings["holders"][at] = _COMMON
             others = np.delete(at, np.unique(spread_by[at], return_index=True)[1])
             spread_by[others] = postings["node"][others]
-        yield pack(postings, bucket_of(spread_by, buckets))
+        yield pack(postings, bucket_of(spread_by, buckets), buckets)
 
 
 def count_holders(packed: pa.Table, buckets: int) -> pa.Table:
@@ -53,7 +53,7 @@ def count_holders(packed: pa.Table, buckets: int) -> pa.Table:
     size[group[holders[order] == _COMMON]] = _COMMON
     holders[order] = np.minimum(size, _COMMON)[group]
     shared = postings.compress(holders != 1)
-    return pa.table(pack(shared, bucket_of(shared["node"], buckets)))
+    return pa.table(pack(shared, bucket_of(shared["node"], buckets), buckets))
 
 
 def gather_sets(packed: pa.Table, percent: int) -> pa.Table:

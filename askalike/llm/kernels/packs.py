@@ -2,21 +2,33 @@
 
 A shuffled row costs Spark about a microsecond and some 30 bytes of framing, which is too much for
 one record per word of a corpus. Spark still partitions, moves and groups the packed rows.
+
+Buckets grow in number with the corpus while a chunk does not, so rows would thin out to single records. Beyond a
+bounded fan-out, a row therefore stands for a range of buckets, and ``dealing.by_bucket`` adds a second level.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from askalike.kernels.arrays import lengths, owners
+from askalike.llm.kernels.text import portions, run_heads, scramble
 
-from askalike.llm.kernels.text import run_heads, scramble
+MOST_ROWS_PER_CHUNK = 8192
 
+_UNFOLDED_RECORDS = 500_000
 _SQL_TYPES = {1: "tinyint", 2: "smallint", 4: "int", 8: "bigint"}
 
 
-def pack_schema(kind: np.dtype) -> str:
-    """The Spark schema of packed records whose fields are signed integers."""
-    return ", ".join(["bucket int", *(f"{name} array<{_SQL_TYPES[kind[name].itemsize]}>" for name in kind.names)])
+def pack_schema(kind: np.dtype, buckets: int) -> str:
+    """The Spark schema of records whose fields are signed integers, packed for so many buckets."""
+    fields = [f"{name} array<{_SQL_TYPES[kind[name].itemsize]}>" for name in kind.names]
+    return ", ".join(["bucket int", *fields, *(["within array<int>"] if range_width(buckets) > 1 else [])])
 
 
 def records(kind: np.dtype, count: int, **fields: np.ndarray | int) -> np.ndarray:
@@ -31,19 +43,37 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (scramble(keys.astype(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
 
 
-def pack(items: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket that has records. They keep their order, which helps compression."""
+def range_width(buckets: int) -> int:
+    """How many buckets share a row at first. With the root of their number, both levels have the same fan-out."""
+    return 1 if buckets <= MOST_ROWS_PER_CHUNK else math.isqrt(buckets)
+
+
+def pack(items: np.ndarray, bucket: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row for each of the ``buckets``, or range of them, that has records. Their order stays, to help compression."""
+    columns = {name: items[name] for name in items.dtype.names}
+    if (width := range_width(buckets)) > 1:
+        columns["within"], bucket = (bucket % width).astype(np.int32), bucket - bucket % width
     order = np.argsort(bucket, kind="stable")
-    bucket, items = bucket[order], items.take(order)
-    heads = np.flatnonzero(run_heads(bucket))
+    heads = np.flatnonzero(run_heads(bucket[order]))
     offsets = np.append(heads, len(items)).astype(np.int32)
-    fields = {name: pa.ListArray.from_arrays(offsets, items[name].copy()) for name in items.dtype.names}
-    return pa.record_batch({"bucket": bucket[heads].astype(np.int32), **fields})
+    fields = {name: pa.ListArray.from_arrays(offsets, column[order]) for name, column in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[heads]].astype(np.int32), **fields})
 
 
 def unpack(rows: pa.Table, kind: np.dtype) -> np.ndarray:
-    fields = {name: rows[name].combine_chunks().flatten().to_numpy() for name in kind.names}
-    return records(kind, len(fields[kind.names[0]]), **fields)
+    items = np.empty(pc.sum(pc.list_value_length(rows[kind.names[0]]), min_count=0).as_py(), kind)
+    for name in kind.names:
+        items[name] = pc.list_flatten(rows[name]).to_numpy()
+    return items
+
+
+def unfold(batches: Iterable[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
+    """Pack by bucket what was packed by ranges of buckets. Rows of one range should lie together."""
+    for batch in batches:
+        for part in portions(lengths(batch["within"]), _UNFOLDED_RECORDS):
+            rows = batch[part]
+            bucket = rows["bucket"].to_numpy()[owners(rows["within"])] + rows["within"].flatten().to_numpy()
+            yield pack(unpack(pa.table(rows), kind), bucket, 1)
 
 
 def groups(*sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -34,7 +34,7 @@ def deal_variants(batches: Iterable[pa.RecordBatch], edits: int, buckets: int) -
         ids, numbers, texts = zip(*chunk)
         owner, keys = _hashes_with_one_gap(texts)
         variants = records(VARIANT, len(keys), key=keys, doc_id=np.array(ids)[owner], line_no=np.array(numbers)[owner])
-        yield pack(variants, bucket_of(keys, buckets))
+        yield pack(variants, bucket_of(keys, buckets), buckets)
 
 
 def earliest_partners(packed: pa.Table) -> pa.Table:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askalike.llm.dealing import by_bucket
 from askalike.llm.documents import dropping_shuffles, keyed_texts, shares
 from askalike.llm.kernels.packs import pack_schema
 from askalike.llm.kernels.variants import VARIANT, deal_variants, earliest_partners, within_edits
@@ -100,11 +101,9 @@ def _near_repeats(lines: DataFrame, edits: int, variants_per_bucket: int) -> Dat
     estimate = f"bigint(sum(power(2 * length(line) + 1, {edits})) / {factorial(edits - 1)})"
     lines, stats = measure(lines, variants=estimate)
     buckets = shares(stats["variants"], variants_per_bucket)
-    partners = (
-        lines.mapInArrow(lambda batches: deal_variants(batches, edits, buckets), pack_schema(VARIANT))
-        .groupBy("bucket")
-        .applyInArrow(earliest_partners, "doc_id bigint, line_no int, other_id bigint, other_no int")
-    )
+    variants = lines.mapInArrow(lambda batches: deal_variants(batches, edits, buckets), pack_schema(VARIANT, buckets))
+    schema = "doc_id bigint, line_no int, other_id bigint, other_no int"
+    partners = by_bucket(variants, VARIANT, buckets).applyInArrow(earliest_partners, schema)
 
     @F.arrow_udf("boolean")
     def is_near(own: pa.Array, other: pa.Array) -> pa.Array:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askalike.llm.dealing import by_bucket
 from askalike.llm.documents import dropping_shuffles, keyed_texts, repeat_rows, shares
 from askalike.llm.kernels.census import POSTING, count_holders, deal_postings, gather_sets
 from askalike.llm.kernels.divide_skip import link_tile
@@ -98,14 +99,11 @@ def _node_texts(digested: DataFrame, nodes: Lookup) -> DataFrame:
 
 
 def _shared_sets(texts: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
-    return (
-        texts.mapInArrow(lambda batches: deal_postings(batches, width, buckets), pack_schema(POSTING))
-        .groupBy("bucket")
-        .applyInArrow(lambda packed: count_holders(packed, buckets), pack_schema(POSTING))
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda packed: gather_sets(packed, percent), "node bigint, size bigint, rarity double, shared array<bigint>"
-        )
+    packs = pack_schema(POSTING, buckets)
+    dealt = texts.mapInArrow(lambda batches: deal_postings(batches, width, buckets), packs)
+    counted = by_bucket(dealt, POSTING, buckets).applyInArrow(lambda packed: count_holders(packed, buckets), packs)
+    return by_bucket(counted, POSTING, buckets).applyInArrow(
+        lambda packed: gather_sets(packed, percent), "node bigint, size bigint, rarity double, shared array<bigint>"
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askalike.llm.dealing import by_bucket
 from askalike.llm.documents import ROW_KEY, ROW_KEY_TYPE, dropping_shuffles, keyed_texts, shares, texts
 from askalike.llm.kernels import anchors
 from askalike.llm.kernels.packs import pack_schema
@@ -78,16 +79,17 @@ def repeated_spans(
 def _routed_passages(rows: DataFrame, window: int, bucket_bytes: int, crowd: int) -> DataFrame:
     buckets = shares(rows.agg(F.sum(F.octet_length("text"))).first()[0], bucket_bytes)
     deal, settle, cut = anchors.deal_segments, anchors.settle_anchors, anchors.cut_passages
+    segments = rows.select("doc_id", "text").mapInArrow(
+        lambda batches: deal(batches, window, crowd, buckets), pack_schema(anchors.SHUFFLED_SEGMENT, buckets)
+    )
+    by_anchor = by_bucket(segments, anchors.SHUFFLED_SEGMENT, buckets)
     requests = materialize(
-        rows.select("doc_id", "text")
-        .mapInArrow(lambda batches: deal(batches, window, crowd, buckets), pack_schema(anchors.SHUFFLED_SEGMENT))
-        .groupBy("bucket")
-        .applyInArrow(lambda packed: settle(packed, crowd, buckets), pack_schema(anchors.REQUEST))
+        by_anchor.applyInArrow(lambda packed: settle(packed, crowd, buckets), pack_schema(anchors.REQUEST, buckets))
     )
     return (
         rows.withColumn("bucket", F.expr(anchors.document_bucket_sql(buckets)))
         .groupBy("bucket")
-        .cogroup(requests.groupBy("bucket"))
+        .cogroup(by_bucket(requests, anchors.REQUEST, buckets))
         .applyInArrow(
             lambda documents, packed: cut(documents, packed, window),
             f"route bigint, role tinyint, row_key {ROW_KEY_TYPE}, start int, passage binary",

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from askalike.llm import byte_pairs
+from askalike.llm.kernels import packs
 from askalike.llm.queries import RANK_FILE
 from tests.llm.support import frame, odd_rows
 
@@ -17,6 +18,12 @@ def nothing(spark):
     return frame(spark, [])
 
 
+@pytest.fixture
+def few_rows_per_chunk(monkeypatch):
+    """Make a handful of buckets take the two levels that are meant for many thousands."""
+    monkeypatch.setattr(packs, "MOST_ROWS_PER_CHUNK", 3)
+
+
 @pytest.fixture(scope="session")
 def ranks():
     if "TOKENIZER_DIR" not in os.environ:

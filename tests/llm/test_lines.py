@@ -1,7 +1,9 @@
 import random
+from hashlib import sha256
 
 import pytest
 
+from askalike.llm import queries
 from askalike.llm.lines import dedup_lines
 from tests.llm.support import frame, odd_rows, ordered, prose, without_repeated_lines
 
@@ -12,7 +14,7 @@ def assert_as_brute_force(spark, rows, edits, min_chars=1):
     assert ordered(found) == ordered(without_repeated_lines(rows, edits, min_chars))
 
 
-def test_odd_rows_and_long_runs_of_one_character(spark):
+def test_odd_rows_and_long_runs_of_one_character(spark, either_size):
     runs = [(20, "a" * 2999), (21, "a" * 1500 + "🙂" + "a" * 1500 + "\n\n\nx\ny\r\n"), (22, "a" * 2997)]
     assert_as_brute_force(spark, odd_rows() + runs, 1)
 
@@ -38,5 +40,24 @@ def test_lines_that_drift_by_single_edits(spark, edits, min_chars):
     assert_as_brute_force(spark, [(-at, "\n".join(lines[at::40])) for at in range(40)], edits, min_chars)
 
 
+def similar_lines():
+    chance = random.Random(16)
+    return [(n, "\n".join(prose(chance, chance.randrange(3)) for _ in range(8))) for n in range(40)] + [(40, None)]
+
+
+def test_dealing_in_two_levels_changes_nothing(spark, few_rows_per_chunk):
+    found = dedup_lines(frame(spark, similar_lines()), variants_per_bucket=100).select("doc_id", "removed", "text")
+    assert ordered(found.collect()) == ordered(without_repeated_lines(similar_lines(), 1))
+
+
+def test_the_report_counts_lines_and_digests_what_is_left(spark, tmp_path):
+    frame(spark, similar_lines()).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, 1 if doc_id == 40 else 8, len(removed), sha256(text.encode()).hexdigest())
+        for doc_id, removed, text in without_repeated_lines(similar_lines(), 1)
+    ]
+    assert ordered(queries.line_dedup(spark, tmp_path).collect()) == ordered(expected)
+
+
 def test_an_empty_table_gives_no_rows(nothing):
     assert dedup_lines(nothing).collect() == []

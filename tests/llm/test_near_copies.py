@@ -24,7 +24,7 @@ def test_divide_skip_finds_the_records_that_counting_finds(seed):
         assert list(divide_skip(lists, least, lambda record: least + record % 3, seed)) == expected
 
 
-def test_odd_rows_and_pairs_at_the_threshold(spark):
+def test_odd_rows_and_pairs_at_the_threshold(spark, either_size):
     numbers = [str(number) for number in range(300)]
     at_threshold = [(20, numbers[:104]), (21, numbers[:84]), (22, numbers[150:254]), (23, numbers[150:233])]
     found = assert_as_brute_force(spark, odd_rows() + [(doc_id, " ".join(part)) for doc_id, part in at_threshold])
@@ -46,5 +46,9 @@ def test_drifting_families_and_boilerplate_over_many_slices(spark, width, percen
     assert_as_brute_force(spark, rows, width, percent, bucket_bytes=30_000, slice_sets=12)
 
 
+def test_dealing_in_two_levels_changes_nothing(spark, few_rows_per_chunk):
+    assert_as_brute_force(spark, odd_rows(), bucket_bytes=5000)
+
+
 def test_an_empty_table_gives_no_rows(nothing):
     assert near_copies(nothing).collect() == []

@@ -39,7 +39,7 @@ def test_copies_add_hardly_any_runs():
     assert len(index_of(text * 50, 50).symbols) < len(index_of(text, 50).symbols) + 10
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_size):
     assert_as_brute_force(spark, odd_rows())
 
 
@@ -63,6 +63,10 @@ def test_overlapping_borrowings_and_crowds_over_many_shards(spark, window, crowd
     assert_as_brute_force(spark, rows, window, bucket_bytes=20_000, shard_bytes=150_000, crowd=crowd)
 
 
+def test_dealing_in_two_levels_changes_nothing(spark, few_rows_per_chunk):
+    assert_as_brute_force(spark, odd_rows(), bucket_bytes=5000)
+
+
 def test_an_empty_table_gives_no_rows(nothing):
     assert remove_repeats(nothing).collect() == []
 
