@@ -1,10 +1,14 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from askalike.llm import queries
+from askalike.llm.documents import ROW_KEY
 from askalike.llm.mixing import mix_sources, mixed_documents
 from tests.llm.support import frame, odd_rows, ordered, words
+from tests.support.tables import assert_same_rows
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -43,7 +47,28 @@ def test_documents_are_drawn_in_proportion_to_their_importance(spark):
     assert mix[mix.source == "b"].taken.sum() == 0
 
 
-def test_odd_rows_come_out_as_often_as_they_are_taken(spark):
+def test_the_report_matches_a_plain_pareto_sample(spark, medium_data):
+    keyed = queries.read_table(spark, medium_data, "documents").selectExpr("doc_id", "source", "text", ROW_KEY)
+    docs = keyed.selectExpr("doc_id", "source", "text", "shiftrightunsigned(xxhash64(0L, row_key), 12) AS lot").toPandas()
+    docs["n"] = [len(words(text)) for text in docs.text]
+    sizes = docs.groupby("source").n.sum().sort_index()
+    weights, full = np.resize([1, 2, 3], len(sizes)), sizes < 0
+    for _ in sizes:
+        targets = (3 * sizes).where(full, weights * (sizes.sum() - 3 * sizes[full].sum()) / weights[~full].sum())
+        full |= targets > 3 * sizes
+
+    expected = []
+    for source, own in docs.groupby("source"):
+        (certain, wanted), u = divmod(targets[source], sizes[source]), (own.lot + 0.5) / 2**52
+        chance = wanted * np.log1p(own.n) / (own.n * np.log1p(own.n)).sum()
+        own = own.assign(odds=np.where(chance >= 1, u - 1, u / (1 - u) * (1 - chance) / chance)).sort_values("odds")
+        taken = own.n * (int(certain) + (own.n.cumsum() - own.n / 2 < wanted))
+        expected += [(*row[:2], int(sizes[source]), float(targets[source]), row[2]) for row in zip(own.doc_id, own.n, taken)]
+    found = queries.source_mix(spark, medium_data).select("doc_id", "size", "source_size", "target", "taken")
+    assert_same_rows(found, expected)
+
+
+def test_odd_rows_come_out_as_often_as_they_are_taken(spark, either_size):
     rows = [(*row, [None, "", "a"][len(row[1] or "") % 3]) for row in odd_rows()] + [(50, "same old row", "b")] * 9
     documents = frame(spark, rows, SCHEMA)
     mix = mix_sources(documents, (1, 2, 3), budget=0.01).collect()
