@@ -1,11 +1,14 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``, extra ones included, whatever their names and also where they are null.
+Every stage reads texts whole, however long they are, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from askalike.llm import byte_pairs
@@ -14,31 +17,49 @@ from askalike.llm.mixing import mixed_documents
 from askalike.llm.near_copies import drop_near_copies
 from askalike.llm.quality import drop_low_quality
 from askalike.llm.queries import SOURCE_WEIGHTS, read_table, tokenizer_model, training_labels
-from askalike.runtime.scratch import materialize
+from askalike.runtime.scratch import distil, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged as an empty one. Equal texts fare alike, so repeated rows all stay or all go, and a score that
+    ties with the threshold stays. Rows without an id are judged like others but teach nothing.
+    """
     return drop_low_quality(docs, training_labels(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose texts are equal but for case."""
+    """Keep one of the documents whose texts are equal but for case: that with the largest id, null being the smallest.
+
+    Null and empty texts are equal. Exactly one row stays, also of repeated rows and of rows that tie on their id.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shared five-word shingles link."""
+    """Keep one document of each group that shared five-word shingles link: that with the smallest id, null coming last.
+
+    Texts that are null or have no words link with nothing and all stay. Of other repeated rows, and of rows that tie on
+    their id, one stays.
+    """
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that each source has its weight in words. Repeats keep their id."""
+    """Repeat or drop documents so that each source has its weight in words. Repeats keep their id.
+
+    Null is a source of its own. Texts that are null or have no words go. Repeated rows and rows without an id take part one
+    by one, and ties in the draw are settled by id and text, so reruns agree.
+    """
     return mixed_documents(docs, SOURCE_WEIGHTS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, ids`` for every row of the mix."""
+    """``doc_id, n_tokens, ids`` for every row, also repeated ones and those without an id.
+
+    A null or empty text has no tokens. Of merges that tie, the leftmost comes first. Other columns are dropped.
+    """
     return byte_pairs.encode(docs, tokenizer_model()).selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids")
 
 
@@ -52,8 +73,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet, read again, and removed once spent."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        spent, docs = docs, distil(partial(stage, spark, docs, sf_dir))
+        if number:
+            release(spent)
     return docs
