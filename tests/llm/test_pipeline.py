@@ -1,11 +1,12 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from askalike.llm import byte_pairs
-from tests.llm.support import frame, lower, odd_rows, ordered, prose
+from tests.llm.support import frame, jaccard_components, lower, odd_rows, ordered, prose, words
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -47,7 +48,57 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, ranks):
     assert ordered(decoded) == ordered((row.doc_id, (row.text or "").encode()) for row in after["mix"])
 
 
+# The last four rows tie on their ids.
+ODD = [(*row, [None, "", "a"][n % 3]) for n, row in enumerate([*odd_rows(), (20, "a"), (20, "A"), (None, "b"), (None, "B")])]
+
+
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), ODD, [(4, 1), (8, 1), (9, 0), (2, 1), (None, 0)])
+
+
+def kept_of_odd_rows(spark, folder, stage):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = stage(spark, docs, folder)
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert set(rows) <= set(docs.collect())
+    return [row[:3] for row in rows]
+
+
+def test_the_quality_stage_keeps_or_drops_all_rows_of_a_text(spark, odd_folder, either_size):
+    kept = kept_of_odd_rows(spark, odd_folder, corpus_pipeline.filter_quality)
+    accepted = {text or "" for _, text, _ in kept}
+    assert ordered(kept) == ordered(row for row in ODD if (row[1] or "") in accepted)
+    assert {row[0] for row in kept} & {1, 2, 4, 8, 9, 13} == {1, 2, 4, 8, 13}
+
+
+def test_the_exact_stage_keeps_one_row_of_each_text(spark, odd_folder):
+    kept = kept_of_odd_rows(spark, odd_folder, corpus_pipeline.remove_exact_copies)
+    assert sorted(lower(row[1]) for row in kept) == sorted({lower(row[1]) for row in ODD})
+
+
+def test_the_near_stage_keeps_one_row_of_each_group_and_all_without_words(spark, odd_folder):
+    kept = kept_of_odd_rows(spark, odd_folder, corpus_pipeline.remove_near_copies)
+    assert Counter(row[0] for row in kept) == Counter([None, None, None, -7, 1, 2, 3, 4, 5, 6, 6, 8, 9, 11, 20])
+    assert all(doc_id == component for doc_id, _, component in jaccard_components([row[:2] for row in kept]))
+
+
+def test_the_mix_repeats_no_row_over_three_times_and_takes_none_without_words(spark, odd_folder):
+    kept = Counter(row[:2] for row in kept_of_odd_rows(spark, odd_folder, corpus_pipeline.mix))
+    assert kept and kept <= Counter(row[:2] for row in 3 * ODD if words(row[1]))
+
+
+def test_the_encoder_gives_every_odd_row_back(spark, odd_folder, ranks):
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{odd_folder}/documents.parquet"), odd_folder)
+    decoded = byte_pairs.decode(encoded, byte_pairs.build_model(ranks)).select("doc_id", "decoded").collect()
+    assert ordered(decoded) == ordered((doc_id, (text or "").encode()) for doc_id, text, _ in ODD)
+
+
 @pytest.mark.usefixtures("ranks")
-def test_empty_tables_give_no_tokens(spark, tmp_path):
+def test_empty_tables_give_no_tokens_and_only_the_last_result_is_kept(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/scratch-*"))
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
+    assert len(set(shared.glob("*/scratch-*")) - before) == 1
     assert result.columns == ["doc_id", "n_tokens", "ids"] and result.collect() == []
