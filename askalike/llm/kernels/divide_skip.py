@@ -11,11 +11,12 @@ from math import inf, log2
 import numpy as np
 import pyarrow as pa
 
-from askalike.kernels.arrays import owners
+from askalike.kernels.arrays import lengths, owners
 from askalike.llm.kernels.text import scramble
 
 # The paper's estimate of what a binary probe costs relative to merging.
 _PROBE_COST = 0.0085
+_SMALLEST_SCREENED_TILE = 16
 
 InvertedList = tuple[list[int], int]
 
@@ -81,9 +82,12 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
     if (asks & (nodes == pivot)).any():
         _search(tile.take(np.argsort(nodes != pivot, kind="stable")), 1, inf, labels, percent)
     attached = np.array([labels.find(node) == pivot for node in nodes.tolist()])
+    if len(tile) >= _SMALLEST_SCREENED_TILE and not attached.all():
+        hopeful = _hopeful(tile, asks & ~attached, np.array(list(map(labels.find, nodes.tolist()))), percent)
+        tile, attached = tile.filter(hopeful), attached[hopeful]
     if n_loose := int((~attached).sum()):
         _search(tile.take(np.lexsort((tile["indexed"].to_numpy(), attached))), n_loose, n_loose, labels, percent)
-    return pa.table({"pivot": tile["pivot"], "node": nodes, "label": list(map(labels.find, nodes.tolist()))})
+    return pa.table({"pivot": [pivot] * len(nodes), "node": nodes, "label": list(map(labels.find, nodes.tolist()))})
 
 
 class _Labels:
@@ -102,6 +106,28 @@ class _Labels:
         self._parent[merged] = kept
 
 
+def _hopeful(tile: pa.Table, asks: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may still gain a link, by their sizes and bitmaps (Sandes et al. 2017). Only those need be searched.
+
+    Each shingle flips one bit, so two bitmaps differ in no more bits than their sets do in shingles. That rules out
+    nearly all pages of one template, whose inverted lists are too alike to be skipped.
+    """
+    sets, sizes, indexed = tile["shared"].combine_chunks(), tile["size"].to_numpy(), tile["indexed"].to_numpy()
+    n_shared = lengths(sets)
+    width = 64 + 2 * int(n_shared.mean())
+    signs = np.ones(len(sets) * width, np.float32)
+    np.multiply.at(signs, owners(sets) * width + sets.flatten().to_numpy() % width, np.float32(-1))
+    signs = signs.reshape(len(sets), width)
+    differing = np.maximum((width - signs[asks] @ signs[indexed].T) / 2, abs(n_shared[asks, None] - n_shared[indexed]))
+    # What each set adds to the difference that a link allows, less its shingles that no other set has.
+    allowed = sizes * (100 - percent) / (100 + percent) - (sizes - n_shared) + 0.25
+    near = (differing <= allowed[asks, None] + allowed[indexed]) & (labels[asks, None] != labels[indexed])
+    hopeful = np.zeros(len(sets), bool)
+    hopeful[asks] = near.any(axis=1)
+    hopeful[indexed] |= near.any(axis=0)
+    return hopeful
+
+
 def _search(tile: pa.Table, n_asking: int, attached_from: float, labels: _Labels, percent: int) -> None:
     """Let those of the first ``n_asking`` rows that ask look for links among the indexed rows after them."""
     nodes, sizes = tile["node"].to_pylist(), tile["size"].to_pylist()

@@ -28,10 +28,10 @@ from askalike.runtime.scratch import materialize, measure
 SHINGLE_WORDS = 5
 PERCENT = 80
 BUCKET_BYTES = 5 << 20
-SLICE_SETS = 256
+SLICE_SETS = 1024
 
 # A set of more shared shingles than this takes the room of several in a slice.
-_SHINGLES_PER_SET = 2000
+_SHINGLES_PER_SET = 500
 
 
 def near_copies(

@@ -46,6 +46,14 @@ def test_drifting_families_and_boilerplate_over_many_slices(spark, width, percen
     assert_as_brute_force(spark, rows, width, percent, bucket_bytes=30_000, slice_sets=12)
 
 
+@pytest.mark.parametrize("slice_sets", [40, 1024])
+def test_pages_of_one_template_link_only_where_few_slots_differ(spark, slice_sets):
+    chance = random.Random(17)
+    swaps = [set(chance.sample(range(4, 104, 5), 8)) for _ in range(400)]
+    rows = [(n, " ".join(f"{'ab'[at in swapped]}{at}" for at in range(108))) for n, swapped in enumerate(swaps)]
+    assert 200 < sum(row.kept for row in assert_as_brute_force(spark, rows, slice_sets=slice_sets)) < 380
+
+
 def test_dealing_in_two_levels_changes_nothing(spark, few_rows_per_chunk):
     assert_as_brute_force(spark, odd_rows(), bucket_bytes=5000)
 
