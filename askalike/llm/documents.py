@@ -20,6 +20,7 @@ ROW_KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
 ROW_KEY = f"cast(struct(doc_id, xxhash64({TEXT})) AS {ROW_KEY_TYPE}) AS row_key"
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def texts(documents: DataFrame, *more: str) -> DataFrame:
@@ -64,6 +65,11 @@ def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return overriding(spark, _CLEANUP_SETTING, "true")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python a few megabytes at a time inside the block. By default a batch has 10,000 rows, however long."""
+    return overriding(spark, _BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def draw(rows: DataFrame, count: int) -> DataFrame:
     """At most ``count`` rows, by their hash ``lot``. They are thinned first, so that few meet in the last task."""
     return rows.where(f"pmod(lot, {max(1, rows.count())}) < {2 * count}").orderBy("lot").limit(count)

@@ -16,7 +16,8 @@ POSTING = np.dtype([("shingle", "i8"), ("node", "i8"), ("holders", "i2")])
 _SET_SIZE, _COMMON = -1, np.iinfo(np.int16).max
 
 _HASHED_BYTES = 1 << 18
-_POSTINGS_PER_CHUNK = 1_000_000
+# Python workers are reused and keep much of what they once allocated, so a chunk's arrays stay at a few megabytes each.
+_POSTINGS_PER_CHUNK = 400_000
 _COMMON_IN_CHUNK = 32
 
 
@@ -28,19 +29,10 @@ def deal_postings(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -
     The more chunks there are, the fewer texts count as many.
     """
     found = (_postings(batch, width) for batch in text_chunks(batches, _HASHED_BYTES))
-    for postings in map(np.concatenate, chunked(found, len, _POSTINGS_PER_CHUNK)):
-        is_shingle = postings["holders"] != _SET_SIZE
-        ordered = np.sort(postings["shingle"][is_shingle])
-        later = ordered[min(_COMMON_IN_CHUNK, 2 + _POSTINGS_PER_CHUNK // buckets) :]
-        common = np.unique(later[later == ordered[: len(later)]])
-        spread_by = np.where(is_shingle, postings["shingle"], postings["node"])
-        if len(common):
-            nearest = common.take(np.searchsorted(common, spread_by), mode="clip")
-            at = np.flatnonzero(is_shingle & (nearest == spread_by))
-            postings["holders"][at] = _COMMON
-            others = np.delete(at, np.unique(spread_by[at], return_index=True)[1])
-            spread_by[others] = postings["node"][others]
-        yield pack(postings, bucket_of(spread_by, buckets), buckets)
+    for pieces in chunked(found, len, _POSTINGS_PER_CHUNK):
+        postings = np.concatenate(pieces)
+        pieces.clear()
+        yield pack(postings, bucket_of(_spreading_keys(postings, buckets), buckets), buckets)
 
 
 def count_holders(packed: pa.Table, buckets: int) -> pa.Table:
@@ -78,6 +70,22 @@ def gather_sets(packed: pa.Table, percent: int) -> pa.Table:
     )
 
 
+def _spreading_keys(postings: np.ndarray, buckets: int) -> np.ndarray:
+    """What decides each posting's bucket. Marks the shingles that are common in this chunk."""
+    is_shingle = postings["holders"] != _SET_SIZE
+    ordered = postings["shingle"][is_shingle]
+    ordered.sort()
+    later = ordered[min(_COMMON_IN_CHUNK, 2 + _POSTINGS_PER_CHUNK // buckets) :]
+    common = np.unique(later[later == ordered[: len(later)]])
+    keys = np.where(is_shingle, postings["shingle"], postings["node"])
+    if len(common):
+        at = np.flatnonzero(is_shingle & (common.take(np.searchsorted(common, keys), mode="clip") == keys))
+        postings["holders"][at] = _COMMON
+        others = np.delete(at, np.unique(keys[at], return_index=True)[1])
+        keys[others] = postings["node"][others]
+    return keys
+
+
 def _postings(batch: pa.RecordBatch, width: int) -> np.ndarray:
     spans, nodes = words(batch["text"]), batch["node"].to_numpy()
     owner, shingle = distinct_per_text(*shingles(spans.hashes(), spans.first, width))

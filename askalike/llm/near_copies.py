@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askalike.llm.dealing import by_bucket
-from askalike.llm.documents import dropping_shuffles, keyed_texts, repeat_rows, shares
+from askalike.llm.documents import dropping_shuffles, keyed_texts, repeat_rows, shares, small_batches
 from askalike.llm.kernels.census import POSTING, count_holders, deal_postings, gather_sets
 from askalike.llm.kernels.divide_skip import link_tile
 from askalike.llm.kernels.packs import pack_schema
@@ -27,7 +27,7 @@ from askalike.runtime.scratch import materialize, measure
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-BUCKET_BYTES = 5 << 20
+BUCKET_BYTES = 2 << 20
 SLICE_SETS = 1024
 
 # A set of more shared shingles than this takes the room of several in a slice.
@@ -54,7 +54,7 @@ def near_copies(
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
-    with dropping_shuffles(documents.sparkSession):
+    with dropping_shuffles(documents.sparkSession), small_batches(documents.sparkSession):
         digested = keyed_texts(documents).withColumn("digest", F.expr("substring(unhex(sha2(text, 256)), 1, 16)"))
         rows = digested.groupBy("digest", "row_key", F.octet_length("text").alias("bytes")).count()
         rows = materialize(rows.withColumn("seniority", F.expr("struct(row_key.doc_id IS NULL AS nameless, row_key)")))

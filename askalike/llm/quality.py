@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askalike.kernels.arrays import starts, to_matrix
-from askalike.llm.documents import ROW_KEY_TYPE, draw, keyed_texts, repeat_rows
+from askalike.llm.documents import ROW_KEY_TYPE, draw, keyed_texts, repeat_rows, small_batches
 from askalike.llm.kernels.ranker import FEATURES, Ranker, feature_batches, fit_pairs, preference_pairs
 from askalike.runtime.scratch import materialize
 
@@ -49,7 +49,8 @@ def score_quality(
     """
     grades = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.expr("min(int(quality)) AS grade"))
     described = keyed_texts(documents).mapInArrow(feature_batches, f"row_key {ROW_KEY_TYPE}, features array<float>")
-    described = materialize(described.selectExpr("row_key.doc_id", "*").join(grades, "doc_id", "left"))
+    with small_batches(documents.sparkSession):
+        described = materialize(described.selectExpr("row_key.doc_id", "*").join(grades, "doc_id", "left"))
     ranker = fit_ranker(described.where("grade IS NOT NULL"), max_labelled_rows, rivals, penalty)
     width = len(FEATURES)
 
