@@ -19,5 +19,6 @@ def by_bucket(packed: DataFrame, kind: np.dtype, buckets: int) -> GroupedData:
     if width > 1:
         lane = F.pmod(F.xxhash64("within", kind.names[0]), F.lit(width))
         ranges = packed.repartition("bucket", lane).sortWithinPartitions("bucket")
-        packed = ranges.mapInArrow(lambda batches: unfold(batches, kind), pack_schema(kind, 1))
+        tight = dict(packed.dtypes)[kind.names[0]] == "binary"
+        packed = ranges.mapInArrow(lambda batches: unfold(batches, kind, tight), pack_schema(kind, 1, tight))
     return packed.groupBy("bucket")

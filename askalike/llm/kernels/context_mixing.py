@@ -1,59 +1,48 @@
 """Logistic context mixing (Mahoney 2005): predicting a text bit by bit from several hashed contexts.
 
-The coded text is every token followed by a space, where the last token is an end mark. For every byte, one predictor
-sees the whole previous word and all of the present one so far. The others reach back to the word's start, or into the
-previous word for the first byte, the *link*. Equal *pairs* of a token and the one before it therefore cost the same,
-and each is worked out only once.
-
-A context is known by a 56-bit hash, which makes a *key* together with the byte that follows. Each key has a count of
-its own, and the counts behind each of its bits are sums over neighbouring keys.
+Each predictor's *opinion* of a bit is the log odds of its counts. The mixer adds the opinions up with weights that a gate
+selects, and a curve refines the result. Weights and curves are learnt online, by AdaGrad on the coding cost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from askalike.kernels.arrays import ranges, starts
-from askalike.llm.kernels.text import (
-    flat_bytes,
-    is_space,
-    octets,
-    run_heads,
-    scramble,
-    span_hashes,
-    text_chunks,
-    to_binary,
-    words,
-)
-
-# The predictors see this many bytes; one more sees the whole word, and the last one the word before it as well.
-ORDERS = (1, 2, 3, 5)
-PREDICTORS = len(ORDERS) + 2
-
-_CHUNK_BYTES = 6 << 20
-_WORD_CHUNK_BYTES = 4 << 20
-_EVENTS_PER_STEP = 2048
-_EVENTS_PER_UPDATE = 256
-_PRIOR_COUNT = 0.2
-
-_BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1
-# For each bit of each byte, a 1 followed by the bits before it.
-_BITS_SO_FAR = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
-_STAGE_AT_DEPTH = np.array([1, 2, 3, 3, 4, 4, 5, 5, 6, 6, 6, 7])
-_STAGES, _CONFIDENCES, _PAIR_CONFIDENCES, _LOGIT_RANGE = 8, 16, 4, 12
-_GATES = _STAGES * 8 * _CONFIDENCES * _PAIR_CONFIDENCES
+
+from askalike.llm.kernels.context_counts import PREDICTORS, STAGE_AT_DEPTH, Part, bit_rivals, received
+from askalike.llm.kernels.packs import parcel, parcels_by_part
+from askalike.llm.kernels.text import run_heads
+from askalike.llm.kernels.word_pieces import BIT_UNITS, Pairs, piece_sizes
+
+RATE = 0.12
+PRIOR_COUNT = 0.2
+LOGIT_RANGE = 12
+KNOTS = 2 * LOGIT_RANGE + 2
+
+_WORD_CONFIDENCES, _PAIR_CONFIDENCES = 16, 4
+_LINK_GATES = _WORD_CONFIDENCES * _PAIR_CONFIDENCES
+_GATES = (max(STAGE_AT_DEPTH) + 1) * _LINK_GATES
+_CASES_PER_STEP, _RUNS_PER_STEP = 4096, 256
+_LEAST_STEPS = 256
+# A context with a single key and fewer occurrences than this says the same wherever it occurs.
+_FEW = 4
+
+_SIGNS = (2 * (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1) - 1).astype(np.float32)
+# For each bit of each byte, the first knot of the curve for the bits before it.
+_CURVES = ((256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)) * KNOTS
+_LATER_BITS = np.tri(8, k=-1, dtype=np.float32)
+_OVER_PREDICTORS = np.tile(np.eye(8, dtype=np.float32), (PREDICTORS, 1))
 
 
 class Mixer(NamedTuple):
     """How the predictors' opinions are combined.
 
-    ``weights`` has one set for each gate: the place in the word, the bit, and how much the last two predictors have
-    seen there. ``refinement`` corrects the mixed logit by a curve for each partial byte.
+    ``weights`` go by gate, predictor and bit. The gate is the place in the word and how much the last two predictors have
+    seen there. ``refinement`` corrects the mixed logit by a curve for each partial byte; links have the second set.
     """
 
     weights: np.ndarray
@@ -62,275 +51,171 @@ class Mixer(NamedTuple):
     @classmethod
     def of(cls, parameters: np.ndarray) -> Mixer:
         """Views of one flat array, laid out like ``first_parameters``."""
-        weights, refinement = np.split(parameters, [PREDICTORS * _GATES])
-        return cls(weights.reshape(PREDICTORS, -1), refinement)
-
-
-class Tokens(NamedTuple):
-    """The tokens of some texts as numbers in a ``vocabulary``; those of text ``i`` begin at ``first[i]``."""
-
-    vocabulary: pa.Array
-    numbers: np.ndarray
-    first: np.ndarray
+        weights, refinement = np.split(parameters, [_GATES * PREDICTORS * 8])
+        return cls(weights.reshape(_GATES, PREDICTORS, 8), refinement.reshape(2, -1))
 
 
-def tokenise(texts: pa.Array) -> Tokens:
-    """The end mark is a single space, which no word can equal."""
-    spans = words(texts)
-    in_token = ~is_space(spans.data)
-    in_token[flat_bytes(texts)[1][1:] + np.arange(len(texts))] = True
-    sizes = np.insert(spans.end - spans.start, spans.first[1:], 1)
-    encoded = to_binary(spans.data[in_token], starts(sizes)).dictionary_encode()
-    return Tokens(encoded.dictionary, encoded.indices.to_numpy(), spans.first + np.arange(len(spans.first)))
+class Cases:
+    """The bytes of a part that differ in what any predictor says. Each ``occurs`` so often in teaching texts.
 
-
-class Events(NamedTuple):
-    """Bytes to predict, each with the ``recent`` bytes before it, how many of those count, and a hash of them all."""
-
-    symbols: np.ndarray
-    recent: np.ndarray
-    seen: np.ndarray
-    prefix: np.ndarray
-    stages: np.ndarray
-
-    @classmethod
-    def of_links(cls, previous: pa.Array, tokens: pa.Array) -> Events:
-        """The first byte of each token."""
-        (letters, offsets), (following, first) = flat_bytes(previous), flat_bytes(tokens)
-        ending = octets(np.append(np.zeros(8, np.uint8), letters))[offsets[1:]]
-        recent, seen = ending >> np.uint64(8) | np.uint64(0x20 << 56), np.diff(offsets) + 1
-        return cls(following[first[:-1]].astype(np.int64), recent, seen, _hashes(previous), np.zeros_like(seen))
-
-    @classmethod
-    def of_words(cls, vocabulary: pa.Array) -> tuple[Events, np.ndarray, np.ndarray]:
-        """The distinct events within some words, and the word and the event that follows each of their bytes."""
-        letters, offsets = flat_bytes(vocabulary)
-        word, depth = ranges(np.zeros_like(offsets[1:]), np.diff(offsets))
-        symbols = np.roll(letters, -1).astype(np.int64)
-        symbols[offsets[1:] - 1] = 0x20
-        prefix = np.cumsum(scramble((256 * depth + letters + 1).view(np.uint64)))
-        prefix -= np.append(np.uint64(0), prefix)[offsets[:-1]][word]
-
-        distinct = pa.array(prefix + symbols.view(np.uint64)).dictionary_encode()
-        event, at = distinct.indices.to_numpy().astype(np.int64), np.empty(len(distinct.dictionary), np.int64)
-        at[event] = np.arange(len(letters))
-        recent = octets(np.append(np.zeros(7, np.uint8), letters))[at]
-        stages = _STAGE_AT_DEPTH.take(depth[at], mode="clip")
-        return cls(symbols[at], recent, depth[at] + 1, prefix[at], stages), word, event
-
-    def keys(self) -> np.ndarray:
-        """A row of keys for each order, and one for the whole word."""
-        contexts = []
-        for order in ORDERS:
-            width = np.minimum(order, self.seen)
-            kind = (self.stages if order < 3 else 0) << 56 | order << 52 | width << 48
-            contexts.append(self.recent >> (64 - 8 * width).view(np.uint64) | kind.view(np.uint64))
-        return np.array([_keys(context, self.symbols) for context in (*contexts, self.prefix)])
-
-
-class Block:
-    """What the predictors say about each distinct byte, or *case*, of the pairs ``previous, token, n``.
-
-    The last predictor counts among these pairs, so they must include all with the same previous word and initial.
-    ``common`` and ``fetched`` hold the other counts. With ``left_out`` at 1, each bit is taken out of its own counts.
+    A case has its ``symbols``, its ``gates`` and a row of ``places`` among the ``opinions``, which are the log odds in
+    favour of each of its bits. With ``left_out`` at 1, a byte is taken out of its own counts.
     """
 
-    def __init__(self, pairs: pa.Table, common: pa.Table, fetched: pa.Table, left_out: int = 0):
-        events, self.pair, event = _spell_out(pairs)
-        context = scramble(events.prefix[: len(pairs)])[self.pair] + events.prefix[event]
-        cases, self.case = np.unique(_keys(context, events.symbols[event]), return_inverse=True)
-        self.occurrences = np.bincount(self.case, pairs["n"].to_numpy()[self.pair]).astype(np.int64)
-        spelt = np.empty(len(cases), np.int64)
-        spelt[self.case] = event
-        self.symbols, self.stages = events.symbols[spelt], events.stages[spelt]
-
-        self._predictors = []
-        counts = [(table["key"].to_numpy(), table["n"].to_numpy()) for table in (common, fetched.sort_by("key"))]
-        for asked in events.keys():
-            keys, n, place = _with_rivals(asked, counts)
-            self._predictors.append((*_opinions(keys, n, left_out), place[spelt]))
-
-        # A link's rivals lie in other blocks, but there the whole-word predictor has the same context.
-        logits, confidence = _opinions(cases, self.occurrences, left_out)
-        links, (word_logits, word_confidence, place) = self.stages == 0, self._predictors[-1]
-        logits[links], confidence[links] = word_logits[place[links]], word_confidence[place[links]]
-        self._predictors.append((logits, np.minimum(confidence, _PAIR_CONFIDENCES - 1), np.arange(len(cases))))
-
-    def mix(self, mixer: Mixer, chosen: slice | np.ndarray) -> tuple:
-        """Each bit's refined logit, with the opinions, the gate, the knot of the curve and the next knot's share."""
-        opinions = [logits.take(place[chosen], axis=0) for logits, _, place in self._predictors]
-        word, pair = (confidence.take(place[chosen], axis=0) for _, confidence, place in self._predictors[-2:])
-        gate = ((8 * self.stages[chosen, None] + np.arange(8)) * _CONFIDENCES + word) * _PAIR_CONFIDENCES + pair
-        mixed = sum(weights.take(gate) * opinion for weights, opinion in zip(mixer.weights, opinions))
-        along = np.clip(mixed, -_LOGIT_RANGE, _LOGIT_RANGE) + _LOGIT_RANGE
-        knot = _BITS_SO_FAR.take(self.symbols[chosen], axis=0) * (2 * _LOGIT_RANGE + 2) + along.astype(np.int32)
-        share, low = along - np.floor(along), mixer.refinement.take(knot)
-        return mixed + low + share * (mixer.refinement[1:].take(knot) - low), opinions, gate, knot, share
-
-
-def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``previous, token, n`` for each chunk of ``text``. Every text follows an end mark."""
-    for batch in text_chunks(batches, _CHUNK_BYTES):
-        vocabulary, numbers, _ = tokenise(batch["text"])
-        pairs, n = np.unique(np.roll(numbers, 1).astype(np.int64) * len(vocabulary) + numbers, return_counts=True)
-        previous, token = map(vocabulary.take, np.divmod(pairs, len(vocabulary)))
-        yield pa.record_batch({"previous": previous, "token": token, "n": n})
-
-
-def count_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``key, n`` for each chunk of words, ``token, n``, or of links, which also have ``previous``."""
-    for units in text_chunks(batches, _WORD_CHUNK_BYTES, "token"):
-        n = units["n"].to_numpy()
-        if "previous" in units.column_names:
-            events = Events.of_links(units["previous"], units["token"])
-        else:
-            events, word, event = Events.of_words(units["token"])
-            n = np.bincount(event, n[word])
-        for row in events.keys():
-            keys, place = np.unique(row, return_inverse=True)
-            yield pa.record_batch({"key": keys, "n": np.bincount(place, n).astype(np.int64)})
-
-
-def rare_contexts(pairs: pa.Table, common: pa.Table) -> pa.Table:
-    """``block, context`` for the contexts of a block of pairs that ``common`` does not hold."""
-    contexts = _contexts(_spell_out(pairs)[0].keys())
-    first, stop = _extent(common["key"].to_numpy(), contexts)
-    rare = contexts[first == stop]
-    return pa.table({"block": np.full(len(rare), pairs["block"][0].as_py()), "context": rare})
+    def __init__(self, parcels: list[list[np.ndarray]], fan_out: int, left_out: int):
+        self.part = part = Part(Pairs(*parcels[0]))
+        n, rivals, place = received(parcels[1:], part.keys, fan_out)
+        self.word_counts = n.take(place.take(part.places[part.last, -1]))
+        self._counts, self.of_heads = [(n, rivals), (np.arange(_FEW), np.zeros((_FEW, 8), np.float32))], []
+        situation, last, self.occurs = map(np.concatenate, zip(*self._tell_apart(place[part.first_shared :])))
+
+        self.opinions, confidence = _opinions(self._counts, left_out)
+        self.places = np.pad(place.take(part.places), [(0, 0), (0, 1)]).take(situation, axis=0)
+        self.places[:, -1], self.symbols = last, part.symbols.take(situation)
+        word = (_WORD_CONFIDENCES * part.stages).astype(np.uint16).take(situation) + confidence.take(self.places[:, -2])
+        self.gates = _PAIR_CONFIDENCES * word + np.minimum(confidence.take(last), _PAIR_CONFIDENCES - 1)
+
+    def mix(self, mixer: Mixer, chosen: np.ndarray) -> tuple:
+        """The refined log odds of a 1 for each bit of some cases, of which all or none are links.
+
+        With them come the opinions, the bits as signs, the knots of the curves and the shares of the next knots.
+        """
+        opinions, symbols = self.opinions.take(self.places.take(chosen, axis=0), axis=0), self.symbols.take(chosen)
+        weighted, signs = mixer.weights.take(self.gates.take(chosen), axis=0), _SIGNS.take(symbols, axis=0)
+        weighted *= opinions
+        mixed = weighted.reshape(len(chosen), -1) @ _OVER_PREDICTORS * signs
+        share = np.clip(mixed, -LOGIT_RANGE, LOGIT_RANGE) + LOGIT_RANGE
+        whole = np.floor(share)
+        share -= whole
+        knot = _CURVES.take(symbols, axis=0) + whole.astype(np.intp)
+        curves = mixer.refinement[int(self.gates[chosen[0]] < _LINK_GATES)]
+        mixed += curves.take(knot) + share * np.diff(curves).take(knot)
+        return mixed, opinions, signs, knot, share
+
+    def steps(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The cases of each update, in the order of their gates, and how many times each counts in it.
+
+        The n occurrences of a case are spread over root n visits, and every update is an even sample of all visits. It takes
+        them in short runs, since neighbouring cases have their opinions side by side in memory.
+        """
+        order = np.argsort(self.gates, kind="stable")
+        occurs = self.occurs.take(order).astype(np.float32)
+        visits = np.floor(np.sqrt(occurs))
+        stream, times = (values.repeat(visits.astype(np.intp)) for values in (order, occurs / np.maximum(visits, 1)))
+        count = max(min(len(stream), _LEAST_STEPS), len(stream) // _CASES_PER_STEP)
+        run = 1 + len(stream) // (max(1, count) * _RUNS_PER_STEP)
+        first_step = (np.arange(0, len(stream), max(1, count) * run)[:, None] + np.arange(run)).ravel()
+        for shift in run * np.random.default_rng(0).permutation(count):
+            at = first_step[: np.searchsorted(first_step, len(stream) - shift)] + shift
+            yield stream.take(at), times.take(at)
+
+    def _tell_apart(self, shared_places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For the cases of each level: the situation, the place of the last predictor's opinion, and the occurrences."""
+        first_few, n_cases = len(self._counts[0][0]), 0
+        for level, first_situation in zip(self.part.levels, self.part.first_situations):
+            is_plain = level.opens & np.roll(level.opens, -1) & (level.n < _FEW) & ~level.shared
+            plain, shared, own = map(np.flatnonzero, (is_plain, level.shared, ~(is_plain | level.shared)))
+            first_own, n = sum(len(counted) for counted, _ in self._counts), level.n.take(own)
+            symbols = self.part.symbols.take(level.situation.take(own))
+            self._counts.append((n, bit_rivals(symbols, level.opens.take(own), n)))
+            single, case = np.append(shared, own), np.empty(len(level.n), np.int32)
+            case[single] = np.arange(n_cases, n_cases := n_cases + len(single))
+            places = np.append(shared_places[: len(shared)], np.arange(first_own, first_own + len(own), dtype=np.int32))
+            yield level.situation.take(single), places, level.n.take(single)
+
+            kind = _FEW * (level.situation.take(plain) - first_situation) + level.n.take(plain)
+            heads_of_kind = np.bincount(kind)
+            kinds = np.flatnonzero(heads_of_kind)
+            case[plain] = (np.cumsum(heads_of_kind > 0, dtype=np.int32) + (n_cases - 1)).take(kind)
+            few = (kinds % _FEW).astype(np.int32)
+            yield first_situation + kinds // _FEW, first_few + few, few * heads_of_kind.take(kinds).astype(np.int32)
+            self.of_heads.append(case)
+            shared_places, n_cases = shared_places[len(shared) :], n_cases + len(kinds)
+
+
+class Learner:
+    """One online pass over any number of parts. The parameters and their step sizes carry on from part to part."""
+
+    def __init__(self):
+        self.parameters = first_parameters()
+        self._travel = Mixer.of(np.ones_like(self.parameters))
+
+    def learn(self, cases: Cases) -> None:
+        mixer, curves = Mixer.of(self.parameters), int(cases.part.pairs.only_links.item())
+        for chosen, times in cases.steps():
+            logits, opinions, signs, knot, share = cases.mix(mixer, chosen)
+            errors = (np.tanh(logits / 2) - signs) * (times / 2).repeat(8).reshape(-1, 8)
+            opinions *= np.tile(errors * signs, PREDICTORS).reshape(opinions.shape)
+            gates = cases.gates.take(chosen)
+            first = np.flatnonzero(run_heads(gates))
+            _descend(mixer.weights, self._travel.weights, gates[first], np.add.reduceat(opinions, first))
+
+            both, upper = (np.bincount(knot.ravel(), part.ravel(), 256 * KNOTS) for part in (errors, errors * share))
+            _descend(mixer.refinement, self._travel.refinement, curves, both - np.diff(upper, prepend=0))
 
 
 def first_parameters() -> np.ndarray:
     """Equal weights, followed by a refinement that changes nothing."""
-    weights = np.full(PREDICTORS * _GATES, 1 / PREDICTORS)
-    return np.append(weights, np.zeros(256 * (2 * _LOGIT_RANGE + 2))).astype(np.float32)
+    return np.append(np.full(_GATES * PREDICTORS * 8, 1 / PREDICTORS), np.zeros(2 * 256 * KNOTS)).astype(np.float32)
 
 
-def learn(pairs: pa.Table, common: pa.Table, fetched: pa.Table, rate: float = 0.03) -> pa.Table:
-    """``place, value, uses``: the parameters after an online pass over all bytes of a block, in random order.
+def learn(batches: Iterable[pa.RecordBatch], fan_out: int) -> Iterator[pa.RecordBatch]:
+    """``place, total, uses``: the parameters after each part of one lane, summed by how much that part used them.
 
-    The counts include these pairs. Each bit is left out of its own counts, so that a predictor earns no trust
-    for what it merely remembers. The n occurrences of a byte are spread over root n visits of equal weight.
-    """
-    block, parameters = Block(pairs, common, fetched, left_out=1), first_parameters()
-    visits = np.ceil(np.sqrt(block.occurrences)).astype(np.int64)
-    stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(visits)), visits))
-    mixer, travel, uses = Mixer.of(parameters), np.ones_like(parameters), np.zeros(len(parameters))
-    totals = np.zeros_like(parameters)
-    for chosen in np.array_split(stream, 1 + len(stream) // _EVENTS_PER_UPDATE):
-        logit, opinions, gate, knot, share = block.mix(mixer, chosen)
-        times = (block.occurrences[chosen] / visits[chosen])[:, None]
-        error = (times * ((1 + np.tanh(logit / 2)) / 2 - _BITS[block.symbols[chosen]])).astype(np.float32)
-        knot += PREDICTORS * _GATES
-        places = np.ravel([*(gate + number * _GATES for number in range(PREDICTORS)), knot, knot + 1])
-        slopes = np.array([*opinions, 1 - share, share]) * error
-        totals.fill(0)
-        np.add.at(totals, places, slopes.ravel())
-        travel += totals**2
-        parameters -= rate * totals / np.sqrt(travel)
-        np.add.at(uses, places, np.broadcast_to(times, slopes.shape).ravel())
-    used = np.flatnonzero(uses)
-    return pa.table({"place": used, "value": parameters[used], "uses": uses[used]})
-
-
-def price(pairs: pa.Table, common: pa.Table, fetched: pa.Table, mixer: Mixer) -> pa.Table:
-    """``pair, uses, bits`` for the pairs of a block that have ``uses``: the bits of the token and its closing space."""
-    block = Block(pairs, common, fetched)
-    costs = np.empty(len(block.symbols))
-    for at in range(0, len(costs), _EVENTS_PER_STEP):
-        step = slice(at, at + _EVENTS_PER_STEP)
-        logit = block.mix(mixer, step)[0]
-        against = np.where(_BITS.take(block.symbols[step], axis=0), -logit, logit)
-        costs[step] = np.log2((1 + np.exp(np.minimum(against, 60))).prod(axis=1, dtype=np.float64))
-    ids = _pair_ids(_hashes(pairs["previous"].combine_chunks()), _hashes(pairs["token"].combine_chunks()))
-    uses, bits = pairs["uses"].to_numpy(), np.bincount(block.pair, costs[block.case])
-    return pa.table({"pair": ids, "uses": uses, "bits": bits}).filter(uses > 0)
-
-
-def score_batches(batches: Iterable[pa.RecordBatch], common: pa.Table, smoothing: float) -> Iterator[pa.RecordBatch]:
-    """``doc_id, text`` to ``doc_id, n_tokens, n_bytes, pairs, log_counts, rare``.
-
-    ``common`` has ``token, n``. The result adds up ``log10(n + smoothing)`` of those tokens and lists the others as
-    ``rare``.
+    Each byte is left out of its own counts, so that a predictor earns no trust for what it merely remembers.
     """
-    log_counts = np.append(np.log10(common["n"].to_numpy() + smoothing), 0)
-    for batch in text_chunks(batches, _CHUNK_BYTES):
-        vocabulary, numbers, first = tokenise(batch["text"])
-        hashes = _hashes(vocabulary).take(numbers)
-        place = pc.index_in(vocabulary, common["token"]).fill_null(-1).to_numpy().take(numbers)
-        rare = np.flatnonzero(place < 0)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(first),
-                "n_bytes": np.add.reduceat(1 + np.diff(flat_bytes(vocabulary)[1]).take(numbers), first[:-1]),
-                "pairs": pa.ListArray.from_arrays(first, _pair_ids(np.roll(hashes, 1), hashes)),
-                "log_counts": np.add.reduceat(log_counts.take(place), first[:-1]),
-                "rare": pa.ListArray.from_arrays(np.searchsorted(rare, first), vocabulary.take(numbers[rare])),
-            }
-        )
-
-
-def _spell_out(pairs: pa.Table) -> tuple[Events, np.ndarray, np.ndarray]:
-    """The link of each pair, then the events within their words; and the pair and the event of each coded byte."""
-    previous, tokens = pairs["previous"].combine_chunks(), pairs["token"].combine_chunks()
-    encoded, links = tokens.dictionary_encode(), np.arange(len(pairs))
-    within, _, event = Events.of_words(encoded.dictionary)
-    offsets, word = flat_bytes(encoded.dictionary)[1], encoded.indices.to_numpy()
-    pair, at = ranges(offsets[word], offsets[word + 1])
-    events = Events(*map(np.append, Events.of_links(previous, tokens), within))
-    return events, np.append(links, pair), np.append(links, len(pairs) + event[at])
-
-
-def _hashes(tokens: pa.Array) -> np.ndarray:
-    letters, offsets = flat_bytes(tokens)
-    return span_hashes(letters, offsets[:-1], offsets[1:])
-
-
-def _pair_ids(previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return scramble(scramble(previous) + tokens).view(np.int64)
-
-
-def _keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return scramble(contexts).view(np.int64) & ~0xFF | symbols
-
-
-def _contexts(keys: np.ndarray) -> np.ndarray:
-    """The distinct contexts of some keys, in order."""
-    contexts = np.sort(keys >> 8, axis=None)
-    return contexts[run_heads(contexts)]
-
-
-def _extent(keys: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each context begins and ends among sorted keys."""
-    return np.searchsorted(keys, contexts << 8), np.searchsorted(keys, contexts << 8 | 0xFF, "right")
-
-
-def _with_rivals(asked: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple:
-    """The asked keys and all counted ones of the same contexts, in order; their counts; and where the asked lie."""
-    contexts, keys, n = _contexts(asked), [asked], []
-    for known, times in counts:
-        at = ranges(*_extent(known, contexts))[1]
-        keys.append(known[at])
-        n.append(times[at])
-    keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return keys, np.bincount(place[len(asked) :], np.concatenate(n), len(keys)).astype(np.int64), place[: len(asked)]
-
-
-def _opinions(keys: np.ndarray, n: np.ndarray, left_out: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each bit of sorted keys, the logit of a 1 after its context and the bits before, and the confidence."""
-    before = starts(n)
-
-    def sharing(bits: int) -> np.ndarray:
-        edges = np.append(np.flatnonzero(run_heads(keys >> 8 - bits)), len(keys))
-        return np.repeat(np.diff(before[edges]) - left_out, np.diff(edges))
-
-    logits, confidence = np.empty((len(keys), 8), np.float32), np.empty((len(keys), 8), np.uint8)
-    total = sharing(0)
-    for bit in range(8):
-        same = sharing(bit + 1)
-        odds = (same.astype(np.float32) + _PRIOR_COUNT) / ((total - same).astype(np.float32) + _PRIOR_COUNT)
-        logits[:, bit] = np.log(odds)
-        confidence[:, bit] = np.minimum(np.ceil(np.log(1 + total.astype(np.float32))), _CONFIDENCES - 1)
-        total = same
-    logits *= (2 * _BITS - 1).astype(np.int8).take(keys & 0xFF, axis=0)
-    return logits, confidence
+    learner = Learner()
+    total, all_uses = np.zeros((2, len(learner.parameters)))
+    for _, parcels in parcels_by_part(batches):
+        uses = _learn_part(learner, Cases(parcels, fan_out, left_out=1))
+        total += uses * learner.parameters
+        all_uses += uses
+    used = np.flatnonzero(all_uses)
+    yield pa.record_batch({"place": used, "total": total[used], "uses": all_uses[used]})
+
+
+def price(batches: Iterable[pa.RecordBatch], fan_out: int, mixer: Mixer) -> Iterator[pa.RecordBatch]:
+    """A parcel per part: each pair's cost and piece, and each piece's size, whether it ends a word, and that word's count."""
+    for name, parcels in parcels_by_part(batches):
+        yield parcel(name, 0, _prices(Cases(parcels, fan_out, left_out=0), mixer))
+
+
+def _learn_part(learner: Learner, cases: Cases) -> np.ndarray:
+    learner.learn(cases)
+    by_curve = np.bincount(_CURVES.ravel() // KNOTS, np.bincount(cases.symbols, cases.occurs, 256).repeat(8))
+    by_curve = np.outer(np.arange(2) == cases.part.pairs.only_links, by_curve)
+    return np.append(np.bincount(cases.gates, cases.occurs, _GATES).repeat(PREDICTORS * 8), by_curve.repeat(KNOTS))
+
+
+def _prices(cases: Cases, mixer: Mixer) -> list[np.ndarray]:
+    costs, pairs = np.empty(len(cases.symbols), np.int32), cases.part.pairs
+    n_links = (cases.gates < _LINK_GATES).sum()
+    for ends in pairwise(sorted({*range(0, len(costs), _CASES_PER_STEP), n_links, len(costs)})):
+        chosen = np.arange(*ends)
+        logits, _, signs, *_ = cases.mix(mixer, chosen)
+        losses = np.log(1 + np.exp(np.minimum(-signs * logits, 60)))
+        costs[chosen] = np.rint(losses @ np.full(8, BIT_UNITS / np.log(2), np.float32))
+    bits = np.zeros(len(pairs.piece), np.int32)
+    for level, case in zip(cases.part.levels, cases.of_heads):
+        bits[level.pairs] += costs.take(case).repeat(np.diff(level.heads, append=len(level.pairs)))
+    return [bits, pairs.piece, *piece_sizes(pairs.letters), cases.word_counts]
+
+
+def _opinions(counts: list[tuple[np.ndarray, np.ndarray]], left_out: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, the log odds in favour of each bit, and how much its context has been seen. Uses ``counts`` up."""
+    size, at = sum(len(n) for n, _ in counts), 0
+    opinions, confidence = np.empty((size, 8), np.float32), np.empty(size, np.uint8)
+    while counts:
+        all_n, all_rivals = counts.pop(0)
+        for first in range(0, len(all_n), _CASES_PER_STEP):
+            n, rivals = (values[first : first + _CASES_PER_STEP] for values in (all_n, all_rivals))
+            same = rivals @ _LATER_BITS + np.maximum(n.astype(np.float32) - left_out, 0).repeat(8).reshape(-1, 8)
+            opinions[at : at + len(n)] = np.log((same + PRIOR_COUNT) / (rivals + PRIOR_COUNT))
+            seen = np.ceil(np.log(1 + same[:, 0] + rivals[:, 0]))
+            confidence[at : (at := at + len(n))] = np.minimum(seen, _WORD_CONFIDENCES - 1)
+    return opinions, confidence
+
+
+def _descend(values: np.ndarray, travel: np.ndarray, at: np.ndarray | int, slopes: np.ndarray) -> None:
+    travel[at] += slopes**2
+    values[at] -= RATE * slopes / np.sqrt(travel[at])

@@ -10,24 +10,30 @@ bounded fan-out, a row therefore stands for a range of buckets, and ``dealing.by
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from askalike.kernels.arrays import lengths, owners
+from askalike.kernels.arrays import chunked, lengths, owners
 from askalike.llm.kernels.text import portions, run_heads, scramble
 
 MOST_ROWS_PER_CHUNK = 8192
+PARCEL_SCHEMA = "part bigint, place bigint, arrays array<binary>"
 
+_PARCEL = pa.schema({"part": pa.int64(), "place": pa.int64(), "arrays": pa.list_(pa.binary())})
+_HEADER = "<cQ"
 _UNFOLDED_RECORDS = 500_000
 _SQL_TYPES = {1: "tinyint", 2: "smallint", 4: "int", 8: "bigint"}
 
 
-def pack_schema(kind: np.dtype, buckets: int) -> str:
-    """The Spark schema of records whose fields are signed integers, packed for so many buckets."""
-    fields = [f"{name} array<{_SQL_TYPES[kind[name].itemsize]}>" for name in kind.names]
+def pack_schema(kind: np.dtype, buckets: int, tight: bool = False) -> str:
+    """The Spark schema of records packed for so many buckets. Unless they are ``tight``, fields are signed integers."""
+    fields = [f"{name} {'binary' if tight else f'array<{_SQL_TYPES[kind[name].itemsize]}>'}" for name in kind.names]
     return ", ".join(["bucket int", *fields, *(["within array<int>"] if range_width(buckets) > 1 else [])])
 
 
@@ -48,32 +54,78 @@ def range_width(buckets: int) -> int:
     return 1 if buckets <= MOST_ROWS_PER_CHUNK else math.isqrt(buckets)
 
 
-def pack(items: np.ndarray, bucket: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each of the ``buckets``, or range of them, that has records. Their order stays, to help compression."""
-    columns = {name: items[name] for name in items.dtype.names}
-    if (width := range_width(buckets)) > 1:
-        columns["within"], bucket = (bucket % width).astype(np.int32), bucket - bucket % width
-    order = np.argsort(bucket, kind="stable")
-    heads = np.flatnonzero(run_heads(bucket[order]))
-    offsets = np.append(heads, len(items)).astype(np.int32)
-    fields = {name: pa.ListArray.from_arrays(offsets, column[order]) for name, column in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[heads]].astype(np.int32), **fields})
+def pack(items: np.ndarray | dict, bucket: np.ndarray, buckets: int, tight: bool = False) -> pa.RecordBatch:
+    """One row for each of the ``buckets``, or range of them, that has records. Their order stays, to help compression.
+
+    The records may also be given as columns by name. ``tight`` fields take about half the room that Spark leaves them.
+    """
+    columns = items if isinstance(items, dict) else {name: items[name] for name in items.dtype.names}
+    width = range_width(buckets)
+    target = bucket - bucket % width if width > 1 else bucket
+    order = np.argsort(target, kind="stable")
+    heads = np.flatnonzero(run_heads(target[order]))
+    offsets = np.append(heads, len(order)).astype(np.int32)
+
+    def field(values: np.ndarray, tight: bool) -> pa.Array:
+        if tight:
+            return pa.array([squeeze(values[first:stop]) for first, stop in pairwise(offsets.tolist())], pa.binary())
+        return pa.ListArray.from_arrays(offsets, values)
+
+    fields = {name: field(column[order], tight) for name, column in columns.items()}
+    within = {"within": field((bucket[order] % width).astype(np.int32), False)} if width > 1 else {}
+    return pa.record_batch({"bucket": target[order[heads]].astype(np.int32), **fields, **within})
+
+
+def columns_of(rows: pa.Table, kind: np.dtype) -> dict[str, np.ndarray]:
+    """Each field of all records in some packed rows."""
+    return {name: _column(rows[name]) for name in kind.names}
 
 
 def unpack(rows: pa.Table, kind: np.dtype) -> np.ndarray:
-    items = np.empty(pc.sum(pc.list_value_length(rows[kind.names[0]]), min_count=0).as_py(), kind)
+    items = np.empty(len(_column(rows[kind.names[0]])), kind)
     for name in kind.names:
-        items[name] = pc.list_flatten(rows[name]).to_numpy()
+        items[name] = _column(rows[name])
     return items
 
 
-def unfold(batches: Iterable[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
+def unfold(batches: Iterable[pa.RecordBatch], kind: np.dtype, tight: bool) -> Iterator[pa.RecordBatch]:
     """Pack by bucket what was packed by ranges of buckets. Rows of one range should lie together."""
-    for batch in batches:
-        for part in portions(lengths(batch["within"]), _UNFOLDED_RECORDS):
-            rows = batch[part]
-            bucket = rows["bucket"].to_numpy()[owners(rows["within"])] + rows["within"].flatten().to_numpy()
-            yield pack(unpack(pa.table(rows), kind), bucket, 1)
+    pieces = (batch[part] for batch in batches for part in portions(lengths(batch["within"]), _UNFOLDED_RECORDS))
+    for some in chunked(pieces, lambda piece: lengths(piece["within"]).sum(), _UNFOLDED_RECORDS):
+        rows = pa.concat_batches(some)
+        bucket = rows["bucket"].to_numpy()[owners(rows["within"])] + rows["within"].flatten().to_numpy()
+        yield pack(columns_of(pa.table(rows), kind), bucket, 1, tight)
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Compress an array. Wide values tend to recur whole; narrow ones share their high bytes, which are put together."""
+    data = np.ascontiguousarray(values).reshape(-1).view(np.uint8)
+    if _goes_by_planes(values.dtype):
+        data = data.reshape(-1, values.itemsize).T.ravel()
+    return struct.pack(_HEADER, values.dtype.char.encode(), len(data)) + pa.Codec("zstd", 1).compress(data, asbytes=True)
+
+
+def unsqueeze(squeezed: bytes) -> np.ndarray:
+    """The values that went into :func:`squeeze`, in one dimension."""
+    code, size = struct.unpack_from(_HEADER, squeezed)
+    plain = pa.decompress(squeezed[struct.calcsize(_HEADER) :], size, "zstd", asbytes=True)
+    kind, data = np.dtype(code.decode()), np.frombuffer(plain, np.uint8)
+    return (np.column_stack(data.reshape(kind.itemsize, -1)).ravel() if _goes_by_planes(kind) else data).view(kind)
+
+
+def parcel(part: int, place: int, arrays: Iterable[np.ndarray]) -> pa.RecordBatch:
+    """One row of ``PARCEL_SCHEMA``: some arrays that belong at a place in a part."""
+    return pa.record_batch([[part], [place], [list(map(squeeze, arrays))]], schema=_PARCEL)
+
+
+def contents(parcels: pa.Table | pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    return (list(map(unsqueeze, arrays.as_py())) for arrays in parcels["arrays"])
+
+
+def parcels_by_part(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[list[np.ndarray]]]]:
+    """Each part with the contents of its parcels, which must lie together."""
+    rows = (row for batch in batches for row in zip(batch["part"].to_pylist(), contents(batch)))
+    return ((part, [arrays for _, arrays in own]) for part, own in groupby(rows, itemgetter(0)))
 
 
 def groups(*sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,3 +133,13 @@ def groups(*sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     heads = run_heads(*sorted_keys)
     first = np.flatnonzero(heads)
     return np.cumsum(heads) - 1, first, np.diff(first, append=len(heads))
+
+
+def _column(field: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_binary(field.type):
+        return np.concatenate([unsqueeze(squeezed.as_py()) for squeezed in field])
+    return pc.list_flatten(field).to_numpy()
+
+
+def _goes_by_planes(kind: np.dtype) -> bool:
+    return kind.kind in "iu" and 1 < kind.itemsize < 8

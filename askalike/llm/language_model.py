@@ -1,178 +1,162 @@
 """Scoring texts with a context-mixing language model, beside plain word frequencies as a baseline.
 
-Spark counts the word pairs of all training texts, and from those every context with the byte that follows it. The
-mixer on top learns online from every block of pairs, and the blocks' parameters are averaged. The finished model
-no longer changes, so a text's score does not depend on what else is scored.
-
-The counts of words and of contexts grow with the corpus and stay tables. Their commonest rows are broadcast and
-answer most questions in place; the rest are joined. Each distinct pair is priced once.
+1. The texts are read once and dealt to blocks as pairs of a word and the one before it (``kernels.word_pieces``).
+2. Every block counts its contexts, and a shuffle gives it back the counts of the whole corpus for just those
+   (``kernels.context_counts``). The counts grow with the corpus; none is dropped, and none is broadcast.
+3. The mixer learns online from all teaching text, in lanes that carry it from block to block, and the lanes' parameters
+   are averaged (``kernels.context_mixing``).
+4. The finished mixer prices each block's distinct pairs, so equal texts get equal scores, and the prices go back to the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 from functools import partial
-from math import log10
-from typing import NamedTuple
 
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askalike.llm.documents import dropping_shuffles, shares, texts
-from askalike.llm.kernels.context_mixing import (
-    Mixer,
-    count_keys,
-    count_pairs,
-    first_parameters,
-    learn,
-    price,
-    rare_contexts,
-    score_batches,
-)
-from askalike.operators.lookup import Lookup
+from askalike.llm.dealing import by_bucket
+from askalike.llm.documents import TEXT, count_cut, dropping_shuffles, shares, small_batches
+from askalike.llm.kernels import word_pieces
+from askalike.llm.kernels.context_counts import NO_PART, answer, ask, pass_back, relay
+from askalike.llm.kernels.context_mixing import Mixer, first_parameters, learn, price
+from askalike.llm.kernels.packs import PARCEL_SCHEMA, pack_schema
+from askalike.llm.kernels.word_pieces import BIT_UNITS, CREDIT, LINK, LOG_UNITS, PART_BITS, PIECE, Layout
+from askalike.operators.lookup import broadcast_limit
 from askalike.runtime.scratch import materialize, measure, release
 
 SMOOTHING = 0.5
-TABLE_BITS = 21
-COMMON_WORDS = 300_000
-
-_LONGEST_COMMON_WORD = 40
-_BLOCK_BYTES = 400_000
-_BLOCKS_PER_TASK = 8
-_CODED_BYTES = "sum(length(token) + 1)"
-_INITIAL = "substring(token, 1, 1)"
-
-
-class Contexts(NamedTuple):
-    """``key, n`` of the commonest contexts, sorted, and ``context, key, n`` of all others if there are any."""
-
-    common: Broadcast
-    rare: DataFrame | None
-
+BLOCK_PIECES = 1_000_000
 
-class LanguageModel(NamedTuple):
-    """The mixer, the contexts, ``previous, token, n``, and ``token, n`` with its total and its number of rows."""
+# No task gets questions from more parts than this. Beyond it, relays merge them on the way.
+_FAN_IN = 512
+_SAMPLES_PER_BLOCK = 256
+_BYTES_PER_SAMPLED_PIECE = 64
+_BLOCKS_PER_LINK_BUCKET = 8
+_PARTS_PER_TASK = 4
 
-    mixer: Mixer
-    contexts: Contexts
-    pair_counts: DataFrame
-    word_counts: DataFrame
-    n_tokens: int
-    n_distinct: int
 
-
-def fit_language_model(documents: DataFrame, table_bits: int = TABLE_BITS) -> LanguageModel:
-    """Learn from the whole text of every row. Without rows, every byte costs 8 bits.
-
-    Tokens are the words, with A to Z lower-cased, and one end mark per text. At most ``2 ** table_bits`` counts of 16
-    bytes are broadcast and the others are joined, so ``table_bits`` does not change the result.
-    """
-    with dropping_shuffles(documents.sparkSession):
-        pairs, sizes = measure(_summed(_pairs(documents), "previous", "token"), coded=_CODED_BYTES)
-        word_counts, stats = measure(_summed(pairs, "token").sortWithinPartitions("token"), total="sum(n)")
-        contexts = _count_contexts(pairs, word_counts, 1 << table_bits)
-        learnt = _by_block(pairs, sizes["coded"], contexts, learn, "place bigint, value float, uses double")
-        averaged = materialize(learnt.groupBy("place").agg(F.expr("sum(value * uses) / sum(uses) AS value")))
-    parameters = first_parameters()
-    for place, value in averaged.collect():
-        parameters[place] = value
-    return LanguageModel(Mixer.of(parameters), contexts, pairs, word_counts, stats["total"] or 0, stats["rows"])
-
-
-def score_texts(documents: DataFrame, model: LanguageModel, common_words: int = COMMON_WORDS) -> DataFrame:
+def score_texts(documents: DataFrame, teaches: str = "true", block_pieces: int = BLOCK_PIECES) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` for every row.
 
-    ``score`` is the mixer's log10 probability of the tokens, each followed by a space, and ``bits_per_byte`` the same
-    as a rate. ``base_score`` is their log10 probability by word counts, smoothed by adding a half. ``common_words``
-    bounds the broadcast and does not change the result.
+    Both models learn from the whole texts of the rows for which the SQL condition ``teaches`` is true; without any, every
+    byte costs 8 bits. Tokens are the words, with A to Z lower-cased, and one end mark per text. ``score`` is the mixer's
+    log10 probability of them, and ``bits_per_byte`` the same as a rate. ``base_score`` is their log10 probability by word
+    counts, smoothed by adding a half. ``block_pieces`` sizes the tasks. It changes no count, only the order of learning.
 
-    A null or empty text is just the end mark, and texts of any length are scored whole. Repeated rows and rows without
-    an id are scored like any other. Other columns are ignored, and an empty table gives no rows.
+    A null or empty text is just the end mark, and texts and words of any length are scored whole. Repeated rows and rows
+    without an id teach and are scored like any other. Other columns are ignored, and an empty table gives no rows.
     """
-    with dropping_shuffles(documents.sparkSession):
-        prices = _price_pairs(documents, model)
-        short = model.word_counts.where(f"length(token) <= {_LONGEST_COMMON_WORD}")
-        commonest = short.where(F.col("n") > _cut(short, "n", common_words))
-        common = documents.sparkSession.sparkContext.broadcast(commonest.toArrow())
-        scored = texts(documents).mapInArrow(
-            lambda batches: score_batches(batches, common.value, SMOOTHING),
-            "doc_id bigint, n_tokens bigint, n_bytes bigint, pairs array<bigint>, "
-            "log_counts double, rare array<binary>",
+    with dropping_shuffles(documents.sparkSession), small_batches(documents.sparkSession):
+        corpus = CountedCorpus(documents, teaches, block_pieces)
+        return corpus.score(corpus.fit_mixer())
+
+
+class CountedCorpus:
+    """The stored pairs and links of some documents, with the counts of all their contexts among the rows that teach."""
+
+    def __init__(self, documents: DataFrame, teaches: str = "true", block_pieces: int = BLOCK_PIECES):
+        row = f"4 * monotonically_increasing_id() + 2 * int(doc_id IS NULL) + int(({teaches}) IS TRUE) AS row"
+        texts = documents.selectExpr(row, "coalesce(bigint(doc_id), 0) AS doc_id", f"{TEXT} AS text")
+        layout = _layout(texts, block_pieces)
+        self._digests, stats = measure(_digests(texts, layout, block_pieces // 2))
+        self._pairs, self._n_parts = self._digests.where("place = -1"), max(1, stats["rows"] // 2)
+        self._links, self._first_link = materialize(_links(self._pairs, layout, block_pieces // 2)), layout.n_blocks << PART_BITS
+
+        self._fan_out = min(self._n_parts, _FAN_IN)
+        questions = self._pairs.union(self._links).mapInArrow(partial(ask, fan_out=self._fan_out), PARCEL_SCHEMA)
+        self._counts, stats = measure(_answered(questions, self._n_parts), words=f"sum(if(part = {NO_PART}, place, 0))")
+        self._n_words = stats["words"] or 0
+
+    def fit_mixer(self) -> Mixer:
+        """Lanes grow in length as in number, with the root of the corpus."""
+        parcels = self._pairs.union(self._links).union(self._counts.where(f"part != {NO_PART}"))
+        lanes = _in_lanes(parcels, math.isqrt(self._n_parts - 1) + 1)
+        learnt = lanes.mapInArrow(partial(learn, fan_out=self._fan_out), "place bigint, total double, uses double")
+        averaged = materialize(learnt.groupBy("place").agg(F.expr("sum(total) / sum(uses) AS value")))
+        parameters = first_parameters()
+        for place, value in averaged.collect():
+            parameters[place] = value
+        release(averaged)
+        return Mixer.of(parameters)
+
+    def score(self, mixer: Mixer) -> DataFrame:
+        """The result of :func:`score_texts`. The stored pairs and counts are removed as they are spent, so call it once."""
+        cores = self._digests.sparkSession.sparkContext.defaultParallelism
+        tasks = max(shares(self._n_parts, _PARTS_PER_TASK), min(self._n_parts, cores))
+        parts = _in_lanes(self._pairs.union(self._counts.where(f"part >= 0 AND part < {self._first_link}")), tasks)
+        prices = materialize(parts.mapInArrow(partial(price, fan_out=self._fan_out, mixer=mixer), PARCEL_SCHEMA))
+        release(self._counts, self._links)
+        priced = _in_lanes(self._digests.where("place = -2").union(prices), tasks)
+        sums, stats = measure(_sums_by_text(priced, self._n_parts), tokens="coalesce(sum(n_tokens * (row % 2)), 0)")
+        release(self._digests, prices)
+        log_total = math.log10(stats["tokens"] + SMOOTHING * (self._n_words + 1))
+        return sums.selectExpr(
+            "if(row % 4 < 2, doc_id, NULL) AS doc_id",
+            "n_tokens",
+            "n_known",
+            f"{stats['tokens']}L AS train_tokens",
+            f"log_counts / {LOG_UNITS} - n_tokens * {log_total!r}D AS base_score",
+            f"-bits / {BIT_UNITS} * log10(2) AS score",
+            f"bits / {BIT_UNITS} / n_bytes AS bits_per_byte",
         )
-        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        priced = prices.join(scored.selectExpr("row", "explode(pairs) AS pair"), "bits")
-        bits = materialize(priced.groupBy("row").agg(F.expr("sum(bits) AS bits")))
-        release(prices.table)
-    rare = scored.selectExpr("row", "explode(rare) AS token").join(model.word_counts, "token", "left")
-    rare = rare.groupBy("row").agg(
-        F.expr("count_if(n IS NULL) AS n_unknown"),
-        F.expr(f"sum(log10(coalesce(n, 0) + {SMOOTHING}D)) AS rare_log_counts"),
-    )
-    log_total = log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
-    return scored.join(bits, "row").join(rare, "row", "left").selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_tokens - coalesce(n_unknown, 0) AS n_known",
-        f"{model.n_tokens}L AS train_tokens",
-        f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {log_total!r}D AS base_score",
-        "-bits * log10(2) AS score",
-        "bits / n_bytes AS bits_per_byte",
-    )
-
-
-def _pairs(documents: DataFrame) -> DataFrame:
-    return texts(documents).select("text").mapInArrow(count_pairs, "previous binary, token binary, n bigint")
-
-
-def _summed(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.expr("sum(n) AS n"))
-
-
-def _count_contexts(pairs: DataFrame, word_counts: DataFrame, most: int) -> Contexts:
-    """Count all keys, and broadcast at most ``most``. The keys of one context stay together."""
-    links = _summed(pairs.withColumn("token", F.expr(_INITIAL)), "previous", "token")
-    within, across = (units.mapInArrow(count_keys, "key bigint, n bigint") for units in (word_counts, links))
-    keys = within.union(across).withColumn("context", F.shiftright("key", 8)).repartition("context")
-    total = "sum(n) OVER (PARTITION BY context) AS total"
-    counts = materialize(_summed(keys, "context", "key").selectExpr("key", "n", total))
-    cut = _cut(counts, "total", most)
-    common = counts.where(f"total > {cut}").drop("total").toArrow().sort_by("key").combine_chunks()
-    rare = counts.where(f"total <= {cut}").selectExpr("shiftright(key, 8) AS context", "key", "n")
-    return Contexts(pairs.sparkSession.sparkContext.broadcast(common), rare if cut else None)
-
-
-def _price_pairs(documents: DataFrame, model: LanguageModel) -> Lookup:
-    """``pair, uses, bits`` for the distinct pairs of the documents."""
-    asked = _pairs(documents).selectExpr("previous", "token", "0L AS n", "n AS uses")
-    both = asked.union(model.pair_counts.selectExpr("*", "0L")).groupBy("previous", "token")
-    pairs, sizes = measure(both.agg(F.expr("sum(n) AS n"), F.expr("sum(uses) AS uses")), coded=_CODED_BYTES)
-    work, schema = partial(price, mixer=model.mixer), "pair bigint, uses bigint, bits double"
-    prices = Lookup(_by_block(pairs, sizes["coded"], model.contexts, work, schema), "pair", uses="uses")
-    release(pairs)
-    return prices
-
-
-def _by_block(pairs: DataFrame, coded: int | None, contexts: Contexts, work: Callable, schema: str) -> DataFrame:
-    """Apply ``work`` to each block of pairs, the common counts, and the rare counts that the block needs.
-
-    Pairs with the same previous word and the same initial share a block. Together they code ``coded`` bytes.
-    """
-    (common, rare), n_blocks = contexts, shares(coded, _BLOCK_BYTES)
-    n_tasks = max(shares(n_blocks, _BLOCKS_PER_TASK), min(n_blocks, pairs.sparkSession.sparkContext.defaultParallelism))
-
-    def blocks() -> GroupedData:
-        block = F.expr(f"pmod(xxhash64(previous, {_INITIAL}), {n_blocks})")
-        return pairs.withColumn("block", block).repartition(n_tasks, "block").groupBy("block")
-
-    if rare is None:
-        return blocks().applyInArrow(lambda block: work(block, common.value, common.value[:0]), schema)
-    asked = blocks().applyInArrow(lambda block: rare_contexts(block, common.value), "block bigint, context bigint")
-    fetched = asked.join(rare, "context").drop("context").repartition(n_tasks, "block").groupBy("block")
-    return blocks().cogroup(fetched).applyInArrow(lambda block, counts: work(block, common.value, counts), schema)
 
 
-def _cut(table: DataFrame, count: str, most: int) -> int:
-    """The ``count`` above which at most ``most`` rows lie. There are fewer distinct counts than the root of 2N."""
-    at_least = table.groupBy(count).count().selectExpr(count, f"sum(count) OVER (ORDER BY {count} DESC) AS rows")
-    return at_least.where(f"rows > {most}").agg(F.max(count)).first()[0] or 0
+def _layout(texts: DataFrame, block_pieces: int) -> Layout:
+    """Size the blocks from a sample of the pieces, drawn in two steps so that few texts are cut up. It affects only balance."""
+    stride = max(1, block_pieces // _SAMPLES_PER_BLOCK)
+    text_chance = f"least(1D, (1 + octet_length(text) / {_BYTES_PER_SAMPLED_PIECE}) / {stride})"
+    drawn = texts.where(f"abs(xxhash64(row) / {2**63}D) <= {text_chance}")
+    drawn = drawn.withColumn("chance", F.expr(f"1 / ({stride} * {text_chance})"))
+    sample = drawn.mapInArrow(word_pieces.sample_cells, "initial bigint, cell bigint")
+    cells = materialize(sample.groupBy("initial", "cell").agg(F.expr("count(1) AS n")))
+    sizes = np.full(256, 1e-6)
+    for initial, count in cells.groupBy("initial").sum("n").collect():
+        sizes[initial] = count
+    hot = cells.where(f"n * {stride} > {block_pieces // 4}")
+    cut = count_cut(hot, "n", broadcast_limit(texts.sparkSession) // 8)
+    hottest = np.sort(hot.where(f"n > {cut}").toArrow()["cell"].to_numpy())
+    release(cells)
+    return Layout(np.append(0, sizes.cumsum() / sizes.sum()) * math.ceil(sizes.sum() * stride / block_pieces), hottest)
+
+
+def _digests(texts: DataFrame, layout: Layout, most_prefixes: int) -> DataFrame:
+    shared, packs = texts.sparkSession.sparkContext.broadcast(tuple(layout)), pack_schema(PIECE, layout.n_blocks, True)
+    deal, digest = word_pieces.deal_pieces, word_pieces.digest_block
+    blocks = by_bucket(texts.mapInArrow(lambda batches: deal(batches, Layout(*shared.value)), packs), PIECE, layout.n_blocks)
+    return blocks.applyInArrow(lambda packed: digest(packed, Layout(*shared.value), most_prefixes), PARCEL_SCHEMA)
+
+
+def _links(pairs: DataFrame, layout: Layout, most_links: int) -> DataFrame:
+    first_block, buckets, gather = layout.n_blocks, shares(layout.n_blocks, _BLOCKS_PER_LINK_BUCKET), word_pieces.gather_links
+    dealt = pairs.mapInArrow(partial(word_pieces.deal_links, buckets=buckets), pack_schema(LINK, buckets, True))
+    return by_bucket(dealt, LINK, buckets).applyInArrow(lambda packed: gather(packed, first_block, most_links), PARCEL_SCHEMA)
+
+
+def _answered(questions: DataFrame, senders: int, hop: int = 1) -> DataFrame:
+    """Each parcel of keys answered with the counts of all parts. A common context is merged by every relay that it passes."""
+    if senders <= _FAN_IN:
+        return questions.groupBy("place").applyInArrow(answer, PARCEL_SCHEMA)
+    relays = shares(senders, _FAN_IN)
+    fan_out = min(relays, _FAN_IN)
+    stored = materialize(questions.withColumn("relay", F.pmod(F.xxhash64("part"), F.lit(relays))))
+    merged = stored.groupBy("place", "relay").applyInArrow(lambda asked: relay(asked, fan_out, hop), PARCEL_SCHEMA)
+    answers = materialize(_answered(merged, relays, hop + 1))
+    to_relays = answers.where(f"part != {NO_PART}").withColumn("origin", F.expr(f"place DIV {fan_out}"))
+    both = stored.groupBy("place", "relay").cogroup(to_relays.groupBy("origin", "part"))
+    passed = both.applyInArrow(lambda asked, got: pass_back(asked, got, fan_out, hop), PARCEL_SCHEMA)
+    return passed.union(answers.where(f"part = {NO_PART}"))
+
+
+def _sums_by_text(priced: DataFrame, buckets: int) -> DataFrame:
+    credit = partial(word_pieces.credit_texts, smoothing=SMOOTHING, buckets=buckets)
+    by_text = by_bucket(priced.mapInArrow(credit, pack_schema(CREDIT, buckets, True)), CREDIT, buckets)
+    return by_text.applyInArrow(word_pieces.sum_credits, ", ".join(f"{name} bigint" for name in CREDIT.names))
+
+
+def _in_lanes(parcels: DataFrame, lanes: int) -> DataFrame:
+    """Deal the parts to so many tasks in turn. Each gets its parts in a mixed order, and their parcels by place."""
+    turn = F.expr(f"int((part DIV {2**PART_BITS} + part % {2**PART_BITS}) % {lanes})")
+    return parcels.repartitionById(lanes, turn).sortWithinPartitions(F.xxhash64("part"), "place")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askalike.llm import byte_pairs
 from askalike.llm.alignment import align_tokenizers, load_vocabularies
 from askalike.llm.exact_copies import exact_copies
-from askalike.llm.language_model import fit_language_model, score_texts
+from askalike.llm.language_model import score_texts
 from askalike.llm.lines import dedup_lines
 from askalike.llm.main_text import extract_main_text
 from askalike.llm.mixing import mix_sources
@@ -127,8 +127,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely every document is under a word-frequency and a context-mixing model of four fifths of them."""
-    documents = read_table(spark, sf_dir, "documents")
-    scored = score_texts(documents, fit_language_model(documents.where(f"NOT {held_out(5)}")))
+    scored = score_texts(read_table(spark, sf_dir, "documents"), teaches=f"NOT {held_out(5)}")
     return scored.selectExpr("doc_id", f"{held_out(5)} AS held_out", "* EXCEPT (doc_id)")
 
 

@@ -1,28 +1,50 @@
 import random
-from collections import Counter
-from itertools import pairwise, product
-from math import exp, log, log10
+import tracemalloc
+from base64 import b64encode
+from collections import Counter, defaultdict
+from itertools import product
+from math import exp, log, log10, sqrt
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from askalike.llm import language_model, queries
-from askalike.llm.kernels.context_mixing import ORDERS, Mixer, first_parameters
-from askalike.llm.language_model import fit_language_model, score_texts
+from askalike.llm.kernels import context_counts, context_mixing, word_pieces
+from askalike.llm.kernels.context_counts import ORDERS, STAGE_AT_DEPTH
+from askalike.llm.kernels.context_mixing import KNOTS, LOGIT_RANGE, RATE, Cases, Learner, Mixer, first_parameters
+from askalike.llm.kernels.packs import parcels_by_part
+from askalike.llm.kernels.word_pieces import PIECE_BYTES, Layout
+from askalike.llm.language_model import CountedCorpus, score_texts
 from tests.llm.support import frame, odd_rows, ordered, prose, words
 
+ONE_BLOCK = Layout(np.linspace(0, 1, 257), np.array([], np.int64))
+
 
 def word_frequency_scores(rows, training):
     counts = Counter(token for _, text in training for token in [*words(text), None])
     total = counts.total() + 0.5 * (len(counts) + 1)
     for doc_id, text in rows:
         seen = [counts[token] for token in [*words(text), None]]
-        score = sum(log10((n + 0.5) / total) for n in seen)
-        yield doc_id, len(seen), sum(n > 0 for n in seen), counts.total(), round(score, 5)
+        yield doc_id, len(seen), sum(n > 0 for n in seen), counts.total(), sum(log10((n + 0.5) / total) for n in seen)
+
+
+def assert_word_frequencies(scored, rows, training):
+    found, expected = ordered(scored), ordered(word_frequency_scores(rows, training))
+    assert [row[:4] for row in found] == [row[:4] for row in expected]
+    assert [row[4] for row in found] == pytest.approx([row[4] for row in expected], abs=5e-6)
+
+
+def with_training(spark, rows, training):
+    both = [(*row, False) for row in rows] + [(*row, True) for row in training]
+    return frame(spark, both, "doc_id bigint, text string, teaches boolean")
 
 
-def base_columns(scored):
-    return ordered((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 5)) for r in scored)
+def scores_of(spark, texts, training, **settings):
+    """The rows of some texts, in order, under a model of others."""
+    documents = with_training(spark, enumerate(texts), [(-1, text) for text in training])
+    return sorted(score_texts(documents, "teaches", **settings).where("doc_id >= 0").collect())
 
 
 @pytest.fixture(scope="module")
@@ -31,99 +53,155 @@ def training():
     return [(100 + number, prose(chance, 40)) for number in range(300)] + odd_rows()[:12]
 
 
-@pytest.fixture(scope="module")
-def model(spark, training):
-    return fit_language_model(frame(spark, training), table_bits=16)
-
-
-@pytest.mark.parametrize("common_words", [0, 50, 100_000])
-def test_word_frequencies_of_odd_rows_however_few_words_are_broadcast(odd, training, model, common_words):
-    scored = score_texts(odd, model, common_words).collect()
-    assert base_columns(scored) == ordered(word_frequency_scores(odd_rows(), training))
+def test_word_frequencies_of_odd_rows(spark, training):
+    long_words = [(20, f"{'x' * 15} {'x' * 16} {'x' * 17} {'x' * 32} a{'x' * 31} x\0 \0x")]
+    rows, training = [*odd_rows(), (21, f"b{'x' * 31} {'X' * 32} x")], training + long_words
+    scored = score_texts(with_training(spark, rows, training), "teaches").collect()
+    assert_word_frequencies(scored, rows + training, training)
     assert all(row.score < 0 < row.bits_per_byte < 100 for row in scored)
 
 
-def test_new_prose_is_cheaper_than_its_letters_shuffled_wherever_it_stands(spark, model):
-    chance = random.Random(12)
+def test_new_prose_is_cheaper_than_its_letters_shuffled_whatever_the_size_of_the_blocks(spark, training):
+    chance, known = random.Random(12), [text for _, text in training]
     text = prose(chance, 200)
     # The shuffled text is deliberately corrupted.
-    rows = enumerate([text, "".join(chance.sample(text, len(text))), prose(chance, 9), text.replace(" t", "\n T")])
-    plain, shuffled, _, respaced = sorted(score_texts(frame(spark, list(rows)), model).collect())
+    texts = [text, "".join(chance.sample(text, len(text))), text.replace(" t", "\n T")]
+    plain, shuffled, respaced = scores_of(spark, texts, known)
     assert plain.bits_per_byte < 2.2 < 5 < shuffled.bits_per_byte
-    assert respaced.score == pytest.approx(plain.score)
-    assert plain.score == pytest.approx(-plain.bits_per_byte * (len(text.encode()) + 3) * log10(2))
+    assert respaced.score == plain.score
+    assert plain.score == pytest.approx(-plain.bits_per_byte * (len(text.encode()) + 2) * log10(2))
+    assert scores_of(spark, [text], known, block_pieces=1300)[0].score == pytest.approx(plain.score, rel=0.01)
 
 
 def test_the_probabilities_of_all_texts_add_up_to_one_and_follow_word_order(spark):
-    chance = random.Random(13)
-    seen = [(number, chance.choices(["", "a", "a b", "b"], [1, 2, 4, 1])[0]) for number in range(4000)]
-    model = fit_language_model(frame(spark, seen), table_bits=14)
+    seen = random.Random(13).choices(["", "a", "a b", "b"], [1, 2, 4, 1], k=4000)
     texts = [" ".join(letters) for size in range(4) for letters in product("ab", repeat=size)]
-    scored = score_texts(frame(spark, list(enumerate(texts))), model).collect()
-    chances = {texts[row.doc_id]: 10**row.score for row in scored}
+    chances = {text: 10**row.score for text, row in zip(texts, scores_of(spark, texts, seen))}
     assert 0.97 < sum(chances.values()) <= 1
     assert chances["a b"] == pytest.approx(0.5, abs=0.05) and chances["b a"] < 0.001
 
 
 def test_without_training_every_byte_costs_eight_bits_and_an_empty_table_gives_no_rows(odd, nothing):
-    model = fit_language_model(nothing, table_bits=10)
-    scored = score_texts(odd, model).collect()
-    assert base_columns(scored) == ordered(word_frequency_scores(odd_rows(), []))
+    scored = score_texts(odd, teaches="boolean(NULL)").collect()
+    assert_word_frequencies(scored, odd_rows(), [])
     assert [row.bits_per_byte for row in scored] == pytest.approx([8] * len(scored))
-    assert score_texts(nothing, model).collect() == []
+    assert score_texts(nothing).collect() == []
 
 
 def test_the_report_learns_from_four_fifths_and_generalises(spark, small_data):
     rows = queries.read_table(spark, small_data, "documents").select("doc_id", "text").collect()
     training = [row for row in rows if crc32(str(row.doc_id).encode()) % 5 != 1]
-    scored = queries.language_model_scores(spark, small_data).collect()
-    assert base_columns(scored) == ordered(word_frequency_scores(rows, training))
-    rates = sorted(row.bits_per_byte for row in scored if row.held_out)
-    assert len(rates) == len(rows) - len(training) and rates[len(rates) // 2] < 2.6
+    scored = queries.language_model_scores(spark, small_data)
+    assert_word_frequencies(scored.drop("held_out").collect(), rows, training)
+    held_out = scored.where("held_out").toPandas()
+    assert len(held_out) == len(rows) - len(training) and held_out.bits_per_byte.median() < 2.6
 
 
 def test_the_mixer_learns_from_every_text_and_from_both_ends_of_a_long_one(spark):
     # Made-up texts: the first byte of each letter has a refinement curve that no other text reaches.
     letters = [chr(code) for code in range(0x100, 0x800, 0x80)]
     texts = [f"{letters[0]} {'plain words ' * 200}{letters[1]}", *letters[2:], *["plain words"] * 3000]
-    curves = fit_language_model(frame(spark, list(enumerate(texts)))).mixer.refinement.reshape(256, -1)
+    curves = CountedCorpus(frame(spark, list(enumerate(texts)))).fit_mixer().refinement[1].reshape(256, -1)
     assert all(curves[(256 + letter.encode()[0]) >> 1].any() for letter in letters)
 
 
-def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, odd, training, model, as_if_large):
-    joined = fit_language_model(frame(spark, training), table_bits=9)
-    rows = odd.select("doc_id", "text").union(frame(spark, training[:20]).select("doc_id", "text"))
-    expected, found = (sorted(row.score for row in score_texts(rows, each).collect()) for each in (model, joined))
-    assert found == pytest.approx(expected)
-
-
 def test_the_whole_previous_word_bears_on_every_byte(spark):
-    texts = ["station master", "solution manual", "station manual", "solution master"]
-    model = fit_language_model(frame(spark, list(enumerate(texts[:2] * 50))))
-    scores = [row.score for row in sorted(score_texts(frame(spark, list(enumerate(texts))), model).collect())]
+    texts = ["workstation master", "bankstation manual", "workstation manual", "bankstation master"]
+    scores = [row.score for row in scores_of(spark, texts, texts[:2] * 50)]
     assert min(scores[:2]) > max(scores[2:]) + 0.3
 
 
 def bits_in_context(text):
-    for previous, token in pairwise([b" ", *text.encode().lower().split(), b" "]):
-        for depth, byte in enumerate(token + b" "):
-            before, stage = token[:depth] or previous + b" ", [0, 1, 2, 3, 3, 4, 4, 5, 5, 6, 6, 6, 7][min(depth, 12)]
-            contexts = [(order, before[-order:], order < 3 and stage) for order in ORDERS]
-            contexts += [before, (previous, token[:depth])]
+    previous = b""
+    for word in [*text.encode().lower().split(), b""]:
+        for at, byte in enumerate(word + b" "):
+            depth = at % PIECE_BYTES
+            history, piece = word[: at - depth] or previous, word[at - depth : at]
+            recent = bytes(4) + history + b" " + piece
+            contexts = [(order, recent[-order:], order < 3 and STAGE_AT_DEPTH[depth]) for order in ORDERS]
+            contexts += [word[:at], (history, word[:at])]
             for place, bit in enumerate(bits := f"{byte:08b}"):
                 yield [(context, bits[:place]) for context in contexts], int(bit)
+        previous = word
 
 
-def test_scores_under_equal_weights_match_plain_counting_across_blocks(spark, training, monkeypatch):
-    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 1000)
-    seen, rows = training[:40], [*training[35:45], (1, ""), (2, "žluťoučký kůň")]
+def test_scores_under_equal_weights_match_plain_counting_across_blocks_and_relays(
+    spark, training, monkeypatch, few_rows_per_chunk
+):
+    monkeypatch.setattr(language_model, "_FAN_IN", 3)
+    seen = [*training[:40], (3, "ta tane ta tari " * 300), (4, training[0][1].replace(" ", ""))]
+    rows = [*training[40:45], (1, ""), (2, "žluťoučký kůň"), (5, f"ta tamo {seen[-1][1][:40]}")]
     counts = Counter((each, bit) for _, text in seen for contexts, bit in bits_in_context(text) for each in contexts)
 
     def log_chance(contexts, bit):
         logit = sum(log((counts[each, bit] + 0.2) / (counts[each, 1 - bit] + 0.2)) for each in contexts)
         return -log10(1 + exp(-logit / len(contexts)))
 
-    model = fit_language_model(frame(spark, seen), table_bits=10)._replace(mixer=Mixer.of(first_parameters()))
-    found = {row.doc_id: row.score for row in score_texts(frame(spark, rows), model).collect()}
-    expected = {doc_id: sum(log_chance(*each) for each in bits_in_context(text)) for doc_id, text in rows}
-    assert found == pytest.approx(expected, rel=1e-5)
+    corpus = CountedCorpus(with_training(spark, rows, seen), "teaches", block_pieces=400)
+    scored = corpus.score(Mixer.of(first_parameters())).collect()
+    expected = {doc_id: sum(log_chance(*each) for each in bits_in_context(text)) for doc_id, text in rows + seen}
+    assert {row.doc_id: row.score for row in scored} == pytest.approx(expected, rel=1e-5)
+    assert_word_frequencies(scored, rows + seen, seen)
+
+
+def teaching(texts):
+    numbers = np.arange(len(texts))
+    return pa.record_batch({"row": 4 * numbers + 1, "doc_id": numbers, "text": texts})
+
+
+def parts_of(texts, most_prefixes):
+    dealt = pa.Table.from_batches(word_pieces.deal_pieces([teaching(texts)], ONE_BLOCK))
+    return word_pieces.digest_block(dealt, ONE_BLOCK, most_prefixes).to_batches()[::2]
+
+
+def with_own_counts(part):
+    return [part, context_counts.answer(pa.Table.from_batches(context_counts.ask([part], 1))).to_batches()[0]]
+
+
+def test_learning_matches_a_plain_pass_bit_by_bit_that_carries_on_across_parts(training):
+    learner, values, travel = Learner(), first_parameters().astype(float), defaultdict(lambda: 1.0)
+    weight_at, knot_at = Mixer.of(np.arange(len(values)))
+    parts = parts_of([text for _, text in training[:12]], 700)
+    parts += word_pieces.gather_links(pa.Table.from_batches(word_pieces.deal_links(parts, 1)), 1, 1000).to_batches()
+    for _, parcels in parcels_by_part(batch for part in parts for batch in with_own_counts(part)):
+        cases = Cases(parcels, 1, left_out=1)
+        learner.learn(cases)
+        taught = np.zeros(len(cases.occurs))
+        for chosen, weights in cases.steps():
+            slopes = Counter()
+            np.add.at(taught, chosen, weights)
+            for (case, times), bit in product(zip(chosen, weights), range(8)):
+                bits, opinions = f"1{cases.symbols[case]:08b}", cases.opinions[cases.places[case], bit]
+                inputs = dict(zip(weight_at[cases.gates[case], :, bit], opinions if bits[bit + 1] == "1" else -opinions))
+                mixed = sum(values[at] * value for at, value in inputs.items())
+                whole, share = divmod(min(max(mixed, -LOGIT_RANGE), LOGIT_RANGE) + LOGIT_RANGE, 1)
+                knot = knot_at[int(cases.part.pairs.only_links[0]), int(bits[: bit + 1], 2) * KNOTS + int(whole)]
+                inputs |= {knot: 1 - share, knot + 1: share}
+                chance = 1 / (1 + exp(-sum(values[at] * value for at, value in inputs.items())))
+                slopes.update({at: times * (chance - int(bits[bit + 1])) * value for at, value in inputs.items()})
+            for at, slope in slopes.items():
+                travel[at] += slope**2
+                values[at] -= RATE * slope / sqrt(travel[at])
+        assert taught == pytest.approx(cases.occurs)
+    assert len(parts) > 2 and np.abs(values - first_parameters()).max() > 0.1
+    assert np.allclose(learner.parameters, values, atol=1e-4)
+
+
+def test_a_pair_that_fills_a_third_of_the_corpus_is_scattered_over_blocks(spark, training):
+    texts = [text for _, text in training[:300]] + ["so so " * 20] * 150
+    layout = language_model._layout(spark.createDataFrame(pa.table(teaching(texts))), block_pieces=1024)
+    sizes = np.bincount(layout.blocks(word_pieces._pieces(teaching(texts))[0]))
+    assert len(sizes) > 15 and sizes.max() < 2 * 1024
+
+
+def test_a_word_of_ten_megabytes_is_priced_in_parts_of_bounded_size():
+    # Random bytes, made up for the test.
+    word, mixer = b64encode(random.Random(18).randbytes(7_500_000)).decode(), Mixer.of(first_parameters())
+    tracemalloc.start()
+    try:
+        parts = parts_of([word], language_model.BLOCK_PIECES // 2)
+        ((_, ((bits, *_),)),) = parcels_by_part(context_mixing.price(with_own_counts(parts[0]), 1, mixer))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(bits) * PIECE_BYTES * len(parts) == pytest.approx(len(word), rel=0.01) and peak < 300e6
