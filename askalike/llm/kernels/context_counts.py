@@ -19,7 +19,17 @@ import pyarrow as pa
 from askalike.kernels.arrays import starts
 from askalike.llm.kernels.packs import bucket_of, contents, parcel, parcels_by_part
 from askalike.llm.kernels.text import octets, run_heads, scramble
-from askalike.llm.kernels.word_pieces import LETTERS, PIECE_BYTES, Pairs, common_bytes, narrowed, numbered, piece_sizes
+from askalike.llm.kernels.word_pieces import (
+    LETTERS,
+    PIECE_BYTES,
+    Pairs,
+    common_bytes,
+    compacted,
+    examples_of,
+    narrowed,
+    numbered,
+    piece_sizes,
+)
 
 # The predictors see this many bytes, back into the previous word. One more sees the whole word so far, and the last one
 # the whole previous word as well.
@@ -35,14 +45,13 @@ _EQUAL_BITS = np.array([8 - difference.bit_length() for difference in range(256)
 
 
 class Level(NamedTuple):
-    """The bytes at one depth of the ``pairs`` that are long enough. Those from each of the ``heads`` on are the same.
+    """The bytes at one depth of all pairs that are long enough. Each is like the one before it, unless it is a *head*.
 
     For each head: its ``n`` occurrences in teaching texts, whether it ``opens`` a context of the last predictor, whether
     that context is ``shared`` with other parts, and its ``situation``, which is all that the other predictors see.
     """
 
-    pairs: np.ndarray
-    heads: np.ndarray
+    is_head: np.ndarray
     n: np.ndarray
     opens: np.ndarray
     shared: np.ndarray
@@ -50,20 +59,20 @@ class Level(NamedTuple):
 
 
 class Part:
-    """The ``levels`` of some pairs, and the ``keys`` whose counts they need from elsewhere.
+    """The ``sizes`` and ``levels`` of some pairs, and the ``keys`` whose counts they need from elsewhere.
 
     Each situation has its byte in ``symbols``, its stage in ``stages``, and a row of ``places`` among the keys. The keys of
     the shared heads come last, in order. ``last`` is a situation at each piece's last byte.
     """
 
     def __init__(self, pairs: Pairs):
-        self.pairs, self.levels, self.last = pairs, [], np.zeros(len(pairs.stems), np.int64)
-        self._letters = pairs.letters.reshape(-1, 2)
-        by_predictor, links, stages = zip(*self._spell_out())
-        self.stages, self.first_situations = np.concatenate(stages), starts(list(map(len, stages)))
-        places, keys = zip(*(pd.factorize(np.concatenate(own)) for own in zip(*by_predictor)))
-        self.places = np.column_stack(places).astype(np.int32) + starts(list(map(len, keys)))[:-1].astype(np.int32)
-        self.keys, self.first_shared = np.concatenate([*keys, *links]), sum(map(len, keys))
+        self.pairs, self.levels, self.last = pairs, [], np.zeros(len(pairs.stems), np.int32)
+        self.sizes, self._letters = piece_sizes(pairs.letters)[0].take(pairs.piece), pairs.letters.reshape(-1, 2)
+        by_predictor, of_heads, stages = zip(*self._spell_out())
+        self.stages, self.first_situations = np.concatenate(stages), starts(list(map(len, stages))).tolist()
+        places, keys = zip(*(numbered(np.concatenate(own)) for own in zip(*by_predictor)))
+        self.places = np.column_stack([own + first for own, first in zip(places, starts(list(map(len, keys))).tolist())])
+        self.keys, self.first_shared = np.concatenate([*keys, *of_heads]), sum(map(len, keys))
         self.symbols = keys[0].astype(np.uint8).take(places[0])
 
     def own_counts(self) -> np.ndarray:
@@ -74,33 +83,36 @@ class Part:
 
     def _spell_out(self) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
         """Add the levels, and for each give the keys of its situations, those of its shared heads, and its stages."""
-        pairs, sizes, known = self.pairs, piece_sizes(self._letters)[0].take(self.pairs.piece), 0
+        pairs, known = self.pairs, 0
         history, piece = pairs.histories.repeat(pairs.followers), pairs.piece.astype(np.intp)
         among_pieces = common_bytes(self._letters, run_heads(pairs.stems))
         among_pairs = common_bytes(self._letters.take(piece, axis=0), run_heads(history, pairs.stems.take(piece)))
         spaced = np.pad(self._letters.view(np.uint8), [(0, 0), (5, 0)])
         spaced[:, 4] = 0x20
-        windows = octets(spaced.ravel())
-        for depth in range(1 if pairs.only_links else sizes.max()):
-            long_enough = np.flatnonzero(sizes > depth)
-            heads = np.flatnonzero(among_pairs.take(long_enough) <= depth)
-            at = long_enough.take(heads)
-            own, shared = piece.take(at), pairs.shared.take(at) | (depth == 0)
-            seen = np.cumsum(among_pieces <= depth, dtype=np.uint64).take(own) << 32
-            if depth < 4:
-                seen |= history.take(at) >> 32 + 8 * depth
-            situation, examples = numbered(seen)
-            example = own.take(examples)
-            gram = (windows[example * (5 + PIECE_BYTES) + depth] | seen.take(examples) & 0xFFFFFFFF).byteswap() >> 16
+        windows, n_before = octets(spaced.ravel()), starts(pairs.n).astype(pairs.n.dtype)
+        for depth in range(1 if pairs.only_links else self.sizes.max()):
+            differs = among_pairs <= depth
+            edges = np.flatnonzero(np.append(differs, True))
+            long_enough = np.flatnonzero(self.sizes.take(edges[:-1]) > depth)
+            heads, n = edges.take(long_enough), np.diff(n_before.take(edges)).take(long_enough)
+            own, shared = piece.take(heads), pairs.shared.take(heads) | (depth == 0)
+
+            # A situation is a prefix of a piece, and near its start also the bytes of the history that an order reaches.
+            prefix, unseen_bits = np.cumsum(among_pieces <= depth).take(own), 32 + 8 * depth
+            if unseen_bits < 64:
+                situation, seen = numbered(prefix.view(np.uint64) << 32 | history.take(heads) >> unseen_bits)
+            else:
+                situation, seen = compacted(prefix)[0], 0
+            example = own.take(examples_of(situation))
+            gram = (windows[example * (5 + PIECE_BYTES) + depth] | seen & 0xFFFFFFFF).byteswap() >> 16
             keys = self._keys(example, gram, depth)
-            links = keys[-1].take(situation[shared])
-            links = _key(_OF_PAIR, (links >> 8) + scramble(history.take(at[shared])), links)
-            yield keys, links, np.full(len(gram), STAGE_AT_DEPTH[depth], np.uint8)
+            in_word = keys[-1].take(situation[shared])
+            in_pair = _key(_OF_PAIR, (in_word >> 8) + scramble(history.take(heads[shared])), in_word)
+            yield keys, in_pair, np.full(len(gram), STAGE_AT_DEPTH[depth], np.uint8)
 
-            n = np.add.reduceat(pairs.n.take(long_enough), heads, dtype=pairs.n.dtype) * (pairs.only_links | (depth > 0))
             self.last[own] = situation = situation + known
-            self.levels.append(Level(long_enough, heads, n, among_pairs.take(at) < depth, shared, situation))
-            known += len(gram)
+            n, known = n * (pairs.only_links | (depth > 0)), known + len(gram)
+            self.levels.append(Level(differs & (self.sizes > depth), n, among_pairs.take(heads) < depth, shared, situation))
 
     def _keys(self, piece: np.ndarray, gram: np.ndarray, depth: int) -> list[np.ndarray]:
         """For each order and for the whole word. A ``gram`` is the five bytes before a byte, and then that byte."""
@@ -113,11 +125,11 @@ class Part:
 def bit_rivals(symbols: np.ndarray, opens: np.ndarray, n: np.ndarray) -> np.ndarray:
     """The rivals of each bit of sorted, distinct keys with ``n`` occurrences, of which some ``open`` a context."""
     equal_bits = np.where(opens, -1, _EQUAL_BITS.take(symbols ^ np.roll(symbols, 1)))
-    before, rivals, total = starts(n), np.empty((8, len(n)), np.float32), 0
-    for bits in range(9):
-        edges = np.flatnonzero(np.append(equal_bits < bits, True))
-        same = np.repeat(np.diff(before.take(edges)), np.diff(edges)) if bits < 8 else n
-        rivals[max(0, bits - 1)], total = total - same, same
+    before, rivals, same = starts(n), np.empty((8, len(n)), np.float32), n.astype(np.int64)
+    for bit in reversed(range(8)):
+        edges = np.flatnonzero(np.append(equal_bits < bit, True))
+        total = np.diff(before.take(edges)).repeat(np.diff(edges))
+        rivals[bit], same = total - same, total
     return np.ascontiguousarray(rivals.T)
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from askalike.llm.kernels.context_counts import PREDICTORS, STAGE_AT_DEPTH, Part, bit_rivals, received
 from askalike.llm.kernels.packs import parcel, parcels_by_part
 from askalike.llm.kernels.text import run_heads
-from askalike.llm.kernels.word_pieces import BIT_UNITS, Pairs, piece_sizes
+from askalike.llm.kernels.word_pieces import BIT_UNITS, Pairs, compacted, piece_sizes
 
 RATE = 0.12
 PRIOR_COUNT = 0.2
@@ -26,14 +26,17 @@ KNOTS = 2 * LOGIT_RANGE + 2
 _WORD_CONFIDENCES, _PAIR_CONFIDENCES = 16, 4
 _LINK_GATES = _WORD_CONFIDENCES * _PAIR_CONFIDENCES
 _GATES = (max(STAGE_AT_DEPTH) + 1) * _LINK_GATES
-_CASES_PER_STEP, _RUNS_PER_STEP = 4096, 256
+_CASES_PER_STEP, _RUNS_PER_STEP = 4096, 128
 _LEAST_STEPS = 256
+# Bits are priced two at a time, and the odds against both must fit a float.
+_MOST_NATS = 44
 # A context with a single key and fewer occurrences than this says the same wherever it occurs.
 _FEW = 4
 
 _SIGNS = (2 * (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1) - 1).astype(np.float32)
-# For each bit of each byte, the first knot of the curve for the bits before it.
-_CURVES = ((256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)) * KNOTS
+# For each bit of each byte, the curve for the bits before it.
+_CURVES = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
+_FIRST_KNOTS = (_CURVES * KNOTS).astype(np.float32)
 _LATER_BITS = np.tri(8, k=-1, dtype=np.float32)
 _OVER_PREDICTORS = np.tile(np.eye(8, dtype=np.float32), (PREDICTORS, 1))
 
@@ -60,13 +63,15 @@ class Cases:
 
     A case has its ``symbols``, its ``gates`` and a row of ``places`` among the ``opinions``, which are the log odds in
     favour of each of its bits. With ``left_out`` at 1, a byte is taken out of its own counts.
+    The ``parcels``, the part's pairs and then its answers, are used up.
     """
 
     def __init__(self, parcels: list[list[np.ndarray]], fan_out: int, left_out: int):
         self.part = part = Part(Pairs(*parcels[0]))
-        n, rivals, place = received(parcels[1:], part.keys, fan_out)
-        self.word_counts = n.take(place.take(part.places[part.last, -1]))
-        self._counts, self.of_heads = [(n, rivals), (np.arange(_FEW), np.zeros((_FEW, 8), np.float32))], []
+        *answered, place = received(parcels[1:], part.keys, fan_out)
+        parcels.clear()
+        self.word_counts, self.of_heads = answered[0].take(place.take(part.places[part.last, -1])), []
+        self._counts = [answered, [np.arange(_FEW), np.zeros((_FEW, 8), np.float32)]]
         situation, last, self.occurs = map(np.concatenate, zip(*self._tell_apart(place[part.first_shared :])))
 
         self.opinions, confidence = _opinions(self._counts, left_out)
@@ -87,9 +92,9 @@ class Cases:
         share = np.clip(mixed, -LOGIT_RANGE, LOGIT_RANGE) + LOGIT_RANGE
         whole = np.floor(share)
         share -= whole
-        knot = _CURVES.take(symbols, axis=0) + whole.astype(np.intp)
+        knot = (whole + _FIRST_KNOTS.take(symbols, axis=0)).astype(np.int32).astype(np.intp)
         curves = mixer.refinement[int(self.gates[chosen[0]] < _LINK_GATES)]
-        mixed += curves.take(knot) + share * np.diff(curves).take(knot)
+        mixed += curves.take(knot, mode="wrap") + share * np.diff(curves).take(knot, mode="wrap")
         return mixed, opinions, signs, knot, share
 
     def steps(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -117,18 +122,16 @@ class Cases:
             plain, shared, own = map(np.flatnonzero, (is_plain, level.shared, ~(is_plain | level.shared)))
             first_own, n = sum(len(counted) for counted, _ in self._counts), level.n.take(own)
             symbols = self.part.symbols.take(level.situation.take(own))
-            self._counts.append((n, bit_rivals(symbols, level.opens.take(own), n)))
+            self._counts.append([n, bit_rivals(symbols, level.opens.take(own), n)])
             single, case = np.append(shared, own), np.empty(len(level.n), np.int32)
             case[single] = np.arange(n_cases, n_cases := n_cases + len(single))
             places = np.append(shared_places[: len(shared)], np.arange(first_own, first_own + len(own), dtype=np.int32))
             yield level.situation.take(single), places, level.n.take(single)
 
-            kind = _FEW * (level.situation.take(plain) - first_situation) + level.n.take(plain)
-            heads_of_kind = np.bincount(kind)
-            kinds = np.flatnonzero(heads_of_kind)
-            case[plain] = (np.cumsum(heads_of_kind > 0, dtype=np.int32) + (n_cases - 1)).take(kind)
-            few = (kinds % _FEW).astype(np.int32)
-            yield first_situation + kinds // _FEW, first_few + few, few * heads_of_kind.take(kinds).astype(np.int32)
+            kind, kinds = compacted(_FEW * (level.situation.take(plain) - first_situation) + level.n.take(plain))
+            situation, few = np.divmod(kinds.astype(np.int32), _FEW)
+            case[plain] = n_cases + kind
+            yield first_situation + situation, first_few + few, few * np.bincount(kind).astype(np.int32)
             self.of_heads.append(case)
             shared_places, n_cases = shared_places[len(shared) :], n_cases + len(kinds)
 
@@ -182,7 +185,7 @@ def price(batches: Iterable[pa.RecordBatch], fan_out: int, mixer: Mixer) -> Iter
 
 def _learn_part(learner: Learner, cases: Cases) -> np.ndarray:
     learner.learn(cases)
-    by_curve = np.bincount(_CURVES.ravel() // KNOTS, np.bincount(cases.symbols, cases.occurs, 256).repeat(8))
+    by_curve = np.bincount(_CURVES.ravel(), np.bincount(cases.symbols, cases.occurs, 256).repeat(8))
     by_curve = np.outer(np.arange(2) == cases.part.pairs.only_links, by_curve)
     return np.append(np.bincount(cases.gates, cases.occurs, _GATES).repeat(PREDICTORS * 8), by_curve.repeat(KNOTS))
 
@@ -193,20 +196,22 @@ def _prices(cases: Cases, mixer: Mixer) -> list[np.ndarray]:
     for ends in pairwise(sorted({*range(0, len(costs), _CASES_PER_STEP), n_links, len(costs)})):
         chosen = np.arange(*ends)
         logits, _, signs, *_ = cases.mix(mixer, chosen)
-        losses = np.log(1 + np.exp(np.minimum(-signs * logits, 60)))
-        costs[chosen] = np.rint(losses @ np.full(8, BIT_UNITS / np.log(2), np.float32))
+        against = 1 + np.exp(np.minimum(-signs * logits, _MOST_NATS)).ravel()
+        nats = np.log(against[::2] * against[1::2]).reshape(-1, 4)
+        costs[chosen] = np.rint(sum(nats.T) * np.float32(BIT_UNITS / np.log(2)))
     bits = np.zeros(len(pairs.piece), np.int32)
-    for level, case in zip(cases.part.levels, cases.of_heads):
-        bits[level.pairs] += costs.take(case).repeat(np.diff(level.heads, append=len(level.pairs)))
+    for depth, (level, case) in enumerate(zip(cases.part.levels, cases.of_heads)):
+        long_enough = np.flatnonzero(cases.part.sizes > depth)
+        bits[long_enough] += costs.take(case).take(np.cumsum(level.is_head.take(long_enough)) - 1)
     return [bits, pairs.piece, *piece_sizes(pairs.letters), cases.word_counts]
 
 
-def _opinions(counts: list[tuple[np.ndarray, np.ndarray]], left_out: int) -> tuple[np.ndarray, np.ndarray]:
+def _opinions(counts: list[list[np.ndarray]], left_out: int) -> tuple[np.ndarray, np.ndarray]:
     """For each key, the log odds in favour of each bit, and how much its context has been seen. Uses ``counts`` up."""
     size, at = sum(len(n) for n, _ in counts), 0
     opinions, confidence = np.empty((size, 8), np.float32), np.empty(size, np.uint8)
-    while counts:
-        all_n, all_rivals = counts.pop(0)
+    for counted in counts:
+        all_rivals, all_n = counted.pop(), counted.pop()
         for first in range(0, len(all_n), _CASES_PER_STEP):
             n, rivals = (values[first : first + _CASES_PER_STEP] for values in (all_n, all_rivals))
             same = rivals @ _LATER_BITS + np.maximum(n.astype(np.float32) - left_out, 0).repeat(8).reshape(-1, 8)

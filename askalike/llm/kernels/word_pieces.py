@@ -89,11 +89,23 @@ def cell_of(history: np.ndarray, low: np.ndarray) -> np.ndarray:
 
 
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each item, equal for equal values, and an item with each number."""
+    """A number for each item, equal for equal values, and the value of each number."""
     numbers, distinct = pd.factorize(values)
-    examples = np.empty(len(distinct), np.int64)
-    examples[numbers] = np.arange(len(values))
-    return numbers, examples
+    return numbers.astype(np.int32), distinct
+
+
+def compacted(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`numbered` in rising order, and faster, for values that are small numbers already."""
+    occurs = np.zeros(numbers.max(initial=0) + 1, bool)
+    occurs[numbers] = True
+    return (np.cumsum(occurs, dtype=np.int32) - 1).take(numbers), np.flatnonzero(occurs)
+
+
+def examples_of(numbers: np.ndarray) -> np.ndarray:
+    """An item with each number."""
+    examples = np.empty(numbers.max() + 1, np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return examples
 
 
 def narrowed(counts: np.ndarray) -> np.ndarray:
@@ -138,7 +150,8 @@ def digest_block(packed: pa.Table, layout: Layout, most_prefixes: int) -> pa.Tab
     A block is one part, unless its pieces have over ``most_prefixes`` distinct prefixes, as random strings would.
     """
     pieces = columns_of(packed, PIECE)
-    piece, examples = numbered(scramble(scramble(pieces["low"] + pieces["stem"]) + pieces["high"]))
+    piece = numbered(scramble(scramble(pieces["low"] + pieces["stem"]) + pieces["high"]))[0]
+    examples = examples_of(piece)
     low, high, stems = (pieces.pop(name)[examples] for name in ("low", "high", "stem"))
     ranked = np.lexsort((high.byteswap(), low.byteswap(), stems))
     letters, stems, piece = np.column_stack([low, high])[ranked], stems[ranked], np.argsort(ranked).take(piece)
@@ -149,7 +162,7 @@ def digest_block(packed: pa.Table, layout: Layout, most_prefixes: int) -> pa.Tab
     history, piece = np.divmod(keys[bounds[:-1]], len(stems))
     new_text = run_heads(pieces["row"])
     rows, text = pieces["row"][new_text], (np.cumsum(new_text, dtype=np.int32) - 1).take(order)
-    n = np.add.reduceat((rows & 1).astype(np.int32).take(text), bounds[:-1], dtype=np.int32)
+    n = narrowed(np.diff(starts((rows & 1).take(text)).take(bounds)))
 
     sizes = piece_sizes(letters)[0].astype(np.int64)
     n_parts = 1 + (sizes - common_bytes(letters, run_heads(stems))).sum() // most_prefixes
@@ -159,7 +172,7 @@ def digest_block(packed: pa.Table, layout: Layout, most_prefixes: int) -> pa.Tab
 
     def parcels(number: int, part: slice) -> Iterator[pa.RecordBatch]:
         name, uses = packed["bucket"][0].as_py() << PART_BITS | number, slice(bounds[part.start], bounds[part.stop])
-        (own, own_piece), (texts, own_text) = _compacted(piece[part]), _compacted(text[uses])
+        (own_piece, own), (own_text, texts) = compacted(piece[part]), compacted(text[uses])
         followers = np.bincount(history[part]).astype(np.int32)
         led = np.flatnonzero(followers)
         pairs = Pairs(letters[own], stems[own], histories[led], followers[led], own_piece, n[part], shared[part])
@@ -254,9 +267,3 @@ def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return order, keys[order]
     both = np.sort(keys << bits | np.arange(len(keys)))
     return both & (1 << bits) - 1, both >> bits
-
-
-def _compacted(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers that occur, and the rank of each item's among them."""
-    occurs = np.bincount(numbers) > 0
-    return np.flatnonzero(occurs), (np.cumsum(occurs, dtype=np.int32) - 1).take(numbers)

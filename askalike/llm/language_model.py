@@ -90,7 +90,7 @@ class CountedCorpus:
         prices = materialize(parts.mapInArrow(partial(price, fan_out=self._fan_out, mixer=mixer), PARCEL_SCHEMA))
         release(self._counts, self._links)
         priced = _in_lanes(self._digests.where("place = -2").union(prices), tasks)
-        sums, stats = measure(_sums_by_text(priced, self._n_parts), tokens="coalesce(sum(n_tokens * (row % 2)), 0)")
+        sums, stats = measure(_sums_by_text(priced, tasks), tokens="coalesce(sum(n_tokens * (row % 2)), 0)")
         release(self._digests, prices)
         log_total = math.log10(stats["tokens"] + SMOOTHING * (self._n_words + 1))
         return sums.selectExpr(
