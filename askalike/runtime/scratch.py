@@ -70,13 +70,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and return its stored copy."""
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute ``frame`` now and return its stored copy. Pass ``"none"`` for values that are compressed already."""
     spark = frame.sparkSession
     folder = _ScratchFolder(spark)
     try:
         # Dictionary encoding would double the cost of writing, for a table that is read only a few times.
-        frame.write.option("parquet.enable.dictionary", False).parquet(folder.path)
+        frame.write.option("parquet.enable.dictionary", False).parquet(folder.path, compression=compression)
     finally:
         if (made := _scope.get()) is not None:
             made.append(folder)
@@ -100,11 +100,11 @@ def release(*stored: DataFrame) -> None:
         _folder_of.pop(frame).remove()
 
 
-def measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def measure(frame: DataFrame, compression: str | None = None, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise ``frame`` and, in the same pass, take its ``rows`` and the given SQL aggregates."""
     observation = Observation()
     columns = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(1)", **aggregates}.items()]
-    stored = materialize(frame.observe(observation, *columns))
+    stored = materialize(frame.observe(observation, *columns), compression)
     return stored, observation.get
 
 
