@@ -54,7 +54,7 @@ ODD = [(*row, [None, "", "a"][n % 3]) for n, row in enumerate([*odd_rows(), (20,
 
 @pytest.fixture(scope="module")
 def odd_folder(spark, tmp_path_factory):
-    return write_tables(spark, tmp_path_factory.mktemp("odd"), ODD, [(4, 1), (8, 1), (9, 0), (2, 1), (None, 0)])
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), ODD, [(8, 1), (8, 1), (9, 0), (11, None), (None, 0)])
 
 
 def kept_of_odd_rows(spark, folder, stage):
