@@ -133,7 +133,7 @@ def bit_rivals(symbols: np.ndarray, opens: np.ndarray, n: np.ndarray) -> np.ndar
     return np.ascontiguousarray(rivals.T)
 
 
-def sending_order(keys: np.ndarray, fan_out: int, hop: int) -> tuple[np.ndarray, np.ndarray]:
+def _sending_order(keys: np.ndarray, fan_out: int, hop: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which keys are sent and answered, and where each of so many buckets begins in it."""
     bucket = bucket_of((keys >> 8) + np.uint64(hop << 56), fan_out)
     return np.argsort(bucket, kind="stable"), starts(np.bincount(bucket, minlength=fan_out))
@@ -167,16 +167,15 @@ def answer(questions: pa.Table) -> pa.Table:
 def pass_back(questions: pa.Table, answers: pa.Table, fan_out: int, hop: int) -> pa.Table:
     """:func:`answer` for questions that went through :func:`relay`, from the answers that it got."""
     keys, _, asked = _merged(questions)
-    n, rivals, place = received(contents(answers.sort_by("place")), keys, fan_out, hop)
-    return _answers(questions, [place.take(own) for own in asked], n, rivals)
+    n, rivals = map(np.concatenate, zip(*contents(answers.sort_by("place"))))
+    return _answers(questions, list(map(answer_places(keys, fan_out, hop).take, asked)), n, rivals.reshape(-1, 8))
 
 
-def received(answers: Iterable[list[np.ndarray]], keys: np.ndarray, fan_out: int, hop: int = 0) -> tuple:
-    """The counts and the rivals in the answers of all buckets, and where each of the asked ``keys`` is among them."""
-    n, rivals = map(np.concatenate, zip(*answers))
-    place = np.empty(len(keys), np.int32)
-    place[sending_order(keys, fan_out, hop)[0]] = np.arange(len(keys))
-    return n, rivals.reshape(-1, 8), place
+def answer_places(keys: np.ndarray, fan_out: int, hop: int = 0) -> np.ndarray:
+    """Where each of the asked keys is among the answers of all buckets."""
+    places = np.empty(len(keys), np.int32)
+    places[_sending_order(keys, fan_out, hop)[0]] = np.arange(len(keys))
+    return places
 
 
 def _key(kind: int, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -184,7 +183,7 @@ def _key(kind: int, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 
 def _questions(sender: int, bucket: int, keys: np.ndarray, n: np.ndarray, fan_out: int, hop: int) -> pa.RecordBatch:
-    order, bounds = sending_order(keys, fan_out, hop)
+    order, bounds = _sending_order(keys, fan_out, hop)
     keys, n, cuts = keys.take(order), n.take(order), enumerate(pairwise(bounds), bucket * fan_out)
     return pa.concat_batches([parcel(sender, place, [keys[a:b], n[a:b]]) for place, (a, b) in cuts if a < b])
 

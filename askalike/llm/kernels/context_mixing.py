@@ -1,7 +1,7 @@
 """Logistic context mixing (Mahoney 2005): predicting a text bit by bit from several hashed contexts.
 
-Each predictor's *opinion* of a bit is the log odds of its counts. The mixer adds the opinions up with weights that a gate
-selects, and a curve refines the result. Weights and curves are learnt online, by AdaGrad on the coding cost.
+Each predictor's *opinion* of a bit is the log odds of its counts. The mixer adds the opinions up with weights that a
+gate selects, and a curve refines the result. Weights and curves are learnt online, by AdaGrad on the coding cost.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from askalike.llm.kernels.context_counts import PREDICTORS, STAGE_AT_DEPTH, Part, bit_rivals, received
+from askalike.llm.kernels.context_counts import PREDICTORS, STAGE_AT_DEPTH, Level, Part, answer_places, bit_rivals
 from askalike.llm.kernels.packs import parcel, parcels_by_part
 from askalike.llm.kernels.text import run_heads
 from askalike.llm.kernels.word_pieces import BIT_UNITS, Pairs, compacted, piece_sizes
@@ -30,7 +30,7 @@ _CASES_PER_STEP, _RUNS_PER_STEP = 4096, 128
 _LEAST_STEPS = 256
 # Bits are priced two at a time, and the odds against both must fit a float.
 _MOST_NATS = 44
-# A context with a single key and fewer occurrences than this says the same wherever it occurs.
+# A context with a single key and fewer occurrences than this is *plain*: it says the same wherever it occurs.
 _FEW = 4
 
 _SIGNS = (2 * (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1) - 1).astype(np.float32)
@@ -44,8 +44,9 @@ _OVER_PREDICTORS = np.tile(np.eye(8, dtype=np.float32), (PREDICTORS, 1))
 class Mixer(NamedTuple):
     """How the predictors' opinions are combined.
 
-    ``weights`` go by gate, predictor and bit. The gate is the place in the word and how much the last two predictors have
-    seen there. ``refinement`` corrects the mixed logit by a curve for each partial byte; links have the second set.
+    ``weights`` go by gate, predictor and bit. The gate is the place in the word and how much the last two predictors
+    have seen there. ``refinement`` corrects the mixed logit by a curve for each partial byte; links have the second
+    set.
     """
 
     weights: np.ndarray
@@ -58,27 +59,48 @@ class Mixer(NamedTuple):
         return cls(weights.reshape(_GATES, PREDICTORS, 8), refinement.reshape(2, -1))
 
 
+class _Opinions:
+    """``room`` for so many keys' log odds in favour of each bit, and for how much their contexts have been seen."""
+
+    def __init__(self, room: int, left_out: int):
+        self.logits, self.confidence = np.empty((room, 8), np.float32), np.empty(room, np.uint8)
+        self._size, self._left_out = 0, left_out
+
+    def add(self, n: np.ndarray, all_rivals: np.ndarray) -> np.ndarray:
+        """Append keys with these counts and rivals, and return their places."""
+        first, self._size = self._size, self._size + len(n)
+        for at in range(0, len(n), _CASES_PER_STEP):
+            own = np.maximum(n[at : at + _CASES_PER_STEP].astype(np.float32) - self._left_out, 0)
+            rivals, rows = all_rivals.reshape(-1, 8)[at : at + len(own)], slice(first + at, first + at + len(own))
+            same = rivals @ _LATER_BITS + own.repeat(8).reshape(-1, 8)
+            np.log((same + PRIOR_COUNT) / (rivals + PRIOR_COUNT), out=self.logits[rows])
+            self.confidence[rows] = np.minimum(np.ceil(np.log(1 + same[:, 0] + rivals[:, 0])), _WORD_CONFIDENCES - 1)
+        return np.arange(first, self._size, dtype=np.int32)
+
+
 class Cases:
     """The bytes of a part that differ in what any predictor says. Each ``occurs`` so often in teaching texts.
 
     A case has its ``symbols``, its ``gates`` and a row of ``places`` among the ``opinions``, which are the log odds in
-    favour of each of its bits. With ``left_out`` at 1, a byte is taken out of its own counts.
-    The ``parcels``, the part's pairs and then its answers, are used up.
+    favour of each of its bits. With ``left_out`` at 1, a byte is taken out of its own counts. The ``parcels``, the
+    part's pairs and then its answers, are used up.
     """
 
     def __init__(self, parcels: list[list[np.ndarray]], fan_out: int, left_out: int):
-        self.part = part = Part(Pairs(*parcels[0]))
-        *answered, place = received(parcels[1:], part.keys, fan_out)
-        parcels.clear()
-        self.word_counts, self.of_heads = answered[0].take(place.take(part.places[part.last, -1])), []
-        self._counts = [answered, [np.arange(_FEW), np.zeros((_FEW, 8), np.float32)]]
-        situation, last, self.occurs = map(np.concatenate, zip(*self._tell_apart(place[part.first_shared :])))
-
-        self.opinions, confidence = _opinions(self._counts, left_out)
+        self.part = part = Part(Pairs(*parcels.pop(0)))
+        place, self.of_heads = answer_places(part.keys, fan_out), []
+        self.word_counts = np.concatenate([n for n, _ in parcels]).take(place.take(part.places[part.last, -1]))
+        n_others = sum(np.count_nonzero(~_is_plain(level)) for level in part.levels)
+        table = _Opinions(len(place) + _FEW + n_others, left_out)
+        while parcels:
+            table.add(*parcels.pop(0))
+        situation, last, self.occurs = map(np.concatenate, zip(*self._tell_apart(table, place[part.first_shared :])))
+
         self.places = np.pad(place.take(part.places), [(0, 0), (0, 1)]).take(situation, axis=0)
-        self.places[:, -1], self.symbols = last, part.symbols.take(situation)
-        word = (_WORD_CONFIDENCES * part.stages).astype(np.uint16).take(situation) + confidence.take(self.places[:, -2])
-        self.gates = _PAIR_CONFIDENCES * word + np.minimum(confidence.take(last), _PAIR_CONFIDENCES - 1)
+        self.places[:, -1], self.symbols, self.opinions = last, part.symbols.take(situation), table.logits
+        word = _WORD_CONFIDENCES * part.stages.astype(np.uint16) + table.confidence.take(place.take(part.places[:, -1]))
+        pair = np.minimum(table.confidence.take(last), _PAIR_CONFIDENCES - 1)
+        self.gates = _PAIR_CONFIDENCES * word.take(situation) + pair
 
     def mix(self, mixer: Mixer, chosen: np.ndarray) -> tuple:
         """The refined log odds of a 1 for each bit of some cases, of which all or none are links.
@@ -100,8 +122,8 @@ class Cases:
     def steps(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The cases of each update, in the order of their gates, and how many times each counts in it.
 
-        The n occurrences of a case are spread over root n visits, and every update is an even sample of all visits. It takes
-        them in short runs, since neighbouring cases have their opinions side by side in memory.
+        The n occurrences of a case are spread over root n visits, and every update is an even sample of all visits. It
+        takes them in short runs, since neighbouring cases have their opinions side by side in memory.
         """
         order = np.argsort(self.gates, kind="stable")
         occurs = self.occurs.take(order).astype(np.float32)
@@ -114,24 +136,24 @@ class Cases:
             at = first_step[: np.searchsorted(first_step, len(stream) - shift)] + shift
             yield stream.take(at), times.take(at)
 
-    def _tell_apart(self, shared_places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the cases of each level: the situation, the place of the last predictor's opinion, and the occurrences."""
-        first_few, n_cases = len(self._counts[0][0]), 0
+    def _tell_apart(self, table: _Opinions, shared_places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each level's cases: the situation, the place of the last predictor's opinion, and the occurrences."""
+        plain_places, n_cases = table.add(np.arange(_FEW), np.zeros((_FEW, 8), np.float32)), 0
         for level, first_situation in zip(self.part.levels, self.part.first_situations):
-            is_plain = level.opens & np.roll(level.opens, -1) & (level.n < _FEW) & ~level.shared
+            is_plain = _is_plain(level)
             plain, shared, own = map(np.flatnonzero, (is_plain, level.shared, ~(is_plain | level.shared)))
-            first_own, n = sum(len(counted) for counted, _ in self._counts), level.n.take(own)
-            symbols = self.part.symbols.take(level.situation.take(own))
-            self._counts.append([n, bit_rivals(symbols, level.opens.take(own), n)])
+            n, symbols = level.n.take(own), self.part.symbols.take(level.situation.take(own))
+            places = np.append(
+                shared_places[: len(shared)], table.add(n, bit_rivals(symbols, level.opens.take(own), n))
+            )
             single, case = np.append(shared, own), np.empty(len(level.n), np.int32)
-            case[single] = np.arange(n_cases, n_cases := n_cases + len(single))
-            places = np.append(shared_places[: len(shared)], np.arange(first_own, first_own + len(own), dtype=np.int32))
+            case[single], n_cases = n_cases + np.arange(len(single)), n_cases + len(single)
             yield level.situation.take(single), places, level.n.take(single)
 
             kind, kinds = compacted(_FEW * (level.situation.take(plain) - first_situation) + level.n.take(plain))
             situation, few = np.divmod(kinds.astype(np.int32), _FEW)
             case[plain] = n_cases + kind
-            yield first_situation + situation, first_few + few, few * np.bincount(kind).astype(np.int32)
+            yield first_situation + situation, plain_places.take(few), few * np.bincount(kind).astype(np.int32)
             self.of_heads.append(case)
             shared_places, n_cases = shared_places[len(shared) :], n_cases + len(kinds)
 
@@ -178,11 +200,15 @@ def learn(batches: Iterable[pa.RecordBatch], fan_out: int) -> Iterator[pa.Record
 
 
 def price(batches: Iterable[pa.RecordBatch], fan_out: int, mixer: Mixer) -> Iterator[pa.RecordBatch]:
-    """A parcel per part: each pair's cost and piece, and each piece's size, whether it ends a word, and that word's count."""
+    """A parcel per part: each pair's cost and piece; each piece's size, whether it ends a word, and its count."""
     for name, parcels in parcels_by_part(batches):
         yield parcel(name, 0, _prices(Cases(parcels, fan_out, left_out=0), mixer))
 
 
+def _is_plain(level: Level) -> np.ndarray:
+    return level.opens & np.roll(level.opens, -1) & (level.n < _FEW) & ~level.shared
+
+
 def _learn_part(learner: Learner, cases: Cases) -> np.ndarray:
     learner.learn(cases)
     by_curve = np.bincount(_CURVES.ravel(), np.bincount(cases.symbols, cases.occurs, 256).repeat(8))
@@ -206,21 +232,6 @@ def _prices(cases: Cases, mixer: Mixer) -> list[np.ndarray]:
     return [bits, pairs.piece, *piece_sizes(pairs.letters), cases.word_counts]
 
 
-def _opinions(counts: list[list[np.ndarray]], left_out: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each key, the log odds in favour of each bit, and how much its context has been seen. Uses ``counts`` up."""
-    size, at = sum(len(n) for n, _ in counts), 0
-    opinions, confidence = np.empty((size, 8), np.float32), np.empty(size, np.uint8)
-    for counted in counts:
-        all_rivals, all_n = counted.pop(), counted.pop()
-        for first in range(0, len(all_n), _CASES_PER_STEP):
-            n, rivals = (values[first : first + _CASES_PER_STEP] for values in (all_n, all_rivals))
-            same = rivals @ _LATER_BITS + np.maximum(n.astype(np.float32) - left_out, 0).repeat(8).reshape(-1, 8)
-            opinions[at : at + len(n)] = np.log((same + PRIOR_COUNT) / (rivals + PRIOR_COUNT))
-            seen = np.ceil(np.log(1 + same[:, 0] + rivals[:, 0]))
-            confidence[at : (at := at + len(n))] = np.minimum(seen, _WORD_CONFIDENCES - 1)
-    return opinions, confidence
-
-
 def _descend(values: np.ndarray, travel: np.ndarray, at: np.ndarray | int, slopes: np.ndarray) -> None:
     travel[at] += slopes**2
     values[at] -= RATE * slopes / np.sqrt(travel[at])

@@ -36,6 +36,8 @@ _SAMPLES_PER_BLOCK = 256
 _BYTES_PER_SAMPLED_PIECE = 64
 _BLOCKS_PER_LINK_BUCKET = 8
 _PARTS_PER_TASK = 4
+# Parcels are compressed already.
+_AS_THEY_ARE = "none"
 
 
 def score_texts(documents: DataFrame, teaches: str = "true", block_pieces: int = BLOCK_PIECES) -> DataFrame:
@@ -60,15 +62,16 @@ class CountedCorpus:
     def __init__(self, documents: DataFrame, teaches: str = "true", block_pieces: int = BLOCK_PIECES):
         row = f"4 * monotonically_increasing_id() + 2 * int(doc_id IS NULL) + int(({teaches}) IS TRUE) AS row"
         texts = documents.selectExpr(row, "coalesce(bigint(doc_id), 0) AS doc_id", f"{TEXT} AS text")
-        layout = _layout(texts, block_pieces)
-        self._digests, stats = measure(_digests(texts, layout, block_pieces // 2))
+        layout, part_size = _layout(texts, block_pieces), block_pieces // 2
+        self._digests, stats = measure(_digests(texts, layout, part_size), _AS_THEY_ARE)
         self._pairs, self._n_parts = self._digests.where("place = -1"), max(1, stats["rows"] // 2)
-        self._links, self._first_link = materialize(_links(self._pairs, layout, block_pieces // 2)), layout.n_blocks << PART_BITS
+        self._links = materialize(_links(self._pairs, layout, part_size), _AS_THEY_ARE)
+        self._first_link, self._fan_out = layout.n_blocks << PART_BITS, min(self._n_parts, _FAN_IN)
 
-        self._fan_out = min(self._n_parts, _FAN_IN)
         questions = self._pairs.union(self._links).mapInArrow(partial(ask, fan_out=self._fan_out), PARCEL_SCHEMA)
-        self._counts, stats = measure(_answered(questions, self._n_parts), words=f"sum(if(part = {NO_PART}, place, 0))")
-        self._n_words = stats["words"] or 0
+        n_words = f"coalesce(sum(if(part = {NO_PART}, place, 0)), 0)"
+        self._counts, stats = measure(_answered(questions, self._n_parts), _AS_THEY_ARE, words=n_words)
+        self._n_words = stats["words"]
 
     def fit_mixer(self) -> Mixer:
         """Lanes grow in length as in number, with the root of the corpus."""
@@ -87,7 +90,8 @@ class CountedCorpus:
         cores = self._digests.sparkSession.sparkContext.defaultParallelism
         tasks = max(shares(self._n_parts, _PARTS_PER_TASK), min(self._n_parts, cores))
         parts = _in_lanes(self._pairs.union(self._counts.where(f"part >= 0 AND part < {self._first_link}")), tasks)
-        prices = materialize(parts.mapInArrow(partial(price, fan_out=self._fan_out, mixer=mixer), PARCEL_SCHEMA))
+        pricing = partial(price, fan_out=self._fan_out, mixer=mixer)
+        prices = materialize(parts.mapInArrow(pricing, PARCEL_SCHEMA), _AS_THEY_ARE)
         release(self._counts, self._links)
         priced = _in_lanes(self._digests.where("place = -2").union(prices), tasks)
         sums, stats = measure(_sums_by_text(priced, tasks), tokens="coalesce(sum(n_tokens * (row % 2)), 0)")
