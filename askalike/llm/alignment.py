@@ -37,7 +37,7 @@ _B_ID = f"pair & {2**ID_BITS - 1}L"
 
 
 class Alignment(NamedTuple):
-    """``documents`` describes each text, and ``pair_counts`` has ``a_id, b_id, n`` for every pair that is ever linked."""
+    """``documents`` describes each text, and ``pair_counts`` has ``a_id, b_id, n`` for every linked pair."""
 
     documents: DataFrame
     pair_counts: DataFrame
@@ -73,10 +73,10 @@ def load_vocabularies(a_path: str, b_path: str) -> Vocabularies:
 def align_tokenizers(documents: DataFrame, vocabularies: Vocabularies) -> Alignment:
     """Encode a space and each text by A and by B, without special tokens, and relate the two.
 
-    Where tokens of both kinds end at the same byte, a *group* ends. A *link* is an A and a B token that overlap, and its
-    count is the number of links in all texts between the same two ids. ``documents`` has, for every row, ``doc_id, n_a,
-    n_b, n_groups, n_links``, then ``n_best``, the links whose count is the highest of their B id, ties included,
-    ``count_sum`` over the links, and ``groups``, the ids in the form ``a1,a2|b1;a3|b2,b3``.
+    Where tokens of both kinds end at the same byte, a *group* ends. A *link* is an A and a B token that overlap, and
+    its count is the number of links in all texts between the same two ids. ``documents`` has, for every row,
+    ``doc_id, n_a, n_b, n_groups, n_links``, then ``n_best``, the links whose count is the highest of their B id, ties
+    included, ``count_sum`` over the links, and ``groups``, the ids in the form ``a1,a2|b1;a3|b2,b3``.
 
     A text has no tokens if it is null or empty, or if the tokens of one kind do not spell it, as when it holds U+2581.
     Texts of any length are encoded whole. Repeated rows count again, and rows without an id like any other. Other

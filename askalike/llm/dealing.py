@@ -13,7 +13,8 @@ def by_bucket(packed: DataFrame, kind: np.dtype, buckets: int) -> GroupedData:
     """Group the rows of ``kernels.packs.pack`` by ``bucket``.
 
     If they were packed by ranges of buckets, a shuffle first brings many rows of a range together, and those are packed
-    again by bucket. Each range has as many lanes as buckets, so a task of that shuffle gets no more than a bucket's worth.
+    again by bucket. Each range has as many lanes as buckets, so a task of that shuffle gets no more than a bucket's
+    worth.
     """
     width = range_width(buckets)
     if width > 1:

@@ -82,4 +82,6 @@ def sample_texts(documents: DataFrame, count: int, max_chars: int) -> list[str]:
         if 0 < size <= max_chars:
             chosen.append(lot)
             max_chars -= size
-    return [text for _, text in sorted(rows.where(F.col("lot").isin(chosen)).select("lot", "text").distinct().collect())]
+    return [
+        text for _, text in sorted(rows.where(F.col("lot").isin(chosen)).select("lot", "text").distinct().collect())
+    ]

@@ -39,10 +39,10 @@ class Atlas(NamedTuple):
         return cls(ids, vectors, centres, _nearest(vectors, centres))
 
     def visits(self, ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int, relax: float) -> np.ndarray:
-        """For each query and cell, whether the cell may hold something ``relax`` times nearer than the k-th best sampled.
+        """For each query, whether each cell may hold something ``relax`` times nearer than the k-th best sampled.
 
-        Distances are taken on the sphere, as in the trees. The relaxation never goes so far that it would have ruled out
-        one of those k best, so it adapts to data on which it is harmful.
+        Distances are taken on the sphere, as in the trees. The relaxation never goes so far that it would have ruled
+        out one of those k best, so it adapts to data on which it is harmful.
         """
         if len(self.ids) <= k:
             return np.ones((len(ids), len(radii)), bool)

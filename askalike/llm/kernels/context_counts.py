@@ -1,9 +1,9 @@
 """The contexts of a part's bytes, and how often each bit has followed them in the whole corpus.
 
-A context is known by 56 bits, which make a *key* together with the byte that follows. For each bit of a key, its *rivals*
-are the occurrences of the context whose byte agrees up to that bit and differs in it. A part counts the contexts that
-span its pairs by itself, since it holds whole cells. All other keys it sends off with its own counts, and gets back the
-sums of all parts.
+A context is known by 56 bits, which make a *key* together with the byte that follows. For each bit of a key, its
+*rivals* are the occurrences of the context whose byte agrees up to that bit and differs in it. A part counts the
+contexts that span its pairs by itself, since it holds whole cells. All other keys it sends off with its own counts, and
+gets back the sums of all parts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from askalike.kernels.arrays import starts
@@ -47,8 +46,9 @@ _EQUAL_BITS = np.array([8 - difference.bit_length() for difference in range(256)
 class Level(NamedTuple):
     """The bytes at one depth of all pairs that are long enough. Each is like the one before it, unless it is a *head*.
 
-    For each head: its ``n`` occurrences in teaching texts, whether it ``opens`` a context of the last predictor, whether
-    that context is ``shared`` with other parts, and its ``situation``, which is all that the other predictors see.
+    For each head: its ``n`` occurrences in teaching texts, whether it ``opens`` a context of the last predictor,
+    whether that context is ``shared`` with other parts, and its ``situation``, which is all that the other predictors
+    see.
     """
 
     is_head: np.ndarray
@@ -61,8 +61,8 @@ class Level(NamedTuple):
 class Part:
     """The ``sizes`` and ``levels`` of some pairs, and the ``keys`` whose counts they need from elsewhere.
 
-    Each situation has its byte in ``symbols``, its stage in ``stages``, and a row of ``places`` among the keys. The keys of
-    the shared heads come last, in order. ``last`` is a situation at each piece's last byte.
+    Each situation has its byte in ``symbols``, its stage in ``stages``, and a row of ``places`` among the keys. The
+    keys of the shared heads come last, in order. ``last`` is a situation at each piece's last byte.
     """
 
     def __init__(self, pairs: Pairs):
@@ -71,7 +71,9 @@ class Part:
         by_predictor, of_heads, stages = zip(*self._spell_out())
         self.stages, self.first_situations = np.concatenate(stages), starts(list(map(len, stages))).tolist()
         places, keys = zip(*(numbered(np.concatenate(own)) for own in zip(*by_predictor)))
-        self.places = np.column_stack([own + first for own, first in zip(places, starts(list(map(len, keys))).tolist())])
+        self.places = np.column_stack(
+            [own + first for own, first in zip(places, starts(list(map(len, keys))).tolist())]
+        )
         self.keys, self.first_shared = np.concatenate([*keys, *of_heads]), sum(map(len, keys))
         self.symbols = keys[0].astype(np.uint8).take(places[0])
 
@@ -97,7 +99,7 @@ class Part:
             heads, n = edges.take(long_enough), np.diff(n_before.take(edges)).take(long_enough)
             own, shared = piece.take(heads), pairs.shared.take(heads) | (depth == 0)
 
-            # A situation is a prefix of a piece, and near its start also the bytes of the history that an order reaches.
+            # A situation is a prefix of a piece, and near its start also the bytes of history that an order reaches.
             prefix, unseen_bits = np.cumsum(among_pieces <= depth).take(own), 32 + 8 * depth
             if unseen_bits < 64:
                 situation, seen = numbered(prefix.view(np.uint64) << 32 | history.take(heads) >> unseen_bits)
@@ -112,14 +114,18 @@ class Part:
 
             self.last[own] = situation = situation + known
             n, known = n * (pairs.only_links | (depth > 0)), known + len(gram)
-            self.levels.append(Level(differs & (self.sizes > depth), n, among_pairs.take(heads) < depth, shared, situation))
+            self.levels.append(
+                Level(differs & (self.sizes > depth), n, among_pairs.take(heads) < depth, shared, situation)
+            )
 
     def _keys(self, piece: np.ndarray, gram: np.ndarray, depth: int) -> list[np.ndarray]:
         """For each order and for the whole word. A ``gram`` is the five bytes before a byte, and then that byte."""
         kinds = [order << 56 | (STAGE_AT_DEPTH[depth] if order < 3 else 0) << 48 for order in ORDERS]
         low, high = (self._letters.take(piece, axis=0) & LETTERS[:, depth]).T
         word = scramble(scramble(self.pairs.stems.take(piece) + np.uint64(depth + 1)) + low) + high
-        return [*(gram & (256 << 8 * order) - 1 | kind for order, kind in zip(ORDERS, kinds)), _key(_OF_WORD, word, gram)]
+        return [
+            *(gram & (256 << 8 * order) - 1 | kind for order, kind in zip(ORDERS, kinds)), _key(_OF_WORD, word, gram)
+        ]
 
 
 def bit_rivals(symbols: np.ndarray, opens: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -155,7 +161,8 @@ def relay(questions: pa.Table, fan_out: int, hop: int) -> pa.Table:
 def answer(questions: pa.Table) -> pa.Table:
     """For all questions to one bucket, parcels with each key's count and its rivals.
 
-    An empty parcel for ``NO_PART`` follows, whose place is the number of distinct teaching words that end in this bucket.
+    An empty parcel for ``NO_PART`` follows, whose place is the number of distinct teaching words that end in this
+    bucket.
     """
     keys, n, asked = _merged(questions)
     symbols = keys.astype(np.uint8)
@@ -197,6 +204,8 @@ def _merged(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarra
 
 
 def _answers(questions: pa.Table, asked: list[np.ndarray], n: np.ndarray, rivals: np.ndarray) -> pa.Table:
-    senders, n = zip(questions["part"].to_pylist(), questions["place"].to_pylist()), n.astype(np.min_scalar_type(n.max()))
+    senders, n = zip(questions["part"].to_pylist(), questions["place"].to_pylist()), n.astype(
+        np.min_scalar_type(n.max())
+    )
     parcels = [parcel(*sender, [n.take(own), rivals.take(own, axis=0)]) for sender, own in zip(senders, asked)]
     return pa.table(pa.concat_batches(parcels))

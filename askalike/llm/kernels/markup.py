@@ -52,7 +52,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """``weight`` is the length of the text that is no link. Lines in one box, or in twin boxes, have the same ``box``."""
+    """``weight`` is the length of the text that is no link. Lines in one box or its twins have the same ``box``."""
 
     text: str = ""
     weight: int = 0
@@ -174,7 +174,9 @@ def _furniture(pieces: list[str], elements: list[_Element]) -> Iterable[_Element
                 words.discard("header")
             holds_most = 2 * (size_before[stop] - size_before[first]) > size_before[-1]
             holds_main = bool(mains) and first <= mains[0].first and mains[0].stop <= stop
-            if words & _FURNITURE_WORDS and not (holds_main or (holds_most and titles_before[stop] > titles_before[first])):
+            if words & _FURNITURE_WORDS and not (
+                holds_main or (holds_most and titles_before[stop] > titles_before[first])
+            ):
                 yield element
 
 

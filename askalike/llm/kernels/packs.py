@@ -98,11 +98,12 @@ def unfold(batches: Iterable[pa.RecordBatch], kind: np.dtype, tight: bool) -> It
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """Compress an array. Wide values tend to recur whole; narrow ones share their high bytes, which are put together."""
+    """Compress an array. Wide values tend to recur whole; narrow ones share high bytes, which are put together."""
     data = np.ascontiguousarray(values).reshape(-1).view(np.uint8)
     if _goes_by_planes(values.dtype):
         data = data.reshape(-1, values.itemsize).T.ravel()
-    return struct.pack(_HEADER, values.dtype.char.encode(), len(data)) + pa.Codec("zstd", 1).compress(data, asbytes=True)
+    header = struct.pack(_HEADER, values.dtype.char.encode(), len(data))
+    return header + pa.Codec("zstd", 1).compress(data, asbytes=True)
 
 
 def unsqueeze(squeezed: bytes) -> np.ndarray:

@@ -1,10 +1,10 @@
 """Texts as the pieces that the language model codes, on their way to blocks and back.
 
 The coded text is every word followed by a space, and then one more space as the end mark. A *piece* is such a word, or
-sixteen bytes of a longer one. It carries all that the predictors may know of what came before: its ``stem``, a hash of the
-word's earlier pieces, and its ``history``, the word before it with the last four bytes verbatim and the rest hashed.
-A piece with its history is a *pair*. Equal pairs cost the same, and each is worked out only once per block.
-The first byte of a pair is its *link*.
+sixteen bytes of a longer one. It carries all that the predictors may know of what came before: its ``stem``, a hash of
+the word's earlier pieces, and its ``history``, the word before it with the last four bytes verbatim and the rest
+hashed. A piece with its history is a *pair*. Equal pairs cost the same, and each is worked out only once per block. The
+first byte of a pair is its *link*.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ _SCANNED_BYTES = 1 << 18
 class Layout(NamedTuple):
     """Which block a pair goes to: each initial has a range of blocks between its ``edges``, and the history picks one.
 
-    So a block has few distinct words, and all pairs with the same history and initial, a *cell*, lie together. The pairs of
-    the sorted ``hot`` cells would be too many, and are scattered over their range instead.
+    So a block has few distinct words, and all pairs with the same history and initial, a *cell*, lie together. The
+    pairs of the sorted ``hot`` cells would be too many, and are scattered over their range instead.
     """
 
     edges: np.ndarray
@@ -54,7 +54,9 @@ class Layout(NamedTuple):
         return round(self.edges[-1])
 
     def is_hot(self, cells: np.ndarray) -> np.ndarray:
-        return self.hot.take(np.searchsorted(self.hot, cells), mode="clip") == cells if len(self.hot) else cells != cells
+        if not len(self.hot):
+            return np.zeros(len(cells), bool)
+        return self.hot.take(np.searchsorted(self.hot, cells), mode="clip") == cells
 
     def blocks(self, pieces: dict[str, np.ndarray]) -> np.ndarray:
         lots, initials = cell_of(pieces["history"], pieces["low"]), (pieces["low"] & 0xFF).view(np.int64)
@@ -67,11 +69,11 @@ class Layout(NamedTuple):
 class Pairs(NamedTuple):
     """Distinct pairs, sorted by history and then by piece.
 
-    ``letters`` and ``stems`` are the distinct pieces in order, and each history has so many ``followers``. A pair has its
-    ``piece``, its ``n`` occurrences in teaching texts, and is ``shared`` if other parts may hold pairs of its cell.
+    ``letters`` and ``stems`` are the distinct pieces in order, and each history has so many ``followers``. A pair has
+    its ``piece``, its ``n`` occurrences in teaching texts, and is ``shared`` if other parts may hold pairs of its cell.
 
-    A block is chosen by initial, so its links would teach that this initial always follows. Links are therefore counted and
-    taught in parts of their own, which are chosen by history alone. Those have ``only_links`` for all their pairs.
+    A block is chosen by initial, so its links would teach that this initial always follows. Links are therefore counted
+    and taught in parts of their own, which are chosen by history alone. Those have ``only_links`` for all their pairs.
     """
 
     letters: np.ndarray
@@ -121,7 +123,7 @@ def piece_sizes(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def common_bytes(letters: np.ndarray, unrelated: np.ndarray) -> np.ndarray:
-    """How many leading bytes each of some distinct pieces shares with the one before; -1 where they are ``unrelated``."""
+    """How many leading bytes each of some distinct pieces shares with the one before; -1 if ``unrelated``."""
     rows = letters.view(np.uint8).reshape(-1, PIECE_BYTES)
     return np.where(unrelated, -1, (rows != np.roll(rows, 1, axis=0)).argmax(axis=1)).astype(np.int8)
 
@@ -189,8 +191,8 @@ def deal_links(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.R
     """Pack the links in each part's teaching pairs by history."""
     for _, (arrays,) in parcels_by_part(batches):
         pairs = Pairs(*arrays)
-        history, initial = pairs.histories.repeat(pairs.followers), pairs.letters[::2].astype(np.uint8).take(pairs.piece)
-        links = _summed_links(history, pairs.stems.take(pairs.piece), initial, pairs.n)
+        stem, initial = pairs.stems.take(pairs.piece), pairs.letters[::2].astype(np.uint8).take(pairs.piece)
+        links = _summed_links(pairs.histories.repeat(pairs.followers), stem, initial, pairs.n)
         yield pack(dict(zip(LINK.names, links)), bucket_of(links[0], buckets), buckets, tight=True)
 
 
@@ -204,9 +206,13 @@ def gather_links(packed: pa.Table, first_block: int, most_links: int) -> pa.Tabl
         (histories, followers), (stem, stems) = np.unique(history, return_counts=True), pd.factorize(stem, sort=True)
         piece, pieces = pd.factorize(256 * stem + initial, sort=True)
         letters = np.column_stack([pieces % 256, 0 * pieces]).astype(np.uint64)
-        return Pairs(letters, stems[pieces // 256], histories, narrowed(followers), piece.astype(np.int32), n, n > 0, np.True_)
+        return Pairs(
+            letters, stems[pieces // 256], histories, narrowed(followers), piece.astype(np.int32), n, n > 0, np.True_
+        )
 
-    parts = enumerate(portions(np.ones(len(links[0]), int), most_links), first_block + packed["bucket"][0].as_py() << PART_BITS)
+    parts = enumerate(
+        portions(np.ones(len(links[0]), int), most_links), first_block + packed["bucket"][0].as_py() << PART_BITS
+    )
     return pa.Table.from_batches(parcel(name, -1, pairs(*(column[own] for column in links))) for name, own in parts)
 
 
@@ -215,7 +221,9 @@ def credit_texts(batches: Iterable[pa.RecordBatch], smoothing: float, buckets: i
     for _, ((n_uses, text, rows, doc_ids), (bits, piece, sizes, closes, counts)) in parcels_by_part(batches):
         log_counts = np.rint(np.log10(counts + smoothing) * LOG_UNITS) * closes
         per_piece = {"log_counts": log_counts, "n_tokens": closes, "n_known": closes & (counts > 0), "n_bytes": sizes}
-        per_pair = {"bits": bits, **{name: values.astype(CREDIT[name]).take(piece) for name, values in per_piece.items()}}
+        per_pair = {
+            "bits": bits, **{name: values.astype(CREDIT[name]).take(piece) for name, values in per_piece.items()}
+        }
         sums, text = {name: np.zeros(len(rows), CREDIT[name]) for name in per_pair}, text.astype(np.intp)
         for name, values in per_pair.items():
             np.add.at(sums[name], text, np.repeat(values.astype(CREDIT[name]), n_uses))
@@ -247,7 +255,9 @@ def _pieces(batch: pa.RecordBatch) -> tuple[dict[str, np.ndarray], np.ndarray]:
     ending[long] ^= (stem[long] + own) >> 32
 
     end_marks, doc_id = np.flatnonzero(size == 0), np.zeros(len(size), np.int64)
-    doc_id[end_marks], owner = batch["doc_id"].to_numpy(), np.repeat(np.arange(len(batch)), np.diff(end_marks, prepend=-1))
+    doc_id[end_marks], owner = batch["doc_id"].to_numpy(), np.repeat(
+        np.arange(len(batch)), np.diff(end_marks, prepend=-1)
+    )
     columns = low, high, stem, np.roll(ending, 1), batch["row"].to_numpy().take(owner), doc_id
     return dict(zip(PIECE.names, columns)), owner
 

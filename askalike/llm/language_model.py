@@ -5,7 +5,7 @@
    (``kernels.context_counts``). The counts grow with the corpus; none is dropped, and none is broadcast.
 3. The mixer learns online from all teaching text, in lanes that carry it from block to block, and the lanes' parameters
    are averaged (``kernels.context_mixing``).
-4. The finished mixer prices each block's distinct pairs, so equal texts get equal scores, and the prices go back to the texts.
+4. The finished mixer prices each block's distinct pairs, and the prices go back to the texts that use them.
 """
 
 from __future__ import annotations
@@ -43,13 +43,14 @@ _AS_THEY_ARE = "none"
 def score_texts(documents: DataFrame, teaches: str = "true", block_pieces: int = BLOCK_PIECES) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` for every row.
 
-    Both models learn from the whole texts of the rows for which the SQL condition ``teaches`` is true; without any, every
-    byte costs 8 bits. Tokens are the words, with A to Z lower-cased, and one end mark per text. ``score`` is the mixer's
-    log10 probability of them, and ``bits_per_byte`` the same as a rate. ``base_score`` is their log10 probability by word
-    counts, smoothed by adding a half. ``block_pieces`` sizes the tasks. It changes no count, only the order of learning.
+    Both models learn from the whole texts of the rows for which the SQL condition ``teaches`` is true; without any,
+    every byte costs 8 bits. Tokens are the words, with A to Z lower-cased, and one end mark per text. ``score`` is the
+    mixer's log10 probability of them, and ``bits_per_byte`` the same as a rate. ``base_score`` is their log10
+    probability by word counts, smoothed by adding a half. ``block_pieces`` sizes the tasks. It changes no count, only
+    the order of learning.
 
-    A null or empty text is just the end mark, and texts and words of any length are scored whole. Repeated rows and rows
-    without an id teach and are scored like any other. Other columns are ignored, and an empty table gives no rows.
+    A null or empty text is just the end mark, and texts and words of any length are scored whole. Repeated rows and
+    rows without an id teach and are scored like any other. Other columns are ignored, and an empty table gives no rows.
     """
     with dropping_shuffles(documents.sparkSession), small_batches(documents.sparkSession):
         corpus = CountedCorpus(documents, teaches, block_pieces)
@@ -86,7 +87,7 @@ class CountedCorpus:
         return Mixer.of(parameters)
 
     def score(self, mixer: Mixer) -> DataFrame:
-        """The result of :func:`score_texts`. The stored pairs and counts are removed as they are spent, so call it once."""
+        """The result of :func:`score_texts`. The pairs and counts are removed once spent, so call it only once."""
         cores = self._digests.sparkSession.sparkContext.defaultParallelism
         tasks = max(shares(self._n_parts, _PARTS_PER_TASK), min(self._n_parts, cores))
         parts = _in_lanes(self._pairs.union(self._counts.where(f"part >= 0 AND part < {self._first_link}")), tasks)
@@ -109,7 +110,7 @@ class CountedCorpus:
 
 
 def _layout(texts: DataFrame, block_pieces: int) -> Layout:
-    """Size the blocks from a sample of the pieces, drawn in two steps so that few texts are cut up. It affects only balance."""
+    """Balance the blocks by a sample of the pieces, drawn in two steps so that few texts are cut up for it."""
     stride = max(1, block_pieces // _SAMPLES_PER_BLOCK)
     text_chance = f"least(1D, (1 + octet_length(text) / {_BYTES_PER_SAMPLED_PIECE}) / {stride})"
     drawn = texts.where(f"abs(xxhash64(row) / {2**63}D) <= {text_chance}")
@@ -129,18 +130,23 @@ def _layout(texts: DataFrame, block_pieces: int) -> Layout:
 def _digests(texts: DataFrame, layout: Layout, most_prefixes: int) -> DataFrame:
     shared, packs = texts.sparkSession.sparkContext.broadcast(tuple(layout)), pack_schema(PIECE, layout.n_blocks, True)
     deal, digest = word_pieces.deal_pieces, word_pieces.digest_block
-    blocks = by_bucket(texts.mapInArrow(lambda batches: deal(batches, Layout(*shared.value)), packs), PIECE, layout.n_blocks)
+    blocks = by_bucket(
+        texts.mapInArrow(lambda batches: deal(batches, Layout(*shared.value)), packs), PIECE, layout.n_blocks
+    )
     return blocks.applyInArrow(lambda packed: digest(packed, Layout(*shared.value), most_prefixes), PARCEL_SCHEMA)
 
 
 def _links(pairs: DataFrame, layout: Layout, most_links: int) -> DataFrame:
-    first_block, buckets, gather = layout.n_blocks, shares(layout.n_blocks, _BLOCKS_PER_LINK_BUCKET), word_pieces.gather_links
+    first_block, gather = layout.n_blocks, word_pieces.gather_links
+    buckets = shares(layout.n_blocks, _BLOCKS_PER_LINK_BUCKET)
     dealt = pairs.mapInArrow(partial(word_pieces.deal_links, buckets=buckets), pack_schema(LINK, buckets, True))
-    return by_bucket(dealt, LINK, buckets).applyInArrow(lambda packed: gather(packed, first_block, most_links), PARCEL_SCHEMA)
+    return by_bucket(dealt, LINK, buckets).applyInArrow(
+        lambda packed: gather(packed, first_block, most_links), PARCEL_SCHEMA
+    )
 
 
 def _answered(questions: DataFrame, senders: int, hop: int = 1) -> DataFrame:
-    """Each parcel of keys answered with the counts of all parts. A common context is merged by every relay that it passes."""
+    """Each parcel of keys answered with the counts of all parts. Relays merge common contexts on the way."""
     if senders <= _FAN_IN:
         return questions.groupBy("place").applyInArrow(answer, PARCEL_SCHEMA)
     relays = shares(senders, _FAN_IN)

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, with one vantage-point tree per shard.
 
-A sample gives some top-level vantage points. Every vector joins the *cell* of the nearest, and a crowded cell is dealt to
-several shards by the hash of the ids. A query visits only the cells that the relaxed triangle inequality cannot rule out.
-Each vector is sent to one shard, whose task grows its tree once and streams any number of queries through it, so the
-memory of a task does not depend on the size of either table.
+A sample gives some top-level vantage points. Every vector joins the *cell* of the nearest, and a crowded cell is dealt
+to several shards by the hash of the ids. A query visits only the cells that the relaxed triangle inequality cannot rule
+out. Each vector is sent to one shard, whose task grows its tree once and streams any number of queries through it, so
+the memory of a task does not depend on the size of either table.
 """
 
 from __future__ import annotations
@@ -67,15 +67,19 @@ def nearest_neighbours(
 def shard_rows(
     vectors: DataFrame, queries: DataFrame, k: int, relax: float, numbers_per_task: int, sample_numbers: int
 ) -> DataFrame:
-    """``shard, asks, width, vec_id, vector``: each vector in its shard, and each query in every shard that it visits."""
+    """``shard, asks, width, vec_id, vector``: each vector in its shard, and each query in all that it visits."""
     context = vectors.sparkSession.sparkContext
     # Ties go to the smaller id, so of many copies only the first can be anyone's neighbours, and one may be the asker.
     nth = "row_number() OVER (PARTITION BY vector ORDER BY vec_id) AS nth"
-    stored, stats = measure(_usable(vectors).selectExpr("*", nth).where(f"nth <= {k + 1}").drop("nth"), numbers="sum(width)")
+    stored, stats = measure(
+        _usable(vectors).selectExpr("*", nth).where(f"nth <= {k + 1}").drop("nth"), numbers="sum(width)"
+    )
     atlases = _atlases(stored, stats["rows"], stats["numbers"] or 1, numbers_per_task, sample_numbers)
 
     centres = context.broadcast({width: atlas.centres for width, atlas in atlases.items()})
-    placed = stored.mapInArrow(lambda batches: place_vectors(batches, centres.value), f"{_COLUMNS}, cell int, radius double")
+    placed = stored.mapInArrow(
+        lambda batches: place_vectors(batches, centres.value), f"{_COLUMNS}, cell int, radius double"
+    )
     placed = materialize(placed)
     release(stored)
     n_shards = F.expr(f"int(ceil(sum(width) / {numbers_per_task})) AS shards")
@@ -83,7 +87,9 @@ def shard_rows(
     cells = materialize(placed.groupBy("width", "cell").agg(n_shards, F.expr("max(radius) AS radius")))
     shared = context.broadcast(({width: tuple(atlas) for width, atlas in atlases.items()}, cells.toArrow()))
 
-    homes = placed.join(F.broadcast(cells), ["width", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "shards"))
+    homes = placed.join(F.broadcast(cells), ["width", "cell"]).withColumn(
+        "part", F.pmod(F.xxhash64("vec_id"), "shards")
+    )
     visits = _usable(queries).mapInArrow(
         lambda batches: route_queries(batches, *shared.value, k, relax), f"{_COLUMNS}, cell int, shards int"
     )
@@ -99,11 +105,15 @@ def _usable(rows: DataFrame) -> DataFrame:
     return by_id.agg(F.expr("cast(min(embedding) AS array<double>) AS vector"))
 
 
-def _atlases(vectors: DataFrame, rows: int, numbers: int, numbers_per_task: int, sample_numbers: int) -> dict[int, Atlas]:
+def _atlases(
+    vectors: DataFrame, rows: int, numbers: int, numbers_per_task: int, sample_numbers: int
+) -> dict[int, Atlas]:
     """For each length in a sample by hash, about as many cells as its vectors fill shards."""
     share = min(1.0, _SAMPLES_PER_SHARD * shares(numbers, numbers_per_task) / max(1, rows), sample_numbers / numbers)
     drawn = vectors.selectExpr("*", "xxhash64(vec_id, 1) AS lot").where(f"abs(lot / {2**63}D) <= {share}D")
-    bounded = drawn.selectExpr("*", "sum(width) OVER (ORDER BY lot, width) AS total").where(f"total <= {sample_numbers}")
+    bounded = drawn.selectExpr("*", "sum(width) OVER (ORDER BY lot, width) AS total").where(
+        f"total <= {sample_numbers}"
+    )
     sample = bounded.toArrow().sort_by("total")
     return {
         width: Atlas.of(own, math.ceil(len(own) * min(width / share / numbers_per_task, 1 / _LEAST_SAMPLES_PER_CELL)))

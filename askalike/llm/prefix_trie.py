@@ -1,9 +1,10 @@
 """The trie of the opening turns that conversations share, built from range shards around a skeleton.
 
-Each conversation becomes a path of 128-bit digests, so no text is shuffled. Splitters cut the sorted paths into
-shards of about equal size, and the trie of the splitters' own paths is broadcast. A shard finishes every other node
-by itself; for the skeleton's nodes it gives partial sums, which one small aggregation adds up. A splitter includes the
-conversation's id, so a common opening, or a conversation with countless copies, spreads over as many shards as it needs.
+Each conversation becomes a path of 128-bit digests, so no text is shuffled. Splitters cut the sorted paths into shards
+of about equal size, and the trie of the splitters' own paths is broadcast. A shard finishes every other node by itself;
+for the skeleton's nodes it gives partial sums, which one small aggregation adds up. A splitter includes the
+conversation's id, so a common opening, or a conversation with countless copies, spreads over as many shards as it
+needs.
 """
 
 from __future__ import annotations

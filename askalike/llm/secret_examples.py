@@ -46,8 +46,8 @@ def planted_examples(
 ) -> list[Example]:
     """At most ``count`` texts with the spans of their secrets: files of settings, and whole documents with insertions.
 
-    The documents are chosen by hash and hold at most ``max_chars`` characters together. None is cut, so the tagger learns
-    its file features on the kind of text that it will scan. A small corpus lends each document several times.
+    The documents are chosen by hash and hold at most ``max_chars`` characters together. None is cut, so the tagger
+    learns its file features on the kind of text that it will scan. A small corpus lends each document several times.
     """
     n_files, random = round(_SETTINGS_SHARE * count), Random(seed)
     sample = sample_texts(documents, count - n_files, max_chars)

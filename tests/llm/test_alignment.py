@@ -75,7 +75,9 @@ def test_equals_aligning_each_text_alone(spark, vocabularies, by_words, either_s
 
 def test_twins_have_the_same_bytes_and_do_not_change_the_result(spark, odd, vocabularies):
     a_bytes, b_bytes = vocabularies.a_bytes.to_pylist(), vocabularies.b_bytes.to_pylist()
-    assert [b_bytes[twin] for twin in vocabularies.twins if twin >= 0] == list(filter(set(b_bytes).__contains__, a_bytes))
+    assert [b_bytes[twin] for twin in vocabularies.twins if twin >= 0] == list(
+        filter(set(b_bytes).__contains__, a_bytes)
+    )
     without = align_tokenizers(odd, vocabularies._replace(twins=vocabularies.twins * 0 - 1))
     assert ordered(without.documents.collect()) == ordered(aligned_one_by_one(odd_rows())[0])
 

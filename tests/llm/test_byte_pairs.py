@@ -19,7 +19,9 @@ def ordinary_encoder(ranks):
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     chance = random.Random(1)
-    parts = [*"aeth 1\n\r\t'.é漢🙂▁\x00\xa0　", "'ll", "  ", "<unk>", "<|endoftext|>", "Ā", "ing", "\U000323b0's", "\U00011de0"]
+    parts = [
+        *"aeth 1\n\r\t'.é漢🙂▁\x00\xa0　", "'ll", "  ", "<unk>", "<|endoftext|>", "Ā", "ing", "\U000323b0's", "\U00011de0"
+    ]
     rows = odd_rows() + [(n, "".join(chance.choices(parts, k=n))) for n in range(200)]
     model, expected = build_model(ranks), ordinary_encoder(ranks)
     found = decode(encode(frame(spark, rows), model), model).collect()
@@ -30,7 +32,9 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
 def test_every_character_is_in_the_class_that_tiktoken_gives_it(kind):
     everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
     theirs = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
-    differing = set(pre_tokens(regex.compile(kind), everything)) ^ set(theirs.decode(theirs.encode_ordinary(everything)))
+    differing = set(pre_tokens(regex.compile(kind), everything)) ^ set(
+        theirs.decode(theirs.encode_ordinary(everything))
+    )
     assert not differing
 
 

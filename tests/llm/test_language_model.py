@@ -172,7 +172,9 @@ def test_learning_matches_a_plain_pass_bit_by_bit_that_carries_on_across_parts(t
             np.add.at(taught, chosen, weights)
             for (case, times), bit in product(zip(chosen, weights), range(8)):
                 bits, opinions = f"1{cases.symbols[case]:08b}", cases.opinions[cases.places[case], bit]
-                inputs = dict(zip(weight_at[cases.gates[case], :, bit], opinions if bits[bit + 1] == "1" else -opinions))
+                inputs = dict(
+                    zip(weight_at[cases.gates[case], :, bit], opinions if bits[bit + 1] == "1" else -opinions)
+                )
                 mixed = sum(values[at] * value for at, value in inputs.items())
                 whole, share = divmod(min(max(mixed, -LOGIT_RANGE), LOGIT_RANGE) + LOGIT_RANGE, 1)
                 knot = knot_at[int(cases.part.pairs.only_links[0]), int(bits[: bit + 1], 2) * KNOTS + int(whole)]

@@ -49,7 +49,7 @@ def test_documents_are_drawn_in_proportion_to_their_importance(spark):
 
 def test_the_report_matches_a_plain_pareto_sample(spark, medium_data):
     keyed = queries.read_table(spark, medium_data, "documents").selectExpr("doc_id", "source", "text", ROW_KEY)
-    docs = keyed.selectExpr("doc_id", "source", "text", "shiftrightunsigned(xxhash64(0L, row_key), 12) AS lot").toPandas()
+    docs = keyed.selectExpr("*", "shiftrightunsigned(xxhash64(0L, row_key), 12) AS lot").toPandas()
     docs["n"] = [len(words(text)) for text in docs.text]
     sizes = docs.groupby("source").n.sum().sort_index()
     weights, full = np.resize([1, 2, 3], len(sizes)), sizes < 0
@@ -63,7 +63,9 @@ def test_the_report_matches_a_plain_pareto_sample(spark, medium_data):
         chance = wanted * np.log1p(own.n) / (own.n * np.log1p(own.n)).sum()
         own = own.assign(odds=np.where(chance >= 1, u - 1, u / (1 - u) * (1 - chance) / chance)).sort_values("odds")
         taken = own.n * (int(certain) + (own.n.cumsum() - own.n / 2 < wanted))
-        expected += [(*row[:2], int(sizes[source]), float(targets[source]), row[2]) for row in zip(own.doc_id, own.n, taken)]
+        expected += [
+            (*row[:2], int(sizes[source]), float(targets[source]), row[2]) for row in zip(own.doc_id, own.n, taken)
+        ]
     found = queries.source_mix(spark, medium_data).select("doc_id", "size", "source_size", "target", "taken")
     assert_same_rows(found, expected)
 

@@ -46,7 +46,8 @@ def test_queries_among_clusters_skip_most_shards_and_no_vector_is_copied(spark,
     rows = shard_rows(table, asking, 10, relax, 2000, SAMPLE_NUMBERS).select("shard", "vec_id", "asks").toPandas()
     assert sorted(rows[~rows.asks].vec_id) == list(range(4000)) and rows.shard.nunique() >= 32
     assert rows.asks.sum() < 200 * rows.shard.nunique() / 8
-    found, expected = nearest_neighbours(table, asking, 10, relax, numbers_per_task=2000).collect(), brute_force(vectors, 10)
+    found = nearest_neighbours(table, asking, 10, relax, numbers_per_task=2000).collect()
+    expected = brute_force(vectors, 10)
     assert recall(found, expected) >= 0.95 and (relax > 1 or ordered(found) == ordered(expected))
 
 

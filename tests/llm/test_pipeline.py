@@ -48,8 +48,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, ranks):
     assert ordered(decoded) == ordered((row.doc_id, (row.text or "").encode()) for row in after["mix"])
 
 
-# The last four rows tie on their ids.
-ODD = [(*row, [None, "", "a"][n % 3]) for n, row in enumerate([*odd_rows(), (20, "a"), (20, "A"), (None, "b"), (None, "B")])]
+TIED_ON_ID = [(20, "a"), (20, "A"), (None, "b"), (None, "B")]
+ODD = [(*row, [None, "", "a"][n % 3]) for n, row in enumerate(odd_rows() + TIED_ON_ID)]
 
 
 @pytest.fixture(scope="module")

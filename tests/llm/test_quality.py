@@ -89,7 +89,8 @@ def test_the_report_matches_a_plain_ranking_cut_at_its_quantile(spark, medium_da
     rows = rows.join(queries.quality_scores(spark, medium_data), "doc_id").selectExpr("*", "xxhash64(row_key) AS lot")
     docs = rows.toPandas().sort_values("lot")
     assert docs.held_out.tolist() == [crc32(str(doc_id).encode()) % 3 == 1 for doc_id in docs.doc_id]
-    features, teaches = np.array(list(map(plain_features, docs.text)), np.float32), ~docs.held_out & docs.quality.notna()
+    features = np.array(list(map(plain_features, docs.text)), np.float32)
+    teaches = ~docs.held_out & docs.quality.notna()
     merits = fit_pairs(features[teaches], *preference_pairs(docs.quality[teaches].to_numpy(), 4), 1e-3).merits(features)
 
     (quantile,) = docs["quantile"].unique()

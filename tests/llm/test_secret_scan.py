@@ -99,10 +99,10 @@ def test_the_report_lists_all_spans_and_digests_those_of_the_rules(spark, corpus
 
 # Made-up files, written by hand in forms that the generator of examples does not know. Secrets stand between « and ».
 OTHER_FORMS = (
-    "#!/bin/sh\nexport REGION=eu-west-1\nexport DEPLOY_TOKEN=«tk9Xw2LqPz7RmB4vNc8YhJ3s»\n./release --verbose build_2024\n",
-    "<server>\n  <id>releases</id>\n  <username>deploy</username>\n  <password>«Vq8mZ2xLk4Tp9Rw6»</password>\n</server>",
+    "#!/bin/sh\nexport REGION=eu-west-1\nexport DEPLOY_TOKEN=«tk9Xw2LqPz7RmB4vNc8YhJ3s»\n./release -v build_2024\n",
+    "<server>\n  <id>main</id>\n  <username>deploy</username>\n  <password>«Vq8mZ2xLk4Tp9Rw6»</password>\n</server>",
     "curl -H 'X-Api-Key: «b7Kd93MzQx1Lw8TfR2nVy6Hp0Gs»' https://api.example.org/v2/orders?limit=100",
-    "def connect():\n    return Client(host='db7.example.net', port=5432, key='«r4Nf8sWq2ZxC7vLm1KpY9dTb»', retries=3)\n",
+    "def connect():\n    return Client(host='db7.example.net', port=80, key='«r4Nf8sWq2ZxC7vLm1KpY9dTb»', retries=3)\n",
     "machine files.example.com\nlogin backup\npassword «Hq72xLm9Tz4k»\n",
     "[cache]\nmax_entries = 50000\nurl = redis://worker:«Zt5kP9qLx3Vn»@cache.example.com:6379/0\n",
     "Hello team,\nplease rotate «live_7GhT2kLq9XzR4mWc8NvB5pYs1DfJ» before Friday. Invoice 2024-0117 is attached.",
