@@ -15,8 +15,9 @@ SMALL_TABLE = 200 * 200
 def edit_distance(left: str, right: str, small_table: int = SMALL_TABLE) -> Column:
     """The Levenshtein distance between two columns, in code points; null if either is null.
 
-    Spark's own function takes time in proportion to the product of the lengths, even with a threshold. It gets the short
-    pairs, which are nearly all. Only the texts of the others go to Python, where near copies cost about their length.
+    Spark's own function takes time in proportion to the product of the lengths, even with a threshold. It gets the
+    short pairs, which are nearly all. Only the texts of the others go to Python, where near copies cost about their
+    length.
     """
 
     @F.arrow_udf("int")

@@ -92,9 +92,9 @@ def thinned_matches(
 ) -> tuple[DataFrame, Lookup | None]:
     """Some of :func:`matches_within`, at a cost in proportion to the number of vectors.
 
-    A vector is filed only where the share ``filed_length`` of it is left. A block too large for a grid of a few tiles is
-    dealt into random cells of one tile each, and twice, so that the cells overlap and a pair may come twice. The second
-    result has the ``id`` of the vectors in such blocks, if there are any.
+    A vector is filed only where the share ``filed_length`` of it is left. A block too large for a grid of a few tiles
+    is dealt into random cells of one tile each, and twice, so that the cells overlap and a pair may come twice. The
+    second result has the ``id`` of the vectors in such blocks, if there are any.
     """
     min_reach = f"greatest({threshold}D, {filed_length}D * reach)"
     postings = _extend(_unfiled(vectors, "true", "true", "0"), min_reach, math.sqrt(threshold))

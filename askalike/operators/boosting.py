@@ -1,8 +1,8 @@
 """Training the duplicate classifier: boosting that continues from a stored margin per pair.
 
 The pairs are binned once and stored in blocks, together with the sum of their leaf values so far. For each level of a
-tree, every task sums the gradients and curvatures of its blocks by bin, and Spark adds those small histograms up. No pair
-is ever shuffled, no tree is grown twice, and a lost executor costs one pass over its blocks.
+tree, every task sums the gradients and curvatures of its blocks by bin, and Spark adds those small histograms up. No
+pair is ever shuffled, no tree is grown twice, and a lost executor costs one pass over its blocks.
 
 MLlib's boosting would not do: it has no L1 penalty, weighs children by rows and cannot add to a model.
 """
@@ -37,7 +37,7 @@ from askalike.operators.classifier import INPUTS, Classifier, empty_trees
 from askalike.operators.features import FEATURES
 from askalike.runtime.scratch import materialize, release
 
-# Up to so many pairs, a pass costs less than starting it, so one task grows many trees in a row. They are the same trees.
+# Up to so many pairs, a pass costs less than starting it, so one task grows the same trees in a row.
 TASK_PAIRS_SETTING = "spark.askalike.localTrainingRows"
 DEFAULT_TASK_PAIRS = 250_000
 
@@ -53,9 +53,10 @@ class Boosting:
     """Training settings. The default goes as far as the nominal 5,000 rounds at 0.01, in steps ten times as large.
 
     With G and H a node's summed gradient and curvature, and S what is left of G when ``l1_penalty`` is taken off its
-    size, a leaf is worth ``-learning_rate * S / (H + l2_penalty)``. A split must raise the sum of ``S² / (H + l2_penalty)``,
-    by ``min_gain`` at least, and leave each child an H of ``min_child_weight``. Duplicates count ``positive_weight``
-    times. Each tree draws its pairs and features from ``seed``, its round and the pairs' ids alone.
+    size, a leaf is worth ``-learning_rate * S / (H + l2_penalty)``. A split must raise the sum of
+    ``S² / (H + l2_penalty)``, by ``min_gain`` at least, and leave each child an H of ``min_child_weight``. Duplicates
+    count ``positive_weight`` times. Each tree draws its pairs and features from ``seed``, its round and the pairs' ids
+    alone.
     """
 
     rounds: int = 500
@@ -75,7 +76,9 @@ class Boosting:
         if not 1 <= self.max_depth <= _MAX_DEPTH:
             raise ValueError(f"max_depth must be between 1 and {_MAX_DEPTH}")
         if min(self.l2_penalty, self.positive_weight, self.row_sample) <= 0 or min(self.l1_penalty, self.rounds) < 0:
-            raise ValueError("l2_penalty, positive_weight and row_sample must be above 0, l1_penalty and rounds not below")
+            raise ValueError(
+                "l2_penalty, positive_weight and row_sample must be above 0, l1_penalty and rounds not below"
+            )
 
 
 class TrainingSet:

@@ -1,4 +1,4 @@
-"""Many-to-one joins with a bucketed table that stays where it is, even if one key is asked for in a third of the rows."""
+"""Many-to-one joins with a bucketed table that stays where it is, even if a third of the rows ask for one key."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from askalike.operators.lookup import Lookup
 
 
 class BucketLookup:
-    """A table with one row per integer ``key``, stored in so many ``buckets``. ``uses`` says how often each is asked for.
+    """A table with one row per integer ``key``, in so many ``buckets``. ``uses`` says how often each is asked for.
 
     Only the asking rows are shuffled, to the bucket of their key. Salting would shuffle the table too, so hot keys get
-    their answers from a small table of their own instead, and their rows are scattered over all buckets. A key is hot if
-    it fills over a quarter of a mean bucket, so there are at most four per bucket.
+    their answers from a small table of their own instead, and their rows are scattered over all buckets. A key is hot
+    if it fills over a quarter of a mean bucket, so there are at most four per bucket.
     """
 
     def __init__(self, table: DataFrame, key: str, uses: str, buckets: int):
@@ -25,7 +25,11 @@ class BucketLookup:
         """Add ``values``, named SQL expressions over the table, to ``rows``; they are null for a key that it lacks."""
         answer = f"struct({', '.join(f'{sql} AS {name}' for name, sql in values.items())})"
         marked = self._hot.join(rows, f"{answer} AS _hot", on=on, how="left")
-        routed = marked.withColumn("_route", F.when(F.col("_hot").isNull(), F.col(on)).otherwise(F.xxhash64(*rows.columns)))
+        routed = marked.withColumn(
+            "_route", F.when(F.col("_hot").isNull(), F.col(on)).otherwise(F.xxhash64(*rows.columns))
+        )
         stored = self._table.selectExpr(f"{self._key} AS _route", f"{answer} AS _stored")
         joined = routed.join(stored.hint("merge"), "_route", "left")
-        return joined.select(*rows.columns, F.coalesce("_hot", "_stored").alias("_found")).select(*rows.columns, "_found.*")
+        return joined.select(*rows.columns, F.coalesce("_hot", "_stored").alias("_found")).select(
+            *rows.columns, "_found.*"
+        )

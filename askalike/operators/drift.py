@@ -21,9 +21,9 @@ _BANDS_PER_LOG = 256
 def column_drift(labelled: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``feature`` among ``columns``, whose values must be finite.
 
-    It has both groups' sizes and means; ``ks_distance``, the largest gap between their shares of values up to any x; and
-    ``n_below`` and ``n_above``, the incoming values outside the labelled range. The last three compare values to six
-    decimals, and are null if a group is empty.
+    It has both groups' sizes and means; ``ks_distance``, the largest gap between their shares of values up to any x;
+    and ``n_below`` and ``n_above``, the incoming values outside the labelled range. The last three compare values to
+    six decimals, and are null if a group is empty.
     """
     values = [f"double({name}) AS {name}" for name in columns]
     both = labelled.selectExpr("true AS is_old", *values).union(incoming.selectExpr("false", *values))
@@ -44,7 +44,9 @@ def column_drift(labelled: DataFrame, incoming: DataFrame, columns: Sequence[str
     # The totals have one row per column.
     comparable = counts.join(F.broadcast(totals.where("n_labelled > 0 AND n_incoming > 0")), "feature")
     report = totals.drop("lowest", "highest").join(_distances(comparable), "feature", "left")
-    return with_all_lines(report, [[f"'{name}' AS feature"] for name in columns]).fillna(0, ["n_labelled", "n_incoming"])
+    return with_all_lines(report, [[f"'{name}' AS feature"] for name in columns]).fillna(
+        0, ["n_labelled", "n_incoming"]
+    )
 
 
 def _distances(counts: DataFrame) -> DataFrame:

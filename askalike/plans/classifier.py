@@ -94,10 +94,10 @@ def boosted_tree_model(
 ) -> DataFrame:
     """Train through the whole nominal schedule, resuming after a stop, and publish the trees as a table.
 
-    Finished trees are added to ``trees`` every ``rounds_per_write`` rounds; see ``Classifier.to_table`` for its columns.
-    Started again on the same inputs and settings, also with more ``rounds``, the job continues from them to the model of
-    an unbroken run. The held-out fifth of the pairs is scored by the stored trees, into ``tree_predictions`` and
-    ``tree_metrics``.
+    Finished trees are added to ``trees`` every ``rounds_per_write`` rounds; see ``Classifier.to_table`` for its
+    columns. Started again on the same inputs and settings, also with more ``rounds``, the job continues from them to
+    the model of an unbroken run. The held-out fifth of the pairs is scored by the stored trees, into
+    ``tree_predictions`` and ``tree_metrics``.
     """
     if rounds_per_write < 1:
         raise ValueError("rounds_per_write must be at least 1")

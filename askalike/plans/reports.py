@@ -72,7 +72,8 @@ def feature_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each feature of the incoming pairs departs from the labelled ones, to tell when to train again.
 
-    Only complete pairs count, and redelivered ones once. Values are unscaled, with the usual cap for an infinite ``wmd``.
+    Only complete pairs count, and redelivered ones once. Values are unscaled, with the usual cap for an infinite
+    ``wmd``.
     """
     data = Dataset(spark, data_dir)
     fitted, texts = concurrently(spark, lambda: steps.fit_features(data), lambda: steps.incoming_texts(data))

@@ -108,7 +108,8 @@ def cosine_top_k_approx(
 ) -> DataFrame:
     """Give every question close neighbours at a lower cost, by a thinned search and neighbours of neighbours.
 
-    ``effort`` may set ``filed_length`` and ``turns`` of ``operators.neighbour_graph``; ``neighbour_recall`` shows the effect.
+    ``effort`` may set ``filed_length`` and ``turns`` of ``operators.neighbour_graph``; ``neighbour_recall`` shows the
+    effect.
     """
     vectors = _corpus(spark, data_dir).shared_vectors()
     found = search.nearest_within(vectors, k, threshold, partial(approximate_matches, **effort))
@@ -120,8 +121,8 @@ def neighbour_recall(
 ) -> DataFrame:
     """Measure what ``cosine_top_k_approx`` misses, for each tenth of the cosine, by running the exact search beside it.
 
-    Per ``cosine_from``: ``n_exact`` neighbours, ``n_hits`` of them that the approximate search has too or makes up for by
-    one that is tied for the last place, and their ratio ``recall``.
+    Per ``cosine_from``: ``n_exact`` neighbours, ``n_hits`` of them that the approximate search has too or makes up for
+    by one that is tied for the last place, and their ratio ``recall``.
     """
     vectors = materialize(_corpus(spark, data_dir).shared_vectors())
     searches = (
@@ -132,7 +133,9 @@ def neighbour_recall(
         rows.groupBy("qid", F.expr(f"{search.ROUNDED_COSINE} AS cosine")).agg(F.count("*").alias(name))
         for name, rows in zip(("n_exact", "n_found"), concurrently(spark, *searches))
     )
-    bands = exact.join(found, ["qid", "cosine"], "left").groupBy(F.expr("least(9, floor(cosine * 10)) / 10 AS cosine_from"))
+    bands = exact.join(found, ["qid", "cosine"], "left").groupBy(
+        F.expr("least(9, floor(cosine * 10)) / 10 AS cosine_from")
+    )
     hits = bands.agg(F.expr("sum(n_exact) AS n_exact"), F.expr("sum(least(n_exact, coalesce(n_found, 0))) AS n_hits"))
     return hits.withColumn("recall", F.expr("n_hits / n_exact"))
 

@@ -1,7 +1,7 @@
 """Jobs on bucketed copies of the large tables, for those who join them again and again.
 
-The first job to need a copy shuffles it once into ``output_dir``. As long as the inputs stay the same, every later join on
-``id`` or ``qid``, in any session, reads it bucket by bucket without shuffling it.
+The first job to need a copy shuffles it once into ``output_dir``. As long as the inputs stay the same, every later join
+on ``id`` or ``qid``, in any session, reads it bucket by bucket without shuffling it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ __all__ = ["bucketed_pair_features", "bucketed_pair_lookup"]
 
 
 class Warehouse:
-    """Pairs and features by ``id`` and questions by ``qid``, in as many ``buckets`` as shuffle partitions by default."""
+    """Pairs and features by ``id`` and questions by ``qid``, by default in a bucket per shuffle partition."""
 
     def __init__(self, data: Dataset, output: Output, buckets: int | None = None):
         self._data, self._output = data, output

@@ -16,14 +16,16 @@ def read_or_build_buckets(
 ) -> DataFrame:
     """The table under ``path``, in so many ``buckets`` by ``key`` and sorted by it within each.
 
-    It is built first unless one with this layout was finished from the same ``source``. Each bucket is one file, which one
-    task reads, so choose their number for about a gigabyte each. The key must be spread evenly, as a unique one is.
+    It is built first unless one with this layout was finished from the same ``source``. Each bucket is one file, which
+    one task reads, so choose their number for about a gigabyte each. The key must be spread evenly, as a unique one is.
     """
     versions, layout = Versions(spark, path), {"key": key, "buckets": buckets, "source": source}
 
     def write(folder: str) -> None:
         with _borrowed_name(spark) as name:
-            rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=folder)
+            rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(
+                name, "parquet", path=folder
+            )
 
     if not any(layout.items() <= commit.notes.items() for commit in versions.current()):
         rows = build()

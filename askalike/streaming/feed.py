@@ -64,9 +64,9 @@ def consume_by_key(
     """:func:`consume`, with one stored row for each ``key`` in a batch: SQL ``aggregates`` of its rows there, and how
     often the key had come ``before`` and has come ``after`` them.
 
-    The counts are Spark's keyed state, which is checkpointed with the progress. A batch touches only its own keys, so its
-    cost does not grow with the history, and hot keys are counted before the shuffle. The keys of the stream ``known``
-    count as having come before.
+    The counts are Spark's keyed state, which is checkpointed with the progress. A batch touches only its own keys, so
+    its cost does not grow with the history, and hot keys are counted before the shuffle. The keys of the stream
+    ``known`` count as having come before.
     """
 
     def with_totals(stream: DataFrame) -> DataFrame:

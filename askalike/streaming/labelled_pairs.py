@@ -65,8 +65,8 @@ def stream_occurrence_counts(
 ) -> DataFrame:
     """Keep current how many questions have appeared once, twice and so on: ``n, n_questions``.
 
-    A batch moves its own questions from their old count to their new one. The table has fewer rows than the root of twice
-    the number of appearances, so it is simply rewritten.
+    A batch moves its own questions from their old count to their new one. The table has fewer rows than the root of
+    twice the number of appearances, so it is simply rewritten.
     """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir).within("stream_occurrence_counts")
     counts = output.table("counts").starting_empty("n bigint, n_questions bigint")

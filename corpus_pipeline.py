@@ -49,8 +49,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source has its weight in words. Repeats keep their id.
 
-    Null is a source of its own. Texts that are null or have no words go. Repeated rows and rows without an id take part one
-    by one, and ties in the draw are settled by id and text, so reruns agree.
+    Null is a source of its own. Texts that are null or have no words go. Repeated rows and rows without an id take part
+    one by one, and ties in the draw are settled by id and text, so reruns agree.
     """
     return mixed_documents(docs, SOURCE_WEIGHTS)
 

@@ -45,7 +45,9 @@ def training(rows):
     return TrainingSet(rows)
 
 
-@pytest.mark.parametrize("penalty, left, right", [(0, -1.5 / 2.25, 2.5 / 2.25), (1, -0.5 / 2.25, 1.5 / 2.25), (2, 0, 0.5 / 2.25)])
+@pytest.mark.parametrize(
+    "penalty, left, right", [(0, -1.5 / 2.25, 2.5 / 2.25), (1, -0.5 / 2.25, 1.5 / 2.25), (2, 0, 0.5 / 2.25)]
+)
 def test_a_leaf_is_a_newton_step_that_the_penalty_shrinks(spark, penalty, left, right):
     """One of five pairs on the left is a duplicate, and all five on the right: G is 1.5 and -2.5, and H is 1.25."""
     pairs = random_features(spark, 10, **dict.fromkeys(FEATURES, "0") | {"wmd": "id DIV 5"}).drop("is_duplicate")
@@ -77,7 +79,9 @@ def test_every_node_takes_the_best_of_all_splits(spark):
             inside = members[node.node_no]
             sums = inside.sum(), gradient[inside].sum(), curvature[inside].sum()
             assert (node.n_pairs, node.gradient, node.curvature) == pytest.approx(sums, abs=1e-7)
-            best = max(gain(inside, pairs[name].to_numpy() < value) for name in FEATURES for value in pairs[name].unique())
+            best = max(
+                gain(inside, pairs[name].to_numpy() < value) for name in FEATURES for value in pairs[name].unique()
+            )
             if node.feature is None:
                 assert node.node_no >= 8 or best < 1e-7
             else:
@@ -132,7 +136,8 @@ def test_the_whole_schedule_is_published_and_scores_the_test_pairs(spark, medium
     accuracy, auc, loss = brute_force.metrics(test.is_duplicate, test.probability)
     assert_same_rows(output.table("tree_metrics").read(), [(split.n_test, accuracy, auc, loss)])
     assert auc > brute_force.metrics(test.is_duplicate, test.cos_similarity)[1] - 0.02
-    assert loss < brute_force.metrics(test.is_duplicate, np.full(len(test), split.train.toPandas().is_duplicate.mean()))[2]
+    constant = np.full(len(test), split.train.toPandas().is_duplicate.mean())
+    assert loss < brute_force.metrics(test.is_duplicate, constant)[2]
 
 
 def test_a_stopped_job_grows_no_stored_tree_again(spark, awkward_data, tmp_path, monkeypatch):

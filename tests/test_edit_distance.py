@@ -23,7 +23,8 @@ def test_bands_of_any_width_give_the_whole_tables_distance(first_bound):
         text = "".join(chance.choices(alphabet, k=chance.choice([1, 5, 40, 200])))
         other = edited(chance, text, chance.choice([0, 1, 4, 30, 200]), alphabet)
         pairs.append((text[chance.choice([0, 0, 9]) :], other[: chance.choice([None, -9])]))
-    (expected,) = duckdb.execute("SELECT list_transform(?, lambda pair: levenshtein(pair[1], pair[2]))", [pairs]).fetchone()
+    by_whole_tables = "SELECT list_transform(?, lambda pair: levenshtein(pair[1], pair[2]))"
+    (expected,) = duckdb.execute(by_whole_tables, [pairs]).fetchone()
     assert [banded_distance(*pair, first_bound) for pair in pairs] == expected
 
 
@@ -40,6 +41,10 @@ def test_the_column_agrees_with_sparks_own_function(spark, small_table):
     chance, alphabet = random.Random(5), "aéé伛🙂 "
     texts = ["".join(chance.choices(alphabet, k=size)) for size in (0, 1, 30, 199, 201, 1500)]
     pairs = [(text, edited(chance, text, edits, alphabet)) for text in texts for edits in (0, 2, 300)]
-    rows = spark.createDataFrame([*pairs, (None, texts[-1]), (texts[-1], None), (texts[2], texts[-1])], "a string, b string")
-    both = rows.selectExpr("*", "levenshtein(a, b) AS expected").withColumn("found", edit_distance("a", "b", small_table))
+    rows = spark.createDataFrame(
+        [*pairs, (None, texts[-1]), (texts[-1], None), (texts[2], texts[-1])], "a string, b string"
+    )
+    both = rows.selectExpr("*", "levenshtein(a, b) AS expected").withColumn(
+        "found", edit_distance("a", "b", small_table)
+    )
     assert all(row.found == row.expected for row in both.collect())

@@ -25,7 +25,9 @@ RESOLVED = [
 def test_endings_come_off_until_a_step_yields_lemmas(spark, tmp_path):
     words = [row[0] for row in RESOLVED] + ["towns"]
     pairs = [(0, 1, 2, " ".join(words), "", 0)]
-    data = Dataset(spark, write_dataset(tmp_path, question_pairs=pairs, synsets=SYNSETS, word_forms=[("Towns", "village")]))
+    data = Dataset(
+        spark, write_dataset(tmp_path, question_pairs=pairs, synsets=SYNSETS, word_forms=[("Towns", "village")])
+    )
     asked = spark.createDataFrame(zip(words), "word string")
     assert_same_rows(resolve_unlisted(asked, data.table("synsets"), data.table("word_forms")), RESOLVED)
     assert_as_specified(unlisted_inflections(spark, data.folder), data.folder, "unlisted_inflections")

@@ -96,7 +96,9 @@ def test_neighbours_of_neighbours_make_good_what_small_cells_miss(spark, one_den
     exact = set(rows_of(specified(one_dense_cluster, "cosine_top_k").select(["qid", "neighbour_qid"])))
     true = {frozenset(row[:2]): row[2] for row in rows_of(specified(one_dense_cluster, "related_questions"))}
     settings({TILE_SETTING: "16"})
-    first, refined = (rows_of(similarity.cosine_top_k_approx(spark, one_dense_cluster, **effort)) for effort in ({"turns": 0}, {}))
+    first, refined = (
+        rows_of(similarity.cosine_top_k_approx(spark, one_dense_cluster, **effort)) for effort in ({"turns": 0}, {})
+    )
     assert len(exact & {row[:2] for row in first}) < 0.5 * len(exact)
     assert len(exact & {row[:2] for row in refined}) >= 0.95 * len(exact)
     assert np.allclose([row[3] for row in refined], [true[frozenset(row[:2])] for row in refined])
