@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from askalike.sources.store import Versions
 
@@ -42,7 +43,7 @@ def read_buckets(spark: SparkSession, path: str) -> DataFrame:
     quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
     with _borrowed_name(spark) as name:
         spark.sql(f"""
-            CREATE TABLE {name} ({spark.read.parquet(folder).schema.toDDL()}) USING parquet
+            CREATE TABLE {name} ({StructType.fromJson(notes["schema"]).toNullable().toDDL()}) USING parquet
             CLUSTERED BY ({notes["key"]}) SORTED BY ({notes["key"]}) INTO {notes["buckets"]} BUCKETS
             LOCATION '{quoted}'""")
         return spark.table(name)
