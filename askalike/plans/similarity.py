@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from askalike.functions.tokens import terms
 from askalike.operators import latent, search
 from askalike.operators.catalogue import FILLER, labelled_links, questions
 from askalike.operators.lookup import Lookup
-from askalike.operators.neighbour_graph import approximate_matches
+from askalike.operators.neighbour_graph import shortcuts
 from askalike.operators.texts import stripped_texts
 from askalike.operators.tfidf import Corpus, keywords, typicality, with_paired_cosine
 from askalike.operators.wmd import WordSpace
@@ -104,20 +103,31 @@ def cosine_top_k(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, thresh
 
 
 def cosine_top_k_approx(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED, **effort: Any
+    spark: SparkSession,
+    data_dir: str,
+    k: int = NEIGHBOURS,
+    threshold: float = RELATED,
+    may_miss: float = 0.1,
+    **effort: Any,
 ) -> DataFrame:
     """Give every question close neighbours at a lower cost, by a thinned search and neighbours of neighbours.
 
-    ``effort`` may set ``filed_length`` and ``turns`` of ``operators.neighbour_graph``; ``neighbour_recall`` shows the
-    effect.
+    If an exact search for a sample shows that more than ``may_miss`` of them are missed, the search is repeated with
+    more terms, and at last exactly. ``effort`` may set ``filed_length`` and ``turns`` of ``operators.neighbour_graph``;
+    ``neighbour_recall`` shows the effect.
     """
     vectors = _corpus(spark, data_dir).shared_vectors()
-    found = search.nearest_within(vectors, k, threshold, partial(approximate_matches, **effort))
+    found = search.nearest_within(vectors, k, threshold, shortcuts(threshold, **effort), may_miss)
     return found.select("qid", "neighbour_qid", "rank", "cosine")
 
 
 def neighbour_recall(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, threshold: float = RELATED, **effort: Any
+    spark: SparkSession,
+    data_dir: str,
+    k: int = NEIGHBOURS,
+    threshold: float = RELATED,
+    may_miss: float = 0.1,
+    **effort: Any,
 ) -> DataFrame:
     """Measure what ``cosine_top_k_approx`` misses, for each tenth of the cosine, by running the exact search beside it.
 
@@ -127,7 +137,7 @@ def neighbour_recall(
     vectors = materialize(_corpus(spark, data_dir).shared_vectors())
     searches = (
         lambda: search.nearest_within(vectors, k, threshold),
-        lambda: search.nearest_within(vectors, k, threshold, partial(approximate_matches, **effort)),
+        lambda: search.nearest_within(vectors, k, threshold, shortcuts(threshold, **effort), may_miss),
     )
     exact, found = (
         rows.groupBy("qid", F.expr(f"{search.ROUNDED_COSINE} AS cosine")).agg(F.count("*").alias(name))

@@ -1,9 +1,10 @@
 import random
+from functools import partial
 
 import numpy as np
 import pytest
 
-from askalike.operators import blocking, search
+from askalike.operators import blocking, recall, search
 from askalike.operators.blocking import TILE_SETTING
 from askalike.plans import similarity
 from tests.support import brute_force
@@ -96,9 +97,8 @@ def test_neighbours_of_neighbours_make_good_what_small_cells_miss(spark, one_den
     exact = set(rows_of(specified(one_dense_cluster, "cosine_top_k").select(["qid", "neighbour_qid"])))
     true = {frozenset(row[:2]): row[2] for row in rows_of(specified(one_dense_cluster, "related_questions"))}
     settings({TILE_SETTING: "16"})
-    first, refined = (
-        rows_of(similarity.cosine_top_k_approx(spark, one_dense_cluster, **effort)) for effort in ({"turns": 0}, {})
-    )
+    unaudited = partial(similarity.cosine_top_k_approx, spark, one_dense_cluster, may_miss=1)
+    first, refined = rows_of(unaudited(turns=0)), rows_of(unaudited())
     assert len(exact & {row[:2] for row in first}) < 0.5 * len(exact)
     assert len(exact & {row[:2] for row in refined}) >= 0.95 * len(exact)
     assert np.allclose([row[3] for row in refined], [true[frozenset(row[:2])] for row in refined])
@@ -106,6 +106,31 @@ def test_neighbours_of_neighbours_make_good_what_small_cells_miss(spark, one_den
     assert_same_rows(similarity.cosine_top_k_approx(spark, one_dense_cluster), refined)
 
 
+def test_what_unrefined_cells_miss_is_noticed_and_searched_exactly(spark, one_dense_cluster, settings):
+    settings({TILE_SETTING: "16"})
+    exact = specified(one_dense_cluster, "cosine_top_k").select(["qid", "neighbour_qid", "rank", "cosine"])
+    assert_same_rows(similarity.cosine_top_k_approx(spark, one_dense_cluster, turns=0), exact)
+
+
+@pytest.mark.parametrize("audited_questions", [300, 5000])
+def test_more_terms_are_filed_where_the_audit_finds_neighbours_missing(spark, tmp_path, monkeypatch, audited_questions):
+    """Each text has three neighbours by its topic, and its rarest words lead to other texts."""
+    texts = [f"a{n // 2} b{(n + 1) // 2} topic{n % 300} subject{n % 300} field{n % 300}" for n in range(1200)]
+    pairs = [(n, 2 * n, 2 * n + 1, texts[2 * n], texts[2 * n + 1], 0) for n in range(600)]
+    data = write_dataset(tmp_path, question_pairs=pairs)
+    exact = set(rows_of(specified(data, "cosine_top_k").select(["qid", "neighbour_qid"])))
+    monkeypatch.setattr(recall, "_MOST_TRIAL_QUESTIONS", audited_questions)
+    monkeypatch.setattr(search, "matches_within", lambda *_, **__: pytest.fail("the second shortcut is enough"))
+    unaudited, audited = (rows_of(similarity.cosine_top_k_approx(spark, data, may_miss=share)) for share in (1, 0.1))
+    assert len(exact & {row[:2] for row in unaudited}) < 0.1 * len(exact)
+    assert {row[:2] for row in audited} == exact
+
+
+def test_an_audit_without_questions_or_neighbours_gives_no_rows(spark, empty_data, tmp_path):
+    unrelated = write_dataset(tmp_path, question_pairs=[(1, 1, 2, "one thing", "quite another", 0)])
+    assert [similarity.cosine_top_k_approx(spark, data).count() for data in (empty_data, unrelated)] == [0, 0]
+
+
 def test_the_recall_report_shows_that_only_distant_neighbours_are_missed(spark, medium_data):
     report = similarity.neighbour_recall(spark, medium_data).toPandas().set_index("cosine_from")
     assert report.n_exact.sum() == len(specified(medium_data, "cosine_top_k"))
