@@ -9,7 +9,7 @@ import numpy as np
 from askalike.llm.kernels.markup import Line, page_lines
 from askalike.llm.kernels.text import runs_of
 
-# How many times heavier a stretch counts if the page marks it as its article, or if it has the title.
+# How many times heavier a stretch counts if the page marks it as its article, and for each sign of its title.
 _ARTICLE_BONUS, _TITLE_BONUS = 8, 4
 
 
@@ -19,12 +19,16 @@ class Stretch(NamedTuple):
     lines: list[Line]
     peak: int
 
-    def merit(self) -> int:
-        bonus = (_ARTICLE_BONUS if self.lines[0].in_article else 1) * (_TITLE_BONUS if self.has_title() else 1)
+    def merit(self, before: Stretch | None) -> int:
+        """Outside a marked article, a lone title speaks for the next stretch, and any other with one sign less."""
+        is_marked = self.lines[0].in_article
+        own = self.title_signs() if is_marked or len(self.lines) > 1 else 0
+        inherited = before.title_signs() - (len(before.lines) > 1) if before and not before.lines[0].in_article else 0
+        bonus = (_ARTICLE_BONUS if is_marked else 1) * _TITLE_BONUS ** max(own, inherited)
         return bonus * sum(line.weight for line in self.lines)
 
-    def has_title(self) -> bool:
-        return any(line.is_title for line in self.lines)
+    def title_signs(self) -> int:
+        return max(line.title_signs for line in self.lines)
 
 
 def stretches(lines: list[Line], window: int) -> list[Stretch]:
@@ -37,15 +41,19 @@ def main_text(html: str, window: int, surge: int) -> str:
     """The blocks from the article's first surge to its last dive, with an empty line between them.
 
     The article is where the best stretch lies. It resumes after a dive, as behind an inset or a list of links,
-    if the distribution surges again in the same box or a twin of it.
+    if the distribution surges again in the same box or a twin of it. What precedes a title with both signs is left out,
+    unless it is the greater part.
     """
     found = stretches(page_lines(html, gap=window), window)
     if not found:
         return ""
-    best = max(found, key=Stretch.merit)
+    best = found[np.argmax(list(map(Stretch.merit, found, [None, *found])))]
     enough = 1 if best.lines[0].in_article else min(surge, best.peak)
     surges = [at for at, part in enumerate(found) if part.peak >= enough and part.lines[0].box == best.lines[0].box]
     kept = [line for part in found[surges[0] : surges[-1] + 1] for line in part.lines]
-    if surges[0] and not any(line.is_title for line in kept) and found[surges[0] - 1].lines[0].is_title:
+    if surges[0] and not any(line.title_signs for line in kept) and found[surges[0] - 1].lines[0].title_signs:
         kept = found[surges[0] - 1].lines + kept
+    start = next((at for at, line in enumerate(kept) if line.title_signs == 2), 0)
+    if sum(line.weight for line in kept[:start]) < sum(line.weight for line in kept[start:]):
+        kept = kept[start:]
     return "\n\n".join(line.text for line in kept)

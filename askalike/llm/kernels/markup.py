@@ -14,10 +14,13 @@ from html import unescape
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
+from askalike.llm.kernels.outline import Heading, Span, comment_sections, headline
+
 # Element names by their role in HTML.
 _BOXES = set("html body main article section div center form td".split())
-_BLOCKS = _BOXES | set(
-    "p h1 h2 h3 h4 h5 h6 hgroup hr pre blockquote address ul ol li dl dt dd table caption thead tbody tfoot tr th "
+_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
+_BLOCKS = {*_BOXES, *_RANKS} | set(
+    "p hgroup hr pre blockquote address ul ol li dl dt dd table caption thead tbody tfoot tr th "
     "figure figcaption details summary fieldset legend nav menu header footer aside dialog".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -25,14 +28,18 @@ _ENDED_BY_THEIR_LIKE = set("li dt dd tr td th".split())
 _NEVER_CONTENT = set("nav menu footer aside dialog template svg canvas object video audio button select label".split())
 
 # Words by which authors name page furniture in ``class``, ``id`` and ``role``, and those for the article itself.
-_FURNITURE_WORDS = set(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search "
-    "header masthead topbar banner byline footer contentinfo copyright "
+_MASTHEAD_WORDS = {"header", "masthead", "topbar", "banner", "navbar"}
+_FURNITURE_WORDS = _MASTHEAD_WORDS | set(
+    "nav navigation menu breadcrumb breadcrumbs pagination pager toolbar search "
+    "byline footer contentinfo copyright "
     "sidebar aside complementary widget related recommended share sharing social tags "
     "notice alert cookie cookies consent gdpr popup modal dialog "
-    "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo "
-    "form newsletter subscribe signup login comment comments reply replies respond discussion disqus".split()
+    "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo werbung publicite publicidad "
+    "form newsletter subscribe signup login "
+    "comment comments reply replies respond discussion disqus kommentare commentaires comentarios".split()
 )
+# Those that still tell when they run into other words, as in ``commentlist``.
+_FURNITURE_STEM = re.compile("sidebar|footer|cookie|advert|breadcrumb|newsletter|comment(?!ar)")
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 _IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -43,6 +50,7 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
+_TITLE = re.compile(r"<title(?:\s[^<>]*+)?>([^<]*+)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -52,13 +60,16 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """``weight`` is the length of the text that is no link. Lines in one box or its twins have the same ``box``."""
+    """``weight`` is the length of the text that is no link. Lines in one box or its twins have the same ``box``.
+
+    There are two ``title_signs``: being a heading of the first rank, and repeating the page's title.
+    """
 
     text: str = ""
     weight: int = 0
     box: tuple = ()
     in_article: bool = False
-    is_title: bool = False
+    title_signs: int = 0
 
 
 @dataclass(slots=True)
@@ -76,8 +87,12 @@ class _Element:
         return name in (self.name, self.attributes.get("role"))
 
     def name_words(self) -> set[str]:
-        names = " ".join(self.attributes.get(key, "") for key in ("class", "id", "role")) if self.attributes else ""
-        return {self.name, *map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", names)))}
+        """The id of a heading only repeats its text, and the classes inside code only colour it."""
+        if not self.attributes or self.block == "pre":
+            return {self.name}
+        keys = ("class", "role") if self.name in _RANKS else ("class", "id", "role")
+        names = _STATE_CLASS.sub("", " ".join(self.attributes.get(key, "") for key in keys))
+        return {self.name, *map(str.lower, _NAME_WORD.findall(names)), *_FURNITURE_STEM.findall(names)}
 
     def is_hidden(self) -> bool:
         said = self.attributes
@@ -93,13 +108,15 @@ class _Element:
 def page_lines(html: str, gap: int) -> list[Line]:
     """The lines of a page without what it marks as furniture, with ``gap`` blank ones at the edges of its boxes."""
     pieces, line_of, elements = _scan(html)
-    count = len(pieces)
-    furniture = _covered(_furniture(pieces, elements), count)
+    count, headings = len(pieces), _headings(pieces, elements)
+    top = headline(headings, " ".join(_decoded(title[1]).split())) if (title := _TITLE.search(html)) else None
+    furniture = _covered([*_furniture(pieces, elements, top), *comment_sections(headings)], count)
     elements = [element for element in elements if not furniture[element.first] or element.name in _BOXES]
     articles = [element for element in elements if element.is_a("article")]
     articles = articles or [element for element in elements if element.is_a("main")]
     in_article = _covered(articles, count)
-    in_title, in_paragraph = (_covered((e for e in elements if e.name == name), count) for name in ("h1", "p"))
+    title_signs = _covered([*(heading for heading in headings if heading.rank == 1), top or Span(0, 0)], count)
+    in_paragraph = _covered((e for e in elements if e.name == "p"), count)
     in_link = _covered((e for e in elements if e.name == "a" and "href" in e.attributes), count)
 
     # An article is one box, however it is divided inside.
@@ -110,14 +127,14 @@ def page_lines(html: str, gap: int) -> list[Line]:
         places = list(group)
         first, text = places[0], " ".join("".join(pieces[at] for at in places).split())
         linked = sum(len(pieces[at].strip()) for at in places if in_link[at])
-        if in_article[first] and (in_title[first] or in_paragraph[first]):
+        if in_article[first] and (title_signs[first] or in_paragraph[first]):
             linked = 0
         is_menu = linked and not any(letter.isalnum() for at in places if not in_link[at] for letter in pieces[at])
         if text:
             box = box_of[first]
             lines += [Line()] * (gap if box is not last_box else 0)
             weight, last_box = 0 if is_menu else max(1, len(text) - linked), box
-            lines.append(Line(text, weight, box.kind() if box else (), in_article[first] > 0, in_title[first] > 0))
+            lines.append(Line(text, weight, box.kind() if box else (), in_article[first] > 0, title_signs[first]))
     return lines
 
 
@@ -128,7 +145,7 @@ def _scan(html: str) -> tuple[list[str], list[int], list[_Element]]:
 
     def add(text: str) -> None:
         if text.strip() or (text and line_of[-1:] == [line]):
-            pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            pieces.append(_decoded(text))
             line_of.append(line)
 
     def close(depth: int) -> None:
@@ -159,8 +176,28 @@ def _scan(html: str) -> tuple[list[str], list[int], list[_Element]]:
     return pieces, line_of, [element for element in elements if element.stop > element.first]
 
 
-def _furniture(pieces: list[str], elements: list[_Element]) -> Iterable[_Element]:
-    """The elements whose tag or name says that they are not the article. Wrappers of the whole page are spared."""
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _headings(pieces: list[str], elements: list[_Element]) -> list[Heading]:
+    """Those that lie in no other. Each is limited by the nearest element around it that goes on after it."""
+    by_id, found = {id(element): element for element in elements}, []
+    for element in elements:
+        if element.name in _RANKS and not (found and element.first < found[-1].stop):
+            around, text = element, " ".join("".join(pieces[element.first : element.stop]).split())
+            while around and around.stop == element.stop:
+                around = by_id.get(around.parent)
+            limit = around.stop if around else len(pieces)
+            found.append(Heading(element.first, element.stop, text, _RANKS[element.name], limit))
+    return found
+
+
+def _furniture(pieces: list[str], elements: list[_Element], top: Heading | None) -> Iterable[_Element]:
+    """The elements whose tag or name says that they are not the article.
+
+    Wrappers of the whole page are spared, and so are those of the ``top`` headline, unless they are mastheads.
+    """
     size_before = [0, *accumulate(map(len, pieces))]
     mains = [element for element in elements if element.is_a("main")]
     in_content = _covered([*mains, *(element for element in elements if element.is_a("article"))], len(pieces))
@@ -174,13 +211,13 @@ def _furniture(pieces: list[str], elements: list[_Element]) -> Iterable[_Element
                 words.discard("header")
             holds_most = 2 * (size_before[stop] - size_before[first]) > size_before[-1]
             holds_main = bool(mains) and first <= mains[0].first and mains[0].stop <= stop
-            if words & _FURNITURE_WORDS and not (
-                holds_main or (holds_most and titles_before[stop] > titles_before[first])
-            ):
+            holds_top = top is not None and first <= top.first and top.stop < stop and not words & _MASTHEAD_WORDS
+            holds_title = titles_before[stop] > titles_before[first]
+            if words & _FURNITURE_WORDS and not (holds_main or (holds_title and (holds_most or holds_top))):
                 yield element
 
 
-def _covered(elements: Iterable[_Element], count: int) -> list[int]:
+def _covered(elements: Iterable[_Element | Heading | Span], count: int) -> list[int]:
     """How many of the elements hold each piece."""
     steps = [0] * (count + 1)
     for element in elements:
