@@ -19,6 +19,8 @@ import pyarrow as pa
 from askalike.kernels.arrays import chunked
 
 STEP_BYTES = 16
+# ``below`` is null, or the children, leaves and saved tokens that a path's last node gains from beyond these paths.
+PATH_COLUMNS = ("path", "conv_id", "sizes", "first_depth", "below")
 SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 NUMBERS = ("joint", "parent_joint", "conv_id", "depth", "parent_conv_id", "n_chars", *SUMS)
 
@@ -66,7 +68,7 @@ class _Node:
 
 
 def shard_nodes(batches: Iterable[pa.RecordBatch], skeleton: Skeleton) -> Iterator[pa.RecordBatch]:
-    """``shard, path, conv_id, sizes``, sorted in that order, to ``NUMBERS`` and ``ends`` for each node."""
+    """``shard`` and the ``PATH_COLUMNS``, sorted in that order, to ``NUMBERS`` and ``ends`` for each node."""
     shards = groupby(_rows(batches), itemgetter(0))
     nodes = (node for shard, rows in shards for node in _walk(rows, shard, skeleton))
     for some in chunked(nodes, lambda node: 1 + len(node.ends), _VALUES_PER_BATCH):
@@ -112,7 +114,7 @@ def _walk(rows: Iterable[tuple], shard: int, skeleton: Skeleton) -> Iterator[_No
         else:
             yield node
 
-    for _, path, conv_id, sizes in rows:
+    for _, path, conv_id, sizes, first_depth, below in rows:
         steps, shared = _steps(path), 0
         while shared < min(len(steps), len(branch) - 1) and branch[shared + 1].step == steps[shared]:
             shared += 1
@@ -120,10 +122,14 @@ def _walk(rows: Iterable[tuple], shard: int, skeleton: Skeleton) -> Iterator[_No
             yield from close()
         for step, size in zip(steps[shared:], sizes[shared:]):
             above = branch[-1].joint
-            branch.append(_Node(step, skeleton.children.get((above, step)), above, len(branch), size))
+            branch.append(_Node(step, skeleton.children.get((above, step)), above, first_depth + len(branch) - 1, size))
         last = branch[-1]
         last.ends.append(conv_id)
         last.conv_id, last.n_convs = last.ends[0], last.n_convs + 1
+        if below:
+            last.n_children += below[0]
+            last.n_leaves += below[1]
+            last.saved_tokens += below[2]
     while branch:
         yield from close()
 

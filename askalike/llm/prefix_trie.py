@@ -4,7 +4,7 @@ Each conversation becomes a path of 128-bit digests, so no text is shuffled. Spl
 of about equal size, and the trie of the splitters' own paths is broadcast. A shard finishes every other node by itself;
 for the skeleton's nodes it gives partial sums, which one small aggregation adds up. A splitter includes the
 conversation's id, so a common opening, or a conversation with countless copies, spreads over as many shards as it
-needs.
+needs. So does a conversation with countless turns, which travels in legs of bounded length (``llm.legs``).
 """
 
 from __future__ import annotations
@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askalike.llm.documents import shares
-from askalike.llm.kernels.trie import NUMBERS, STEP_BYTES, SUMS, Skeleton, digest_runs, shard_nodes
+from askalike.llm.kernels.trie import NUMBERS, PATH_COLUMNS, STEP_BYTES, SUMS, Skeleton, digest_runs, shard_nodes
+from askalike.llm.legs import cut_into_legs
 from askalike.operators.lookup import broadcast_limit
-from askalike.runtime.scratch import materialize, measure, release
+from askalike.runtime.scratch import distil, materialize, release
 
 SHARD_TURNS = 200_000
+LEG_TURNS = 512
 
 _SAMPLES_PER_SHARD = 16
 # What one step of a splitter takes in the broadcast, in its path and as a joint.
 _BROADCAST_BYTES_PER_STEP = 3 * STEP_BYTES
+_NOTHING_BELOW = "cast(NULL AS array<bigint>) AS below"
 
 
 class PrefixTrie(NamedTuple):
@@ -52,19 +55,62 @@ class PrefixTrie(NamedTuple):
         return both.withColumn("ends_sha256", F.expr("coalesce(ends_sha256, sha2('', 256))"))
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = SHARD_TURNS) -> PrefixTrie:
+def prefix_trie(
+    turns: DataFrame, conversations: DataFrame | None = None, shard_turns: int = SHARD_TURNS, leg_turns: int = LEG_TURNS
+) -> PrefixTrie:
     """The trie of rows ``conv_id, turn, role, text``, in which each distinct sequence of first turns is a node.
 
     ``conversations`` may list each ``conv_id``; those without turns then end at the root. ``shard_turns`` bounds the
-    work of a task and does not change the result.
+    work of a task and ``leg_turns`` the size of a row; neither changes the result.
 
     Turns are ordered by ``turn``, null first, and ties by their digest; a repeated row is a further turn. A null role
     or text is empty, texts of any length are compared whole, and rows without a ``conv_id`` are left out. Other columns
     are ignored. Without conversations there is no node, not even the root.
     """
-    spark = turns.sparkSession
-    paths, stats = measure(_paths(turns, conversations), steps="sum(size(sizes) + 1)")
-    splitters = _splitters(paths, stats["steps"] or 1, shard_turns)
+    legs = distil(lambda: cut_into_legs(turns, conversations, leg_turns))
+    if legs.where("leg > 0").isEmpty():
+        trie = _sharded_trie(legs.selectExpr("*", "1L AS first_depth", _NOTHING_BELOW), shard_turns)
+    else:
+        trie = _trie_of_legs(legs, shard_turns, leg_turns)
+    release(legs)
+    return trie
+
+
+def _trie_of_legs(legs: DataFrame, shard_turns: int, leg_turns: int) -> PrefixTrie:
+    """The later legs form a trie of their own, in which each anchor doubles for the last node of a full leg.
+
+    That trie is built twice: to learn the sums under each anchor, and with those sums added to the legs above. Until
+    the end, depths count the anchors too.
+    """
+    stride = leg_turns + 1
+    legs = legs.withColumn("first_depth", F.expr(f"greatest(1, leg * {stride})"))
+    sums = _sums_below(legs.where("leg > 0"), shard_turns, stride)
+    informed = materialize(legs.join(sums.hint("merge"), ["conv_id", "leg"], "left"))
+    first, later = (_sharded_trie(informed.where(part), shard_turns) for part in ("leg = 0", "leg > 0"))
+    release(informed)
+
+    nodes = first.nodes.union(later.nodes.where(f"depth % {stride} > 0"))
+    endings = first.endings.union(later.endings).where(f"depth % {stride} < {leg_turns}")
+    return PrefixTrie(*(rows.withColumn("depth", F.expr(f"depth - depth DIV {stride}")) for rows in (nodes, endings)))
+
+
+def _sums_below(later: DataFrame, shard_turns: int, stride: int) -> DataFrame:
+    """``conv_id, leg, below`` for the full legs. An anchor counts once, in every earlier leg of its smallest member."""
+    nodes = _sharded_trie(later.selectExpr("*", _NOTHING_BELOW), shard_turns).nodes
+    # The node that an anchor doubles for already counts as one leaf.
+    anchors = nodes.where(f"depth % {stride} = 0").selectExpr(
+        "conv_id", f"depth DIV {stride} AS leg", "n_children", "n_leaves - 1 AS n_leaves", "saved_tokens"
+    )
+    own = later.select("conv_id", "leg").join(anchors.hint("merge"), ["conv_id", "leg"], "left").fillna(0)
+    onwards = "OVER (PARTITION BY conv_id ORDER BY leg DESC)"
+    below = f"array(n_children, sum(n_leaves) {onwards}, sum(saved_tokens) {onwards}) AS below"
+    return own.selectExpr("conv_id", "leg", below).withColumn("leg", F.expr("leg - 1"))
+
+
+def _sharded_trie(paths: DataFrame, shard_turns: int) -> PrefixTrie:
+    """The trie of stored rows with the ``PATH_COLUMNS``."""
+    spark = paths.sparkSession
+    splitters = _splitters(paths, paths.selectExpr("sum(size(sizes) + 1)").first()[0] or 1, shard_turns)
     shared = spark.sparkContext.broadcast((splitters, tuple(Skeleton.of([path for path, _ in splitters]))))
 
     @F.arrow_udf("int")
@@ -72,27 +118,13 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_
         keys = zip(path.to_pylist(), conv_id.to_pylist())
         return pa.array([bisect_right(shared.value[0], key) for key in keys], pa.int32())
 
-    sharded = paths.select(shard("path", "conv_id").alias("shard"), "path", "conv_id", "sizes")
+    sharded = paths.select(shard("path", "conv_id").alias("shard"), *PATH_COLUMNS)
     ordered = sharded.repartitionById(len(splitters) + 1, "shard").sortWithinPartitions("shard", "path", "conv_id")
     schema = ", ".join([*(f"{name} bigint" for name in NUMBERS), "ends array<bigint>"])
     parts = materialize(ordered.mapInArrow(lambda batches: shard_nodes(batches, Skeleton(*shared.value[1])), schema))
-    release(paths)
     return _assemble(parts)
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """``conv_id, path, sizes``: the digests and the code points of each conversation's turns."""
-    filled = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-    digest = f"left(sha2(concat(length(role), ':', role, text), 256), {2 * STEP_BYTES})"
-    steps = filled.selectExpr("conv_id", f"struct(turn, {digest} AS digest, length(text) AS size) AS step")
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
-    grouped = steps.dropna(subset="conv_id").groupBy("conv_id").agg(F.expr("sort_array(collect_list(step)) AS steps"))
-    return grouped.selectExpr(
-        "bigint(conv_id) AS conv_id", "unhex(concat_ws('', steps.digest)) AS path", "steps.size AS sizes"
-    )
-
-
 def _splitters(paths: DataFrame, steps: int, shard_turns: int) -> list[tuple[bytes, int]]:
     """The first ``path, conv_id`` of every shard but one, in order, from a sample that favours long paths.
 

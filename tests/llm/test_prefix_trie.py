@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from askalike.llm.legs import cut_into_legs
 from askalike.llm.prefix_trie import prefix_trie
 from tests.llm.support import frame, ordered, trie_nodes
 
@@ -41,6 +42,22 @@ def test_splitters_beyond_the_broadcast_limit_are_not_needed(spark, as_if_large)
     assert nodes_of(build(spark, chats(400), shard_turns=50)) == ordered(trie_nodes(chats(400)))
 
 
+@pytest.mark.parametrize("leg_turns", [1, 3])
+def test_cutting_conversations_into_legs_changes_nothing(spark, leg_turns):
+    assert nodes_of(build(spark, chats(400), shard_turns=150, leg_turns=leg_turns)) == ordered(trie_nodes(chats(400)))
+
+
+def test_legs_need_no_broadcast(spark, as_if_large):
+    assert nodes_of(build(spark, chats(400), leg_turns=2)) == ordered(trie_nodes(chats(400)))
+
+
+def test_no_row_holds_more_than_a_leg_of_a_huge_conversation(spark):
+    turns = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id DIV 6) AS conv_id", "0 AS turn", "'' role", "'' text")
+    legs = cut_into_legs(turns, None, 100).where("conv_id = -1").collect()
+    assert sorted(len(leg.sizes) for leg in legs) == [1, 100, *[101] * 99]
+    assert len({leg.path for leg in legs}) == len(legs)
+
+
 def test_copies_of_one_conversation_spread_over_many_shards(spark):
     conversations = chats(900)
     runs = [row.ids for row in build(spark, conversations, shard_turns=150).endings.collect()]
