@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from askalike.kernels.tiles import SLACK, score_tiles
+from askalike.kernels.tiles import SLACK, score_sample, score_tiles
 from askalike.operators.lookup import Lookup
 from askalike.runtime.scratch import materialize
 
@@ -87,6 +87,26 @@ def matches_against(few: DataFrame, postings: DataFrame, threshold: float, top:
     return _matches(asking.union(materialize(terms.join(postings).select(*asking.columns))), threshold, top, False)
 
 
+def matches_of_sample(sample: DataFrame, vectors: DataFrame, threshold: float, top: int) -> DataFrame:
+    """:func:`matches_between` for a few thousand left rows, whose terms would reach nearly every large block.
+
+    If they fit a broadcast, they meet the stored ``vectors`` where those lie, and nothing is filed or shuffled.
+    """
+    asking = Lookup(sample, "id")
+    if not asking.fits:
+        return matches_between(asking.table, vectors, threshold, top)
+
+    def postings(rows: DataFrame, is_left: bool) -> DataFrame:
+        place = "0L AS block", "0L AS tile", "1D AS reach", "array(0) AS path"
+        sides = f"{is_left} AS is_left", f"NOT {is_left} AS is_right"
+        return rows.where("size(weights) > 0").selectExpr(*place, *_VECTOR, *sides)
+
+    shared = vectors.sparkSession.sparkContext.broadcast(postings(asking.table, True).toArrow())
+    return postings(vectors, False).mapInArrow(
+        lambda batches: score_sample(batches, shared.value, threshold, top), _match_schema(vectors)
+    )
+
+
 def thinned_matches(
     vectors: DataFrame, threshold: float, top: int, filed_length: float
 ) -> tuple[DataFrame, Lookup | None]:
@@ -130,16 +150,19 @@ def _blocked(postings: DataFrame, threshold: float, one_way: bool) -> tuple[Data
 
 
 def _scored(blocked: DataFrame, threshold: float, top: int | None, one_way: bool) -> DataFrame:
-    members = blocked.schema["members"].dataType
-    schema = T.StructType().add("left", members).add("right", members).add("cosine", "double")
     return (
         _tiled(blocked, _tile_rows(blocked))
         .repartition("block", "tile")
         .sortWithinPartitions("block", "tile", F.desc("reach"), "id")
-        .mapInArrow(partial(score_tiles, threshold=threshold, top=top, one_way=one_way), schema)
+        .mapInArrow(partial(score_tiles, threshold=threshold, top=top, one_way=one_way), _match_schema(blocked))
     )
 
 
+def _match_schema(vectors: DataFrame) -> T.StructType:
+    members = vectors.schema["members"].dataType
+    return T.StructType().add("left", members).add("right", members).add("cosine", "double")
+
+
 def _tile_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
 

@@ -1,3 +1,4 @@
+import math
 import random
 from functools import partial
 
@@ -126,6 +127,15 @@ def test_more_terms_are_filed_where_the_audit_finds_neighbours_missing(spark, tm
     assert {row[:2] for row in audited} == exact
 
 
+def test_an_audited_sample_gets_its_true_matches_with_or_without_a_broadcast(spark, either_size):
+    angles = [number / 20 for number in range(30)]
+    rows = [(n, n, [1, 2], [math.cos(angle), math.sin(angle)]) for n, angle in enumerate(angles)] + [(30, 30, [], [])]
+    vectors = spark.createDataFrame(rows, "id bigint, members bigint, term_ids array<bigint>, weights array<double>")
+    cosines = [(a, b, math.cos(angles[a] - angles[b])) for a in range(0, 30, 10) for b in range(30)]
+    found = blocking.matches_of_sample(vectors.where("id % 10 = 0"), vectors, 0.9, top=30)
+    assert_same_rows(found, [match for match in cosines if match[2] >= 0.9])
+
+
 def test_an_audit_without_questions_or_neighbours_gives_no_rows(spark, empty_data, tmp_path):
     unrelated = write_dataset(tmp_path, question_pairs=[(1, 1, 2, "one thing", "quite another", 0)])
     assert [similarity.cosine_top_k_approx(spark, data).count() for data in (empty_data, unrelated)] == [0, 0]
