@@ -7,6 +7,7 @@ are often minified, so their own line breaks say nothing. Broken markup is read
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -25,7 +26,12 @@ _BLOCKS = {*_BOXES, *_RANKS} | set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_THEIR_LIKE = set("li dt dd tr td th".split())
-_NEVER_CONTENT = set("nav menu footer aside dialog template svg canvas object video audio button select label".split())
+_NEVER_NESTED = {"a", "button", *_RANKS}
+_NEVER_CONTENT = set(
+    "nav menu footer aside dialog template svg canvas object video audio button select datalist label".split()
+)
+# The end tag of any heading ends the open one, whatever its rank.
+_FAMILY = dict.fromkeys(_RANKS, "h1")
 
 # Words by which authors name page furniture in ``class``, ``id`` and ``role``, and those for the article itself.
 _MASTHEAD_WORDS = {"header", "masthead", "topbar", "banner", "navbar"}
@@ -40,19 +46,25 @@ _FURNITURE_WORDS = _MASTHEAD_WORDS | set(
 )
 # Those that still tell when they run into other words, as in ``commentlist``.
 _FURNITURE_STEM = re.compile("sidebar|footer|cookie|advert|breadcrumb|newsletter|comment(?!ar)")
+# Those that may also name the frame of a whole page, as a form around it or a class like ``sidebar-right`` does.
+_FRAME_WORDS = {"form", "sidebar"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 _IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+# Any other slash before the end of a tag belongs to a value without quotes.
+_CLOSING_SLASH = r"""[\s"']/"""
 _MARKUP = re.compile(
-    r"<!--(?:-?>|.*?(?:-->|\Z))"
-    rf"|<(script|style|title|textarea|noscript|iframe)(?=[\s>]){_IN_TAG}(?<!/)>.*?(?:</\1\s*+>|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(script|style|title|textarea|noscript|noframes|noembed|iframe)(?=[\s>]){_IN_TAG}(?<!{_CLOSING_SLASH})>"
+    r".*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
     rf"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_IN_TAG})(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
+_SELF_CLOSING = re.compile(f"/|{_CLOSING_SLASH}")
 _TITLE = re.compile(r"<title(?:\s[^<>]*+)?>([^<]*+)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+_STATE_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|is|tag|category)[-_]\S*|comments[-_](?:open|closed)(?!\S))")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read very long numbers. Eight digits are already beyond Unicode.
@@ -110,7 +122,8 @@ def page_lines(html: str, gap: int) -> list[Line]:
     pieces, line_of, elements = _scan(html)
     count, headings = len(pieces), _headings(pieces, elements)
     top = headline(headings, " ".join(_decoded(title[1]).split())) if (title := _TITLE.search(html)) else None
-    furniture = _covered([*_furniture(pieces, elements, top), *comment_sections(headings)], count)
+    marked = _without_frames(list(_furniture(pieces, elements, top)), pieces, elements)
+    furniture = _covered([*marked, *comment_sections(headings)], count)
     elements = [element for element in elements if not furniture[element.first] or element.name in _BOXES]
     articles = [element for element in elements if element.is_a("article")]
     articles = articles or [element for element in elements if element.is_a("main")]
@@ -150,8 +163,9 @@ def _scan(html: str) -> tuple[list[str], list[int], list[_Element]]:
 
     def close(depth: int) -> None:
         while len(stack) > depth:
-            stack[-1].stop = len(pieces)
-            depths[stack.pop().name].pop()
+            ended = stack.pop()
+            ended.stop = len(pieces)
+            depths[_FAMILY.get(ended.name, ended.name)].pop()
 
     for tag in _MARKUP.finditer(html):
         text, read = html[read : tag.start()], tag.end()
@@ -163,12 +177,15 @@ def _scan(html: str) -> tuple[list[str], list[int], list[_Element]]:
             after_break = True
         if name in _BLOCKS and depths["p"]:
             close(depths["p"][-1])
-        if depths[name] and (tag["end"] or name == "a" or (name in _ENDED_BY_THEIR_LIKE and stack[-1].block == name)):
-            close(depths[name][-1])
-        if name and not tag["end"] and name not in _VOID and (name == "a" or not tag["attributes"].endswith("/")):
+        alike = depths[_FAMILY.get(name, name)]
+        follows_its_like = alike and name in _ENDED_BY_THEIR_LIKE and stack[-1].block == name
+        if alike and (tag["end"] or name in _NEVER_NESTED or follows_its_like):
+            close(alike[-1])
+        opens = name and not tag["end"] and name not in _VOID
+        if opens and (name == "a" or not _SELF_CLOSING.fullmatch(tag["attributes"][-2:])):
             attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(tag["attributes"])}
             block, parent = (stack[-1].block, id(stack[-1])) if stack else ("", 0)
-            depths[name].append(len(stack))
+            alike.append(len(stack))
             stack.append(_Element(name, attributes, name if name in _BLOCKS else block, parent, len(pieces)))
             elements.append(stack[-1])
     add(html[read:])
@@ -217,6 +234,28 @@ def _furniture(pieces: list[str], elements: list[_Element], top: Heading | None)
                 yield element
 
 
+def _without_frames(marked: list[_Element], pieces: list[str], elements: list[_Element]) -> list[_Element]:
+    """If the ``marked`` elements would leave no paragraph, spare those that only frame the page.
+
+    A frame holds most of the text, and among it an article or a further block of furniture.
+    """
+    taken = _covered(marked, len(pieces))
+    if any(element.name == "p" and not taken[element.first] for element in elements):
+        return marked
+    size_before = [0, *accumulate(map(len, pieces))]
+    parts = [*(e for e in marked if e.name in _BLOCKS), *(e for e in elements if e.is_a("article"))]
+    firsts = sorted(part.first for part in parts)
+
+    def is_frame(element: _Element) -> bool:
+        words, first, stop = element.name_words() & _FURNITURE_WORDS, element.first, element.stop
+        if not words or words - _FRAME_WORDS or element.name in _NEVER_CONTENT or element.is_hidden():
+            return False
+        holds_most = 2 * (size_before[stop] - size_before[first]) > size_before[-1]
+        return holds_most and bisect_left(firsts, stop) - bisect_left(firsts, first) > 1
+
+    return [element for element in marked if not is_frame(element)]
+
+
 def _covered(elements: Iterable[_Element | Heading | Span], count: int) -> list[int]:
     """How many of the elements hold each piece."""
     steps = [0] * (count + 1)
