@@ -126,13 +126,18 @@ class Booster:
     def is_finished(self) -> bool:
         return self.classifier.n_trees >= self._last_round
 
+    @property
+    def takes_passes(self) -> bool:
+        """Whether the pairs are too many for one task, so that every level of a tree costs a pass over them."""
+        limit = self._blocks.sparkSession.conf.get(TASK_PAIRS_SETTING, str(DEFAULT_TASK_PAIRS))
+        return self._training.size > int(limit)
+
     def grow(self, count: int) -> Classifier:
         """Add ``count`` trees to ``classifier``, or as many as the schedule has left, and return the new ones."""
         rounds = range(self.classifier.n_trees + 1, min(self.classifier.n_trees + count, self._last_round) + 1)
         if not rounds:
             return Classifier(empty_trees())
-        task_pairs = int(self._blocks.sparkSession.conf.get(TASK_PAIRS_SETTING, str(DEFAULT_TASK_PAIRS)))
-        binned = self._in_one_task(rounds) if self._training.size <= task_pairs else list(map(self._in_passes, rounds))
+        binned = list(map(self._in_passes, rounds)) if self.takes_passes else self._in_one_task(rounds)
         added = Classifier(_in_values(np.array(binned), self._training.edges))
         self.classifier = self.classifier.followed_by(added)
         return added

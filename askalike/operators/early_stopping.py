@@ -54,12 +54,14 @@ def fit_until_stopped(
 ) -> StoppedFit:
     """Grow trees until ``rule`` stops, or up to ``boosting.rounds``. Without training rows there is no round.
 
-    Trees are added some at a time. The validation rows keep their margins, so each tree is applied to them once.
+    Trees are added some at a time. Where each costs passes over the pairs, only those are grown that the rule is sure
+    to ask for. The validation rows keep their margins, so each tree is applied to them once.
     """
     watched, losses, best = materialize(validation.selectExpr("is_duplicate", *FEATURES, "0D AS margin")), [], 0
     with Booster(training, boosting) as booster:
         while not booster.is_finished:
-            added = booster.grow(max(_ROUNDS_PER_CHECK, rule.patience))
+            certain = max(best, 1) + rule.patience - len(losses)
+            added = booster.grow(certain if booster.takes_passes else max(certain, _ROUNDS_PER_CHECK))
             losses += added.losses_by_round(watched, "margin")
             best = rule.best_round(losses)
             if best + rule.patience <= len(losses):

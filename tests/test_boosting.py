@@ -9,6 +9,7 @@ import pytest
 from askalike.operators import array_sums, boosting
 from askalike.operators.boosting import TASK_PAIRS_SETTING, Booster, Boosting, TrainingSet
 from askalike.operators.classifier import Classifier
+from askalike.operators.early_stopping import StoppingRule, fit_until_stopped
 from askalike.operators.features import FEATURES
 from askalike.plans.classifier import boosted_tree_model, scaled_split
 from askalike.sources.store import Output, Table
@@ -112,6 +113,16 @@ def test_a_fit_continues_from_its_table_to_the_model_of_an_unbroken_one(spark, t
         Booster(TrainingSet(random_features(spark, 20)), schedule, stored)
 
 
+def test_early_stopping_in_passes_grows_no_tree_beyond_the_stop(rows, training, settings):
+    schedule, rule = Boosting(60, 0.8, max_depth=1), StoppingRule(patience=2, min_improvement=0.05)
+    ahead = fit_until_stopped(training, rows, schedule, rule)
+    settings({TASK_PAIRS_SETTING: "0"})
+    sparing = fit_until_stopped(training, rows, schedule, rule)
+    assert 1 + rule.patience < sparing.grown.n_trees == sparing.best_round + rule.patience < ahead.grown.n_trees
+    assert sparing.best.trees.tobytes() == ahead.best.trees.tobytes()
+    assert np.allclose(sparing.validation_losses, ahead.validation_losses)
+
+
 @pytest.mark.parametrize("setting", [{"max_depth": 0}, {"l2_penalty": 0}, {"l1_penalty": -1}, {"row_sample": 0}])
 def test_senseless_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
