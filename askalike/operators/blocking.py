@@ -97,9 +97,9 @@ def matches_of_sample(sample: DataFrame, vectors: DataFrame, threshold: float, t
         return matches_between(asking.table, vectors, threshold, top)
 
     def postings(rows: DataFrame, is_left: bool) -> DataFrame:
-        place = "0L AS block", "0L AS tile", "1D AS reach", "array(0) AS path"
+        place = "0L AS block", "0L AS tile", f"sqrt({SQUARED_LENGTH}) AS reach", "array(0) AS path"
         sides = f"{is_left} AS is_left", f"NOT {is_left} AS is_right"
-        return rows.where("size(weights) > 0").selectExpr(*place, *_VECTOR, *sides)
+        return rows.selectExpr(*place, *_VECTOR, *sides).where(f"reach > {max(0, threshold - SLACK)}D")
 
     shared = vectors.sparkSession.sparkContext.broadcast(postings(asking.table, True).toArrow())
     return postings(vectors, False).mapInArrow(

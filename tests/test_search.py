@@ -136,6 +136,14 @@ def test_an_audited_sample_gets_its_true_matches_with_or_without_a_broadcast(spa
     assert_same_rows(found, [match for match in cosines if match[2] >= 0.9])
 
 
+def test_an_audit_skips_only_vectors_too_short_to_match(spark):
+    rows = [(n, n, [1], [(7 * n % 40 + 1) / 40]) for n in range(40)]
+    vectors = spark.createDataFrame(rows, "id bigint, members bigint, term_ids array<bigint>, weights array<double>")
+    cosines = [(a[0], b[0], a[3][0] * b[3][0]) for a in rows for b in rows]
+    found = blocking.matches_of_sample(vectors, vectors, 0.5, top=40)
+    assert_same_rows(found, [match for match in cosines if round(match[2], 9) >= 0.5])
+
+
 def test_an_audit_without_questions_or_neighbours_gives_no_rows(spark, empty_data, tmp_path):
     unrelated = write_dataset(tmp_path, question_pairs=[(1, 1, 2, "one thing", "quite another", 0)])
     assert [similarity.cosine_top_k_approx(spark, data).count() for data in (empty_data, unrelated)] == [0, 0]
