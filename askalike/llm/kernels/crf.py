@@ -107,12 +107,16 @@ class Tokens:
 
 
 def scan_batches(
-    batches: Iterable[pa.RecordBatch], rules: Mapping[str, tuple[str, int]], tagger: Tagger, tagged_kind: str
+    batches: Iterable[pa.RecordBatch],
+    rules: Mapping[str, tuple[str, int]],
+    tagger: Tagger,
+    tagged_kind: str,
+    whole_matches: bool,
 ) -> Iterator[pa.RecordBatch]:
     """``doc_id, text`` to ``doc_id, spans``: those of the rules, and the tagged ones that lie in none of them."""
     span_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
     for batch in text_chunks(batches, _CHUNK_BYTES):
-        found = [rule_spans(text, rules) for text in batch["text"].to_pylist()]
+        found = [rule_spans(text, rules, whole_matches) for text in batch["text"].to_pylist()]
         known = [(row << 32 | start, row << 32 | end) for row, spans in enumerate(found) for _, start, end in spans]
         known_start, known_end = np.array([(-1, -1), *sorted(known)]).T
         owner, start, end = tag(batch["text"], tagger)
@@ -123,11 +127,16 @@ def scan_batches(
         yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, span_type)})
 
 
-def rule_spans(text: str, rules: Mapping[str, tuple[str, int]]) -> list[tuple[str, int, int]]:
-    """For each kind, the last group of every match of its pattern that has at least its number of characters."""
-    matches = ((kind, match) for kind, (pattern, _) in rules.items() for match in re.finditer(pattern, text))
-    spans = ((kind, *match.span(match.lastindex or 0)) for kind, match in matches)
-    return [(kind, start, end) for kind, start, end in spans if end - start >= rules[kind][1]]
+def rule_spans(
+    text: str, rules: Mapping[str, tuple[str, int]], whole_matches: bool = False
+) -> list[tuple[str, int, int]]:
+    """For each kind, the matches whose last group has at least its number of characters: that group, or all of them."""
+    return [
+        (kind, *match.span(0 if whole_matches else match.lastindex or 0))
+        for kind, (pattern, shortest) in rules.items()
+        for match in re.finditer(pattern, text)
+        if len(match[match.lastindex or 0]) >= shortest
+    ]
 
 
 def tag(texts: pa.Array, tagger: Tagger) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

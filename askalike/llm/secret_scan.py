@@ -31,16 +31,18 @@ def train_tagger(examples: Sequence[Example], epochs: int = 4) -> Tagger:
     return fit(examples, epochs)
 
 
-def find_secrets(documents: DataFrame, tagger: Tagger) -> DataFrame:
+def find_secrets(documents: DataFrame, tagger: Tagger, whole_matches: bool = False) -> DataFrame:
     """``doc_id, spans`` for every row, repeated rows and null ids included.
 
     A span is ``kind, start, end`` in code points, with the end excluded. Each rule gives its leftmost matches that do
     not overlap. The tagger adds spans of the kind ``tagged``, unless they lie within a rule's. Spans are ordered by
     start, then by kind in the order of ``RULES``. Texts of any length are scanned whole; a null or empty one has no
     spans. Other columns are ignored, and an empty table gives no rows.
+
+    An ``assign`` span is the assigned value. With ``whole_matches`` it starts at the name, as in ``token = "value``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(tagger))
     return texts(documents).mapInArrow(
-        lambda batches: scan_batches(batches, RULES, Tagger(*shared.value), TAGGED),
+        lambda batches: scan_batches(batches, RULES, Tagger(*shared.value), TAGGED, whole_matches),
         "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>",
     )

@@ -47,6 +47,11 @@ def test_the_rules_take_leftmost_matches_and_drop_short_ones(spark, tagger):
     assert [[span for span in spans if span[0] != "tagged"] for spans in found] == list(cases.values())
 
 
+def test_a_whole_match_starts_at_the_name_but_is_judged_by_its_value(spark, tagger):
+    (row,) = find_secrets(frame(spark, [(1, "é🙂 Token = '12345678' password=1234567")]), tagger, True).collect()
+    assert [tuple(span) for span in row.spans if span.kind != "tagged"] == [("assign", 3, 20)]
+
+
 def test_the_tagger_adds_what_no_rule_knows(spark, tagger):
     found = secrets_in(
         spark,
@@ -92,7 +97,7 @@ def test_an_empty_table_gives_no_rows(nothing):
 def test_the_report_lists_all_spans_and_digests_those_of_the_rules(spark, corpus, tmp_path):
     leaky = frame(spark, [(-1, f"token={HEX} ta {VENDOR_TOKEN} ne")])
     corpus.union(leaky).write.parquet(f"{tmp_path}/documents.parquet")
-    by_rule = "assign:6:38,hex:6:38"
+    by_rule = "assign:0:38,hex:6:38"
     expected = (-1, 1, 0, 1, sha256(by_rule.encode()).hexdigest(), f"{by_rule},tagged:42:77")
     assert ordered(queries.secret_spans(spark, tmp_path).where("spans != ''").collect()) == [expected]
 
@@ -122,7 +127,7 @@ def test_the_report_matches_a_plain_scan_of_the_stored_documents(spark, medium_d
     rules, expected = {"assign": (assign, 8), "access": ("(AKIA[A-Z0-9]+)", 16), "hex": ("([0-9a-f]+)", 32)}, []
     for row in queries.read_table(spark, medium_data, "documents").collect():
         matches = [(kind, match) for kind in rules for match in re.finditer(rules[kind][0], row.text, re.ASCII)]
-        spans = [(kind, *match.span(1)) for kind, match in matches if len(match[1]) >= rules[kind][1]]
+        spans = [(kind, *match.span()) for kind, match in matches if len(match[1]) >= rules[kind][1]]
         listed = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
         expected.append((row.doc_id, *map(listed.count, rules), sha256(listed.encode()).hexdigest(), listed))
     assert ordered(queries.secret_spans(spark, medium_data).collect()) == ordered(expected)
