@@ -16,9 +16,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askalike.llm.documents import dropping_shuffles, keyed_texts, repeat_rows
+from askalike.llm.documents import keyed_texts, repeat_rows
 from askalike.operators.lookup import Lookup
-from askalike.runtime.scratch import measure
+from askalike.runtime.scratch import dropping_shuffles, measure
 
 BLOCK_BYTES = 1024
 

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askalike.llm.dealing import by_bucket
-from askalike.llm.documents import TEXT, count_cut, dropping_shuffles, shares, small_batches
+from askalike.llm.documents import TEXT, count_cut, shares, small_batches
 from askalike.llm.kernels import word_pieces
 from askalike.llm.kernels.context_counts import NO_PART, answer, ask, pass_back, relay
 from askalike.llm.kernels.context_mixing import Mixer, first_parameters, learn, price
 from askalike.llm.kernels.packs import PARCEL_SCHEMA, pack_schema
 from askalike.llm.kernels.word_pieces import BIT_UNITS, CREDIT, LINK, LOG_UNITS, PART_BITS, PIECE, Layout
 from askalike.operators.lookup import broadcast_limit
-from askalike.runtime.scratch import materialize, measure, release
+from askalike.runtime.scratch import dropping_shuffles, materialize, measure, release
 
 SMOOTHING = 0.5
 BLOCK_PIECES = 1_000_000

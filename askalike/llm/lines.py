@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askalike.llm.dealing import by_bucket
-from askalike.llm.documents import dropping_shuffles, keyed_texts, shares
+from askalike.llm.documents import keyed_texts, shares
 from askalike.llm.kernels.packs import pack_schema
 from askalike.llm.kernels.variants import VARIANT, deal_variants, earliest_partners, within_edits
 from askalike.operators.lookup import Lookup
-from askalike.runtime.scratch import materialize, measure
+from askalike.runtime.scratch import dropping_shuffles, materialize, measure
 
 VARIANTS_PER_BUCKET = 500_000
 

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askalike.llm.dealing import by_bucket
-from askalike.llm.documents import dropping_shuffles, keyed_texts, repeat_rows, shares, small_batches
+from askalike.llm.documents import keyed_texts, repeat_rows, shares, small_batches
 from askalike.llm.kernels.census import POSTING, count_holders, deal_postings, gather_sets
 from askalike.llm.kernels.divide_skip import link_tile
 from askalike.llm.kernels.packs import pack_schema
 from askalike.operators.groups import component_leaders
 from askalike.operators.lookup import Lookup
-from askalike.runtime.scratch import materialize, measure
+from askalike.runtime.scratch import dropping_shuffles, materialize, measure
 
 SHINGLE_WORDS = 5
 PERCENT = 80

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askalike.llm.dealing import by_bucket
-from askalike.llm.documents import ROW_KEY, ROW_KEY_TYPE, dropping_shuffles, keyed_texts, shares, texts
+from askalike.llm.documents import ROW_KEY, ROW_KEY_TYPE, keyed_texts, shares, texts
 from askalike.llm.kernels import anchors
 from askalike.llm.kernels.packs import pack_schema
 from askalike.llm.kernels.run_index import mark_repeats
 from askalike.operators.lookup import Lookup
-from askalike.runtime.scratch import materialize, measure
+from askalike.runtime.scratch import dropping_shuffles, materialize, measure
 
 WINDOW_BYTES = 50
 BUCKET_BYTES = 6 << 20
