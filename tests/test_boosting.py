@@ -103,6 +103,16 @@ def test_passes_over_many_blocks_give_the_trees_of_one_task(rows, training, sett
     assert spread.fit(schedule).trees.tobytes() == expected.tobytes()
 
 
+def test_looking_ahead_saves_passes_and_changes_no_tree(spark, training, settings, monkeypatch):
+    schedule, passes = Boosting(20, 0.01), []
+    expected, cached = training.fit(schedule).trees, spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    settings({TASK_PAIRS_SETTING: "0"})
+    monkeypatch.setattr(boosting, "sum_arrays", lambda *parts: passes.append(1) or array_sums.sum_arrays(*parts))
+    assert training.fit(schedule).trees.tobytes() == expected.tobytes()
+    assert len(passes) < 2.5 * schedule.rounds and set(cached()) <= before
+
+
 def test_a_fit_continues_from_its_table_to_the_model_of_an_unbroken_one(spark, training):
     schedule = Boosting(80, 0.05)
     stored = Classifier.from_table(training.fit(replace(schedule, rounds=45)).to_table(spark))
