@@ -1,6 +1,7 @@
 import math
 import random
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from askalike.operators import blocking, recall, search
 from askalike.operators.blocking import TILE_SETTING
 from askalike.plans import similarity
+from askalike.runtime.scratch import shared_folder
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.tables import assert_as_specified, assert_same_rows, rows_of, specified, write_dataset
@@ -155,6 +157,13 @@ def test_the_recall_report_shows_that_only_distant_neighbours_are_missed(spark,
     assert 0.9 <= report.n_hits.sum() / report.n_exact.sum() < 1 and report.recall[[0.8, 0.9]].tolist() == [1, 1]
 
 
+def test_the_recall_report_keeps_only_the_vectors_and_the_counts_of_its_searches(spark, crowded_data):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.glob("*/scratch-*"))
+    assert similarity.neighbour_recall(spark, crowded_data).count()
+    assert len(set(scratch.glob("*/scratch-*")) - before) == 3
+
+
 def test_where_matches_are_close_fewer_terms_are_filed_and_always_the_same(spark, tmp_path, monkeypatch):
     pairs = [(n, 2 * n, 2 * n + 1, f"a{n} b{n}", f"a{n} b{n} a{n} b{n} x{n}", 1) for n in range(600)]
     data, reaches, measure = write_dataset(tmp_path, question_pairs=pairs), [], search.safe_reach
