@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askalike.operators.lookup import WordLookup
+from askalike.operators.lookup import WordLookup, broadcast_limit
 from askalike.operators.tagging import majority_tags, spelling_tag, text_keys
 
 # Beside the token itself, a clue is a set of lower-cased words and word shapes at these offsets.
@@ -24,11 +24,15 @@ _CONTEXTS = (
     {0: "shapes", 1: "shapes", 2: "words"},
 )
 
+VOTES_PER_TOKEN = 1 + len(_CONTEXTS)
+
 _OWN_WEIGHT = 2.5
 
 # A token seen this often, nearly always with one tag, outvotes any context.
 _SETTLED = "n_total >= 20 AND 20 * n_tag >= 19 * n_total"
 _SETTLED_WEIGHT = 1000
+# The commonest of them skip the vote: one for so many bytes of the broadcast limit. The others win it.
+_BYTES_PER_SETTLED = 256
 
 _TAG_WITHOUT_TRAINING = "NN"
 
@@ -58,6 +62,8 @@ class ContextTagger:
         majorities = majority_tags(seen, "kind", "clue")
         votes = majorities.selectExpr("clue", "tag", "n_tag", f"bigint(1e6 * {weight}) AS weight")
         self._votes = WordLookup(votes, "clue", commonest="max_by(tag, struct(n_tag, tag))")
+        settled = self._votes.table.where(f"weight >= 1e6 * {_SETTLED_WEIGHT}").orderBy(F.desc("n_tag"), "clue")
+        self._settled = settled.limit(broadcast_limit(gold.sparkSession) // _BYTES_PER_SETTLED).select("clue")
 
     def tag(self, texts: DataFrame) -> DataFrame:
         """``token_no, token, tag`` for every token. One without any known clue gets the commonest tag.
@@ -65,15 +71,18 @@ class ContextTagger:
         Partition the texts by their id first, and the clues and votes are never shuffled.
         """
         keys = text_keys(texts)
-        votes = self._votes.within(keys[0]).join(_clues(texts), "tag", "weight", how="left")
+        votes = self._votes.within(keys[0]).join(_clues(texts, self._settled), "tag", "weight", how="left")
         tallies = votes.groupBy(*keys, "place", "token", "tag").agg(F.expr("coalesce(sum(weight), -1) AS weight"))
         winners = tallies.groupBy(*keys, "place", "token").agg(F.expr("max_by(tag, struct(weight, tag)) AS tag"))
         fallback = F.lit(self._votes.stats["commonest"] or _TAG_WITHOUT_TRAINING)
         return winners.select(*keys, F.expr("place + 1 AS token_no"), "token", F.coalesce("tag", fallback).alias("tag"))
 
 
-def _clues(texts: DataFrame) -> DataFrame:
-    """One row per token and ``kind`` of clue, with the ``clue`` as a hash; kind 0 is the token itself."""
+def _clues(texts: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+    """One row per token and ``kind`` of clue, with the ``clue`` as a hash; kind 0 is the token itself.
+
+    A token whose own clue is among the ``settled`` ones gets no others.
+    """
     keys = text_keys(texts)
     described = texts.selectExpr(
         "*",
@@ -84,9 +93,10 @@ def _clues(texts: DataFrame) -> DataFrame:
         ", ".join(f"coalesce(get({array}, place + {offset}), 0)" for offset, array in context.items())
         for context in _CONTEXTS
     ]
-    clues = ", ".join(f"xxhash64({kind}, {part})" for kind, part in enumerate(["token", *parts]))
-    return (
-        described.selectExpr(*keys, "words", "shapes", "posexplode_outer(tokens) AS (place, token)")
-        .where("place >= 0")
-        .selectExpr(*keys, "place", "token", f"posexplode(array({clues})) AS (kind, clue)")
-    )
+    own, *others = (f"xxhash64({kind}, {part})" for kind, part in enumerate(["token", *parts]))
+    clues = f"array({own}, {', '.join(others)})"
+    tokens = described.selectExpr(*keys, "words", "shapes", "posexplode_outer(tokens) AS (place, token)")
+    if settled is not None:
+        tokens = tokens.join(F.broadcast(settled.toDF("settled")), F.expr(f"settled = {own}"), "left")
+        clues = f"if(settled IS NULL, {clues}, array({own}))"
+    return tokens.where("place >= 0").selectExpr(*keys, "place", "token", f"posexplode({clues}) AS (kind, clue)")

@@ -1,5 +1,5 @@
-from askalike.operators import splits, tagging
-from askalike.operators.context_tagger import gold_texts
+from askalike.operators import context_tagger, splits, tagging
+from askalike.operators.context_tagger import ContextTagger, gold_texts
 from askalike.plans.tagging import contextual_pos_tags, train_tagger
 from askalike.sources.dataset import Dataset
 from tests.support.awkward import awkward_tables
@@ -36,3 +36,13 @@ def test_well_known_words_keep_their_tag(spark, small_data):
     settled = specified(small_data, "tag_lexicon").to_pandas().query("n_total >= 20 and n_tag >= 0.95 * n_total")
     both = result.merge(settled, on="token")
     assert len(both) and (both.tag_x == both.tag_y).all()
+
+
+def test_a_settled_token_needs_no_clues_but_its_own(spark, monkeypatch):
+    gold = [(["the", "work"], ["DT", "NN"])] * 20 + [(["we", "work"], ["PRP", "VB"])] * 15
+    tagger = ContextTagger(spark.createDataFrame(gold, "tokens array<string>, tags array<string>"))
+    texts = spark.createDataFrame([(1, ["the", "work"]), (2, ["we", "work"])], "qid bigint, tokens array<string>")
+    made, clues = [], context_tagger._clues
+    monkeypatch.setattr(context_tagger, "_clues", lambda *parts: made.append(clues(*parts)) or made[-1])
+    assert [row.tag for row in sorted(tagger.tag(texts).collect())] == ["DT", "NN", "PRP", "VB"]
+    assert_same_rows(made[0].groupBy("token").count(), [("the", 1), ("we", 7), ("work", 14)])
