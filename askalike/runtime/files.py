@@ -23,6 +23,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._handle)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is one of the operating system, which programs can open without Hadoop."""
+        return self._system.getUri().getScheme() == "file"
+
     def children(self) -> list[str]:
         """Names of the entries of this folder; none if it is absent."""
         if not self.exists():
