@@ -16,7 +16,7 @@ from askalike.operators.sentiment import polarities, sentiment_counts
 from askalike.operators.synonyms import expansions, synonym_overlap, thesaurus
 from askalike.operators.tfidf import Vocabulary
 from askalike.operators.wmd import WordSpace
-from askalike.runtime.parallel import concurrently
+from askalike.runtime.parallel import concurrently, partition_texts
 
 # The classifier's inputs, in the order in which it sees them.
 FEATURES = (
@@ -94,7 +94,7 @@ def feature_table(texts: DataFrame, vocabulary: Vocabulary, language: Language,
     The texts are partitioned by ``id`` before they are cut into words. Every family then looks
     its words up, regroups them and joins its result back within that one partitioning.
     """
-    by_id = texts.repartition("id")
+    by_id = partition_texts(texts, "id")
     rows = with_lengths(with_edit_distance(language.word_space.with_distance(texts)))
     for family in (
         pair_distances(by_id, vocabulary).select("id", *DISTANCES),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from askalike.functions.tokens import terms
 from askalike.operators.catalogue import attach_sides, questions
 from askalike.operators.lookup import Lookup, WordLookup
+from askalike.runtime.parallel import partition_texts
 from askalike.runtime.scratch import materialize, measure
 
 
@@ -119,7 +120,7 @@ class Corpus(NamedTuple):
         return self.vocabulary.vectors(self.searchable()._by_qid(), min_df=2)
 
     def _by_qid(self) -> DataFrame:
-        return self.documents.select("qid", "terms").repartition("qid")
+        return partition_texts(self.documents.select("qid", "terms"), "qid")
 
 
 def with_paired_cosine(pairs: DataFrame, corpus: Corpus) -> DataFrame:

@@ -11,7 +11,7 @@ from askalike.operators.lookup import WordLookup
 from askalike.operators.ranking import number_rows
 from askalike.operators.wmd import WordSpace
 from askalike.plans import steps
-from askalike.runtime.parallel import concurrently
+from askalike.runtime.parallel import concurrently, partition_texts
 from askalike.runtime.scratch import materialize
 from askalike.sources.dataset import Dataset
 from askalike.sources.resources import decode_lexicon
@@ -60,7 +60,9 @@ def synonym_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the right question's words that occur in the left question or among its synonyms."""
     data = Dataset(spark, data_dir)
     needed = steps.prepared_texts(data).select("id", "stripped1", "clean2")
-    texts, thesaurus = concurrently(spark, lambda: materialize(needed).repartition("id"), lambda: _thesaurus(data))
+    texts, thesaurus = concurrently(
+        spark, lambda: partition_texts(materialize(needed), "id"), lambda: _thesaurus(data)
+    )
     return _overlap(texts, thesaurus)
 
 
@@ -69,14 +71,14 @@ def synonym_overlap_inflected(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     texts = materialize(steps.prepared_texts(data).select("id", "stripped1", "stripped2", "clean2"))
     forms = with_inferred_forms(synonyms.used_words(texts), data.table("synsets"), data.table("word_forms"))
-    return _overlap(texts.repartition("id"), WordLookup(synonyms.thesaurus(data.table("synsets"), forms), "word"))
+    return _overlap(partition_texts(texts, "id"), WordLookup(synonyms.thesaurus(data.table("synsets"), forms), "word"))
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each side's positive and negative words that are not negated, and the gaps between the sides."""
     data = Dataset(spark, data_dir)
     texts, lexicon = steps.prepared_texts(data), sentiment.polarities(decode_lexicon(data.table("lexicon_lines")))
-    return sentiment.sentiment_counts(texts if lexicon.fits else materialize(texts).repartition("id"), lexicon)
+    return sentiment.sentiment_counts(texts if lexicon.fits else partition_texts(materialize(texts), "id"), lexicon)
 
 
 def word_movers_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,13 +109,13 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_sublinear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the terms of both sides of every pair by sublinear TF-IDF."""
     texts, vocabulary = steps.fit_texts(Dataset(spark, data_dir))
-    return vocabulary.weights(distances.side_documents(texts.repartition("id")), sublinear=True)
+    return vocabulary.weights(distances.side_documents(partition_texts(texts, "id")), sublinear=True)
 
 
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the cosine similarity and the Euclidean and Bray-Curtis distances of each pair's vectors."""
     texts, vocabulary = steps.fit_texts(Dataset(spark, data_dir))
-    return distances.pair_distances(texts.repartition("id"), vocabulary).select("id", *distances.DISTANCES)
+    return distances.pair_distances(partition_texts(texts, "id"), vocabulary).select("id", *distances.DISTANCES)
 
 
 def pair_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

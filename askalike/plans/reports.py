@@ -14,7 +14,7 @@ from askalike.operators.features import FEATURES, feature_table
 from askalike.operators.scaling import WMD_CAP
 from askalike.operators.wmd import uncovered_words
 from askalike.plans import steps
-from askalike.runtime.parallel import concurrently
+from askalike.runtime.parallel import concurrently, partition_texts
 from askalike.runtime.scratch import materialize
 from askalike.sources.dataset import Dataset
 
@@ -98,4 +98,4 @@ def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled_distances(data: Dataset) -> DataFrame:
     texts, vocabulary = steps.fit_texts(data)
-    return pair_distances(texts.repartition("id"), vocabulary, keep=["is_duplicate"])
+    return pair_distances(partition_texts(texts, "id"), vocabulary, keep=["is_duplicate"])

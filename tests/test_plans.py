@@ -5,6 +5,8 @@ import re
 import pytest
 
 from askalike.plans import features, profile, reports, similarity, tagging
+from askalike.runtime.parallel import TASK_TEXT_SETTING
+from tests.support.tables import assert_as_specified
 
 
 def plan_of(result, capsys):
@@ -43,6 +45,14 @@ def test_a_large_vocabulary_moves_only_texts_and_rare_words(spark, awkward_data,
     assert shuffle_keys(plan) == {text, word} and "Union" not in plan and "regexp_extract_all" not in plan
 
 
+@pytest.mark.parametrize("job", [features.pair_distances, features.tfidf_sublinear])
+def test_the_tasks_that_group_words_grow_in_number_with_the_stored_text(spark, awkward_data, settings, job):
+    settings({TASK_TEXT_SETTING: "1000"})
+    result = job(spark, awkward_data)
+    assert result.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_as_specified(result, awkward_data, job.__name__)
+
+
 def test_counting_questions_reads_no_text(spark, awkward_data, capsys):
     plan = plan_of(profile.question_occurrences(spark, awkward_data), capsys)
     assert "ReadSchema: struct<qid1:bigint,qid2:bigint>" in plan
