@@ -121,5 +121,5 @@ def test_a_band_includes_its_lower_edge_and_the_last_also_one(spark):
 
 def test_without_pairs_the_reports_keep_their_lines(spark, empty_data, tmp_path):
     _, results = run_all(spark, empty_data, str(tmp_path))
-    assert [len(rows) for rows in results.values()] == [0, 4, 12, 10]
+    assert [len(rows) for rows in results.values()] == [0, 4, 12, 0, 10]
     assert not results["feature_importances"].importance.any() and not results["calibration_report"].n_pairs.any()
