@@ -113,6 +113,20 @@ def test_looking_ahead_saves_passes_and_changes_no_tree(spark, training, setting
     assert len(passes) < 2.5 * schedule.rounds and set(cached()) <= before
 
 
+def test_fits_on_the_same_pairs_share_their_passes_and_keep_their_trees(spark, rows, settings, monkeypatch):
+    schedules = [Boosting(9, 0.3), Boosting(4, 0.01, 5), Boosting(0), Boosting(2, min_gain=1e9)]
+    schedules.append(Boosting(7, positive_weight=3, features=FEATURES[4:]))
+    settings({"spark.sql.files.minPartitionNum": "3"})
+    training, passes, cached = TrainingSet(rows.repartition(3)), [], spark.sparkContext._jsc.getPersistentRDDs
+    expected, before = [fitted.trees.tobytes() for fitted in training.fit_all(schedules)], set(cached())
+    settings({TASK_PAIRS_SETTING: "0"})
+    monkeypatch.setattr(boosting, "_PENDING_TREES", 5)
+    monkeypatch.setattr(boosting, "_UNCACHED_TREES", 2)
+    monkeypatch.setattr(boosting, "sum_arrays", lambda *parts: passes.append(1) or array_sums.sum_arrays(*parts))
+    assert [fitted.trees.tobytes() for fitted in training.fit_all(schedules)] == expected
+    assert len(passes) <= 9 * 3 and set(cached()) <= before
+
+
 def test_a_fit_continues_from_its_table_to_the_model_of_an_unbroken_one(spark, training):
     schedule = Boosting(80, 0.05)
     stored = Classifier.from_table(training.fit(replace(schedule, rounds=45)).to_table(spark))

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from askalike.operators import metrics
-from askalike.operators.boosting import Boosting, TrainingSet
+from askalike.operators import array_sums, boosting, metrics
+from askalike.operators.boosting import TASK_PAIRS_SETTING, Boosting, TrainingSet
 from askalike.operators.features import FAMILIES, FEATURES
 from askalike.operators.scaling import Scaler
 from askalike.plans import classifier
@@ -49,6 +49,16 @@ def noisy_features(spark, size, **fixed):
     return random_features(spark, size, **fixed).withColumn("is_duplicate", F.expr(noisy))
 
 
+def counted_passes(spark, settings, monkeypatch):
+    """Train in passes on made-up features, and return a list that gets an item for each pass."""
+    passes, features = [], noisy_features(spark, 600)
+    settings({TASK_PAIRS_SETTING: "0"})
+    monkeypatch.setattr(classifier.steps, "scaled_features", lambda _: features)
+    monkeypatch.setattr(classifier.steps, "stored_features", lambda *_: features.withColumn("is_complete", F.lit(True)))
+    monkeypatch.setattr(boosting, "sum_arrays", lambda *parts: passes.append(1) or array_sums.sum_arrays(*parts))
+    return passes
+
+
 def test_metrics_count_ties_as_half(spark):
     scored = spark.createDataFrame([(1, 0.9), (0, 0.6), (1, 0.6), (0, 0.2)], "is_duplicate int, probability double")
     assert_same_rows(metrics.classification_metrics(scored), [(4, 0.75, 0.875, 0.438905)], 1e-6)
@@ -144,6 +154,12 @@ def test_grid_search_marks_the_lowest_loss(trained):
     assert grid.mean_log_loss.min() < constant_loss(trained["features_scaled"].is_duplicate)
 
 
+def test_the_settings_of_a_fold_share_their_passes(spark, empty_data, settings, monkeypatch):
+    passes = counted_passes(spark, settings, monkeypatch)
+    assert classifier.classifier_grid_search(spark, empty_data, rounds=2).count() == 4
+    assert 0 < len(passes) <= 3 * 2 * 5
+
+
 def test_ablation_leaves_out_each_family_once(trained):
     table = trained["feature_ablation"].set_index("left_out")
     assert sorted(name for family in FAMILIES.values() for name in family) == sorted(FEATURES)
