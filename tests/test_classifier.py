@@ -179,6 +179,12 @@ def test_the_ablated_models_differ_only_in_their_features(spark, awkward_data, m
         assert {name for name, share in model.importances().items() if share} <= set(settings.features)
 
 
+def test_the_ablated_models_share_their_passes(spark, empty_data, settings, monkeypatch):
+    passes = counted_passes(spark, settings, monkeypatch)
+    assert classifier.feature_ablation(spark, empty_data, rounds=2).count() == 7
+    assert 0 < len(passes) <= 2 * 3
+
+
 def test_candidates_are_the_unlabelled_near_duplicates(trained, medium_data):
     result = trained["classify_candidate_pairs"]
     labelled = {row[:2] for row in rows_of(specified(medium_data, "labelled_links"))}
