@@ -16,7 +16,7 @@ from askalike.sources.dataset import Dataset
 from askalike.sources.store import Output
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows
-from tests.test_classifier import noisy_features, random_features
+from tests.test_classifier import counted_passes, noisy_features, random_features
 
 
 def run_all(spark, data, folder, **settings):
@@ -92,6 +92,21 @@ def test_each_tree_setting_has_its_effect(finished, constant_loss):
     assert report.log_loss.max() < constant_loss
 
 
+def test_the_tree_settings_share_their_passes(spark, empty_data, settings, monkeypatch):
+    passes = counted_passes(spark, settings, monkeypatch)
+    assert diagnostics.tree_settings_report(spark, empty_data, rounds=2).count() == 4
+    assert 0 < len(passes) <= 2 * 3
+
+
+def test_leaves_are_counted_without_a_row_per_pair_and_tree(spark, capsys):
+    rows = noisy_features(spark, 300).repartition(3)
+    fitted = TrainingSet(rows).fit(Boosting(4, row_sample=1.0))
+    leaves = fitted.to_table(spark).where("feature IS NULL").selectExpr("round_no - 1", "node_no", "n_pairs")
+    assert_same_rows(fitted.leaf_sizes(rows), leaves.collect())
+    fitted.leaf_sizes(rows).explain()
+    assert "explode" not in capsys.readouterr().out
+
+
 def test_the_trees_rely_on_similarity_far_more_than_on_sentiment(finished):
     report = finished[1]["feature_importances"].set_index("feature")
     assert sorted(report.index) == sorted(FEATURES) and report["rank"].tolist() == list(range(1, 13))
