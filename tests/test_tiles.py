@@ -64,3 +64,20 @@ def test_too_many_blocks_to_broadcast_cost_no_second_shuffle(spark, settings, ca
         found.selectExpr("least(left, right)", "greatest(left, right)", "cosine"),
         [(a, b, float(cosines[a, b])) for a, b in np.argwhere(cosines >= 0.5).tolist()],
     )
+
+
+def test_more_postings_get_more_tasks_and_leave_unread_weights_behind(spark, monkeypatch):
+    matrix, vectors = crowd(300, 150)
+    rows, cosines, score = spark.createDataFrame(pa.table(vectors)), matrix @ matrix.T, tiles.score_tiles
+
+    def score_lean_postings(batches, **search):
+        batches = list(batches)
+        for posting in (posting for batch in batches for posting in batch.to_pylist()):
+            assert not any(posting["weights"][: posting["path"][0]])
+        return score(batches, **search)
+
+    monkeypatch.setattr(blocking, "_TASK_ROWS", 100)
+    monkeypatch.setattr(blocking, "score_tiles", score_lean_postings)
+    found = blocking.matches_between(rows, rows, 0.5)
+    assert found.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(found, [(a, b, float(cosines[a, b])) for a, b in np.argwhere(cosines >= 0.5).tolist()])
