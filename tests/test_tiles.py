@@ -81,3 +81,12 @@ def test_more_postings_get_more_tasks_and_leave_unread_weights_behind(spark, mon
     found = blocking.matches_between(rows, rows, 0.5)
     assert found.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_same_rows(found, [(a, b, float(cosines[a, b])) for a, b in np.argwhere(cosines >= 0.5).tolist()])
+
+
+def test_a_batch_does_not_store_the_filed_postings_again(spark, monkeypatch):
+    matrix, vectors = crowd(300, 150)
+    rows, cosines, stored, store = spark.createDataFrame(pa.table(vectors)), matrix @ matrix.T, [], blocking.materialize
+    monkeypatch.setattr(blocking, "materialize", lambda postings: stored.append(store(postings)) or stored[-1])
+    found = blocking.matches_against(rows.where("id < 20"), blocking.file_vectors(rows, 0.5), 0.5)
+    assert_same_rows(found, [(a, b, float(cosines[a, b])) for a, b in np.argwhere(cosines[:20] >= 0.5).tolist()])
+    assert not any(postings.where("is_right").count() for postings in stored)
