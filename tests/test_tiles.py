@@ -90,3 +90,45 @@ def test_a_batch_does_not_store_the_filed_postings_again(spark, monkeypatch):
     found = blocking.matches_against(rows.where("id < 20"), blocking.file_vectors(rows, 0.5), 0.5)
     assert_same_rows(found, [(a, b, float(cosines[a, b])) for a, b in np.argwhere(cosines[:20] >= 0.5).tolist()])
     assert not any(postings.where("is_right").count() for postings in stored)
+
+
+def test_many_postings_travel_in_parcels_and_give_the_same_matches(spark, either_size, monkeypatch, capsys):
+    matrix, vectors = crowd(120, 150)
+    rows, cosines = spark.createDataFrame(pa.table(vectors)), matrix @ matrix.T
+    monkeypatch.setattr(blocking, "_TASK_ROWS", 2000)
+    found = blocking.matches_between(rows, rows, 0.5)
+    found.explain()
+    assert "Exchange hashpartitioning(block" not in capsys.readouterr().out
+    assert_same_rows(found, [(a, b, float(cosines[a, b])) for a, b in np.argwhere(cosines >= 0.5).tolist()])
+
+
+def test_postings_that_meet_no_one_count_towards_the_tasks_if_they_are_shuffled(spark, settings, monkeypatch):
+    settings({BROADCAST_SETTING: "0"})
+    monkeypatch.setattr(blocking, "_TASK_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id", "id AS members", "array(id % 999) AS term_ids", "array(1D) AS weights")
+    found = blocking.matches_within(rows, 0.5)
+    assert found.rdd.getNumPartitions() >= 10
+    assert_same_rows(found, [(0, 999, 1.0)])
+
+
+def test_a_sample_is_scored_only_against_vectors_that_share_a_term_with_it(spark, monkeypatch):
+    matrix, vectors = crowd(3000, 2000)
+    vectors["term_ids"], vectors["weights"] = ([own[::-1] for own in vectors[name]] for name in ("term_ids", "weights"))
+    rows, cosines = spark.createDataFrame(pa.table(vectors)).coalesce(1), matrix @ matrix.T
+    scored = spark.sparkContext.accumulator(0)
+
+    def score_and_count(*tile, **search):
+        product = tiles._Tiles._product
+
+        def counted(own, lefts, low, high):
+            scored.add(len(lefts) * int(high - low))
+            return product(own, lefts, low, high)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(tiles._Tiles, "_product", counted)
+            yield from tiles.score_sample(*tile, **search)
+
+    monkeypatch.setattr(blocking, "score_sample", score_and_count)
+    found = blocking.matches_of_sample(rows.where("id < 1000"), rows, 0.55, top=3000)
+    assert_same_rows(found, [(a, b, float(cosines[a, b])) for a, b in np.argwhere(cosines[:1000] >= 0.55).tolist()])
+    assert 0 < scored.value < 1000 * 3000 / 2
