@@ -126,12 +126,13 @@ class Corpus(NamedTuple):
         return partition_texts(self.documents.select("qid", "terms"), "qid")
 
 
-def with_paired_cosine(pairs: DataFrame, corpus: Corpus) -> DataFrame:
+def with_paired_cosine(pairs: DataFrame, corpus: Corpus, vectors: Lookup | None = None) -> DataFrame:
     """Add ``cosine_similarity`` of ``qid1`` and ``qid2``, and ``cosine_distance``.
 
     The distance is half the squared Euclidean one: 1 minus the similarity, unless a side is empty.
+    Pass the ``vectors`` of the corpus by ``qid`` if they are stored already.
     """
-    vectors = Lookup(corpus.vectors(), "qid")
+    vectors = vectors or Lookup(corpus.vectors(), "qid")
     dot = """
         aggregate(array_intersect(term_ids1, term_ids2), 0D, (total, term) -> total
             + weights1[array_position(term_ids1, term) - 1] * weights2[array_position(term_ids2, term) - 1])"""

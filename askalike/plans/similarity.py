@@ -184,15 +184,16 @@ def retrieval_recall(spark: SparkSession, data_dir: str, thresholds_pct: Sequenc
     """Weigh how many labelled duplicates a cosine search finds against how many candidates it returns.
 
     One search at the lowest threshold counts the candidates. Labelled pairs are scored directly,
-    so the candidates need not be listed.
+    so the candidates need not be listed. Both read the same vectors, since two questions never meet in a term of one.
     """
     pairs = Dataset(spark, data_dir).pairs
     corpus = Corpus.of(pairs)
     links = labelled_links(pairs).where("qid_a != qid_b").withColumnsRenamed({"qid_a": "qid1", "qid_b": "qid2"})
+    vectors = Lookup(corpus.shared_vectors(), "qid")
     candidates, labelled = concurrently(
         spark,
-        lambda: search.count_similar_pairs(corpus.shared_vectors(), min(thresholds_pct) / 100),
-        lambda: with_paired_cosine(links, corpus.searchable()),
+        lambda: search.count_similar_pairs(vectors.table, min(thresholds_pct) / 100),
+        lambda: with_paired_cosine(links, corpus.searchable(), vectors),
     )
     scored = candidates.selectExpr("cosine", "n_pairs", "boolean(NULL) AS is_duplicate").union(
         labelled.selectExpr("cosine_similarity", "0L", "n_duplicate > 0")

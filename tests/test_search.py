@@ -8,6 +8,7 @@ import pytest
 
 from askalike.operators import blocking, recall, search
 from askalike.operators.blocking import TILE_SETTING
+from askalike.operators.tfidf import Vocabulary
 from askalike.plans import similarity
 from askalike.runtime.scratch import shared_folder
 from tests.support import brute_force
@@ -40,6 +41,13 @@ def test_ties_among_many_neighbours_go_to_the_smallest_ids(spark, crowded_data):
     assert_as_specified(similarity.cosine_top_k(spark, crowded_data), crowded_data, "cosine_top_k")
 
 
+def test_the_search_and_the_labelled_pairs_share_one_table_of_vectors(spark, awkward_data, monkeypatch):
+    made, make = [], Vocabulary.vectors
+    monkeypatch.setattr(Vocabulary, "vectors", lambda *parts, **more: made.append(make(*parts, **more)) or made[-1])
+    assert_as_specified(similarity.retrieval_recall(spark, awkward_data), awkward_data, "retrieval_recall")
+    assert len(made) == 1
+
+
 def test_a_threshold_that_admits_everything_is_refused(spark):
     vectors = spark.range(2).selectExpr("id", "id AS members", "array(id) AS term_ids", "array(1D) AS weights")
     with pytest.raises(ValueError, match="threshold"):
