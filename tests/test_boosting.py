@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from askalike.kernels.trees import LEAF, leaf_numbers
 from askalike.operators import array_sums, boosting
 from askalike.operators.boosting import TASK_PAIRS_SETTING, Booster, Boosting, TrainingSet
-from askalike.operators.classifier import Classifier
+from askalike.operators.classifier import Classifier, empty_trees
 from askalike.operators.early_stopping import StoppingRule, fit_until_stopped
 from askalike.operators.features import FEATURES
 from askalike.plans.classifier import boosted_tree_model, scaled_split
@@ -103,6 +104,29 @@ def test_passes_over_many_blocks_give_the_trees_of_one_task(rows, training, sett
     assert spread.fit(schedule).trees.tobytes() == expected.tobytes()
 
 
+def test_unevenly_stored_blocks_are_dealt_evenly_into_whole_waves(spark, rows, training, settings, monkeypatch):
+    schedule, loads, cores = Boosting(2, 0.3), set(), spark.sparkContext.defaultParallelism
+    expected = training.fit(schedule).trees
+    settings({TASK_PAIRS_SETTING: "100", "spark.sql.files.minPartitionNum": str(3 * cores)})
+
+    def sum_and_note(blocks, array_of):
+        loads.add(tuple(blocks.glom().map(len).collect()))
+        return array_sums.sum_arrays(blocks, array_of)
+
+    monkeypatch.setattr(boosting, "sum_arrays", sum_and_note)
+    assert TrainingSet(rows.repartition(3 * cores)).fit(schedule).trees.tobytes() == expected.tobytes()
+    assert loads == {(3,) * cores}
+
+
+@pytest.mark.parametrize("depth", [7, 8])
+def test_leaves_of_lopsided_trees_are_found_on_either_side_of_a_byte(depth):
+    (tree,), columns = empty_trees(1, 2 << depth), np.arange(depth + 1, dtype=np.uint8)[None]
+    for level in range(depth):
+        tree["feature"][[2**level, 2 ** (level + 1), 2 ** (level + 1) + 1]] = 0, LEAF, LEAF
+        tree["threshold"][2**level] = depth - level
+    assert leaf_numbers(tree, columns).tolist() == [2**depth, *(2**level + 1 for level in range(depth, 0, -1))]
+
+
 def test_looking_ahead_saves_passes_and_changes_no_tree(spark, training, settings, monkeypatch):
     schedule, passes = Boosting(20, 0.01), []
     expected, cached = training.fit(schedule).trees, spark.sparkContext._jsc.getPersistentRDDs
