@@ -1,8 +1,8 @@
-"""Distances between the two bags of words of each pair in a batch."""
+"""The bags of words of a batch of pairs: distances between two of them, and their synonyms."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from askalike.kernels.arrays import owners, starts, to_matrix
+from askalike.kernels.arrays import lengths, owners, ranges, starts, to_matrix
 from askalike.kernels.transport import estimated_cost, least_cost
 
 # A stack's cost matrices should fit the cache, and the solver's square byte matrices the memory.
@@ -24,34 +24,39 @@ class WordTable(NamedTuple):
     vectors: np.ndarray
 
 
-class Bags:
+class Counts:
     """The known words of a batch of pairs, with one entry per pair and distinct word.
 
-    Vectors come from the broadcast ``common`` table or from ``rare``, the lists of
-    ``(word, vector)`` that were joined to the pairs. Entries are in alphabetical order within a
-    pair, so a result never depends on the other pairs of the batch.
+    ``look_up`` picks the known ones out of some words and gives their vectors. Entries are in alphabetical order within
+    a pair, so a result never depends on the other pairs of the batch.
     """
 
-    def __init__(self, left_text: pa.Array, right_text: pa.Array, rare: pa.ListArray, common: WordTable):
+    def __init__(self, left_text: pa.Array, right_text: pa.Array, look_up: Callable[[pa.Array], WordTable]):
         left, right = pc.split_pattern(left_text, " "), pc.split_pattern(right_text, " ")
-        words = pa.concat_arrays([left.flatten(), right.flatten()])
-        distinct = pc.unique(words).sort()
-        known, self._unit = _unit_vectors(distinct.filter(pc.not_equal(distinct, "")), common, rare.flatten())
-        codes = _places(words, known)
+        words = pa.concat_arrays([left.flatten(), right.flatten()]).dictionary_encode()
+        known, self.vectors = look_up(words.dictionary.filter(pc.not_equal(words.dictionary, "")).sort())
+        codes = _places(words.dictionary, known)[words.indices.to_numpy()]
         found = codes >= 0
         pair = np.concatenate([owners(left), owners(right)])[found]
         on_left = (np.arange(len(words)) < len(left.flatten()))[found]
         span = max(1, len(known))
         entries, entry = np.unique(pair * span + codes[found], return_inverse=True)
-        self.pair, self._word = np.divmod(entries, span)
+        self.pair, self.word = np.divmod(entries, span)
         self.left_count = np.bincount(entry[on_left], minlength=len(entries))
         self.right_count = np.bincount(entry[~on_left], minlength=len(entries))
         self.left_total = np.bincount(pair[on_left], minlength=len(left))
         self.right_total = np.bincount(pair[~on_left], minlength=len(left))
 
+
+class Bags(Counts):
+    """Counts of the words that have a vector, in the broadcast ``common`` table or in the pairs' ``rare`` lists."""
+
+    def __init__(self, left_text: pa.Array, right_text: pa.Array, rare: pa.ListArray, common: WordTable):
+        super().__init__(left_text, right_text, partial(_unit_vectors, common=common, rare=rare.flatten()))
+
     def stacks(self, supply: np.ndarray, demand: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield ``pairs, supply, demand, cost`` for groups of pairs padded to the same shape."""
-        sources, sinks = (_Side(self.pair, self._word, mass, len(self.left_total)) for mass in (supply, demand))
+        sources, sinks = (_Side(self.pair, self.word, mass, len(self.left_total)) for mass in (supply, demand))
         solvable = np.flatnonzero((sources.size > 0) & (sinks.size > 0))
         heights, widths = _padded(sources.size[solvable]), _padded(sinks.size[solvable])
         for m, n in set(zip(heights.tolist(), widths.tolist())):
@@ -67,7 +72,7 @@ class Bags:
         """Gathers a few pairs' vectors at a time, so that they are still in the cache when used."""
         step = max(1, _VECTORS_PER_PRODUCT // (from_words.shape[1] + to_words.shape[1]))
         cosines = [
-            self._unit[from_words[at : at + step]] @ self._unit[to_words[at : at + step]].transpose(0, 2, 1)
+            self.vectors[from_words[at : at + step]] @ self.vectors[to_words[at : at + step]].transpose(0, 2, 1)
             for at in range(0, len(from_words), step)
         ]
         distances = np.sqrt(np.clip(2 - 2 * np.concatenate(cosines), 0, 4))
@@ -99,6 +104,46 @@ def nearest_word_costs(bags: Bags) -> pa.Array:
     return pa.StructArray.from_arrays([left, right], ["left_cost", "right_cost"])
 
 
+def term_distances(left_text: pa.Array, right_text: pa.Array, rare: pa.ListArray, common: pa.Table) -> pa.Array:
+    """Whether both sides have terms, and three distances between their sublinear TF-IDF vectors of unit length.
+
+    ``common`` and the pairs' ``rare`` lists hold rows of term and idf.
+    """
+
+    def look_up(words: pa.Array) -> WordTable:
+        idf = _values(words, rare, common)
+        return WordTable(words.filter(idf.is_valid()), idf.drop_null().to_numpy())
+
+    counts = Counts(left_text, right_text, look_up)
+    total, idf = partial(np.bincount, counts.pair, minlength=len(left_text)), counts.vectors[counts.word]
+    a, b = ((count > 0) * (1 + np.log(count.clip(1))) * idf for count in (counts.left_count, counts.right_count))
+    # No raw weight is below 1, so the floor on a length only keeps an empty side at zero.
+    length_a, length_b = np.sqrt(total(a * a)).clip(1), np.sqrt(total(b * b)).clip(1)
+    dot, sum_a, sum_b = total(a * b), total(a) / length_a, total(b) / length_b
+    gap = np.abs(a / length_a[counts.pair] - b / length_b[counts.pair])
+    braycurtis = np.divide(total(gap), sum_a + sum_b, out=np.ones(len(dot)), where=dot > 0)
+    distances = {
+        "both_have_terms": (sum_a > 0) & (sum_b > 0),
+        "cos_similarity": np.minimum(dot / (length_a * length_b), 1),
+        "euclidean_dis": np.sqrt(total(gap * gap)),
+        "braycurtis_dis": pa.array(braycurtis, mask=sum_a + sum_b == 0),
+    }
+    return pa.StructArray.from_arrays(list(distances.values()), list(distances))
+
+
+def with_synonyms(tokens: pa.ListArray, rare: pa.ListArray, common: pa.Table) -> pa.ListArray:
+    """The sorted set of each list's tokens and their synonyms, from rows of word and synonyms."""
+    words = tokens.flatten().dictionary_encode()
+    synonyms, word, owner = _values(words.dictionary, rare, common), words.indices.to_numpy(), owners(tokens)
+    candidates = pa.concat_arrays([words.dictionary, synonyms.flatten().cast(words.dictionary.type)])
+    ordered, first = pc.unique(candidates).sort(), len(words.dictionary) + starts(lengths(synonyms))
+    token, synonym = ranges(first[word], first[word + 1])
+    rank, span = _places(candidates, ordered)[np.concatenate([word, synonym])], max(1, len(ordered))
+    entries = np.sort(np.concatenate([owner, owner[token]]) * span + rank)
+    owner, rank = np.divmod(entries[np.diff(entries, prepend=-1) != 0], span)
+    return pa.ListArray.from_arrays(starts(np.bincount(owner, minlength=len(tokens))), ordered.take(rank))
+
+
 class _Side:
     """The entries that have positive mass, grouped by pair."""
 
@@ -123,6 +168,15 @@ def _places(words: pa.Array, table: pa.Array) -> np.ndarray:
     return pc.index_in(words, value_set=table.cast(words.type)).fill_null(-1).to_numpy()
 
 
+def _values(words: pa.Array, rare: pa.ListArray, common: pa.Table) -> pa.Array:
+    """The value of each of some distinct words, or null. Only they are hashed, as the table may be far larger."""
+    fetched = pa.Table.from_arrays(rare.flatten().flatten(), common.column_names).cast(common.schema)
+    keys, values = pa.concat_tables([common, fetched]).columns
+    place, row = _places(keys, words), np.full(len(words), -1)
+    row[place[place >= 0]] = np.flatnonzero(place >= 0)
+    return values.take(pa.array(row, mask=row < 0)).combine_chunks()
+
+
 def _unit_vectors(words: pa.Array, common: WordTable, rare: pa.StructArray) -> WordTable:
     width = common.vectors.shape[1]
     vectors = np.zeros((len(words), width))

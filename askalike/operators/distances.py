@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askalike.functions.tokens import at_least_one, words
+from askalike.functions.tokens import words
+from askalike.kernels.word_bags import term_distances
 from askalike.operators.tfidf import Vocabulary, document_frequencies, idf
 from askalike.sources.resources import StopList
 
 DISTANCES = ("cos_similarity", "euclidean_dis", "braycurtis_dis")
 
+_MEASURES = f"struct<both_have_terms: boolean, {', '.join(f'{name}: double' for name in DISTANCES)}>"
+
 
 def side_documents(texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Two documents per pair: ``id, side, terms``. The vocabulary decides which words count."""
@@ -33,36 +37,17 @@ def pair_distances(texts: DataFrame, vocabulary: Vocabulary, keep: Sequence[str]
 
     One side without terms gives 0, 1 and 1, and two give 0, 0 and null; ``both_have_terms`` tells.
     """
-    counts = (
-        side_documents(texts, keep)
-        .select("id", *keep, "side", F.explode(at_least_one(F.col("terms"))).alias("term"))
-        .groupBy("id", *keep, "term")
-        .agg(F.expr("count_if(side = 1) AS n1"), F.expr("count_if(side = 2) AS n2"))
-    )
-    # Terms with the same two counts differ only in idf, so a pair comes down to a few kinds of term.
-    kinds = (
-        vocabulary.within("id").join(counts, "idf", how="left")
-        .groupBy("id", *keep, "n1", "n2")
-        .agg(F.expr("coalesce(sum(idf), 0) AS mass"), F.expr("coalesce(sum(idf * idf), 0) AS squares"))
-        .selectExpr("id", *keep, "coalesce(1 + ln(n1), 0) AS a", "coalesce(1 + ln(n2), 0) AS b", "mass", "squares")
-    )
-    # No raw weight is below 1, so the floor on a length only keeps an empty side at zero.
-    gathered = kinds.groupBy("id", *keep).agg(
-        F.expr("collect_list(struct(a, b, mass, squares)) AS kinds"),
-        F.expr("greatest(sqrt(sum(a * a * squares)), 1) AS length_a"),
-        F.expr("greatest(sqrt(sum(b * b * squares)), 1) AS length_b"),
-        F.expr("sum(a * b * squares) AS dot"),
-        F.expr("sum(a * mass) AS sum_a"),
-        F.expr("sum(b * mass) AS sum_b"),
-    )
-    gap = "abs(kind.a / length_a - kind.b / length_b)"
-    return gathered.selectExpr(
-        "id",
-        *keep,
-        "sum_a > 0 AND sum_b > 0 AS both_have_terms",
-        "least(dot / (length_a * length_b), 1) AS cos_similarity",
-        f"sqrt(aggregate(kinds, 0D, (total, kind) -> total + kind.squares * pow({gap}, 2))) AS euclidean_dis",
-        f"""CASE WHEN dot > 0 THEN aggregate(kinds, 0D, (total, kind) -> total + kind.mass * {gap})
-                                   / (sum_a / length_a + sum_b / length_b)
-                 WHEN sum_a + sum_b > 0 THEN 1 END AS braycurtis_dis""",
-    )
+    rows, measures = with_term_weights(texts.select("id", *keep, "stripped1", "stripped2"), vocabulary)
+    # Exploding keeps Spark from repeating the call in a filter on its result.
+    return rows.select("id", *keep, F.inline(F.array(measures)))
+
+
+def with_term_weights(texts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, Column]:
+    """The stored texts with their ``_rare_terms``, and a struct of the measures of :func:`pair_distances` for them."""
+    rows, common = vocabulary.supply(texts, F.array_union(words("stripped1"), words("stripped2")), "idf", "_rare_terms")
+
+    @F.arrow_udf(_MEASURES)
+    def compare_terms(left: pa.Array, right: pa.Array, rare: pa.Array) -> pa.Array:
+        return term_distances(left, right, rare, common.value)
+
+    return rows, compare_terms("stripped1", "stripped2", "_rare_terms")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from askalike.functions.edits import edit_distance
 from askalike.functions.lengths import length_ratio, mean_token_length
 from askalike.functions.tokens import clean_tokens
-from askalike.operators.distances import DISTANCES, pair_distances
+from askalike.operators.distances import DISTANCES, with_term_weights
 from askalike.operators.lookup import WordLookup
 from askalike.operators.sentiment import polarities, sentiment_counts
-from askalike.operators.synonyms import expansions, synonym_overlap, thesaurus
+from askalike.operators.synonyms import synonym_overlap, thesaurus, with_entries
 from askalike.operators.tfidf import Vocabulary
 from askalike.operators.wmd import WordSpace
 from askalike.runtime.parallel import concurrently, partition_texts
@@ -91,17 +91,20 @@ def with_edit_distance(texts: DataFrame) -> DataFrame:
 def feature_table(texts: DataFrame, vocabulary: Vocabulary, language: Language, corrected: bool = False) -> DataFrame:
     """Add all :data:`FEATURES`, the per-side values behind them and ``is_complete`` to stored texts.
 
-    The texts are partitioned by ``id`` before they are cut into words. Every family then looks
-    its words up, regroups them and joins its result back within that one partitioning.
+    The texts are partitioned by ``id`` and fetch whatever no broadcast holds. The distances and the synonyms then come
+    from one visit to Python, batch by batch, so that no word is grouped or sorted by Spark.
     """
     by_id = partition_texts(texts, "id")
-    rows = with_lengths(with_edit_distance(language.word_space.with_distance(texts)))
-    for family in (
-        pair_distances(by_id, vocabulary).select("id", *DISTANCES),
-        sentiment_counts(by_id, language.lexicon, corrected),
-        expansions(by_id, language.thesaurus, ignore_case=corrected),
-    ):
-        rows = rows.join(family.hint("merge"), "id")
+    counts = sentiment_counts(texts if language.lexicon.fits else by_id, language.lexicon, corrected)
+    # Every pair has counts, but Spark can leave only an outer join out of the passes that read just the words.
+    counted = by_id.join(counts.hint("shuffle_hash"), "id", "left")
+    rows, distances = with_term_weights(counted, vocabulary)
+    rows, expanded = with_entries(rows, language.thesaurus, ignore_case=corrected)
+    rows = with_edit_distance(language.word_space.with_distance(rows))
+    rows = rows.withColumns({"expanded": expanded, "_distances": distances})
+    # Exploding keeps Spark from repeating the call in a filter on its result.
+    rows = rows.select(*counted.columns, "wmd", "lev_dist", "expanded", F.inline(F.array("_distances")))
+    rows = with_lengths(rows.drop("both_have_terms"))
     return rows.withColumns({"num_syn_words": synonym_overlap(ignore_case=corrected), "is_complete": is_complete()})
 
 

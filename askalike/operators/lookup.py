@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from copy import copy
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +46,7 @@ class Lookup:
         sums = {"bytes": f"coalesce(sum({self._row_bytes}), 0)", "uses": f"coalesce(sum({self._uses or 0}), 0)"}
         self.table, self.stats = measure(table, **sums, **aggregates)
         self.fits = self.stats["bytes"] <= broadcast_limit(table.sparkSession)
+        self._sent: dict[str, Broadcast] = {}
 
     def for_other_rows(self) -> Self:
         """The same table, to be joined to other rows than those that ``uses`` counted."""
@@ -123,6 +125,28 @@ class WordLookup(Lookup):
         twin._text_id = text_id
         return twin
 
+    def supply(self, texts: DataFrame, words: Column, value: str, name: str) -> tuple[DataFrame, Broadcast]:
+        """Bring the SQL ``value`` of their distinct ``words`` to stored texts, for a task to look up in whole batches.
+
+        The broadcast is an Arrow table of key and value. The list ``name`` in each text has the rows that it lacks. It
+        is joined by ``id``, so the words are never grouped, and only rare ones travel.
+        """
+        (key,) = self.key
+        needs, needed = texts.select("id", F.explode(words).alias(key)), self
+        if not self.fits:
+            asked = Lookup(needs.groupBy(key).count().toDF(key, "_uses"), key, uses="_uses")
+            needed = self._narrowed(asked)
+        table = needed.table.selectExpr(key, value)
+        if needed.fits:
+            if value not in needed._sent:
+                needed._sent[value] = _broadcast(table)
+            return texts.withColumn(name, F.array().cast(T.ArrayType(table.schema))), needed._sent[value]
+        common = needed._commonest(asked.table)
+        rare = needs.join(F.broadcast(common.select(key)), key, "left_anti").join(table.hint("merge"), key)
+        fetched = rare.groupBy("id").agg(F.collect_list(F.struct(*table.columns)).alias(name))
+        sent = _broadcast(common.where("_known").selectExpr(key, value))
+        return texts.join(fetched.hint("merge"), "id", "left"), sent
+
     def _join_large(
         self, rows: DataFrame, selection: list[str], on: list[str], how: str, demand: DataFrame, total: int
     ) -> DataFrame:
@@ -152,6 +176,10 @@ class WordLookup(Lookup):
         return materialize(asked.where(F.col("_uses") >= least.scalar()))
 
 
+def _broadcast(table: DataFrame) -> Broadcast:
+    return table.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())
+
+
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 

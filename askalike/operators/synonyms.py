@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askalike.functions.tokens import at_least_one, clean_tokens
+from askalike.functions.tokens import clean_tokens
+from askalike.kernels.word_bags import with_synonyms
 from askalike.operators.lookup import WordLookup
 
 
@@ -43,10 +45,21 @@ def word_synonyms(texts: DataFrame, entries: DataFrame) -> DataFrame:
 
 def expansions(texts: DataFrame, entries: WordLookup, ignore_case: bool = False) -> DataFrame:
     """``id, expanded``: the sorted set of the stripped left side's tokens and all their synonyms."""
-    tokens = texts.select("id", F.explode(F.array_distinct(at_least_one(clean_tokens("stripped1")))).alias("word"))
+    rows, expanded = with_entries(texts.select("id", "stripped1"), entries, ignore_case)
+    return rows.select("id", expanded.alias("expanded"))
+
+
+def with_entries(texts: DataFrame, entries: WordLookup, ignore_case: bool = False) -> tuple[DataFrame, Column]:
+    """The texts with their ``_rare_entries`` of the thesaurus, and the set of :func:`expansions` for them."""
+    tokens = clean_tokens("stripped1")
     synonyms = "transform(synonyms, word -> lower(word)) AS synonyms" if ignore_case else "synonyms"
-    expanded = "sort_array(array_union(collect_list(nullif(word, '')), flatten(collect_list(synonyms)))) AS expanded"
-    return entries.within("id").join(tokens, synonyms, how="left").groupBy("id").agg(F.expr(expanded))
+    rows, common = entries.supply(texts, F.array_distinct(tokens), synonyms, "_rare_entries")
+
+    @F.arrow_udf("array<string>")
+    def expand(own: pa.Array, rare: pa.Array) -> pa.Array:
+        return with_synonyms(own, rare, common.value)
+
+    return rows, expand(tokens, "_rare_entries")
 
 
 def synonym_overlap(ignore_case: bool = False) -> Column:

@@ -48,3 +48,13 @@ def test_a_small_batch_does_not_shuffle_a_large_table(rows, table, as_if_large,
 def test_size_counts_the_contents_of_arrays(spark):
     table = spark.range(10).selectExpr("id AS key", "array_repeat(struct(repeat('x', 100) AS text), 50) AS items")
     assert Lookup(table, "key").stats["bytes"] > 10 * 50 * 100
+
+
+def test_a_supply_holds_every_known_word_of_a_text_once(spark, table, either_size):
+    texts = spark.range(300).selectExpr("id", "array(0L, -1L, id + 1800) AS keys")
+    rows, common = WordLookup(table, "key").supply(texts, F.col("keys"), "value", "rare")
+    sent = [tuple(row.values()) for row in common.value.to_pylist()]
+    assert rows.count() == 300
+    for row in rows.collect():
+        found = [entry for entry in [*sent, *map(tuple, row.rare or [])] if entry[0] in row["keys"]]
+        assert sorted(found) == [(key, f"v{key}") for key in row["keys"] if 0 <= key < 2000]

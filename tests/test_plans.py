@@ -64,3 +64,10 @@ def test_rankings_per_label_are_cut_before_the_shuffle(spark, awkward_data, caps
 
 def test_roc_auc_sorts_distinct_scores_band_by_band(spark, awkward_data, capsys):
     assert shuffle_keys(plan_of(reports.classification_metrics(spark, awkward_data), capsys)) == {"id", "ppm", "band"}
+
+
+@pytest.mark.parametrize("job", [features.pair_features_corrected, features.features_complete])
+def test_features_group_no_terms_or_synonyms_and_a_filter_repeats_none(spark, awkward_data, capsys, job):
+    plan = plan_of(job(spark, awkward_data), capsys)
+    assert "ObjectHashAggregate" not in plan and "SortMergeJoin" not in plan
+    assert plan.count("ArrowEvalPython") == 1
