@@ -1,6 +1,7 @@
 import random
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from askalike.functions.edits import SMALL_TABLE, edit_distance
@@ -48,3 +49,12 @@ def test_the_column_agrees_with_sparks_own_function(spark, small_table):
         "found", edit_distance("a", "b", small_table)
     )
     assert all(row.found == row.expected for row in both.collect())
+
+
+def test_short_texts_agree_with_the_bands_on_either_side_of_a_machine_word(monkeypatch):
+    chance, sizes = random.Random(3), (0, 1, 63, 64, 65, 127, 128, 129, 200)
+    texts = ["".join(chance.choices(alphabet, k=size)) for alphabet in ("ab", "abcé伛🙂 ") for size in sizes]
+    pairs = [(a, b) for a in texts for b in [*texts, edited(chance, a, 3, "ab")[:200]]]
+    expected = [banded_distance(*pair) for pair in pairs]
+    monkeypatch.delattr(edit_bands, "_distance_within")
+    assert edit_bands.edit_distances(*map(pa.array, zip(*pairs)), SMALL_TABLE).to_pylist() == expected
