@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from askalike.kernels.trees import LEAF, leaf_numbers
+from askalike.kernels.trees import BINS, LEAF, histograms, leaf_numbers
 from askalike.operators import array_sums, boosting
 from askalike.operators.boosting import TASK_PAIRS_SETTING, Booster, Boosting, TrainingSet
 from askalike.operators.classifier import Classifier, empty_trees
@@ -221,3 +221,13 @@ def test_a_stopped_job_grows_no_stored_tree_again(spark, awkward_data, tmp_path,
 
 def test_without_training_pairs_there_are_no_trees(spark, empty_data):
     assert boosted_tree_model(spark, empty_data).count() == 0
+
+
+def test_one_addition_per_feature_gives_exact_sums_of_the_largest_amounts(monkeypatch):
+    size, chance = 9000, np.random.default_rng(1)
+    bins = np.array([np.zeros(size), chance.integers(BINS, size=size)], np.uint8)
+    amounts = chance.integers(3, size=size) - 2.0**32, 2.0**30 - (np.arange(size) > 5000)
+    expected = [[np.bincount(own, amount, BINS) for own in bins] for amount in (None, *amounts)]
+    monkeypatch.delattr(np, "bincount")
+    everything = np.arange(2), np.uint64(1), np.uint64(2**64 - 1)
+    assert np.array_equal(histograms(np.arange(size, dtype=np.uint64), bins, amounts, everything, [()]), [expected])
