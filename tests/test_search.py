@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from askalike.operators import blocking, recall, search
+from askalike.operators import blocking, recall, search, tfidf
 from askalike.operators.blocking import TILE_SETTING
 from askalike.operators.tfidf import Vocabulary
 from askalike.plans import similarity
@@ -199,3 +199,14 @@ def test_matches_are_reranked_by_word_movers_distance(spark, awkward_data, tmp_p
     matches["wmd_rank"] = matches.round({"wmd": 4}).sort_values(["wmd", "rank"]).groupby("qid").cumcount() + 1
     expected = matches[["qid", "match_qid", "rank", "wmd", "wmd_rank"]]
     assert_same_rows(similarity.wmd_rerank(spark, awkward_data), expected, 1e-7)
+
+
+def test_reranking_gathers_the_questions_once_and_sends_undivided_weights(spark, crowded_data, monkeypatch):
+    gathered, sent, questions, between = [], [], similarity.questions, search.matches_between
+    for module in (similarity, tfidf):
+        monkeypatch.setattr(module, "questions", lambda pairs: gathered.append(pairs) or questions(pairs))
+    monkeypatch.setattr(search, "matches_between", lambda *sides, top: sent.extend(sides) or between(*sides, top=top))
+    found = similarity.wmd_rerank(spark, crowded_data).select("qid", "match_qid", "cosine_rank")
+    assert_same_rows(found, specified(crowded_data, "search_new_questions").select(["qid", "match_qid", "rank"]))
+    assert len(gathered) == 1
+    assert all(min(row.weights) >= 1 for side in sent[:2] for row in side.collect())
